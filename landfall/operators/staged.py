@@ -101,10 +101,10 @@ def list_files(lines: DataFrame) -> DataFrame:
 
 def one_row_per_value(rows: DataFrame, name: str) -> DataFrame:
     """Keep one staged row for each value of a field in each folder, and count the group."""
-    candidates = rows.select("stage_key", field(name), "file_name", "line_no", "line_text")
-    return first_per_key(
-        candidates, ["stage_key", name], ["file_name", "line_no"], F.count("*").alias("row_count")
-    )
+    keys, line = ["stage_key", name], ["file_name", "line_no", "line_text"]
+    candidates = rows.select("stage_key", field(name), *line)
+    kept = first_per_key(candidates, keys, line, F.count("*").alias("row_count"))
+    return kept.select(*keys, "row_count", *line)
 
 
 def merge_readiness(rows: DataFrame) -> DataFrame:
