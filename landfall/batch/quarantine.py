@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from landfall.operators.envelopes import ADDRESS, decode
+from landfall.operators.envelopes import ADDRESS
 from landfall.operators.rejects import find_rejects
 from landfall.runtime import materialize
 from landfall.sinks.tables import BatchTable
@@ -10,7 +10,7 @@ from landfall.sinks.tables import BatchTable
 
 def quarantine(messages: DataFrame, table: BatchTable) -> None:
     """Append the rejects among messages, except those of records that the table already holds."""
-    rejects = find_rejects(decode(messages))
+    rejects = find_rejects(messages)
     if table.numbers():
         held = materialize(table.read().select(*ADDRESS).distinct())
         rejects = rejects.join(held, list(ADDRESS), "left_anti")

@@ -1,9 +1,11 @@
 """Strict reading of JSON text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import bind
+from landfall.functions.columns import bind, quoted
 
 TEXT_FIELDS = "map<string,string>"
 
@@ -17,29 +19,44 @@ _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _STRING_TAG = "'"
 
 
-def parse_leniently(text: Column, data_type: str) -> Column:
-    """Parse one JSON value into ``struct<value, exact>``.
+def parse_exactly(text: Column, data_type: str) -> Column:
+    """Parse text that is exactly one standard JSON value of ``data_type``; other text gives null.
 
-    ``value`` holds the parts that fit ``data_type``. ``exact`` tells that all parts did and that
-    the text is one standard, non-null JSON value with nothing after it. ``from_json`` ignores
-    whatever follows the first value, so the text is framed by an end mark, which the parser only
-    reaches in the right place if the text stops where its value does.
+    ``from_json`` ignores whatever follows the first value. So the text is put in a frame with an
+    end mark, which the parser only finds in the right place if the text stops where its value does.
     """
     framed = F.concat(F.lit('{"frame":{"value":'), text, F.lit(f',"{_END_MARK}":null}}}}'))
     schema = f"frame map<string,{data_type}>, problem string"
 
     def unframe(parsed: Column) -> Column:
-        value = parsed["frame"]["value"]
         is_closed = F.map_keys(parsed["frame"]) == F.lit(["value", _END_MARK])
-        exact = parsed["problem"].isNull() & value.isNotNull() & is_closed
-        return F.struct(value.alias("value"), exact.alias("exact"))
+        return F.when(parsed["problem"].isNull() & is_closed, parsed["frame"]["value"])
 
     return bind(F.from_json(framed, schema, _STANDARD_JSON), unframe)
 
 
-def parse_exactly(text: Column, data_type: str) -> Column:
-    """Parse text that is exactly one JSON value of ``data_type``; anything else gives null."""
-    return bind(parse_leniently(text, data_type), lambda it: F.when(it["exact"], it["value"]))
+def is_one_object(text: Column) -> Column:
+    """Tell whether text is exactly one standard JSON object."""
+    return parse_exactly(text, "struct<>").isNotNull()
+
+
+def is_object(value_json: Column) -> Column:
+    """Tell whether a compact JSON value is an object."""
+    return value_json.startswith("{")
+
+
+def may_spell(text: Column, words: Sequence[str]) -> Column:
+    """Tell, without parsing, whether a JSON string in the text could equal one of some words."""
+    is_plain = all(char.isalnum() or char in "_-" for word in words for char in word)
+    found = text.contains("\\u" if is_plain else "\\")
+    for word in words:
+        found = text.contains(word) | found
+    return found
+
+
+def may_quote_object(text: Column) -> Column:
+    """Tell, without parsing, whether a JSON string in the text could start with a brace."""
+    return text.contains('"{') | text.contains("\\u007")
 
 
 def text_fields(json_object: Column) -> Column:
@@ -50,59 +67,58 @@ def text_fields(json_object: Column) -> Column:
     return F.from_json(json_object, TEXT_FIELDS)
 
 
-def field_names(json_object: Column) -> Column:
-    """List the distinct top-level field names of a valid JSON object, in their order."""
-    return F.array_distinct(F.json_object_keys(json_object))
-
-
-def tag_strings(json_text: Column) -> Column:
-    """Start every string of valid JSON, field names too, with a tag character.
-
-    Read as text, the string ``"1"`` and the number ``1`` look alike. After tagging, the first
-    character of a value tells its kind.
-    """
-    return F.regexp_replace(json_text, f'"({_STRING_CONTENT})"', f'"{_STRING_TAG}$1"')
+def distinct_entries(fields: Column) -> Column:
+    """List the entries of parsed fields. Of two with the same name, the first counts."""
 
+    def without_repeats(entries: Column) -> Column:
+        names = entries["key"]
+        firsts = F.filter(entries, lambda it, at: F.array_position(names, it["key"]) == at + 1)
+        return F.when(F.size(F.array_distinct(names)) < F.size(names), firsts).otherwise(entries)
 
-def tagged_name(name: str) -> str:
-    """Return a field name as :func:`tag_strings` leaves it."""
-    return _STRING_TAG + name
+    return bind(F.map_entries(fields), without_repeats)
 
 
-def json_string(text: Column) -> Column:
-    """Write text as a JSON string, and null as JSON null."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+def array_elements(json_object: Column, name: str) -> Column:
+    """Give the compact JSON of each non-null element of a valid object's array field."""
+    tagged_name = _STRING_TAG + name
+    elements = F.from_json(_tag_strings(json_object), f"{quoted(tagged_name)} array<string>")
+    return F.transform(elements[tagged_name], lambda it: F.when(it.isNotNull(), _untag(it)))
 
 
 def json_members(json_object: Column) -> Column:
     """List a valid object's fields as ``struct<field_name, value_json>``, each name once."""
+    return F.transform(
+        distinct_entries(text_fields(_tag_strings(json_object))),
+        lambda it: F.struct(
+            F.substr(it["key"], F.lit(2)).alias("field_name"),
+            _untag(it["value"]).alias("value_json"),
+        ),
+    )
 
-    def member(entry: Column) -> Column:
-        name, value = entry["key"], entry["value"]
-        untagged = F.regexp_replace(value, f'"{_STRING_TAG}({_STRING_CONTENT})"', '"$1"')
-        value_json = F.when(~value.startswith(_STRING_TAG), untagged).otherwise(
-            json_string(F.substr(value, F.lit(2)))
-        )
-        return F.struct(
-            F.substr(name, F.lit(2)).alias("field_name"), value_json.alias("value_json")
-        )
 
-    return F.transform(distinct_entries(text_fields(tag_strings(json_object))), member)
+def _tag_strings(json_value: Column) -> Column:
+    """Start every string of valid JSON, field names too, with a tag character.
 
+    Read as text, the string ``"1"`` and the number ``1`` look alike. The tag keeps them apart.
+    """
+    return F.regexp_replace(json_value, f'"({_STRING_CONTENT})"', f'"{_STRING_TAG}$1"')
 
-def distinct_entries(fields: Column) -> Column:
-    """List the entries of parsed fields. Of two with the same name, the first counts."""
 
-    def without_repeats(entries: Column) -> Column:
-        names = entries["key"]
-        firsts = F.filter(entries, lambda it, at: F.array_position(names, it["key"]) == at + 1)
-        return F.when(F.size(F.array_distinct(names)) < F.size(names), firsts).otherwise(entries)
+def _untag(text: Column) -> Column:
+    """Turn a value of tagged JSON, read as text, back into the compact JSON that it was."""
+    nested = F.regexp_replace(text, f'"{_STRING_TAG}({_STRING_CONTENT})"', '"$1"')
+    return F.when(~text.startswith(_STRING_TAG), nested).otherwise(
+        json_string(F.substr(text, F.lit(2)))
+    )
 
-    return bind(F.map_entries(fields), without_repeats)
+
+def json_string(text: Column) -> Column:
+    """Write text as a JSON string, and null as JSON null."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
 def json_kind(value_json: Column) -> Column:
-    """Name the kind of a compact JSON value: null, string, struct, array, boolean, long, double."""
+    """Name a compact JSON value's kind: null, string, struct, array, boolean, long or double."""
     return (
         F.when(value_json == "null", "null")
         .when(value_json.startswith('"'), "string")

@@ -3,6 +3,8 @@
 The expressions read the columns ``db_name``, ``tbl_name`` and ``change_type``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +48,11 @@ def split_stage_key(key: Column) -> dict[str, Column]:
     }
 
 
+def is_one_of(sources: Sequence[tuple[str, str]]) -> Column:
+    """Tell whether database and table are one of some pairs."""
+    return F.array("db_name", "tbl_name").isin([F.lit(list(source)) for source in sources])
+
+
 def has_target() -> Column:
     """Tell whether both database and table are named."""
     return (F.col("db_name") != NO_NAME) & (F.col("tbl_name") != NO_NAME)

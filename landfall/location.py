@@ -57,6 +57,11 @@ class Location:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def last_child(self, prefix: str) -> "Location | None":
+        """Return the last by name of :meth:`children`, without fetching the others."""
+        matches = self._file_system.globStatus((self / f"{prefix}*")._hadoop_path)
+        return self / matches[-1].getPath().getName() if matches else None
+
     def read_text(self) -> str:
         """Read a small metadata file."""
         stream = self._file_system.open(self._hadoop_path)
@@ -73,6 +78,12 @@ class Location:
         finally:
             stream.close()
 
+    def write_once(self, text: str) -> str:
+        """Publish a small metadata file unless it exists, and return the text that stands here."""
+        with self.drafting() as draft:
+            draft.write_text(text)
+        return self.read_text()
+
     @contextmanager
     def temporary(self, prefix: str) -> Iterator["Location"]:
         """Lend a new, uniquely named path in this folder, and remove what is left there after."""

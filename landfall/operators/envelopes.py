@@ -2,15 +2,19 @@
 
 A message holds one JSON envelope that names a database, a table and a change type. The objects in
 its ``data`` array are the change rows; ``old`` holds, at the same places, what an update overwrote.
+
+Parsing is the main cost of most jobs, so rows are read straight into the form that a job needs: as
+maps of text fields, or with ``as_json`` as JSON text that keeps numbers and nested values as such.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import json_text, routing
-from landfall.functions.columns import quoted, with_column_once
+from landfall.functions.columns import bind, with_column_once
 from landfall.functions.times import plausible_millis
 
 ADDRESS = ("topic", "msg_partition", "msg_offset")
@@ -21,30 +25,57 @@ TABLE = ("db_name", "tbl_name")
 ROW_KEY = (*TABLE, "id")
 
 # The envelope's fields: es is the commit time at the source, ts the time of sending.
-_ENVELOPE = (
-    "struct<database:string, table:string, type:string, data:array<string>, old:array<string>, "
-    "es:bigint, ts:bigint, isDdl:boolean, sql:string>"
-)
+_HEADER = "database:string,table:string,type:string,es:bigint,ts:bigint,isDdl:boolean,sql:string"
+_WITH_JSON = f"struct<{_HEADER},data:array<string>>"
+_WITH_FIELDS = "struct<{0},data:array<{1}>,old:array<{1}>>".format(_HEADER, json_text.TEXT_FIELDS)
 
 
-def decode(messages: DataFrame) -> DataFrame:
+def decode(messages: DataFrame, as_json: bool = False) -> DataFrame:
     """Add the envelope of each message as columns. Bad input never fails the job.
 
     ``well_formed`` tells that the value is valid UTF-8 holding exactly one JSON object; otherwise
     the other new columns are null. ``db_name``, ``tbl_name`` and ``change_type`` read ``none``
-    where they are missing, and ``is_named`` tells that database and table were both given.
-    ``data`` and ``old`` hold their elements as text, of which only objects start with a brace.
-    A field of the wrong kind reads as null; ``has_data`` tells that there was a ``data`` value.
+    where they are missing, and ``is_named`` tells that database and table were both given. A field
+    of the wrong kind reads as null.
+
+    ``data`` and ``old`` hold a map of text fields for each object and null for other elements. With
+    ``as_json`` there is only ``data``, which holds the JSON text of each non-null element.
     """
-    text, parsed = F.col("_text"), F.col("_parsed")
-    texts = messages.withColumn("_text", F.try_validate_utf8(F.col("msg_value").cast("string")))
-    rows = with_column_once(texts, "_parsed", json_text.parse_leniently(text, _ENVELOPE))
-
-    # The typed parse cannot tell broken syntax from a field of the wrong kind. The few messages it
-    # objects to are parsed again with a type that every JSON object fits.
-    untyped = F.when(~parsed["exact"], json_text.parse_exactly(text, "struct<data:string>"))
-    well_formed = parsed["exact"] | F.col("_untyped").isNotNull()
-    envelope = parsed["value"]
+    parsed = with_column_once(messages, "_envelope", _envelope(as_json))
+    arrays = ["_envelope.data"] if as_json else ["_envelope.data", "_envelope.old"]
+    decoded = parsed.select(*messages.columns, *_header_columns(), *arrays)
+    return decoded.withColumn("stage_key", routing.stage_key())
+
+
+@cache
+def _envelope(as_json: bool) -> Column:
+    """Parse ``msg_value`` once if all is as expected, and with care if anything is not."""
+    raw = F.col("msg_value").cast("string")
+    text = F.try_validate_utf8(raw)
+    header = F.from_json(text, f"struct<{_HEADER}>")
+    data, old = (json_text.array_elements(text, name) for name in ("data", "old"))
+    if as_json:
+        # The quick parse gives a string element as its bare content, which could pass for JSON.
+        quick = bind(
+            F.when(~json_text.may_quote_object(raw), json_text.parse_exactly(text, _WITH_JSON)),
+            lambda it: F.when(F.forall(it["data"], json_text.is_object), it),
+        )
+        careful = header.withField("data", data)
+    else:
+        quick = json_text.parse_exactly(text, _WITH_FIELDS)
+        careful = header.withField("data", _as_fields(data)).withField("old", _as_fields(old))
+    return F.coalesce(quick, F.when(json_text.is_one_object(text), careful))
+
+
+def _as_fields(elements: Column) -> Column:
+    return F.transform(
+        elements, lambda it: F.when(json_text.is_object(it), json_text.text_fields(it))
+    )
+
+
+@cache
+def _header_columns() -> tuple[Column, ...]:
+    envelope = F.col("_envelope")
     columns = {
         "db_name": routing.name_or_none(envelope["database"]),
         "tbl_name": routing.name_or_none(envelope["table"]),
@@ -54,40 +85,17 @@ def decode(messages: DataFrame) -> DataFrame:
         "sent_ms": plausible_millis(envelope["ts"]),
         "is_ddl": envelope["isDdl"],
         "sql_text": envelope["sql"],
-        "has_data": envelope["data"].isNotNull() | F.col("_untyped.data").isNotNull(),
-        "data": _elements(text, envelope, "data"),
-        "old": _elements(text, envelope, "old"),
     }
+    well_formed = envelope.isNotNull()
     return (
-        with_column_once(rows, "_untyped", untyped)
-        .select(
-            *messages.columns,
-            well_formed.alias("well_formed"),
-            *(F.when(well_formed, value).alias(name) for name, value in columns.items()),
-        )
-        .withColumn("stage_key", routing.stage_key())
+        well_formed.alias("well_formed"),
+        *(F.when(well_formed, value).alias(name) for name, value in columns.items()),
     )
 
 
-def _elements(text: Column, envelope: Column, array: str) -> Column:
-    """Return an array's elements, tagging strings wherever one could pass for an object."""
-    name = json_text.tagged_name(array)
-    tagged = F.from_json(json_text.tag_strings(text), f"{quoted(name)} array<string>")[name]
-    told_apart = F.zip_with(
-        envelope[array], tagged, lambda plain, tag: F.when(is_object(tag), plain).otherwise(tag)
-    )
-    a_string_starts_with_brace = text.contains('"{') | text.contains('"\\u007')
-    return F.when(a_string_starts_with_brace, told_apart).otherwise(envelope[array])
-
-
-def is_object(element: Column) -> Column:
-    """Tell whether an element of a decoded ``data`` or ``old`` array is a JSON object."""
-    return element.startswith("{")
-
-
 def row_count() -> Column:
-    """Count the change rows of a decoded message."""
-    return F.coalesce(F.array_size(F.filter("data", is_object)), F.lit(0))
+    """Count the change rows of a message that was decoded into fields."""
+    return F.coalesce(F.array_size(F.array_compact("data")), F.lit(0))
 
 
 def field(name: str) -> Column:
@@ -95,21 +103,31 @@ def field(name: str) -> Column:
     return F.col("fields")[name].alias(name)
 
 
-def explode_rows(envelopes: DataFrame) -> DataFrame:
-    """Give one row per change row of decoded messages, as ``row_json`` and ``old_json``.
+def explode_fields(envelopes: DataFrame) -> DataFrame:
+    """Give one row per change row, with its ``fields`` and the ``old_fields`` that it overwrote.
 
     ``row_pos`` counts all elements of ``data`` from 0, also those that are no objects.
     """
+    # Zipping first keeps a long ``old`` array from being copied into each of its message's rows.
     pairs = F.arrays_zip("data", F.coalesce("old", F.array()).alias("old"))
-    old = F.col("_pair.old")
     return (
         envelopes.select("*", F.posexplode(pairs).alias("row_pos", "_pair"))
-        .withColumns({"row_json": F.col("_pair.data"), "old_json": F.when(is_object(old), old)})
-        .where(is_object(F.col("row_json")))
+        .withColumns({"fields": F.col("_pair.data"), "old_fields": F.col("_pair.old")})
+        .where(F.col("fields").isNotNull())
+        .select("*", field("id"), field("updatetime"))
         .drop("msg_value", "data", "old", "_pair")
     )
 
 
+def explode_json(envelopes: DataFrame) -> DataFrame:
+    """Give one row per change row of messages decoded ``as_json``: ``row_pos`` and ``row_json``."""
+    return (
+        envelopes.select("*", F.posexplode("data").alias("row_pos", "row_json"))
+        .where(json_text.is_object(F.col("row_json")))
+        .drop("msg_value", "data")
+    )
+
+
 def with_fields(rows: DataFrame) -> DataFrame:
     """Add the text ``fields`` of ``row_json`` as a map, and its ``id`` and ``updatetime``."""
     parsed = with_column_once(rows, "fields", json_text.text_fields(F.col("row_json")))
@@ -120,35 +138,30 @@ def change_rows(
     messages: DataFrame,
     tables: Sequence[tuple[str, str]] = (),
     types: Sequence[str] = (),
+    as_json: bool = False,
 ) -> DataFrame:
-    """Give the change rows of messages with their fields, for all or some tables and types.
+    """Give the change rows of messages with their ``fields``, for all or some tables and types.
 
-    ``tables`` holds pairs of database and table. Messages whose bytes cannot spell a wanted table
-    or type are skipped before they are parsed.
+    The rows also have ``old_fields``, or with ``as_json`` their ``row_json`` instead. ``tables``
+    holds pairs of database and table. Messages whose bytes cannot spell a wanted table or type are
+    skipped before they are parsed.
     """
     for words in ([table for _, table in tables], types):
         if words and set(words) != set(routing.ROW_CHANGES):
-            messages = messages.where(_may_spell(words))
-    envelopes = decode(messages)
+            messages = messages.where(json_text.may_spell(F.col("msg_value").cast("string"), words))
+    envelopes = decode(messages, as_json)
     if tables:
-        wanted = [F.array(F.lit(database), F.lit(table)) for database, table in tables]
-        envelopes = envelopes.where(F.col("is_named") & F.array(*TABLE).isin(wanted))
+        envelopes = envelopes.where(F.col("is_named") & routing.is_one_of(tables))
     if types:
         envelopes = envelopes.where(F.col("change_type").isin(*types))
-    return with_fields(explode_rows(envelopes))
-
+    return with_fields(explode_json(envelopes)) if as_json else explode_fields(envelopes)
 
-def _may_spell(words: Sequence[str]) -> Column:
-    text = F.col("msg_value").cast("string")
-    found = text.contains("\\")
-    for word in words:
-        found = text.contains(word) | found
-    return found
 
-
-def keyed_changes(messages: DataFrame, tables: Sequence[tuple[str, str]] = ()) -> DataFrame:
+def keyed_changes(
+    messages: DataFrame, tables: Sequence[tuple[str, str]] = (), as_json: bool = False
+) -> DataFrame:
     """Give the inserts, updates and deletes that name their database, table and ``id``."""
-    changes = change_rows(messages, tables, routing.ROW_CHANGES)
+    changes = change_rows(messages, tables, routing.ROW_CHANGES, as_json)
     return changes.where(F.col("is_named") & F.col("id").isNotNull())
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.json_text import distinct_entries, text_fields
+from landfall.functions.json_text import distinct_entries
 from landfall.functions.routing import DELETE, INSERT, UPDATE
 from landfall.operators.envelopes import ARRIVAL_ORDER, COMMIT_ORDER, ROW_ADDRESS, ROW_KEY, TABLE
 from landfall.operators.history import first_sends
@@ -13,7 +13,7 @@ from landfall.operators.sequences import Walk, greatest, latest
 
 def changed_fields(updates: DataFrame) -> DataFrame:
     """Give one row per field that an update really changed, with the value before and after."""
-    overwritten = distinct_entries(text_fields(F.col("old_json")))
+    overwritten = distinct_entries(F.col("old_fields"))
     pairs = F.transform(
         overwritten,
         lambda old: F.struct(
@@ -52,7 +52,7 @@ def broken_chains(changes: DataFrame) -> DataFrame:
         *COMMIT_ORDER,
         "change_type",
         VERSION,
-        text_fields(F.col("old_json"))[VERSION].alias("overwritten"),
+        F.col("old_fields")[VERSION].alias("overwritten"),
     )
     walk = Walk.through(first_sends(links), ROW_KEY, COMMIT_ORDER)
     change_type, overwritten = F.col("change_type"), F.col("overwritten")
@@ -72,7 +72,7 @@ def broken_chains(changes: DataFrame) -> DataFrame:
 
 def id_moves(updates: DataFrame) -> DataFrame:
     """Give for each ``former_id`` of a table the ``id`` that it was last changed to."""
-    former_id = text_fields(F.col("old_json"))[KEY].alias("former_id")
+    former_id = F.col("old_fields")[KEY].alias("former_id")
     moves = updates.where("is_named").select(*TABLE, former_id, *COMMIT_ORDER, KEY)
     moves = moves.where(F.col("former_id") != F.col(KEY))
     return last_per_key(moves, [*TABLE, "former_id"], COMMIT_ORDER).select(*TABLE, "former_id", KEY)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.json_text import json_members, json_string, text_fields
+from landfall.functions.json_text import json_members, json_string
 from landfall.functions.routing import DELETE, INSERT, UPDATE
 from landfall.functions.table_columns import fill_columns
 from landfall.functions.times import from_millis
@@ -108,21 +108,14 @@ def rewind(table: DataFrame, changes: DataFrame) -> DataFrame:
     Each id's first change tells what was there before: nothing for an insert, the deleted row for a
     delete, and for an update its row with the overwritten values put back.
     """
-    candidates = changes.select(KEY, *COMMIT_ORDER, "change_type", "row_json", "old_json")
-    overwritten = F.when(F.col("change_type") == UPDATE, text_fields(F.col("old_json")))
 
     def former(name: str) -> Column:
-        was_changed = F.map_contains_key("old", name)
-        return F.when(was_changed, F.col("old")[name]).otherwise(F.col("new")[name]).alias(name)
-
-    restored = materialize(
-        first_per_key(candidates, [KEY], COMMIT_ORDER)
-        .withColumns({"new": text_fields(F.col("row_json")), "old": overwritten})
-        .select(
-            *(KEY if name == KEY else former(name) for name in table.columns),
-            F.col("change_type").alias("undone"),
-        )
-    )
+        was_changed = (F.col("change_type") == UPDATE) & F.map_contains_key("old_fields", name)
+        return F.when(was_changed, F.col("old_fields")[name]).otherwise(field(name)).alias(name)
+
+    row = F.struct(*(KEY if name == KEY else former(name) for name in table.columns)).alias("row")
+    candidates = changes.select(KEY, *COMMIT_ORDER, F.col("change_type").alias("undone"), row)
+    restored = materialize(first_per_key(candidates, [KEY], COMMIT_ORDER).select("row.*", "undone"))
     return untouched_rows(table, restored).unionByName(
         restored.where(F.col("undone") != INSERT), allowMissingColumns=True
     )

@@ -7,26 +7,36 @@ that arrives late cannot revive it. A row with a null ``id`` stands for its tabl
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.routing import DELETE, ROW_CHANGES, TRUNCATE
+from landfall.functions.routing import DELETE, INSERT, ROW_CHANGES, TRUNCATE
 from landfall.functions.times import from_millis
-from landfall.operators.envelopes import COMMIT_ORDER, ROW_KEY, TABLE, explode_rows, with_fields
+from landfall.operators.envelopes import (
+    COMMIT_ORDER,
+    ROW_ADDRESS,
+    ROW_KEY,
+    TABLE,
+    decode,
+    explode_json,
+    with_fields,
+)
 from landfall.operators.merge import KEY, VERSION, last_per_key
 from landfall.runtime import materialize
 
 
-def mirror_state(envelopes: DataFrame) -> DataFrame:
-    """Reduce decoded messages to the state that they leave."""
-    is_truncate = F.col("change_type") == TRUNCATE
+def mirror_state(messages: DataFrame, keep_keyless: bool = False) -> DataFrame:
+    """Reduce messages to the state that they leave.
+
+    With ``keep_keyless``, an inserted row without id is kept too, under its record's address.
+    """
+    change_type = F.col("change_type")
+    usable = decode(messages, as_json=True).where(F.col("is_named") & F.col("commit_ms").isNotNull())
     # A truncate passes as one row without fields, so the messages are read only once.
-    usable = envelopes.where(F.col("is_named") & F.col("commit_ms").isNotNull()).withColumn(
-        "data", F.when(is_truncate, F.lit(["{}"])).otherwise(F.col("data"))
-    )
-    is_keyed_change = F.col("change_type").isin(*ROW_CHANGES) & F.col(KEY).isNotNull()
-    return fold_state(
-        with_fields(explode_rows(usable))
-        .where(is_truncate | is_keyed_change)
-        .select(*ROW_KEY, *COMMIT_ORDER, "change_type", VERSION, "row_json")
-    )
+    data = F.when(change_type == TRUNCATE, F.lit(["{}"])).otherwise(F.col("data"))
+    rows = with_fields(explode_json(usable.withColumn("data", data)))
+    if keep_keyless:
+        address = F.when(change_type == INSERT, F.concat_ws("/", *ROW_ADDRESS))
+        rows = rows.withColumn(KEY, F.coalesce(KEY, address))
+    counts = (change_type == TRUNCATE) | (change_type.isin(*ROW_CHANGES) & F.col(KEY).isNotNull())
+    return fold_state(rows.where(counts).select(*ROW_KEY, *COMMIT_ORDER, change_type, VERSION, "row_json"))
 
 
 def fold_state(states: DataFrame) -> DataFrame:
@@ -34,26 +44,13 @@ def fold_state(states: DataFrame) -> DataFrame:
     return last_per_key(states, ROW_KEY, COMMIT_ORDER)
 
 
-def last_truncates(state: DataFrame) -> DataFrame:
-    """Write out each table's ``truncated_ms``."""
-    truncates = state.where(F.col(KEY).isNull())
-    return materialize(truncates.select(*TABLE, F.col("commit_ms").alias("truncated_ms")))
-
-
-def survivors(rows: DataFrame, truncates: DataFrame) -> DataFrame:
-    """Keep the rows that were committed after their table's last truncate."""
-    return (
-        rows.join(truncates, list(TABLE), "left")
-        .where(F.coalesce(F.col("commit_ms") > F.col("truncated_ms"), F.lit(True)))
-        .select(*ROW_KEY, VERSION, from_millis(F.col("commit_ms")).alias("committed_at"), "row_json")
-    )
-
-
-def undeleted(state: DataFrame) -> DataFrame:
-    """Keep the rows of a state whose last change was no delete."""
-    return state.where(F.col(KEY).isNotNull() & (F.col("change_type") != DELETE))
-
-
 def live_rows(state: DataFrame) -> DataFrame:
     """Give the rows of a state that were neither deleted nor truncated."""
-    return survivors(undeleted(state), last_truncates(state))
+    commit_ms = F.col("commit_ms")
+    truncates = state.where(F.col(KEY).isNull()).select(*TABLE, commit_ms.alias("truncated_ms"))
+    return (
+        state.where(F.col(KEY).isNotNull() & (F.col("change_type") != DELETE))
+        .join(materialize(truncates), list(TABLE), "left")
+        .where(F.coalesce(commit_ms > F.col("truncated_ms"), F.lit(True)))
+        .select(*ROW_KEY, VERSION, from_millis(commit_ms).alias("committed_at"), "row_json")
+    )

@@ -36,6 +36,19 @@ def resume_offsets(ledger: DataFrame) -> DataFrame:
     )
 
 
+def from_position(messages: DataFrame, position: str) -> DataFrame:
+    """Keep the messages at or beyond a position; a partition that it leaves out is kept whole."""
+    if position == EARLIEST:
+        return messages
+    # No larger than the position's text: one row per partition that it names.
+    starts = messages.sparkSession.tvf.inline(partition_offsets(F.lit(position)))
+    return (
+        messages.join(F.broadcast(starts), list(PARTITION), "left")
+        .where(F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True)))
+        .select(*messages.columns)
+    )
+
+
 def unfold_positions(entries: DataFrame, keep: Sequence[str], **positions: str) -> DataFrame:
     """Give one row per entry and partition, with its offset in each of some position columns.
 

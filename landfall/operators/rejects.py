@@ -4,25 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import routing
-from landfall.operators.envelopes import ROW_ADDRESS, TABLE, is_object, row_count
+from landfall.functions.json_text import is_object
+from landfall.operators.envelopes import ROW_ADDRESS, TABLE, decode, row_count
 
 
-def all_elements(envelopes: DataFrame) -> DataFrame:
-    """Give one row per element of ``data``, and one per message that has no elements.
+def all_elements(messages: DataFrame) -> DataFrame:
+    """Decode messages into one row per element of ``data``, and one per message that has none.
 
-    ``defect`` is null for a change row, whose text is in ``row_json``. ``content`` holds the bytes
-    of the element, or those of the whole message where ``row_pos`` is null.
+    ``defect`` is null for a change row, whose text is in ``row_json``. ``content`` holds the JSON
+    of the element, or the bytes of the whole message where ``row_pos`` is null.
     """
     has_elements = F.coalesce(F.array_size("data"), F.lit(0)) > 0
+    data_text = F.from_json(F.col("msg_value").cast("string"), "data string")["data"]
     message_defect = (
         F.when(~F.col("well_formed"), "malformed")
-        .when(F.col("has_data") & F.col("data").isNull(), "bad_data")
+        .when(F.col("data").isNull() & data_text.isNotNull(), "bad_data")
         .when(~has_elements, "no_data")
     )
     element = F.col("row_json")
     element_defect = F.when(element.isNull(), "null_row").when(~is_object(element), "bad_row")
     return (
-        envelopes.withColumns(
+        decode(messages, as_json=True)
+        .withColumns(
             {"defect": message_defect, "content": F.when(~has_elements, F.col("msg_value"))}
         )
         .select("*", F.posexplode_outer("data").alias("row_pos", "row_json"))
@@ -36,7 +39,7 @@ def all_elements(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def find_rejects(envelopes: DataFrame) -> DataFrame:
+def find_rejects(messages: DataFrame) -> DataFrame:
     """Give every message or element that can be neither appended nor merged, with its reason."""
     reason = F.coalesce(
         "defect",
@@ -44,7 +47,7 @@ def find_rejects(envelopes: DataFrame) -> DataFrame:
         F.when(routing.action(merge_updates=True) == "quarantine", "unsupported_type"),
     )
     return (
-        all_elements(envelopes)
+        all_elements(messages)
         .select(*ROW_ADDRESS, reason.alias("reason"), "msg_time", "stage_key", "content")
         .where(F.col("reason").isNotNull())
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, TimestampNTZType
 
-from landfall.functions.json_text import field_names, json_kind, json_members
+from landfall.functions.json_text import json_kind, json_members
 from landfall.functions.routing import INSERT
 from landfall.functions.typed_text import from_text, is_decimal
 from landfall.operators.envelopes import TABLE
@@ -54,7 +54,7 @@ def find_drift(inserts: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Rows are counted by their list of field names first, so the catalog meets each list only once.
     """
-    shapes = inserts.groupBy(*TABLE, field_names(F.col("row_json")).alias("names")).agg(
+    shapes = inserts.groupBy(*TABLE, F.map_keys("fields").alias("names")).agg(
         F.count("*").alias("row_count"),
         F.min("msg_time").alias("first_seen"),
         F.max("msg_time").alias("last_seen"),
@@ -101,7 +101,7 @@ def validate(changes: DataFrame, catalog: DataFrame) -> DataFrame:
     violations = F.filter(F.transform("declared", check), lambda it: it["violation"].isNotNull())
     return (
         changes.join(materialize(declared_columns(catalog)), list(TABLE), "left")
-        .withColumn("violations", F.coalesce(violations, F.array()))
+        .withColumn("violations", F.coalesce(F.when(F.col("is_named"), violations), F.array()))
         .drop("declared")
     )
 

@@ -173,3 +173,33 @@ def edit_rows(rows: DataFrame, edits: DataFrame) -> DataFrame:
         .withColumn("fields", F.map_from_entries(entries))
         .drop("edits")
     )
+
+
+def describe_replay(before: DataFrame, after: DataFrame, rows: DataFrame) -> DataFrame:
+    """Give each column that either catalog or the replayed rows have, and what became of it.
+
+    The ``status`` is ``kept``, ``redefined``, ``added``, ``dropped``, or ``undeclared`` for a field
+    that neither the catalog nor a statement accounts for. ``present_count`` counts the rows that
+    have the field, and ``filled_count`` those where it is not null.
+    """
+    column = [*TABLE, "col_name"]
+    definition = F.struct("col_type", "max_length", "is_required")
+    was, now = F.col("was"), F.col("now")
+    status = (
+        F.when(was.isNull(), F.when(now.isNull(), "undeclared").otherwise("added"))
+        .when(now.isNull(), "dropped")
+        .when(was != now, "redefined")
+        .otherwise("kept")
+    )
+    counts = (
+        rows.select(*TABLE, F.explode("fields").alias("col_name", "value"))
+        .groupBy(*column)
+        .agg(F.count("*").alias("present_count"), F.count("value").alias("filled_count"))
+    )
+    return (
+        before.select(*column, definition.alias("was"))
+        .join(after.select(*column, "col_no", definition.alias("now")), column, "full")
+        .join(counts, column, "full")
+        .select(*column, status.alias("status"), "col_no", "now.*", "present_count", "filled_count")
+        .fillna(0, ["present_count", "filled_count"])
+    )

@@ -36,7 +36,7 @@ def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one row per changed source row, traceable to its record and its place in it."""
     field_count = F.size(F.array_distinct(F.map_keys("fields"))).alias("field_count")
-    rows = change_rows(read_messages(spark, data_dir))
+    rows = change_rows(read_messages(spark, data_dir), as_json=True)
     return rows.select(*ROW_ADDRESS, "stage_key", KEY, field_count, "row_json")
 
 
@@ -56,7 +56,7 @@ def quarantine_bad_messages(
 
 def latest_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the updates of all tables to one per id: the newest, and of equals the last to arrive."""
-    updates = change_rows(read_messages(spark, data_dir), types=[UPDATE])
+    updates = change_rows(read_messages(spark, data_dir), types=[UPDATE], as_json=True)
     order = [VERSION, *ARRIVAL_ORDER]
     winners = last_per_key(updates.select(*ROW_KEY, *order, "row_json"), ROW_KEY, order)
     return winners.drop("msg_time")

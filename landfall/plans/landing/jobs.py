@@ -115,7 +115,7 @@ def append_with_new_columns(
     """
     warehouse, stored = Warehouse(output_folder(spark, out_dir)), read_table(spark, data_dir, "ods_orders")
     warehouse.table("orders").append(stored, batch=0)
-    inserts = change_rows(read_messages(spark, data_dir), [ORDERS], [INSERT])
+    inserts = change_rows(read_messages(spark, data_dir), [ORDERS], [INSERT], as_json=True)
     rows = materialize(inserts.select("row_json")).withColumn("destination", F.lit("orders"))
     warehouse.append(rows, batch=1)
     return profile({"orders": warehouse.table("orders").read()}).select(

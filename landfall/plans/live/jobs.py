@@ -22,7 +22,7 @@ def stream_drop_resends(
     """Append the rows of each message once, however often it is sent or delivered."""
     out = output_folder(spark, out_dir)
     messages = drop_resends(archive_stream(table_location(spark, data_dir, MESSAGES)))
-    rows = change_rows(messages).select(
+    rows = change_rows(messages, as_json=True).select(
         "topic", "stage_key", "sent_ms", "row_pos", KEY, VERSION, "row_json"
     )
     table = (out / "rows").path

@@ -111,7 +111,7 @@ def apply_changes_with_deletes(
     stored = table.read()
     changes = change_rows(read_messages(spark, data_dir), [ORDERS], ROW_CHANGES)
     with cached(changes):
-        without_id = changes.where(F.col(KEY).isNull()).select(*ROW_ADDRESS, "stage_key", "row_json")
+        without_id = changes.where(F.col(KEY).isNull()).select(*ROW_ADDRESS, "stage_key", "fields")
         VersionedTable(out / "changes_without_id").write(without_id)
         winners = final_changes(changes.where(F.col(KEY).isNotNull()), stored.schema)
     return table.write(merge.apply_changes(stored, winners))
@@ -154,7 +154,7 @@ def merge_sharded_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Land the numbered shards of each source table as one table with a ``shard`` column."""
-    merged = merge_shards(keyed_changes(read_messages(spark, data_dir)))
+    merged = merge_shards(keyed_changes(read_messages(spark, data_dir), as_json=True))
     tables = VersionedTable(output_folder(spark, out_dir) / "logical_tables")
     return tables.write(merged, partition_by=["db_name", "logical_table"]).select(*merged.columns)
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.json_text import text_fields
-from landfall.functions.routing import INSERT, UPDATE
+from landfall.functions.routing import INSERT, TABLE_PREFIX, UPDATE
 from landfall.operators import mirror, schemas, staged, statements
-from landfall.operators.envelopes import ADDRESS, ROW_ADDRESS, TABLE, change_rows, decode
+from landfall.operators.envelopes import ADDRESS, ROW_ADDRESS, TABLE, change_rows, with_fields
 from landfall.runtime import materialize, output_folder
 from landfall.shop import ORDER_TYPES
 from landfall.sinks.tables import VersionedTable
+from landfall.sinks.warehouse import Warehouse
 from landfall.sources.data_folder import MESSAGES, read_messages, read_staged_lines, read_table
 
 CATALOG = "source_columns"
@@ -32,7 +32,7 @@ def validate_against_catalog(
 ) -> DataFrame:
     """Sort inserts and updates into accepted and quarantined rows, and list the violations."""
     records = read_table(spark, data_dir, MESSAGES).dropDuplicates(list(ADDRESS))
-    changes = change_rows(records, types=[INSERT, UPDATE])
+    changes = change_rows(records, types=[INSERT, UPDATE], as_json=True)
     outcome = F.when(F.size("violations") == 0, "accepted").otherwise("quarantined")
     checked = schemas.validate(changes, read_table(spark, data_dir, CATALOG)).select(
         *ROW_ADDRESS, "stage_key", "row_json", "violations", outcome.alias("outcome")
@@ -61,5 +61,21 @@ def list_schema_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_schema_statements(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Replay the feed's statements, in commit order with its rows, on the catalog and the tables."""
-    raise NotImplementedError
+    """Replay the feed's statements on the catalog and on the tables that its rows build up.
+
+    Each live row goes through the column changes committed after it, and a truncate removes the
+    rows committed up to it. Writes the new catalog and the tables, and gives one row per column.
+    """
+    out, messages = output_folder(spark, out_dir), read_messages(spark, data_dir)
+    edits = materialize(statements.column_edits(statements.list_statements(messages)))
+    declared = read_table(spark, data_dir, CATALOG)
+    catalog = VersionedTable(out / CATALOG)
+    edited = catalog.write(statements.edit_catalog(declared, edits))
+
+    live = mirror.live_rows(materialize(mirror.mirror_state(messages, keep_keyless=True)))
+    destination = F.concat(F.lit(TABLE_PREFIX), F.concat_ws(".", *TABLE)).alias("destination")
+    replayed = statements.edit_rows(with_fields(live), edits).select(*TABLE, "fields", destination)
+    rows = materialize(replayed, partition_by=["destination"])
+    warehouse = Warehouse(out / f"warehouse-{catalog.newest()}")
+    warehouse.append(rows.select("destination", F.to_json("fields").alias("row_json")))
+    return statements.describe_replay(declared, edited, rows)

@@ -43,35 +43,47 @@ class OffsetLedger:
 
     def start(self, position: str = EARLIEST) -> None:
         """Write the first entry, unless the ledger has one."""
-        if not self.folder.children(_ENTRY_PREFIX):
+        if self.folder.last_child(_ENTRY_PREFIX) is None:
             self._write(0, position, position)
 
-    def current(self) -> dict:
-        """Return the newest entry."""
-        names = self.folder.children(_ENTRY_PREFIX)
-        if not names:
-            raise FileNotFoundError(f"no ledger has been started in {self.folder.path}")
-        return json.loads((self.folder / names[-1]).read_text())
+    def position(self) -> str:
+        """Return where reading goes on: the end of the current entry."""
+        return self._current()["end_offset"]
+
+    def has_recorded(self, batch_name: str) -> bool:
+        """Tell whether the current entry is that of this batch."""
+        return self._current()["batch_name"] == batch_name
+
+    def begin(self, batch_name: str) -> int:
+        """Reserve the next entry for a batch, and return its number.
+
+        Fails if another batch, under a checkpoint since lost, has begun to write under that number:
+        its rows would stand in for this batch's.
+        """
+        number = self._current()["entry_id"] + 1
+        reservation = self.folder / f"_begun-{number:012}"
+        if reservation.write_once(batch_name) != batch_name:
+            raise RuntimeError(
+                f"batch {number} was begun under another checkpoint and may be partly written; "
+                f"remove its output and {reservation.path} before going on"
+            )
+        return number
 
     def record(self, messages: DataFrame, batch_name: str) -> None:
-        """Add the entry of a batch, unless the newest entry is already that of this batch."""
-        current = self.current()
-        if current["batch_name"] == batch_name:
-            return
-        reached = messages.groupBy("topic", "msg_partition").agg(
-            (F.max("msg_offset") + 1).alias("next_offset")
-        )
-        start = current["end_offset"]
-        self._write(current["entry_id"] + 1, start, advance(start, reached), batch_name)
+        """Add the entry of a batch of messages. A repeated batch adds none."""
+        if not self.has_recorded(batch_name):
+            reached = messages.groupBy("topic", "msg_partition").agg(
+                (F.max("msg_offset") + 1).alias("next_offset")
+            )
+            self._append(advance(self.position(), reached), batch_name)
 
     def record_idle(self) -> None:
         """Add an entry that ends where it starts: the job found nothing more to read."""
-        current = self.current()
-        self._write(current["entry_id"] + 1, current["end_offset"], current["end_offset"])
+        self._append(self.position())
 
     def read(self) -> DataFrame:
         """Read all entries with their status: 9 for the current one, 1 for the others."""
-        newest = self.current()["entry_id"]
+        newest = self._current()["entry_id"]
         status = F.when(F.col("entry_id") == newest, CURRENT).otherwise(HISTORY).alias("status")
         return (
             self.folder.spark.read.json(self.folder.path, _ENTRY_SCHEMA, mode="FAILFAST")
@@ -79,6 +91,16 @@ class OffsetLedger:
             .select("entry_id", "job_name", "start_offset", "end_offset", status, "logged_at")
         )
 
+    def _current(self) -> dict:
+        newest = self.folder.last_child(_ENTRY_PREFIX)
+        if newest is None:
+            raise FileNotFoundError(f"no ledger has been started in {self.folder.path}")
+        return json.loads(newest.read_text())
+
+    def _append(self, end: str, batch_name: str | None = None) -> None:
+        current = self._current()
+        self._write(current["entry_id"] + 1, current["end_offset"], end, batch_name)
+
     def _write(self, entry_id: int, start: str, end: str, batch_name: str | None = None) -> None:
         entry = {
             "entry_id": entry_id,
@@ -88,6 +110,5 @@ class OffsetLedger:
             "logged_at": datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S"),
             "batch_name": batch_name,
         }
-        with (self.folder / f"{_ENTRY_PREFIX}{entry_id:012}.json").drafting() as draft:
-            draft.write_text(json.dumps(entry) + "\n")
+        (self.folder / f"{_ENTRY_PREFIX}{entry_id:012}.json").write_once(json.dumps(entry) + "\n")
         log.info("%s entry %d: from %s to %s", self.job_name, entry_id, start, end)

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructType
 
 from landfall.location import Location
 
-BATCH = "_batch"
+BATCH = "landed_batch"
 DEFAULT_FILES = 4
 MAX_FILE_BYTES = 256 * 1024 * 1024
 DEFAULT_REWRITE_SHARE = 0.1
@@ -91,7 +91,7 @@ class BatchTable(_NumberedFolders):
 class VersionedTable(_NumberedFolders):
     """A table that is replaced as a whole. Earlier versions stay readable."""
 
-    label = "_version"
+    label = "table_version"
 
     def write(
         self, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()

@@ -13,6 +13,7 @@ from landfall.functions.json_text import text_fields
 from landfall.functions.table_columns import column_of, fill_columns, widen
 from landfall.location import Location
 from landfall.runtime import collect_metadata, run_concurrently
+from landfall.sinks.catalog import register_batches
 from landfall.sinks.tables import BATCH, DEFAULT_FILES, BatchTable, in_files
 
 # The column that tells which staging folder a landed row came from.
@@ -53,10 +54,14 @@ def measure_loads(rows: DataFrame) -> dict[str, Load]:
 
 
 class Warehouse:
-    """Named tables in one folder. A name may hold any character and keeps its case."""
+    """Named tables in one folder. A name may hold any character and keeps its case.
 
-    def __init__(self, folder: Location):
+    With ``register``, the tables are also kept visible in the session's catalog.
+    """
+
+    def __init__(self, folder: Location, register: bool = False):
         self.folder = folder
+        self.register = register
 
     def names(self) -> list[str]:
         """List the tables that hold at least one batch."""
@@ -101,6 +106,8 @@ class Warehouse:
             else:
                 own = in_files(own, files, loads[name].byte_count)
             table.append(own, batch, partition_by)
+            if self.register:
+                register_batches(table, name, partition_by)
 
         run_concurrently(self.folder.spark, append_to, loads)
 

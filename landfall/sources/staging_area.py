@@ -1,8 +1,8 @@
 """A staging area: folders named ``key=<stage key>`` that hold text files of JSON lines.
 
 The key folders lie either directly in the area, as the staging stream writes them, or in one
-``_batch=<n>`` folder per batch, as in an error area. Spark percent-escapes characters such as ``/``
-in a folder's name, and reading undoes that.
+``landed_batch=<n>`` folder per batch, as in an error area. Spark percent-escapes characters such as
+``/`` in a folder's name, and reading undoes that.
 """
 
 from pyspark.sql import DataFrame

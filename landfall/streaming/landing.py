@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import routing
 from landfall.location import Location
-from landfall.operators.envelopes import decode, with_fields
+from landfall.operators.envelopes import with_fields
 from landfall.operators.merge import KEY, VERSION
 from landfall.operators.rejects import all_elements
 from landfall.sinks.error_area import UNREADABLE, ErrorArea, element_lines
@@ -54,7 +54,7 @@ class StreamLanding:
         """Land one batch. Doing so again completes what is missing and doubles nothing."""
         appends = F.col("defect").isNull() & (routing.action(merge_updates=False) == "append")
         destination = F.when(appends, routing.target_table(self.prefix))
-        lines = all_elements(decode(messages)).select(
+        lines = all_elements(messages).select(
             destination.otherwise(routing.ERROR_DESTINATION).alias("destination"), *element_lines()
         )
         with self.staging.temporary(f"batch-{batch}") as staged:

@@ -9,7 +9,7 @@ from landfall.functions import routing
 from landfall.functions.json_text import text_fields
 from landfall.functions.table_columns import fill_columns, widen
 from landfall.location import Location
-from landfall.operators.envelopes import ARRIVAL_ORDER, TABLE, decode
+from landfall.operators.envelopes import ARRIVAL_ORDER
 from landfall.operators.merge import KEY, VERSION, last_per_key, upsert
 from landfall.operators.rejects import all_elements
 from landfall.runtime import cached, materialize, run_concurrently
@@ -73,11 +73,11 @@ class StreamMerging:
         """Merge one batch. Doing so again completes what is missing and doubles nothing."""
         is_wanted = (
             F.col("defect").isNull()
-            & F.array(*TABLE).isin([F.lit(list(source)) for source in self.sources])
+            & routing.is_one_of(self.sources)
             & (routing.action(merge_updates=True) != "quarantine")
         )
         elements = (
-            all_elements(decode(messages))
+            all_elements(messages)
             .withColumn("fields", F.when(is_wanted, text_fields(F.col("row_json"))))
             .select(
                 routing.target_table(self.prefix).alias("destination"),

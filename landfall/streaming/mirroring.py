@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from landfall.location import Location
-from landfall.operators.envelopes import decode
 from landfall.operators.mirror import fold_state, live_rows, mirror_state
 from landfall.sinks.tables import FoldedTable
 from landfall.streaming.runner import HOURLY, Pace, run_batches
@@ -20,7 +19,7 @@ class Mirror:
         run_batches(messages, self.folder, self.merge_batch, pace)
 
     def merge_batch(self, messages: DataFrame, batch: int) -> None:
-        self.state.merge(mirror_state(decode(messages)), batch)
+        self.state.merge(mirror_state(messages), batch)
 
     def read(self) -> DataFrame:
         """Read the rows that are live now."""

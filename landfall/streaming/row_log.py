@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.positions import EARLIEST, partition_offsets
+from landfall.functions.positions import EARLIEST
 from landfall.location import Location
 from landfall.operators.envelopes import ROW_ADDRESS, change_rows
 from landfall.operators.merge import KEY
@@ -28,14 +28,13 @@ class RowLog:
 
     def resume(self, messages: DataFrame, former_ledger: DataFrame, pace: Pace = HOURLY) -> None:
         """Take over from jobs whose checkpoints are lost, at their ledger's current offsets."""
-        position = advance(EARLIEST, resume_offsets(former_ledger))
-        self.ledger.start(position)
-        self.run(from_position(messages, position), pace)
+        self.ledger.start(advance(EARLIEST, resume_offsets(former_ledger)))
+        self.run(messages, pace)
 
     def stage_batch(self, messages: DataFrame, batch: int) -> None:
         """Stage one batch. Doing so again changes nothing."""
-        rows = change_rows(messages).select(*ROW_ADDRESS, "stage_key", KEY, "row_json")
-        self.rows.append(rows, batch)
+        rows = change_rows(messages, as_json=True)
+        self.rows.append(rows.select(*ROW_ADDRESS, "stage_key", KEY, "row_json"), batch)
         receipt = messages.groupBy(*PARTITION).agg(F.count("*").alias("message_count"))
         self.receipts.append(receipt, batch)
 
@@ -50,16 +49,3 @@ class RowLog:
             .groupBy(*PARTITION)
             .agg(F.sum("message_count").alias("message_count"), F.count("row_pos").alias("row_count"))
         )
-
-
-def from_position(messages: DataFrame, position: str) -> DataFrame:
-    """Keep the messages at or beyond a position; a partition that it leaves out is kept whole."""
-    # One row per partition that the position's text names.
-    starts = messages.sparkSession.range(0, 1, 1, 1).select(
-        F.inline(partition_offsets(F.lit(position)))
-    )
-    return (
-        messages.join(F.broadcast(starts), list(PARTITION), "left")
-        .where(F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True)))
-        .select(*messages.columns)
-    )

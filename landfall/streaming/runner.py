@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from landfall.location import Location
+from landfall.operators.offsets import from_position
 from landfall.runtime import cached
 from landfall.sinks.ledger import OffsetLedger
 
@@ -57,38 +58,40 @@ def run_batches(
 ) -> None:
     """Hand each batch and its number to ``handle``, which writes below ``folder``.
 
-    After a failure Spark repeats the last batch under the same number. Without its checkpoint a
-    stream would number its batches from 0 again and have them taken for repeats, so that is refused.
+    After a failure Spark repeats the last batch under the same number. A stream that has lost its
+    checkpoint would count from 0 again and have new batches taken for repeats, so that is refused.
     """
     checkpoint = folder / CHECKPOINT
     if folder.children() and not checkpoint.exists():
         raise RuntimeError(f"{folder.path} holds output but no checkpoint; use a new folder")
-    run(_batch_writer(stream, handle).outputMode(mode), checkpoint, pace)
+    run(stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, pace)
 
 
 def run_with_ledger(
-    messages: DataFrame, checkpoint: Location, ledger: OffsetLedger, handle: BatchHandler, pace: Pace
+    messages: DataFrame,
+    checkpoint: Location,
+    ledger: OffsetLedger,
+    handle: BatchHandler | None,
+    pace: Pace,
 ) -> None:
-    """Hand each batch of messages to ``handle``, then record it in the ledger.
+    """Hand each batch of messages to ``handle``, if there is one, then record it in the ledger.
 
-    A batch has the number of the ledger entry that it is going to get. One that fails keeps its
-    number, and the numbers go on rising under a new checkpoint.
+    A batch has the number of the entry that it is going to get, and keeps it when it is repeated.
+    Under a new checkpoint the stream skips what the ledger accounts for, and the numbers go on.
     """
 
     def handle_and_record(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
         batch_name = f"{stream_id}/{batch_id}"
-        current = ledger.current()
-        if current["batch_name"] != batch_name:
-            with cached(batch):
-                handle(batch, current["entry_id"] + 1)
-                ledger.record(batch, batch_name)
+        if handle is None or ledger.has_recorded(batch_name):
+            ledger.record(batch, batch_name)
+            return
+        with cached(batch):
+            handle(batch, ledger.begin(batch_name))
+            ledger.record(batch, batch_name)
 
     ledger.start()
-    run(_batch_writer(messages, handle_and_record), checkpoint, pace)
+    start = (checkpoint / "start-position").write_once(ledger.position())
+    run(from_position(messages, start).writeStream.foreachBatch(handle_and_record), checkpoint, pace)
     if pace.stop_when_idle:
         ledger.record_idle()
-
-
-def _batch_writer(stream: DataFrame, handle: BatchHandler) -> DataStreamWriter:
-    return stream.writeStream.foreachBatch(handle)

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.location import Location
-from landfall.operators.envelopes import decode, explode_rows
+from landfall.operators.envelopes import decode, explode_json
 from landfall.streaming.runner import HOURLY, Pace, run
 
 DEBUG_PACE = Pace(interval="10 seconds")
 
 
 def _keyed_lines(messages: DataFrame) -> DataFrame:
-    return explode_rows(decode(messages)).select(F.col("stage_key").alias("key"), "row_json")
+    rows = explode_json(decode(messages, as_json=True))
+    return rows.select(F.col("stage_key").alias("key"), "row_json")
 
 
 def stage_stream(

@@ -37,7 +37,7 @@ BROKEN_TEXTS = ["", "  ", "17", "null", "[1,2]", '"{}"', "{", '{"id":"1"', '{"id
 BROKEN_TEXTS += ["{'id':'1'}", '{"id":"1"},"x":2', '{"id":"a\tb"}', '{id:"1"}', '{"id":01}']
 STRAY_ELEMENTS = [None, 5, "text", "{}", '{"id":"1"}', [{"id": "1"}], True, {}]
 COLUMNS = {
-    "orders": [*SCHEMAS["ods_orders"], "channel", "ID", "a.b`c", "_batch"],
+    "orders": [*SCHEMAS["ods_orders"], "channel", "ID", "a.b`c", "landed_batch"],
     "goods": list(SCHEMAS["ods_goods"]),
     "members": list(SCHEMAS["ods_members"]),
     "payments": ["id", "order_id", "amount", "createtime", "updatetime"],
