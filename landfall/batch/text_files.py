@@ -61,11 +61,12 @@ def compact_folders(lines: DataFrame, target: Location, max_files: int) -> None:
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
+    # Each folder is dealt out to a run of max_files neighbouring tasks, and a task writes one file.
+    tasks = max(max_files, lines.sparkSession.sparkContext.defaultParallelism)
     slot = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(max_files))
-    slots = lines.select(
-        F.col("stage_key").alias("key"), slot.alias("slot"), as_one_line("line_text")
+    task = F.pmod(F.hash("stage_key") + slot, F.lit(tasks)).cast("int")
+    dealt = lines.repartitionById(tasks, task).select(
+        F.col("stage_key").alias("key"), as_one_line("line_text")
     )
-    tasks = max(max_files, lines.sparkSession.sparkContext.defaultParallelism)
     with target.drafting_new() as draft:
-        writer = slots.repartition(tasks, "key", "slot").drop("slot").write
-        writer.option("maxRecordsPerFile", 0).partitionBy("key").text(draft.path)
+        dealt.write.option("maxRecordsPerFile", 0).partitionBy("key").text(draft.path)

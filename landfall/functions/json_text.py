@@ -82,49 +82,58 @@ def array_elements(json_object: Column, name: str) -> Column:
     """Give the compact JSON of each non-null element of a valid object's array field."""
     tagged_name = _STRING_TAG + name
     elements = F.from_json(_tag_strings(json_object), f"{quoted(tagged_name)} array<string>")
-    return F.transform(elements[tagged_name], lambda it: F.when(it.isNotNull(), _untag(it)))
+    return F.transform(elements[tagged_name], lambda it: F.when(it.isNotNull(), _original_json(it)))
 
 
 def json_members(json_object: Column) -> Column:
-    """List a valid object's fields as ``struct<field_name, value_json>``, each name once."""
+    """Cut a valid object into its ``"name":value`` texts, as ``struct<field_name, member>``."""
+
+    def member(entry: Column) -> Column:
+        text = F.concat(_original_json(entry["key"]), F.lit(":"), _original_json(entry["value"]))
+        return F.struct(_without_tag(entry["key"]).alias("field_name"), text.alias("member"))
+
+    return F.transform(distinct_entries(text_fields(_tag_strings(json_object))), member)
+
+
+def field_kinds(text: Column) -> Column:
+    """List an object's fields as ``struct<field_name, kind>``; null if the text is no object.
+
+    The kinds are null, string, struct, array, boolean, long and double.
+    """
+
+    def kind(value: Column) -> Column:
+        return (
+            F.when(value.isNull(), "null")
+            .when(value.startswith(_STRING_TAG), "string")
+            .when(value.startswith("{"), "struct")
+            .when(value.startswith("["), "array")
+            .when(value.isin("true", "false"), "boolean")
+            .when(value.try_cast("bigint").isNotNull(), "long")
+            .otherwise("double")
+        )
+
     return F.transform(
-        distinct_entries(text_fields(_tag_strings(json_object))),
+        distinct_entries(parse_exactly(_tag_strings(text), TEXT_FIELDS)),
         lambda it: F.struct(
-            F.substr(it["key"], F.lit(2)).alias("field_name"),
-            _untag(it["value"]).alias("value_json"),
+            _without_tag(it["key"]).alias("field_name"), kind(it["value"]).alias("kind")
         ),
     )
 
 
 def _tag_strings(json_value: Column) -> Column:
-    """Start every string of valid JSON, field names too, with a tag character.
+    """Start every JSON string, field names too, with a tag character. Validity is unaffected.
 
     Read as text, the string ``"1"`` and the number ``1`` look alike. The tag keeps them apart.
     """
     return F.regexp_replace(json_value, f'"({_STRING_CONTENT})"', f'"{_STRING_TAG}$1"')
 
 
-def _untag(text: Column) -> Column:
-    """Turn a value of tagged JSON, read as text, back into the compact JSON that it was."""
-    nested = F.regexp_replace(text, f'"{_STRING_TAG}({_STRING_CONTENT})"', '"$1"')
-    return F.when(~text.startswith(_STRING_TAG), nested).otherwise(
-        json_string(F.substr(text, F.lit(2)))
-    )
-
+def _without_tag(text: Column) -> Column:
+    return F.substr(text, F.lit(len(_STRING_TAG) + 1))
 
-def json_string(text: Column) -> Column:
-    """Write text as a JSON string, and null as JSON null."""
-    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
-
-def json_kind(value_json: Column) -> Column:
-    """Name a compact JSON value's kind: null, string, struct, array, boolean, long or double."""
-    return (
-        F.when(value_json == "null", "null")
-        .when(value_json.startswith('"'), "string")
-        .when(value_json.startswith("{"), "struct")
-        .when(value_json.startswith("["), "array")
-        .when(value_json.isin("true", "false"), "boolean")
-        .when(value_json.try_cast("bigint").isNotNull(), "long")
-        .otherwise("double")
-    )
+def _original_json(text: Column) -> Column:
+    """Turn a value of tagged JSON, read as text, back into the compact JSON that it was."""
+    nested = F.regexp_replace(text, f'"{_STRING_TAG}({_STRING_CONTENT})"', '"$1"')
+    string_or_null = F.btrim(F.to_json(F.array(_without_tag(text))), F.lit("[]"))
+    return F.when(~text.startswith(_STRING_TAG), nested).otherwise(string_or_null)

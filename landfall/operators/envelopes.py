@@ -165,6 +165,16 @@ def keyed_changes(
     return changes.where(F.col("is_named") & F.col("id").isNotNull())
 
 
+def first_sends(messages: DataFrame) -> DataFrame:
+    """Of messages with identical bytes, keep the one that arrived first."""
+    # Grouping sorts by its first column. A hash sorts much faster than values that all start alike.
+    return (
+        messages.groupBy(F.xxhash64("msg_value"), "msg_value")
+        .agg(F.min(F.struct("msg_time", *ADDRESS)).alias("first"))
+        .select("msg_value", "first.*")
+    )
+
+
 def with_digest(messages: DataFrame) -> DataFrame:
     """Add the SHA-256 ``digest`` of each value, by which a message sent again is recognised."""
     return messages.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from landfall.functions.json_text import distinct_entries
 from landfall.functions.routing import DELETE, INSERT, UPDATE
 from landfall.operators.envelopes import ARRIVAL_ORDER, COMMIT_ORDER, ROW_ADDRESS, ROW_KEY, TABLE
-from landfall.operators.history import first_sends
 from landfall.operators.merge import KEY, VERSION, last_per_key
 from landfall.operators.sequences import Walk, greatest, latest
+from landfall.runtime import checkpoint
 
 
 def changed_fields(updates: DataFrame) -> DataFrame:
@@ -41,20 +41,19 @@ def out_of_order(changes: DataFrame) -> DataFrame:
 
 
 def broken_chains(changes: DataFrame) -> DataFrame:
-    """Find the changes, given with their ``digest``, that cannot follow their row's last change.
+    """Find the changes, each given once, that cannot follow their row's last change.
 
     The ``finding`` is ``double_insert`` for an insert of a live row, ``after_delete`` for another
     change of a deleted row, and ``lost_update`` for an update that overwrote an unseen version.
     """
     links = changes.where(F.col("commit_ms").isNotNull()).select(
-        "digest",
         *ROW_KEY,
         *COMMIT_ORDER,
         "change_type",
         VERSION,
         F.col("old_fields")[VERSION].alias("overwritten"),
     )
-    walk = Walk.through(first_sends(links), ROW_KEY, COMMIT_ORDER)
+    walk = Walk.through(checkpoint(links), ROW_KEY, COMMIT_ORDER)
     change_type, overwritten = F.col("change_type"), F.col("overwritten")
     was_deleted = F.col("before.change_type") == DELETE
     is_unseen = overwritten.isNotNull() & ~overwritten.eqNullSafe(F.col("before")[VERSION])

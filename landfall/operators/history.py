@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.json_text import json_members, json_string
+from landfall.functions.json_text import json_members
 from landfall.functions.routing import DELETE, INSERT, UPDATE
 from landfall.functions.table_columns import fill_columns
 from landfall.functions.times import from_millis
-from landfall.operators.envelopes import ARRIVAL_ORDER, COMMIT_ORDER, ROW_KEY, field
+from landfall.operators.envelopes import COMMIT_ORDER, ROW_KEY, field
 from landfall.operators.merge import KEY, VERSION, first_per_key, last_per_key, untouched_rows
 from landfall.operators.sequences import Walk, latest, total
 from landfall.runtime import materialize
@@ -30,12 +30,6 @@ def final_changes(changes: DataFrame, columns: StructType) -> DataFrame:
     return materialize(last_per_key(candidates, [KEY], COMMIT_ORDER).select("row.*", "change_type"))
 
 
-def first_sends(changes: DataFrame) -> DataFrame:
-    """Of messages with the same ``digest``, keep only the rows of the one that arrived first."""
-    message_order = [name for name in ARRIVAL_ORDER if name != "row_pos"]
-    return first_per_key(changes, ["digest", "row_pos"], message_order).drop("digest")
-
-
 def build_versions(changes: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """Give one row per version of each id, valid from its commit until the next version or delete.
 
@@ -122,16 +116,14 @@ def rewind(table: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def net_changes(changes: DataFrame) -> DataFrame:
-    """Fold the changes of each source row, which carry their message's ``digest``, into one.
+    """Fold the changes of each source row, given with their ``row_json``, into one.
 
     A row that was inserted and then deleted leaves nothing. ``row_json`` holds each field with the
     value last given for it.
     """
-    sent_once = first_sends(
-        changes.select("digest", *ROW_KEY, *COMMIT_ORDER, "change_type", VERSION, "row_json")
-    )
-    # Of changes with the same fields only the last can supply a value, so only that is taken apart.
-    shapes = sent_once.groupBy(*ROW_KEY, F.sort_array(F.json_object_keys("row_json"))).agg(
+    # Of changes with the same fields, only the last can supply a value. That leaves a hot row with
+    # a handful of shapes for the window below.
+    shapes = changes.groupBy(*ROW_KEY, F.sort_array(F.json_object_keys("row_json"))).agg(
         F.count("*").alias("change_count"),
         F.min(F.struct(*COMMIT_ORDER, "change_type")).alias("first"),
         F.max(F.struct(*COMMIT_ORDER, "change_type", VERSION, "row_json")).alias("last"),
@@ -149,21 +141,34 @@ def net_changes(changes: DataFrame) -> DataFrame:
         F.sum("change_count").over(whole_row).alias("change_count"),
         F.last(f"last.{VERSION}").over(whole_row).alias(VERSION),
         F.row_number().over(same_row).alias("recency"),
+        (F.count("*").over(whole_row) == 1).alias("is_only_shape"),
         "last.row_json",
-    ).where(F.col("net_type").isNotNull())
+    )
+    return _overlay(ranked.where(F.col("net_type").isNotNull()))
 
+
+def _overlay(shapes: DataFrame) -> DataFrame:
+    """Lay the JSON objects of each source row over each other, in the order of ``recency``."""
     summary = [*ROW_KEY, "net_type", "change_count", VERSION]
-    member = F.concat(json_string(F.col("field_name")), F.lit(":"), "value_json")
-    members = F.array_join(F.sort_array(F.collect_list(member)), ",")
+    row_json = F.col("row_json")
+    inside_braces = F.substr(row_json, F.lit(2), F.length(row_json) - 2)
+    uncut = F.array(F.struct(F.lit("").alias("field_name"), inside_braces.alias("member")))
+    members = F.when(F.col("is_only_shape"), uncut).otherwise(json_members(row_json))
+    joined = F.array_join(F.sort_array(F.collect_list("member")), ",")
     return (
-        ranked.select(*summary, "recency", F.inline(json_members(F.col("row_json"))))
+        shapes.select(*summary, "recency", F.inline(members))
         .groupBy(*summary, "field_name")
-        .agg(F.max_by("value_json", "recency").alias("value_json"))
+        .agg(F.max_by("member", "recency").alias("member"))
         .groupBy(*summary)
-        .agg(F.concat(F.lit("{"), members, F.lit("}")).alias("row_json"))
+        .agg(F.concat(F.lit("{"), joined, F.lit("}")).alias("row_json"))
     )
 
 
+def may_name_shard() -> Column:
+    """Tell, without parsing, whether a message could be for a table that is a shard."""
+    return F.col("msg_value").cast("string").rlike(r'_[0-9]+"|\\u')
+
+
 def merge_shards(changes: DataFrame) -> DataFrame:
     """Give the live rows of tables named ``<logical_table>_<shard>``, under their logical table.
 

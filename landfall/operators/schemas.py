@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, TimestampNTZType
 
-from landfall.functions.json_text import json_kind, json_members
+from landfall.functions.json_text import field_kinds
 from landfall.functions.routing import INSERT
 from landfall.functions.typed_text import from_text, is_decimal
 from landfall.operators.envelopes import TABLE
@@ -18,7 +18,7 @@ from landfall.runtime import materialize
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
-    """Infer the type of each folder's top-level fields from all its lines, which are JSON objects.
+    """Infer the type of each folder's top-level fields from all its lines that are JSON objects.
 
     Whole and fractional numbers together make ``double``. Any other mix makes ``string``, and so
     does a field that is always null.
@@ -31,8 +31,8 @@ def infer_fields(lines: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        lines.select("stage_key", F.inline(json_members(F.col("line_text"))))
-        .groupBy("stage_key", "field_name", json_kind(F.col("value_json")).alias("kind"))
+        lines.select("stage_key", F.inline(field_kinds(F.col("line_text"))))
+        .groupBy("stage_key", "field_name", "kind")
         .count()
         .groupBy("stage_key", "field_name")
         .agg(
@@ -85,20 +85,21 @@ def validate(changes: DataFrame, catalog: DataFrame) -> DataFrame:
     may leave out a required field. Rows of undeclared tables have no violations.
     """
 
-    def check(column: Column) -> Column:
+    def check(column: Column, value: Column) -> Column:
         name = column["col_name"]
-        value = F.col("fields")[name]
         is_given = (F.col("change_type") == INSERT) | F.array_contains(F.map_keys("fields"), name)
         violation = (
             F.when(value.isNull(), F.when(column["is_required"] & is_given, "required"))
-            .when(F.length(value) > column["max_length"], "length")
+            .when(column["max_length"] < F.length(value), "length")
             .when(~_fits(value, column["col_type"]), "type")
         )
         return F.struct(
             name.alias("col_name"), violation.alias("violation"), value.alias("field_value")
         )
 
-    violations = F.filter(F.transform("declared", check), lambda it: it["violation"].isNotNull())
+    values = F.transform("declared", lambda column: F.col("fields")[column["col_name"]])
+    checks = F.zip_with("declared", values, check)
+    violations = F.filter(checks, lambda it: it["violation"].isNotNull())
     return (
         changes.join(materialize(declared_columns(catalog)), list(TABLE), "left")
         .withColumn("violations", F.coalesce(F.when(F.col("is_named"), violations), F.array()))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.columns import with_column_once
-from landfall.functions.json_text import TEXT_FIELDS, parse_exactly
+from landfall.functions.json_text import TEXT_FIELDS, is_one_object, parse_exactly
 from landfall.functions.routing import (
     DELETE,
     FILE_SUFFIX,
@@ -48,7 +48,7 @@ def of_type(lines: DataFrame, change_type: str) -> DataFrame:
 
 def holds_row() -> Column:
     """Tell whether ``line_text`` is exactly one JSON object."""
-    return parse_exactly(F.col("line_text"), f"struct<{KEY}:string>").isNotNull()
+    return is_one_object(F.col("line_text"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from landfall.operators.envelopes import (
     COMMIT_ORDER,
     change_rows,
     field,
+    first_sends,
     keyed_changes,
-    with_digest,
 )
 from landfall.operators.feed_audit import changed_fields
 from landfall.operators.merge import KEY, VERSION, export_as_text
@@ -86,7 +86,7 @@ def rewind_goods_export(
 
 def compact_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one net change per source row, so that a new consumer has far less to replay."""
-    changes = keyed_changes(with_digest(read_messages(spark, data_dir)), as_json=True)
+    changes = keyed_changes(first_sends(read_table(spark, data_dir, MESSAGES)), as_json=True)
     table = VersionedTable(output_folder(spark, out_dir) / "compacted_log")
     return table.write(history.net_changes(changes))
 

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from landfall.batch.text_files import write_lines
 from landfall.functions.routing import DELETE, INSERT, UPDATE
 from landfall.operators import feed_audit, graphs, table_audit
-from landfall.operators.envelopes import TABLE, change_rows, keyed_changes, with_digest
+from landfall.operators.envelopes import TABLE, change_rows, first_sends, keyed_changes
 from landfall.operators.merge import KEY, export_as_text, untouched_rows
 from landfall.runtime import checkpoint, output_folder
 from landfall.shop import MEMBERS
 from landfall.sinks.tables import VersionedTable
-from landfall.sources.data_folder import read_messages, read_table
+from landfall.sources.data_folder import MESSAGES, read_messages, read_table
 
 
 def profile_landed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,8 @@ def find_out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_broken_change_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find changes that don't follow from their row's previous one, a sign of lost messages."""
-    return feed_audit.broken_chains(keyed_changes(with_digest(read_messages(spark, data_dir))))
+    messages = first_sends(read_table(spark, data_dir, MESSAGES))
+    return feed_audit.broken_chains(keyed_changes(messages))
 
 
 def resolve_changed_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from landfall.functions.times import from_millis
 from landfall.location import Location
 from landfall.operators import merge, staged
 from landfall.operators.envelopes import ROW_ADDRESS, change_rows, keyed_changes
-from landfall.operators.history import final_changes, merge_shards
+from landfall.operators.history import final_changes, may_name_shard, merge_shards
 from landfall.operators.merge import KEY, VERSION
 from landfall.runtime import cached, materialize, output_folder
 from landfall.shop import GOODS, MEMBERS, ORDERS
@@ -154,7 +154,8 @@ def merge_sharded_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Land the numbered shards of each source table as one table with a ``shard`` column."""
-    merged = merge_shards(keyed_changes(read_messages(spark, data_dir), as_json=True))
+    messages = read_messages(spark, data_dir).where(may_name_shard())
+    merged = merge_shards(keyed_changes(messages, as_json=True))
     tables = VersionedTable(output_folder(spark, out_dir) / "logical_tables")
     return tables.write(merged, partition_by=["db_name", "logical_table"]).select(*merged.columns)
 

@@ -17,8 +17,7 @@ CATALOG = "source_columns"
 
 def infer_staged_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the fields and types of every staging folder, to create or review its table."""
-    lines = staged.waiting_lines(read_staged_lines(spark, data_dir))
-    return schemas.infer_fields(staged.staged_rows(lines))
+    return schemas.infer_fields(staged.waiting_lines(read_staged_lines(spark, data_dir)))
 
 
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,4 +62,4 @@ def sample_rows_per_folder(
 ) -> DataFrame:
     """Draw a repeatable random sample from every folder, to see what is about to land."""
     lines = staged.waiting_lines(read_staged_lines(spark, data_dir))
-    return staged.sample_per_folder(staged.staged_rows(lines), sample_size, seed)
+    return staged.sample_per_folder(lines.where(staged.holds_row()), sample_size, seed)

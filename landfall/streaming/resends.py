@@ -5,19 +5,17 @@ from pyspark.sql import functions as F
 
 from landfall.operators.envelopes import with_digest
 
-_LANES = 64
-
 
 def drop_resends(messages: DataFrame) -> DataFrame:
     """Pass on the first message of each topic and value, however much later the others come.
 
     The stream's state keeps a digest of every value and never expires, so give a long-running job
     Spark's RocksDB state store. A streaming ``dropDuplicates`` does not combine rows before its
-    shuffle. A first pass in separate lanes keeps a storm of one message from meeting in one task.
+    shuffle. A first pass with a lane per input task keeps a storm of copies from one task.
     """
     return (
         with_digest(messages.where(F.col("msg_value").isNotNull()))
-        .withColumn("lane", F.spark_partition_id() % _LANES)
+        .withColumn("lane", F.spark_partition_id())
         .dropDuplicates(["topic", "digest", "lane"])
         .dropDuplicates(["topic", "digest"])
         .select(*messages.columns)
