@@ -5,14 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.batch.landing import Landing
 from landfall.functions import routing
 from landfall.location import Location
 from landfall.operators.merge import KEY
-from landfall.operators.staged import holds_row, parse_lines
-from landfall.sinks.error_area import ErrorArea
-from landfall.sinks.tables import DEFAULT_FILES, BatchTable
-from landfall.sinks.warehouse import ORIGIN, Warehouse
-from landfall.sources.staging_area import read_staging_area
+from landfall.operators.staged import holds_row
+from landfall.sinks.tables import BatchTable
+from landfall.sources.staging_area import list_staged_files, read_staging_area
 
 _FILE = ["file_path", "modified_ms"]
 
@@ -22,16 +21,13 @@ class AreaLanding:
     """Appends an area's INSERT folders to their tables and moves all else to the error area.
 
     The staged files belong to whoever wrote them, so they are retired in a journal rather than
-    removed. A pass first claims the files that no earlier pass has, then lands them, and last writes
-    its report. A pass that has no report yet is taken up again with the same files.
+    removed. A pass first claims the files that no earlier pass has, then lands them, and last
+    writes its report. A pass that has no report yet is taken up again with the same files.
     """
 
     area: Location
-    warehouse: Warehouse
-    errors: ErrorArea
+    landing: Landing
     journal: Location
-    prefix: str = routing.TABLE_PREFIX
-    files: int = DEFAULT_FILES
 
     @property
     def claims(self) -> BatchTable:
@@ -45,14 +41,7 @@ class AreaLanding:
         """Land the waiting files, and report the lines and ids that reached each destination."""
         number = self.reports.next_number()
         lines = self._claim(number).withColumns(routing.split_stage_key(F.col("stage_key")))
-        lands = (routing.action(merge_updates=False) == "append") & holds_row()
-        self.errors.keep(lines.where(~lands), number)
-        rows = lines.where(lands).select(
-            routing.target_table(self.prefix).alias("destination"),
-            F.col("line_text").alias("row_json"),
-            F.col("stage_key").alias(ORIGIN),
-        )
-        self.warehouse.append(rows, number, self.files)
+        self.landing.land(lines, holds_row(), number)
         self.reports.append(self._count_arrivals(number), number)
         return self.reports.read([number])
 
@@ -64,7 +53,7 @@ class AreaLanding:
         lines = read_staging_area(self.area).drop("line_no")
         claimed = self.claims.numbers()
         if number not in claimed:
-            files = lines.select(*_FILE).distinct()
+            files = list_staged_files(self.area)
             if claimed:
                 files = files.join(self.claims.read(), _FILE, "left_anti")
             self.claims.append(files, number)
@@ -74,15 +63,9 @@ class AreaLanding:
         return lines.where(F.col("modified_ms") >= F.lit(oldest)).join(own, _FILE, "left_semi")
 
     def _count_arrivals(self, number: int) -> DataFrame:
-        landed = self.warehouse.read_fields([KEY], [ORIGIN], number)
-        set_aside = parse_lines(self.errors.read(number)).select(
-            F.lit(routing.ERROR_DESTINATION).alias("destination"),
-            KEY,
-            F.col("stage_key").alias(ORIGIN),
-        )
-        dir_name = F.concat(F.lit(routing.FOLDER_PREFIX), ORIGIN).alias("dir_name")
+        dir_name = F.concat(F.lit(routing.FOLDER_PREFIX), "stage_key").alias("dir_name")
         return (
-            landed.unionByName(set_aside)
+            self.landing.read(number)
             .groupBy(dir_name, "destination")
             .agg(F.count("*").alias("line_count"), F.count_distinct(KEY).alias("id_count"))
         )

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.table_columns import fill_columns
+from landfall.functions.table_columns import fill_columns, source_fields
 from landfall.location import Location
-from landfall.operators.merge import KEY, upsert
+from landfall.operators.merge import KEY, preview_upsert, upsert
 from landfall.operators.staged import holds_row, latest_updates, staged_rows
 from landfall.sinks.error_area import ErrorArea
 from landfall.sinks.tables import DEFAULT_FILES, BatchTable, VersionedTable, in_files
@@ -26,7 +26,8 @@ def append_folder(
     """
     lines = read_staging_area(area, stage_key)
     errors.keep(lines.where(~holds_row()), batch)
-    rows = staged_rows(lines).select(*fill_columns(table.schema(table.newest())))
+    columns = table.schema(table.newest())
+    rows = staged_rows(lines, source_fields(columns)).select(*fill_columns(columns))
     table.append(in_files(rows, files, area.size()), batch)
 
 
@@ -44,10 +45,19 @@ def merge_folder(
     """
     lines, stored, version = read_staging_area(area, stage_key), table.read(), table.next_number()
     errors.keep(lines.where(~holds_row()), version)
-    merged = upsert(stored, latest_updates(staged_rows(lines), stored.schema))
+    merged = upsert(stored, _winners(lines, stored))
     table.write(in_files(merged, files, table.size() + area.size()), version)
 
 
+def preview_folder(area: Location, stage_key: str, stored: DataFrame) -> DataFrame:
+    """Give the rows that :func:`merge_folder` would write, each with its ``outcome``."""
+    return preview_upsert(stored, _winners(read_staging_area(area, stage_key), stored))
+
+
+def _winners(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    return latest_updates(staged_rows(lines, source_fields(stored.schema)), stored.schema)
+
+
 def merge_version(table: VersionedTable, start: DataFrame, winners: DataFrame, batch: int) -> None:
     """Make a batch's version from the one before it, or from ``start`` if it is the first."""
     earlier = [version for version in table.numbers() if version < batch]

@@ -59,6 +59,17 @@ def may_quote_object(text: Column) -> Column:
     return text.contains('"{') | text.contains("\\u007")
 
 
+def text_type(names: Sequence[str] | None = None) -> str:
+    """Name a type that holds some fields as text, or else all, and is indexed by field name.
+
+    A struct lets the parser skip the other fields, but only a map tells ``ID`` from ``id``.
+    """
+    wanted = dict.fromkeys(names or ())
+    if not wanted or len({name.upper().casefold() for name in wanted}) < len(wanted):
+        return TEXT_FIELDS
+    return "struct<" + ",".join(f"{quoted(name)}:string" for name in wanted) + ">"
+
+
 def text_fields(json_object: Column) -> Column:
     """Map each top-level field of a valid JSON object to its text.
 

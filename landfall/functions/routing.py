@@ -24,6 +24,11 @@ FILE_SUFFIX = ".txt"
 TABLE_PREFIX = "ods_"
 ERROR_DESTINATION = "error"
 
+# What can be done with a change row.
+APPEND = "append"
+MERGE = "merge"
+QUARANTINE = "quarantine"
+
 
 def name_or_none(name: Column) -> Column:
     """Replace a null or empty name by the placeholder for a missing one."""
@@ -67,9 +72,9 @@ def action(merge_updates: bool) -> Column:
     """Choose append, merge or quarantine. Updates are merged only on request, deletes never."""
     change_type = F.when(has_target(), F.col("change_type"))
     return (
-        F.when(change_type == INSERT, "append")
-        .when((change_type == UPDATE) & F.lit(merge_updates), "merge")
-        .otherwise("quarantine")
+        F.when(change_type == INSERT, APPEND)
+        .when((change_type == UPDATE) & F.lit(merge_updates), MERGE)
+        .otherwise(QUARANTINE)
     )
 
 

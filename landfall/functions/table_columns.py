@@ -21,12 +21,17 @@ def source_field(column: StructField) -> str:
     return column.metadata.get(_SOURCE_FIELD, column.name)
 
 
+def source_fields(columns: Iterable[StructField]) -> list[str]:
+    """Name the fields that fill some columns."""
+    return [source_field(column) for column in columns]
+
+
 def widen(
     columns: Iterable[StructField], field_names: Iterable[str], reserved: Iterable[str] = ()
 ) -> StructType:
     """Add a text column for every field that has none, avoiding the reserved names."""
     widened = list(columns)
-    known = {source_field(column) for column in widened}
+    known = set(source_fields(widened))
     taken = {name.upper().casefold() for name in [*(it.name for it in widened), *reserved]}
     for field in field_names:
         if field in known:

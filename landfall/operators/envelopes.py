@@ -3,8 +3,9 @@
 A message holds one JSON envelope that names a database, a table and a change type. The objects in
 its ``data`` array are the change rows; ``old`` holds, at the same places, what an update overwrote.
 
-Parsing is the main cost of most jobs, so rows are read straight into the form that a job needs: as
-maps of text fields, or with ``as_json`` as JSON text that keeps numbers and nested values as such.
+Parsing is the main cost of most jobs, so a message is parsed once, straight into the form that the
+job needs: :func:`change_rows` reads some or all fields as text, and :func:`json_rows` keeps each
+row as JSON, with its numbers and nested values as such.
 """
 
 from collections.abc import Sequence
@@ -16,21 +17,25 @@ from pyspark.sql import functions as F
 from landfall.functions import json_text, routing
 from landfall.functions.columns import bind, with_column_once
 from landfall.functions.times import plausible_millis
+from landfall.operators.merge import KEY, VERSION
 
 ADDRESS = ("topic", "msg_partition", "msg_offset")
 ROW_ADDRESS = (*ADDRESS, "row_pos")
 ARRIVAL_ORDER = ("msg_time", *ROW_ADDRESS)
 COMMIT_ORDER = ("commit_ms", "sent_ms", *ARRIVAL_ORDER)
 TABLE = ("db_name", "tbl_name")
-ROW_KEY = (*TABLE, "id")
+ROW_KEY = (*TABLE, KEY)
+
+# In place of a list of field names: read every field, into a map.
+ALL_FIELDS = None
 
 # The envelope's fields: es is the commit time at the source, ts the time of sending.
 _HEADER = "database:string,table:string,type:string,es:bigint,ts:bigint,isDdl:boolean,sql:string"
-_WITH_JSON = f"struct<{_HEADER},data:array<string>>"
-_WITH_FIELDS = "struct<{0},data:array<{1}>,old:array<{1}>>".format(_HEADER, json_text.TEXT_FIELDS)
 
 
-def decode(messages: DataFrame, as_json: bool = False) -> DataFrame:
+def decode(
+    messages: DataFrame, fields: Sequence[str] | None = (), with_old: bool = False
+) -> DataFrame:
     """Add the envelope of each message as columns. Bad input never fails the job.
 
     ``well_formed`` tells that the value is valid UTF-8 holding exactly one JSON object; otherwise
@@ -38,89 +43,58 @@ def decode(messages: DataFrame, as_json: bool = False) -> DataFrame:
     where they are missing, and ``is_named`` tells that database and table were both given. A field
     of the wrong kind reads as null.
 
-    ``data`` and ``old`` hold a map of text fields for each object and null for other elements. With
-    ``as_json`` there is only ``data``, which holds the JSON text of each non-null element.
+    ``data`` holds each object's id, updatetime and further ``fields`` as text, and null for other
+    elements. On request, ``old`` holds a map of text fields for each of its objects.
     """
-    parsed = with_column_once(messages, "_envelope", _envelope(as_json))
-    arrays = ["_envelope.data"] if as_json else ["_envelope.data", "_envelope.old"]
-    decoded = parsed.select(*messages.columns, *_header_columns(), *arrays)
-    return decoded.withColumn("stage_key", routing.stage_key())
-
-
-@cache
-def _envelope(as_json: bool) -> Column:
-    """Parse ``msg_value`` once if all is as expected, and with care if anything is not."""
-    raw = F.col("msg_value").cast("string")
-    text = F.try_validate_utf8(raw)
-    header = F.from_json(text, f"struct<{_HEADER}>")
-    data, old = (json_text.array_elements(text, name) for name in ("data", "old"))
-    if as_json:
-        # The quick parse gives a string element as its bare content, which could pass for JSON.
-        quick = bind(
-            F.when(~json_text.may_quote_object(raw), json_text.parse_exactly(text, _WITH_JSON)),
-            lambda it: F.when(F.forall(it["data"], json_text.is_object), it),
-        )
-        careful = header.withField("data", data)
-    else:
-        quick = json_text.parse_exactly(text, _WITH_FIELDS)
-        careful = header.withField("data", _as_fields(data)).withField("old", _as_fields(old))
-    return F.coalesce(quick, F.when(json_text.is_one_object(text), careful))
-
-
-def _as_fields(elements: Column) -> Column:
-    return F.transform(
-        elements, lambda it: F.when(json_text.is_object(it), json_text.text_fields(it))
-    )
-
-
-@cache
-def _header_columns() -> tuple[Column, ...]:
-    envelope = F.col("_envelope")
-    columns = {
-        "db_name": routing.name_or_none(envelope["database"]),
-        "tbl_name": routing.name_or_none(envelope["table"]),
-        "change_type": routing.name_or_none(envelope["type"]),
-        "is_named": ((envelope["database"] != "") & (envelope["table"] != "")).eqNullSafe(True),
-        "commit_ms": plausible_millis(envelope["es"]),
-        "sent_ms": plausible_millis(envelope["ts"]),
-        "is_ddl": envelope["isDdl"],
-        "sql_text": envelope["sql"],
-    }
-    well_formed = envelope.isNotNull()
-    return (
-        well_formed.alias("well_formed"),
-        *(F.when(well_formed, value).alias(name) for name, value in columns.items()),
-    )
+    arrays = {"data": row_type(fields)}
+    if with_old:
+        arrays["old"] = json_text.TEXT_FIELDS
+    return _with_envelope(messages, _envelope_with_fields(**arrays), list(arrays))
 
 
-def row_count() -> Column:
-    """Count the change rows of a message that was decoded into fields."""
-    return F.coalesce(F.array_size(F.array_compact("data")), F.lit(0))
-
-
-def field(name: str) -> Column:
-    """Select a field of a change row as text; null if it is absent."""
-    return F.col("fields")[name].alias(name)
+def decode_as_json(messages: DataFrame) -> DataFrame:
+    """Like :func:`decode`, but ``data`` holds the JSON text of each non-null element."""
+    return _with_envelope(messages, _envelope_with_json(), ["data"])
 
 
-def explode_fields(envelopes: DataFrame) -> DataFrame:
-    """Give one row per change row, with its ``fields`` and the ``old_fields`` that it overwrote.
+def change_rows(
+    messages: DataFrame,
+    tables: Sequence[tuple[str, str]] = (),
+    types: Sequence[str] = (),
+    fields: Sequence[str] | None = (),
+    with_old: bool = False,
+) -> DataFrame:
+    """Give one row per change row, of all or some tables and types, with its envelope's columns.
 
-    ``row_pos`` counts all elements of ``data`` from 0, also those that are no objects.
+    ``tables`` holds pairs of database and table. Each row has its ``id`` and ``updatetime``, the
+    ``fields`` asked for, and on request the ``old_fields`` that it overwrote. ``row_pos`` counts
+    all elements of ``data`` from 0, also those that are no objects.
     """
+    envelopes = decode(_may_concern(messages, tables, types), fields, with_old)
+    arrays = [F.col("data").alias("fields")]
+    if with_old:
+        arrays.append(F.coalesce("old", F.array()).alias("old_fields"))
     # Zipping first keeps a long ``old`` array from being copied into each of its message's rows.
-    pairs = F.arrays_zip("data", F.coalesce("old", F.array()).alias("old"))
     return (
-        envelopes.select("*", F.posexplode(pairs).alias("row_pos", "_pair"))
-        .withColumns({"fields": F.col("_pair.data"), "old_fields": F.col("_pair.old")})
+        _concerning(envelopes, tables, types)
+        .select("*", F.posexplode(F.arrays_zip(*arrays)).alias("row_pos", "_row"))
+        .select("*", "_row.*")
         .where(F.col("fields").isNotNull())
-        .select("*", field("id"), field("updatetime"))
-        .drop("msg_value", "data", "old", "_pair")
+        .select("*", field(KEY), field(VERSION))
+        .drop("msg_value", "data", "old", "_row")
     )
 
 
+def json_rows(
+    messages: DataFrame, tables: Sequence[tuple[str, str]] = (), types: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`change_rows`, but give each row whole, as ``row_json``, and no fields."""
+    envelopes = decode_as_json(_may_concern(messages, tables, types))
+    return explode_json(_concerning(envelopes, tables, types))
+
+
 def explode_json(envelopes: DataFrame) -> DataFrame:
-    """Give one row per change row of messages decoded ``as_json``: ``row_pos`` and ``row_json``."""
+    """Give the ``row_pos`` and ``row_json`` of each change row of :func:`decode_as_json`."""
     return (
         envelopes.select("*", F.posexplode("data").alias("row_pos", "row_json"))
         .where(json_text.is_object(F.col("row_json")))
@@ -128,41 +102,35 @@ def explode_json(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def with_key(rows: DataFrame) -> DataFrame:
+    """Add the ``id`` and ``updatetime`` of ``row_json``."""
+    return rows.select("*", F.json_tuple("row_json", KEY, VERSION).alias(KEY, VERSION))
+
+
 def with_fields(rows: DataFrame) -> DataFrame:
-    """Add the text ``fields`` of ``row_json`` as a map, and its ``id`` and ``updatetime``."""
-    parsed = with_column_once(rows, "fields", json_text.text_fields(F.col("row_json")))
-    return parsed.select("*", field("id"), field("updatetime"))
+    """Add all ``fields`` of ``row_json``, as a map of texts."""
+    return with_column_once(rows, "fields", json_text.text_fields(F.col("row_json")))
 
 
-def change_rows(
-    messages: DataFrame,
-    tables: Sequence[tuple[str, str]] = (),
-    types: Sequence[str] = (),
-    as_json: bool = False,
-) -> DataFrame:
-    """Give the change rows of messages with their ``fields``, for all or some tables and types.
+def keyed(rows: DataFrame) -> DataFrame:
+    """Keep the inserts, updates and deletes that name their database, table and ``id``."""
+    is_change = F.col("change_type").isin(*routing.ROW_CHANGES)
+    return rows.where(is_change & F.col("is_named") & F.col(KEY).isNotNull())
 
-    The rows also have ``old_fields``, or with ``as_json`` their ``row_json`` instead. ``tables``
-    holds pairs of database and table. Messages whose bytes cannot spell a wanted table or type are
-    skipped before they are parsed.
-    """
-    for words in ([table for _, table in tables], types):
-        if words and set(words) != set(routing.ROW_CHANGES):
-            messages = messages.where(json_text.may_spell(F.col("msg_value").cast("string"), words))
-    envelopes = decode(messages, as_json)
-    if tables:
-        envelopes = envelopes.where(F.col("is_named") & routing.is_one_of(tables))
-    if types:
-        envelopes = envelopes.where(F.col("change_type").isin(*types))
-    return with_fields(explode_json(envelopes)) if as_json else explode_fields(envelopes)
 
+def row_type(fields: Sequence[str] | None) -> str:
+    """Name the type that holds a row's id, updatetime and further ``fields`` as text."""
+    return json_text.text_type(None if fields is ALL_FIELDS else [KEY, VERSION, *fields])
 
-def keyed_changes(
-    messages: DataFrame, tables: Sequence[tuple[str, str]] = (), as_json: bool = False
-) -> DataFrame:
-    """Give the inserts, updates and deletes that name their database, table and ``id``."""
-    changes = change_rows(messages, tables, routing.ROW_CHANGES, as_json)
-    return changes.where(F.col("is_named") & F.col("id").isNotNull())
+
+def field(name: str) -> Column:
+    """Select one of a change row's ``fields``; null if it is absent."""
+    return F.col("fields")[name].alias(name)
+
+
+def row_count() -> Column:
+    """Count the change rows of a message from :func:`decode`."""
+    return F.coalesce(F.array_size(F.array_compact("data")), F.lit(0))
 
 
 def first_sends(messages: DataFrame) -> DataFrame:
@@ -178,3 +146,83 @@ def first_sends(messages: DataFrame) -> DataFrame:
 def with_digest(messages: DataFrame) -> DataFrame:
     """Add the SHA-256 ``digest`` of each value, by which a message sent again is recognised."""
     return messages.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
+
+
+def _may_concern(
+    messages: DataFrame, tables: Sequence[tuple[str, str]], types: Sequence[str]
+) -> DataFrame:
+    """Skip, before they are parsed, the messages whose bytes cannot spell a wanted name."""
+    for words in ([table for _, table in tables], types):
+        if words:
+            messages = messages.where(json_text.may_spell(F.col("msg_value").cast("string"), words))
+    return messages
+
+
+def _concerning(
+    envelopes: DataFrame, tables: Sequence[tuple[str, str]], types: Sequence[str]
+) -> DataFrame:
+    if tables:
+        envelopes = envelopes.where(F.col("is_named") & routing.is_one_of(tables))
+    return envelopes.where(F.col("change_type").isin(*types)) if types else envelopes
+
+
+def _with_envelope(messages: DataFrame, envelope: Column, arrays: Sequence[str]) -> DataFrame:
+    parsed = with_column_once(messages, "_envelope", envelope)
+    columns = [*_header_columns(), *(f"_envelope.{name}" for name in arrays)]
+    return parsed.select(*messages.columns, *columns).withColumn("stage_key", routing.stage_key())
+
+
+def _text() -> Column:
+    return F.try_validate_utf8(F.col("msg_value").cast("string"))
+
+
+@cache
+def _envelope_with_fields(**element_types: str) -> Column:
+    def parse_objects(name: str) -> Column:
+        return F.transform(
+            json_text.array_elements(_text(), name),
+            lambda it: F.when(json_text.is_object(it), F.from_json(it, element_types[name])),
+        )
+
+    arrays = ",".join(f"{name}:array<{kind}>" for name, kind in element_types.items())
+    regular = json_text.parse_exactly(_text(), f"struct<{_HEADER},{arrays}>")
+    return _or_piece_by_piece(regular, {name: parse_objects(name) for name in element_types})
+
+
+@cache
+def _envelope_with_json() -> Column:
+    parsed = json_text.parse_exactly(_text(), f"struct<{_HEADER},data:array<string>>")
+    # That parse gives a string element as its bare content, which could pass for an object.
+    regular = bind(
+        F.when(~json_text.may_quote_object(F.col("msg_value").cast("string")), parsed),
+        lambda it: F.when(it["data"].isNull() | F.forall(it["data"], json_text.is_object), it),
+    )
+    return _or_piece_by_piece(regular, {"data": json_text.array_elements(_text(), "data")})
+
+
+def _or_piece_by_piece(regular: Column, arrays: dict[str, Column]) -> Column:
+    """Fall back on separate parses for the rare envelope that holds a value of an unusual kind."""
+    pieces = F.from_json(_text(), f"struct<{_HEADER}>")
+    for name, elements in arrays.items():
+        pieces = pieces.withField(name, elements)
+    return F.coalesce(regular, F.when(json_text.is_one_object(_text()), pieces))
+
+
+@cache
+def _header_columns() -> tuple[Column, ...]:
+    envelope = F.col("_envelope")
+    columns = {
+        "db_name": routing.name_or_none(envelope["database"]),
+        "tbl_name": routing.name_or_none(envelope["table"]),
+        "change_type": routing.name_or_none(envelope["type"]),
+        "is_named": ((envelope["database"] != "") & (envelope["table"] != "")).eqNullSafe(True),
+        "commit_ms": plausible_millis(envelope["es"]),
+        "sent_ms": plausible_millis(envelope["ts"]),
+        "is_ddl": envelope["isDdl"],
+        "sql_text": envelope["sql"],
+    }
+    well_formed = envelope.isNotNull()
+    return (
+        well_formed.alias("well_formed"),
+        *(F.when(well_formed, value).alias(name) for name, value in columns.items()),
+    )

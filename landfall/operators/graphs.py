@@ -69,7 +69,7 @@ def descendants(roots: DataFrame, links: DataFrame) -> DataFrame:
     anchored = follow_chains(only_children.selectExpr("id AS node", "only AS target")).dropna()
 
     forks = materialize(parents.where(F.col("count") > 1).select("id"))
-    anchors = roots.select("id", F.col("id").alias("root_id"), F.lit(0).cast("bigint").alias("depth"))
+    anchors = roots.withColumns({"root_id": F.col("id"), "depth": F.lit(0).cast("bigint")})
     if not forks.isEmpty():
         shortcuts = (
             links.join(forks, "id", "left_semi")

@@ -1,7 +1,7 @@
 """Source rows over time: versions, snapshots, net changes and joins to a past state.
 
-The ``changes`` arguments are change rows as :func:`landfall.operators.envelopes.keyed_changes`
-gives them.
+The ``changes`` arguments are change rows that have passed
+:func:`landfall.operators.envelopes.keyed`.
 """
 
 from collections.abc import Sequence
@@ -133,7 +133,9 @@ def net_changes(changes: DataFrame) -> DataFrame:
     was_inserted = F.min("first").over(whole_row)["change_type"] == INSERT
     is_deleted = F.last("last.change_type").over(whole_row) == DELETE
     net_type = (
-        F.when(is_deleted, F.when(~was_inserted, DELETE)).when(was_inserted, INSERT).otherwise(UPDATE)
+        F.when(is_deleted, F.when(~was_inserted, DELETE))
+        .when(was_inserted, INSERT)
+        .otherwise(UPDATE)
     )
     ranked = shapes.select(
         *ROW_KEY,

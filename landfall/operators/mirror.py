@@ -14,9 +14,9 @@ from landfall.operators.envelopes import (
     ROW_ADDRESS,
     ROW_KEY,
     TABLE,
-    decode,
+    decode_as_json,
     explode_json,
-    with_fields,
+    with_key,
 )
 from landfall.operators.merge import KEY, VERSION, last_per_key
 from landfall.runtime import materialize
@@ -28,15 +28,16 @@ def mirror_state(messages: DataFrame, keep_keyless: bool = False) -> DataFrame:
     With ``keep_keyless``, an inserted row without id is kept too, under its record's address.
     """
     change_type = F.col("change_type")
-    usable = decode(messages, as_json=True).where(F.col("is_named") & F.col("commit_ms").isNotNull())
+    usable = decode_as_json(messages).where(F.col("is_named") & F.col("commit_ms").isNotNull())
     # A truncate passes as one row without fields, so the messages are read only once.
     data = F.when(change_type == TRUNCATE, F.lit(["{}"])).otherwise(F.col("data"))
-    rows = with_fields(explode_json(usable.withColumn("data", data)))
+    rows = with_key(explode_json(usable.withColumn("data", data)))
     if keep_keyless:
         address = F.when(change_type == INSERT, F.concat_ws("/", *ROW_ADDRESS))
         rows = rows.withColumn(KEY, F.coalesce(KEY, address))
     counts = (change_type == TRUNCATE) | (change_type.isin(*ROW_CHANGES) & F.col(KEY).isNotNull())
-    return fold_state(rows.where(counts).select(*ROW_KEY, *COMMIT_ORDER, change_type, VERSION, "row_json"))
+    changes = rows.where(counts).select(*ROW_KEY, *COMMIT_ORDER, change_type, VERSION, "row_json")
+    return fold_state(changes)
 
 
 def fold_state(states: DataFrame) -> DataFrame:

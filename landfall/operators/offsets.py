@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.positions import CURRENT, EARLIEST, partition_offsets
@@ -12,7 +12,9 @@ from landfall.runtime import materialize
 
 PARTITION = ("topic", "msg_partition")
 
-_BLOCK_BITS = 16
+# Offsets are packed 2^6 to a word, and words are compared in blocks of 2^14.
+_WORD_BITS = 6
+_BLOCK_BITS = 14
 
 
 def current_entries(ledger: DataFrame) -> DataFrame:
@@ -112,53 +114,77 @@ def count_covered(ledger: DataFrame, envelopes: DataFrame) -> DataFrame:
     return ledger.select("entry_id", "job_name").join(covered, "entry_id", "left").fillna(0, counts)
 
 
+def pack_offsets(messages: DataFrame, by: Sequence[str] = (), *totals: Column) -> DataFrame:
+    """Pack each partition's offsets into the ``bits`` of one number per ``word`` of 64 offsets.
+
+    Copies of a record set the same bit. Offsets lie close together, so this removes repeats while
+    shuffling one row in 64. ``by`` are further columns to group by, ``totals`` further aggregates.
+    """
+    word = F.shiftright("msg_offset", _WORD_BITS).alias("word")
+    bit = F.expr(f"shiftleft(1L, int(pmod(msg_offset, {2**_WORD_BITS})))")
+    return messages.groupBy(*PARTITION, *by, word).agg(F.bit_or(bit).alias("bits"), *totals)
+
+
+def mark_pending(messages: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add each message's ``next_offset`` from the ledger, and whether it ``is_pending``."""
+    is_pending = F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True))
+    starts = materialize(resume_offsets(ledger))
+    return messages.join(starts, list(PARTITION), "left").withColumn("is_pending", is_pending)
+
+
 def measure_lag(ledger: DataFrame, messages: DataFrame) -> DataFrame:
     """Tell for each partition how many records the jobs have yet to read, and since when."""
-    is_pending = F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True))
-    return (
-        messages.join(materialize(resume_offsets(ledger)), list(PARTITION), "left")
-        .groupBy(*PARTITION, "next_offset")
-        .agg(
-            (F.max("msg_offset") + 1).alias("log_end"),
-            F.count_distinct(F.when(is_pending, F.col("msg_offset"))).alias("pending_count"),
-            F.min(F.when(is_pending, F.col("msg_time"))).alias("oldest_pending"),
-        )
+    words = pack_offsets(
+        mark_pending(messages, ledger),
+        ["next_offset", "is_pending"],
+        F.max("msg_offset").alias("highest"),
+        F.min("msg_time").alias("oldest"),
+    )
+    is_pending = F.col("is_pending")
+    return words.groupBy(*PARTITION, "next_offset").agg(
+        (F.max("highest") + 1).alias("log_end"),
+        F.sum(F.when(is_pending, F.bit_count("bits")).otherwise(0)).alias("pending_count"),
+        F.min(F.when(is_pending, F.col("oldest"))).alias("oldest_pending"),
     )
 
 
 def find_gaps(messages: DataFrame) -> DataFrame:
     """Find the ranges of offsets that are missing between the records of each partition.
 
-    Neighbours are compared inside blocks of 65,536 offsets. Only the first and last offset of each
-    block meet in their partition's window, to find the gaps between blocks.
+    Runs of offsets are compared inside blocks of about a million. Only the first and last offset of
+    each block meet in their partition's window, to find the gaps between blocks.
     """
-    block = [*PARTITION, "block"]
-    offsets = (
-        messages.select(*ADDRESS)
-        .distinct()
-        .withColumn("block", F.shiftright("msg_offset", _BLOCK_BITS))
-    )
-    inside_blocks = offsets.select(
-        *PARTITION,
-        F.lag("msg_offset").over(Window.partitionBy(*block).orderBy("msg_offset")).alias("below"),
-        F.col("msg_offset").alias("above"),
-    )
-    blocks = offsets.groupBy(*block).agg(
-        F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")
-    )
-    between_blocks = blocks.select(
-        *PARTITION,
-        F.lag("highest").over(Window.partitionBy(*PARTITION).orderBy("block")).alias("below"),
-        F.col("lowest").alias("above"),
-    )
-    below, above = F.col("below"), F.col("above")
-    return (
-        inside_blocks.unionByName(between_blocks)
-        .where(below + 1 < above)
-        .select(
+
+    def gaps_between(ranges: DataFrame, *group: str) -> DataFrame:
+        below = F.lag("highest").over(Window.partitionBy(*group).orderBy("lowest"))
+        return ranges.select(
             *PARTITION,
             (below + 1).alias("first_missing"),
-            (above - 1).alias("last_missing"),
-            (above - below - 1).alias("missing_count"),
+            (F.col("lowest") - 1).alias("last_missing"),
+            (F.col("lowest") - below - 1).alias("missing_count"),
+        ).where(F.col("missing_count") > 0)
+
+    runs = _runs(pack_offsets(messages))
+    blocks = runs.groupBy(*PARTITION, "block").agg(
+        F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
+    )
+    return gaps_between(runs, *PARTITION, "block").unionByName(gaps_between(blocks, *PARTITION))
+
+
+def _runs(words: DataFrame) -> DataFrame:
+    """Unpack words into unbroken runs of offsets, from the ``lowest`` to the ``highest``."""
+
+    def offsets_without(neighbours: Column) -> Column:
+        marked = F.col("bits").bitwiseAND(F.bitwise_not(neighbours))
+        places = F.sequence(F.lit(0), F.lit(2**_WORD_BITS - 1))
+        return F.transform(
+            F.filter(places, lambda place: F.getbit(marked, place) == 1),
+            lambda place: F.shiftleft("word", _WORD_BITS) + place,
         )
+
+    runs = F.arrays_zip(
+        offsets_without(F.shiftleft("bits", 1)).alias("lowest"),
+        offsets_without(F.shiftrightunsigned("bits", 1)).alias("highest"),
     )
+    block = F.shiftright("word", _BLOCK_BITS).alias("block")
+    return words.select(*PARTITION, block, F.inline(runs))

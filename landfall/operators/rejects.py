@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from landfall.functions import routing
 from landfall.functions.json_text import is_object
-from landfall.operators.envelopes import ROW_ADDRESS, TABLE, decode, row_count
+from landfall.operators.envelopes import ROW_ADDRESS, TABLE, decode_as_json, row_count
+
+# The folder for what is no change row. A staging key has two hyphens, so none can equal this.
+UNREADABLE = "unreadable"
 
 
 def all_elements(messages: DataFrame) -> DataFrame:
@@ -24,7 +27,7 @@ def all_elements(messages: DataFrame) -> DataFrame:
     element = F.col("row_json")
     element_defect = F.when(element.isNull(), "null_row").when(~is_object(element), "bad_row")
     return (
-        decode(messages, as_json=True)
+        decode_as_json(messages)
         .withColumns(
             {"defect": message_defect, "content": F.when(~has_elements, F.col("msg_value"))}
         )
@@ -35,16 +38,30 @@ def all_elements(messages: DataFrame) -> DataFrame:
                 "content": F.coalesce("content", element.cast("binary")),
             }
         )
-        .drop("msg_value", "data", "old")
+        .drop("msg_value", "data")
     )
 
 
+def element_lines() -> list[Column]:
+    """Select ``stage_key`` and ``line_text`` for the rows of :func:`all_elements`.
+
+    A change row is its own line. Anything else becomes a JSON line that tells its address, its
+    defect and, in Base64, its bytes.
+    """
+    is_row = F.col("defect").isNull()
+    report = F.struct(*ROW_ADDRESS, "defect", "content")
+    return [
+        F.when(is_row, F.col("stage_key")).otherwise(UNREADABLE).alias("stage_key"),
+        F.when(is_row, F.col("row_json")).otherwise(F.to_json(report)).alias("line_text"),
+    ]
+
+
 def find_rejects(messages: DataFrame) -> DataFrame:
     """Give every message or element that can be neither appended nor merged, with its reason."""
     reason = F.coalesce(
         "defect",
         F.when(~routing.has_target(), "no_target"),
-        F.when(routing.action(merge_updates=True) == "quarantine", "unsupported_type"),
+        F.when(routing.action(merge_updates=True) == routing.QUARANTINE, "unsupported_type"),
     )
     return (
         all_elements(messages)

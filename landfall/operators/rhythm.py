@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from landfall.functions.routing import ROW_CHANGES
 from landfall.functions.times import hour_start, hours_after, to_millis
 from landfall.operators.envelopes import TABLE, row_count
+from landfall.operators.offsets import pack_offsets
 
 # A weekday's factor is trusted halfway once it rests on this many expected messages.
 _HALF_TRUST_COUNT = 200
@@ -33,6 +34,16 @@ def day_span(messages: DataFrame) -> tuple[date | None, date | None]:
     return tuple(messages.agg(F.min(day), F.max(day)).first())
 
 
+def hourly_counts(messages: DataFrame) -> DataFrame:
+    """Give the ``actual_count`` of distinct records per topic and clock hour."""
+    timed = messages.withColumn("hour_start", hour_start(F.col("msg_time")))
+    return (
+        pack_offsets(timed, ["hour_start"])
+        .groupBy("topic", "hour_start")
+        .agg(F.sum(F.bit_count("bits")).alias("actual_count"))
+    )
+
+
 def hours_of(first_day: Column, last_day: Column) -> Column:
     """List the starts of all hours from one day through another."""
     hours = F.sequence(F.lit(0), F.datediff(last_day, first_day) * 24 + 23)

@@ -84,6 +84,9 @@ class Walk:
         key = F.struct(*self.keys)
         last_keys = self.rows.groupBy(_SLICE).agg(F.max(key).alias("_key")).select("_key")
         order = F.struct(*self.order)
+        of_slice = [
+            it.over_group(F.col(name), order).alias(name) for name, it in aggregates.items()
+        ]
         earlier_slices = (
             Window.partitionBy(*self.keys)
             .orderBy(_SLICE)
@@ -93,7 +96,7 @@ class Walk:
             rows.withColumn("_key", key)
             .join(F.broadcast(last_keys), "_key", "left_semi")
             .groupBy(*self.keys, _SLICE)
-            .agg(*(it.over_group(F.col(name), order).alias(name) for name, it in aggregates.items()))
+            .agg(*of_slice)
             .withColumns({**_over(earlier_slices, aggregates), _IS_ROW: F.lit(False)})
         )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.columns import with_column_once
-from landfall.functions.json_text import TEXT_FIELDS, is_one_object, parse_exactly
+from landfall.functions.json_text import is_one_object, parse_exactly
 from landfall.functions.routing import (
     DELETE,
     FILE_SUFFIX,
@@ -16,9 +16,9 @@ from landfall.functions.routing import (
     ROW_CHANGES,
 )
 from landfall.functions.table_columns import fill_columns
-from landfall.operators.envelopes import field
+from landfall.operators.envelopes import field, row_type
 from landfall.operators.merge import KEY, VERSION, first_per_key, last_per_key
-from landfall.runtime import materialize
+from landfall.runtime import collect_metadata, materialize
 
 STAGING_ORDER = ("batch_no", "file_name", "line_no")
 STORED = "stored"
@@ -51,15 +51,21 @@ def holds_row() -> Column:
     return is_one_object(F.col("line_text"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's text ``fields``, null unless it is a JSON object, with id and updatetime."""
-    parsed = with_column_once(lines, "fields", parse_exactly(F.col("line_text"), TEXT_FIELDS))
+def batch_numbers(archived: DataFrame) -> list[int]:
+    """List the batches that wrote the archived lines, in ascending order."""
+    batches = collect_metadata(archived.select("batch_no").distinct(), "staged batches")
+    return sorted(row.batch_no for row in batches)
+
+
+def parse_lines(lines: DataFrame, fields: Sequence[str] | None = ()) -> DataFrame:
+    """Add each line's id, updatetime and further ``fields``; null unless it is a JSON object."""
+    parsed = with_column_once(lines, "fields", parse_exactly(F.col("line_text"), row_type(fields)))
     return parsed.select("*", field(KEY), field(VERSION))
 
 
-def staged_rows(lines: DataFrame) -> DataFrame:
+def staged_rows(lines: DataFrame, fields: Sequence[str] | None = ()) -> DataFrame:
     """Parse lines and keep those that are JSON objects."""
-    return parse_lines(lines).where(F.col("fields").isNotNull())
+    return parse_lines(lines, fields).where(F.col("fields").isNotNull())
 
 
 def latest_updates(rows: DataFrame, columns: StructType, per: Sequence[str] = ()) -> DataFrame:

@@ -28,6 +28,7 @@ _COLUMN_CLAUSE = (
 _NEW_NAME = rf"(?is)\A(?:TO\s+)?({_NAME})\s*(.*)"
 _OUTSIDE_STRINGS = rf"""(?is)\A(?:{_STRING}|[^'"])*?"""
 _DEFAULT = rf"{_OUTSIDE_STRINGS}\bDEFAULT\s+({_STRING}|-?[0-9.]+)"
+_MAX_LENGTH = r"(?i)\A(?:var)?char\s*\(\s*([0-9]+)"
 _NOT_NULL = rf"{_OUTSIDE_STRINGS}\bNOT\s+NULL\b"
 
 
@@ -59,15 +60,16 @@ def column_edits(statements: DataFrame) -> DataFrame:
     clauses = F.regexp_extract_all(F.regexp_extract(without_comments, _ALTER, 1), F.lit(_CLAUSE), 0)
     verb, name, rest, definition = map(F.col, ["verb", "name", "rest", "definition"])
     renames = verb.isin("CHANGE", "RENAME")
+    new_name = F.when(renames, _unquote(_part(rest, _NEW_NAME))).when(verb != "DROP", name)
     col_type = F.lower(_part(definition, r"\A([A-Za-z]+)"))
     edit = F.struct(
         "committed_at",
         *ADDRESS,
         "clause_no",
         F.when(verb != "ADD", name).alias("old_name"),
-        F.when(renames, _unquote(_part(rest, _NEW_NAME))).when(verb != "DROP", name).alias("new_name"),
+        new_name.alias("new_name"),
         F.when(col_type == "integer", "int").otherwise(col_type).alias("col_type"),
-        _part(definition, r"(?i)\A(?:var)?char\s*\(\s*([0-9]+)").try_cast("int").alias("max_length"),
+        _part(definition, _MAX_LENGTH).try_cast("int").alias("max_length"),
         definition.rlike(_NOT_NULL).alias("is_required"),
         _unquote(_part(definition, _DEFAULT)).alias("default"),
     )
@@ -95,9 +97,8 @@ def _part(text: Column, pattern: str, group: int = 1) -> Column:
 def _unquote(token: Column) -> Column:
     quote = F.left(token, F.lit(1))
     inside = F.substr(token, F.lit(2), F.length(token) - 2)
-    return F.when(quote.isin("`", "'", '"'), F.replace(inside, F.repeat(quote, 2), quote)).otherwise(
-        token
-    )
+    content = F.replace(inside, F.repeat(quote, 2), quote)
+    return F.when(quote.isin("`", "'", '"'), content).otherwise(token)
 
 
 def edit_catalog(catalog: DataFrame, edits: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.columns import quoted
 from landfall.functions.routing import DELETE, INSERT, UPDATE
-from landfall.functions.table_columns import source_field
+from landfall.functions.table_columns import source_fields
 from landfall.operators.merge import KEY, VERSION
 
 
@@ -34,7 +34,7 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _cells(tbl_name: str, rows: DataFrame) -> DataFrame:
     """Unpivot a table. One weightless cell per column keeps the columns of an empty table."""
-    names = [source_field(column) for column in rows.schema]
+    names = source_fields(rows.schema)
     values = [F.col(quoted(column)).alias(name) for column, name in zip(rows.columns, names)]
     cells = rows.unpivot([], values, "col_name", "value")
     columns = rows.sparkSession.range(0, 1, 1, 1).select(

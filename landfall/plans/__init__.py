@@ -1,6 +1,6 @@
 """Ready-made jobs over a data folder.
 
-Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. A job that writes takes an
-optional ``out_dir`` and otherwise uses a new folder under ``spark.checkpoint.dir``. No job changes
-the data folder. Where plain SQL can state a job's result, that SQL lies beside the job.
+Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. A job that writes takes
+an optional ``out_dir`` and otherwise uses a new folder under ``spark.checkpoint.dir``. No job
+changes the data folder. Where plain SQL can state a job's result, that SQL lies beside the job.
 """

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.times import hour_start
 from landfall.operators import rhythm, statistics
-from landfall.operators.envelopes import ADDRESS, change_rows, decode
+from landfall.operators.envelopes import change_rows, decode
 from landfall.operators.merge import KEY
 from landfall.runtime import checkpoint, output_folder
 from landfall.sinks.tables import VersionedTable
@@ -37,12 +36,7 @@ def forecast_hourly_volume(
     """Learn each topic's rhythm without its last day, save the model, and forecast that day."""
     messages = read_table(spark, data_dir, MESSAGES)
     last_day = F.lit(rhythm.day_span(messages)[1]).cast("date")
-    hourly = checkpoint(
-        messages.select(*ADDRESS, hour_start(F.col("msg_time")).alias("hour_start"))
-        .distinct()
-        .groupBy("topic", "hour_start")
-        .agg(F.count("*").alias("actual_count"))
-    )
+    hourly = checkpoint(rhythm.hourly_counts(messages))
     earlier = hourly.where(F.col("hour_start").cast("date") < last_day)
     training = rhythm.fill_quiet_hours(earlier, ["topic"], F.date_sub(last_day, 1)).fillna(0)
     models = VersionedTable(output_folder(spark, out_dir) / "volume_model")

@@ -11,8 +11,11 @@ from landfall.operators.envelopes import (
     ROW_ADDRESS,
     ROW_KEY,
     TABLE,
-    change_rows,
     decode,
+    field,
+    json_rows,
+    with_fields,
+    with_key,
 )
 from landfall.operators.merge import KEY, VERSION, last_per_key
 from landfall.operators.rejects import summarize_routes
@@ -36,8 +39,8 @@ def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one row per changed source row, traceable to its record and its place in it."""
     field_count = F.size(F.array_distinct(F.map_keys("fields"))).alias("field_count")
-    rows = change_rows(read_messages(spark, data_dir), as_json=True)
-    return rows.select(*ROW_ADDRESS, "stage_key", KEY, field_count, "row_json")
+    rows = with_fields(json_rows(read_messages(spark, data_dir)))
+    return rows.select(*ROW_ADDRESS, "stage_key", field(KEY), field_count, "row_json")
 
 
 def route_change_rows(spark: SparkSession, data_dir: str, prefix: str = TABLE_PREFIX) -> DataFrame:
@@ -48,15 +51,15 @@ def route_change_rows(spark: SparkSession, data_dir: str, prefix: str = TABLE_PR
 def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep every message or row that cannot land, with its reason and bytes, so no loss is silent."""
+    """Keep what cannot land, with its reason and its bytes, so that no loss is silent."""
     table = BatchTable(output_folder(spark, out_dir) / "quarantine")
     quarantine(read_messages(spark, data_dir), table)
     return table.read().select(*ROW_ADDRESS, "reason")
 
 
 def latest_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the updates of all tables to one per id: the newest, and of equals the last to arrive."""
-    updates = change_rows(read_messages(spark, data_dir), types=[UPDATE], as_json=True)
+    """Reduce each table's updates to one per id: the newest, and of equals the last to arrive."""
+    updates = with_key(json_rows(read_messages(spark, data_dir), types=[UPDATE]))
     order = [VERSION, *ARRIVAL_ORDER]
     winners = last_per_key(updates.select(*ROW_KEY, *order, "row_json"), ROW_KEY, order)
     return winners.drop("msg_time")

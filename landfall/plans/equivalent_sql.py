@@ -18,5 +18,6 @@ def sql_of(job: Callable) -> str | None:
     for view in reversed(_SHARED_VIEWS):
         if re.search(rf"\b{view}\b", statement):
             definition = Path(__file__).with_name(f"{view}.sql").read_text(encoding="utf-8")
-            statement = f"WITH {view} AS MATERIALIZED (\n{definition})\nSELECT * FROM (\n{statement})\n"
+            with_view = f"WITH {view} AS MATERIALIZED (\n{definition})"
+            statement = f"{with_view}\nSELECT * FROM (\n{statement})\n"
     return statement

@@ -10,16 +10,19 @@ from landfall.functions.routing import DELETE, INSERT, UPDATE, key_of
 from landfall.functions.times import from_millis
 from landfall.operators import history, staged
 from landfall.operators.envelopes import (
+    ALL_FIELDS,
     COMMIT_ORDER,
     change_rows,
     field,
     first_sends,
-    keyed_changes,
+    json_rows,
+    keyed,
+    with_key,
 )
 from landfall.operators.feed_audit import changed_fields
 from landfall.operators.merge import KEY, VERSION, export_as_text
 from landfall.operators.rhythm import day_span
-from landfall.runtime import collect_metadata, output_folder
+from landfall.runtime import output_folder
 from landfall.shop import GOODS, ORDERS
 from landfall.sinks.tables import VersionedTable
 from landfall.sources.data_folder import (
@@ -35,13 +38,13 @@ def snapshot_per_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Merge the staged goods updates batch by batch, keeping every version for a rollback."""
     start = read_table(spark, data_dir, "ods_goods")
     lines = staged.waiting_lines(read_staged_lines(spark, data_dir), [key_of(GOODS, UPDATE)])
-    updates = staged.staged_rows(lines).where(F.col(KEY).isNotNull())
+    updates = staged.staged_rows(lines, start.columns).where(F.col(KEY).isNotNull())
     winners = staged.latest_updates(updates, start.schema, per=["batch_no"])
 
     table = VersionedTable(output_folder(spark, out_dir) / "goods")
-    batches = read_table(spark, data_dir, STAGED_LINES).select("batch_no").distinct()
-    for (batch,) in sorted(collect_metadata(batches, "staged batches")):
-        merge_version(table, start, winners.where(F.col("batch_no") == batch).drop("batch_no"), batch)
+    for batch in staged.batch_numbers(read_table(spark, data_dir, STAGED_LINES)):
+        own = winners.where(F.col("batch_no") == batch).drop("batch_no")
+        merge_version(table, start, own, batch)
     versions = table.read_all("batch_no") if table.numbers() else winners
     return versions.select("batch_no", KEY, "price", "stock", VERSION)
 
@@ -50,11 +53,10 @@ def daily_goods_snapshots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write the goods table as it was known at the end of each day of the feed."""
-    snapshots = history.daily_snapshots(
-        read_table(spark, data_dir, "ods_goods"),
-        keyed_changes(read_messages(spark, data_dir), [GOODS]),
-        *day_span(read_table(spark, data_dir, MESSAGES)),
-    )
+    stored = read_table(spark, data_dir, "ods_goods")
+    changes = keyed(change_rows(read_messages(spark, data_dir), [GOODS], fields=stored.columns))
+    first_day, last_day = day_span(read_table(spark, data_dir, MESSAGES))
+    snapshots = history.daily_snapshots(stored, changes, first_day, last_day)
     table = VersionedTable(output_folder(spark, out_dir) / "goods_snapshots")
     written = table.write(snapshots, partition_by=["snapshot_date"])
     return written.select("snapshot_date", KEY, "price", "stock", VERSION)
@@ -64,8 +66,9 @@ def build_order_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Write one row per version of an order's state, quantity and amount, with its validity."""
-    changes = keyed_changes(read_messages(spark, data_dir), [ORDERS])
-    versions = history.build_versions(changes, ["order_state", "quantity", "amount"])
+    tracked = ["order_state", "quantity", "amount"]
+    changes = keyed(change_rows(read_messages(spark, data_dir), [ORDERS], fields=tracked))
+    versions = history.build_versions(changes, tracked)
     return VersionedTable(output_folder(spark, out_dir) / "order_history").write(versions)
 
 
@@ -74,34 +77,36 @@ def rewind_goods_export(
 ) -> DataFrame:
     """Restore the goods table to some hours before its dump, by undoing the changes in between."""
     export = read_table(spark, data_dir, "goods_export")
-    cut = export.agg(F.min("exported_at")).scalar()
-    committed_at = from_millis(F.col("commit_ms"))
-    changes = keyed_changes(read_messages(spark, data_dir), [GOODS]).where(
+    dump, cut = export_as_text(export), export.agg(F.min("exported_at")).scalar()
+    messages, committed_at = read_messages(spark, data_dir), from_millis(F.col("commit_ms"))
+    changes = keyed(change_rows(messages, [GOODS], fields=dump.columns, with_old=True)).where(
         (committed_at >= cut - F.lit(timedelta(hours=hours))) & (committed_at < cut)
     )
     table = VersionedTable(output_folder(spark, out_dir) / "goods_restored")
-    restored = table.write(history.rewind(export_as_text(export), changes))
+    restored = table.write(history.rewind(dump, changes))
     return restored.select(KEY, "name", "price", "stock", "undone")
 
 
 def compact_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one net change per source row, so that a new consumer has far less to replay."""
-    changes = keyed_changes(first_sends(read_table(spark, data_dir, MESSAGES)), as_json=True)
+    changes = keyed(with_key(json_rows(first_sends(read_table(spark, data_dir, MESSAGES)))))
     table = VersionedTable(output_folder(spark, out_dir) / "compacted_log")
     return table.write(history.net_changes(changes))
 
 
 def audit_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give an audit trail: each field that an update changed, with its value before and after."""
-    return changed_fields(change_rows(read_messages(spark, data_dir), types=[UPDATE]))
+    messages = read_messages(spark, data_dir)
+    return changed_fields(change_rows(messages, types=[UPDATE], fields=ALL_FIELDS, with_old=True))
 
 
 def price_orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each new order the price that its goods had when the order was committed."""
     is_order = F.col("tbl_name") == ORDERS[1]
     goods_version = F.struct(*COMMIT_ORDER, "change_type", field("price"))
+    messages = read_messages(spark, data_dir)
     events = (
-        keyed_changes(read_messages(spark, data_dir), [ORDERS, GOODS])
+        keyed(change_rows(messages, [ORDERS, GOODS], fields=["goods_id", "price"]))
         .where(F.col("commit_ms").isNotNull() & (~is_order | (F.col("change_type") == INSERT)))
         .groupBy(
             F.when(is_order, F.col(KEY)).alias("order_id"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.batch.text_files import write_lines
 from landfall.functions.routing import DELETE, INSERT, UPDATE
 from landfall.operators import feed_audit, graphs, table_audit
-from landfall.operators.envelopes import TABLE, change_rows, first_sends, keyed_changes
+from landfall.operators.envelopes import TABLE, change_rows, first_sends, keyed
 from landfall.operators.merge import KEY, export_as_text, untouched_rows
 from landfall.runtime import checkpoint, output_folder
 from landfall.shop import MEMBERS
@@ -48,21 +48,21 @@ def diff_snapshots_to_messages(
 
 
 def find_out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find inserts and updates that arrived after a newer version, and could wrongly win a merge."""
-    changes = keyed_changes(read_messages(spark, data_dir))
+    """Find changes that arrived after a newer version, and could wrongly win a merge."""
+    changes = keyed(change_rows(read_messages(spark, data_dir)))
     return feed_audit.out_of_order(changes.where(F.col("change_type").isin(INSERT, UPDATE)))
 
 
 def find_broken_change_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find changes that don't follow from their row's previous one, a sign of lost messages."""
     messages = first_sends(read_table(spark, data_dir, MESSAGES))
-    return feed_audit.broken_chains(keyed_changes(messages))
+    return feed_audit.broken_chains(keyed(change_rows(messages, with_old=True)))
 
 
 def resolve_changed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each changed primary key to the id that its row has in the end; null in a cycle."""
-    moves = feed_audit.id_moves(change_rows(read_messages(spark, data_dir), types=[UPDATE]))
-    links = moves.select(
+    updates = change_rows(read_messages(spark, data_dir), types=[UPDATE], with_old=True)
+    links = feed_audit.id_moves(updates).select(
         F.struct(*TABLE, F.col("former_id").alias(KEY)).alias("node"),
         F.struct(*TABLE, KEY).alias("target"),
     )

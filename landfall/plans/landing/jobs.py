@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
+from landfall.batch.landing import Landing
 from landfall.batch.staged_area import AreaLanding
 from landfall.batch.staged_tables import append_folder
 from landfall.batch.text_files import restore_staging_area
 from landfall.functions.routing import INSERT, TABLE_PREFIX, key_of
-from landfall.functions.table_columns import source_field
+from landfall.functions.table_columns import source_fields
 from landfall.functions.typed_text import from_text
 from landfall.operators import staged
-from landfall.operators.envelopes import change_rows, with_fields
+from landfall.operators.envelopes import json_rows, with_key
 from landfall.operators.merge import KEY, VERSION
 from landfall.operators.table_audit import profile
 from landfall.runtime import materialize, output_folder, run_concurrently
@@ -49,7 +50,7 @@ def land_change_stream(
     Inserts are appended to their tables, everything else is kept in the error area, and the offsets
     of each batch are recorded in a ledger.
     """
-    landing = StreamLanding.below(output_folder(spark, out_dir), prefix=prefix)
+    landing = StreamLanding.below(output_folder(spark, out_dir), prefix)
     landing.run(stream_messages(spark, data_dir, topics), pace)
     return landing.read_rows()
 
@@ -57,7 +58,7 @@ def land_change_stream(
 def land_change_stream_with_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Keep copies of the orders, goods and members tables current from the stream, and list them."""
+    """Keep copies of the orders, goods and members current from the stream, and list them."""
     sources = [ORDERS, GOODS, MEMBERS]
     merging = StreamMerging(output_folder(spark, out_dir), sources)
 
@@ -81,7 +82,7 @@ def stage_change_stream(
     out = output_folder(spark, out_dir)
     stage_stream(stream_messages(spark, data_dir), out / "staging", out / CHECKPOINT, pace)
     lines = read_staging_area(out / "staging").withColumnRenamed("line_text", "row_json")
-    return with_fields(lines).select("stage_key", KEY, VERSION, "row_json")
+    return with_key(lines).select("stage_key", KEY, VERSION, "row_json")
 
 
 def land_staged_folders(
@@ -89,9 +90,8 @@ def land_staged_folders(
 ) -> DataFrame:
     """Restore the staging area as files, land it in an empty warehouse, and report the arrivals."""
     out = output_folder(spark, out_dir)
-    restore_staging_area(read_table(spark, data_dir, STAGED_LINES), out / "staging")
-    warehouse, errors = Warehouse(out / "warehouse"), ErrorArea(out / "errors")
-    return AreaLanding(out / "staging", warehouse, errors, out / "journal", prefix).run_pass()
+    restore_staging_area(read_table(spark, data_dir, STAGED_LINES), out / "area")
+    return AreaLanding(out / "area", Landing.below(out, prefix), out / "journal").run_pass()
 
 
 def append_staged_inserts(
@@ -113,14 +113,15 @@ def append_with_new_columns(
 
     Gives one row per column of the widened table, with counts of its values.
     """
-    warehouse, stored = Warehouse(output_folder(spark, out_dir)), read_table(spark, data_dir, "ods_orders")
+    stored = read_table(spark, data_dir, "ods_orders")
+    warehouse = Warehouse(output_folder(spark, out_dir))
     warehouse.table("orders").append(stored, batch=0)
-    inserts = change_rows(read_messages(spark, data_dir), [ORDERS], [INSERT], as_json=True)
+    inserts = json_rows(read_messages(spark, data_dir), [ORDERS], [INSERT])
     rows = materialize(inserts.select("row_json")).withColumn("destination", F.lit("orders"))
     warehouse.append(rows, batch=1)
     return profile({"orders": warehouse.table("orders").read()}).select(
         "col_name",
-        (~F.col("col_name").isin(*map(source_field, stored.schema))).alias("is_new"),
+        (~F.col("col_name").isin(source_fields(stored.schema))).alias("is_new"),
         "row_count",
         (F.col("row_count") - F.col("null_count")).alias("filled_count"),
         "distinct_count",

@@ -4,30 +4,23 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.operators.envelopes import change_rows
-from landfall.operators.merge import KEY, VERSION
 from landfall.runtime import output_folder
 from landfall.sources.data_folder import MESSAGES, read_table, stream_messages, table_location
 from landfall.sources.messages import archive_stream
 from landfall.streaming.mirroring import Mirror
 from landfall.streaming.monitors import HourlyVolume, PartitionSilences
 from landfall.streaming.orders import OrderTotals, PaymentMatches, WideOrders
-from landfall.streaming.resends import drop_resends
-from landfall.streaming.runner import CHECKPOINT, DRAIN, Pace, run
+from landfall.streaming.resends import UniqueRows
+from landfall.streaming.runner import DRAIN, Pace
 
 
 def stream_drop_resends(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
     """Append the rows of each message once, however often it is sent or delivered."""
-    out = output_folder(spark, out_dir)
-    messages = drop_resends(archive_stream(table_location(spark, data_dir, MESSAGES)))
-    rows = change_rows(messages, as_json=True).select(
-        "topic", "stage_key", "sent_ms", "row_pos", KEY, VERSION, "row_json"
-    )
-    table = (out / "rows").path
-    run(rows.writeStream.format("parquet").option("path", table), out / CHECKPOINT, pace)
-    return spark.read.schema(rows.schema).parquet(table).drop("row_json")
+    rows = UniqueRows(output_folder(spark, out_dir))
+    rows.run(archive_stream(table_location(spark, data_dir, MESSAGES)), pace)
+    return rows.read().drop("row_json")
 
 
 def stream_mirror_all_tables(

@@ -1,15 +1,24 @@
 """Merge a data folder's staged updates and messages into copies of its warehouse tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.batch.staged_tables import merge_folder
+from landfall.batch.staged_tables import merge_folder, preview_folder
 from landfall.batch.text_files import as_one_line, restore_staging_area
 from landfall.functions.routing import ROW_CHANGES, UPDATE, key_of
 from landfall.functions.times import from_millis
 from landfall.location import Location
 from landfall.operators import merge, staged
-from landfall.operators.envelopes import ROW_ADDRESS, change_rows, keyed_changes
+from landfall.operators.envelopes import (
+    ALL_FIELDS,
+    COMMIT_ORDER,
+    change_rows,
+    json_rows,
+    keyed,
+    with_key,
+)
 from landfall.operators.history import final_changes, may_name_shard, merge_shards
 from landfall.operators.merge import KEY, VERSION
 from landfall.runtime import cached, materialize, output_folder
@@ -17,12 +26,13 @@ from landfall.shop import GOODS, MEMBERS, ORDERS
 from landfall.sinks.error_area import ErrorArea
 from landfall.sinks.tables import DEFAULT_FILES, VersionedTable
 from landfall.sources.data_folder import STAGED_LINES, read_messages, read_staged_lines, read_table
-from landfall.sources.staging_area import read_staging_area
 
 
-def _staged_updates(spark: SparkSession, data_dir: str, source: tuple[str, str]) -> DataFrame:
+def _staged_updates(
+    spark: SparkSession, data_dir: str, source: tuple[str, str], fields: Sequence[str] | None = ()
+) -> DataFrame:
     lines = staged.waiting_lines(read_staged_lines(spark, data_dir), [key_of(source, UPDATE)])
-    return staged.staged_rows(lines)
+    return staged.staged_rows(lines, fields)
 
 
 def _copy_of(data_dir: str, name: str, out: Location) -> VersionedTable:
@@ -52,12 +62,10 @@ def preview_staged_merge(
 
     The updates come from the staging area at ``staging_dir``, or else from the data folder.
     """
-    if staging_dir is None:
-        updates = _staged_updates(spark, data_dir, GOODS)
-    else:
-        area = Location(spark, staging_dir)
-        updates = staged.staged_rows(read_staging_area(area, key_of(GOODS, UPDATE)))
     stored = read_table(spark, data_dir, "ods_goods")
+    if staging_dir is not None:
+        return preview_folder(Location(spark, staging_dir), key_of(GOODS, UPDATE), stored)
+    updates = _staged_updates(spark, data_dir, GOODS, stored.columns)
     return merge.preview_upsert(stored, staged.latest_updates(updates, stored.schema))
 
 
@@ -70,7 +78,8 @@ def rows_without_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_rows_with_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set stored orders beside the staged update that would overwrite them, and mark older ones."""
     stored = read_table(spark, data_dir, "ods_orders").select(KEY, "order_state", "amount", VERSION)
-    winners = staged.latest_updates(_staged_updates(spark, data_dir, ORDERS), stored.schema)
+    updates = _staged_updates(spark, data_dir, ORDERS, stored.columns)
+    winners = staged.latest_updates(updates, stored.schema)
     old, new = F.col("old")[VERSION], F.col("new")[VERSION]
     return merge.pair_up(stored, winners, "inner").select(
         KEY,
@@ -102,17 +111,16 @@ def dedupe_landed_orders(
 def apply_changes_with_deletes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply the feed's inserts, updates and deletes, in commit order, to a copy of the orders table.
+    """Apply the feed's inserts, updates and deletes, in commit order, to a copy of the orders.
 
     Changes without an id cannot be applied and are kept in a table of their own.
     """
     out = output_folder(spark, out_dir)
     table = _copy_of(data_dir, "ods_orders", out)
     stored = table.read()
-    changes = change_rows(read_messages(spark, data_dir), [ORDERS], ROW_CHANGES)
-    with cached(changes):
-        without_id = changes.where(F.col(KEY).isNull()).select(*ROW_ADDRESS, "stage_key", "fields")
-        VersionedTable(out / "changes_without_id").write(without_id)
+    rows = change_rows(read_messages(spark, data_dir), [ORDERS], ROW_CHANGES, stored.columns)
+    with cached(rows.select(KEY, *COMMIT_ORDER, "change_type", "fields")) as changes:
+        VersionedTable(out / "changes_without_id").write(changes.where(F.col(KEY).isNull()))
         winners = final_changes(changes.where(F.col(KEY).isNotNull()), stored.schema)
     return table.write(merge.apply_changes(stored, winners))
 
@@ -122,21 +130,22 @@ def merge_partial_updates(
 ) -> DataFrame:
     """Merge staged member updates column by column, keeping what they leave unmentioned."""
     table = _copy_of(data_dir, "ods_members", output_folder(spark, out_dir))
-    updates = _staged_updates(spark, data_dir, MEMBERS)
+    updates = _staged_updates(spark, data_dir, MEMBERS, ALL_FIELDS)
     return table.write(merge.patch(table.read(), updates, [VERSION, *staged.STAGING_ORDER]))
 
 
 def reprocess_error_folders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the orders table with the folders that were set aside; the newest version always wins.
+    """Rebuild the orders table with the folders that were set aside; the newest version wins.
 
     Broken lines and rows without an id, stored ones too, are kept in the error area.
     """
     out = output_folder(spark, out_dir)
     table, stored = VersionedTable(out / "ods_orders"), read_table(spark, data_dir, "ods_orders")
     stage_keys = [key_of(ORDERS, change_type) for change_type in ROW_CHANGES]
-    lines = staged.parse_lines(staged.waiting_lines(read_staged_lines(spark, data_dir), stage_keys))
+    waiting = staged.waiting_lines(read_staged_lines(spark, data_dir), stage_keys)
+    lines = staged.parse_lines(waiting, stored.columns)
 
     no_id = F.col(KEY).isNull()
     stored_lines = stored.where(no_id).select(
@@ -155,7 +164,7 @@ def merge_sharded_tables(
 ) -> DataFrame:
     """Land the numbered shards of each source table as one table with a ``shard`` column."""
     messages = read_messages(spark, data_dir).where(may_name_shard())
-    merged = merge_shards(keyed_changes(messages, as_json=True))
+    merged = merge_shards(keyed(with_key(json_rows(messages))))
     tables = VersionedTable(output_folder(spark, out_dir) / "logical_tables")
     return tables.write(merged, partition_by=["db_name", "logical_table"]).select(*merged.columns)
 
@@ -170,7 +179,7 @@ def bootstrap_and_catch_up(
     first_version = table.write(dump.withColumn("origin", F.lit("export")))
 
     cut = export.agg(F.min("exported_at")).scalar()
-    changes = keyed_changes(read_messages(spark, data_dir), [GOODS])
+    changes = keyed(change_rows(read_messages(spark, data_dir), [GOODS], fields=dump.columns))
     winners = final_changes(changes.where(from_millis(F.col("commit_ms")) >= cut), dump.schema)
     caught_up = merge.apply_changes(first_version, winners.withColumn("origin", F.lit("feed")))
     return table.write(caught_up).select(KEY, "name", "price", "stock", VERSION, "origin")

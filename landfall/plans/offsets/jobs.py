@@ -8,12 +8,10 @@ from landfall.operators import offsets
 from landfall.operators.envelopes import ADDRESS, decode
 from landfall.runtime import output_folder
 from landfall.sinks.ledger import OffsetLedger
-from landfall.sources.data_folder import MESSAGES, read_messages, read_table, table_location
+from landfall.sources.data_folder import LEDGER, MESSAGES, read_messages, read_table, table_location
 from landfall.sources.messages import archive_stream
 from landfall.streaming.runner import CHECKPOINT, DRAIN, Pace, run_with_ledger
 
-LEDGER = "offset_ledger"
-
 
 def record_offset_ledger(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN

@@ -1,9 +1,5 @@
-"""Resume a landing, and rehearse on a data folder how one stops, fails and repeats."""
+"""Go on after a failure: without a checkpoint, or with a batch that is landed again."""
 
-import logging
-from functools import reduce
-
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,108 +7,20 @@ from landfall.batch.staged_tables import land_batch
 from landfall.operators import staged
 from landfall.operators.envelopes import ROW_ADDRESS
 from landfall.operators.merge import KEY
-from landfall.operators.offsets import PARTITION
-from landfall.operators.rhythm import day_span
-from landfall.runtime import collect_metadata, materialize, output_folder
+from landfall.runtime import materialize, output_folder
 from landfall.sinks.tables import BATCH, BatchTable
-from landfall.sources.data_folder import (
-    MESSAGES,
-    STAGED_LINES,
-    read_table,
-    spread,
-    stream_messages,
-    table_location,
-)
-from landfall.sources.messages import archive_stream
+from landfall.sources.data_folder import LEDGER, STAGED_LINES, read_table, stream_messages
 from landfall.streaming.row_log import RowLog
 from landfall.streaming.runner import DRAIN
 
-log = logging.getLogger(__name__)
-
 
 def resume_from_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Go on after a lost checkpoint: stage only what lies at or beyond the ledger's offsets."""
     row_log = RowLog(output_folder(spark, out_dir))
-    former_ledger = read_table(spark, data_dir, "offset_ledger")
-    row_log.resume(stream_messages(spark, data_dir), former_ledger, DRAIN)
+    row_log.resume(stream_messages(spark, data_dir), read_table(spark, data_dir, LEDGER), DRAIN)
     return row_log.rows.read().select(*ROW_ADDRESS, "stage_key", KEY)
 
 
-def drain_until_idle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rehearse three scheduled runs on one checkpoint, and count what each read and staged.
-
-    The archive's last day arrives between the first two runs, and nothing before the third.
-    """
-    out = output_folder(spark, out_dir)
-    inbox, row_log = out / "inbox", RowLog(out)
-    messages = read_table(spark, data_dir, MESSAGES)
-    _, last_day = day_span(messages)
-    is_early = F.col("msg_time").cast("date") < F.lit(last_day)
-
-    tallies = []
-    for run_no, delivery in enumerate([messages.where(is_early), messages.where(~is_early), None], 1):
-        if delivery is not None:
-            delivery.write.mode("append").parquet(inbox.path)
-        first_batch = row_log.receipts.next_number()
-        row_log.run(spread(archive_stream(inbox), inbox), DRAIN)
-        tallies.append(row_log.tally(first_batch).withColumn("run_no", F.lit(run_no)))
-
-    every_run = F.explode(F.sequence(F.lit(1), F.lit(len(tallies)))).alias("run_no")
-    return (
-        messages.select(*PARTITION)
-        .distinct()
-        .select(every_run, *PARTITION)
-        .join(reduce(DataFrame.unionByName, tallies), ["run_no", *PARTITION], "left")
-        .fillna(0)
-    )
-
-
-class _FailingRowLog(RowLog):
-    """Fails after it has written a given batch and before that batch's progress is saved."""
-
-    def __init__(self, folder, failing_batch: int):
-        super().__init__(folder)
-        self.failing_batch = failing_batch
-        self.has_failed = False
-
-    def stage_batch(self, messages: DataFrame, batch: int) -> None:
-        super().stage_batch(messages, batch)
-        if batch == self.failing_batch:
-            self.has_failed = True
-            raise RuntimeError(f"rehearsed failure after writing batch {batch}")
-
-
-def restart_after_crash(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    batches: int = 3,
-    failing_batch: int = 2,
-) -> DataFrame:
-    """Rehearse a failure in mid-batch and a restart, and count how often each row was staged."""
-    out = output_folder(spark, out_dir)
-    archive = table_location(spark, data_dir, MESSAGES)
-    file_count = len(read_table(spark, data_dir, MESSAGES).inputFiles())
-    if file_count < batches:
-        archive = out / "inbox"
-        read_table(spark, data_dir, MESSAGES).repartition(batches).write.parquet(archive.path)
-        file_count = len(archive.children("part-"))
-    messages = spread(archive_stream(archive, files_per_batch=max(1, file_count // batches)), archive)
-
-    first_run = _FailingRowLog(out, min(failing_batch, file_count))
-    try:
-        first_run.run(messages, DRAIN)
-    except StreamingQueryException:
-        if not first_run.has_failed:
-            raise
-        log.info("the stream failed as rehearsed; restarting it")
-
-    row_log = RowLog(out)
-    row_log.run(messages, DRAIN)
-    rows = row_log.rows.read()
-    return rows.groupBy(*ROW_ADDRESS, "stage_key", KEY).agg(F.count("*").alias("copies"))
-
-
 def replay_staged_batch(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -121,10 +29,9 @@ def replay_staged_batch(
     table, broken = BatchTable(out / "landed"), BatchTable(out / "broken_lines")
     archived = read_table(spark, data_dir, STAGED_LINES)
     lines = materialize(staged.waiting_lines(archived), partition_by=["batch_no"])
-    batches = sorted(collect_metadata(archived.select("batch_no").distinct(), "staged batches"))
     # An empty archive still makes the table, from one empty batch.
-    numbers = [batch for (batch,) in batches] or [0]
-    for batch in [*numbers, numbers[-1]]:
+    batches = staged.batch_numbers(archived) or [0]
+    for batch in [*batches, batches[-1]]:
         land_batch(lines, batch, table, broken)
     return (
         table.read(with_batch=True)

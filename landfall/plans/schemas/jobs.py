@@ -5,14 +5,26 @@ from pyspark.sql import functions as F
 
 from landfall.functions.routing import INSERT, TABLE_PREFIX, UPDATE
 from landfall.operators import mirror, schemas, staged, statements
-from landfall.operators.envelopes import ADDRESS, ROW_ADDRESS, TABLE, change_rows, with_fields
+from landfall.operators.envelopes import (
+    ADDRESS,
+    ALL_FIELDS,
+    ROW_ADDRESS,
+    TABLE,
+    change_rows,
+    json_rows,
+    with_fields,
+)
 from landfall.runtime import materialize, output_folder
 from landfall.shop import ORDER_TYPES
 from landfall.sinks.tables import VersionedTable
 from landfall.sinks.warehouse import Warehouse
-from landfall.sources.data_folder import MESSAGES, read_messages, read_staged_lines, read_table
-
-CATALOG = "source_columns"
+from landfall.sources.data_folder import (
+    CATALOG,
+    MESSAGES,
+    read_messages,
+    read_staged_lines,
+    read_table,
+)
 
 
 def infer_staged_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +33,9 @@ def infer_staged_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fields that source tables have gained or lost against the catalog, and since when."""
-    inserts = change_rows(read_messages(spark, data_dir), types=[INSERT]).where("is_named")
-    return schemas.find_drift(inserts, read_table(spark, data_dir, CATALOG))
+    """Find the fields that tables have gained or lost against the catalog, and since when."""
+    inserts = change_rows(read_messages(spark, data_dir), types=[INSERT], fields=ALL_FIELDS)
+    return schemas.find_drift(inserts.where("is_named"), read_table(spark, data_dir, CATALOG))
 
 
 def validate_against_catalog(
@@ -31,7 +43,7 @@ def validate_against_catalog(
 ) -> DataFrame:
     """Sort inserts and updates into accepted and quarantined rows, and list the violations."""
     records = read_table(spark, data_dir, MESSAGES).dropDuplicates(list(ADDRESS))
-    changes = change_rows(records, types=[INSERT, UPDATE], as_json=True)
+    changes = with_fields(json_rows(records, types=[INSERT, UPDATE]))
     outcome = F.when(F.size("violations") == 0, "accepted").otherwise("quarantined")
     checked = schemas.validate(changes, read_table(spark, data_dir, CATALOG)).select(
         *ROW_ADDRESS, "stage_key", "row_json", "violations", outcome.alias("outcome")

@@ -48,7 +48,7 @@ def compact_staged_files(
 def one_row_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one staged row for each ``name`` in each folder."""
     lines = staged.waiting_lines(read_staged_lines(spark, data_dir))
-    return staged.one_row_per_value(staged.staged_rows(lines), "name")
+    return staged.one_row_per_value(staged.staged_rows(lines, ["name"]), "name")
 
 
 def check_merge_readiness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,12 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from landfall.location import Location
 
@@ -15,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_METADATA_ROWS = 200_000
 CONCURRENT_JOBS = 8
 
+_scratch: ContextVar[Location | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """Return this application's folder under ``spark.checkpoint.dir``.
@@ -51,11 +56,22 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     execution splits a hot key of the other side.
     """
     spark = rows.sparkSession
-    path = output_folder(spark).path
+    path = ((_scratch.get() or shared_folder(spark)) / f"table-{uuid.uuid4().hex}").path
     rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block the tables that :func:`materialize` wrote inside it."""
+    with shared_folder(spark).temporary("scratch") as folder:
+        outer = _scratch.set(folder)
+        try:
+            yield
+        finally:
+            _scratch.reset(outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several writes read them. Lost blocks are recomputed."""
@@ -66,6 +82,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """Give an empty table. Unlike ``createDataFrame``, this starts no Python workers."""
+    columns = StructType.fromDDL(schema)
+    return spark.range(0).select(*(F.lit(None).cast(it.dataType).alias(it.name) for it in columns))
+
+
 def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:
     """Fetch a list of tables, columns or partitions; fail rather than fetch or cut a huge one."""
     fetched = rows.take(limit + 1)
@@ -77,6 +99,9 @@ def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS)
 def run_concurrently[T](spark: SparkSession, work: Callable[[T], None], items: Iterable[T]) -> None:
     """Submit the Spark jobs of several tables side by side, so that small ones don't queue."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
     for future in futures:
         future.result()

@@ -1,29 +1,12 @@
 """The error area: text lines that could not land, by batch and staging key."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.location import Location
 from landfall.sinks.tables import BATCH
 from landfall.sources.staging_area import read_staging_area
 
-# The folder for what is no change row. A staging key has two hyphens, so none can equal this.
-UNREADABLE = "unreadable"
-
-
-def element_lines() -> list[Column]:
-    """Select ``stage_key`` and ``line_text`` for the elements of decoded messages.
-
-    A change row is its own line. Anything else becomes a JSON line that tells its address, its
-    defect and, in Base64, its bytes.
-    """
-    is_row = F.col("defect").isNull()
-    report = F.struct("topic", "msg_partition", "msg_offset", "row_pos", "defect", "content")
-    return [
-        F.when(is_row, F.col("stage_key")).otherwise(UNREADABLE).alias("stage_key"),
-        F.when(is_row, F.col("row_json")).otherwise(F.to_json(report)).alias("line_text"),
-    ]
-
 
 class ErrorArea:
     """Laid out like a staging area, so that its folders can be landed or merged later."""
@@ -38,7 +21,7 @@ class ErrorArea:
         """Store a batch's ``line_text`` values unchanged, in the folders of their ``stage_key``."""
         keyed = lines.select(F.col("stage_key").alias("key"), "line_text")
         with self.batch_folder(batch).drafting() as draft:
-            keyed.write.partitionBy("key").text(draft.path)
+            keyed.hint("rebalance", "key").write.partitionBy("key").text(draft.path)
 
     def read(self, batch: int | None = None) -> DataFrame:
         """Read the lines of one batch, or else of all."""

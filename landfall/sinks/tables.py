@@ -14,7 +14,7 @@ from landfall.location import Location
 
 BATCH = "landed_batch"
 DEFAULT_FILES = 4
-MAX_FILE_BYTES = 256 * 1024 * 1024
+MAX_FILE_BYTES = 128 * 1024 * 1024
 DEFAULT_REWRITE_SHARE = 0.1
 
 _SCHEMA_FILE = "_schema.json"

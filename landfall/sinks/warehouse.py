@@ -9,17 +9,16 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import quoted
 from landfall.functions.json_text import text_fields
 from landfall.functions.table_columns import column_of, fill_columns, widen
 from landfall.location import Location
-from landfall.runtime import collect_metadata, run_concurrently
+from landfall.runtime import collect_metadata, no_rows, run_concurrently
 from landfall.sinks.catalog import register_batches
-from landfall.sinks.tables import BATCH, DEFAULT_FILES, BatchTable, in_files
-
-# The column that tells which staging folder a landed row came from.
-ORIGIN = "_stage_key"
+from landfall.sinks.tables import BATCH, DEFAULT_FILES, BatchTable
 
 _TABLE_FOLDER = "table="
+_JSON_BYTES_PER_FILE = 64 * 1024 * 1024
 
 
 @dataclass
@@ -86,7 +85,8 @@ class Warehouse:
         """Append each row to the table in ``destination``, one column per field of ``row_json``.
 
         Any other columns of ``rows`` are stored as they are. The rows are read once per table, so
-        they should lie in folders by table: each write then opens only its own files.
+        they should lie in folders by table: each write then opens only its own files. A table
+        gains at most ``files`` files, unless its rows are too many for so few writers.
         """
         extras = [name for name in rows.columns if name not in ("destination", "row_json")]
         parsed = rows.withColumn("fields", text_fields(F.col("row_json")))
@@ -104,7 +104,7 @@ class Warehouse:
             if partition_by:
                 own = own.hint("rebalance", *partition_by)
             else:
-                own = in_files(own, files, loads[name].byte_count)
+                own = own.coalesce(max(files, loads[name].byte_count // _JSON_BYTES_PER_FILE))
             table.append(own, batch, partition_by)
             if self.register:
                 register_batches(table, name, partition_by)
@@ -127,6 +127,5 @@ class Warehouse:
                 parts.append(rows.select(F.lit(name).alias("destination"), *columns, *extras))
         if not parts:
             names = ["destination", *fields, *extras]
-            nulls = [F.lit(None).cast("string").alias(name) for name in names]
-            return self.folder.spark.range(0).select(*nulls)
+            return no_rows(self.folder.spark, ", ".join(f"{quoted(it)} string" for it in names))
         return reduce(DataFrame.unionByName, parts)

@@ -41,6 +41,8 @@ def kafka_stream(
     Needs Spark's Kafka connector package. ``options`` go to the connector as they are, for example
     ``maxOffsetsPerTrigger`` or credentials. A busy topic partition is read by several tasks.
     """
+    if not topics:
+        raise ValueError("name at least one topic to subscribe to")
     settings = {
         "kafka.bootstrap.servers": brokers,
         "subscribe": ",".join(topics),

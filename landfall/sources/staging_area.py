@@ -5,17 +5,19 @@ The key folders lie either directly in the area, as the staging stream writes th
 ``/`` in a folder's name, and reading undoes that.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from landfall.functions.routing import FILE_SUFFIX, FOLDER_PREFIX
 from landfall.location import Location
+from landfall.runtime import no_rows
 from landfall.sinks.tables import BATCH
 
 _SINK_MANIFEST = "_spark_metadata"
+_FILE_SCHEMA = "file_path string, modified_ms bigint"
 _LINE_SCHEMA = (
-    "stage_key string, file_path string, file_name string, file_size bigint, modified_ms bigint, "
-    "batch_no bigint, line_no struct<split:bigint,row:bigint>, line_text string"
+    f"stage_key string, file_name string, {_FILE_SCHEMA}, batch_no bigint, "
+    "line_no struct<split:bigint,row:bigint>, line_text string"
 )
 
 
@@ -31,23 +33,18 @@ def read_staging_area(area: Location, stage_key: str | None = None) -> DataFrame
     """
     pattern = _key_folder_pattern(area)
     if pattern is None:
-        return area.spark.createDataFrame([], _LINE_SCHEMA)
-    files = (
-        area.spark.read.schema("value string, key string")
-        .option("basePath", area.path)
-        .text(pattern.path, lineSep="\n", pathGlobFilter=f"*{FILE_SUFFIX}")
-    )
+        return no_rows(area.spark, _LINE_SCHEMA)
+    files = _reader(area).schema("value string, key string").text(pattern.path, lineSep="\n")
     key = F.coalesce("key", F.lit(""))
     if stage_key is not None:
         files = files.where(key == stage_key)
-    modified_ms = F.unix_millis("_metadata.file_modification_time")
+    batch_no = F.col(BATCH).cast("bigint") if BATCH in files.columns else _modified_ms()
     return files.select(
         key.alias("stage_key"),
-        "_metadata.file_path",
         "_metadata.file_name",
-        "_metadata.file_size",
-        modified_ms.alias("modified_ms"),
-        (F.col(BATCH).cast("bigint") if BATCH in files.columns else modified_ms).alias("batch_no"),
+        "_metadata.file_path",
+        _modified_ms().alias("modified_ms"),
+        batch_no.alias("batch_no"),
         F.struct(
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row"),
@@ -56,6 +53,24 @@ def read_staging_area(area: Location, stage_key: str | None = None) -> DataFrame
     )
 
 
+def list_staged_files(area: Location) -> DataFrame:
+    """List the files that :func:`read_staging_area` would read, without opening any."""
+    pattern = _key_folder_pattern(area)
+    if pattern is None:
+        return no_rows(area.spark, _FILE_SCHEMA)
+    # A stream's manifest still names the retired files that their owner has since removed.
+    files = _reader(area).load(pattern.path, "binaryFile", ignoreMissingFiles=True)
+    return files.select("_metadata.file_path", _modified_ms().alias("modified_ms"))
+
+
+def _reader(area: Location) -> DataFrameReader:
+    return area.spark.read.options(basePath=area.path, pathGlobFilter=f"*{FILE_SUFFIX}")
+
+
+def _modified_ms() -> Column:
+    return F.unix_millis("_metadata.file_modification_time")
+
+
 def _key_folder_pattern(area: Location) -> Location | None:
     key_folders = f"{FOLDER_PREFIX}*"
     for pattern in (area / key_folders, area / f"{BATCH}=*" / key_folders):

@@ -5,46 +5,30 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions import routing
+from landfall.batch.landing import Landing
+from landfall.functions.routing import TABLE_PREFIX
 from landfall.location import Location
-from landfall.operators.envelopes import with_fields
-from landfall.operators.merge import KEY, VERSION
-from landfall.operators.rejects import all_elements
-from landfall.sinks.error_area import UNREADABLE, ErrorArea, element_lines
+from landfall.operators.envelopes import TABLE
+from landfall.operators.rejects import UNREADABLE, all_elements, element_lines
 from landfall.sinks.ledger import OffsetLedger
-from landfall.sinks.tables import DEFAULT_FILES
-from landfall.sinks.warehouse import ORIGIN, Warehouse
 from landfall.streaming.runner import CHECKPOINT, HOURLY, Pace, run_with_ledger
 
 
 @dataclass(frozen=True)
 class StreamLanding:
-    """Appends a stream's inserts to their tables and keeps everything else in the error area.
+    """Lands each batch of a message stream, and records its offsets in a ledger."""
 
-    Each batch is parsed once and staged as text, by destination and staging key. Its inserts are
-    appended from there, the rest is moved to the error area, and the staged copy is removed. The
-    staging folder and the error area must lie on the same file system.
-    """
-
-    staging: Location
-    warehouse: Warehouse
-    errors: ErrorArea
+    landing: Landing
     ledger: OffsetLedger
     checkpoint: Location
-    prefix: str = routing.TABLE_PREFIX
-    files: int = DEFAULT_FILES
 
     @classmethod
-    def below(cls, folder: Location, **settings) -> "StreamLanding":
-        """Keep everything below one folder, except what ``settings`` puts elsewhere."""
-        defaults = {
-            "staging": folder / "staging",
-            "warehouse": Warehouse(folder / "warehouse"),
-            "errors": ErrorArea(folder / "errors"),
-            "ledger": OffsetLedger(folder / "ledger"),
-            "checkpoint": folder / CHECKPOINT,
-        }
-        return cls(**{**defaults, **settings})
+    def below(
+        cls, folder: Location, prefix: str = TABLE_PREFIX, register: bool = False
+    ) -> "StreamLanding":
+        """Keep everything below one folder. With ``register``, show the tables in the catalog."""
+        landing = Landing.below(folder, prefix, register)
+        return cls(landing, OffsetLedger(folder / "ledger"), folder / CHECKPOINT)
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
         """Land a stream of messages, going on from the checkpoint if there is one."""
@@ -52,31 +36,9 @@ class StreamLanding:
 
     def land_batch(self, messages: DataFrame, batch: int) -> None:
         """Land one batch. Doing so again completes what is missing and doubles nothing."""
-        appends = F.col("defect").isNull() & (routing.action(merge_updates=False) == "append")
-        destination = F.when(appends, routing.target_table(self.prefix))
-        lines = all_elements(messages).select(
-            destination.otherwise(routing.ERROR_DESTINATION).alias("destination"), *element_lines()
-        )
-        with self.staging.temporary(f"batch-{batch}") as staged:
-            writer = lines.withColumnRenamed("stage_key", "key").write
-            writer.partitionBy("destination", "key").text(staged.path)
-            set_aside = staged / f"destination={routing.ERROR_DESTINATION}"
-            if set_aside.exists():
-                self.errors.batch_folder(batch).publish(set_aside)
-            if staged.children("destination="):
-                self.warehouse.append(self._staged_inserts(staged), batch, self.files)
+        lines = all_elements(messages).select(*TABLE, "change_type", "defect", *element_lines())
+        self.landing.land(lines, F.col("defect").isNull(), batch)
 
     def read_rows(self) -> DataFrame:
         """Read back where every change row went, with its id and updatetime."""
-        landed = self.warehouse.read_fields([KEY, VERSION], [ORIGIN])
-        lines = self.errors.read().select("stage_key", F.col("line_text").alias("row_json"))
-        set_aside = with_fields(lines.where(F.col("stage_key") != UNREADABLE)).select(
-            F.lit(routing.ERROR_DESTINATION).alias("destination"), "stage_key", KEY, VERSION
-        )
-        return set_aside.unionByName(landed.withColumnRenamed(ORIGIN, "stage_key"))
-
-    @staticmethod
-    def _staged_inserts(staged: Location) -> DataFrame:
-        reader = staged.spark.read.schema("row_json string, destination string, key string")
-        lines = reader.text(staged.path).withColumnRenamed("key", ORIGIN)
-        return lines.where(F.col("destination") != routing.ERROR_DESTINATION)
+        return self.landing.read().where(F.col("stage_key") != UNREADABLE)

@@ -11,18 +11,18 @@ from landfall.functions.table_columns import fill_columns, widen
 from landfall.location import Location
 from landfall.operators.envelopes import ARRIVAL_ORDER
 from landfall.operators.merge import KEY, VERSION, last_per_key, upsert
-from landfall.operators.rejects import all_elements
+from landfall.operators.rejects import all_elements, element_lines
 from landfall.runtime import cached, materialize, run_concurrently
-from landfall.sinks.error_area import ErrorArea, element_lines
+from landfall.sinks.error_area import ErrorArea
 from landfall.sinks.ledger import OffsetLedger
 from landfall.sinks.tables import BATCH, DEFAULT_REWRITE_SHARE, FoldedTable
 from landfall.sinks.warehouse import Warehouse, measure_loads
 from landfall.streaming.runner import CHECKPOINT, HOURLY, Pace, run_with_ledger
 
-# The column that tells with which record a merged row arrived; null for rows that were there before.
+# The column that tells with which record a merged row arrived; null for rows from before.
 ARRIVAL = "_arrival"
 _ARRIVAL_TYPE = (
-    "struct<msg_time:timestamp_ntz, topic:string, msg_partition:int, msg_offset:bigint, row_pos:int>"
+    "struct<msg_time:timestamp_ntz,topic:string,msg_partition:int,msg_offset:bigint,row_pos:int>"
 )
 
 
@@ -74,33 +74,32 @@ class StreamMerging:
         is_wanted = (
             F.col("defect").isNull()
             & routing.is_one_of(self.sources)
-            & (routing.action(merge_updates=True) != "quarantine")
+            & (routing.action(merge_updates=True) != routing.QUARANTINE)
         )
-        elements = (
-            all_elements(messages)
-            .withColumn("fields", F.when(is_wanted, text_fields(F.col("row_json"))))
-            .select(
-                routing.target_table(self.prefix).alias("destination"),
-                *(F.col("fields")[name].alias(name) for name in (KEY, VERSION)),
-                F.struct(*ARRIVAL_ORDER).alias(ARRIVAL),
-                *element_lines(),
-            )
+        elements = all_elements(messages).select(
+            routing.target_table(self.prefix).alias("destination"),
+            F.json_tuple(F.when(is_wanted, F.col("row_json")), KEY, VERSION).alias(KEY, VERSION),
+            *ARRIVAL_ORDER,
+            *element_lines(),
         )
         applies = F.col(KEY).isNotNull()
         with cached(elements):
             self.errors.keep(elements.where(~applies), batch)
-            rows = elements.where(applies).drop("stage_key")
-            winners = last_per_key(rows, ["destination", KEY], [VERSION, ARRIVAL])
-            winners = materialize(winners.withColumnRenamed("line_text", "row_json"), ["destination"])
+            rows = elements.where(applies).withColumnRenamed("line_text", "row_json")
+            order = [VERSION, *ARRIVAL_ORDER]
+            newest = last_per_key(rows.drop("stage_key"), ["destination", KEY], order)
+            winners = materialize(newest, partition_by=["destination"])
         loads = measure_loads(winners)
 
         def merge_into(name: str) -> None:
             table = self._table_named(name)
             stored = table.read_unfolded().drop(ARRIVAL).schema if table.base.numbers() else []
             columns = widen(stored, [KEY, VERSION, *loads[name].field_names], [ARRIVAL, BATCH])
-            own = winners.where(F.col("destination") == name)
-            parsed = own.withColumn("fields", text_fields(F.col("row_json")))
-            table.merge(parsed.select(*fill_columns(columns), ARRIVAL), batch)
+            own = winners.where(F.col("destination") == name).select(
+                text_fields(F.col("row_json")).alias("fields"),
+                F.struct(*ARRIVAL_ORDER).alias(ARRIVAL),
+            )
+            table.merge(own.select(*fill_columns(columns), ARRIVAL), batch)
 
         run_concurrently(self.folder.spark, merge_into, loads)
 

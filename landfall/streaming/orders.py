@@ -9,7 +9,7 @@ from landfall.functions.routing import DELETE, INSERT
 from landfall.functions.times import from_millis
 from landfall.functions.typed_text import from_text
 from landfall.location import Location
-from landfall.operators.envelopes import COMMIT_ORDER, change_rows, field, keyed_changes
+from landfall.operators.envelopes import COMMIT_ORDER, change_rows, field, keyed
 from landfall.operators.merge import KEY, last_per_key
 from landfall.runtime import materialize
 from landfall.shop import MONEY, ORDERS, PAYMENTS
@@ -35,7 +35,7 @@ class WideOrders:
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
         names = [KEY, "member_id", "goods_id", "amount"]
-        orders = change_rows(messages, [ORDERS], [INSERT]).select(*map(field, names))
+        orders = change_rows(messages, [ORDERS], [INSERT], names).select(*map(field, names))
         run_batches(orders, self.folder, self._append, pace)
 
     def read(self) -> DataFrame:
@@ -43,7 +43,8 @@ class WideOrders:
 
     def _append(self, orders: DataFrame, batch: int) -> None:
         wide = orders.join(self.members, "member_id", "left").join(self.goods, "goods_id", "left")
-        self.table.append(wide.select(*orders.columns, "city", "tier", "goods_name", "category"), batch)
+        columns = [*orders.columns, "city", "tier", "goods_name", "category"]
+        self.table.append(wide.select(*columns), batch)
 
 
 class OrderTotals:
@@ -59,7 +60,8 @@ class OrderTotals:
         self.totals = VersionedTable(folder / "totals")
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
-        changes = keyed_changes(messages, [ORDERS]).select(
+        fields = ["createtime", "order_state", "amount"]
+        changes = keyed(change_rows(messages, [ORDERS], fields=fields)).select(
             KEY,
             *COMMIT_ORDER,
             (F.col("change_type") != DELETE).alias("is_live"),
@@ -123,7 +125,7 @@ class PaymentMatches:
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
         is_payment = F.col("tbl_name") == PAYMENTS[1]
         events = (
-            change_rows(messages, [ORDERS, PAYMENTS], [INSERT])
+            change_rows(messages, [ORDERS, PAYMENTS], [INSERT], ["order_id"])
             .dropna(subset=[KEY, "commit_ms"])
             .select(
                 F.when(is_payment, field("order_id")).otherwise(F.col(KEY)).alias("order_id"),
@@ -158,11 +160,12 @@ class PaymentMatches:
         in_reach = F.col("commit_ms").between(
             F.lit(first) - self.within_ms, F.lit(last).cast("bigint") + self.within_ms
         )
-        known = self.events.read(with_batch=True).where((F.col(BATCH) < batch) & in_reach).drop(BATCH)
+        earlier = self.events.read(with_batch=True).where(F.col(BATCH) < batch).drop(BATCH)
+        known = earlier.where(in_reach)
         self.events.append(arrived.subtract(known), batch)
         fresh = self.events.read([batch])
-        matches = self._match(fresh, known.unionByName(fresh)).unionByName(self._match(known, fresh))
-        self.matches.append(matches, batch)
+        of_fresh_orders = self._match(fresh, known.unionByName(fresh))
+        self.matches.append(of_fresh_orders.unionByName(self._match(known, fresh)), batch)
 
     @staticmethod
     def _orders(events: DataFrame) -> DataFrame:

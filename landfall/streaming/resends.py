@@ -1,22 +1,60 @@
 """Dropping messages that were sent or delivered before."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.envelopes import with_digest
+from landfall.location import Location
+from landfall.operators.envelopes import json_rows, with_digest, with_key
+from landfall.operators.merge import KEY, VERSION
+from landfall.streaming.runner import CHECKPOINT, HOURLY, Pace, run, state_on_disk
+
+_ROW_SCHEMA = (
+    "topic string, stage_key string, sent_ms bigint, row_pos int, id string, updatetime string, "
+    "row_json string"
+)
 
 
 def drop_resends(messages: DataFrame) -> DataFrame:
     """Pass on the first message of each topic and value, however much later the others come.
 
-    The stream's state keeps a digest of every value and never expires, so give a long-running job
-    Spark's RocksDB state store. A streaming ``dropDuplicates`` does not combine rows before its
-    shuffle. A first pass with a lane per input task keeps a storm of copies from one task.
+    A streaming ``dropDuplicates`` does not combine rows before its shuffle, so a storm of copies
+    would reach one task. Copies are therefore first dropped among the rows that are read together.
     """
-    return (
-        with_digest(messages.where(F.col("msg_value").isNotNull()))
-        .withColumn("lane", F.spark_partition_id())
-        .dropDuplicates(["topic", "digest", "lane"])
-        .dropDuplicates(["topic", "digest"])
-        .select(*messages.columns)
-    )
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            identities = batch["identity"]
+            yield batch.take(pc.index_in(pc.unique(identities), value_set=identities))
+
+    identity = F.concat("digest", F.col("topic").cast("binary")).alias("identity")
+    marked = with_digest(messages.dropna(subset="msg_value")).select(*messages.columns, identity)
+    thinned = marked.mapInArrow(drop_nearby_copies, marked.schema)
+    return thinned.dropDuplicates(["identity"]).drop("identity")
+
+
+class UniqueRows:
+    """A table of change rows in which every message counts once.
+
+    The stream's state keeps a digest of every message and never expires, so it is held on disk.
+    """
+
+    def __init__(self, folder: Location):
+        self.table = folder / "rows"
+        self.checkpoint = folder / CHECKPOINT
+
+    def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
+        """Append the rows of the messages that no earlier batch or run has seen."""
+        rows = with_key(json_rows(drop_resends(messages.select("topic", "msg_value")))).select(
+            "topic", "stage_key", "sent_ms", "row_pos", KEY, VERSION, "row_json"
+        )
+        writer = rows.writeStream.format("parquet").option("path", self.table.path)
+        with state_on_disk(messages.sparkSession):
+            run(writer, self.checkpoint, pace)
+
+    def read(self) -> DataFrame:
+        """Read the rows of all committed batches."""
+        return self.table.spark.read.schema(_ROW_SCHEMA).parquet(self.table.path)

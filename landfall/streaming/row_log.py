@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from landfall.functions.positions import EARLIEST
 from landfall.location import Location
-from landfall.operators.envelopes import ROW_ADDRESS, change_rows
+from landfall.operators.envelopes import ROW_ADDRESS, json_rows, with_key
 from landfall.operators.merge import KEY
 from landfall.operators.offsets import PARTITION, resume_offsets
+from landfall.runtime import no_rows
 from landfall.sinks.ledger import OffsetLedger, advance
 from landfall.sinks.tables import BATCH, BatchTable
-from landfall.streaming.runner import CHECKPOINT, HOURLY, Pace, run_with_ledger
+from landfall.streaming.runner import CHECKPOINT, DRAIN, HOURLY, Pace, run_with_ledger
+
+_TALLY_SCHEMA = "topic string, msg_partition int, message_count bigint, row_count bigint"
 
 
 class RowLog:
@@ -26,6 +29,12 @@ class RowLog:
         """Stage a stream of messages, going on from the checkpoint if there is one."""
         run_with_ledger(messages, self.checkpoint, self.ledger, self.stage_batch, pace)
 
+    def drain(self, messages: DataFrame) -> DataFrame:
+        """Stage what is new since the last run, stop, and give this run's :meth:`tally`."""
+        first_batch = self.receipts.next_number()
+        self.run(messages, DRAIN)
+        return self.tally(first_batch)
+
     def resume(self, messages: DataFrame, former_ledger: DataFrame, pace: Pace = HOURLY) -> None:
         """Take over from jobs whose checkpoints are lost, at their ledger's current offsets."""
         self.ledger.start(advance(EARLIEST, resume_offsets(former_ledger)))
@@ -33,13 +42,15 @@ class RowLog:
 
     def stage_batch(self, messages: DataFrame, batch: int) -> None:
         """Stage one batch. Doing so again changes nothing."""
-        rows = change_rows(messages, as_json=True)
+        rows = with_key(json_rows(messages))
         self.rows.append(rows.select(*ROW_ADDRESS, "stage_key", KEY, "row_json"), batch)
         receipt = messages.groupBy(*PARTITION).agg(F.count("*").alias("message_count"))
         self.receipts.append(receipt, batch)
 
     def tally(self, first_batch: int = 0) -> DataFrame:
         """Count per partition the messages read and the rows staged from a batch until now."""
+        if not self.receipts.numbers():
+            return no_rows(self.checkpoint.spark, _TALLY_SCHEMA)
         is_counted = F.col(BATCH).between(first_batch, self.receipts.newest())
         rows = self.rows.read(with_batch=True).select(*PARTITION, BATCH, "row_pos")
         return (
@@ -47,5 +58,7 @@ class RowLog:
             .unionByName(rows, allowMissingColumns=True)
             .where(is_counted)
             .groupBy(*PARTITION)
-            .agg(F.sum("message_count").alias("message_count"), F.count("row_pos").alias("row_count"))
+            .agg(
+                F.sum("message_count").alias("message_count"), F.count("row_pos").alias("row_count")
+            )
         )

@@ -2,15 +2,16 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from landfall.location import Location
 from landfall.operators.offsets import from_position
-from landfall.runtime import cached
+from landfall.runtime import cached, temporary_tables
 from landfall.sinks.ledger import OffsetLedger
 
 log = logging.getLogger(__name__)
@@ -19,16 +20,27 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 CHECKPOINT = "checkpoint"
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB = {
+    f"{_STATE_STORE}.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
     """How often a stream takes a batch, and whether it stops once an interval brings nothing.
 
-    Without an ``interval``, batches follow each other at once.
+    Without an ``interval``, batches follow each other at once. A job may read a batch more than
+    once. That is cheap for files; for a broker, ``cache_batches`` saves fetching it again.
     """
 
     interval: str | None = "1 hour"
     stop_when_idle: bool = True
+    cache_batches: bool = False
 
 
 HOURLY = Pace()
@@ -38,13 +50,13 @@ DRAIN = Pace(interval=None)
 def run(writer: DataStreamWriter, checkpoint: Location, pace: Pace) -> None:
     """Run a stream from its checkpoint until it is idle or fails. It is never left active."""
     writer = writer.option("checkpointLocation", checkpoint.path)
-    if pace == DRAIN:
+    if pace.stop_when_idle and pace.interval is None:
         query = writer.trigger(availableNow=True).start()
     else:
         query = writer.trigger(processingTime=pace.interval or "0 seconds").start()
     log.info("stream %s started from %s", query.id, checkpoint.path)
     try:
-        if pace.stop_when_idle and pace != DRAIN:
+        if pace.stop_when_idle and pace.interval is not None:
             query.processAllAvailable()
         else:
             query.awaitTermination()
@@ -53,6 +65,22 @@ def run(writer: DataStreamWriter, checkpoint: Location, pace: Pace) -> None:
         log.info("stream %s ended", query.id)
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let streams started in the block keep their state in RocksDB and not on the heap.
+
+    Whatever the session has set for its state store stays as it is.
+    """
+    unset = [name for name in _ROCKSDB if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _ROCKSDB[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_batches(
     stream: DataFrame, folder: Location, handle: BatchHandler, pace: Pace, mode: str = "append"
 ) -> None:
@@ -64,7 +92,7 @@ def run_batches(
     checkpoint = folder / CHECKPOINT
     if folder.children() and not checkpoint.exists():
         raise RuntimeError(f"{folder.path} holds output but no checkpoint; use a new folder")
-    run(stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, pace)
+    run(_batchwise(stream, handle, pace).outputMode(mode), checkpoint, pace)
 
 
 def run_with_ledger(
@@ -83,15 +111,21 @@ def run_with_ledger(
     def handle_and_record(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
         batch_name = f"{stream_id}/{batch_id}"
-        if handle is None or ledger.has_recorded(batch_name):
-            ledger.record(batch, batch_name)
-            return
-        with cached(batch):
+        if handle is not None and not ledger.has_recorded(batch_name):
             handle(batch, ledger.begin(batch_name))
-            ledger.record(batch, batch_name)
+        ledger.record(batch, batch_name)
 
     ledger.start()
     start = (checkpoint / "start-position").write_once(ledger.position())
-    run(from_position(messages, start).writeStream.foreachBatch(handle_and_record), checkpoint, pace)
+    run(_batchwise(from_position(messages, start), handle_and_record, pace), checkpoint, pace)
     if pace.stop_when_idle:
         ledger.record_idle()
+
+
+def _batchwise(stream: DataFrame, handle: BatchHandler, pace: Pace) -> DataStreamWriter:
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        held = cached(batch) if pace.cache_batches else nullcontext()
+        with temporary_tables(batch.sparkSession), held:
+            handle(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(handle_and_tidy)

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.location import Location
-from landfall.operators.envelopes import decode, explode_json
+from landfall.operators.envelopes import json_rows
+from landfall.runtime import shared_folder
 from landfall.streaming.runner import HOURLY, Pace, run
 
 DEBUG_PACE = Pace(interval="10 seconds")
 
 
 def _keyed_lines(messages: DataFrame) -> DataFrame:
-    rows = explode_json(decode(messages, as_json=True))
-    return rows.select(F.col("stage_key").alias("key"), "row_json")
+    return json_rows(messages).select(F.col("stage_key").alias("key"), "row_json")
 
 
 def stage_stream(
@@ -23,7 +23,11 @@ def stage_stream(
     run(writer.option("path", area.path), checkpoint, pace)
 
 
-def print_stream(messages: DataFrame, checkpoint: Location, pace: Pace = DEBUG_PACE) -> None:
-    """Print the start of each batch that :func:`stage_stream` would write, and stage nothing."""
+def print_stream(messages: DataFrame, pace: Pace = DEBUG_PACE) -> None:
+    """Print the start of each batch that :func:`stage_stream` would write, and stage nothing.
+
+    It has a checkpoint of its own, so looking at messages never makes a real job skip them.
+    """
     writer = _keyed_lines(messages).writeStream.format("console").option("truncate", False)
-    run(writer, checkpoint, pace)
+    with shared_folder(messages.sparkSession).temporary("watch") as checkpoint:
+        run(writer, checkpoint, pace)

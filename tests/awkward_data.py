@@ -146,7 +146,8 @@ def _staged_lines(chance: random.Random) -> list[dict]:
         for line_no in range(1, chance.randrange(2, 14)):
             text = _json(chance, _row(chance, tbl_name), indent=chance.choice([None] * 40 + [1]))
             if chance.random() < 0.2:
-                text = chance.choice([*BROKEN_TEXTS, "{}", *[it["line_text"] for it in rows[-1:]] * 9])
+                repeated = [it["line_text"] for it in rows[-1:]] * 9
+                text = chance.choice([*BROKEN_TEXTS, "{}", *repeated])
             place = {"dir_name": dir_name, "file_name": file_name, "line_no": line_no}
             rows.append({**place, "batch_no": batch_no, "line_text": text})
     lone = {"dir_name": "_temporary", "file_name": "x", "line_no": 1, "line_text": ""}
@@ -173,7 +174,7 @@ def _export(chance: random.Random, name: str) -> list[dict]:
 
     return [
         {
-            **{column: typed(kind) for column, kind in SCHEMAS[name].items() if chance.random() < 0.9},
+            **{it: typed(kind) for it, kind in SCHEMAS[name].items() if chance.random() < 0.9},
             "id": row_id,
             "exported_at": START + timedelta(hours=chance.choice([60, 70])),
         }
@@ -190,7 +191,8 @@ def _offset_ledger(chance: random.Random) -> list[dict]:
         topics = {}
         for topic, partition in chance.sample([*PARTITIONS[1:], ("gone", 3)], chance.randrange(5)):
             topics.setdefault(topic, {})[partition] = FIRST_OFFSET + 40 * chance.randrange(8)
-        misfits = ['{"feed":{"0":"5"}}', '{"feed":{"x":5,"0":5}}', '{"feed":{"0":1.5}}', '{"feed":5}']
+        misfits = ['{"feed":{"0":"5"}}', '{"feed":{"x":5,"0":5}}']
+        misfits += ['{"feed":{"0":1.5}}', '{"feed":5}']
         misfits += ['{"feed":{"0":5}} x', '{"feed":{"0":null}}', '{"feed":{"0":5},"a":null}', "[]"]
         return chance.choice([json.dumps(topics)] * 30 + ["earliest", None, *misfits])
 
@@ -233,7 +235,11 @@ def write_awkward_folder(path: Path, seed: int = 0) -> str:
         "offset_ledger": _offset_ledger(chance),
         "source_columns": _source_columns(chance),
     }
-    pairs = {"ods_orders": "order_export", "ods_goods": "goods_export", "ods_members": "member_export"}
+    pairs = {
+        "ods_orders": "order_export",
+        "ods_goods": "goods_export",
+        "ods_members": "member_export",
+    }
     for stored, export in pairs.items():
         tables[export] = _export(chance, export)
         in_step = [_as_stored(row) for row in tables[export][-2:]]

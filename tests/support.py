@@ -139,7 +139,8 @@ def messages(spark, *values) -> DataFrame:
 def deliver(inbox: Path, rows) -> None:
     """Add one file of records to the folder that a stream follows."""
     inbox.mkdir(exist_ok=True)
-    pq.write_table(table("change_messages", rows), inbox / f"{len(list(inbox.iterdir())):03}.parquet")
+    file_no = len(list(inbox.iterdir()))
+    pq.write_table(table("change_messages", rows), inbox / f"{file_no:03}.parquet")
 
 
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
@@ -171,7 +172,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, job, data_dir: str) -> None:
-    """Compare a result with the SQL of a job: names, types and rows, with JSON compared by value."""
+    """Compare a result with a job's SQL: names, types and rows, with JSON compared by value."""
     actual, expected = result.toArrow(), run_sql(sql_of(job), data_dir)
     assert [(it.name, it.type) for it in actual.schema] == [
         (it.name, it.type) for it in expected.schema
