@@ -137,7 +137,7 @@ def append_partitioned_by_date(
     """
     lines = staged.of_type(staged.waiting_lines(read_staged_lines(spark, data_dir)), INSERT)
     created = from_text(F.col("fields")["createtime"], TimestampNTZType())
-    rows = staged.staged_rows(lines).select(
+    rows = staged.staged_rows(lines, ["createtime"]).select(
         F.col("stage_key").alias("destination"),
         F.col("line_text").alias("row_json"),
         F.coalesce(created.cast("date").cast("string"), F.lit("unknown")).alias("partition_date"),
