@@ -9,6 +9,7 @@ from landfall.functions import routing
 from landfall.location import Location
 from landfall.operators.merge import KEY, VERSION
 from landfall.operators.staged import parse_lines
+from landfall.sinks.catalog import Publisher
 from landfall.sinks.error_area import ErrorArea
 from landfall.sinks.tables import DEFAULT_FILES
 from landfall.sinks.warehouse import Warehouse
@@ -34,12 +35,17 @@ class Landing:
 
     @classmethod
     def below(
-        cls, folder: Location, prefix: str = routing.TABLE_PREFIX, register: bool = False
+        cls, folder: Location, prefix: str = routing.TABLE_PREFIX, publish: Publisher | None = None
     ) -> "Landing":
         """Keep the staging folder, the warehouse and the error area side by side in one folder."""
-        warehouse = Warehouse(folder / "warehouse", register)
+        warehouse = Warehouse(folder / "warehouse", publish)
         return cls(folder / "staging", warehouse, ErrorArea(folder / "errors"), prefix)
 
+    @property
+    def outputs(self) -> list[Location]:
+        """The folders that hold numbered batches."""
+        return [self.warehouse.folder, self.errors.folder]
+
     def land(self, lines: DataFrame, is_row: Column, batch: int) -> None:
         """Land one batch. Doing so again completes what is missing and doubles nothing.
 

@@ -10,7 +10,7 @@ from landfall.functions import routing
 from landfall.location import Location
 from landfall.operators.merge import KEY
 from landfall.operators.staged import holds_row
-from landfall.sinks.tables import BatchTable
+from landfall.sinks.tables import BATCH, BatchTable, follow_numbering
 from landfall.sources.staging_area import list_staged_files, read_staging_area
 
 _FILE = ["file_path", "modified_ms"]
@@ -39,6 +39,7 @@ class AreaLanding:
 
     def run_pass(self) -> DataFrame:
         """Land the waiting files, and report the lines and ids that reached each destination."""
+        follow_numbering(self.landing.outputs, self.journal)
         number = self.reports.next_number()
         lines = self._claim(number).withColumns(routing.split_stage_key(F.col("stage_key")))
         self.landing.land(lines, holds_row(), number)
@@ -47,7 +48,8 @@ class AreaLanding:
 
     def retired_files(self) -> DataFrame:
         """List the staged files whose lines are safe, and which their owner may now remove."""
-        return self.claims.read(self.reports.numbers()).select("file_path")
+        claims = self.claims.read(with_batch=True)
+        return claims.where(F.col(BATCH) < self.reports.next_number()).select("file_path")
 
     def _claim(self, number: int) -> DataFrame:
         lines = read_staging_area(self.area).drop("line_no")

@@ -12,36 +12,48 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.batch.landing import Landing
 from landfall.batch.staged_area import AreaLanding
 from landfall.batch.staged_tables import merge_folder, preview_folder
-from landfall.batch.text_files import compact_folders, copy_lines
+from landfall.batch.text_files import compact_folders, copy_lines, write_lines
 from landfall.functions.positions import EARLIEST
 from landfall.functions.routing import TABLE_PREFIX
 from landfall.location import Location
+from landfall.operators.merge import as_text
 from landfall.plans.index import all_jobs
-from landfall.sinks.catalog import register_version
+from landfall.runtime import checkpoint
+from landfall.sinks.catalog import append_batch, register_batch, register_version
 from landfall.sinks.error_area import ErrorArea
 from landfall.sinks.ledger import OffsetLedger
 from landfall.sinks.tables import DEFAULT_FILES, DEFAULT_REWRITE_SHARE, VersionedTable
 from landfall.sinks.warehouse import Warehouse
-from landfall.sources.messages import archive_stream, kafka_stream
+from landfall.sources.messages import archive_stream, kafka_stream, read_archive
 from landfall.sources.staging_area import read_staging_area
 from landfall.streaming.landing import StreamLanding
 from landfall.streaming.merging import StreamMerging
+from landfall.streaming.progress import ProgressLog
 from landfall.streaming.runner import CHECKPOINT, HOURLY, Pace
 from landfall.streaming.staging import DEBUG_PACE, print_stream, stage_stream
 
 _SHOWN_ROWS = 50
+_PUBLISHERS = {"register": register_batch, "append": append_batch}
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Append a stream's inserts to warehouse tables, set the rest aside and record offsets."""
-    ledger = OffsetLedger(_folder(spark, args, "ledger"))
-    job = StreamLanding(_landing(spark, args), ledger, _folder(spark, args, CHECKPOINT))
-    job.run(_messages(spark, args), _pace(args))
+    _stream_landing(spark, args).run(_messages(spark, args), _pace(args))
+
+
+def verify(spark: SparkSession, args: Namespace) -> None:
+    """Check what has landed against an archive of the topics; fail if rows are lost or doubled."""
+    archived = read_archive(Location(spark, args.archive), args.topics)
+    report = checkpoint(_stream_landing(spark, args).verify(archived))
+    _show(report.sort("is_intact", "stage_key"))
+    if not report.where("NOT is_intact").isEmpty():
+        raise SystemExit("the landed rows differ from the archive")
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Keep some warehouse tables current with a stream's inserts and updates."""
-    job = StreamMerging(Location(spark, args.out), args.tables, args.prefix, args.rewrite_share)
+    out = Location(spark, args.out)
+    job = StreamMerging(out, args.tables, args.prefix, args.rewrite_share, args.register)
     for name, table in args.start_from:
         job.start_from(_source_table(name), _read_table(spark, table))
     job.run(_messages(spark, args), _pace(args))
@@ -65,7 +77,10 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 def land_area(spark: SparkSession, args: Namespace) -> None:
     """Land the files that wait in a staging area, and report where their lines went."""
     journal = Location(spark, args.out) / "journal"
-    _show(AreaLanding(Location(spark, args.area), _landing(spark, args), journal).run_pass())
+    job = AreaLanding(Location(spark, args.area), _landing(spark, args), journal)
+    _show(job.run_pass())
+    if args.list_retired:
+        write_lines(job.retired_files(), Location(spark, args.list_retired))
 
 
 def merge_area(spark: SparkSession, args: Namespace) -> None:
@@ -126,6 +141,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("landfall").setLevel(logging.INFO)
     with SparkSession.builder.appName("landfall").getOrCreate() as own:
+        own.streams.addListener(ProgressLog())
         args.command(own, args)
 
 
@@ -142,14 +158,22 @@ def build_parser() -> ArgumentParser:
             add_options(own)
         return own
 
-    own = add(land, _stream_options, _out_option, _landing_options)
-    own.add_argument("--ledger", help="the offset ledger's folder (default: OUT/ledger)")
-    own.add_argument("--checkpoint", help="the stream's checkpoint (default: OUT/checkpoint)")
+    add(land, _stream_options, _out_option, _landing_options, _progress_options)
+
+    own = add(verify, _out_option, _landing_options, _progress_options)
+    own.add_argument("--archive", required=True, help="a Parquet file or folder of the records")
+    own.add_argument("--topics", nargs="+", help="the topics that were landed (default: all)")
 
     own = add(merge, _stream_options, _out_option, _prefix_option)
     own.add_argument("--tables", required=True, nargs="+", type=_source_table, metavar="DB.TABLE")
     _pairs_option(own, "--start-from", "DB.TABLE=STORED", "the rows a table has before the stream")
-    own.add_argument(
+    rewrites = own.add_mutually_exclusive_group()
+    rewrites.add_argument(
+        "--register",
+        action="store_true",
+        help="show the tables in the catalog, and rewrite them with every batch",
+    )
+    rewrites.add_argument(
         "--rewrite-share",
         type=float,
         default=DEFAULT_REWRITE_SHARE,
@@ -160,7 +184,9 @@ def build_parser() -> ArgumentParser:
     own.add_argument("--checkpoint", required=True, help="the stream's checkpoint")
 
     add(watch, _stream_options)
-    add(land_area, _area_option, _out_option, _landing_options)
+
+    own = add(land_area, _area_option, _out_option, _landing_options)
+    own.add_argument("--list-retired", help="list the files that have landed in this new folder")
 
     own = add(merge_area, _area_option, _merge_options, _out_option, _files_option)
     own.add_argument("--register-as", metavar="DB.TABLE", help="the result's name in the catalog")
@@ -192,11 +218,20 @@ def _stream_options(parser: ArgumentParser) -> None:
 def _landing_options(parser: ArgumentParser) -> None:
     for name in ("staging", "warehouse", "errors"):
         parser.add_argument(f"--{name}", help=f"the {name} folder (default: OUT/{name})")
-    parser.add_argument("--register", action="store_true", help="show the tables in the catalog")
+    parser.add_argument(
+        "--catalog",
+        choices=_PUBLISHERS,
+        help="register the landed folders as external tables, or append to the catalog's own",
+    )
     _prefix_option(parser)
     _files_option(parser)
 
 
+def _progress_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--ledger", help="the offset ledger's folder (default: OUT/ledger)")
+    parser.add_argument("--checkpoint", help="the stream's checkpoint (default: OUT/checkpoint)")
+
+
 def _merge_options(parser: ArgumentParser) -> None:
     parser.add_argument("--key", required=True, help="the folder's key, as DB-TABLE-UPDATE")
     parser.add_argument("--table", required=True, help="a catalog name, or a Parquet path with '/'")
@@ -263,11 +298,16 @@ def _folder(spark: SparkSession, args: Namespace, name: str) -> Location:
 
 
 def _landing(spark: SparkSession, args: Namespace) -> Landing:
-    warehouse = Warehouse(_folder(spark, args, "warehouse"), args.register)
+    warehouse = Warehouse(_folder(spark, args, "warehouse"), _PUBLISHERS.get(args.catalog))
     errors = ErrorArea(_folder(spark, args, "errors"))
     return Landing(_folder(spark, args, "staging"), warehouse, errors, args.prefix, args.files)
 
 
+def _stream_landing(spark: SparkSession, args: Namespace) -> StreamLanding:
+    ledger = OffsetLedger(_folder(spark, args, "ledger"))
+    return StreamLanding(_landing(spark, args), ledger, _folder(spark, args, CHECKPOINT))
+
+
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.archive:
         return archive_stream(Location(spark, args.archive), args.topics)
@@ -283,7 +323,7 @@ def _pace(args: Namespace, usual: Pace = HOURLY) -> Pace:
 
 
 def _read_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table) if "/" in table else spark.table(table)
+    return as_text(spark.read.parquet(table) if "/" in table else spark.table(table))
 
 
 def _show(rows: DataFrame) -> None:

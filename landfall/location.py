@@ -29,6 +29,11 @@ class Location:
         return self._hadoop_path.getName()
 
     @property
+    def qualified_path(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
+    @cached_property
     def parent(self) -> "Location":
         qualified = self._file_system.makeQualified(self._hadoop_path)
         return Location(self.spark, qualified.getParent().toString())

@@ -140,9 +140,16 @@ def deduplicate(stored: DataFrame, key: str = KEY, version: str = VERSION) -> Da
     return newest.unionByName(stored.where(~has_key).withColumn("copies", F.lit(1)))
 
 
+def as_text(rows: DataFrame) -> DataFrame:
+    """Turn typed columns into the text that the feed would carry for them."""
+    return rows.select(
+        *(
+            to_text(F.col(quoted(it.name)), it.dataType).alias(it.name, metadata=it.metadata)
+            for it in rows.schema
+        )
+    )
+
+
 def export_as_text(export: DataFrame) -> DataFrame:
     """Turn a typed dump of a source table into the all-text form of a warehouse table."""
-    columns = [column for column in export.schema if column.name != "exported_at"]
-    return export.select(
-        *(to_text(F.col(quoted(it.name)), it.dataType).alias(it.name) for it in columns)
-    )
+    return as_text(export.drop("exported_at"))

@@ -42,13 +42,22 @@ def from_position(messages: DataFrame, position: str) -> DataFrame:
     """Keep the messages at or beyond a position; a partition that it leaves out is kept whole."""
     if position == EARLIEST:
         return messages
+    return _beside(messages, position).where(_is_pending()).select(*messages.columns)
+
+
+def before_position(messages: DataFrame, position: str) -> DataFrame:
+    """Keep the messages that :func:`from_position` leaves out."""
+    return _beside(messages, position).where(~_is_pending()).select(*messages.columns)
+
+
+def _beside(messages: DataFrame, position: str) -> DataFrame:
     # No larger than the position's text: one row per partition that it names.
     starts = messages.sparkSession.tvf.inline(partition_offsets(F.lit(position)))
-    return (
-        messages.join(F.broadcast(starts), list(PARTITION), "left")
-        .where(F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True)))
-        .select(*messages.columns)
-    )
+    return messages.join(F.broadcast(starts), list(PARTITION), "left")
+
+
+def _is_pending() -> Column:
+    return F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True))
 
 
 def unfold_positions(entries: DataFrame, keep: Sequence[str], **positions: str) -> DataFrame:
@@ -76,8 +85,9 @@ def find_discontinuities(ledger: DataFrame) -> DataFrame:
     entries = ledger.select("job_name", "entry_id", "start_offset", "end_offset")
     ends = latest(F.coalesce("end_offset", F.lit(EARLIEST)))
     paired = Walk.through(entries, ["job_name"], ["entry_id"]).look_back(previous=ends)
+    suspects = paired.where(F.col("start_offset") != F.col("previous"))
     offsets = unfold_positions(
-        paired, ["entry_id", "job_name"], previous_end="previous", this_start="start_offset"
+        suspects, ["entry_id", "job_name"], previous_end="previous", this_start="start_offset"
     )
     skipped = F.try_subtract("this_start", "previous_end")
     is_gap = F.col("this_start") > F.col("previous_end")
@@ -127,9 +137,8 @@ def pack_offsets(messages: DataFrame, by: Sequence[str] = (), *totals: Column) -
 
 def mark_pending(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add each message's ``next_offset`` from the ledger, and whether it ``is_pending``."""
-    is_pending = F.coalesce(F.col("msg_offset") >= F.col("next_offset"), F.lit(True))
     starts = materialize(resume_offsets(ledger))
-    return messages.join(starts, list(PARTITION), "left").withColumn("is_pending", is_pending)
+    return messages.join(starts, list(PARTITION), "left").withColumn("is_pending", _is_pending())
 
 
 def measure_lag(ledger: DataFrame, messages: DataFrame) -> DataFrame:

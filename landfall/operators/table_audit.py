@@ -139,3 +139,25 @@ def derive_messages(stored: DataFrame, export: DataFrame, database: str, table:
         .where(F.col("change_type").isNotNull())
         .select(KEY, "change_type", f"exported.{VERSION}", message.alias("message_json"))
     )
+
+
+def balance(sent: DataFrame, landed: DataFrame, by: str) -> DataFrame:
+    """Tell for each value of ``by`` whether two tables hold the same rows equally often.
+
+    Each side is reduced to a count and a sum of row hashes, so no row is ever shuffled.
+    """
+    row_hash = F.xxhash64(F.to_json(F.struct(*sent.columns))).cast("decimal(20,0)")
+    sides = (
+        rows.select(by, F.lit(sign).alias("sign"), row_hash.alias("row_hash"))
+        for rows, sign in ((sent, 1), (landed, -1))
+    )
+    sign = F.col("sign")
+    return (
+        reduce(DataFrame.unionByName, sides)
+        .groupBy(by)
+        .agg(
+            F.count_if(sign > 0).alias("sent_rows"),
+            F.count_if(sign < 0).alias("landed_rows"),
+            (F.sum(sign * F.col("row_hash")) == 0).alias("is_intact"),
+        )
+    )

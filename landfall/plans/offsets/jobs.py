@@ -20,7 +20,7 @@ def record_offset_ledger(
     out = output_folder(spark, out_dir)
     ledger = OffsetLedger(out / "ledger")
     addresses = archive_stream(table_location(spark, data_dir, MESSAGES)).select(*ADDRESS)
-    run_with_ledger(addresses, out / CHECKPOINT, ledger, handle=None, pace=pace)
+    run_with_ledger(addresses, out / CHECKPOINT, ledger, pace)
     current = ledger.read().where(F.col("status") == CURRENT)
     return offsets.unfold_positions(
         current, ["status"], start_next="start_offset", end_next="end_offset"

@@ -1,18 +1,26 @@
-"""Showing landed tables in the session's catalog, such as a Hive metastore, to query them by name.
+"""Making landed rows queryable by name in the session's catalog, such as a Hive metastore.
 
-The catalog only gets external tables that point at the landed folders.
+Registering declares an external table over the landed folder and copies nothing. Appending copies
+the rows into a catalog table of any format, which may be one that other jobs filled before.
 """
 
 import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, LongType, StructField, StructType
 
 from landfall.functions.columns import quoted
 from landfall.location import Location
 from landfall.sinks.tables import BATCH, BatchTable, VersionedTable
 
+# Takes a table, its name, the batch just landed and the partition columns within a batch.
+Publisher = Callable[[BatchTable, str, int, Sequence[str]], None]
+
+_FOLDER_PROPERTY = "landfall.folder"
+
 
 def catalog_name(name: str) -> str:
     """Spell ``database.table`` as a metastore allows: lower-case letters, digits and underscores.
@@ -22,41 +30,105 @@ def catalog_name(name: str) -> str:
 
     def spelled(part: str) -> str:
         plain = re.sub(r"[^a-z0-9_]", "_", part.lower())
-        suffix = "" if part and plain == part else "_" + hashlib.sha256(part.encode()).hexdigest()[:8]
-        return quoted(plain + suffix)
+        if not part or plain != part:
+            plain += "_" + hashlib.sha256(part.encode()).hexdigest()[:8]
+        return quoted(plain)
 
     return ".".join(map(spelled, name.split(".", 1)))
 
 
-def register_batches(table: BatchTable, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Create or refresh the catalog table of all published batches."""
-    schema = table.schema(table.newest()).add(BATCH, LongType())
-    _declare(catalog_name(name), schema, table.folder, [BATCH, *partition_by])
-    table.folder.spark.catalog.recoverPartitions(catalog_name(name))
+def register_batch(
+    table: BatchTable, name: str, batch: int, partition_by: Sequence[str] = ()
+) -> None:
+    """Show a batch as a partition of an external table, which is declared on first use."""
+    spark, identifier = table.folder.spark, catalog_name(name)
+    schema = table.schema(batch).add(BATCH, LongType())
+    _declare(identifier, schema, table.folder, table.folder, [BATCH, *partition_by])
+    if partition_by:
+        spark.catalog.recoverPartitions(identifier)
+    else:
+        spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS PARTITION ({BATCH} = {batch})")
+    spark.catalog.refreshTable(identifier)
 
 
 def register_version(table: VersionedTable, name: str, version: int | None = None) -> None:
-    """Point a catalog table at the newest version, or at an earlier one to roll back."""
+    """Point an external table at the newest version, or at an earlier one to roll back."""
     version = table.newest() if version is None else version
-    folder, identifier = table.part(version), catalog_name(name)
-    _declare(identifier, table.schema(version), folder, [])
-    folder.spark.sql(f"ALTER TABLE {identifier} SET LOCATION {_literal(folder.path)}")
-    folder.spark.catalog.refreshTable(identifier)
+    spark, part, identifier = table.folder.spark, table.part(version), catalog_name(name)
+    _declare(identifier, table.schema(version), table.folder, part)
+    spark.sql(f"ALTER TABLE {identifier} SET LOCATION {_literal(part.qualified_path)}")
+    spark.catalog.refreshTable(identifier)
 
 
-def _declare(identifier: str, schema: StructType, folder: Location, partitions: list[str]) -> None:
+def append_batch(
+    table: BatchTable, name: str, batch: int, partition_by: Sequence[str] = ()
+) -> None:
+    """Copy a batch into a catalog table, creating the table or adding the columns that it lacks.
+
+    Columns match by name, and text is converted where a column has another type. Every copied row
+    carries its batch number, so a copy that is repeated adds only the rows that are still missing.
+    """
+    spark, identifier = table.folder.spark, catalog_name(name)
+    rows = table.read([batch], with_batch=True)
+    if not spark.catalog.tableExists(identifier):
+        _create_database(spark, identifier)
+        rows.limit(0).write.partitionBy(*partition_by).saveAsTable(identifier)
+    _add_columns(spark, identifier, rows.schema)
+
+    stored = spark.table(identifier)
+    rows = rows.select(*(_fill(column, rows) for column in stored.schema))
+    begun = table.folder / f"_copying-{batch}"
+    if begun.exists():
+        rows = rows.exceptAll(stored.where(F.col(BATCH) == batch))
+    begun.write_once(identifier)
+    rows.write.insertInto(identifier)
+
+
+def _fill(column: StructField, rows: DataFrame) -> Column:
+    is_given = column.name.lower() in map(str.lower, rows.columns)
+    text = F.col(quoted(column.name)) if is_given else F.lit(None).cast("string")
+    if isinstance(column.dataType, AtomicType):
+        return text.try_cast(column.dataType).alias(column.name)
+    return F.from_json(text, column.dataType).alias(column.name)
+
+
+def _declare(
+    identifier: str,
+    schema: StructType,
+    folder: Location,
+    location: Location,
+    partitions: Sequence[str] = (),
+) -> None:
+    """Create or widen the external table of a folder. Any other table of that name is refused."""
     spark = folder.spark
-    if "." in identifier:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier.partition('.')[0]}")
+    _create_database(spark, identifier)
     partitioned = f"PARTITIONED BY ({', '.join(map(quoted, partitions))})" if partitions else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {identifier} ({schema.toDDL()}) USING parquet "
-        f"{partitioned} LOCATION {_literal(folder.path)}"
+        f"CREATE TABLE IF NOT EXISTS {identifier} ({_ddl(schema)}) USING parquet {partitioned} "
+        f"LOCATION {_literal(location.qualified_path)} "
+        f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {_literal(folder.qualified_path)})"
     )
-    declared = spark.table(identifier).columns
-    added = StructType([column for column in schema if column.name not in declared])
+    shown = spark.sql(f"SHOW TBLPROPERTIES {identifier} ('{_FOLDER_PROPERTY}')").first()
+    if shown.value != folder.qualified_path:
+        raise ValueError(f"the catalog already has a table {identifier} for other data")
+    _add_columns(spark, identifier, schema)
+
+
+def _create_database(spark: SparkSession, identifier: str) -> None:
+    if "." in identifier:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier.partition('.')[0]}")
+
+
+def _add_columns(spark: SparkSession, identifier: str, schema: StructType) -> None:
+    spark.catalog.refreshTable(identifier)
+    declared = {name.lower() for name in spark.table(identifier).columns}
+    added = StructType([column for column in schema if column.name.lower() not in declared])
     if added:
-        spark.sql(f"ALTER TABLE {identifier} ADD COLUMNS ({added.toDDL()})")
+        spark.sql(f"ALTER TABLE {identifier} ADD COLUMNS ({_ddl(added)})")
+
+
+def _ddl(schema: StructType) -> str:
+    return schema.toNullable().toDDL()
 
 
 def _literal(text: str) -> str:

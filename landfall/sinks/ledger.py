@@ -22,11 +22,26 @@ _ENTRY_SCHEMA = (
 
 def advance(position: str, offsets: DataFrame) -> str:
     """Move a position up to the ``next_offset`` of each ``topic`` and ``msg_partition`` given."""
-    topics = {} if position == EARLIEST else json.loads(position)
+    topics = _parse(position)
     for row in collect_metadata(offsets, "topic partitions"):
         partitions = topics.setdefault(row.topic, {})
         partition = str(row.msg_partition)
         partitions[partition] = max(row.next_offset, partitions.get(partition, row.next_offset))
+    return _to_text(topics)
+
+
+def _parse(position: str) -> dict[str, dict[str, int]]:
+    try:
+        topics = {} if position == EARLIEST else json.loads(position)
+        return {
+            topic: {str(int(partition)): int(offset) for partition, offset in partitions.items()}
+            for topic, partitions in topics.items()
+        }
+    except (AttributeError, TypeError, ValueError) as error:
+        raise ValueError(f"not a position: {position}") from error
+
+
+def _to_text(topics: dict[str, dict[str, int]]) -> str:
     return json.dumps(topics, sort_keys=True, separators=(",", ":")) if topics else EARLIEST
 
 
@@ -43,6 +58,7 @@ class OffsetLedger:
 
     def start(self, position: str = EARLIEST) -> None:
         """Write the first entry, unless the ledger has one."""
+        position = _to_text(_parse(position))
         if self.folder.last_child(_ENTRY_PREFIX) is None:
             self._write(0, position, position)
 
@@ -50,6 +66,10 @@ class OffsetLedger:
         """Return where reading goes on: the end of the current entry."""
         return self._current()["end_offset"]
 
+    def first_position(self) -> str:
+        """Return where the ledger started."""
+        return json.loads(self._entry(0).read_text())["start_offset"]
+
     def has_recorded(self, batch_name: str) -> bool:
         """Tell whether the current entry is that of this batch."""
         return self._current()["batch_name"] == batch_name
@@ -91,6 +111,9 @@ class OffsetLedger:
             .select("entry_id", "job_name", "start_offset", "end_offset", status, "logged_at")
         )
 
+    def _entry(self, entry_id: int) -> Location:
+        return self.folder / f"{_ENTRY_PREFIX}{entry_id:012}.json"
+
     def _current(self) -> dict:
         newest = self.folder.last_child(_ENTRY_PREFIX)
         if newest is None:
@@ -110,5 +133,5 @@ class OffsetLedger:
             "logged_at": datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S"),
             "batch_name": batch_name,
         }
-        (self.folder / f"{_ENTRY_PREFIX}{entry_id:012}.json").write_once(json.dumps(entry) + "\n")
+        self._entry(entry_id).write_once(json.dumps(entry) + "\n")
         log.info("%s entry %d: from %s to %s", self.job_name, entry_id, start, end)

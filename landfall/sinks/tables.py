@@ -5,7 +5,8 @@ repeat after a failure.
 """
 
 import json
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructType
@@ -18,6 +19,22 @@ MAX_FILE_BYTES = 128 * 1024 * 1024
 DEFAULT_REWRITE_SHARE = 0.1
 
 _SCHEMA_FILE = "_schema.json"
+_NUMBERING_FILE = "_numbering"
+
+
+def follow_numbering(outputs: Iterable[Location], counter: Location) -> None:
+    """Tie output folders to the ledger or journal that numbers their batches.
+
+    A second job, or one whose ledger was lost, would use the same numbers again, and its batches
+    would be taken for repeats and dropped. Such a job fails here instead.
+    """
+    token = (counter / _NUMBERING_FILE).write_once(uuid.uuid4().hex)
+    for output in outputs:
+        if (output / _NUMBERING_FILE).write_once(token) != token:
+            raise RuntimeError(
+                f"the batches in {output.path} were not numbered by {counter.path}; "
+                "use a new folder"
+            )
 
 
 def in_files(rows: DataFrame, files: int, input_bytes: int) -> DataFrame:
@@ -73,9 +90,9 @@ class BatchTable(_NumberedFolders):
 
     def append(
         self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()
-    ) -> None:
-        """Add rows as the given batch, or else as the next one. Stored rows are not touched."""
-        self._publish(rows, batch, partition_by)
+    ) -> int:
+        """Add rows as the given batch, or else as the next one, and return its number."""
+        return self._publish(rows, batch, partition_by)
 
     def read(self, batches: Sequence[int] | None = None, with_batch: bool = False) -> DataFrame:
         """Read the given batches, or else all, with the columns of the newest among them."""

@@ -14,7 +14,7 @@ from landfall.functions.json_text import text_fields
 from landfall.functions.table_columns import column_of, fill_columns, widen
 from landfall.location import Location
 from landfall.runtime import collect_metadata, no_rows, run_concurrently
-from landfall.sinks.catalog import register_batches
+from landfall.sinks.catalog import Publisher
 from landfall.sinks.tables import BATCH, DEFAULT_FILES, BatchTable
 
 _TABLE_FOLDER = "table="
@@ -55,12 +55,12 @@ def measure_loads(rows: DataFrame) -> dict[str, Load]:
 class Warehouse:
     """Named tables in one folder. A name may hold any character and keeps its case.
 
-    With ``register``, the tables are also kept visible in the session's catalog.
+    ``publish`` passes each landed batch on to the session's catalog.
     """
 
-    def __init__(self, folder: Location, register: bool = False):
+    def __init__(self, folder: Location, publish: Publisher | None = None):
         self.folder = folder
-        self.register = register
+        self.publish = publish
 
     def names(self) -> list[str]:
         """List the tables that hold at least one batch."""
@@ -105,9 +105,9 @@ class Warehouse:
                 own = own.hint("rebalance", *partition_by)
             else:
                 own = own.coalesce(max(files, loads[name].byte_count // _JSON_BYTES_PER_FILE))
-            table.append(own, batch, partition_by)
-            if self.register:
-                register_batches(table, name, partition_by)
+            number = table.append(own, batch, partition_by)
+            if self.publish is not None:
+                self.publish(table, name, number, partition_by)
 
         run_concurrently(self.folder.spark, append_to, loads)
 

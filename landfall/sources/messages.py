@@ -69,5 +69,13 @@ def archive_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, so a single file is given as a pattern.
     source = archive.parent / f"{{{archive.name}}}" if archive.is_file() else archive
-    messages = reader.parquet(source.path)
+    return _of_topics(reader.parquet(source.path), topics)
+
+
+def read_archive(archive: Location, topics: Sequence[str] | None = None) -> DataFrame:
+    """Read a Parquet file or folder of archived records as a table."""
+    return _of_topics(archive.spark.read.schema(MESSAGE_SCHEMA).parquet(archive.path), topics)
+
+
+def _of_topics(messages: DataFrame, topics: Sequence[str] | None) -> DataFrame:
     return messages.where(F.col("topic").isin(*topics)) if topics else messages

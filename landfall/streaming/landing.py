@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from landfall.batch.landing import Landing
 from landfall.functions.routing import TABLE_PREFIX
 from landfall.location import Location
-from landfall.operators.envelopes import TABLE
+from landfall.operators.envelopes import TABLE, change_rows
+from landfall.operators.merge import KEY, VERSION
+from landfall.operators.offsets import before_position, from_position
 from landfall.operators.rejects import UNREADABLE, all_elements, element_lines
+from landfall.operators.table_audit import balance
+from landfall.sinks.catalog import Publisher
 from landfall.sinks.ledger import OffsetLedger
 from landfall.streaming.runner import CHECKPOINT, HOURLY, Pace, run_with_ledger
 
@@ -24,15 +28,16 @@ class StreamLanding:
 
     @classmethod
     def below(
-        cls, folder: Location, prefix: str = TABLE_PREFIX, register: bool = False
+        cls, folder: Location, prefix: str = TABLE_PREFIX, publish: Publisher | None = None
     ) -> "StreamLanding":
-        """Keep everything below one folder. With ``register``, show the tables in the catalog."""
-        landing = Landing.below(folder, prefix, register)
+        """Keep everything below one folder. ``publish`` passes the tables on to the catalog."""
+        landing = Landing.below(folder, prefix, publish)
         return cls(landing, OffsetLedger(folder / "ledger"), folder / CHECKPOINT)
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
         """Land a stream of messages, going on from the checkpoint if there is one."""
-        run_with_ledger(messages, self.checkpoint, self.ledger, self.land_batch, pace)
+        outputs = self.landing.outputs
+        run_with_ledger(messages, self.checkpoint, self.ledger, pace, self.land_batch, outputs)
 
     def land_batch(self, messages: DataFrame, batch: int) -> None:
         """Land one batch. Doing so again completes what is missing and doubles nothing."""
@@ -42,3 +47,12 @@ class StreamLanding:
     def read_rows(self) -> DataFrame:
         """Read back where every change row went, with its id and updatetime."""
         return self.landing.read().where(F.col("stage_key") != UNREADABLE)
+
+    def verify(self, archived: DataFrame) -> DataFrame:
+        """Check per staging key that the rows which the ledger accounts for have all landed once.
+
+        Rows are compared by id and updatetime with those of the ``archived`` messages.
+        """
+        since_start = from_position(archived, self.ledger.first_position())
+        sent = change_rows(before_position(since_start, self.ledger.position()))
+        return balance(sent.select("stage_key", KEY, VERSION), self.read_rows(), by="stage_key")

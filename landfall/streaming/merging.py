@@ -10,9 +10,10 @@ from landfall.functions.json_text import text_fields
 from landfall.functions.table_columns import fill_columns, widen
 from landfall.location import Location
 from landfall.operators.envelopes import ARRIVAL_ORDER
-from landfall.operators.merge import KEY, VERSION, last_per_key, upsert
+from landfall.operators.merge import KEY, VERSION, as_text, last_per_key, upsert
 from landfall.operators.rejects import all_elements, element_lines
 from landfall.runtime import cached, materialize, run_concurrently
+from landfall.sinks.catalog import register_version
 from landfall.sinks.error_area import ErrorArea
 from landfall.sinks.ledger import OffsetLedger
 from landfall.sinks.tables import BATCH, DEFAULT_REWRITE_SHARE, FoldedTable
@@ -39,6 +40,9 @@ class StreamMerging:
     Per id the greatest updatetime wins, and among equals the last to arrive. A merged row remembers
     its arrival, so the outcome does not depend on how the stream is cut into batches. A table gains
     a column for each new field. Whatever does not apply goes to the error area.
+
+    With ``register``, the tables are shown in the session's catalog. Its readers cannot fold in
+    waiting changes, so every batch then rewrites the tables that it touches.
     """
 
     def __init__(
@@ -47,27 +51,30 @@ class StreamMerging:
         sources: Sequence[tuple[str, str]],
         prefix: str = routing.TABLE_PREFIX,
         rewrite_share: float = DEFAULT_REWRITE_SHARE,
+        register: bool = False,
     ):
         self.folder = folder
         self.sources = sources
         self.prefix = prefix
-        self.rewrite_share = rewrite_share
+        self.rewrite_share = 0 if register else rewrite_share
+        self.register = register
         self.errors = ErrorArea(folder / "errors")
         self.ledger = OffsetLedger(folder / "ledger")
 
     def table(self, source: tuple[str, str]) -> FoldedTable:
         """Return the warehouse table of a source database and table."""
-        return self._table_named(self.prefix + ".".join(source))
+        return self._table_named(self._name_of(source))
 
     def start_from(self, source: tuple[str, str], stored: DataFrame) -> None:
-        """Fill a table with the rows it holds before the stream, unless it exists."""
-        table = self.table(source)
-        if not table.base.numbers():
-            table.merge(stored.withColumn(ARRIVAL, F.lit(None).cast(_ARRIVAL_TYPE)), batch=0)
+        """Fill a table with the rows it holds before the stream, as text, unless it exists."""
+        if not self.table(source).base.numbers():
+            rows = as_text(stored).withColumn(ARRIVAL, F.lit(None).cast(_ARRIVAL_TYPE))
+            self._merge(self._name_of(source), rows, batch=0)
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
         """Merge a stream of messages, going on from the checkpoint if there is one."""
-        run_with_ledger(messages, self.folder / CHECKPOINT, self.ledger, self.merge_batch, pace)
+        checkpoint = self.folder / CHECKPOINT
+        run_with_ledger(messages, checkpoint, self.ledger, pace, self.merge_batch, [self.folder])
 
     def merge_batch(self, messages: DataFrame, batch: int) -> None:
         """Merge one batch. Doing so again completes what is missing and doubles nothing."""
@@ -99,10 +106,19 @@ class StreamMerging:
                 text_fields(F.col("row_json")).alias("fields"),
                 F.struct(*ARRIVAL_ORDER).alias(ARRIVAL),
             )
-            table.merge(own.select(*fill_columns(columns), ARRIVAL), batch)
+            self._merge(name, own.select(*fill_columns(columns), ARRIVAL), batch)
 
         run_concurrently(self.folder.spark, merge_into, loads)
 
+    def _merge(self, name: str, rows: DataFrame, batch: int) -> None:
+        table = self._table_named(name)
+        table.merge(rows, batch)
+        if self.register:
+            register_version(table.base, name)
+
+    def _name_of(self, source: tuple[str, str]) -> str:
+        return self.prefix + ".".join(source)
+
     def _table_named(self, name: str) -> FoldedTable:
         folder = Warehouse(self.folder / "warehouse").table_folder(name)
         return FoldedTable(folder, fold_updates, self.rewrite_share)

@@ -20,14 +20,15 @@ class RowLog:
     """Stages every change row exactly once, and keeps a receipt of the messages of each batch."""
 
     def __init__(self, folder: Location):
+        self.folder = folder
         self.rows = BatchTable(folder / "rows")
         self.receipts = BatchTable(folder / "receipts")
         self.ledger = OffsetLedger(folder / "ledger")
-        self.checkpoint = folder / CHECKPOINT
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
         """Stage a stream of messages, going on from the checkpoint if there is one."""
-        run_with_ledger(messages, self.checkpoint, self.ledger, self.stage_batch, pace)
+        checkpoint = self.folder / CHECKPOINT
+        run_with_ledger(messages, checkpoint, self.ledger, pace, self.stage_batch, [self.folder])
 
     def drain(self, messages: DataFrame) -> DataFrame:
         """Stage what is new since the last run, stop, and give this run's :meth:`tally`."""
@@ -50,7 +51,7 @@ class RowLog:
     def tally(self, first_batch: int = 0) -> DataFrame:
         """Count per partition the messages read and the rows staged from a batch until now."""
         if not self.receipts.numbers():
-            return no_rows(self.checkpoint.spark, _TALLY_SCHEMA)
+            return no_rows(self.folder.spark, _TALLY_SCHEMA)
         is_counted = F.col(BATCH).between(first_batch, self.receipts.newest())
         rows = self.rows.read(with_batch=True).select(*PARTITION, BATCH, "row_pos")
         return (

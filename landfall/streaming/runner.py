@@ -1,8 +1,7 @@
 """Starting a stream at a given pace, and ending it in order."""
 
 import json
-import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
@@ -13,8 +12,7 @@ from landfall.location import Location
 from landfall.operators.offsets import from_position
 from landfall.runtime import cached, temporary_tables
 from landfall.sinks.ledger import OffsetLedger
-
-log = logging.getLogger(__name__)
+from landfall.sinks.tables import follow_numbering
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -54,7 +52,6 @@ def run(writer: DataStreamWriter, checkpoint: Location, pace: Pace) -> None:
         query = writer.trigger(availableNow=True).start()
     else:
         query = writer.trigger(processingTime=pace.interval or "0 seconds").start()
-    log.info("stream %s started from %s", query.id, checkpoint.path)
     try:
         if pace.stop_when_idle and pace.interval is not None:
             query.processAllAvailable()
@@ -62,7 +59,6 @@ def run(writer: DataStreamWriter, checkpoint: Location, pace: Pace) -> None:
             query.awaitTermination()
     finally:
         query.stop()
-        log.info("stream %s ended", query.id)
 
 
 @contextmanager
@@ -99,13 +95,15 @@ def run_with_ledger(
     messages: DataFrame,
     checkpoint: Location,
     ledger: OffsetLedger,
-    handle: BatchHandler | None,
     pace: Pace,
+    handle: BatchHandler | None = None,
+    outputs: Sequence[Location] = (),
 ) -> None:
     """Hand each batch of messages to ``handle``, if there is one, then record it in the ledger.
 
     A batch has the number of the entry that it is going to get, and keeps it when it is repeated.
     Under a new checkpoint the stream skips what the ledger accounts for, and the numbers go on.
+    ``outputs`` are the folders in which ``handle`` writes under these numbers.
     """
 
     def handle_and_record(batch: DataFrame, batch_id: int) -> None:
@@ -115,6 +113,7 @@ def run_with_ledger(
             handle(batch, ledger.begin(batch_name))
         ledger.record(batch, batch_name)
 
+    follow_numbering(outputs, ledger.folder)
     ledger.start()
     start = (checkpoint / "start-position").write_once(ledger.position())
     run(_batchwise(from_position(messages, start), handle_and_record, pace), checkpoint, pace)

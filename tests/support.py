@@ -1,15 +1,19 @@
 """Builders for small inputs, and comparison of results."""
 
+import itertools
 import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from landfall.plans.equivalent_sql import sql_of
 
@@ -136,6 +140,20 @@ def messages(spark, *values) -> DataFrame:
     return spark.createDataFrame(table("change_messages", records(*values)))
 
 
+def frame(spark, schema: str, *rows: tuple) -> DataFrame:
+    """Build a DataFrame from tuples, by way of Arrow so that no Python workers start."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    dicts = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(dicts, columns))
+
+
+def write_file(path: Path, *lines: dict | str) -> None:
+    """Write a text file of JSON objects and plain lines."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    texts = (line if isinstance(line, str) else json.dumps(line) for line in lines)
+    path.write_text("".join(text + "\n" for text in texts))
+
+
 def deliver(inbox: Path, rows) -> None:
     """Add one file of records to the folder that a stream follows."""
     inbox.mkdir(exist_ok=True)
@@ -143,9 +161,9 @@ def deliver(inbox: Path, rows) -> None:
     pq.write_table(table("change_messages", rows), inbox / f"{file_no:03}.parquet")
 
 
-def rows_of(frame: DataFrame, *columns: str) -> Counter:
+def rows_of(rows: DataFrame, *columns: str) -> Counter:
     """Count the rows of a DataFrame, as tuples of all or some columns."""
-    return Counter(map(tuple, (frame.select(*columns) if columns else frame).collect()))
+    return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
 @contextmanager
@@ -164,6 +182,20 @@ def settings(spark, values: dict):
                 spark.conf.set(name, value)
 
 
+def failing_once(owner: type, method: str, when: str):
+    """Let the first call of a method fail, ``before`` or ``after`` it has done its work."""
+    original, calls = getattr(owner, method), itertools.count()
+
+    def failing(*args, **kwargs):
+        if next(calls) > 0:
+            return original(*args, **kwargs)
+        if when == "after":
+            original(*args, **kwargs)
+        raise RuntimeError("planned failure")
+
+    return mock.patch.object(owner, method, failing)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
