@@ -4,12 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.json_text import distinct_entries
-from landfall.functions.routing import DELETE, INSERT, UPDATE
-from landfall.operators.envelopes import ARRIVAL_ORDER, COMMIT_ORDER, ROW_ADDRESS, ROW_KEY, TABLE
+from landfall.functions.routing import DELETE, INSERT, ROW_CHANGES, UPDATE
+from landfall.functions.times import from_millis
+from landfall.operators.envelopes import (
+    ADDRESS,
+    ARRIVAL_ORDER,
+    COMMIT_ORDER,
+    ROW_ADDRESS,
+    ROW_KEY,
+    TABLE,
+)
 from landfall.operators.merge import KEY, VERSION, last_per_key
 from landfall.operators.sequences import Walk, greatest, latest
 from landfall.runtime import checkpoint
 
+# A record's key names the first row of its message, as <database>.<table>:<id>.
+_RECORD_KEY = r"(?s)\A([^.]+)\.([^:]+):(.*)\z"
+
 
 def changed_fields(updates: DataFrame) -> DataFrame:
     """Give one row per field that an update really changed, with the value before and after."""
@@ -75,3 +86,30 @@ def id_moves(updates: DataFrame) -> DataFrame:
     moves = updates.where("is_named").select(*TABLE, former_id, *COMMIT_ORDER, KEY)
     moves = moves.where(F.col("former_id") != F.col(KEY))
     return last_per_key(moves, [*TABLE, "former_id"], COMMIT_ORDER).select(*TABLE, "former_id", KEY)
+
+
+def lost_changes(envelopes: DataFrame) -> DataFrame:
+    """Find the source rows whose last known change stands in a record that cannot be read.
+
+    Such a record's key still names its row. A readable change committed at or after the record's
+    time makes up for the loss. Gives each row with the address and time of its last lost record.
+    """
+    well_formed = F.col("well_formed")
+    is_change = F.col("is_named") & F.col("change_type").isin(*ROW_CHANGES)
+    of_table = F.concat("db_name", F.lit("."), "tbl_name", F.lit(":"))
+    record_keys = F.when(
+        ~well_formed, F.array(F.try_validate_utf8(F.col("msg_key").cast("string")))
+    ).when(is_change, F.transform("data", lambda row: F.concat(of_table, row[KEY])))
+    record = F.struct(F.col("msg_time").alias("lost_at"), *ADDRESS)
+    names = (F.regexp_extract("key", _RECORD_KEY, n).alias(it) for n, it in enumerate(ROW_KEY, 1))
+    return (
+        envelopes.withColumn("key", F.explode(record_keys))
+        .groupBy(F.xxhash64("key"), "key")
+        .agg(
+            F.max(F.when(~well_formed, record)).alias("lost"),
+            from_millis(F.max("commit_ms")).alias("last_commit_at"),
+        )
+        .where(F.col("lost").isNotNull() & F.col("key").rlike(_RECORD_KEY))
+        .where(F.coalesce(F.col("last_commit_at") < F.col("lost.lost_at"), F.lit(True)))
+        .select(*names, "lost.*", "last_commit_at")
+    )

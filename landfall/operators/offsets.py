@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.positions import CURRENT, EARLIEST, partition_offsets
-from landfall.operators.envelopes import ADDRESS, row_count
+from landfall.functions.times import from_millis
+from landfall.operators.envelopes import ADDRESS, TABLE, row_count
 from landfall.operators.sequences import Walk, latest, total
 from landfall.runtime import materialize
 
@@ -157,6 +158,29 @@ def measure_lag(ledger: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def measure_freshness(ledger: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Tell for each source table how far in commit time its landed changes reach.
+
+    Partitions lag by different amounts, so a table can hold changes up to ``newest_landed`` and yet
+    lack older ones. It lacks none committed before ``complete_before``, which is null if no pending
+    change has a commit time. Repeats count again, as they do when landing.
+    """
+    changes = envelopes.where(F.col("is_named") & (row_count() > 0)).select(
+        *ADDRESS, *TABLE, "commit_ms", row_count().alias("rows")
+    )
+    is_pending, commit_ms = F.col("is_pending"), F.col("commit_ms")
+    return (
+        mark_pending(changes, ledger)
+        .groupBy(*TABLE)
+        .agg(
+            F.sum(F.when(~is_pending, F.col("rows")).otherwise(0)).alias("landed_rows"),
+            F.sum(F.when(is_pending, F.col("rows")).otherwise(0)).alias("pending_rows"),
+            from_millis(F.max(F.when(~is_pending, commit_ms))).alias("newest_landed"),
+            from_millis(F.min(F.when(is_pending, commit_ms))).alias("complete_before"),
+        )
+    )
+
+
 def find_gaps(messages: DataFrame) -> DataFrame:
     """Find the ranges of offsets that are missing between the records of each partition.
 

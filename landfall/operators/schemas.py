@@ -6,16 +6,25 @@ The ``catalog`` arguments have one row per declared column: ``db_name``, ``tbl_n
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegerType, LongType, TimestampNTZType
 
-from landfall.functions.json_text import field_kinds
+from landfall.functions.json_text import distinct_entries, field_kinds
 from landfall.functions.routing import INSERT
 from landfall.functions.typed_text import from_text, is_decimal
 from landfall.operators.envelopes import TABLE
 from landfall.runtime import materialize
 
+# The declared types, narrowest first, with the kinds of value that each can hold.
+_HOLDS = {
+    "int": ["int"],
+    "bigint": ["int", "bigint"],
+    "decimal": ["int", "bigint", "decimal"],
+    "datetime": ["datetime"],
+}
+_INT_RANGE = (-(2**31), 2**31 - 1)
+
 
 def infer_fields(lines: DataFrame) -> DataFrame:
     """Infer the type of each folder's top-level fields from all its lines that are JSON objects.
@@ -43,6 +52,87 @@ def infer_fields(lines: DataFrame) -> DataFrame:
     )
 
 
+def propose_types(inserts: DataFrame, min_percent: int) -> DataFrame:
+    """Propose a declaration for every field of each table, from its values in inserted rows.
+
+    ``col_type`` is the narrowest type that ``min_percent`` of the non-null values fit, and
+    ``misfit_count`` counts the others. A field that every row fills ``is_required``.
+    """
+    value = F.col("value")
+    kind = F.when(
+        is_decimal(value),
+        F.when(value.contains("."), "decimal")
+        .when(value.try_cast("bigint").between(*_INT_RANGE), "int")
+        .when(value.try_cast("bigint").isNotNull(), "bigint")
+        .otherwise("decimal"),
+    ).when(from_text(value, TimestampNTZType()).isNotNull(), "datetime")
+    fields = _per_field(
+        _entries(inserts, "fields").withColumn("kind", kind),
+        F.count(value).alias("filled_count"),
+        F.max(F.length(value)).alias("longest"),
+        *(F.count_if(F.col("kind").isin(*kinds)).alias(name) for name, kinds in _HOLDS.items()),
+    )
+    filled = F.col("filled_count")
+
+    def proposal(name: str, fitting: Column) -> Column:
+        chosen = F.struct(F.lit(name).alias("col_type"), (filled - fitting).alias("misfit_count"))
+        return F.when((fitting > 0) & (100 * fitting >= min_percent * filled), chosen)
+
+    typed = F.coalesce(*(proposal(name, F.col(name)) for name in _HOLDS))
+    return fields.select(
+        *TABLE,
+        "col_name",
+        F.coalesce(typed["col_type"], F.lit("varchar")).alias("col_type"),
+        F.when(typed.isNull(), F.col("longest")).alias("max_length"),
+        (filled == F.col("row_count")).alias("is_required"),
+        F.coalesce(typed["misfit_count"], F.lit(0)).alias("misfit_count"),
+    )
+
+
+def version_candidates(updates: DataFrame, min_percent: int) -> DataFrame:
+    """Count for every field of ``old_fields`` the updates that raised it and that lowered it.
+
+    Numbers compare as numbers and all else as text. A field ``is_version`` if its rises, less its
+    falls, come to ``min_percent`` of the table's updates that tell what they overwrote.
+    """
+    old, new = F.col("value"), F.col("fields")[F.col("col_name")]
+    distance = new.try_cast("double") - old.try_cast("double")
+    step = (
+        F.when(is_decimal(old) & is_decimal(new), F.signum(distance))
+        .when(new > old, 1)
+        .when(new < old, -1)
+    )
+    overwritten = _entries(updates.where(F.col("old_fields").isNotNull()), "old_fields")
+    fields = _per_field(
+        overwritten.withColumn("step", step),
+        F.count_if(F.col("step") > 0).alias("raised_count"),
+        F.count_if(F.col("step") < 0).alias("lowered_count"),
+    )
+    net_rises = F.col("raised_count") - F.col("lowered_count")
+    return fields.withColumnRenamed("row_count", "update_count").withColumn(
+        "is_version", 100 * net_rises >= min_percent * F.col("update_count")
+    )
+
+
+def _entries(rows: DataFrame, fields: str) -> DataFrame:
+    """Give a row for each ``col_name`` and ``value`` of a map, and one for a map without any."""
+    entries = F.posexplode_outer(distinct_entries(F.col(fields))).alias("place", "entry")
+    return rows.select("*", entries).withColumns(
+        {"col_name": F.col("entry.key"), "value": F.col("entry.value")}
+    )
+
+
+def _per_field(entries: DataFrame, *totals: Column) -> DataFrame:
+    """Aggregate :func:`_entries` by field, and add each table's ``row_count`` in the same pass."""
+    opened_rows = F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("row_count")
+    return (
+        entries.groupBy(*TABLE, "col_name")
+        .agg(opened_rows, *totals)
+        .withColumn("row_count", F.sum("row_count").over(Window.partitionBy(*TABLE)))
+        .where(F.col("col_name").isNotNull())
+    )
+
+
 def declared_columns(catalog: DataFrame) -> DataFrame:
     """Gather the columns of each table, in their order, in the array ``declared``."""
     column = F.struct("col_no", "col_name", "col_type", "max_length", "is_required")

@@ -12,9 +12,11 @@ _SHARED_VIEWS = ("envelopes", "change_rows", "waiting_lines", "ledger_offsets",
 def sql_of(job: Callable) -> str | None:
     """Return one statement over the data folder's tables, or None if the job has no SQL."""
     own = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not own.exists():
-        return None
-    statement = own.read_text(encoding="utf-8")
+    return with_views(own.read_text(encoding="utf-8")) if own.exists() else None
+
+
+def with_views(statement: str) -> str:
+    """Put the definitions of the shared views that a statement uses in front of it."""
     for view in reversed(_SHARED_VIEWS):
         if re.search(rf"\b{view}\b", statement):
             definition = Path(__file__).with_name(f"{view}.sql").read_text(encoding="utf-8")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.batch.text_files import write_lines
 from landfall.functions.routing import DELETE, INSERT, UPDATE
 from landfall.operators import feed_audit, graphs, table_audit
-from landfall.operators.envelopes import TABLE, change_rows, first_sends, keyed
+from landfall.operators.envelopes import TABLE, change_rows, decode, first_sends, keyed
 from landfall.operators.merge import KEY, export_as_text, untouched_rows
 from landfall.runtime import checkpoint, output_folder
 from landfall.shop import MEMBERS
@@ -59,6 +59,11 @@ def find_broken_change_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.broken_chains(keyed(change_rows(messages, with_old=True)))
 
 
+def list_rows_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows to read from the source again, because their newest message is unreadable."""
+    return feed_audit.lost_changes(decode(read_messages(spark, data_dir)))
+
+
 def resolve_changed_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each changed primary key to the id that its row has in the end; null in a cycle."""
     updates = change_rows(read_messages(spark, data_dir), types=[UPDATE], with_old=True)

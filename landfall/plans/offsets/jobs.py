@@ -49,6 +49,12 @@ def measure_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.measure_lag(read_table(spark, data_dir, LEDGER), messages)
 
 
+def measure_table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell up to which commit time each table is complete, and so which reports may safely run."""
+    envelopes = decode(read_messages(spark, data_dir))
+    return offsets.measure_freshness(read_table(spark, data_dir, LEDGER), envelopes)
+
+
 def find_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ranges of offsets that are missing from the archive."""
     return offsets.find_gaps(read_table(spark, data_dir, MESSAGES))

@@ -38,6 +38,24 @@ def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schemas.find_drift(inserts.where("is_named"), read_table(spark, data_dir, CATALOG))
 
 
+def propose_column_types(spark: SparkSession, data_dir: str, min_percent: int = 95) -> DataFrame:
+    """Propose a declaration for every field beside the catalog's type, to bring that up to date."""
+    inserts = change_rows(read_messages(spark, data_dir), types=[INSERT], fields=ALL_FIELDS)
+    column = [*TABLE, "col_name"]
+    declared = read_table(spark, data_dir, CATALOG).select(
+        *column, F.col("col_type").alias("declared_type")
+    )
+    proposed = schemas.propose_types(inserts.where("is_named"), min_percent)
+    return proposed.join(declared, column, "left")
+
+
+def find_version_columns(spark: SparkSession, data_dir: str, min_percent: int = 80) -> DataFrame:
+    """Find the field that rises with a table's updates, by which a merge can order its versions."""
+    messages = read_messages(spark, data_dir)
+    updates = change_rows(messages, types=[UPDATE], fields=ALL_FIELDS, with_old=True)
+    return schemas.version_candidates(updates.where("is_named"), min_percent)
+
+
 def validate_against_catalog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

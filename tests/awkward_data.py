@@ -47,6 +47,8 @@ TABLES = ["orders", "goods", "members"] * 6 + ["payments"] * 3 + ["promo-log", "
 TABLES += ["points_00", "points_0", "a_1_2", "_3", "订单", "none", "", None]
 TYPES = ["INSERT", "UPDATE"] * 8 + ["DELETE"] * 3 + ["insert", "log-INSERT", "", None]
 PARTITIONS = [("feed", 0), ("feed", 1), ("feed", 10), ("Feed.b", 0)]
+RECORD_KEYS = [f"shop.goods:{row_id}".encode() for row_id in [*range(30), "", "a:b"]]
+RECORD_KEYS += [None, b"", b"shop.orders", b"shop.orders:\xff"]
 FIRST_OFFSET = 2**31 + 2**16 - 150
 
 
@@ -122,7 +124,8 @@ def _change_messages(chance: random.Random) -> list[dict]:
             microseconds=chance.choice([0, 0, 0, 1, 999_999]),
         )
         place = {"topic": topic, "msg_partition": partition, "msg_time": START + since_start}
-        rows.append(record(next_offsets[address], value, **place))
+        key = RECORD_KEYS[next_offsets[address] % len(RECORD_KEYS)]
+        rows.append(record(next_offsets[address], value, msg_key=key, **place))
     rows.append(record(2**40, None, msg_partition=1))
     return chance.sample(rows, len(rows))
 

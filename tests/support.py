@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from landfall.plans.equivalent_sql import sql_of
+from landfall.plans.equivalent_sql import sql_of, with_views
 
 START = datetime(2024, 3, 9)
 
@@ -203,6 +203,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def query(statement: str, data_dir: str) -> list[tuple]:
+    """Run DuckDB SQL over a data folder's tables and the shared views."""
+    columns = run_sql(with_views(statement), data_dir).columns
+    return list(zip(*(column.to_pylist() for column in columns)))
+
+
 def assert_matches_sql(result: DataFrame, job, data_dir: str) -> None:
     """Compare a result with a job's SQL: names, types and rows, with JSON compared by value."""
     actual, expected = result.toArrow(), run_sql(sql_of(job), data_dir)
