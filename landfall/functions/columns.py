@@ -1,4 +1,4 @@
-"""Helpers for naming columns and for evaluating a costly expression once."""
+"""Helpers for naming and grouping columns, and for evaluating a costly expression once."""
 
 from collections.abc import Callable
 
@@ -11,6 +11,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def hash_first(*keys: Column | str) -> list[Column | str]:
+    """Put the hash of grouping keys in front of them, which leaves the groups as they are.
+
+    Spark sorts to form windows and to aggregate structs or text. Its sort is fast only while the
+    first eight bytes of the first key differ, and those of a database name or an envelope don't.
+    """
+    return [F.xxhash64(*keys).alias("_hash"), *keys]
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Return ``body(value)``, evaluating ``value`` once however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

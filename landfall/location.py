@@ -44,9 +44,10 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
-    def has_matches(self) -> bool:
-        """Tell whether anything matches this path, read as a glob pattern."""
-        return bool(self._file_system.globStatus(self._hadoop_path))
+    def matches(self) -> Iterator["Location"]:
+        """Yield whatever matches this path, read as a glob pattern."""
+        for entry in self._file_system.globStatus(self._hadoop_path) or ():
+            yield Location(self.spark, entry.getPath().toString())
 
     def size(self) -> int:
         """Count the bytes of all files at or below this path."""
@@ -58,15 +59,13 @@ class Location:
         """List the names in this folder that start with ``prefix``; none if it is missing."""
         if not self.exists():
             return []
+        # Joined inside the JVM, so that a year of hourly batches takes one call and not thousands.
         entries = self._file_system.listStatus(self._hadoop_path)
-        names = (entry.getPath().getName() for entry in entries)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if name.startswith(prefix))
 
-    def last_child(self, prefix: str) -> "Location | None":
-        """Return the last by name of :meth:`children`, without fetching the others."""
-        matches = self._file_system.globStatus((self / f"{prefix}*")._hadoop_path)
-        return self / matches[-1].getPath().getName() if matches else None
-
     def read_text(self) -> str:
         """Read a small metadata file."""
         stream = self._file_system.open(self._hadoop_path)
@@ -119,9 +118,12 @@ class Location:
         if not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
             raise OSError(f"could not move {draft.path} to {self.path}")
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):

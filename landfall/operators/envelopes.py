@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import json_text, routing
-from landfall.functions.columns import bind, with_column_once
+from landfall.functions.columns import bind, hash_first, with_column_once
 from landfall.functions.times import plausible_millis
 from landfall.operators.merge import KEY, VERSION
 
@@ -135,9 +135,8 @@ def row_count() -> Column:
 
 def first_sends(messages: DataFrame) -> DataFrame:
     """Of messages with identical bytes, keep the one that arrived first."""
-    # Grouping sorts by its first column. A hash sorts much faster than values that all start alike.
     return (
-        messages.groupBy(F.xxhash64("msg_value"), "msg_value")
+        messages.groupBy(*hash_first("msg_value"))
         .agg(F.min(F.struct("msg_time", *ADDRESS)).alias("first"))
         .select("msg_value", "first.*")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import hash_first
 from landfall.functions.json_text import distinct_entries
 from landfall.functions.routing import DELETE, INSERT, ROW_CHANGES, UPDATE
 from landfall.functions.times import from_millis
@@ -104,7 +105,7 @@ def lost_changes(envelopes: DataFrame) -> DataFrame:
     names = (F.regexp_extract("key", _RECORD_KEY, n).alias(it) for n, it in enumerate(ROW_KEY, 1))
     return (
         envelopes.withColumn("key", F.explode(record_keys))
-        .groupBy(F.xxhash64("key"), "key")
+        .groupBy(*hash_first("key"))
         .agg(
             F.max(F.when(~well_formed, record)).alias("lost"),
             from_millis(F.max("commit_ms")).alias("last_commit_at"),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from landfall.functions.columns import hash_first
 from landfall.functions.json_text import json_members
 from landfall.functions.routing import DELETE, INSERT, UPDATE
 from landfall.functions.table_columns import fill_columns
@@ -116,19 +117,19 @@ def rewind(table: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def net_changes(changes: DataFrame) -> DataFrame:
-    """Fold the changes of each source row, given with their ``row_json``, into one.
+    """Fold the changes of each source row, given with ``row_json`` and all ``fields``, into one.
 
     A row that was inserted and then deleted leaves nothing. ``row_json`` holds each field with the
     value last given for it.
     """
     # Of changes with the same fields, only the last can supply a value. That leaves a hot row with
     # a handful of shapes for the window below.
-    shapes = changes.groupBy(*ROW_KEY, F.sort_array(F.json_object_keys("row_json"))).agg(
+    shapes = changes.groupBy(*hash_first(*ROW_KEY), F.sort_array(F.map_keys("fields"))).agg(
         F.count("*").alias("change_count"),
         F.min(F.struct(*COMMIT_ORDER, "change_type")).alias("first"),
         F.max(F.struct(*COMMIT_ORDER, "change_type", VERSION, "row_json")).alias("last"),
     )
-    same_row = Window.partitionBy(*ROW_KEY).orderBy("last")
+    same_row = Window.partitionBy("_hash", *ROW_KEY).orderBy("last")
     whole_row = same_row.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     was_inserted = F.min("first").over(whole_row)["change_type"] == INSERT
     is_deleted = F.last("last.change_type").over(whole_row) == DELETE
@@ -138,6 +139,7 @@ def net_changes(changes: DataFrame) -> DataFrame:
         .otherwise(UPDATE)
     )
     ranked = shapes.select(
+        "_hash",
         *ROW_KEY,
         net_type.alias("net_type"),
         F.sum("change_count").over(whole_row).alias("change_count"),
@@ -151,7 +153,7 @@ def net_changes(changes: DataFrame) -> DataFrame:
 
 def _overlay(shapes: DataFrame) -> DataFrame:
     """Lay the JSON objects of each source row over each other, in the order of ``recency``."""
-    summary = [*ROW_KEY, "net_type", "change_count", VERSION]
+    summary = ["_hash", *ROW_KEY, "net_type", "change_count", VERSION]
     row_json = F.col("row_json")
     inside_braces = F.substr(row_json, F.lit(2), F.length(row_json) - 2)
     uncut = F.array(F.struct(F.lit("").alias("field_name"), inside_braces.alias("member")))
@@ -163,6 +165,7 @@ def _overlay(shapes: DataFrame) -> DataFrame:
         .agg(F.max_by("member", "recency").alias("member"))
         .groupBy(*summary)
         .agg(F.concat(F.lit("{"), joined, F.lit("}")).alias("row_json"))
+        .drop("_hash")
     )
 
 

@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import quoted
+from landfall.functions.columns import hash_first, quoted
 from landfall.functions.routing import DELETE
 from landfall.functions.typed_text import to_text
+from landfall.operators.screening import without_keys
 from landfall.runtime import materialize
 
 # The fields that identify a source row and tell its version.
@@ -46,8 +47,9 @@ def _one_per_key(
     totals: Sequence[Column],
 ) -> DataFrame:
     others = [quoted(name) for name in rows.columns if name not in (*keys, *order)]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*order, *others)).alias("_row"), *totals)
-    total_names = picked.columns[len(keys) + 1 :]
+    row = pick(F.struct(*order, *others)).alias("_row")
+    picked = rows.groupBy(*hash_first(*keys)).agg(row, *totals)
+    total_names = picked.drop("_hash", *keys, "_row").columns
     return picked.select("*", "_row.*").select(*map(quoted, rows.columns), *total_names)
 
 
@@ -57,7 +59,12 @@ def untouched_rows(stored: DataFrame, winners: DataFrame, key: str = KEY) -> Dat
     Here and below, ``winners`` holds one row per key and should be a written table, as
     :func:`landfall.runtime.materialize` gives.
     """
-    return stored.join(winners.select(key), key, "left_anti").select(*map(quoted, stored.columns))
+    return without_keys(stored, winners, key)
+
+
+def _matched_keys(stored: DataFrame, winners: DataFrame, key: str) -> DataFrame:
+    # Where the winners can be broadcast, Spark joins first and shuffles only the keys that match.
+    return stored.select(key).distinct().join(winners, key, "left_semi")
 
 
 def upsert(stored: DataFrame, winners: DataFrame, key: str = KEY) -> DataFrame:
@@ -73,7 +80,7 @@ def apply_changes(stored: DataFrame, winners: DataFrame, key: str = KEY) -> Data
 
 def preview_upsert(stored: DataFrame, winners: DataFrame, key: str = KEY) -> DataFrame:
     """Give the result of :func:`upsert` with each row's ``outcome``: kept, replaced or inserted."""
-    known = stored.select(key).distinct().withColumn("outcome", F.lit("replaced"))
+    known = _matched_keys(stored, winners, key).withColumn("outcome", F.lit("replaced"))
     arriving = winners.join(known, key, "left").fillna({"outcome": "inserted"})
     kept = untouched_rows(stored, winners, key).withColumn("outcome", F.lit("kept"))
     return kept.unionByName(arriving)
@@ -89,7 +96,7 @@ def pair_up(stored: DataFrame, winners: DataFrame, how: str, key: str = KEY) ->
     new = winners.select(key, F.struct("*").alias("new"))
     if how != "full":
         return old.join(new, key, how)
-    unmatched = new.join(stored.select(key).distinct(), key, "left_anti")
+    unmatched = new.join(_matched_keys(stored, winners, key), key, "left_anti")
     return old.join(new, key, "left").unionByName(unmatched, allowMissingColumns=True)
 
 

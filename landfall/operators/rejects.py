@@ -14,8 +14,8 @@ UNREADABLE = "unreadable"
 def all_elements(messages: DataFrame) -> DataFrame:
     """Decode messages into one row per element of ``data``, and one per message that has none.
 
-    ``defect`` is null for a change row, whose text is in ``row_json``. ``content`` holds the JSON
-    of the element, or the bytes of the whole message where ``row_pos`` is null.
+    ``row_json`` holds the JSON of the element, and ``defect`` is null if that is a change row.
+    Where ``row_pos`` is null, ``whole_message`` holds the message's bytes.
     """
     has_elements = F.coalesce(F.array_size("data"), F.lit(0)) > 0
     data_text = F.from_json(F.col("msg_value").cast("string"), "data string")["data"]
@@ -28,32 +28,34 @@ def all_elements(messages: DataFrame) -> DataFrame:
     element_defect = F.when(element.isNull(), "null_row").when(~is_object(element), "bad_row")
     return (
         decode_as_json(messages)
-        .withColumns(
-            {"defect": message_defect, "content": F.when(~has_elements, F.col("msg_value"))}
-        )
+        .withColumn("defect", message_defect)
+        .withColumn("whole_message", F.when(~has_elements, F.col("msg_value")))
         .select("*", F.posexplode_outer("data").alias("row_pos", "row_json"))
-        .withColumns(
-            {
-                "defect": F.coalesce("defect", element_defect),
-                "content": F.coalesce("content", element.cast("binary")),
-            }
-        )
+        .withColumn("defect", F.coalesce("defect", element_defect))
         .drop("msg_value", "data")
     )
 
 
-def element_lines() -> list[Column]:
-    """Select ``stage_key`` and ``line_text`` for the rows of :func:`all_elements`.
+def as_lines(elements: DataFrame) -> DataFrame:
+    """Add the ``line_text`` under which each row of :func:`all_elements` is staged.
 
-    A change row is its own line. Anything else becomes a JSON line that tells its address, its
-    defect and, in Base64, its bytes.
+    A change row is its own line. Anything else moves to the key ``unreadable``, as a JSON line that
+    tells its address, its defect and, in Base64, its bytes. So does a row whose key no folder could
+    be named after, with the defect ``bad_name``; it would otherwise fail its batch for ever.
     """
+    bad_name = F.when(~routing.can_name_folder(F.col("stage_key")), "bad_name")
     is_row = F.col("defect").isNull()
-    report = F.struct(*ROW_ADDRESS, "defect", "content")
-    return [
-        F.when(is_row, F.col("stage_key")).otherwise(UNREADABLE).alias("stage_key"),
-        F.when(is_row, F.col("row_json")).otherwise(F.to_json(report)).alias("line_text"),
-    ]
+    report = F.struct(*ROW_ADDRESS, "stage_key", "defect", _content())
+    return elements.withColumn("defect", F.coalesce("defect", bad_name)).withColumns(
+        {
+            "stage_key": F.when(is_row, F.col("stage_key")).otherwise(UNREADABLE),
+            "line_text": F.when(is_row, F.col("row_json")).otherwise(F.to_json(report)),
+        }
+    )
+
+
+def _content() -> Column:
+    return F.coalesce("whole_message", F.col("row_json").cast("binary")).alias("content")
 
 
 def find_rejects(messages: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def find_rejects(messages: DataFrame) -> DataFrame:
     )
     return (
         all_elements(messages)
-        .select(*ROW_ADDRESS, reason.alias("reason"), "msg_time", "stage_key", "content")
+        .select(*ROW_ADDRESS, reason.alias("reason"), "msg_time", "stage_key", _content())
         .where(F.col("reason").isNotNull())
     )
 

@@ -20,6 +20,8 @@ from landfall.operators.offsets import pack_offsets
 _HALF_TRUST_COUNT = 200
 # Counts vary by chance (variance equal to the mean) and by about this share on top.
 _RELATIVE_NOISE = 0.1
+# A median of no messages does not make one message impossible.
+_MIN_EXPECTED = 1.0
 # Beyond being unlikely, a flood must be this many times the usual count, and a stall as many less.
 _MIN_RATIO = 2.5
 _MIN_MASS_ROWS = 100
@@ -118,10 +120,18 @@ def _rows_of(change_type: str) -> str:
     return f"{change_type.lower()}_rows"
 
 
+def _deviation(observed: Column, expected: Column) -> Column:
+    """Give a count's signed Poisson deviance, which reads like a z-score even for small counts."""
+    mean = F.greatest(expected, F.lit(_MIN_EXPECTED))
+    deviance = 2 * (F.coalesce(observed * F.log(observed / mean), F.lit(0)) - (observed - mean))
+    return F.signum(observed - mean) * F.sqrt(F.abs(deviance) / (1 + _RELATIVE_NOISE**2 * mean))
+
+
 def flag_hours(mix: DataFrame, threshold: float) -> DataFrame:
     """Flag the hours of :func:`hourly_mix` that lie ``threshold`` deviations from the usual.
 
-    A ``stall`` or ``flood`` has far fewer or more messages than that hour usually has. A
+    A ``stall`` or ``flood`` has far fewer or more messages than that hour usually has. Silent hours
+    in a row are judged together, so that the stall of a quiet table shows too. A
     ``mass_insert``, ``mass_update`` or ``mass_delete`` has far more rows of that type than so many
     messages usually carry. A ``delayed`` hour's messages mostly took far longer than usual. Hours
     outside a table's first message and the feed's last are not judged.
@@ -133,16 +143,14 @@ def flag_hours(mix: DataFrame, threshold: float) -> DataFrame:
     hours = (
         fill_quiet_hours(mix, TABLE, feed_end.cast("date"))
         .fillna(0, counts)
+        .withColumn("active_hours", F.count_if(messages > 0).over(same_table.orderBy("hour_start")))
         .withColumn("is_judged", F.col("hour_start").between(first_hour, feed_end))
         .where("is_judged")
     )
     usual = F.col("forecast")
 
-    def deviation(observed: Column, expected: Column) -> Column:
-        return (observed - expected) / F.sqrt(1 + expected + (_RELATIVE_NOISE * expected) ** 2)
-
     def is_far_above(observed: Column, expected: Column) -> Column:
-        return (deviation(observed, expected) > threshold) & (observed > _MIN_RATIO * expected)
+        return (_deviation(observed, expected) > threshold) & (observed > _MIN_RATIO * expected)
 
     def is_mass(change_type: str) -> Column:
         rows = F.col(_rows_of(change_type))
@@ -152,7 +160,8 @@ def flag_hours(mix: DataFrame, threshold: float) -> DataFrame:
     usual_delay = F.median("median_delay_ms").over(same_table)
     late_from = F.greatest(_LATE_FACTOR * usual_delay, usual_delay + _MIN_LATE_MS)
     is_whole_hour = (F.col("hour_start") > first_hour) & (F.col("hour_start") < feed_end)
-    is_far_below = (deviation(messages, usual) < -threshold) & (messages * _MIN_RATIO < usual)
+    in_spell = F.sum(usual).over(Window.partitionBy(*TABLE, "active_hours", messages == 0))
+    is_far_below = (_deviation(messages, in_spell) < -threshold) & (messages * _MIN_RATIO < usual)
     tests = {
         "stall": is_far_below & is_whole_hour,
         "flood": is_far_above(messages, usual),
@@ -169,7 +178,7 @@ def flag_hours(mix: DataFrame, threshold: float) -> DataFrame:
             *counts,
             "median_delay_ms",
             usual.alias("usual_messages"),
-            deviation(messages, usual).alias("deviation"),
+            _deviation(messages, usual).alias("deviation"),
         )
         .where(F.col("findings") != "")
     )

@@ -16,14 +16,7 @@ from landfall.functions.typed_text import from_text, is_decimal
 from landfall.operators.envelopes import TABLE
 from landfall.runtime import materialize
 
-# The declared types, narrowest first, with the kinds of value that each can hold.
-_HOLDS = {
-    "int": ["int"],
-    "bigint": ["int", "bigint"],
-    "decimal": ["int", "bigint", "decimal"],
-    "datetime": ["datetime"],
-}
-_INT_RANGE = (-(2**31), 2**31 - 1)
+_PROPOSED_TYPES = ("bigint", "decimal", "datetime")
 
 
 def infer_fields(lines: DataFrame) -> DataFrame:
@@ -55,22 +48,16 @@ def infer_fields(lines: DataFrame) -> DataFrame:
 def propose_types(inserts: DataFrame, min_percent: int) -> DataFrame:
     """Propose a declaration for every field of each table, from its values in inserted rows.
 
-    ``col_type`` is the narrowest type that ``min_percent`` of the non-null values fit, and
-    ``misfit_count`` counts the others. A field that every row fills ``is_required``.
+    ``col_type`` is the first of bigint, decimal, datetime and varchar that ``min_percent`` of the
+    non-null values fit, and ``misfit_count`` counts the others. Whole numbers get bigint however
+    small they are so far. A field that every row fills ``is_required``.
     """
     value = F.col("value")
-    kind = F.when(
-        is_decimal(value),
-        F.when(value.contains("."), "decimal")
-        .when(value.try_cast("bigint").between(*_INT_RANGE), "int")
-        .when(value.try_cast("bigint").isNotNull(), "bigint")
-        .otherwise("decimal"),
-    ).when(from_text(value, TimestampNTZType()).isNotNull(), "datetime")
     fields = _per_field(
-        _entries(inserts, "fields").withColumn("kind", kind),
+        _entries(inserts, "fields"),
         F.count(value).alias("filled_count"),
         F.max(F.length(value)).alias("longest"),
-        *(F.count_if(F.col("kind").isin(*kinds)).alias(name) for name, kinds in _HOLDS.items()),
+        *(F.count_if(_fits(value, F.lit(name))).alias(name) for name in _PROPOSED_TYPES),
     )
     filled = F.col("filled_count")
 
@@ -78,7 +65,7 @@ def propose_types(inserts: DataFrame, min_percent: int) -> DataFrame:
         chosen = F.struct(F.lit(name).alias("col_type"), (filled - fitting).alias("misfit_count"))
         return F.when((fitting > 0) & (100 * fitting >= min_percent * filled), chosen)
 
-    typed = F.coalesce(*(proposal(name, F.col(name)) for name in _HOLDS))
+    typed = F.coalesce(*(proposal(name, F.col(name)) for name in _PROPOSED_TYPES))
     return fields.select(
         *TABLE,
         "col_name",

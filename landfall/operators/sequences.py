@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import hash_first
 from landfall.runtime import checkpoint
 
 _SLICE = "_slice"
@@ -67,7 +68,7 @@ class Walk:
         """Add each aggregate over all earlier rows of the same key; null if there are none."""
         rows = self.rows.withColumns({name: it.value for name, it in aggregates.items()})
         earlier_rows = (
-            Window.partitionBy(*self.keys, _SLICE)
+            Window.partitionBy(*hash_first(*self.keys, _SLICE))
             .orderBy(_IS_ROW, *self.order)
             .rowsBetween(Window.unboundedPreceding, -1)
         )

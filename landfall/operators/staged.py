@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from landfall.functions.columns import with_column_once
+from landfall.functions.columns import hash_first, with_column_once
 from landfall.functions.json_text import is_one_object, parse_exactly
 from landfall.functions.routing import (
     DELETE,
@@ -119,7 +119,7 @@ def merge_readiness(rows: DataFrame) -> DataFrame:
     An id is tied if different lines share its greatest updatetime.
     """
     digest = F.sha2("line_text", 256)
-    versions = rows.groupBy("stage_key", KEY, VERSION).agg(
+    versions = rows.groupBy(*hash_first("stage_key", KEY, VERSION)).agg(
         F.count("*").alias("row_count"), (F.min(digest) != F.max(digest)).alias("is_tied")
     )
 

@@ -17,7 +17,7 @@ from landfall.operators.envelopes import (
     first_sends,
     json_rows,
     keyed,
-    with_key,
+    with_fields,
 )
 from landfall.operators.feed_audit import changed_fields
 from landfall.operators.merge import KEY, VERSION, export_as_text
@@ -89,7 +89,8 @@ def rewind_goods_export(
 
 def compact_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one net change per source row, so that a new consumer has far less to replay."""
-    changes = keyed(with_key(json_rows(first_sends(read_table(spark, data_dir, MESSAGES)))))
+    rows = with_fields(json_rows(first_sends(read_table(spark, data_dir, MESSAGES))))
+    changes = keyed(rows.select("*", field(KEY), field(VERSION)))
     table = VersionedTable(output_folder(spark, out_dir) / "compacted_log")
     return table.write(history.net_changes(changes))
 

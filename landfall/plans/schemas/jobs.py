@@ -103,8 +103,10 @@ def replay_schema_statements(
 
     live = mirror.live_rows(materialize(mirror.mirror_state(messages, keep_keyless=True)))
     destination = F.concat(F.lit(TABLE_PREFIX), F.concat_ws(".", *TABLE)).alias("destination")
-    replayed = statements.edit_rows(with_fields(live), edits).select(*TABLE, "fields", destination)
+    replayed = statements.edit_rows(with_fields(live), edits).select(
+        *TABLE, "fields", F.col("committed_at").alias("_committed_at"), destination
+    )
     rows = materialize(replayed, partition_by=["destination"])
-    warehouse = Warehouse(out / f"warehouse-{catalog.newest()}")
-    warehouse.append(rows.select("destination", F.to_json("fields").alias("row_json")))
+    as_json = rows.select("destination", "_committed_at", F.to_json("fields").alias("row_json"))
+    Warehouse(out / f"warehouse-{catalog.newest()}").append(as_json)
     return statements.describe_replay(declared, edited, rows)

@@ -6,7 +6,6 @@ WITH inserts AS MATERIALIZED (
     FROM inserts, json_each(row_json) f
 ), counted AS (
     SELECT db_name, tbl_name, col_name, row_count, count(text) AS filled, max(length(text))::INT AS longest,
-           count(try_cast(text AS INT)) FILTER (regexp_full_match(text, '-?[0-9]+')) AS ints,
            count(try_cast(text AS BIGINT)) FILTER (regexp_full_match(text, '-?[0-9]+')) AS bigints,
            count(*) FILTER (regexp_full_match(text, '-?[0-9]+(\.[0-9]+)?')) AS decimals,
            count(try_cast(text AS TIMESTAMP)) FILTER (
@@ -16,8 +15,7 @@ WITH inserts AS MATERIALIZED (
            greatest(1, 95 * count(text)) AS needed
     FROM cells GROUP BY db_name, tbl_name, col_name, row_count
 ), proposed AS (
-    SELECT *, CASE WHEN 100 * ints >= needed THEN {'name': 'int', 'fitting': ints}
-                   WHEN 100 * bigints >= needed THEN {'name': 'bigint', 'fitting': bigints}
+    SELECT *, CASE WHEN 100 * bigints >= needed THEN {'name': 'bigint', 'fitting': bigints}
                    WHEN 100 * decimals >= needed THEN {'name': 'decimal', 'fitting': decimals}
                    WHEN 100 * times >= needed THEN {'name': 'datetime', 'fitting': times}
                    ELSE {'name': 'varchar', 'fitting': filled} END AS chosen

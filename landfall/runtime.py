@@ -82,6 +82,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return the size by which Spark plans joins, without running a job. It rests on file sizes."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """Give an empty table. Unlike ``createDataFrame``, this starts no Python workers."""
     columns = StructType.fromDDL(schema)

@@ -1,13 +1,14 @@
-"""The offset ledger: where each batch of a job started and ended."""
+"""The offset ledger: where each batch of a job started and ended, and how much it read."""
 
 import json
 import logging
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.positions import CURRENT, EARLIEST, HISTORY
+from landfall.functions.positions import CURRENT, EARLIEST, HISTORY, partition_offsets
 from landfall.location import Location
 from landfall.runtime import collect_metadata
 
@@ -16,17 +17,16 @@ log = logging.getLogger(__name__)
 _ENTRY_PREFIX = "entry-"
 _ENTRY_SCHEMA = (
     "entry_id bigint, job_name string, start_offset string, end_offset string, "
-    "logged_at timestamp_ntz"
+    "logged_at timestamp_ntz, message_counts string"
 )
 
 
-def advance(position: str, offsets: DataFrame) -> str:
-    """Move a position up to the ``next_offset`` of each ``topic`` and ``msg_partition`` given."""
+def advance(position: str, offsets: Iterable[tuple[str, int, int]]) -> str:
+    """Move a position up to some offsets, each given as topic, partition and next offset."""
     topics = _parse(position)
-    for row in collect_metadata(offsets, "topic partitions"):
-        partitions = topics.setdefault(row.topic, {})
-        partition = str(row.msg_partition)
-        partitions[partition] = max(row.next_offset, partitions.get(partition, row.next_offset))
+    for topic, partition, offset in offsets:
+        partitions = topics.setdefault(topic, {})
+        partitions[str(partition)] = max(offset, partitions.get(str(partition), offset))
     return _to_text(topics)
 
 
@@ -59,7 +59,7 @@ class OffsetLedger:
     def start(self, position: str = EARLIEST) -> None:
         """Write the first entry, unless the ledger has one."""
         position = _to_text(_parse(position))
-        if self.folder.last_child(_ENTRY_PREFIX) is None:
+        if not self._entry(0).exists():
             self._write(0, position, position)
 
     def position(self) -> str:
@@ -70,9 +70,13 @@ class OffsetLedger:
         """Return where the ledger started."""
         return json.loads(self._entry(0).read_text())["start_offset"]
 
+    def next_number(self) -> int:
+        """Return the number that the next entry, and so the next batch, is going to get."""
+        return self._current()["entry_id"] + 1
+
     def has_recorded(self, batch_name: str) -> bool:
         """Tell whether the current entry is that of this batch."""
-        return self._current()["batch_name"] == batch_name
+        return self._current().get("batch_name") == batch_name
 
     def begin(self, batch_name: str) -> int:
         """Reserve the next entry for a batch, and return its number.
@@ -80,7 +84,7 @@ class OffsetLedger:
         Fails if another batch, under a checkpoint since lost, has begun to write under that number:
         its rows would stand in for this batch's.
         """
-        number = self._current()["entry_id"] + 1
+        number = self.next_number()
         reservation = self.folder / f"_begun-{number:012}"
         if reservation.write_once(batch_name) != batch_name:
             raise RuntimeError(
@@ -91,11 +95,17 @@ class OffsetLedger:
 
     def record(self, messages: DataFrame, batch_name: str) -> None:
         """Add the entry of a batch of messages. A repeated batch adds none."""
-        if not self.has_recorded(batch_name):
-            reached = messages.groupBy("topic", "msg_partition").agg(
-                (F.max("msg_offset") + 1).alias("next_offset")
-            )
-            self._append(advance(self.position(), reached), batch_name)
+        if self.has_recorded(batch_name):
+            return
+        read = messages.groupBy("topic", "msg_partition").agg(F.max("msg_offset"), F.count("*"))
+        partitions = collect_metadata(read, "topic partitions")
+        ends = [(topic, partition, last + 1) for topic, partition, last, _ in partitions]
+        counts = [(topic, partition, count) for topic, partition, _, count in partitions]
+        self._append(
+            advance(self.position(), ends),
+            batch_name=batch_name,
+            message_counts=advance(EARLIEST, counts),
+        )
 
     def record_idle(self) -> None:
         """Add an entry that ends where it starts: the job found nothing more to read."""
@@ -106,32 +116,42 @@ class OffsetLedger:
         newest = self._current()["entry_id"]
         status = F.when(F.col("entry_id") == newest, CURRENT).otherwise(HISTORY).alias("status")
         return (
-            self.folder.spark.read.json(self.folder.path, _ENTRY_SCHEMA, mode="FAILFAST")
+            self._entries()
             .where(F.col("entry_id") <= newest)
             .select("entry_id", "job_name", "start_offset", "end_offset", status, "logged_at")
         )
 
+    def read_counts(self) -> DataFrame:
+        """Read the ``message_count`` of each ``entry_id``, ``topic`` and ``msg_partition``."""
+        # The counts are stored in the form of a position.
+        counts = F.inline(partition_offsets(F.col("message_counts")))
+        names = ["topic", "msg_partition", "message_count"]
+        return self._entries().select("entry_id", counts.alias(*names))
+
+    def _entries(self) -> DataFrame:
+        return self.folder.spark.read.json(self.folder.path, _ENTRY_SCHEMA, mode="FAILFAST")
+
     def _entry(self, entry_id: int) -> Location:
         return self.folder / f"{_ENTRY_PREFIX}{entry_id:012}.json"
 
     def _current(self) -> dict:
-        newest = self.folder.last_child(_ENTRY_PREFIX)
-        if newest is None:
+        names = self.folder.children(_ENTRY_PREFIX)
+        if not names:
             raise FileNotFoundError(f"no ledger has been started in {self.folder.path}")
-        return json.loads(newest.read_text())
+        return json.loads((self.folder / names[-1]).read_text())
 
-    def _append(self, end: str, batch_name: str | None = None) -> None:
+    def _append(self, end: str, **details: str) -> None:
         current = self._current()
-        self._write(current["entry_id"] + 1, current["end_offset"], end, batch_name)
+        self._write(current["entry_id"] + 1, current["end_offset"], end, **details)
 
-    def _write(self, entry_id: int, start: str, end: str, batch_name: str | None = None) -> None:
+    def _write(self, entry_id: int, start: str, end: str, **details: str) -> None:
         entry = {
             "entry_id": entry_id,
             "job_name": self.job_name,
             "start_offset": start,
             "end_offset": end,
             "logged_at": datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%S"),
-            "batch_name": batch_name,
+            **details,
         }
         self._entry(entry_id).write_once(json.dumps(entry) + "\n")
         log.info("%s entry %d: from %s to %s", self.job_name, entry_id, start, end)

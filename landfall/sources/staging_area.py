@@ -74,6 +74,8 @@ def _modified_ms() -> Column:
 def _key_folder_pattern(area: Location) -> Location | None:
     key_folders = f"{FOLDER_PREFIX}*"
     for pattern in (area / key_folders, area / f"{BATCH}=*" / key_folders):
-        if (pattern / f"[^_.]*{FILE_SUFFIX}").has_matches():
+        # This stops at the first staged file, and leaves the full listing to the executors.
+        names = (name for folder in pattern.matches() for name in folder.children())
+        if any(name.endswith(FILE_SUFFIX) and not name.startswith(("_", ".")) for name in names):
             return area if (area / _SINK_MANIFEST).exists() else pattern
     return None

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from landfall.batch.landing import Landing
 from landfall.functions.routing import TABLE_PREFIX
 from landfall.location import Location
-from landfall.operators.envelopes import TABLE, change_rows
+from landfall.operators.envelopes import change_rows
 from landfall.operators.merge import KEY, VERSION
 from landfall.operators.offsets import before_position, from_position
-from landfall.operators.rejects import UNREADABLE, all_elements, element_lines
+from landfall.operators.rejects import UNREADABLE, all_elements, as_lines
 from landfall.operators.table_audit import balance
 from landfall.sinks.catalog import Publisher
 from landfall.sinks.ledger import OffsetLedger
@@ -41,8 +41,7 @@ class StreamLanding:
 
     def land_batch(self, messages: DataFrame, batch: int) -> None:
         """Land one batch. Doing so again completes what is missing and doubles nothing."""
-        lines = all_elements(messages).select(*TABLE, "change_type", "defect", *element_lines())
-        self.landing.land(lines, F.col("defect").isNull(), batch)
+        self.landing.land(as_lines(all_elements(messages)), F.col("defect").isNull(), batch)
 
     def read_rows(self) -> DataFrame:
         """Read back where every change row went, with its id and updatetime."""

@@ -11,7 +11,7 @@ from landfall.functions.table_columns import fill_columns, widen
 from landfall.location import Location
 from landfall.operators.envelopes import ARRIVAL_ORDER
 from landfall.operators.merge import KEY, VERSION, as_text, last_per_key, upsert
-from landfall.operators.rejects import all_elements, element_lines
+from landfall.operators.rejects import all_elements, as_lines
 from landfall.runtime import cached, materialize, run_concurrently
 from landfall.sinks.catalog import register_version
 from landfall.sinks.error_area import ErrorArea
@@ -83,11 +83,12 @@ class StreamMerging:
             & routing.is_one_of(self.sources)
             & (routing.action(merge_updates=True) != routing.QUARANTINE)
         )
-        elements = all_elements(messages).select(
+        elements = as_lines(all_elements(messages)).select(
             routing.target_table(self.prefix).alias("destination"),
             F.json_tuple(F.when(is_wanted, F.col("row_json")), KEY, VERSION).alias(KEY, VERSION),
             *ARRIVAL_ORDER,
-            *element_lines(),
+            "stage_key",
+            "line_text",
         )
         applies = F.col(KEY).isNotNull()
         with cached(elements):

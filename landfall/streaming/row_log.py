@@ -8,21 +8,18 @@ from landfall.location import Location
 from landfall.operators.envelopes import ROW_ADDRESS, json_rows, with_key
 from landfall.operators.merge import KEY
 from landfall.operators.offsets import PARTITION, resume_offsets
-from landfall.runtime import no_rows
+from landfall.runtime import collect_metadata
 from landfall.sinks.ledger import OffsetLedger, advance
 from landfall.sinks.tables import BATCH, BatchTable
 from landfall.streaming.runner import CHECKPOINT, DRAIN, HOURLY, Pace, run_with_ledger
 
-_TALLY_SCHEMA = "topic string, msg_partition int, message_count bigint, row_count bigint"
-
 
 class RowLog:
-    """Stages every change row exactly once, and keeps a receipt of the messages of each batch."""
+    """Stages every change row exactly once, and records each batch in a ledger."""
 
     def __init__(self, folder: Location):
         self.folder = folder
         self.rows = BatchTable(folder / "rows")
-        self.receipts = BatchTable(folder / "receipts")
         self.ledger = OffsetLedger(folder / "ledger")
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
@@ -32,34 +29,33 @@ class RowLog:
 
     def drain(self, messages: DataFrame) -> DataFrame:
         """Stage what is new since the last run, stop, and give this run's :meth:`tally`."""
-        first_batch = self.receipts.next_number()
+        self.ledger.start()
+        first_batch = self.ledger.next_number()
         self.run(messages, DRAIN)
         return self.tally(first_batch)
 
     def resume(self, messages: DataFrame, former_ledger: DataFrame, pace: Pace = HOURLY) -> None:
         """Take over from jobs whose checkpoints are lost, at their ledger's current offsets."""
-        self.ledger.start(advance(EARLIEST, resume_offsets(former_ledger)))
+        offsets = collect_metadata(resume_offsets(former_ledger), "topic partitions")
+        self.ledger.start(advance(EARLIEST, offsets))
         self.run(messages, pace)
 
     def stage_batch(self, messages: DataFrame, batch: int) -> None:
         """Stage one batch. Doing so again changes nothing."""
         rows = with_key(json_rows(messages))
         self.rows.append(rows.select(*ROW_ADDRESS, "stage_key", KEY, "row_json"), batch)
-        receipt = messages.groupBy(*PARTITION).agg(F.count("*").alias("message_count"))
-        self.receipts.append(receipt, batch)
 
     def tally(self, first_batch: int = 0) -> DataFrame:
         """Count per partition the messages read and the rows staged from a batch until now."""
-        if not self.receipts.numbers():
-            return no_rows(self.folder.spark, _TALLY_SCHEMA)
-        is_counted = F.col(BATCH).between(first_batch, self.receipts.newest())
-        rows = self.rows.read(with_batch=True).select(*PARTITION, BATCH, "row_pos")
+        read = self.ledger.read_counts().withColumnRenamed("entry_id", BATCH)
+        counts = read.withColumn("row_count", F.lit(0))
+        if self.rows.numbers():
+            staged = self.rows.read(with_batch=True).select(*PARTITION, BATCH)
+            counts = counts.unionByName(
+                staged.withColumn("row_count", F.lit(1)), allowMissingColumns=True
+            )
         return (
-            self.receipts.read(with_batch=True)
-            .unionByName(rows, allowMissingColumns=True)
-            .where(is_counted)
+            counts.where(F.col(BATCH).between(first_batch, self.ledger.next_number() - 1))
             .groupBy(*PARTITION)
-            .agg(
-                F.sum("message_count").alias("message_count"), F.count("row_pos").alias("row_count")
-            )
+            .agg(*(F.sum(name).alias(name) for name in ("message_count", "row_count")))
         )

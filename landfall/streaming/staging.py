@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.location import Location
-from landfall.operators.envelopes import json_rows
+from landfall.operators.rejects import all_elements, as_lines
 from landfall.runtime import shared_folder
 from landfall.streaming.runner import HOURLY, Pace, run
 
@@ -12,7 +12,8 @@ DEBUG_PACE = Pace(interval="10 seconds")
 
 
 def _keyed_lines(messages: DataFrame) -> DataFrame:
-    return json_rows(messages).select(F.col("stage_key").alias("key"), "row_json")
+    lines = as_lines(all_elements(messages).where(F.col("defect").isNull()))
+    return lines.select(F.col("stage_key").alias("key"), "line_text")
 
 
 def stage_stream(

@@ -66,7 +66,7 @@ def test_statements_apply_in_commit_order_however_they_arrive(spark, folder, tmp
     report = replay_schema_statements(spark, data_dir, out_dir=folder.path)
 
     table = Warehouse(folder / "warehouse-0").table("ods_shop.t").read()
-    assert set(table.columns) == {"id", "remark", "code", "stray"}
+    assert set(table.columns) == {"id", "remark", "code", "stray", "_committed_at"}
     assert rows_of(table, "id", "remark", "code") == Counter([("1", "a", "0"), ("2", "b", None)])
     catalog = VersionedTable(folder / "source_columns").read()
     assert rows_of(catalog, "col_no", "col_name", "col_type") == Counter(
