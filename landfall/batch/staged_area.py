@@ -10,6 +10,7 @@ from landfall.functions import routing
 from landfall.location import Location
 from landfall.operators.merge import KEY
 from landfall.operators.staged import holds_row
+from landfall.runtime import broadcast_if_small
 from landfall.sinks.tables import BATCH, BatchTable, follow_numbering
 from landfall.sources.staging_area import list_staged_files, read_staging_area
 
@@ -62,7 +63,8 @@ class AreaLanding:
         own = self.claims.read([number])
         # The filter on the files' times spares opening those that were retired long ago.
         oldest = own.agg(F.min("modified_ms")).first()[0]
-        return lines.where(F.col("modified_ms") >= F.lit(oldest)).join(own, _FILE, "left_semi")
+        recent = lines.where(F.col("modified_ms") >= F.lit(oldest))
+        return recent.join(broadcast_if_small(own), _FILE, "left_semi")
 
     def _count_arrivals(self, number: int) -> DataFrame:
         dir_name = F.concat(F.lit(routing.FOLDER_PREFIX), "stage_key").alias("dir_name")

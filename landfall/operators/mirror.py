@@ -19,7 +19,7 @@ from landfall.operators.envelopes import (
     with_key,
 )
 from landfall.operators.merge import KEY, VERSION, last_per_key
-from landfall.runtime import materialize
+from landfall.runtime import broadcast_if_small, materialize
 
 
 def mirror_state(messages: DataFrame, keep_keyless: bool = False) -> DataFrame:
@@ -51,7 +51,7 @@ def live_rows(state: DataFrame) -> DataFrame:
     truncates = state.where(F.col(KEY).isNull()).select(*TABLE, commit_ms.alias("truncated_ms"))
     return (
         state.where(F.col(KEY).isNotNull() & (F.col("change_type") != DELETE))
-        .join(materialize(truncates), list(TABLE), "left")
+        .join(broadcast_if_small(materialize(truncates)), list(TABLE), "left")
         .where(F.coalesce(commit_ms > F.col("truncated_ms"), F.lit(True)))
         .select(*ROW_KEY, VERSION, from_millis(commit_ms).alias("committed_at"), "row_json")
     )

@@ -9,7 +9,7 @@ from landfall.functions.positions import CURRENT, EARLIEST, partition_offsets
 from landfall.functions.times import from_millis
 from landfall.operators.envelopes import ADDRESS, TABLE, row_count
 from landfall.operators.sequences import Walk, latest, total
-from landfall.runtime import materialize
+from landfall.runtime import broadcast_if_small, materialize
 
 PARTITION = ("topic", "msg_partition")
 
@@ -138,7 +138,7 @@ def pack_offsets(messages: DataFrame, by: Sequence[str] = (), *totals: Column) -
 
 def mark_pending(messages: DataFrame, ledger: DataFrame) -> DataFrame:
     """Add each message's ``next_offset`` from the ledger, and whether it ``is_pending``."""
-    starts = materialize(resume_offsets(ledger))
+    starts = broadcast_if_small(materialize(resume_offsets(ledger)))
     return messages.join(starts, list(PARTITION), "left").withColumn("is_pending", _is_pending())
 
 

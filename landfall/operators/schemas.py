@@ -14,7 +14,7 @@ from landfall.functions.json_text import distinct_entries, field_kinds
 from landfall.functions.routing import INSERT
 from landfall.functions.typed_text import from_text, is_decimal
 from landfall.operators.envelopes import TABLE
-from landfall.runtime import materialize
+from landfall.runtime import broadcast_if_small, materialize
 
 _PROPOSED_TYPES = ("bigint", "decimal", "datetime")
 
@@ -177,8 +177,9 @@ def validate(changes: DataFrame, catalog: DataFrame) -> DataFrame:
     values = F.transform("declared", lambda column: F.col("fields")[column["col_name"]])
     checks = F.zip_with("declared", values, check)
     violations = F.filter(checks, lambda it: it["violation"].isNotNull())
+    declared = broadcast_if_small(materialize(declared_columns(catalog)))
     return (
-        changes.join(materialize(declared_columns(catalog)), list(TABLE), "left")
+        changes.join(declared, list(TABLE), "left")
         .withColumn("violations", F.coalesce(F.when(F.col("is_named"), violations), F.array()))
         .drop("declared")
     )

@@ -12,6 +12,7 @@ from landfall.functions.times import from_millis
 from landfall.operators.envelopes import ADDRESS, TABLE, decode, with_digest
 from landfall.operators.merge import first_per_key
 from landfall.operators.schemas import declared_columns
+from landfall.runtime import broadcast_if_small
 
 # Pieces of MySQL's ALTER TABLE syntax.
 _NAME = r"(?:`(?:[^`]|``)++`|[\p{L}\p{N}_$]++)"
@@ -170,7 +171,7 @@ def edit_rows(rows: DataFrame, edits: DataFrame) -> DataFrame:
     due = F.filter("edits", lambda edit: edit["committed_at"] >= F.col("committed_at"))
     entries = F.aggregate(F.coalesce(due, F.array()), distinct_entries(F.col("fields")), apply)
     return (
-        rows.join(edits, list(TABLE), "left")
+        rows.join(broadcast_if_small(edits), list(TABLE), "left")
         .withColumn("fields", F.map_from_entries(entries))
         .drop("edits")
     )

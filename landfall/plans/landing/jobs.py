@@ -143,7 +143,7 @@ def append_partitioned_by_date(
         F.coalesce(created.cast("date").cast("string"), F.lit("unknown")).alias("partition_date"),
     )
     warehouse = Warehouse(output_folder(spark, out_dir))
-    warehouse.append(materialize(rows, ["destination"]), partition_by=["partition_date"])
+    warehouse.append(materialize(rows, ["destination"]), batch=0, partition_by=["partition_date"])
     return (
         warehouse.read_fields([KEY], ["partition_date"])
         .groupBy(F.col("destination").alias("stage_key"), "partition_date")

@@ -16,6 +16,7 @@ from landfall.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_METADATA_ROWS = 200_000
+MAX_BROADCAST_BYTES = 16 * 1024 * 1024
 CONCURRENT_JOBS = 8
 
 _scratch: ContextVar[Location | None] = ContextVar("scratch", default=None)
@@ -27,11 +28,15 @@ def shared_folder(spark: SparkSession) -> Location:
     Only a local session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+    configured, in_use = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured:
+        wanted = Location(spark, configured).qualified_path
+        if in_use is None or Location(spark, in_use).parent.path != wanted:
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="landfall-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="landfall-"))
     return Location(spark, context.getCheckpointDir())
 
 
@@ -87,6 +92,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a written lookup table for broadcast, unless its files have grown too large for that.
+
+    This is for joins on few keys, such as table names or topic partitions, which shuffle badly. It
+    holds even in a session that has turned automatic broadcasts off.
+    """
+    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """Give an empty table. Unlike ``createDataFrame``, this starts no Python workers."""
     columns = StructType.fromDDL(schema)

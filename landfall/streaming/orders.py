@@ -41,10 +41,13 @@ class WideOrders:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def _append(self, orders: DataFrame, batch: int) -> None:
+    def enrich(self, orders: DataFrame) -> DataFrame:
+        """Add the attributes to a batch of orders; null where an id is null or unknown."""
         wide = orders.join(self.members, "member_id", "left").join(self.goods, "goods_id", "left")
-        columns = [*orders.columns, "city", "tier", "goods_name", "category"]
-        self.table.append(wide.select(*columns), batch)
+        return wide.select(*orders.columns, "city", "tier", "goods_name", "category")
+
+    def _append(self, orders: DataFrame, batch: int) -> None:
+        self.table.append(self.enrich(orders), batch)
 
 
 class OrderTotals:

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
+        .config("spark.checkpoint.dir", str(scratch / "shared"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

@@ -1,9 +1,10 @@
 """Builders for small inputs, and comparison of results."""
 
+import io
 import itertools
 import json
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
 from unittest import mock
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from landfall.plans.equivalent_sql import sql_of, with_views
+from landfall.sources.messages import MESSAGE_SCHEMA
 
 START = datetime(2024, 3, 9)
 
@@ -137,14 +139,14 @@ def records(*values, first: int = 0) -> list[dict]:
 
 
 def messages(spark, *values) -> DataFrame:
-    return spark.createDataFrame(table("change_messages", records(*values)))
+    return spark.createDataFrame(table("change_messages", records(*values)), MESSAGE_SCHEMA)
 
 
 def frame(spark, schema: str, *rows: tuple) -> DataFrame:
     """Build a DataFrame from tuples, by way of Arrow so that no Python workers start."""
     columns = to_arrow_schema(StructType.fromDDL(schema))
     dicts = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(dicts, columns))
+    return spark.createDataFrame(pa.Table.from_pylist(dicts, columns), schema)
 
 
 def write_file(path: Path, *lines: dict | str) -> None:
@@ -166,6 +168,14 @@ def rows_of(rows: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def final_plan(rows: DataFrame) -> str:
+    """Run a DataFrame, and give the plan that adaptive execution settled on."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark, values: dict):
     """Change session settings for a while."""

@@ -86,6 +86,19 @@ def test_a_malformed_message_is_kept_with_its_bytes(job, stream):
     }
 
 
+def test_a_name_that_no_folder_can_have_does_not_stop_the_stream(job, folder, tmp_path):
+    unusable, usable = ["x" * 300, "📦" * 30, "a\0b"], ["订" * 64, "x" * 200]
+    inserts = (envelope(name, "INSERT", {"id": "1"}) for name in unusable + usable)
+    deliver(tmp_path / "inbox", records(*inserts))
+    job.run(archive_stream(folder / "inbox"), DRAIN)
+
+    assert landed(job) == Counter((f"ods_shop.{name}", "1") for name in usable)
+    reports = [json.loads(line.line_text) for line in job.landing.errors.read().collect()]
+    assert {(it["stage_key"], it["defect"]) for it in reports} == {
+        (f"shop-{name}-INSERT", "bad_name") for name in unusable
+    }
+
+
 @pytest.mark.parametrize(
     "owner, method, when",
     [
