@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from landfall.functions.columns import hash_first, quoted
 from landfall.functions.routing import DELETE
 from landfall.functions.typed_text import to_text
-from landfall.operators.screening import without_keys
-from landfall.runtime import materialize
+from landfall.operators.screening import Screened, screen
+from landfall.runtime import is_small, materialize
 
 # The fields that identify a source row and tell its version.
 KEY = "id"
@@ -59,7 +59,22 @@ def untouched_rows(stored: DataFrame, winners: DataFrame, key: str = KEY) -> Dat
     Here and below, ``winners`` holds one row per key and should be a written table, as
     :func:`landfall.runtime.materialize` gives.
     """
-    return without_keys(stored, winners, key)
+    (suspect, clear), keys = _prepare_join(stored, winners, key)
+    return clear.unionByName(suspect.join(keys, key, "left_anti"))
+
+
+def touched_rows(stored: DataFrame, winners: DataFrame, key: str = KEY) -> DataFrame:
+    """Keep the stored rows that :func:`untouched_rows` leaves out."""
+    (suspect, _), keys = _prepare_join(stored, winners, key)
+    return suspect.join(keys, key, "left_semi").select(*map(quoted, stored.columns))
+
+
+def _prepare_join(stored: DataFrame, winners: DataFrame, key: str) -> tuple[Screened, DataFrame]:
+    """Broadcast few keys. For more, keep as much of the table as possible out of the shuffle."""
+    keys = winners.select(key)
+    if is_small(keys):
+        return Screened(suspect=stored, clear=stored.limit(0)), F.broadcast(keys)
+    return screen(stored, winners, [key]), keys
 
 
 def _matched_keys(stored: DataFrame, winners: DataFrame, key: str) -> DataFrame:

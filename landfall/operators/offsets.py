@@ -108,23 +108,49 @@ def count_covered(ledger: DataFrame, envelopes: DataFrame) -> DataFrame:
     ).where(F.coalesce(F.col("start_next") < F.col("end_next"), F.col("end_next").isNotNull()))
     signed = F.create_map(F.lit(-1), "start_next", F.lit(1), "end_next")
     bounds = ranges.select("entry_id", *PARTITION, F.explode(signed).alias("sign", "msg_offset"))
-    records = envelopes.groupBy(*ADDRESS).agg(
-        F.lit(1).alias("message_count"), F.max(row_count()).alias("row_count")
-    )
-    events = records.unionByName(bounds.dropna(subset="msg_offset"), allowMissingColumns=True)
-
-    # A bound has no message_count, so it sorts before the record at its own offset.
     counts = ["message_count", "row_count"]
-    walk = Walk.through(events, PARTITION, ["msg_offset", "message_count"])
     covered = (
-        walk.look_back(**{name: total(F.col(name)) for name in counts})
-        .where(F.col("entry_id").isNotNull())
+        _count_below(bounds.dropna(subset="msg_offset"), envelopes)
         .groupBy("entry_id")
         .agg(*(F.sum(F.col("sign") * F.col(name)).alias(name) for name in counts))
     )
     return ledger.select("entry_id", "job_name").join(covered, "entry_id", "left").fillna(0, counts)
 
 
+def _count_below(bounds: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Add the ``message_count`` and ``row_count`` of the records below each bound's address.
+
+    The walk goes over words of 64 offsets, each with one mask of records per number of rows. A
+    bound follows its own word, and takes back that word's records from its offset on.
+    """
+    words = (
+        pack_offsets(envelopes.withColumn("rows", row_count()), ["rows"])
+        .groupBy(*PARTITION, "word")
+        .agg(F.collect_list(F.struct("word", "rows", "bits")).alias("masks"))
+    )
+    placed = bounds.withColumn("word", F.shiftright("msg_offset", _WORD_BITS))
+    events = words.unionByName(placed, allowMissingColumns=True)
+    weights = {"message_count": lambda mask: 1, "row_count": lambda mask: mask["rows"]}
+
+    def count(name: str, masks: Column, wanted: Column) -> Column:
+        def add(so_far: Column, mask: Column) -> Column:
+            return so_far + F.bit_count(mask["bits"].bitwiseAND(wanted)) * weights[name](mask)
+
+        return F.aggregate(masks, F.lit(0).cast("bigint"), add)
+
+    masks = F.col("masks")
+    walked = Walk.through(events, PARTITION, ["word", "msg_offset"]).look_back(
+        last_masks=latest(masks),
+        **{name: total(count(name, masks, F.expr("-1L"))) for name in weights},
+    )
+    own_masks = F.filter("last_masks", lambda mask: mask["word"] == F.col("word"))
+    from_bound = F.expr(f"shiftleft(-1L, int(pmod(msg_offset, {2**_WORD_BITS})))")
+    return walked.where(masks.isNull()).select(
+        *bounds.columns,
+        *((F.col(name) - count(name, own_masks, from_bound)).alias(name) for name in weights),
+    )
+
+
 def pack_offsets(messages: DataFrame, by: Sequence[str] = (), *totals: Column) -> DataFrame:
     """Pack each partition's offsets into the ``bits`` of one number per ``word`` of 64 offsets.
 

@@ -1,19 +1,20 @@
-"""Taking some keys out of a large table without shuffling the table.
+"""Telling which rows of a large table some changes may touch, without shuffling the table.
 
 An hour's changes soon have too many keys to broadcast, and still touch only a small part of their
 table. A bitmap of the keys' hashes has a bounded size, and proves for most rows that they have none
-of the keys. Only the other rows go through the join.
+of the keys. Only the other rows need to go through a merge.
 """
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.columns import quoted
 from landfall.runtime import estimated_bytes
 
-# A smaller table is cheap to shuffle, and Spark broadcasts fewer keys by itself.
+# A smaller table is cheap to shuffle.
 _MIN_TABLE_BYTES = 1024**3
-_MIN_KEY_BYTES = 10 * 1024**2
 # Reading the table twice pays only if it is this many times larger than its changes.
 _MIN_SIZE_RATIO = 5
 # The bitmap has at most this many words of 64 bits. With 4 keys to a word it lets 6% of the other
@@ -23,34 +24,35 @@ _KEYS_PER_WORD = 4
 _MAX_KEYS_PER_WORD = 32
 
 
-def without_keys(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Keep the rows whose key no change has, through a bitmap where the sizes call for one."""
-    keys = changes.select(key)
-    is_large = estimated_bytes(rows) >= max(
-        _MIN_TABLE_BYTES, _MIN_SIZE_RATIO * estimated_bytes(changes)
-    )
-    if is_large and estimated_bytes(keys) > _MIN_KEY_BYTES:
-        key_count = keys.count()
+class Screened(NamedTuple):
+    """A table in two parts. No row in ``clear`` has the key of a change."""
+
+    suspect: DataFrame
+    clear: DataFrame
+
+
+def screen(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Screened:
+    """Split a table by the keys of written changes. Where that does not pay, all is suspect."""
+    table_bytes = estimated_bytes(stored)
+    if table_bytes >= max(_MIN_TABLE_BYTES, _MIN_SIZE_RATIO * estimated_bytes(changes)):
+        key_count = changes.count()
         if key_count <= _MAX_WORDS * _MAX_KEYS_PER_WORD:
             words = min(_MAX_WORDS, key_count // _KEYS_PER_WORD + 1)
-            return screened_anti_join(rows, keys, key, words)
-    return rows.join(keys, key, "left_anti").select(*map(quoted, rows.columns))
+            return _split_by_bitmap(stored, changes, keys, words)
+    return Screened(suspect=stored, clear=stored.limit(0))
 
 
-def screened_anti_join(rows: DataFrame, keys: DataFrame, key: str, words: int) -> DataFrame:
-    """Give exactly the left anti join, with the help of a broadcast bitmap of so many words."""
-    position = F.pmod(F.xxhash64(key), F.lit(64 * words))
+def _split_by_bitmap(
+    stored: DataFrame, changes: DataFrame, keys: Sequence[str], words: int
+) -> Screened:
+    position = F.pmod(F.xxhash64(*keys), F.lit(64 * words))
     place = {"_word": F.shiftright(position, 6), "_bit": (position % 64).cast("int")}
     bitmap = (
-        keys.select(F.col(key).cast(rows.schema[key].dataType))
+        changes.select(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))
         .withColumns(place)
         .groupBy("_word")
         .agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))
     )
-    marked = rows.withColumns(place).join(F.broadcast(bitmap), "_word", "left")
-    may_match = F.col(key).isNotNull() & F.getbit("_bits", "_bit").eqNullSafe(1)
-    return (
-        marked.where(~may_match)
-        .unionByName(marked.where(may_match).join(keys, key, "left_anti"))
-        .select(*map(quoted, rows.columns))
-    )
+    marked = stored.withColumns(place).join(F.broadcast(bitmap), "_word", "left")
+    is_set = F.getbit("_bits", "_bit").eqNullSafe(1)
+    return Screened(*(marked.where(it).drop(*place, "_bits") for it in (is_set, ~is_set)))

@@ -16,7 +16,7 @@ from landfall.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_METADATA_ROWS = 200_000
-MAX_BROADCAST_BYTES = 16 * 1024 * 1024
+MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 CONCURRENT_JOBS = 8
 
 _scratch: ContextVar[Location | None] = ContextVar("scratch", default=None)
@@ -92,13 +92,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def is_small(table: DataFrame) -> bool:
+    """Tell whether a written table, or some of its columns, is small enough to broadcast."""
+    return estimated_bytes(table) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a written lookup table for broadcast, unless its files have grown too large for that.
 
     This is for joins on few keys, such as table names or topic partitions, which shuffle badly. It
     holds even in a session that has turned automatic broadcasts off.
     """
-    return F.broadcast(table) if estimated_bytes(table) <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

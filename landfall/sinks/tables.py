@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructType
 
 from landfall.location import Location
+from landfall.operators.screening import screen
 
 BATCH = "landed_batch"
 DEFAULT_FILES = 4
@@ -138,20 +139,22 @@ class VersionedTable(_NumberedFolders):
 class FoldedTable:
     """A table that a stream keeps current without rewriting it for every small batch.
 
-    ``fold`` reduces rows to one state per key, and must give the same result however its input was
-    split and folded before. A batch only appends its own rows, which readers fold in. Once these
-    reach ``rewrite_share`` of the table's size the table is rewritten, so the cost of merging stays
-    in proportion to the changes. A share of 0 rewrites it with every batch.
+    ``fold`` reduces rows to one state per value of ``keys``, and must give the same result however
+    its input was split and folded before. A batch only appends its own rows, which readers fold in.
+    Once these reach ``rewrite_share`` of the table's size the table is rewritten, so the cost of
+    merging stays in proportion to the changes. A share of 0 rewrites it with every batch.
     """
 
     def __init__(
         self,
         folder: Location,
+        keys: Sequence[str],
         fold: Callable[[DataFrame], DataFrame],
         rewrite_share: float = DEFAULT_REWRITE_SHARE,
     ):
         self.base = VersionedTable(folder / "base")
         self.changes = BatchTable(folder / "changes")
+        self.keys = keys
         self.fold = fold
         self.rewrite_share = rewrite_share
 
@@ -170,12 +173,20 @@ class FoldedTable:
     def read(self, batch: int | None = None) -> DataFrame:
         """Read the table as it stood after the given batch, or else as it stands now."""
         version, waiting = self._parts(batch)
-        rows = self._union(version, waiting)
-        return self.fold(rows) if waiting else rows
+        if not waiting:
+            return self.base.read(version)
+        changes = self.changes.read(waiting)
+        suspect, clear = screen(self.base.read(version), changes, self.keys)
+        folded = self.fold(suspect.unionByName(changes, allowMissingColumns=True))
+        return clear.unionByName(folded, allowMissingColumns=True)
 
     def read_unfolded(self, batch: int | None = None) -> DataFrame:
         """Read the rows that :meth:`read` would fold, to narrow them down to some keys first."""
-        return self._union(*self._parts(batch))
+        version, waiting = self._parts(batch)
+        rows = self.base.read(version)
+        if not waiting:
+            return rows
+        return rows.unionByName(self.changes.read(waiting), allowMissingColumns=True)
 
     def _parts(self, batch: int | None) -> tuple[int, list[int]]:
         changes = self.changes.numbers()
@@ -183,9 +194,3 @@ class FoldedTable:
             batch = max([self.base.newest(), *changes])
         version = max(number for number in self.base.numbers() if number <= batch)
         return version, [number for number in changes if version < number <= batch]
-
-    def _union(self, version: int, waiting: list[int]) -> DataFrame:
-        rows = self.base.read(version)
-        if not waiting:
-            return rows
-        return rows.unionByName(self.changes.read(waiting), allowMissingColumns=True)

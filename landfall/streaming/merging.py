@@ -122,4 +122,4 @@ class StreamMerging:
 
     def _table_named(self, name: str) -> FoldedTable:
         folder = Warehouse(self.folder / "warehouse").table_folder(name)
-        return FoldedTable(folder, fold_updates, self.rewrite_share)
+        return FoldedTable(folder, [KEY], fold_updates, self.rewrite_share)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from landfall.location import Location
+from landfall.operators.envelopes import ROW_KEY
 from landfall.operators.mirror import fold_state, live_rows, mirror_state
 from landfall.sinks.tables import FoldedTable
 from landfall.streaming.runner import HOURLY, Pace, run_batches
@@ -13,7 +14,7 @@ class Mirror:
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self.state = FoldedTable(folder / "mirror", fold_state)
+        self.state = FoldedTable(folder / "mirror", ROW_KEY, fold_state)
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
         run_batches(messages, self.folder, self.merge_batch, pace)

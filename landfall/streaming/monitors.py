@@ -17,13 +17,15 @@ from landfall.operators.offsets import PARTITION
 from landfall.sinks.tables import FoldedTable, VersionedTable
 from landfall.streaming.runner import HOURLY, Pace, run_batches
 
+_HOUR_AND_KEY = ("hour_start", "stage_key")
+
 
 class HourlyVolume:
     """Messages, change rows and bytes per clock hour and staging key."""
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self.counts = FoldedTable(folder / "counts", self._newest_counts)
+        self.counts = FoldedTable(folder / "counts", _HOUR_AND_KEY, self._newest_counts)
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
         """Write the counts that each batch has changed."""
@@ -46,7 +48,7 @@ class HourlyVolume:
 
     @staticmethod
     def _newest_counts(counts: DataFrame) -> DataFrame:
-        return last_per_key(counts, ["hour_start", "stage_key"], ["message_count"])
+        return last_per_key(counts, _HOUR_AND_KEY, ["message_count"])
 
 
 class PartitionSilences:

@@ -10,7 +10,7 @@ from landfall.functions.times import from_millis
 from landfall.functions.typed_text import from_text
 from landfall.location import Location
 from landfall.operators.envelopes import COMMIT_ORDER, change_rows, field, keyed
-from landfall.operators.merge import KEY, last_per_key
+from landfall.operators.merge import KEY, last_per_key, touched_rows
 from landfall.runtime import materialize
 from landfall.shop import MONEY, ORDERS, PAYMENTS
 from landfall.sinks.tables import BATCH, BatchTable, FoldedTable, VersionedTable
@@ -59,7 +59,7 @@ class OrderTotals:
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self.orders = FoldedTable(folder / "orders", self._last_changes)
+        self.orders = FoldedTable(folder / "orders", [KEY], self._last_changes)
         self.totals = VersionedTable(folder / "totals")
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
@@ -82,7 +82,7 @@ class OrderTotals:
         if batch == 0:
             terms = self._contributions(arrived, 1)
         else:
-            known = self.orders.read_unfolded(batch - 1).join(arrived, KEY, "left_semi")
+            known = touched_rows(self.orders.read_unfolded(batch - 1), arrived)
             before = materialize(self._last_changes(known))
             after = self._last_changes(before.unionByName(arrived))
             terms = (
@@ -115,8 +115,8 @@ class PaymentMatches:
     """New orders with the payments committed from 0 to ``within`` after them.
 
     Either side may come days late, which an outer join of two streams can only bound by dropping
-    rows. Orders and payments are therefore kept in a table. Each batch is matched against the span
-    of commit times that it touches, and Parquet's statistics skip the rest.
+    rows. Orders and payments are therefore kept in a table. Each batch looks up its own order ids
+    there, in the span of commit times that it touches; Parquet's statistics skip the rest.
     """
 
     def __init__(self, folder: Location, within: timedelta = timedelta(hours=1)):
@@ -164,7 +164,8 @@ class PaymentMatches:
             F.lit(first) - self.within_ms, F.lit(last).cast("bigint") + self.within_ms
         )
         earlier = self.events.read(with_batch=True).where(F.col(BATCH) < batch).drop(BATCH)
-        known = earlier.where(in_reach)
+        order_ids = materialize(arrived.select("order_id").distinct())
+        known = materialize(touched_rows(earlier.where(in_reach), order_ids, "order_id"))
         self.events.append(arrived.subtract(known), batch)
         fresh = self.events.read([batch])
         of_fresh_orders = self._match(fresh, known.unionByName(fresh))

@@ -4,9 +4,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from landfall import runtime
 from landfall.location import Location
+from landfall.operators import screening
 from tests.awkward_data import write_awkward_folder
-from tests.support import write_data_folder
+from tests.support import settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +32,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_on_a_cluster(spark, monkeypatch):
+    """Take the paths of large inputs. Small ones would be broadcast or end up in one partition."""
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(screening, "_MIN_TABLE_BYTES", 0)
+    monkeypatch.setattr(screening, "_MIN_SIZE_RATIO", 0)
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, shuffled):
+        yield
+
+
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))

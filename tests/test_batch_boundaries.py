@@ -29,7 +29,7 @@ STREAM_JOBS = {
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_three_runs_and_a_failure_equal_one_run(spark, data_dirs, tmp_path, name):
+def test_three_runs_and_a_failure_equal_one_run(spark, data_dirs, as_on_a_cluster, tmp_path, name):
     job, whole, growing = all_jobs()[name], Path(data_dirs["awkward"]), tmp_path / "data"
     inbox = growing / "change_messages.parquet"
     inbox.mkdir(parents=True)

@@ -17,16 +17,14 @@ ROWS = 30_000
 # A cluster's sizes, scaled down to the test's rows.
 IN_MINIATURE = {
     "spark.sql.shuffle.partitions": "32",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.files.minPartitionNum": "16",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
 }
 
 
 @pytest.fixture(autouse=True)
-def in_miniature(spark):
+def in_miniature(spark, as_on_a_cluster):
     with settings(spark, IN_MINIATURE):
         yield
 
@@ -82,22 +80,14 @@ def test_both_lookups_of_wide_orders_split_a_hot_key(stored, winners, folder):
     assert final_plan(WideOrders(folder, dump, dump).enrich(orders)).count("skew=true") == 2
 
 
-@pytest.mark.parametrize("words", [1, 1000])
-def test_screening_is_exact_however_full_the_bitmap(stored, winners, words):
-    kept = screening.screened_anti_join(stored, winners.select("id"), "id", words)
-
-    assert rows_of(kept) == rows_of(stored.join(winners, "id", "left_anti"))
-
-
-def test_only_a_large_table_with_a_bounded_number_of_changes_is_screened(
-    stored, winners, monkeypatch
+@pytest.mark.parametrize("max_words, least_cleared", [(2**21, 0.9), (70, 0.5), (1, 0)])
+def test_screening_is_exact_however_full_the_bitmap(
+    stored, winners, monkeypatch, max_words, least_cleared
 ):
-    def is_screened() -> bool:
-        return "BroadcastHashJoin" in final_plan(merge.untouched_rows(stored, winners))
-
-    assert not is_screened()
-    for name in ("_MIN_TABLE_BYTES", "_MIN_KEY_BYTES", "_MIN_SIZE_RATIO"):
-        monkeypatch.setattr(screening, name, 1)
-    assert is_screened()
-    monkeypatch.setattr(screening, "_MAX_WORDS", 1)
-    assert not is_screened()
+    monkeypatch.setattr(screening, "_MAX_WORDS", max_words)
+    untouched = rows_of(stored.join(winners, "id", "left_anti"))
+
+    assert rows_of(merge.untouched_rows(stored, winners)) == untouched
+    assert rows_of(merge.touched_rows(stored, winners)) == rows_of(stored) - untouched
+    cleared = screening.screen(stored, winners, ["id"]).clear.count()
+    assert cleared >= least_cleared * untouched.total()

@@ -4,16 +4,10 @@ import pytest
 
 from landfall.plans.equivalent_sql import sql_of
 from landfall.plans.index import all_jobs
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
-# Small inputs would otherwise end up in one partition, with every join broadcast.
-AS_ON_A_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_sample_tables(spark, data_dirs, name):
@@ -22,10 +16,9 @@ def test_on_sample_tables(spark, data_dirs, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_rows(spark, data_dirs, name):
+def test_on_awkward_rows(spark, data_dirs, as_on_a_cluster, name):
     job, data_dir = JOBS[name], data_dirs["awkward"]
-    with settings(spark, AS_ON_A_CLUSTER):
-        assert_matches_sql(job(spark, data_dir), job, data_dir)
+    assert_matches_sql(job(spark, data_dir), job, data_dir)
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -43,7 +43,7 @@ def test_reading_a_table_that_was_never_written_says_so(folder):
 def test_a_folded_table_reads_alike_whenever_it_is_rewritten(
     spark, folder, rewrite_share, versions
 ):
-    table = FoldedTable(folder, lambda rows: last_per_key(rows, ["id"], ["n"]), rewrite_share)
+    table = FoldedTable(folder, ["id"], lambda it: last_per_key(it, ["id"], ["n"]), rewrite_share)
     for batch, rows in enumerate([[("a", 1), ("b", 5)], [("a", 2), ("b", 4)], [("c", 1)]]):
         for _ in range(2):
             table.merge(frame(spark, "id string, n int", *rows), batch)
