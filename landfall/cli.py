@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 import logging
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -140,7 +141,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("landfall").setLevel(logging.INFO)
-    with SparkSession.builder.appName("landfall").getOrCreate() as own:
+    builder = SparkSession.builder.appName("landfall")
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        # Not started by spark-submit: a quick local run should not open a web server.
+        builder = builder.config("spark.ui.enabled", "false")
+    with builder.getOrCreate() as own:
         own.streams.addListener(ProgressLog())
         args.command(own, args)
 

@@ -17,6 +17,8 @@ _STANDARD_JSON = {
 _END_MARK = "landfall: end of text"
 _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _STRING_TAG = "'"
+_NUMBER = r"[-0-9][-+.0-9eE]*+"
+_NUMBER_TAG = "#"
 
 
 def parse_exactly(text: Column, data_type: str) -> Column:
@@ -59,6 +61,11 @@ def may_quote_object(text: Column) -> Column:
     return text.contains('"{') | text.contains("\\u007")
 
 
+def may_hold_fraction(text: Column) -> Column:
+    """Tell, without parsing, whether JSON could hold a number that Spark would read as a double."""
+    return text.rlike(r"[.eE][-+]?[0-9]++\s*[,}\]]")
+
+
 def text_type(names: Sequence[str] | None = None) -> str:
     """Name a type that holds some fields as text, or else all, and is indexed by field name.
 
@@ -78,6 +85,21 @@ def text_fields(json_object: Column) -> Column:
     return F.from_json(json_object, TEXT_FIELDS)
 
 
+def exact_fields(json_object: Column) -> Column:
+    """Like :func:`text_fields`, but keep every number as it is written. Use this to store rows."""
+
+    def untagged(entry: Column) -> Column:
+        value = entry["value"]
+        text = F.when(value.startswith(_STRING_TAG), _without_tag(value))
+        return F.struct(
+            _without_tag(entry["key"]), text.when(value.isNotNull(), _original_json(value))
+        )
+
+    entries = F.transform(distinct_entries(text_fields(_tag_values(json_object))), untagged)
+    exact = F.when(may_hold_fraction(json_object), F.map_from_entries(entries))
+    return exact.otherwise(text_fields(json_object))
+
+
 def distinct_entries(fields: Column) -> Column:
     """List the entries of parsed fields. Of two with the same name, the first counts."""
 
@@ -92,7 +114,7 @@ def distinct_entries(fields: Column) -> Column:
 def array_elements(json_object: Column, name: str) -> Column:
     """Give the compact JSON of each non-null element of a valid object's array field."""
     tagged_name = _STRING_TAG + name
-    elements = F.from_json(_tag_strings(json_object), f"{quoted(tagged_name)} array<string>")
+    elements = F.from_json(_tag_values(json_object), f"{quoted(tagged_name)} array<string>")
     return F.transform(elements[tagged_name], lambda it: F.when(it.isNotNull(), _original_json(it)))
 
 
@@ -103,7 +125,7 @@ def json_members(json_object: Column) -> Column:
         text = F.concat(_original_json(entry["key"]), F.lit(":"), _original_json(entry["value"]))
         return F.struct(_without_tag(entry["key"]).alias("field_name"), text.alias("member"))
 
-    return F.transform(distinct_entries(text_fields(_tag_strings(json_object))), member)
+    return F.transform(distinct_entries(text_fields(_tag_values(json_object))), member)
 
 
 def field_kinds(text: Column) -> Column:
@@ -139,12 +161,23 @@ def _tag_strings(json_value: Column) -> Column:
     return F.regexp_replace(json_value, f'"({_STRING_CONTENT})"', f'"{_STRING_TAG}$1"')
 
 
+def _tag_values(valid_json: Column) -> Column:
+    """Also turn every number into a tagged string, so that the parser cannot round it."""
+    up_to_number = rf'\G((?:"{_STRING_CONTENT}"|[^-0-9"]++)*+)({_NUMBER})'
+    return F.regexp_replace(_tag_strings(valid_json), up_to_number, f'$1"{_NUMBER_TAG}$2"')
+
+
 def _without_tag(text: Column) -> Column:
     return F.substr(text, F.lit(len(_STRING_TAG) + 1))
 
 
 def _original_json(text: Column) -> Column:
     """Turn a value of tagged JSON, read as text, back into the compact JSON that it was."""
-    nested = F.regexp_replace(text, f'"{_STRING_TAG}({_STRING_CONTENT})"', '"$1"')
+    with_numbers = F.regexp_replace(text, rf'(?<!\\)"{_NUMBER_TAG}({_NUMBER})"', "$1")
+    nested = F.regexp_replace(with_numbers, f'"{_STRING_TAG}({_STRING_CONTENT})"', '"$1"')
     string_or_null = F.btrim(F.to_json(F.array(_without_tag(text))), F.lit("[]"))
-    return F.when(~text.startswith(_STRING_TAG), nested).otherwise(string_or_null)
+    return (
+        F.when(text.startswith(_NUMBER_TAG), _without_tag(text))
+        .when(~text.startswith(_STRING_TAG), nested)
+        .otherwise(string_or_null)
+    )

@@ -190,12 +190,20 @@ def _envelope_with_fields(**element_types: str) -> Column:
 
 @cache
 def _envelope_with_json() -> Column:
+    """Parse once, and trust the result only where it can have neither of two flaws.
+
+    That parse gives a string element as its bare content, which could pass for an object, and it
+    rounds numbers with a fraction.
+    """
+    raw = F.col("msg_value").cast("string")
+
+    def if_faithful(envelope: Column) -> Column:
+        data = envelope["data"]
+        is_exact = raw.contains(F.concat_ws(",", data)) | ~json_text.may_hold_fraction(raw)
+        return F.when(data.isNull() | (F.forall(data, json_text.is_object) & is_exact), envelope)
+
     parsed = json_text.parse_exactly(_text(), f"struct<{_HEADER},data:array<string>>")
-    # That parse gives a string element as its bare content, which could pass for an object.
-    regular = bind(
-        F.when(~json_text.may_quote_object(F.col("msg_value").cast("string")), parsed),
-        lambda it: F.when(it["data"].isNull() | F.forall(it["data"], json_text.is_object), it),
-    )
+    regular = bind(F.when(~json_text.may_quote_object(raw), parsed), if_faithful)
     return _or_piece_by_piece(regular, {"data": json_text.array_elements(_text(), "data")})
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import quoted
-from landfall.functions.json_text import text_fields
+from landfall.functions.json_text import exact_fields
 from landfall.functions.table_columns import column_of, fill_columns, widen
 from landfall.location import Location
 from landfall.runtime import collect_metadata, no_rows, run_concurrently
@@ -89,7 +89,7 @@ class Warehouse:
         gains at most ``files`` files, unless its rows are too many for so few writers.
         """
         extras = [name for name in rows.columns if name not in ("destination", "row_json")]
-        parsed = rows.withColumn("fields", text_fields(F.col("row_json")))
+        parsed = rows.withColumn("fields", exact_fields(F.col("row_json")))
         loads = measure_loads(rows)
 
         def append_to(name: str) -> None:

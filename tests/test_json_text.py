@@ -51,3 +51,13 @@ def test_a_name_spelled_with_escapes_is_not_skipped_unparsed(spark):
     value = '{"database":"shop","table":"zone\\/r\\u0061tes","type":"\\u0049NSERT","data":[{}]}'
 
     assert change_rows(messages(spark, value), [("shop", "zone/rates")], ["INSERT"]).count() == 1
+
+
+def test_numbers_keep_every_digit(spark):
+    bare = ["12345678901234567.89", "12500000.50", "1e400", "-1E-7", '[0.10,{"a":"\\"#1"},"#2"]']
+    row = "{" + "".join(f'"{n}":{it},' for n, it in enumerate(bare)) + '"#3":"1.5,","x":null}'
+    feed = messages(spark, f'{{"data":[{row}]}}', f'{{"data": [ {row.replace(":", " : ")} ]}}')
+
+    rows = json_rows(feed).select("row_json", json_text.exact_fields(F.col("row_json"))).collect()
+    fields = {str(n): it for n, it in enumerate(bare)} | {"#3": "1.5,", "x": None}
+    assert rows == [(row, fields)] * 2
