@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.table_columns import fill_columns, source_fields
 from landfall.location import Location
-from landfall.operators.merge import KEY, preview_upsert, upsert
+from landfall.operators.merge import KEY, USUAL_IDENTITY, Identity, preview_upsert, upsert
 from landfall.operators.staged import holds_row, latest_updates, staged_rows
 from landfall.sinks.error_area import ErrorArea
 from landfall.sinks.tables import DEFAULT_FILES, BatchTable, VersionedTable, in_files
@@ -37,25 +37,30 @@ def merge_folder(
     table: VersionedTable,
     errors: ErrorArea,
     files: int = DEFAULT_FILES,
+    identity: Identity = USUAL_IDENTITY,
 ) -> None:
-    """Upsert the latest of a folder's rows per id, as the table's next version.
+    """Upsert the latest of a folder's rows per key, as the table's next version.
 
     Until that version is complete, readers get the former one. Lines that are no JSON objects go to
     the error area.
     """
     lines, stored, version = read_staging_area(area, stage_key), table.read(), table.next_number()
     errors.keep(lines.where(~holds_row()), version)
-    merged = upsert(stored, _winners(lines, stored))
+    merged = upsert(stored, _winners(lines, stored, identity), identity.key)
     table.write(in_files(merged, files, table.size() + area.size()), version)
 
 
-def preview_folder(area: Location, stage_key: str, stored: DataFrame) -> DataFrame:
+def preview_folder(
+    area: Location, stage_key: str, stored: DataFrame, identity: Identity = USUAL_IDENTITY
+) -> DataFrame:
     """Give the rows that :func:`merge_folder` would write, each with its ``outcome``."""
-    return preview_upsert(stored, _winners(read_staging_area(area, stage_key), stored))
+    winners = _winners(read_staging_area(area, stage_key), stored, identity)
+    return preview_upsert(stored, winners, identity.key)
 
 
-def _winners(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    return latest_updates(staged_rows(lines, source_fields(stored.schema)), stored.schema)
+def _winners(lines: DataFrame, stored: DataFrame, identity: Identity) -> DataFrame:
+    rows = staged_rows(lines, [*identity, *source_fields(stored.schema)])
+    return latest_updates(rows, stored.schema, identity=identity)
 
 
 def merge_version(table: VersionedTable, start: DataFrame, winners: DataFrame, batch: int) -> None:

@@ -17,7 +17,7 @@ from landfall.batch.text_files import compact_folders, copy_lines, write_lines
 from landfall.functions.positions import EARLIEST
 from landfall.functions.routing import TABLE_PREFIX
 from landfall.location import Location
-from landfall.operators.merge import as_text
+from landfall.operators.merge import KEY, VERSION, Identity, as_text
 from landfall.plans.index import all_jobs
 from landfall.runtime import checkpoint
 from landfall.sinks.catalog import append_batch, register_batch, register_version
@@ -53,8 +53,8 @@ def verify(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Keep some warehouse tables current with a stream's inserts and updates."""
-    out = Location(spark, args.out)
-    job = StreamMerging(out, args.tables, args.prefix, args.rewrite_share, args.register)
+    out, identity = Location(spark, args.out), _identity(args)
+    job = StreamMerging(out, args.tables, args.prefix, args.rewrite_share, args.register, identity)
     for name, table in args.start_from:
         job.start_from(_source_table(name), _read_table(spark, table))
     job.run(_messages(spark, args), _pace(args))
@@ -86,18 +86,19 @@ def land_area(spark: SparkSession, args: Namespace) -> None:
 
 def merge_area(spark: SparkSession, args: Namespace) -> None:
     """Merge the latest rows of one staged folder into a table, as its next version."""
-    out = Location(spark, args.out)
+    area, out = Location(spark, args.area), Location(spark, args.out)
     table = VersionedTable(out / "table")
     if not table.numbers():
         table.write(_read_table(spark, args.table))
-    merge_folder(Location(spark, args.area), args.key, table, ErrorArea(out / "errors"), args.files)
+    merge_folder(area, args.key, table, ErrorArea(out / "errors"), args.files, _identity(args))
     if args.register_as:
         register_version(table, args.register_as)
 
 
 def preview_merge(spark: SparkSession, args: Namespace) -> None:
     """Show a table as the rows of one staged folder would leave it, and change nothing."""
-    _show(preview_folder(Location(spark, args.area), args.key, _read_table(spark, args.table)))
+    area, stored = Location(spark, args.area), _read_table(spark, args.table)
+    _show(preview_folder(area, args.key, stored, _identity(args)))
 
 
 def compact_area(spark: SparkSession, args: Namespace) -> None:
@@ -169,7 +170,7 @@ def build_parser() -> ArgumentParser:
     own.add_argument("--archive", required=True, help="a Parquet file or folder of the records")
     own.add_argument("--topics", nargs="+", help="the topics that were landed (default: all)")
 
-    own = add(merge, _stream_options, _out_option, _prefix_option)
+    own = add(merge, _stream_options, _out_option, _prefix_option, _identity_options)
     own.add_argument("--tables", required=True, nargs="+", type=_source_table, metavar="DB.TABLE")
     _pairs_option(own, "--start-from", "DB.TABLE=STORED", "the rows a table has before the stream")
     rewrites = own.add_mutually_exclusive_group()
@@ -214,6 +215,7 @@ def _stream_options(parser: ArgumentParser) -> None:
     source.add_argument("--archive", help="a Parquet file or folder of archived records")
     parser.add_argument("--topics", nargs="+", help="the topics to read; needed with --brokers")
     _pairs_option(parser, "--kafka-option", "NAME=VALUE", "an option of the Kafka connector")
+    parser.add_argument("--files-per-batch", type=int, help="the archive files that a batch takes")
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--interval", help=f"the time between batches (default: {HOURLY.interval})")
     pace.add_argument("--drain", action="store_true", help="take batch after batch without pause")
@@ -240,6 +242,12 @@ def _progress_options(parser: ArgumentParser) -> None:
 def _merge_options(parser: ArgumentParser) -> None:
     parser.add_argument("--key", required=True, help="the folder's key, as DB-TABLE-UPDATE")
     parser.add_argument("--table", required=True, help="a catalog name, or a Parquet path with '/'")
+    _identity_options(parser)
+
+
+def _identity_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--id-field", default=KEY, help="the field that identifies a row")
+    parser.add_argument("--version-field", default=VERSION, help="its greatest value as text wins")
 
 
 def _job_options(parser: ArgumentParser) -> None:
@@ -313,9 +321,13 @@ def _stream_landing(spark: SparkSession, args: Namespace) -> StreamLanding:
     return StreamLanding(_landing(spark, args), ledger, _folder(spark, args, CHECKPOINT))
 
 
+def _identity(args: Namespace) -> Identity:
+    return Identity(args.id_field, args.version_field)
+
+
 def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.archive:
-        return archive_stream(Location(spark, args.archive), args.topics)
+        return archive_stream(Location(spark, args.archive), args.topics, args.files_per_batch)
     return kafka_stream(spark, args.brokers, args.topics, dict(args.kafka_option))
 
 

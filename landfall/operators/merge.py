@@ -6,6 +6,7 @@ stand on the left of left and anti joins, where adaptive execution can split a h
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,16 @@ KEY = "id"
 VERSION = "updatetime"
 
 
+class Identity(NamedTuple):
+    """The names of these two fields in a table that is merged."""
+
+    key: str = KEY
+    version: str = VERSION
+
+
+USUAL_IDENTITY = Identity()
+
+
 def last_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column
 ) -> DataFrame:

@@ -17,7 +17,14 @@ from landfall.functions.routing import (
 )
 from landfall.functions.table_columns import fill_columns
 from landfall.operators.envelopes import field, row_type
-from landfall.operators.merge import KEY, VERSION, first_per_key, last_per_key
+from landfall.operators.merge import (
+    KEY,
+    USUAL_IDENTITY,
+    VERSION,
+    Identity,
+    first_per_key,
+    last_per_key,
+)
 from landfall.runtime import collect_metadata, materialize
 
 STAGING_ORDER = ("batch_no", "file_name", "line_no")
@@ -68,16 +75,22 @@ def staged_rows(lines: DataFrame, fields: Sequence[str] | None = ()) -> DataFram
     return parse_lines(lines, fields).where(F.col("fields").isNotNull())
 
 
-def latest_updates(rows: DataFrame, columns: StructType, per: Sequence[str] = ()) -> DataFrame:
-    """Reduce staged rows to a written table with one winner per id, in the given columns.
+def latest_updates(
+    rows: DataFrame,
+    columns: StructType,
+    per: Sequence[str] = (),
+    identity: Identity = USUAL_IDENTITY,
+) -> DataFrame:
+    """Reduce staged rows to a written table with one winner per key, in the given columns.
 
-    The winner has the greatest updatetime as text; ties go to the row staged last. With ``per``,
-    there is a winner for each value of these columns, and the table is partitioned by them.
+    The winner has the greatest version as text; ties go to the row staged last. With ``per``, there
+    is a winner for each value of these columns, and the table is partitioned by them.
     """
-    order = [VERSION, *(name for name in STAGING_ORDER if name not in per)]
-    candidates = rows.select(*per, KEY, *order, F.struct(*fill_columns(columns)).alias("row"))
-    winners = last_per_key(candidates, [*per, KEY], order).select("row.*", *per)
-    return materialize(winners, partition_by=per)
+    place = [name for name in STAGING_ORDER if name not in per]
+    row = F.struct(*fill_columns(columns)).alias("row")
+    candidates = rows.select(*per, *map(field, identity), *place, row)
+    newest = last_per_key(candidates, [*per, identity.key], [identity.version, *place])
+    return materialize(newest.select("row.*", *per), partition_by=per)
 
 
 def newest_versions(stored: DataFrame, rows: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ MESSAGE_SCHEMA = (
 )
 
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+# By default Spark silently skips a new file that is dated a week before the newest one seen.
+_ANY_AGE = "36500d"
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def archive_stream(
     A batch takes ``files_per_batch`` files, or else as many bytes as suit the cluster's size.
     """
     spark = archive.spark
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", _ANY_AGE)
     if files_per_batch is None:
         batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
         reader = reader.option("maxBytesPerTrigger", batch_bytes)

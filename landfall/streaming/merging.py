@@ -10,7 +10,7 @@ from landfall.functions.json_text import exact_fields
 from landfall.functions.table_columns import fill_columns, widen
 from landfall.location import Location
 from landfall.operators.envelopes import ARRIVAL_ORDER
-from landfall.operators.merge import KEY, VERSION, as_text, last_per_key, upsert
+from landfall.operators.merge import USUAL_IDENTITY, Identity, as_text, last_per_key, upsert
 from landfall.operators.rejects import all_elements, as_lines
 from landfall.runtime import cached, materialize, run_concurrently
 from landfall.sinks.catalog import register_version
@@ -27,17 +27,10 @@ _ARRIVAL_TYPE = (
 )
 
 
-def fold_updates(rows: DataFrame) -> DataFrame:
-    """Let each id's newest row from the feed replace all its other rows."""
-    from_feed = F.col(ARRIVAL).isNotNull()
-    winners = last_per_key(rows.where(from_feed), [KEY], [VERSION, ARRIVAL])
-    return upsert(rows.where(~from_feed), materialize(winners))
-
-
 class StreamMerging:
     """Merges the inserts and updates of some source tables into their warehouse tables.
 
-    Per id the greatest updatetime wins, and among equals the last to arrive. A merged row remembers
+    Per key the greatest version wins, and among equals the last to arrive. A merged row remembers
     its arrival, so the outcome does not depend on how the stream is cut into batches. A table gains
     a column for each new field. Whatever does not apply goes to the error area.
 
@@ -52,12 +45,14 @@ class StreamMerging:
         prefix: str = routing.TABLE_PREFIX,
         rewrite_share: float = DEFAULT_REWRITE_SHARE,
         register: bool = False,
+        identity: Identity = USUAL_IDENTITY,
     ):
         self.folder = folder
         self.sources = sources
         self.prefix = prefix
         self.rewrite_share = 0 if register else rewrite_share
         self.register = register
+        self.identity = identity
         self.errors = ErrorArea(folder / "errors")
         self.ledger = OffsetLedger(folder / "ledger")
 
@@ -78,6 +73,7 @@ class StreamMerging:
 
     def merge_batch(self, messages: DataFrame, batch: int) -> None:
         """Merge one batch. Doing so again completes what is missing and doubles nothing."""
+        key, version = self.identity
         is_wanted = (
             F.col("defect").isNull()
             & routing.is_one_of(self.sources)
@@ -85,17 +81,17 @@ class StreamMerging:
         )
         elements = as_lines(all_elements(messages)).select(
             routing.target_table(self.prefix).alias("destination"),
-            F.json_tuple(F.when(is_wanted, F.col("row_json")), KEY, VERSION).alias(KEY, VERSION),
+            F.json_tuple(F.when(is_wanted, F.col("row_json")), key, version).alias(key, version),
             *ARRIVAL_ORDER,
             "stage_key",
             "line_text",
         )
-        applies = F.col(KEY).isNotNull()
+        applies = F.col(key).isNotNull()
         with cached(elements):
             self.errors.keep(elements.where(~applies), batch)
             rows = elements.where(applies).withColumnRenamed("line_text", "row_json")
-            order = [VERSION, *ARRIVAL_ORDER]
-            newest = last_per_key(rows.drop("stage_key"), ["destination", KEY], order)
+            order = [version, *ARRIVAL_ORDER]
+            newest = last_per_key(rows.drop("stage_key"), ["destination", key], order)
             winners = materialize(newest, partition_by=["destination"])
         loads = measure_loads(winners)
         parsed = winners.withColumns(
@@ -105,7 +101,7 @@ class StreamMerging:
         def merge_into(name: str) -> None:
             table = self._table_named(name)
             stored = table.read_unfolded().drop(ARRIVAL).schema if table.base.numbers() else []
-            columns = widen(stored, [KEY, VERSION, *loads[name].field_names], [ARRIVAL, BATCH])
+            columns = widen(stored, [key, version, *loads[name].field_names], [ARRIVAL, BATCH])
             own = parsed.where(F.col("destination") == name)
             self._merge(name, own.select(*fill_columns(columns), ARRIVAL), batch)
 
@@ -122,4 +118,11 @@ class StreamMerging:
 
     def _table_named(self, name: str) -> FoldedTable:
         folder = Warehouse(self.folder / "warehouse").table_folder(name)
-        return FoldedTable(folder, [KEY], fold_updates, self.rewrite_share)
+        return FoldedTable(folder, [self.identity.key], self._fold, self.rewrite_share)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """Let each key's newest row from the feed replace all its other rows."""
+        key, version = self.identity
+        from_feed = F.col(ARRIVAL).isNotNull()
+        winners = last_per_key(rows.where(from_feed), [key], [version, ARRIVAL])
+        return upsert(rows.where(~from_feed), materialize(winners), key)

@@ -156,11 +156,12 @@ def write_file(path: Path, *lines: dict | str) -> None:
     path.write_text("".join(text + "\n" for text in texts))
 
 
-def deliver(inbox: Path, rows) -> None:
+def deliver(inbox: Path, rows) -> Path:
     """Add one file of records to the folder that a stream follows."""
     inbox.mkdir(exist_ok=True)
-    file_no = len(list(inbox.iterdir()))
-    pq.write_table(table("change_messages", rows), inbox / f"{file_no:03}.parquet")
+    file = inbox / f"{len(list(inbox.iterdir())):03}.parquet"
+    pq.write_table(table("change_messages", rows), file)
+    return file
 
 
 def rows_of(rows: DataFrame, *columns: str) -> Counter:

@@ -61,6 +61,26 @@ def test_merge_a_stream_into_a_typed_table(spark, landfall):
     )
 
 
+def test_merge_by_other_fields_than_id_and_updatetime(spark, landfall, tmp_path):
+    versions = [{"code": "a", "utime": "t2", "id": "1"}, {"code": "a", "utime": "t1", "id": "2"}]
+    deliver(tmp_path / "coupons", records(envelope("coupons", "UPDATE", *versions)))
+    stored = frame(spark, "code string, utime string", ("a", "t0"), ("b", "t0"))
+    stored.write.parquet(str(tmp_path / "old"))
+    source, fields = "--archive ~/coupons --drain", "--id-field code --version-field utime"
+
+    landfall(
+        f"merge {source} {fields} --out ~/streamed --tables shop.coupons "
+        "--start-from shop.coupons=~/old --prefix cli_ --register"
+    )
+    landfall(f"stage {source} --area ~/area --checkpoint ~/checkpoint")
+    landfall(
+        f"merge-area --area ~/area --key shop-coupons-UPDATE {fields} --table ~/old "
+        "--out ~/staged --register-as cli.coupons"
+    )
+    for name in ("cli_shop.coupons", "cli.coupons"):
+        assert rows_of(spark.table(name), "code", "utime") == Counter([("a", "t2"), ("b", "t0")])
+
+
 def test_stage_then_land_then_merge_what_was_set_aside(spark, landfall, tmp_path):
     landfall("stage --archive ~/archive --drain --area ~/area --checkpoint ~/checkpoint")
     assert "ods_shop.orders" in landfall("land-area --area ~/area --out ~/out --list-retired ~/old")

@@ -1,6 +1,7 @@
 """The main job over several batches, runs and failures."""
 
 import json
+import os
 from collections import Counter
 from dataclasses import replace
 
@@ -73,6 +74,14 @@ def test_each_run_takes_what_is_new_and_widens_the_table(spark, job, stream, tmp
     assert entries[-1].start_offset == entries[-1].end_offset == '{"feed":{"0":6}}'
 
 
+def test_a_file_that_was_copied_in_with_an_old_date_is_landed(job, stream, tmp_path):
+    job.run(stream, DRAIN)
+    os.utime(deliver(tmp_path / "inbox", SECOND), (1, 1))
+    job.run(stream, DRAIN)
+
+    assert landed(job) == ALL_LANDED
+
+
 def test_a_malformed_message_is_kept_with_its_bytes(job, stream):
     job.run(stream, DRAIN)
 
