@@ -85,8 +85,8 @@ def text_fields(json_object: Column) -> Column:
     return F.from_json(json_object, TEXT_FIELDS)
 
 
-def exact_fields(json_object: Column) -> Column:
-    """Like :func:`text_fields`, but keep every number as it is written. Use this to store rows."""
+def protect_numbers(json_object: Column) -> Column:
+    """Rewrite a valid object so that its fields, read as text, keep every number as written."""
 
     def untagged(entry: Column) -> Column:
         value = entry["value"]
@@ -96,8 +96,8 @@ def exact_fields(json_object: Column) -> Column:
         )
 
     entries = F.transform(distinct_entries(text_fields(_tag_values(json_object))), untagged)
-    exact = F.when(may_hold_fraction(json_object), F.map_from_entries(entries))
-    return exact.otherwise(text_fields(json_object))
+    all_strings = F.to_json(F.map_from_entries(entries))
+    return F.when(may_hold_fraction(json_object), all_strings).otherwise(json_object)
 
 
 def distinct_entries(fields: Column) -> Column:

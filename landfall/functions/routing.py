@@ -44,9 +44,9 @@ def stage_key() -> Column:
 
 
 def can_name_folder(key: Column) -> Column:
-    """Tell whether a key fits in a folder's name, where a special byte is escaped as three."""
+    """Tell whether a key fits in a folder's name, where a special character takes three bytes."""
     size = F.octet_length(key)
-    special = F.octet_length(F.regexp_replace(key, r"[\p{L}\p{N}_.-]+", ""))
+    special = F.regexp_count(key, F.lit(r"[\p{ASCII}&&[^\w.-]]"))
     is_short = (3 * size <= _MAX_KEY_BYTES) | (size + 2 * special <= _MAX_KEY_BYTES)
     return is_short & ~key.contains("\0")
 

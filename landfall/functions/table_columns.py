@@ -5,14 +5,12 @@ as ``ID`` beside ``id``, gets a column with a trailing underscore. The column's
 field's exact name.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from landfall.functions.columns import quoted
-
 _SOURCE_FIELD = "source_field"
 
 
@@ -46,17 +44,21 @@ def widen(
     return StructType(widened)
 
 
-def fill_columns(columns: Iterable[StructField], fields: str = "fields") -> list[Column]:
-    """Fill columns by name from a map of text fields; null where a field is absent."""
+def fill_columns(columns: Iterable[StructField]) -> list[Column]:
+    """Fill columns by name from a row's parsed ``fields``; null where a field is absent."""
     return [
-        F.col(fields)[source_field(column)].alias(column.name, metadata=column.metadata)
+        F.col("fields")[source_field(column)].alias(column.name, metadata=column.metadata)
         for column in columns
     ]
 
 
-def column_of(columns: Iterable[StructField], field: str) -> Column:
-    """Select the column that a field fills, under the field's name; null if there is none."""
-    for column in columns:
-        if source_field(column) == field:
-            return F.col(quoted(column.name)).alias(field)
-    return F.lit(None).cast("string").alias(field)
+def spread_json(rows: DataFrame, columns: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Fill columns by name from the valid objects in ``row_json``, and keep some other columns."""
+    values = [F.json_tuple("row_json", *source_fields(columns))] if columns else []
+    wanted = StructType([*columns, *(rows.schema[name] for name in keep)])
+    return rows.select(*values, *keep).toDF(*wanted.names).to(wanted)
+
+
+def column_name(columns: Iterable[StructField], field: str) -> str | None:
+    """Name the column that a field fills, if there is one."""
+    return next((column.name for column in columns if source_field(column) == field), None)

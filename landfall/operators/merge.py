@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from landfall.functions.columns import hash_first, quoted
 from landfall.functions.routing import DELETE
@@ -175,12 +176,8 @@ def deduplicate(stored: DataFrame, key: str = KEY, version: str = VERSION) -> Da
 
 def as_text(rows: DataFrame) -> DataFrame:
     """Turn typed columns into the text that the feed would carry for them."""
-    return rows.select(
-        *(
-            to_text(F.col(quoted(it.name)), it.dataType).alias(it.name, metadata=it.metadata)
-            for it in rows.schema
-        )
-    )
+    typed = (column for column in rows.schema if column.dataType != StringType())
+    return rows.withColumns({it.name: to_text(F.col(quoted(it.name)), it.dataType) for it in typed})
 
 
 def export_as_text(export: DataFrame) -> DataFrame:

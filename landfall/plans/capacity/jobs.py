@@ -16,7 +16,10 @@ def _rows_with_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct rows of each table change per day and overall, to size merges."""
+    """Estimate how many distinct rows of each table change per day and overall, to size merges.
+
+    ``row_count`` is exact, and ``id_estimate`` has a standard error of under 1%.
+    """
     return statistics.count_changed_ids(_rows_with_id(spark, data_dir))
 
 
@@ -26,14 +29,21 @@ def estimate_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_hot_rows(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Find the source rows that draw at least a given share of their table's changes."""
+    """Find the source rows that draw at least a given share of their table's changes.
+
+    Such rows skew every merge. None is missed, and none with under half that share is named.
+    """
     return statistics.hot_ids(_rows_with_id(spark, data_dir), share)
 
 
 def forecast_hourly_volume(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn each topic's rhythm without its last day, save the model, and forecast that day."""
+    """Learn each topic's rhythm without its last day, save the model, and forecast that day.
+
+    Each held-out hour's ``forecast`` stands beside its ``actual_count``, to show how far the model
+    can be trusted.
+    """
     messages = read_table(spark, data_dir, MESSAGES)
     last_day = F.lit(rhythm.day_span(messages)[1]).cast("date")
     hourly = checkpoint(rhythm.hourly_counts(messages))
@@ -49,6 +59,10 @@ def forecast_hourly_volume(
 
 
 def flag_abnormal_batches(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
-    """Flag each table's hours that look like a stall, a flood, a mass change or a backlog."""
+    """Flag each table's hours that look like a stall, a flood, a mass change or a backlog.
+
+    Gives only the flagged hours, with their ``findings`` and counts. A higher ``threshold``, in
+    standard deviations, flags fewer.
+    """
     mix = checkpoint(rhythm.hourly_mix(decode(read_messages(spark, data_dir))))
     return rhythm.flag_hours(mix, threshold)

@@ -25,7 +25,10 @@ from landfall.sources.data_folder import read_messages
 
 
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every record whether it can be read, and which table and change type it is for."""
+    """Tell for every record whether it can be read, and which table and change type it is for.
+
+    A missing name reads ``none``. ``element_count`` is the length of ``data``, if that is an array.
+    """
     return decode(read_messages(spark, data_dir)).select(
         *ADDRESS,
         "well_formed",
@@ -51,7 +54,12 @@ def route_change_rows(spark: SparkSession, data_dir: str, prefix: str = TABLE_PR
 def quarantine_bad_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep what cannot land, with its reason and its bytes, so that no loss is silent."""
+    """Keep what cannot land, with its reason and its bytes, so that no loss is silent.
+
+    A whole message is ``malformed``, or has ``no_data`` or ``bad_data``. A single element is a
+    ``null_row`` or ``bad_row``, or has ``no_target`` or an ``unsupported_type``. Running the job
+    again adds only the rejects of new records.
+    """
     table = BatchTable(output_folder(spark, out_dir) / "quarantine")
     quarantine(read_messages(spark, data_dir), table)
     return table.read().select(*ROW_ADDRESS, "reason")

@@ -35,7 +35,11 @@ from landfall.sources.data_folder import (
 
 
 def snapshot_per_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the staged goods updates batch by batch, keeping every version for a rollback."""
+    """Merge the staged goods updates batch by batch, keeping every version for a rollback.
+
+    Gives the rows of all versions by ``batch_no``. A batch without updates repeats the version
+    before it.
+    """
     start = read_table(spark, data_dir, "ods_goods")
     lines = staged.waiting_lines(read_staged_lines(spark, data_dir), [key_of(GOODS, UPDATE)])
     updates = staged.staged_rows(lines, start.columns).where(F.col(KEY).isNotNull())
@@ -52,7 +56,11 @@ def snapshot_per_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
 def daily_goods_snapshots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the goods table as it was known at the end of each day of the feed."""
+    """Write the goods table as it was known at the end of each day of the feed.
+
+    A day sees the changes that had arrived by its end, in commit order. A late message therefore
+    never alters an earlier day.
+    """
     stored = read_table(spark, data_dir, "ods_goods")
     changes = keyed(change_rows(read_messages(spark, data_dir), [GOODS], fields=stored.columns))
     first_day, last_day = day_span(read_table(spark, data_dir, MESSAGES))
@@ -65,7 +73,11 @@ def daily_goods_snapshots(
 def build_order_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write one row per version of an order's state, quantity and amount, with its validity."""
+    """Write one row per version of an order's state, quantity and amount, with its validity.
+
+    A version lasts from its commit to that of the next version or of a delete. ``valid_to`` is null
+    while it is current.
+    """
     tracked = ["order_state", "quantity", "amount"]
     changes = keyed(change_rows(read_messages(spark, data_dir), [ORDERS], fields=tracked))
     versions = history.build_versions(changes, tracked)
@@ -88,7 +100,11 @@ def rewind_goods_export(
 
 
 def compact_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write one net change per source row, so that a new consumer has far less to replay."""
+    """Write one net change per source row, so that a new consumer has far less to replay.
+
+    The ``net_type`` is DELETE if the last change is, else INSERT if the first is, else UPDATE. A
+    message that was sent again counts once.
+    """
     rows = with_fields(json_rows(first_sends(read_table(spark, data_dir, MESSAGES))))
     changes = keyed(rows.select("*", field(KEY), field(VERSION)))
     table = VersionedTable(output_folder(spark, out_dir) / "compacted_log")
@@ -102,7 +118,11 @@ def audit_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_orders_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each new order the price that its goods had when the order was committed."""
+    """Give each new order the price that its goods had when the order was committed.
+
+    ``price`` and ``priced_at`` are null if the feed has no earlier version of the goods, or if they
+    were deleted by then. The order of arrival does not matter.
+    """
     is_order = F.col("tbl_name") == ORDERS[1]
     goods_version = F.struct(*COMMIT_ORDER, "change_type", field("price"))
     messages = read_messages(spark, data_dir)

@@ -31,7 +31,10 @@ def find_orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_with_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the stored orders against a dump of their source, id by id."""
+    """Check the stored orders against a dump of their source, id by id.
+
+    Gives only the ids with a ``finding``: ``missing``, ``extra``, ``different`` or ``repeated``.
+    """
     export = export_as_text(read_table(spark, data_dir, "order_export"))
     return table_audit.reconcile(read_table(spark, data_dir, "ods_orders"), export)
 
@@ -54,7 +57,11 @@ def find_out_of_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_broken_change_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find changes that don't follow from their row's previous one, a sign of lost messages."""
+    """Find changes that don't follow from their row's previous one, a sign of lost messages.
+
+    The ``finding`` is ``double_insert``, ``after_delete`` or ``lost_update``. A message that was
+    sent again counts once.
+    """
     messages = first_sends(read_table(spark, data_dir, MESSAGES))
     return feed_audit.broken_chains(keyed(change_rows(messages, with_old=True)))
 

@@ -58,7 +58,11 @@ def land_change_stream(
 def land_change_stream_with_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Keep copies of the orders, goods and members current from the stream, and list them."""
+    """Keep copies of the orders, goods and members current from the stream, and list them.
+
+    Per id, the insert or update with the greatest updatetime replaces all stored rows; ties go to
+    the last to arrive. A row from the feed is listed with its partition and offset.
+    """
     sources = [ORDERS, GOODS, MEMBERS]
     merging = StreamMerging(output_folder(spark, out_dir), sources)
 
@@ -88,7 +92,11 @@ def stage_change_stream(
 def land_staged_folders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, prefix: str = TABLE_PREFIX
 ) -> DataFrame:
-    """Restore the staging area as files, land it in an empty warehouse, and report the arrivals."""
+    """Restore the staging area as files, land it in an empty warehouse, and report the arrivals.
+
+    Gives the lines and distinct ids that went from each folder to each destination. Only rows in an
+    INSERT folder with a clear database and table reach a table; all else goes to ``error``.
+    """
     out = output_folder(spark, out_dir)
     restore_staging_area(read_table(spark, data_dir, STAGED_LINES), out / "area")
     return AreaLanding(out / "area", Landing.below(out, prefix), out / "journal").run_pass()
@@ -97,7 +105,10 @@ def land_staged_folders(
 def append_staged_inserts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files: int = DEFAULT_FILES
 ) -> DataFrame:
-    """Append the staged files of new orders to a copy of the orders table, and read the table."""
+    """Append the staged files of new orders to a copy of the orders table, and read the table.
+
+    Fields fill the columns of the same name. Nothing is converted or deduplicated.
+    """
     out, stage_key = output_folder(spark, out_dir), key_of(ORDERS, INSERT)
     restore_staging_area(read_table(spark, data_dir, STAGED_LINES), out / "staging", stage_key)
     table = BatchTable(out / "orders")

@@ -17,7 +17,10 @@ from landfall.streaming.runner import DRAIN, Pace
 def stream_drop_resends(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Append the rows of each message once, however often it is sent or delivered."""
+    """Append the rows of each message once, however often it is sent or delivered.
+
+    Messages are the same if their topic and bytes are, however far apart they arrive.
+    """
     rows = UniqueRows(output_folder(spark, out_dir))
     rows.run(archive_stream(table_location(spark, data_dir, MESSAGES)), pace)
     return rows.read().drop("row_json")
@@ -26,7 +29,10 @@ def stream_drop_resends(
 def stream_mirror_all_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Keep a live copy of every keyed source table, following deletes and truncates too."""
+    """Keep a live copy of every keyed source table, following deletes and truncates too.
+
+    Each id keeps its last committed change. An older change that arrives late never revives a row.
+    """
     mirror = Mirror(output_folder(spark, out_dir))
     mirror.run(stream_messages(spark, data_dir), pace)
     return mirror.read()
@@ -35,7 +41,10 @@ def stream_mirror_all_tables(
 def stream_hourly_volume(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Keep counts of messages, rows and bytes per hour and staging key."""
+    """Keep counts of messages, rows and bytes per hour and staging key.
+
+    A late message counts in its own hour. Unreadable ones count under the key ``malformed``.
+    """
     volume = HourlyVolume(output_folder(spark, out_dir))
     volume.run(stream_messages(spark, data_dir), pace)
     return volume.read()
@@ -61,7 +70,10 @@ def stream_match_payments(
     pace: Pace = DRAIN,
     minutes: int = 60,
 ) -> DataFrame:
-    """Match each new order with the payments committed up to so many minutes after it."""
+    """Match each new order with the payments committed up to so many minutes after it.
+
+    Either side may arrive first or late. An order without a payment gives one row with nulls.
+    """
     matches = PaymentMatches(output_folder(spark, out_dir), timedelta(minutes=minutes))
     matches.run(stream_messages(spark, data_dir), pace)
     return matches.read()
@@ -81,7 +93,11 @@ def stream_enrich_orders(
 def stream_order_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
 ) -> DataFrame:
-    """Keep the count and amount of live orders per day and state."""
+    """Keep the count and amount of live orders per day and state.
+
+    An update or delete takes back what its order contributed before. Amounts that are no plain
+    decimals add nothing.
+    """
     totals = OrderTotals(output_folder(spark, out_dir))
     totals.run(stream_messages(spark, data_dir), pace)
     return totals.read()

@@ -46,7 +46,11 @@ def _copy_of(data_dir: str, name: str, out: Location) -> VersionedTable:
 def merge_staged_updates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files: int = DEFAULT_FILES
 ) -> DataFrame:
-    """Upsert the staged files of order updates into a copy of the orders table, and read it."""
+    """Upsert the staged files of order updates into a copy of the orders table, and read it.
+
+    Per id, the update with the greatest updatetime replaces all stored rows, even newer ones, or is
+    added. Ties go to the row staged last. Null ids match nothing.
+    """
     out, stage_key = output_folder(spark, out_dir), key_of(ORDERS, UPDATE)
     archived = read_table(spark, data_dir, STAGED_LINES)
     restore_staging_area(archived, out / "staging", stage_key, keep_order=True)
@@ -103,7 +107,11 @@ def full_outer_prefer_new(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_landed_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Repair a copy of the orders table in which repeated appends left several rows per id."""
+    """Repair a copy of the orders table in which repeated appends left several rows per id.
+
+    The row with the greatest updatetime stays, and ``copies`` counts the rows that its id had. Rows
+    without an id all stay.
+    """
     table = _copy_of(data_dir, "ods_orders", output_folder(spark, out_dir))
     return table.write(merge.deduplicate(table.read().drop("copies")))
 
@@ -162,7 +170,11 @@ def reprocess_error_folders(
 def merge_sharded_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Land the numbered shards of each source table as one table with a ``shard`` column."""
+    """Land the numbered shards of each source table as one table with a ``shard`` column.
+
+    A shard is a table named like ``points_03``. Each keeps the last committed change of its ids,
+    unless that is a delete. ``shard_count`` shows the ids that collide.
+    """
     messages = read_messages(spark, data_dir).where(may_name_shard())
     merged = merge_shards(keyed(with_key(json_rows(messages))))
     tables = VersionedTable(output_folder(spark, out_dir) / "logical_tables")
@@ -172,7 +184,10 @@ def merge_sharded_tables(
 def bootstrap_and_catch_up(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Start a goods table from the dump, then apply only the changes committed since the dump."""
+    """Start a goods table from the dump, then apply only the changes committed since the dump.
+
+    ``origin`` tells whether a row is still that of the ``export`` or came from the ``feed``.
+    """
     export = read_table(spark, data_dir, "goods_export")
     dump = merge.export_as_text(export)
     table = VersionedTable(output_folder(spark, out_dir) / "goods")

@@ -33,7 +33,10 @@ def read_current_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_ledger_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find offsets that were skipped or landed twice between one ledger entry and the next."""
+    """Find offsets that were skipped or landed twice between one ledger entry and the next.
+
+    Gives one ``gap`` or ``overlap`` per entry and partition, with the number of offsets in it.
+    """
     return offsets.find_discontinuities(read_table(spark, data_dir, LEDGER))
 
 
@@ -44,7 +47,11 @@ def count_messages_per_ledger_entry(spark: SparkSession, data_dir: str) -> DataF
 
 
 def measure_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per partition how far the jobs in the ledger are behind the topics."""
+    """Measure per partition how far the jobs in the ledger are behind the topics.
+
+    ``pending_count`` counts the distinct offsets from ``next_offset`` on, and ``oldest_pending`` is
+    the earliest of their times.
+    """
     messages = read_table(spark, data_dir, MESSAGES)
     return offsets.measure_lag(read_table(spark, data_dir, LEDGER), messages)
 

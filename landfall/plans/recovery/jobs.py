@@ -15,7 +15,11 @@ from landfall.streaming.runner import DRAIN
 
 
 def resume_from_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Go on after a lost checkpoint: stage only what lies at or beyond the ledger's offsets."""
+    """Go on after a lost checkpoint: stage only what lies at or beyond the ledger's offsets.
+
+    Where several jobs name a partition, the smallest offset holds; one that none names is read from
+    its start. The position reached is recorded in a new ledger.
+    """
     row_log = RowLog(output_folder(spark, out_dir))
     row_log.resume(stream_messages(spark, data_dir), read_table(spark, data_dir, LEDGER), DRAIN)
     return row_log.rows.read().select(*ROW_ADDRESS, "stage_key", KEY)

@@ -33,7 +33,11 @@ def infer_staged_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the fields that tables have gained or lost against the catalog, and since when."""
+    """Find the fields that tables have gained or lost against the catalog, and since when.
+
+    Only inserts are looked at, because updates may leave fields out. The ``drift`` is ``added``,
+    ``missing``, or ``unknown_table`` where the catalog lacks the whole table.
+    """
     inserts = change_rows(read_messages(spark, data_dir), types=[INSERT], fields=ALL_FIELDS)
     return schemas.find_drift(inserts.where("is_named"), read_table(spark, data_dir, CATALOG))
 
@@ -59,7 +63,11 @@ def find_version_columns(spark: SparkSession, data_dir: str, min_percent: int =
 def validate_against_catalog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Sort inserts and updates into accepted and quarantined rows, and list the violations."""
+    """Sort inserts and updates into accepted and quarantined rows, and list the violations.
+
+    A row is held against the presence, length and type that the catalog declares for each column.
+    Copies of a record count once.
+    """
     records = read_table(spark, data_dir, MESSAGES).dropDuplicates(list(ADDRESS))
     changes = with_fields(json_rows(records, types=[INSERT, UPDATE]))
     outcome = F.when(F.size("violations") == 0, "accepted").otherwise("quarantined")
@@ -74,7 +82,11 @@ def validate_against_catalog(
 def cast_orders_to_declared_types(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the all-text orders table with real types, and keep the text of rows that don't fit."""
+    """Write the all-text orders table with real types, and keep the text of rows that don't fit.
+
+    Nothing is trimmed or rounded: a value that does not fit exactly becomes null, and is named in
+    ``bad_columns``.
+    """
     out = output_folder(spark, out_dir)
     typed = schemas.cast_columns(read_table(spark, data_dir, "ods_orders"), ORDER_TYPES)
     rejects = typed.where(F.col("bad_columns") != "").select("original.*", "bad_columns")

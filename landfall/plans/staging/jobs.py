@@ -46,13 +46,19 @@ def compact_staged_files(
 
 
 def one_row_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one staged row for each ``name`` in each folder."""
+    """Keep one staged row for each ``name`` in each folder.
+
+    Rows without a name form one group. ``row_count`` tells for how many rows the kept one stands.
+    """
     lines = staged.waiting_lines(read_staged_lines(spark, data_dir))
     return staged.one_row_per_value(staged.staged_rows(lines, ["name"]), "name")
 
 
 def check_merge_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which UPDATE folders can be merged: those with an id and updatetime in every row."""
+    """Tell which UPDATE folders can be merged: those with an id and updatetime in every row.
+
+    ``tied_ids`` warns of ids whose newest updatetime stands in different lines.
+    """
     lines = staged.of_type(staged.waiting_lines(read_staged_lines(spark, data_dir)), UPDATE)
     return staged.merge_readiness(staged.staged_rows(lines))
 

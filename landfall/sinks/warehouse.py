@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import quoted
-from landfall.functions.json_text import exact_fields
-from landfall.functions.table_columns import column_of, fill_columns, widen
+from landfall.functions.json_text import protect_numbers
+from landfall.functions.table_columns import column_name, spread_json, widen
 from landfall.location import Location
 from landfall.runtime import collect_metadata, no_rows, run_concurrently
 from landfall.sinks.catalog import Publisher
 from landfall.sinks.tables import BATCH, DEFAULT_FILES, BatchTable
 
-_TABLE_FOLDER = "table="
+_TABLE = "table"
+_TABLE_FOLDER = f"{_TABLE}="
 _JSON_BYTES_PER_FILE = 64 * 1024 * 1024
 
 
@@ -69,7 +70,7 @@ class Warehouse:
         return [name for name in names if self.table(name).numbers()]
 
     def table_folder(self, name: str) -> Location:
-        escaped = "".join(char if char.isalnum() else quote(char, safe="") for char in name)
+        escaped = "".join(quote(char, safe="") if char.isascii() else char for char in name)
         return self.folder / (_TABLE_FOLDER + escaped)
 
     def table(self, name: str) -> BatchTable:
@@ -89,7 +90,7 @@ class Warehouse:
         gains at most ``files`` files, unless its rows are too many for so few writers.
         """
         extras = [name for name in rows.columns if name not in ("destination", "row_json")]
-        parsed = rows.withColumn("fields", exact_fields(F.col("row_json")))
+        protected = rows.withColumn("row_json", protect_numbers(F.col("row_json")))
         loads = measure_loads(rows)
 
         def append_to(name: str) -> None:
@@ -98,9 +99,9 @@ class Warehouse:
             columns = widen(
                 (column for column in stored if column.name not in extras),
                 loads[name].field_names,
-                reserved=[*extras, BATCH],
+                reserved=[*extras, BATCH, _TABLE],
             )
-            own = parsed.where(F.col("destination") == name).select(*fill_columns(columns), *extras)
+            own = spread_json(protected.where(F.col("destination") == name), columns, extras)
             if partition_by:
                 own = own.hint("rebalance", *partition_by)
             else:
@@ -116,16 +117,25 @@ class Warehouse:
     ) -> DataFrame:
         """Read ``destination``, some fields and some extra text columns of all tables together.
 
-        With ``batch``, only the rows of that batch are read.
+        With ``batch``, only the rows of that batch are read. Tables that spell the fields' columns
+        alike are read in one scan, so the plan does not grow with their number.
         """
-        parts = []
-        for name in self.names():
-            table = self.table(name)
+        alike = defaultdict(list)
+        for table in map(self.table, self.names()):
             if batch is None or batch in table.numbers():
-                rows = table.read(None if batch is None else [batch])
-                columns = [column_of(rows.schema, wanted) for wanted in fields]
-                parts.append(rows.select(F.lit(name).alias("destination"), *columns, *extras))
-        if not parts:
-            names = ["destination", *fields, *extras]
-            return no_rows(self.folder.spark, ", ".join(f"{quoted(it)} string" for it in names))
-        return reduce(DataFrame.unionByName, parts)
+                schema = table.schema(table.newest() if batch is None else batch)
+                folder = table.folder if batch is None else table.part(batch)
+                alike[tuple(column_name(schema, it) for it in fields)].append(folder.path)
+
+        def scan(columns: Sequence[str | None]) -> DataFrame:
+            schema = _all_text([*filter(None, columns), *extras, _TABLE])
+            reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+            values = (quoted(name) if name else F.lit(None) for name in columns)
+            return reader.parquet(*alike[columns]).select(_TABLE, *values, *extras)
+
+        empty = no_rows(self.folder.spark, _all_text(["destination", *fields, *extras]))
+        return reduce(DataFrame.union, map(scan, alike), empty)
+
+
+def _all_text(names: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in names)

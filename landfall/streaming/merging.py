@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import routing
-from landfall.functions.json_text import exact_fields
-from landfall.functions.table_columns import fill_columns, widen
+from landfall.functions.json_text import protect_numbers
+from landfall.functions.table_columns import spread_json, widen
 from landfall.location import Location
 from landfall.operators.envelopes import ARRIVAL_ORDER
 from landfall.operators.merge import USUAL_IDENTITY, Identity, as_text, last_per_key, upsert
@@ -94,16 +94,16 @@ class StreamMerging:
             newest = last_per_key(rows.drop("stage_key"), ["destination", key], order)
             winners = materialize(newest, partition_by=["destination"])
         loads = measure_loads(winners)
-        parsed = winners.withColumns(
-            {"fields": exact_fields(F.col("row_json")), ARRIVAL: F.struct(*ARRIVAL_ORDER)}
+        protected = winners.withColumns(
+            {"row_json": protect_numbers(F.col("row_json")), ARRIVAL: F.struct(*ARRIVAL_ORDER)}
         )
 
         def merge_into(name: str) -> None:
             table = self._table_named(name)
             stored = table.read_unfolded().drop(ARRIVAL).schema if table.base.numbers() else []
             columns = widen(stored, [key, version, *loads[name].field_names], [ARRIVAL, BATCH])
-            own = parsed.where(F.col("destination") == name)
-            self._merge(name, own.select(*fill_columns(columns), ARRIVAL), batch)
+            own = protected.where(F.col("destination") == name)
+            self._merge(name, spread_json(own, columns, [ARRIVAL]), batch)
 
         run_concurrently(self.folder.spark, merge_into, loads)
 

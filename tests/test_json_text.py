@@ -58,6 +58,7 @@ def test_numbers_keep_every_digit(spark):
     row = "{" + "".join(f'"{n}":{it},' for n, it in enumerate(bare)) + '"#3":"1.5,","x":null}'
     feed = messages(spark, f'{{"data":[{row}]}}', f'{{"data": [ {row.replace(":", " : ")} ]}}')
 
-    rows = json_rows(feed).select("row_json", json_text.exact_fields(F.col("row_json"))).collect()
+    stored = json_text.text_fields(json_text.protect_numbers(F.col("row_json")))
+    rows = json_rows(feed).select("row_json", stored).collect()
     fields = {str(n): it for n, it in enumerate(bare)} | {"#3": "1.5,", "x": None}
     assert rows == [(row, fields)] * 2

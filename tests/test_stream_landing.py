@@ -96,7 +96,7 @@ def test_a_malformed_message_is_kept_with_its_bytes(job, stream):
 
 
 def test_a_name_that_no_folder_can_have_does_not_stop_the_stream(job, folder, tmp_path):
-    unusable, usable = ["x" * 300, "📦" * 30, "a\0b"], ["订" * 64, "x" * 200]
+    unusable, usable = ["x" * 300, "/" * 90, "a\0b"], ["订" * 64, "📦" * 30, "x" * 200, "a %2F+*"]
     inserts = (envelope(name, "INSERT", {"id": "1"}) for name in unusable + usable)
     deliver(tmp_path / "inbox", records(*inserts))
     job.run(archive_stream(folder / "inbox"), DRAIN)

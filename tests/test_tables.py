@@ -1,5 +1,6 @@
 """Tables and the ledger under repeated and failing writes."""
 
+import json
 from collections import Counter
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from landfall.operators.merge import last_per_key
 from landfall.sinks.ledger import OffsetLedger
 from landfall.sinks.tables import MAX_FILE_BYTES, BatchTable, FoldedTable, VersionedTable, in_files
+from landfall.sinks.warehouse import Warehouse
 from tests.support import frame, rows_of
 
 ADDRESSES = "topic string, msg_partition int, msg_offset bigint"
@@ -53,6 +55,20 @@ def test_a_folded_table_reads_alike_whenever_it_is_rewritten(
     assert rows_of(table.read()) == Counter([("a", 2), ("b", 5), ("c", 1)])
 
 
+def test_a_warehouse_keeps_fields_apart_that_spark_would_confuse(spark, folder):
+    fields = ["id", "ID", "a.b`c", "", "landed_batch", "table", "c0", "row_json"]
+    row = {name: str(place) for place, name in enumerate(fields)}
+    batches = [[("a", {"ID": "x"}), ("A", {"id": "y"}), ("007", {})], [("a", row), ("A", row)]]
+    warehouse = Warehouse(folder)
+    for batch in batches:
+        lines = [(name, json.dumps(it), "origin") for name, it in batch]
+        warehouse.append(frame(spark, "destination string, row_json string, _key string", *lines))
+
+    assert rows_of(warehouse.read_fields(fields)) == Counter(
+        (name, *map(it.get, fields)) for batch in batches for name, it in batch
+    )
+
+
 def test_the_file_count_never_throttles_a_large_write(spark):
     rows = spark.range(0, 1000, numPartitions=50)
 
