@@ -4,11 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from landfall import runtime
 from landfall.location import Location
-from landfall.operators import screening
 from tests.awkward_data import write_awkward_folder
-from tests.support import settings, write_data_folder
+from tests.support import large_input_paths, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +17,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -34,16 +33,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_on_a_cluster(spark, monkeypatch):
-    """Take the paths of large inputs. Small ones would be broadcast or end up in one partition."""
-    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(screening, "_MIN_TABLE_BYTES", 0)
-    monkeypatch.setattr(screening, "_MIN_SIZE_RATIO", 0)
-    shuffled = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, shuffled):
+def as_on_a_cluster(spark):
+    with large_input_paths(spark):
         yield
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from landfall import runtime
+from landfall.operators import screening
 from landfall.plans.equivalent_sql import sql_of, with_views
 from landfall.sources.messages import MESSAGE_SCHEMA
 
@@ -193,6 +195,21 @@ def settings(spark, values: dict):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def large_input_paths(spark):
+    """Take the paths of large inputs. Small ones would be broadcast or end up in one partition."""
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with (
+        settings(spark, shuffled),
+        mock.patch.object(runtime, "MAX_BROADCAST_BYTES", -1),
+        mock.patch.multiple(screening, _MIN_TABLE_BYTES=0, _MIN_SIZE_RATIO=0),
+    ):
+        yield
+
+
 def failing_once(owner: type, method: str, when: str):
     """Let the first call of a method fail, ``before`` or ``after`` it has done its work."""
     original, calls = getattr(owner, method), itertools.count()

@@ -1,27 +1,32 @@
 """Every job whose result SQL can state gives exactly that result."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from landfall.plans.equivalent_sql import sql_of
 from landfall.plans.index import all_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, large_input_paths
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, data_dirs, name):
-    job, data_dir = JOBS[name], data_dirs["sf0.01"]
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+@pytest.fixture(scope="module", params=["sf0.01", "awkward", "empty"])
+def comparisons(request, spark, data_dirs) -> dict[str, Future]:
+    """Compare the selected jobs side by side, because one alone leaves most cores idle."""
+    data_dir = data_dirs[request.param]
+    tests = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    names = sorted({test.callspec.params["name"] for test in tests})
 
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, data_dir), JOBS[name], data_dir)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_rows(spark, data_dirs, as_on_a_cluster, name):
-    job, data_dir = JOBS[name], data_dirs["awkward"]
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+    paths = large_input_paths(spark) if request.param == "awkward" else nullcontext()
+    with paths, ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, data_dirs, name):
-    job, data_dir = JOBS[name], data_dirs["empty"]
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+def test_result_matches_sql(comparisons, name):
+    comparisons[name].result()
