@@ -162,7 +162,7 @@ def _tag_strings(json_value: Column) -> Column:
 
 
 def _tag_values(valid_json: Column) -> Column:
-    """Also turn every number into a tagged string, so that the parser cannot round it."""
+    """Also turn every number into a tagged string, so that the parser keeps its digits."""
     up_to_number = rf'\G((?:"{_STRING_CONTENT}"|[^-0-9"]++)*+)({_NUMBER})'
     return F.regexp_replace(_tag_strings(valid_json), up_to_number, f'$1"{_NUMBER_TAG}$2"')
 

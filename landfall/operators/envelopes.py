@@ -193,7 +193,7 @@ def _envelope_with_json() -> Column:
     """Parse once, and trust the result only where it can have neither of two flaws.
 
     That parse gives a string element as its bare content, which could pass for an object, and it
-    rounds numbers with a fraction.
+    may drop digits of a number with a fraction.
     """
     raw = F.col("msg_value").cast("string")
 

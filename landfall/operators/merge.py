@@ -84,7 +84,7 @@ def touched_rows(stored: DataFrame, winners: DataFrame, key: str = KEY) -> DataF
 def _prepare_join(stored: DataFrame, winners: DataFrame, key: str) -> tuple[Screened, DataFrame]:
     """Broadcast few keys. For more, keep as much of the table as possible out of the shuffle."""
     keys = winners.select(key)
-    if is_small(keys):
+    if is_small(winners):
         return Screened(suspect=stored, clear=stored.limit(0)), F.broadcast(keys)
     return screen(stored, winners, [key]), keys
 

@@ -131,10 +131,10 @@ def flag_hours(mix: DataFrame, threshold: float) -> DataFrame:
     """Flag the hours of :func:`hourly_mix` that lie ``threshold`` deviations from the usual.
 
     A ``stall`` or ``flood`` has far fewer or more messages than that hour usually has. Silent hours
-    in a row are judged together, so that the stall of a quiet table shows too. A ``mass_insert``,
+    in a row are taken together, so that the stall of a quiet table shows too. A ``mass_insert``,
     ``mass_update`` or ``mass_delete`` has far more rows of that type than so many messages usually
     carry. A ``delayed`` hour's messages mostly took far longer than usual. Hours outside a table's
-    first message and the feed's last are not judged.
+    first message and the feed's last are left out.
     """
     feed_end = F.lit(mix.agg(F.max("hour_start").cast("string")).first()[0]).cast("timestamp_ntz")
     counts = ["message_count", *map(_rows_of, ROW_CHANGES)]
@@ -144,8 +144,8 @@ def flag_hours(mix: DataFrame, threshold: float) -> DataFrame:
         fill_quiet_hours(mix, TABLE, feed_end.cast("date"))
         .fillna(0, counts)
         .withColumn("active_hours", F.count_if(messages > 0).over(same_table.orderBy("hour_start")))
-        .withColumn("is_judged", F.col("hour_start").between(first_hour, feed_end))
-        .where("is_judged")
+        .withColumn("in_span", F.col("hour_start").between(first_hour, feed_end))
+        .where("in_span")
     )
     usual = F.col("forecast")
 

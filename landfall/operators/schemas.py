@@ -76,11 +76,12 @@ def propose_types(inserts: DataFrame, min_percent: int) -> DataFrame:
     )
 
 
-def version_candidates(updates: DataFrame, min_percent: int) -> DataFrame:
+def version_candidates(updates: DataFrame) -> DataFrame:
     """Count for every field of ``old_fields`` the updates that raised it and that lowered it.
 
-    Numbers compare as numbers and all else as text. A field ``is_version`` if its rises, less its
-    falls, come to ``min_percent`` of the table's updates that tell what they overwrote.
+    Numbers compare as numbers and all else as text. Of a table's fields that fall at most once in a
+    hundred rises, the one that rises most often ``is_version``. It need not rise with every update,
+    since a busy row changes many times a second.
     """
     old, new = F.col("value"), F.col("fields")[F.col("col_name")]
     distance = new.try_cast("double") - old.try_cast("double")
@@ -95,9 +96,11 @@ def version_candidates(updates: DataFrame, min_percent: int) -> DataFrame:
         F.count_if(F.col("step") > 0).alias("raised_count"),
         F.count_if(F.col("step") < 0).alias("lowered_count"),
     )
-    net_rises = F.col("raised_count") - F.col("lowered_count")
+    rises = F.col("raised_count")
+    steady_rises = F.when(100 * F.col("lowered_count") <= rises, rises).otherwise(0)
+    is_best = steady_rises == F.max(steady_rises).over(Window.partitionBy(*TABLE))
     return fields.withColumnRenamed("row_count", "update_count").withColumn(
-        "is_version", 100 * net_rises >= min_percent * F.col("update_count")
+        "is_version", is_best & (steady_rises > 0)
     )
 
 

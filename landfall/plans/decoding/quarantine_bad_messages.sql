@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT topic, msg_partition, msg_offset, NULL::INT AS row_pos,
            CASE WHEN doc IS NULL THEN 'malformed'
                 WHEN coalesce(json_type(doc, 'data'), 'NULL') = 'NULL' OR len(elements) = 0 THEN 'no_data'
@@ -12,4 +12,4 @@ WITH judged AS (
                 WHEN change_type NOT IN ('INSERT', 'UPDATE') THEN 'unsupported_type' END
     FROM (SELECT *, unnest(elements) AS element, unnest(range(len(elements)))::INT AS row_pos FROM envelopes)
 )
-SELECT * FROM judged WHERE reason IS NOT NULL
+SELECT * FROM checked WHERE reason IS NOT NULL

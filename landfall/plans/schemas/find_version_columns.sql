@@ -13,8 +13,12 @@ WITH updates AS MATERIALIZED (
                    WHEN new_text > old_text THEN 1
                    WHEN new_text < old_text THEN -1 END AS step
     FROM pairs
+), counted AS (
+    SELECT db_name, tbl_name, col_name, update_count,
+           count(*) FILTER (step > 0) AS raised_count, count(*) FILTER (step < 0) AS lowered_count,
+           raised_count > 0 AND 100 * lowered_count <= raised_count AS is_steady
+    FROM steps GROUP BY db_name, tbl_name, col_name, update_count
 )
-SELECT db_name, tbl_name, col_name, update_count,
-       count(*) FILTER (step > 0) AS raised_count, count(*) FILTER (step < 0) AS lowered_count,
-       100 * (raised_count - lowered_count) >= 80 * update_count AS is_version
-FROM steps GROUP BY db_name, tbl_name, col_name, update_count
+SELECT * EXCLUDE (is_steady),
+       is_steady AND rank() OVER (PARTITION BY db_name, tbl_name, is_steady ORDER BY raised_count DESC) = 1 AS is_version
+FROM counted

@@ -53,11 +53,11 @@ def propose_column_types(spark: SparkSession, data_dir: str, min_percent: int =
     return proposed.join(declared, column, "left")
 
 
-def find_version_columns(spark: SparkSession, data_dir: str, min_percent: int = 80) -> DataFrame:
+def find_version_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the field that rises with a table's updates, by which a merge can order its versions."""
     messages = read_messages(spark, data_dir)
     updates = change_rows(messages, types=[UPDATE], fields=ALL_FIELDS, with_old=True)
-    return schemas.version_candidates(updates.where("is_named"), min_percent)
+    return schemas.version_candidates(updates.where("is_named"))
 
 
 def validate_against_catalog(

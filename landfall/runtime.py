@@ -93,7 +93,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def is_small(table: DataFrame) -> bool:
-    """Tell whether a written table, or some of its columns, is small enough to broadcast."""
+    """Tell whether the files of a written table are small enough to broadcast."""
     return estimated_bytes(table) <= MAX_BROADCAST_BYTES
 
 

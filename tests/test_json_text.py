@@ -29,10 +29,10 @@ def test_damaged_text_is_an_object_only_if_python_agrees(spark):
         texts.add(whole[:at] + splinters + whole[at + chance.randrange(3) :])
 
     text = F.col("text")
-    judged = frame(spark, "text string", *zip(texts)).select(
+    answers = frame(spark, "text string", *zip(texts)).select(
         text, json_text.is_one_object(text), json_text.field_kinds(text).isNotNull()
     )
-    assert set(rows_of(judged)) == {(it, *[is_object_in_python(it)] * 2) for it in texts}
+    assert set(rows_of(answers)) == {(it, *[is_object_in_python(it)] * 2) for it in texts}
 
 
 def test_rows_come_back_whole_and_in_their_places(spark):

@@ -84,6 +84,16 @@ def test_planted_incidents_are_flagged_and_ordinary_hours_are_not(spark, tmp_pat
     )
 
 
+def test_a_quiet_table_stalls_over_several_silent_hours_but_not_over_one(spark, tmp_path):
+    silent, value = [30, *range(100, 105)], envelope("coupons", "INSERT", {"id": "1"}, es=None)
+    messages = feed(lambda hour: [] if hour in silent else [value] * 4, hours=168)
+    data_dir = write_data_folder(tmp_path, change_messages=messages)
+
+    assert rows_of(flag_abnormal_batches(spark, data_dir), "hour_start", "findings") == Counter(
+        (START + timedelta(hours=hour), "stall") for hour in silent[1:]
+    )
+
+
 @pytest.mark.parametrize("data", ["awkward", "empty"])
 def test_thin_data_raises_no_alarm(spark, data_dirs, data):
     assert flag_abnormal_batches(spark, data_dirs[data], threshold=8).isEmpty()
