@@ -75,7 +75,7 @@ class OffsetLedger:
         return self._current()["entry_id"] + 1
 
     def has_recorded(self, batch_name: str) -> bool:
-        """Tell whether the current entry is that of this batch."""
+        """Tell whether this batch is the last that was recorded."""
         return self._current().get("batch_name") == batch_name
 
     def begin(self, batch_name: str) -> int:
@@ -85,7 +85,7 @@ class OffsetLedger:
         its rows would stand in for this batch's.
         """
         number = self.next_number()
-        reservation = self.folder / f"_begun-{number:012}"
+        reservation = self._reservation(number)
         if reservation.write_once(batch_name) != batch_name:
             raise RuntimeError(
                 f"batch {number} was begun under another checkpoint and may be partly written; "
@@ -108,8 +108,14 @@ class OffsetLedger:
         )
 
     def record_idle(self) -> None:
-        """Add an entry that ends where it starts: the job found nothing more to read."""
-        self._append(self.position())
+        """Add an entry that ends where it starts: the job found nothing more to read.
+
+        A stream that was stopped in mid-batch is going to repeat that batch. So a number that it
+        has begun is left to it, and once it is recorded, its name is carried on.
+        """
+        current = self._current()
+        if not self._reservation(current["entry_id"] + 1).exists():
+            self._append(current["end_offset"], batch_name=current.get("batch_name"))
 
     def read(self) -> DataFrame:
         """Read all entries with their status: 9 for the current one, 1 for the others."""
@@ -134,17 +140,20 @@ class OffsetLedger:
     def _entry(self, entry_id: int) -> Location:
         return self.folder / f"{_ENTRY_PREFIX}{entry_id:012}.json"
 
+    def _reservation(self, entry_id: int) -> Location:
+        return self.folder / f"_begun-{entry_id:012}"
+
     def _current(self) -> dict:
         names = self.folder.children(_ENTRY_PREFIX)
         if not names:
             raise FileNotFoundError(f"no ledger has been started in {self.folder.path}")
         return json.loads((self.folder / names[-1]).read_text())
 
-    def _append(self, end: str, **details: str) -> None:
+    def _append(self, end: str, **details: str | None) -> None:
         current = self._current()
         self._write(current["entry_id"] + 1, current["end_offset"], end, **details)
 
-    def _write(self, entry_id: int, start: str, end: str, **details: str) -> None:
+    def _write(self, entry_id: int, start: str, end: str, **details: str | None) -> None:
         entry = {
             "entry_id": entry_id,
             "job_name": self.job_name,

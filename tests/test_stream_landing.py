@@ -2,8 +2,10 @@
 
 import json
 import os
+import threading
 from collections import Counter
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -129,6 +131,25 @@ def test_a_failure_at_any_step_loses_and_doubles_nothing(
     assert job.ledger.read().where("start_offset != end_offset").count() == 2
 
 
+@pytest.mark.parametrize("is_recorded", [False, True])
+def test_a_stream_that_is_stopped_in_mid_batch_doubles_nothing(spark, job, stream, is_recorded):
+    record, has_ended = OffsetLedger.record, threading.Event()
+
+    def get_stopped(*args) -> None:
+        if is_recorded:
+            record(*args)
+        threading.Thread(target=spark.streams.active[0].stop).start()
+        has_ended.wait(2)
+
+    with mock.patch.object(OffsetLedger, "record", get_stopped):
+        job.run(stream, DRAIN)
+    has_ended.set()
+    job.run(stream, DRAIN)
+
+    assert list(landed(job).values()) == [1, 1, 1]
+    assert job.ledger.position() == '{"feed":{"0":3}}'
+
+
 def test_a_lost_checkpoint_goes_on_from_the_ledger(job, stream, folder, tmp_path):
     job.run(stream, DRAIN)
     deliver(tmp_path / "inbox", SECOND)
