@@ -159,16 +159,18 @@ class FoldedTable:
         self.rewrite_share = rewrite_share
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        """Merge the rows of a batch, which are already folded among themselves."""
-        versions = self.base.numbers()
-        if not versions:
+        """Merge the rows of a batch, which are already folded among themselves.
+
+        A repeated batch is computed again, because a stateful stream refuses to go on otherwise.
+        """
+        if batch == min(self.base.numbers(), default=batch):
             self.base.write(rows, batch)
-        elif batch > versions[-1]:
-            self.changes.append(rows, batch)
-            version, waiting = self._parts(batch)
-            waiting_bytes = sum(self.changes.part(number).size() for number in waiting)
-            if waiting_bytes >= self.rewrite_share * self.base.part(version).size():
-                self.base.write(self.read(batch), batch)
+            return
+        self.changes.append(rows, batch)
+        version, waiting = self._parts(batch)
+        waiting_bytes = sum(self.changes.part(number).size() for number in waiting)
+        if waiting and waiting_bytes >= self.rewrite_share * self.base.part(version).size():
+            self.base.write(self.read(batch), batch)
 
     def read(self, batch: int | None = None) -> DataFrame:
         """Read the table as it stood after the given batch, or else as it stands now."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landfall.location import Location
 from landfall.operators.envelopes import json_rows, with_digest, with_key
 from landfall.operators.merge import KEY, VERSION
-from landfall.streaming.runner import CHECKPOINT, HOURLY, Pace, run, state_on_disk
+from landfall.streaming.runner import CHECKPOINT, HOURLY, Pace, run_file_sink, state_on_disk
 
 _ROW_SCHEMA = (
     "topic string, stage_key string, sent_ms bigint, row_pos int, id string, updatetime string, "
@@ -51,9 +51,8 @@ class UniqueRows:
         rows = with_key(json_rows(drop_resends(messages.select("topic", "msg_value")))).select(
             "topic", "stage_key", "sent_ms", "row_pos", KEY, VERSION, "row_json"
         )
-        writer = rows.writeStream.format("parquet").option("path", self.table.path)
         with state_on_disk(messages.sparkSession):
-            run(writer, self.checkpoint, pace)
+            run_file_sink(rows.writeStream.format("parquet"), self.table, self.checkpoint, pace)
 
     def read(self) -> DataFrame:
         """Read the rows of all committed batches."""

@@ -82,13 +82,18 @@ def run_batches(
 ) -> None:
     """Hand each batch and its number to ``handle``, which writes below ``folder``.
 
-    After a failure Spark repeats the last batch under the same number. A stream that has lost its
-    checkpoint would count from 0 again and have new batches taken for repeats, so that is refused.
+    After a failure Spark repeats the last batch under the same number.
     """
-    checkpoint = folder / CHECKPOINT
-    if folder.children() and not checkpoint.exists():
-        raise RuntimeError(f"{folder.path} holds output but no checkpoint; use a new folder")
-    run(_batchwise(stream, handle, pace).outputMode(mode), checkpoint, pace)
+    _require_checkpoint(folder, folder / CHECKPOINT)
+    run(_batchwise(stream, handle, pace).outputMode(mode), folder / CHECKPOINT, pace)
+
+
+def run_file_sink(
+    writer: DataStreamWriter, folder: Location, checkpoint: Location, pace: Pace
+) -> None:
+    """Let one of Spark's file sinks add the stream's rows to a folder."""
+    _require_checkpoint(folder, checkpoint)
+    run(writer.option("path", folder.path), checkpoint, pace)
 
 
 def run_with_ledger(
@@ -121,6 +126,12 @@ def run_with_ledger(
         ledger.record_idle()
 
 
+def _require_checkpoint(output: Location, checkpoint: Location) -> None:
+    """Refuse a stream that would count from 0 again, and have new batches taken for repeats."""
+    if output.children() and not checkpoint.children():
+        raise RuntimeError(f"{output.path} holds output but has no checkpoint; use a new folder")
+
+
 def _batchwise(stream: DataFrame, handle: BatchHandler, pace: Pace) -> DataStreamWriter:
     def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
         held = cached(batch) if pace.cache_batches else nullcontext()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landfall.location import Location
 from landfall.operators.rejects import all_elements, as_lines
 from landfall.runtime import shared_folder
-from landfall.streaming.runner import HOURLY, Pace, run
+from landfall.streaming.runner import HOURLY, Pace, run, run_file_sink
 
 DEBUG_PACE = Pace(interval="10 seconds")
 
@@ -21,7 +21,7 @@ def stage_stream(
 ) -> None:
     """Add each change row as a JSON line to the folder of its staging key, exactly once."""
     writer = _keyed_lines(messages).writeStream.format("text").partitionBy("key")
-    run(writer.option("path", area.path), checkpoint, pace)
+    run_file_sink(writer, area, checkpoint, pace)
 
 
 def print_stream(messages: DataFrame, pace: Pace = DEBUG_PACE) -> None:

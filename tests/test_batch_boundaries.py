@@ -9,7 +9,11 @@ from pyspark.errors import StreamingQueryException
 from landfall.plans.index import all_jobs
 from landfall.sinks.ledger import OffsetLedger
 from landfall.sinks.tables import BatchTable, FoldedTable, VersionedTable
-from tests.support import assert_matches_sql, deliver, failing_once
+from landfall.sources.messages import archive_stream
+from landfall.streaming.monitors import HourlyVolume
+from landfall.streaming.runner import DRAIN
+from landfall.streaming.staging import stage_stream
+from tests.support import assert_matches_sql, deliver, envelope, failing_once, records, rows_of
 
 # Each stream job, with a write after which it is made to fail. Spark's file sinks have none.
 STREAM_JOBS = {
@@ -52,3 +56,23 @@ def test_three_runs_and_a_failure_equal_one_run(spark, data_dirs, as_on_a_cluste
     deliver(inbox, messages[880:])
 
     assert_matches_sql(run(), job, str(whole))
+
+
+def test_a_stateful_stream_gets_past_a_batch_that_was_already_merged(folder, tmp_path):
+    volume = HourlyVolume(folder / "out")
+    deliver(tmp_path / "inbox", records(None))
+    with failing_once(FoldedTable, "merge", "after"), pytest.raises(StreamingQueryException):
+        volume.run(archive_stream(folder / "inbox"), DRAIN)
+    deliver(tmp_path / "inbox", records(None, None, first=1))
+    volume.run(archive_stream(folder / "inbox"), DRAIN)
+
+    assert rows_of(volume.read(), "stage_key", "message_count") == {("malformed", 3): 1}
+
+
+def test_staging_without_its_checkpoint_is_refused(folder, tmp_path):
+    deliver(tmp_path / "inbox", records(envelope("orders", "INSERT", {"id": "1"})))
+    messages = archive_stream(folder / "inbox")
+    stage_stream(messages, folder / "area", folder / "checkpoint", DRAIN)
+
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        stage_stream(messages, folder / "area", folder / "new checkpoint", DRAIN)
