@@ -340,7 +340,8 @@ def _pace(args: Namespace, usual: Pace = HOURLY) -> Pace:
 
 
 def _read_table(spark: SparkSession, table: str) -> DataFrame:
-    return as_text(spark.read.parquet(table) if "/" in table else spark.table(table))
+    rows = spark.read.parquet(table, mergeSchema=True) if "/" in table else spark.table(table)
+    return as_text(rows)
 
 
 def _show(rows: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import routing
 from landfall.functions.json_text import protect_numbers
-from landfall.functions.table_columns import spread_json, widen
+from landfall.functions.table_columns import column_name, spread_json, widen
 from landfall.location import Location
 from landfall.operators.envelopes import ARRIVAL_ORDER
 from landfall.operators.merge import USUAL_IDENTITY, Identity, as_text, last_per_key, upsert
@@ -63,7 +63,7 @@ class StreamMerging:
     def start_from(self, source: tuple[str, str], stored: DataFrame) -> None:
         """Fill a table with the rows it holds before the stream, as text, unless it exists."""
         if not self.table(source).base.numbers():
-            rows = as_text(stored).withColumn(ARRIVAL, F.lit(None).cast(_ARRIVAL_TYPE))
+            rows = as_text(stored.drop(BATCH)).withColumn(ARRIVAL, F.lit(None).cast(_ARRIVAL_TYPE))
             self._merge(self._name_of(source), rows, batch=0)
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
@@ -102,6 +102,8 @@ class StreamMerging:
             table = self._table_named(name)
             stored = table.read_unfolded().drop(ARRIVAL).schema if table.base.numbers() else []
             columns = widen(stored, [key, version, *loads[name].field_names], [ARRIVAL, BATCH])
+            if any(column_name(columns, it) != it for it in self.identity):
+                raise ValueError(f"{name} spells {key} or {version} in another case than the feed")
             own = protected.where(F.col("destination") == name)
             self._merge(name, spread_json(own, columns, [ARRIVAL]), batch)
 

@@ -61,6 +61,19 @@ def test_merge_a_stream_into_a_typed_table(spark, landfall):
     )
 
 
+def test_merge_goes_on_from_a_landed_table_that_has_gained_columns(spark, landfall, tmp_path):
+    deliver(tmp_path / "archive", records(envelope("orders", "INSERT", {"gift": "yes"}), first=5))
+    landfall("land --archive ~/archive --drain --files-per-batch 1 --out ~/landed")
+    landfall(
+        "merge --archive ~/archive --drain --out ~/out --tables shop.orders --prefix cli_on_ "
+        "--start-from shop.orders=~/landed/warehouse/table=ods_shop.orders --register"
+    )
+
+    assert rows_of(spark.table("cli_on_shop.orders"), "id", "amount", "gift") == Counter(
+        [("1", "6", None), ("2", "7", None), (None, None, "yes")]
+    )
+
+
 def test_merge_by_other_fields_than_id_and_updatetime(spark, landfall, tmp_path):
     versions = [{"code": "a", "utime": "t2", "id": "1"}, {"code": "a", "utime": "t1", "id": "2"}]
     deliver(tmp_path / "coupons", records(envelope("coupons", "UPDATE", *versions)))
