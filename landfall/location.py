@@ -76,9 +76,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small metadata file; fail if it exists."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file; fail if it exists."""
         stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
