@@ -1,11 +1,27 @@
 """Ready-made corpus jobs: each applies one operator to the whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import decontamination, line_dedup, quality
+from landfall.llm import (
+    bpe,
+    decontamination,
+    language_id,
+    line_dedup,
+    near_dedup,
+    quality,
+    secret_scan,
+    toxicity,
+    warc,
+    warc_files,
+)
+from landfall.llm.corpus import is_held_out
+from landfall.runtime import output_folder
 from landfall.sources.data_folder import read_table
 
+TOKENIZER_FILE = "word_bpe_49k.json"
+TOXIC_FROM = 0.7
+
 
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document how many of its words lie in ten-word passages of the benchmark."""
@@ -40,3 +56,73 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "failed_rules",
     )
+
+
+def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each document's credentials, found by patterns and by the formats that these teach."""
+    docs = read_table(spark, data_dir, "documents")
+    found = secret_scan.scan_secrets(docs, secret_scan.learn_formats(secret_scan.label_tokens(docs)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        parts = F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
+        return F.array_join(parts, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(it)).cast("long").alias(f"n_{it}") for it in secret_scan.PATTERNS),
+        F.sha2(spelled(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and predict them for all."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(F.col("doc_id"))
+    model = language_id.fit_language_model(docs.where(~held_out))
+    return language_id.identify_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "family"
+    )
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put each document in its class of copies and near copies, and mark one of each to keep."""
+    classes = near_dedup.classify_near_duplicates(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "class_size", "kept")
+
+
+def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archive the pages by content, export the rebuilt records as WARC files, and read these back."""
+    out = output_folder(spark, out_dir)
+    archive = warc.ContentArchive(out / "archive")
+    archive.store_pages(read_table(spark, data_dir, "pages"))
+    warc_files.write_warc(archive.records(), out / "warc")
+    return warc.describe_pages(warc_files.read_warc(out / "warc"))
+
+
+def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from two thirds of the labels, and score all documents."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(F.col("doc_id"))
+    model = toxicity.fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def encode_and_decode(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document and decode it again; give the digests of its ids and of that text."""
+    docs = read_table(spark, data_dir, "documents")
+    tokenizer = bpe.read_tokenizer(TOKENIZER_FILE, tokenizer_dir)
+    return bpe.encode_documents(docs, tokenizer, packed=True, with_decoded=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

@@ -184,7 +184,7 @@ def _similar_lines(
     )
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        similar = _edit_similar(F.col("high_content"), F.col("low_content"), min_similarity)
+        similar = edit_similar(F.col("high_content"), F.col("low_content"), min_similarity)
         return grouping.with_contents(pairs, contents).where(similar)
 
     sketches = members.select("bucket", "node", fingerprint.alias("sketch"))
@@ -213,7 +213,7 @@ def _fetch_words(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     return holders.select(F.inline(let(F.split("text", "\n"), pick)))
 
 
-def _edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
+def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Compare two arrays of words by the edit distance of their characters.
 
     The distance costs the product of the lengths, so the words that both begin or end with are cut
