@@ -1,18 +1,25 @@
 """Sending a batch of text lines to their warehouse tables or to the error area."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import routing
+from landfall.functions.folder_names import (
+    fits_as_written,
+    fits_when_escaped,
+    original_form,
+    stored_form,
+)
 from landfall.location import Location
 from landfall.operators.merge import KEY, VERSION
 from landfall.operators.staged import parse_lines
 from landfall.sinks.catalog import Publisher
 from landfall.sinks.error_area import ErrorArea
-from landfall.sinks.tables import DEFAULT_FILES
-from landfall.sinks.warehouse import Warehouse
+from landfall.sinks.text import write_by_folder
+from landfall.sinks.warehouse import DIGEST, Warehouse, destination_digest
 
 # The column that tells which staging key a landed row had.
 ORIGIN = "_stage_key"
@@ -24,14 +31,15 @@ class Landing:
 
     A batch is read once and staged as text, by destination and staging key. Each table then reads
     only its own folder, the rest is moved to the error area, and the staged copy is removed. The
-    staging folder and the error area must lie on the same file system.
+    staging folder and the error area must lie on the same file system. ``files`` limits the files
+    that a batch adds to a table, and with them the tasks that write it.
     """
 
     staging: Location
     warehouse: Warehouse
     errors: ErrorArea
     prefix: str = routing.TABLE_PREFIX
-    files: int = DEFAULT_FILES
+    files: int | None = None
 
     @classmethod
     def below(
@@ -46,39 +54,55 @@ class Landing:
         """The folders that hold numbered batches."""
         return [self.warehouse.folder, self.errors.folder]
 
-    def land(self, lines: DataFrame, is_row: Column, batch: int) -> None:
+    def land(
+        self, lines: DataFrame, may_append: Column, batch: int, from_files: bool = False
+    ) -> None:
         """Land one batch. Doing so again completes what is missing and doubles nothing.
 
         ``lines`` has ``line_text``, its ``stage_key`` and the three names that make up the key.
-        ``is_row`` tells the lines that are JSON objects.
+        ``may_append`` must be false for a line that is no JSON object. For lines that come
+        ``from_files``, the key is their folder's as written, and their error folder gets that name.
         """
-        appends = (routing.action(merge_updates=False) == routing.APPEND) & is_row
-        destination = F.when(appends, routing.target_table(self.prefix))
-        routed = lines.select(
-            destination.otherwise(routing.ERROR_DESTINATION).alias("destination"),
-            F.col("stage_key").alias("key"),
-            "line_text",
+        key = F.col("stage_key")
+        fits = fits_when_escaped(key) & (fits_as_written(key) if from_files else F.lit(True))
+        appends = (routing.action(merge_updates=False) == routing.APPEND) & may_append
+        destination = F.when(appends, routing.target_table(self.prefix)).alias("destination")
+        # A key does not tell its table, since names may hold hyphens. So each insert carries it.
+        head = F.concat(F.hex("destination"), F.lit(" "))
+        routed = lines.select(destination, *stored_form(key, F.col("line_text"), fits)).select(
+            F.coalesce(destination_digest(), F.lit(routing.ERROR_DESTINATION)).alias(DIGEST),
+            "key",
+            F.concat_ws("", head, "line_text").alias("line_text"),
         )
         with self.staging.temporary(f"batch-{batch}") as staged:
-            # Without this, every task would write a file per key. Spark splits the large keys.
-            writer = routed.hint("rebalance", "key").write
-            writer.partitionBy("destination", "key").text(staged.path)
-            set_aside = staged / f"destination={routing.ERROR_DESTINATION}"
+            write_by_folder(routed, staged, may_have_marks=from_files)
+            set_aside = staged / f"{DIGEST}={routing.ERROR_DESTINATION}"
+            tables = [it for it in staged.children(f"{DIGEST}=") if it != set_aside.name]
+            for name in sorted(set_aside.children() if from_files else (), key=len):
+                (set_aside / unquote(name)).publish(set_aside / name)
             if set_aside.exists():
                 self.errors.batch_folder(batch).publish(set_aside)
-            if staged.children("destination="):
+            if tables:
                 self.warehouse.append(_staged_inserts(staged), batch, self.files)
 
-    def read(self, batch: int | None = None) -> DataFrame:
+    def read(self, batch: int | None = None, from_files: bool = False) -> DataFrame:
         """Read back the ``destination``, staging key, id and updatetime of one batch or of all."""
         landed = self.warehouse.read_fields([KEY, VERSION], [ORIGIN], batch)
+        key = F.col("folder_key" if from_files else "stage_key").alias("stage_key")
         set_aside = parse_lines(self.errors.read(batch)).select(
-            F.lit(routing.ERROR_DESTINATION).alias("destination"), "stage_key", KEY, VERSION
+            F.lit(routing.ERROR_DESTINATION).alias("destination"), key, KEY, VERSION
         )
         return set_aside.unionByName(landed.withColumnRenamed(ORIGIN, "stage_key"))
 
 
 def _staged_inserts(staged: Location) -> DataFrame:
-    reader = staged.spark.read.schema("row_json string, destination string, key string")
-    lines = reader.text(staged.path, lineSep="\n").withColumnRenamed("key", ORIGIN)
-    return lines.where(F.col("destination") != routing.ERROR_DESTINATION)
+    reader = staged.spark.read.schema(f"value string, {DIGEST} string, key string")
+    lines = reader.text(staged.path, lineSep="\n").where(F.col(DIGEST) != routing.ERROR_DESTINATION)
+    head = F.substring_index("value", " ", 1)
+    line = original_form(F.col("key"), F.substr("value", F.length(head) + 2))
+    return lines.select(
+        F.unhex(head).cast("string").alias("destination"),
+        DIGEST,
+        line["line_text"].alias("row_json"),
+        line["folder_key"].alias(ORIGIN),
+    )

@@ -1,75 +1,57 @@
 """Landing a whole staging area, pass by pass."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.batch.journal import Journal
 from landfall.batch.landing import Landing
 from landfall.functions import routing
-from landfall.location import Location
 from landfall.operators.merge import KEY
 from landfall.operators.staged import holds_row
-from landfall.runtime import broadcast_if_small
-from landfall.sinks.tables import BATCH, BatchTable, follow_numbering
-from landfall.sources.staging_area import list_staged_files, read_staging_area
+from landfall.sinks.tables import BatchTable, follow_numbering
 
-_FILE = ["file_path", "modified_ms"]
+# Reads a database's or table's name from its spelling in a folder's name.
+NameReader = Callable[[Column], Column]
 
 
-@dataclass(frozen=True)
-class AreaLanding:
-    """Appends an area's INSERT folders to their tables and moves all else to the error area.
+def as_written(name: Column) -> Column:
+    return name
 
-    The staged files belong to whoever wrote them, so they are retired in a journal rather than
-    removed. A pass first claims the files that no earlier pass has, then lands them, and last
-    writes its report. A pass that has no report yet is taken up again with the same files.
-    """
 
-    area: Location
-    landing: Landing
-    journal: Location
+def land_lines(lines: DataFrame, landing: Landing, batch: int, read_name: NameReader) -> None:
+    """Land staged lines as one batch. A folder's name is split as it is written."""
+    names = routing.split_stage_key(F.col("folder_key"))
+    names |= {it: read_name(names[it]) for it in ("db_name", "tbl_name")}
+    routed = lines.select("folder_key", "line_text").withColumns(names)
+    landing.land(
+        routed.withColumnRenamed("folder_key", "stage_key"), holds_row(), batch, from_files=True
+    )
 
-    @property
-    def claims(self) -> BatchTable:
-        return BatchTable(self.journal / "claims")
 
-    @property
-    def reports(self) -> BatchTable:
-        return BatchTable(self.journal / "reports")
+@dataclass(frozen=True)
+class AreaLanding:
+    """Appends an area's INSERT folders to their tables and moves all else to the error area."""
+
+    journal: Journal
+    landing: Landing
+    read_name: NameReader = as_written
 
     def run_pass(self) -> DataFrame:
         """Land the waiting files, and report the lines and ids that reached each destination."""
-        follow_numbering(self.landing.outputs, self.journal)
-        number = self.reports.next_number()
-        lines = self._claim(number).withColumns(routing.split_stage_key(F.col("stage_key")))
-        self.landing.land(lines, holds_row(), number)
-        self.reports.append(self._count_arrivals(number), number)
-        return self.reports.read([number])
-
-    def retired_files(self) -> DataFrame:
-        """List the staged files whose lines are safe, and which their owner may now remove."""
-        claims = self.claims.read(with_batch=True)
-        return claims.where(F.col(BATCH) < self.reports.next_number()).select("file_path")
-
-    def _claim(self, number: int) -> DataFrame:
-        lines = read_staging_area(self.area).drop("line_no")
-        claimed = self.claims.numbers()
-        if number not in claimed:
-            files = list_staged_files(self.area)
-            if claimed:
-                files = files.join(self.claims.read(), _FILE, "left_anti")
-            self.claims.append(files, number)
-        own = self.claims.read([number])
-        # The filter on the files' times spares opening those that were retired long ago.
-        oldest = own.agg(F.min("modified_ms")).first()[0]
-        recent = lines.where(F.col("modified_ms") >= F.lit(oldest))
-        return recent.join(broadcast_if_small(own), _FILE, "left_semi")
+        follow_numbering(self.landing.outputs, self.journal.folder)
+        number, reports = self.journal.current_pass(), BatchTable(self.journal.folder / "reports")
+        land_lines(self.journal.claim(number), self.landing, number, self.read_name)
+        reports.append(self._count_arrivals(number), number)
+        self.journal.finish(number)
+        return reports.read([number])
 
     def _count_arrivals(self, number: int) -> DataFrame:
         dir_name = F.concat(F.lit(routing.FOLDER_PREFIX), "stage_key").alias("dir_name")
         return (
-            self.landing.read(number)
+            self.landing.read(number, from_files=True)
             .groupBy(dir_name, "destination")
             .agg(F.count("*").alias("line_count"), F.count_distinct(KEY).alias("id_count"))
         )

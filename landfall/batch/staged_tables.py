@@ -2,13 +2,32 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from landfall.batch.journal import Journal
 from landfall.functions.table_columns import fill_columns, source_fields
 from landfall.location import Location
-from landfall.operators.merge import KEY, USUAL_IDENTITY, Identity, preview_upsert, upsert
+from landfall.operators.merge import (
+    KEY,
+    MERGE_KEY,
+    USUAL_IDENTITY,
+    VERSION,
+    Identity,
+    preview_upsert,
+    upsert,
+    with_merge_key,
+)
 from landfall.operators.staged import holds_row, latest_updates, staged_rows
+from landfall.runtime import temporary_tables
 from landfall.sinks.error_area import ErrorArea
-from landfall.sinks.tables import DEFAULT_FILES, BatchTable, VersionedTable, in_files
+from landfall.sinks.folded import RANK, KeyedTable
+from landfall.sinks.tables import (
+    DEFAULT_FILES,
+    BatchTable,
+    VersionedTable,
+    follow_numbering,
+    in_files,
+)
 from landfall.sources.staging_area import read_staging_area
 
 
@@ -18,49 +37,49 @@ def append_folder(
     table: BatchTable,
     errors: ErrorArea,
     batch: int,
-    files: int = DEFAULT_FILES,
+    files: int | None = DEFAULT_FILES,
 ) -> None:
-    """Append a folder's rows to an existing table, filling its columns by name.
+    """Append a folder's rows to an existing table, as ``files`` files, filling its columns by name.
 
     Fields without a column are ignored. Lines that are no JSON objects go to the error area.
     """
     lines = read_staging_area(area, stage_key)
-    errors.keep(lines.where(~holds_row()), batch)
+    errors.keep(lines.where(~holds_row()), batch, may_have_marks=True)
     columns = table.schema(table.newest())
     rows = staged_rows(lines, source_fields(columns)).select(*fill_columns(columns))
-    table.append(in_files(rows, files, area.size()), batch)
+    table.append(in_files(rows, files), batch)
 
 
 def merge_folder(
-    area: Location,
-    stage_key: str,
-    table: VersionedTable,
-    errors: ErrorArea,
-    files: int = DEFAULT_FILES,
-    identity: Identity = USUAL_IDENTITY,
+    journal: Journal, table: KeyedTable, errors: ErrorArea, version_field: str = VERSION
 ) -> None:
-    """Upsert the latest of a folder's rows per key, as the table's next version.
+    """Upsert the latest row per key among the files that no earlier pass has taken.
 
-    Until that version is complete, readers get the former one. Lines that are no JSON objects go to
-    the error area.
+    Until the table's next version is complete, readers get the former one. Lines that are no JSON
+    objects go to the error area.
     """
-    lines, stored, version = read_staging_area(area, stage_key), table.read(), table.next_number()
-    errors.keep(lines.where(~holds_row()), version)
-    merged = upsert(stored, _winners(lines, stored, identity), identity.key)
-    table.write(in_files(merged, files, table.size() + area.size()), version)
+    follow_numbering([table.folder, errors.folder], journal.folder)
+    number, identity = journal.current_pass(), Identity(tuple(table.keys), version_field)
+    lines = journal.claim(number)
+    errors.keep(lines.where(~holds_row()), number, may_have_marks=True)
+    columns = StructType([it for it in table.version().schema if it.name != RANK])
+    with temporary_tables(table.folder.spark):
+        table.merge(_winners(lines, columns, identity).withColumn(RANK, F.lit(number)), number)
+    journal.finish(number)
 
 
 def preview_folder(
     area: Location, stage_key: str, stored: DataFrame, identity: Identity = USUAL_IDENTITY
 ) -> DataFrame:
     """Give the rows that :func:`merge_folder` would write, each with its ``outcome``."""
-    winners = _winners(read_staging_area(area, stage_key), stored, identity)
-    return preview_upsert(stored, winners, identity.key)
+    winners = _winners(read_staging_area(area, stage_key), stored.schema, identity)
+    sides = (with_merge_key(it, identity.keys) for it in (stored, winners))
+    return preview_upsert(*sides, MERGE_KEY).drop(MERGE_KEY)
 
 
-def _winners(lines: DataFrame, stored: DataFrame, identity: Identity) -> DataFrame:
-    rows = staged_rows(lines, [*identity, *source_fields(stored.schema)])
-    return latest_updates(rows, stored.schema, identity=identity)
+def _winners(lines: DataFrame, columns: StructType, identity: Identity) -> DataFrame:
+    rows = staged_rows(lines, [*identity.keys, identity.version, *source_fields(columns)])
+    return latest_updates(rows, columns, identity=identity)
 
 
 def merge_version(table: VersionedTable, start: DataFrame, winners: DataFrame, batch: int) -> None:

@@ -1,11 +1,15 @@
 """Housekeeping for folders of text files: restoring, copying and compacting them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall.functions.folder_names import fits_as_written, keyed_line, stored_form
+from landfall.functions.routing import FOLDER_PREFIX
 from landfall.location import Location
 from landfall.operators.staged import is_waiting, waiting_lines
-from landfall.sinks.tables import BATCH
+from landfall.runtime import collect_metadata
+from landfall.sinks.tables import BATCH, number_delivery
+from landfall.sinks.text import sign_apart, signed, unmarked, write_lines
 
 
 def as_one_line(text: str) -> Column:
@@ -19,34 +23,36 @@ def as_one_line(text: str) -> Column:
 
 def restore_staging_area(
     archived: DataFrame, area: Location, stage_key: str | None = None, keep_order: bool = False
-) -> None:
-    """Lay archived lines out as a staging area of text files: all of it, or one key's folder.
+) -> int:
+    """Lay archived lines out as one batch of a staging area: all of them, or one key's folder.
 
-    Lines of unfinished files and of foreign folders go to ``unstaged=`` folders, where no landing
-    looks. Spark names the files anew. With ``keep_order`` there is a folder per batch, and file
-    names and lines sort as the archived ones did, which a merge needs to settle ties.
+    Returns the batch's number. The same lines again are the same batch, and others the next one.
+    Key folders get their archived names. Lines of unfinished files and of foreign folders go to the
+    folder ``unstaged``, where no landing looks. Spark names the files anew; with ``keep_order``
+    their names and lines sort as the archived ones did, which a merge needs to settle ties.
     """
-
-    def write(lines: DataFrame, folders: list[str], target: Location) -> None:
-        writer = lines.select(*folders, as_one_line("line_text")).write.mode("append")
-        writer.partitionBy(*folders).text(target.path)
-
     waiting = waiting_lines(archived, [] if stage_key is None else [stage_key])
-    waiting = waiting.withColumnsRenamed({"stage_key": "key", "batch_no": BATCH})
+    number = number_delivery(waiting, area / "_deliveries")
+    key, order = F.col("stage_key"), ["batch_no", "file_name", "line_no"]
+    lines = waiting.select(
+        *stored_form(key, as_one_line("line_text"), fits_as_written(key)), *order
+    )
+    # Spark would escape the folders' names, so they are written under digests and then renamed.
+    lines = lines.withColumn("digest", F.sha2("key", 256))
+    folders = collect_metadata(lines.select("digest", "key").distinct(), "staging folders")
+    plain = unmarked(lines)
     if keep_order:
-        order = [BATCH, "key", "file_name", "line_no"]
-        waiting = waiting.repartitionByRange(*order).sortWithinPartitions(*order)
-    with area.drafting() as draft:
-        write(waiting, [BATCH, "key"] if keep_order else ["key"], draft)
+        plain = plain.repartitionByRange("digest", *order).sortWithinPartitions("digest", *order)
+    files = plain.select("digest", "line_text").union(
+        sign_apart(lines.select("digest", "line_text"))
+    )
+    with (area / f"{BATCH}={number}").drafting() as draft:
+        files.write.option("maxRecordsPerFile", 0).partitionBy("digest").text(draft.path)
+        for folder in folders:
+            (draft / (FOLDER_PREFIX + folder.key)).publish(draft / f"digest={folder.digest}")
         if stage_key is None:
-            others = archived.where(~is_waiting()).withColumnRenamed("dir_name", "unstaged")
-            write(others, ["unstaged"], draft)
-
-
-def write_lines(lines: DataFrame, target: Location) -> None:
-    """Write a single text column as a new folder of text files; fail if the folder exists."""
-    with target.drafting_new() as draft:
-        lines.write.text(draft.path)
+            write_lines(archived.where(~is_waiting()).select("line_text"), draft / "unstaged")
+    return number
 
 
 def copy_lines(source: Location, target: Location) -> None:
@@ -54,19 +60,35 @@ def copy_lines(source: Location, target: Location) -> None:
     write_lines(source.spark.read.text(source.path, recursiveFileLookup=True), target)
 
 
-def compact_folders(lines: DataFrame, target: Location, max_files: int) -> None:
+def compact_folders(
+    lines: DataFrame, target: Location, max_files: int, file_bytes: int | None = None
+) -> None:
     """Write staged lines as a new staging area with at most ``max_files`` files per folder.
 
-    A file has one writer, so choose ``max_files`` to suit the largest folder.
+    A file has one writer. For large folders give ``file_bytes`` instead: each folder then gets as
+    many files of about that size as it needs.
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    # Each folder is dealt out to a run of max_files neighbouring tasks, and a task writes one file.
     tasks = max(max_files, lines.sparkSession.sparkContext.defaultParallelism)
-    slot = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(max_files))
-    task = F.pmod(F.hash("stage_key") + slot, F.lit(tasks)).cast("int")
-    dealt = lines.repartitionById(tasks, task).select(
-        F.col("stage_key").alias("key"), as_one_line("line_text")
+    files = F.lit(max_files)
+    if file_bytes is not None:
+        needed = F.ceil(F.sum(F.octet_length("line_text") + 1) / file_bytes).alias("files")
+        sizes = lines.groupBy("stage_key").agg(needed).where("files > 1")
+        large = collect_metadata(sizes, "large folders")
+        by_key = F.create_map(*(F.lit(it) for row in large for it in row)).cast("map<string,int>")
+        files = F.coalesce(by_key[F.col("stage_key")], F.lit(1))
+        tasks += sum(row.files for row in large)
+
+    # Each folder is dealt out to a run of neighbouring tasks, and a task writes one file to it.
+    slot = F.pmod(F.xxhash64("file_name", "line_no"), files)
+    task = F.pmod(F.hash("stage_key") + slot, F.lit(tasks)).cast("int").alias("task")
+    place = F.row_number().over(Window.partitionBy("key", "task").orderBy("task"))
+    dealt = (
+        lines.withColumn("line_text", as_one_line("line_text"))
+        .select(*keyed_line(), task)
+        .repartitionById(tasks, "task")
+        .select("key", signed(place == 1))
     )
     with target.drafting_new() as draft:
         dealt.write.option("maxRecordsPerFile", 0).partitionBy("key").text(draft.path)

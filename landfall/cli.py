@@ -7,39 +7,63 @@ import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.batch.declared_keys import merge_declared
+from landfall.batch.journal import Journal
 from landfall.batch.landing import Landing
-from landfall.batch.staged_area import AreaLanding
+from landfall.batch.staged_area import AreaLanding, as_written
 from landfall.batch.staged_tables import merge_folder, preview_folder
-from landfall.batch.text_files import compact_folders, copy_lines, write_lines
+from landfall.batch.text_files import compact_folders, copy_lines
+from landfall.functions.folder_names import unescape
 from landfall.functions.positions import EARLIEST
 from landfall.functions.routing import TABLE_PREFIX
 from landfall.location import Location
 from landfall.operators.merge import KEY, VERSION, Identity, as_text
 from landfall.plans.index import all_jobs
-from landfall.runtime import checkpoint
-from landfall.sinks.catalog import append_batch, register_batch, register_version
+from landfall.runtime import checkpoint, temporary_tables
+from landfall.sinks.catalog import (
+    DEFAULT_FORMAT,
+    Publisher,
+    append_batch,
+    catalog_name,
+    register_batch,
+    register_merged,
+)
 from landfall.sinks.error_area import ErrorArea
+from landfall.sinks.folded import KeyedTable, Upkeep
 from landfall.sinks.ledger import OffsetLedger
-from landfall.sinks.tables import DEFAULT_FILES, DEFAULT_REWRITE_SHARE, VersionedTable
+from landfall.sinks.tables import DEFAULT_FILES
+from landfall.sinks.text import write_lines
 from landfall.sinks.warehouse import Warehouse
-from landfall.sources.messages import archive_stream, kafka_stream, read_archive
+from landfall.sources.messages import archive_stream, kafka_stream, read_archive, starting_offsets
 from landfall.sources.staging_area import read_staging_area
 from landfall.streaming.landing import StreamLanding
 from landfall.streaming.merging import StreamMerging
 from landfall.streaming.progress import ProgressLog
 from landfall.streaming.runner import CHECKPOINT, HOURLY, Pace
 from landfall.streaming.staging import DEBUG_PACE, print_stream, stage_stream
+from landfall.streaming.takeover import TakeOver
 
 _SHOWN_ROWS = 50
-_PUBLISHERS = {"register": register_batch, "append": append_batch}
+_MEGABYTE = 1024 * 1024
 
 
 def land(spark: SparkSession, args: Namespace) -> None:
     """Append a stream's inserts to warehouse tables, set the rest aside and record offsets."""
-    _stream_landing(spark, args).run(_messages(spark, args), _pace(args))
+    job = _stream_landing(spark, args)
+    job.ledger.start()
+    job.run(_messages(spark, args, job.ledger.position()), _pace(args))
+
+
+def take_over(spark: SparkSession, args: Namespace) -> None:
+    """Land what stopped jobs left staged, then land the stream from their ledger's position."""
+    leftovers = Journal(Location(spark, args.area), Location(spark, args.out) / "journal")
+    TakeOver(_stream_landing(spark, args), leftovers, args.ledger_name).run(
+        _open_table(spark, args.former_ledger), partial(_messages, spark, args), _pace(args)
+    )
 
 
 def verify(spark: SparkSession, args: Namespace) -> None:
@@ -52,12 +76,30 @@ def verify(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Keep some warehouse tables current with a stream's inserts and updates."""
-    out, identity = Location(spark, args.out), _identity(args)
-    job = StreamMerging(out, args.tables, args.prefix, args.rewrite_share, args.register, identity)
+    """Keep some tables current with a stream's inserts and updates, and perhaps append the rest."""
+    identities = dict(_table_identity(it, _identity(args)) for it in args.tables)
+    job = StreamMerging(
+        Location(spark, args.out),
+        identities,
+        args.prefix,
+        Upkeep(args.rewrite_share, args.bucket_mb * _MEGABYTE, keep_versions=args.keep_versions),
+        register=args.register or args.take_names,
+        append_others=args.append_others,
+        publish=_publisher(args),
+    )
     for name, table in args.start_from:
-        job.start_from(_source_table(name), _read_table(spark, table))
-    job.run(_messages(spark, args), _pace(args))
+        job.merged.start_from(job.name_of(_source_table(name)), _read_table(spark, table))
+    for name in job.merged.tables:
+        if args.take_names and spark.catalog.tableExists(catalog_name(name)):
+            job.merged.take_over(name)
+    job.ledger.start()
+    job.run(_messages(spark, args, job.ledger.position()), _pace(args))
+
+
+def merge_by_keys(spark: SparkSession, args: Namespace) -> None:
+    """Merge an archive into one table per source table, each by the key that it declares."""
+    stored = {_source_table(name): _read_table(spark, table) for name, table in args.start_from}
+    merge_declared(read_archive(Location(spark, args.archive)), stored, Location(spark, args.out))
 
 
 def stage(spark: SparkSession, args: Namespace) -> None:
@@ -77,22 +119,29 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def land_area(spark: SparkSession, args: Namespace) -> None:
     """Land the files that wait in a staging area, and report where their lines went."""
-    journal = Location(spark, args.out) / "journal"
-    job = AreaLanding(Location(spark, args.area), _landing(spark, args), journal)
-    _show(job.run_pass())
+    journal = Journal(Location(spark, args.area), Location(spark, args.out) / "journal")
+    read_name = unescape if args.unescape else as_written
+    _show(AreaLanding(journal, _landing(spark, args), read_name).run_pass())
     if args.list_retired:
-        write_lines(job.retired_files(), Location(spark, args.list_retired))
+        write_lines(journal.retired_files(), Location(spark, args.list_retired))
 
 
 def merge_area(spark: SparkSession, args: Namespace) -> None:
-    """Merge the latest rows of one staged folder into a table, as its next version."""
-    area, out = Location(spark, args.area), Location(spark, args.out)
-    table = VersionedTable(out / "table")
+    """Merge the latest rows in a staged folder's new files into a table, as its next version."""
+    out, upkeep = Location(spark, args.out), Upkeep(0, args.bucket_mb * _MEGABYTE, args.files)
+    table = KeyedTable(out / "table", args.id_field, upkeep)
     if not table.numbers():
-        table.write(_read_table(spark, args.table))
-    merge_folder(area, args.key, table, ErrorArea(out / "errors"), args.files, _identity(args))
-    if args.register_as:
-        register_version(table, args.register_as)
+        table.start_from(_read_table(spark, args.table))
+    journal = Journal(Location(spark, args.area), out / "journal", args.key)
+    merge_folder(journal, table, ErrorArea(out / "errors"), args.version_field)
+    if args.register_as or args.take_name:
+        register_merged(table, args.register_as or args.table, args.take_name)
+
+
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a merged table that its newest versions no longer need."""
+    for folder in KeyedTable.open(Location(spark, args.table)).superseded(args.keep_versions):
+        print(folder.path)
 
 
 def preview_merge(spark: SparkSession, args: Namespace) -> None:
@@ -104,7 +153,8 @@ def preview_merge(spark: SparkSession, args: Namespace) -> None:
 def compact_area(spark: SparkSession, args: Namespace) -> None:
     """Write a staging area anew, with few files per folder."""
     lines = read_staging_area(Location(spark, args.area))
-    compact_folders(lines, Location(spark, args.out), args.files)
+    file_bytes = args.file_mb and args.file_mb * _MEGABYTE
+    compact_folders(lines, Location(spark, args.out), args.files, file_bytes)
 
 
 def copy_text(spark: SparkSession, args: Namespace) -> None:
@@ -127,11 +177,12 @@ def show_ledger(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ready-made jobs over a data folder."""
     parameters = {name: _number_or_text(value) for name, value in args.set}
-    result = all_jobs()[args.job](spark, args.data_dir, **parameters)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        _show(result)
+    with temporary_tables(spark):
+        result = all_jobs()[args.job](spark, args.data_dir, **parameters)
+        if args.save:
+            result.write.parquet(args.save)
+        else:
+            _show(result)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -170,21 +221,49 @@ def build_parser() -> ArgumentParser:
     own.add_argument("--archive", required=True, help="a Parquet file or folder of the records")
     own.add_argument("--topics", nargs="+", help="the topics that were landed (default: all)")
 
-    own = add(merge, _stream_options, _out_option, _prefix_option, _identity_options)
-    own.add_argument("--tables", required=True, nargs="+", type=_source_table, metavar="DB.TABLE")
-    _pairs_option(own, "--start-from", "DB.TABLE=STORED", "the rows a table has before the stream")
-    rewrites = own.add_mutually_exclusive_group()
-    rewrites.add_argument(
-        "--register",
+    own = add(
+        take_over, _stream_options, _area_option, _out_option, _landing_options, _progress_options
+    )
+    own.add_argument("--former-ledger", required=True, help="a catalog name, or a Parquet path")
+    own.add_argument("--ledger-name", required=True, help="the continued ledger's catalog name")
+
+    own = add(
+        merge,
+        _stream_options,
+        _out_option,
+        _catalog_options,
+        _identity_options,
+        _bucket_option,
+        _start_option,
+    )
+    own.add_argument(
+        "--tables",
+        required=True,
+        nargs="+",
+        metavar="DB.TABLE[:KEY,...[:VERSION]]",
+        help="the tables to merge, each perhaps with its own key fields and version field",
+    )
+    own.add_argument("--append-others", action="store_true", help="append other tables' inserts")
+    own.add_argument("--register", action="store_true", help="show merged tables in the catalog")
+    own.add_argument(
+        "--take-names",
         action="store_true",
-        help="show the tables in the catalog, and rewrite them with every batch",
+        help="start from the catalog's tables of these names, and show the merges in their place",
     )
-    rewrites.add_argument(
+    own.add_argument(
         "--rewrite-share",
         type=float,
-        default=DEFAULT_REWRITE_SHARE,
-        help="rewrite a table once its waiting changes reach this share of its size",
+        default=Upkeep.rewrite_share,
+        help="rewrite a bucket once its waiting changes exceed this share of its size",
     )
+    own.add_argument("--keep-versions", type=int, help="remove this run's files of older versions")
+
+    own = add(merge_by_keys, _out_option, _start_option)
+    own.add_argument("--archive", required=True, help="a Parquet file or folder of the records")
+
+    own = add(list_superseded)
+    own.add_argument("--table", required=True, help="the merged table's folder")
+    own.add_argument("--keep-versions", type=int, default=2, help="the newest versions that stay")
 
     own = add(stage, _stream_options, _area_option)
     own.add_argument("--checkpoint", required=True, help="the stream's checkpoint")
@@ -192,13 +271,17 @@ def build_parser() -> ArgumentParser:
     add(watch, _stream_options)
 
     own = add(land_area, _area_option, _out_option, _landing_options)
+    own.add_argument("--unescape", action="store_true", help="undo percent-escapes in table names")
     own.add_argument("--list-retired", help="list the files that have landed in this new folder")
 
-    own = add(merge_area, _area_option, _merge_options, _out_option, _files_option)
-    own.add_argument("--register-as", metavar="DB.TABLE", help="the result's name in the catalog")
+    own = add(merge_area, _area_option, _merge_options, _out_option, _files_option, _bucket_option)
+    shown = own.add_mutually_exclusive_group()
+    shown.add_argument("--register-as", metavar="DB.TABLE", help="the result's name in the catalog")
+    shown.add_argument("--take-name", action="store_true", help="show it in place of --table")
 
     add(preview_merge, _area_option, _merge_options)
-    add(compact_area, _area_option, _out_option, _files_option)
+    own = add(compact_area, _area_option, _out_option, _files_option)
+    own.add_argument("--file-mb", type=int, help="as many files of this size as a folder needs")
     add(copy_text, _out_option).add_argument("--source", required=True, help="the folder to copy")
 
     own = add(start_ledger, _ledger_option)
@@ -215,6 +298,9 @@ def _stream_options(parser: ArgumentParser) -> None:
     source.add_argument("--archive", help="a Parquet file or folder of archived records")
     parser.add_argument("--topics", nargs="+", help="the topics to read; needed with --brokers")
     _pairs_option(parser, "--kafka-option", "NAME=VALUE", "an option of the Kafka connector")
+    _pairs_option(
+        parser, "--partitions", "TOPIC=COUNT", "lets Kafka start at the ledger's position"
+    )
     parser.add_argument("--files-per-batch", type=int, help="the archive files that a batch takes")
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--interval", help=f"the time between batches (default: {HOURLY.interval})")
@@ -225,13 +311,22 @@ def _stream_options(parser: ArgumentParser) -> None:
 def _landing_options(parser: ArgumentParser) -> None:
     for name in ("staging", "warehouse", "errors"):
         parser.add_argument(f"--{name}", help=f"the {name} folder (default: OUT/{name})")
+    parser.add_argument("--files", type=int, help="at most so many files per table and batch")
+    _catalog_options(parser)
+
+
+def _catalog_options(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--catalog",
-        choices=_PUBLISHERS,
+        choices=("register", "append"),
         help="register the landed folders as external tables, or append to the catalog's own",
     )
-    _prefix_option(parser)
-    _files_option(parser)
+    parser.add_argument(
+        "--table-format",
+        default=DEFAULT_FORMAT,
+        help="of tables that appending creates: orc, hive, ...",
+    )
+    parser.add_argument("--prefix", default=TABLE_PREFIX, help="put before each database's name")
 
 
 def _progress_options(parser: ArgumentParser) -> None:
@@ -246,7 +341,9 @@ def _merge_options(parser: ArgumentParser) -> None:
 
 
 def _identity_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--id-field", default=KEY, help="the field that identifies a row")
+    parser.add_argument(
+        "--id-field", nargs="+", default=[KEY], help="the fields that identify a row"
+    )
     parser.add_argument("--version-field", default=VERSION, help="its greatest value as text wins")
 
 
@@ -272,8 +369,13 @@ def _ledger_option(parser: ArgumentParser) -> None:
     parser.add_argument("--ledger", required=True, help="the offset ledger's folder")
 
 
-def _prefix_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--prefix", default=TABLE_PREFIX, help="put before each database's name")
+def _bucket_option(parser: ArgumentParser) -> None:
+    usual = Upkeep.bucket_bytes // _MEGABYTE
+    parser.add_argument("--bucket-mb", type=int, default=usual, help="the unit that is rewritten")
+
+
+def _start_option(parser: ArgumentParser) -> None:
+    _pairs_option(parser, "--start-from", "DB.TABLE=STORED", "the rows that a table has at first")
 
 
 def _files_option(parser: ArgumentParser) -> None:
@@ -293,6 +395,13 @@ def _source_table(text: str) -> tuple[str, str]:
     return database, table
 
 
+def _table_identity(text: str, usual: Identity) -> tuple[tuple[str, str], Identity]:
+    name, keys, version, *_ = *text.split(":"), "", ""
+    return _source_table(name), Identity(
+        tuple(keys.split(",")) if keys else usual.keys, version or usual.version
+    )
+
+
 def _number_or_text(text: str) -> int | float | str:
     try:
         value = json.loads(text)
@@ -310,8 +419,13 @@ def _folder(spark: SparkSession, args: Namespace, name: str) -> Location:
     return Location(spark, given) if given else Location(spark, args.out) / name
 
 
+def _publisher(args: Namespace) -> Publisher | None:
+    appending = partial(append_batch, table_format=args.table_format)
+    return {"register": register_batch, "append": appending}.get(args.catalog)
+
+
 def _landing(spark: SparkSession, args: Namespace) -> Landing:
-    warehouse = Warehouse(_folder(spark, args, "warehouse"), _PUBLISHERS.get(args.catalog))
+    warehouse = Warehouse(_folder(spark, args, "warehouse"), _publisher(args))
     errors = ErrorArea(_folder(spark, args, "errors"))
     return Landing(_folder(spark, args, "staging"), warehouse, errors, args.prefix, args.files)
 
@@ -322,13 +436,15 @@ def _stream_landing(spark: SparkSession, args: Namespace) -> StreamLanding:
 
 
 def _identity(args: Namespace) -> Identity:
-    return Identity(args.id_field, args.version_field)
+    return Identity(tuple(args.id_field), args.version_field)
 
 
-def _messages(spark: SparkSession, args: Namespace) -> DataFrame:
+def _messages(spark: SparkSession, args: Namespace, position: str = EARLIEST) -> DataFrame:
     if args.archive:
         return archive_stream(Location(spark, args.archive), args.topics, args.files_per_batch)
-    return kafka_stream(spark, args.brokers, args.topics, dict(args.kafka_option))
+    counts = {topic: int(count) for topic, count in args.partitions}
+    start = {"startingOffsets": starting_offsets(position, counts)} if counts else {}
+    return kafka_stream(spark, args.brokers, args.topics, start | dict(args.kafka_option))
 
 
 def _pace(args: Namespace, usual: Pace = HOURLY) -> Pace:
@@ -339,9 +455,12 @@ def _pace(args: Namespace, usual: Pace = HOURLY) -> Pace:
     )
 
 
+def _open_table(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table, mergeSchema=True) if "/" in table else spark.table(table)
+
+
 def _read_table(spark: SparkSession, table: str) -> DataFrame:
-    rows = spark.read.parquet(table, mergeSchema=True) if "/" in table else spark.table(table)
-    return as_text(rows)
+    return as_text(_open_table(spark, table))
 
 
 def _show(rows: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """Strict reading of JSON text."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -14,7 +15,8 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "problem",
 }
-_END_MARK = "landfall: end of text"
+# Drawn at random, so that no text can spell them.
+_START_MARK, _END_MARK = uuid.uuid4().hex, uuid.uuid4().hex
 _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _STRING_TAG = "'"
 _NUMBER = r"[-0-9][-+.0-9eE]*+"
@@ -24,15 +26,16 @@ _NUMBER_TAG = "#"
 def parse_exactly(text: Column, data_type: str) -> Column:
     """Parse text that is exactly one standard JSON value of ``data_type``; other text gives null.
 
-    ``from_json`` ignores whatever follows the first value. So the text is put in a frame with an
-    end mark, which the parser only finds in the right place if the text stops where its value does.
+    ``from_json`` ignores whatever follows the first value. So the text is put in a frame with two
+    marks, which the parser only finds side by side if the text stops where its value does.
     """
-    framed = F.concat(F.lit('{"frame":{"value":'), text, F.lit(f',"{_END_MARK}":null}}}}'))
+    start, end = f'{{"frame":{{"{_START_MARK}":', f',"{_END_MARK}":null}}}}'
+    framed = F.concat(F.lit(start), text, F.lit(end))
     schema = f"frame map<string,{data_type}>, problem string"
 
     def unframe(parsed: Column) -> Column:
-        is_closed = F.map_keys(parsed["frame"]) == F.lit(["value", _END_MARK])
-        return F.when(parsed["problem"].isNull() & is_closed, parsed["frame"]["value"])
+        is_closed = F.map_keys(parsed["frame"]) == F.lit([_START_MARK, _END_MARK])
+        return F.when(parsed["problem"].isNull() & is_closed, parsed["frame"][_START_MARK])
 
     return bind(F.from_json(framed, schema, _STANDARD_JSON), unframe)
 
@@ -62,8 +65,8 @@ def may_quote_object(text: Column) -> Column:
 
 
 def may_hold_fraction(text: Column) -> Column:
-    """Tell, without parsing, whether JSON could hold a number that Spark would read as a double."""
-    return text.rlike(r"[.eE][-+]?[0-9]++\s*[,}\]]")
+    """Tell, without parsing, whether JSON could hold a number that Spark would spell anew."""
+    return text.rlike(r"[-.eE][-+]?[0-9]++\s*[,}\]]")
 
 
 def text_type(names: Sequence[str] | None = None) -> str:
@@ -77,12 +80,23 @@ def text_type(names: Sequence[str] | None = None) -> str:
     return "struct<" + ",".join(f"{quoted(name)}:string" for name in wanted) + ">"
 
 
-def text_fields(json_object: Column) -> Column:
+def text_fields(json_object: Column, data_type: str = TEXT_FIELDS) -> Column:
     """Map each top-level field of a valid JSON object to its text.
 
-    A string gives its content, JSON null gives null, and any other value gives its compact JSON.
+    A string gives its content, JSON null gives null, and any other value gives its compact JSON,
+    with numbers as they are written. ``data_type`` comes from :func:`text_type`.
     """
-    return F.from_json(json_object, TEXT_FIELDS)
+    return F.from_json(protect_numbers(json_object), data_type)
+
+
+def parse_fields(text: Column, data_type: str = TEXT_FIELDS) -> Column:
+    """Like :func:`text_fields`, for any text: null unless it is exactly one JSON object."""
+    exact = F.when(is_one_object(text), text_fields(text, data_type))
+    return F.when(may_hold_fraction(text), exact).otherwise(parse_exactly(text, data_type))
+
+
+def without_nulls(fields: Column) -> Column:
+    return F.map_filter(F.map_from_entries(distinct_entries(fields)), lambda _, it: it.isNotNull())
 
 
 def protect_numbers(json_object: Column) -> Column:
@@ -95,7 +109,7 @@ def protect_numbers(json_object: Column) -> Column:
             _without_tag(entry["key"]), text.when(value.isNotNull(), _original_json(value))
         )
 
-    entries = F.transform(distinct_entries(text_fields(_tag_values(json_object))), untagged)
+    entries = F.transform(_tagged_entries(json_object), untagged)
     all_strings = F.to_json(F.map_from_entries(entries))
     return F.when(may_hold_fraction(json_object), all_strings).otherwise(json_object)
 
@@ -125,7 +139,7 @@ def json_members(json_object: Column) -> Column:
         text = F.concat(_original_json(entry["key"]), F.lit(":"), _original_json(entry["value"]))
         return F.struct(_without_tag(entry["key"]).alias("field_name"), text.alias("member"))
 
-    return F.transform(distinct_entries(text_fields(_tag_values(json_object))), member)
+    return F.transform(_tagged_entries(json_object), member)
 
 
 def field_kinds(text: Column) -> Column:
@@ -153,6 +167,10 @@ def field_kinds(text: Column) -> Column:
     )
 
 
+def _tagged_entries(json_object: Column) -> Column:
+    return distinct_entries(F.from_json(_tag_values(json_object), TEXT_FIELDS))
+
+
 def _tag_strings(json_value: Column) -> Column:
     """Start every JSON string, field names too, with a tag character. Validity is unaffected.
 

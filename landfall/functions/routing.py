@@ -20,8 +20,6 @@ FOLDER_PREFIX = "key="
 KEY_SEPARATOR = "-"
 NO_NAME = "none"
 FILE_SUFFIX = ".txt"
-# File systems allow names of 255 bytes. The rest is left for what is put in front of a key.
-_MAX_KEY_BYTES = 228
 
 TABLE_PREFIX = "ods_"
 ERROR_DESTINATION = "error"
@@ -43,14 +41,6 @@ def stage_key() -> Column:
     return F.concat("db_name", separator, "tbl_name", separator, "change_type")
 
 
-def can_name_folder(key: Column) -> Column:
-    """Tell whether a key fits in a folder's name, where a special character takes three bytes."""
-    size = F.octet_length(key)
-    special = F.regexp_count(key, F.lit(r"[\p{ASCII}&&[^\w.-]]"))
-    is_short = (3 * size <= _MAX_KEY_BYTES) | (size + 2 * special <= _MAX_KEY_BYTES)
-    return is_short & ~key.contains("\0")
-
-
 def split_stage_key(key: Column) -> dict[str, Column]:
     """Recover database, table and change type where only a folder's key is left.
 

@@ -11,6 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from landfall.functions.json_text import protect_numbers
+
+# A source that makes up field names must not make its table unwritable. Beyond this many columns,
+# further fields are only kept in the column that holds each such row whole.
+MAX_COLUMNS = 1000
+WHOLE_ROW = "_row_json"
+
 _SOURCE_FIELD = "source_field"
 
 
@@ -27,12 +34,13 @@ def source_fields(columns: Iterable[StructField]) -> list[str]:
 def widen(
     columns: Iterable[StructField], field_names: Iterable[str], reserved: Iterable[str] = ()
 ) -> StructType:
-    """Add a text column for every field that has none, avoiding the reserved names."""
+    """Add a text column for every field that has none, while there is room, avoiding some names."""
     widened = list(columns)
     known = set(source_fields(widened))
     taken = {name.upper().casefold() for name in [*(it.name for it in widened), *reserved]}
+    taken.add(WHOLE_ROW)
     for field in field_names:
-        if field in known:
+        if field in known or len(widened) >= MAX_COLUMNS:
             continue
         name = field or "_"
         while name.upper().casefold() in taken:
@@ -54,7 +62,8 @@ def fill_columns(columns: Iterable[StructField]) -> list[Column]:
 
 def spread_json(rows: DataFrame, columns: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Fill columns by name from the valid objects in ``row_json``, and keep some other columns."""
-    values = [F.json_tuple("row_json", *source_fields(columns))] if columns else []
+    exact = protect_numbers(F.col("row_json"))
+    values = [F.json_tuple(exact, *source_fields(columns))] if columns else []
     wanted = StructType([*columns, *(rows.schema[name] for name in keep)])
     return rows.select(*values, *keep).toDF(*wanted.names).to(wanted)
 

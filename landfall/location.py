@@ -1,7 +1,7 @@
 """Paths on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,7 +15,7 @@ class Location:
 
     Output is drafted under a hidden name and published by one rename, so readers see all of it or
     none. Like Spark's own checkpoints, this needs a file system with atomic rename. Nothing that
-    was published is ever replaced or removed.
+    was published is ever replaced, and nothing is removed that this run did not write itself.
     """
 
     spark: SparkSession
@@ -44,6 +44,9 @@ class Location:
     def is_file(self) -> bool:
         return self._file_system.isFile(self._hadoop_path)
 
+    def modified_ms(self) -> int:
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+
     def matches(self) -> Iterator["Location"]:
         """Yield whatever matches this path, read as a glob pattern."""
         for entry in self._file_system.globStatus(self._hadoop_path) or ():
@@ -66,6 +69,17 @@ class Location:
         names = (path.rpartition("/")[2] for path in joined.split("\0") if path)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def copy_to(self, target: "Location") -> None:
+        """Copy one file, through this process."""
+        self._java("org.apache.hadoop.fs.FileUtil").copy(
+            self._file_system,
+            self._hadoop_path,
+            target._file_system,
+            target._hadoop_path,
+            False,
+            self.spark._jsc.hadoopConfiguration(),
+        )
+
     def read_text(self) -> str:
         """Read a small metadata file."""
         stream = self._file_system.open(self._hadoop_path)
@@ -88,8 +102,9 @@ class Location:
 
     def write_once(self, text: str) -> str:
         """Publish a small metadata file unless it exists, and return the text that stands here."""
-        with self.drafting() as draft:
-            draft.write_text(text)
+        if not self.exists():
+            with self.drafting() as draft:
+                draft.write_text(text)
         return self.read_text()
 
     @contextmanager
@@ -132,3 +147,21 @@ class Location:
     @cached_property
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolders:
+    """Folders that this run has published, and that it may therefore remove again."""
+
+    def __init__(self):
+        self._folders: set[Location] = set()
+
+    def publish(self, draft: Location, target: Location) -> None:
+        """Like :meth:`Location.publish`. What an earlier attempt has left there is not our own."""
+        if not target.exists():
+            target.publish(draft)
+            self._folders.add(target)
+
+    def keep_only(self, needed: Iterable[Location]) -> None:
+        for folder in self._folders.difference(needed):
+            folder._file_system.delete(folder._hadoop_path, True)
+            self._folders.remove(folder)

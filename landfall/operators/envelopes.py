@@ -31,6 +31,8 @@ ALL_FIELDS = None
 
 # The envelope's fields: es is the commit time at the source, ts the time of sending.
 _HEADER = "database:string,table:string,type:string,es:bigint,ts:bigint,isDdl:boolean,sql:string"
+# A record's key: <database>.<table>:<id>.
+_RECORD_KEY = r"(?s)\A([^.]+)\.([^:]+):(.*)\z"
 
 
 def decode(
@@ -104,7 +106,8 @@ def explode_json(envelopes: DataFrame) -> DataFrame:
 
 def with_key(rows: DataFrame) -> DataFrame:
     """Add the ``id`` and ``updatetime`` of ``row_json``."""
-    return rows.select("*", F.json_tuple("row_json", KEY, VERSION).alias(KEY, VERSION))
+    exact = json_text.protect_numbers(F.col("row_json"))
+    return rows.select("*", F.json_tuple(exact, KEY, VERSION).alias(KEY, VERSION))
 
 
 def with_fields(rows: DataFrame) -> DataFrame:
@@ -133,6 +136,29 @@ def row_count() -> Column:
     return F.coalesce(F.array_size(F.array_compact("data")), F.lit(0))
 
 
+def has_unreadable_rows() -> Column:
+    """Tell whether a decoded message is malformed, or has a ``data`` that is no array."""
+    data_text = F.from_json(F.col("msg_value").cast("string"), "data string")["data"]
+    return ~F.col("well_formed") | (F.col("data").isNull() & data_text.isNotNull())
+
+
+def named_by_record_key() -> list[Column]:
+    """Read database, table and id from ``msg_key``, which names a message's first row; or nulls."""
+    key = F.try_validate_utf8(F.col("msg_key").cast("string"))
+    parts = (F.get(F.regexp_extract_all(key, F.lit(_RECORD_KEY), group), 0) for group in (1, 2, 3))
+    return [part.alias(name) for part, name in zip(parts, ROW_KEY)]
+
+
+def declared_key() -> Column:
+    """Read a well-formed message's ``pkNames``; null unless a non-empty list of strings."""
+    names, as_json = (
+        F.from_json(_text(), f"pkNames {it}")["pkNames"] for it in ("array<string>", "string")
+    )
+    return bind(
+        names, lambda it: F.when((F.size(it) > 0) & (F.to_json(F.array_compact(it)) == as_json), it)
+    )
+
+
 def first_sends(messages: DataFrame) -> DataFrame:
     """Of messages with identical bytes, keep the one that arrived first."""
     return (
@@ -178,13 +204,15 @@ def _text() -> Column:
 @cache
 def _envelope_with_fields(**element_types: str) -> Column:
     def parse_objects(name: str) -> Column:
+        kind = element_types[name]
         return F.transform(
             json_text.array_elements(_text(), name),
-            lambda it: F.when(json_text.is_object(it), F.from_json(it, element_types[name])),
+            lambda it: F.when(json_text.is_object(it), json_text.text_fields(it, kind)),
         )
 
     arrays = ",".join(f"{name}:array<{kind}>" for name, kind in element_types.items())
-    regular = json_text.parse_exactly(_text(), f"struct<{_HEADER},{arrays}>")
+    parsed = json_text.parse_exactly(_text(), f"struct<{_HEADER},{arrays}>")
+    regular = F.when(~json_text.may_hold_fraction(F.col("msg_value").cast("string")), parsed)
     return _or_piece_by_piece(regular, {name: parse_objects(name) for name in element_types})
 
 

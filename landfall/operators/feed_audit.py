@@ -14,14 +14,13 @@ from landfall.operators.envelopes import (
     ROW_ADDRESS,
     ROW_KEY,
     TABLE,
+    has_unreadable_rows,
+    named_by_record_key,
 )
 from landfall.operators.merge import KEY, VERSION, last_per_key
 from landfall.operators.sequences import Walk, greatest, latest
 from landfall.runtime import checkpoint
 
-# A record's key names the first row of its message, as <database>.<table>:<id>.
-_RECORD_KEY = r"(?s)\A([^.]+)\.([^:]+):(.*)\z"
-
 
 def changed_fields(updates: DataFrame) -> DataFrame:
     """Give one row per field that an update really changed, with the value before and after."""
@@ -92,25 +91,27 @@ def id_moves(updates: DataFrame) -> DataFrame:
 def lost_changes(envelopes: DataFrame) -> DataFrame:
     """Find the source rows whose last known change stands in a record that cannot be read.
 
-    Such a record's key still names its row. A readable change committed at or after the record's
-    time makes up for the loss. Gives each row with the address and time of its last lost record.
+    Such a record is ``malformed``, or has ``bad_data`` that is no array. Its key still names the
+    first of its rows, but no others. A readable change of that row, committed at or after the
+    record's time, makes up for the loss. Gives each row with its last lost record and that
+    ``reason``. A lost record whose key names no row is listed by itself, with null names.
     """
-    well_formed = F.col("well_formed")
+    is_lost = F.col("is_lost")
     is_change = F.col("is_named") & F.col("change_type").isin(*ROW_CHANGES)
-    of_table = F.concat("db_name", F.lit("."), "tbl_name", F.lit(":"))
-    record_keys = F.when(
-        ~well_formed, F.array(F.try_validate_utf8(F.col("msg_key").cast("string")))
-    ).when(is_change, F.transform("data", lambda row: F.concat(of_table, row[KEY])))
-    record = F.struct(F.col("msg_time").alias("lost_at"), *ADDRESS)
-    names = (F.regexp_extract("key", _RECORD_KEY, n).alias(it) for n, it in enumerate(ROW_KEY, 1))
+    changed = F.transform("data", lambda row: F.struct(*TABLE, row[KEY].alias(KEY)))
+    rows = F.when(is_lost, F.array(F.struct(*named_by_record_key()))).when(is_change, changed)
+    reason = F.when(F.col("well_formed"), "bad_data").otherwise("malformed").alias("reason")
+    record = F.when(is_lost, F.struct(F.col("msg_time").alias("lost_at"), *ADDRESS, reason))
     return (
-        envelopes.withColumn("key", F.explode(record_keys))
-        .groupBy(*hash_first("key"))
-        .agg(
-            F.max(F.when(~well_formed, record)).alias("lost"),
-            from_millis(F.max("commit_ms")).alias("last_commit_at"),
+        envelopes.withColumn("is_lost", has_unreadable_rows())
+        .select(
+            F.inline(rows),
+            record.alias("lost"),
+            F.when(~is_lost, F.col("commit_ms")).alias("commit_ms"),
         )
-        .where(F.col("lost").isNotNull() & F.col("key").rlike(_RECORD_KEY))
-        .where(F.coalesce(F.col("last_commit_at") < F.col("lost.lost_at"), F.lit(True)))
-        .select(*names, "lost.*", "last_commit_at")
+        .where(F.col("lost").isNotNull() | F.col(KEY).isNotNull())
+        .groupBy(*hash_first(*ROW_KEY), F.when(F.col(KEY).isNull(), F.col("lost")))
+        .agg(F.max("lost").alias("lost"), from_millis(F.max("commit_ms")).alias("last_commit_at"))
+        .where(F.coalesce(F.col("last_commit_at") < F.col("lost.lost_at"), F.isnotnull("lost")))
+        .select(*ROW_KEY, "lost.*", "last_commit_at")
     )

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from landfall.operators.merge import first_per_key
 from landfall.runtime import materialize
 
+_MAX_UNITED_PASSES = 8
+
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow links, one ``target`` per ``node``, until a target has no link of its own.
 
     Gives each ``node`` with that last ``target`` and the number of ``hops``; both are null for a
     chain that runs into a cycle. Every pass doubles the reach of the open links, so a chain of n
-    links takes about log2(n) passes.
+    links takes about log2(n) passes. A link counts as one hop, unless it has its own ``hops``.
     """
+    hops = F.col("hops") if "hops" in links.columns else F.lit(1).cast("bigint")
     newest = materialize(
-        links.select("node", "target").withColumns(
-            {"hops": F.lit(1).cast("bigint"), "is_final": F.lit(False)}
-        )
+        links.select("node", "target", hops.alias("hops"), F.lit(False).alias("is_final"))
     )
     is_final = F.col("is_final")
     finished = []
@@ -53,34 +54,45 @@ def descendants(roots: DataFrame, links: DataFrame) -> DataFrame:
     ``links`` holds ``parent_id`` and ``id``; an id may have several parents, and cycles are fine.
     Among equally near roots the smallest counts.
 
-    Ids with a single parent are first hung directly on their anchor, the nearest ancestor that is a
-    root or has several parents. Only anchors are searched level by level, so deep trees cost few
-    passes.
+    Deep trees cost few passes, and so do ids whose other parents lead to no root.
     """
     roots = materialize(roots.select("id").dropna().distinct())
+    links = links.select("parent_id", "id").dropna().join(roots, "id", "left_anti")
+    return _reach(
+        roots.withColumns({"root_id": F.col("id"), "depth": F.lit(0).cast("bigint")}),
+        materialize(links.selectExpr("id AS node", "parent_id AS target", "1L AS hops")),
+    )
+
+
+def _reach(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Shrink the graph to its forks, the ids with several parents that matter, and solve that.
+
+    A parent that is no root and has no parent itself does not matter. An id left with one parent is
+    hung directly on its anchor, the nearest ancestor that is a root or a fork. Shrinking is
+    repeated while it removes a good part of the ids.
+    """
+    reachable = roots.select("id").union(links.select("node")).toDF("target").distinct()
     links = materialize(
-        links.select("parent_id", "id")
-        .where(F.col("parent_id") != F.col("id"))
-        .distinct()
-        .join(roots, "id", "left_anti")
+        links.where("node != target")
+        .join(reachable, "target", "left_semi")
+        .groupBy("node", "target")
+        .agg(F.min("hops").alias("hops"))
     )
-    parents = links.groupBy("id").agg(F.count("*").alias("count"), F.min("parent_id").alias("only"))
-    only_children = parents.where(F.col("count") == 1)
-    anchored = follow_chains(only_children.selectExpr("id AS node", "only AS target")).dropna()
-
-    forks = materialize(parents.where(F.col("count") > 1).select("id"))
-    anchors = roots.withColumns({"root_id": F.col("id"), "depth": F.lit(0).cast("bigint")})
-    if not forks.isEmpty():
-        shortcuts = (
-            links.join(forks, "id", "left_semi")
-            .join(anchored.withColumnRenamed("node", "parent_id"), "parent_id", "left")
-            .select(
-                F.col("id").alias("node"),
-                F.coalesce("target", "parent_id").alias("target"),
-                (F.coalesce("hops", F.lit(0)) + 1).alias("hops"),
-            )
+    parents = first_per_key(links, ["node"], ["target"], F.count("*").alias("count"))
+    node_count, fork_count = parents.select(F.count("*"), F.count_if(F.col("count") > 1)).first()
+    anchored = follow_chains(parents.where("count = 1")).dropna()
+
+    anchors = roots
+    if fork_count:
+        onward = anchored.selectExpr("node AS target", "target AS anchor", "hops AS further")
+        shortcuts = materialize(
+            links.join(parents.where("count > 1").select("node"), "node")
+            .join(onward, "target", "left")
+            .selectExpr("node", "nvl(anchor, target) AS target", "hops + nvl(further, 0) AS hops")
+        )
+        anchors = materialize(
+            (_reach if 4 * fork_count <= 3 * node_count else _spread)(roots, shortcuts)
         )
-        anchors = _spread(anchors, materialize(shortcuts))
     return anchors.unionByName(_step_down(anchors, anchored))
 
 
@@ -90,12 +102,21 @@ def _step_down(reached: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _spread(reached: DataFrame, links: DataFrame) -> DataFrame:
-    """Pass depths down links of any length until no id gets a nearer or smaller root."""
-    improved = reached
-    while not improved.isEmpty():
-        offers = _step_down(improved, links).withColumn("is_new", F.lit(True))
-        candidates = reached.withColumn("is_new", F.lit(False)).unionByName(offers)
-        best = materialize(first_per_key(candidates, ["id"], ["depth", "root_id", "is_new"]))
-        reached, improved = best.drop("is_new"), best.where("is_new").drop("is_new")
-    return reached
+def _spread(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Pass depths down links of any length until no id gets a nearer or smaller root.
+
+    A pass writes only the ids that it has improved.
+    """
+
+    def nearest(tables: list[DataFrame]) -> DataFrame:
+        return first_per_key(reduce(DataFrame.unionByName, tables), ["id"], ["depth", "root_id"])
+
+    passes = [roots]
+    while not passes[-1].isEmpty():
+        offers = nearest([_step_down(passes[-1], links)])
+        if len(passes) > _MAX_UNITED_PASSES:
+            passes = [materialize(nearest(passes))]
+        known = reduce(DataFrame.unionByName, passes).select(F.struct("*").alias("known"))
+        is_no_better = F.expr("known.id = id AND (known.depth, known.root_id) <= (depth, root_id)")
+        passes.append(materialize(offers.join(known, is_no_better, "left_anti")))
+    return nearest(passes)

@@ -24,13 +24,25 @@ VERSION = "updatetime"
 
 
 class Identity(NamedTuple):
-    """The names of these two fields in a table that is merged."""
+    """The names of these fields in a table that is merged. A key may have several."""
 
-    key: str = KEY
+    keys: tuple[str, ...] = (KEY,)
     version: str = VERSION
 
 
 USUAL_IDENTITY = Identity()
+MERGE_KEY = "_merge_key"
+
+
+def merge_key(parts: Sequence[Column]) -> Column:
+    """Join the texts of a key's fields into one that no other key has; null if any of them is."""
+    whole = F.array(*parts)
+    joined = F.when(F.forall(whole, F.isnotnull), F.to_json(whole))
+    return (parts[0] if len(parts) == 1 else joined).alias(MERGE_KEY)
+
+
+def with_merge_key(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumn(MERGE_KEY, merge_key([F.col(quoted(name)) for name in columns]))
 
 
 def last_per_key(

@@ -1,7 +1,7 @@
 """The live rows of all source tables, as the feed's changes and truncates leave them.
 
 The mirror's state holds the last change of every row, deletes included, so that an older change
-that arrives late cannot revive it. A row with a null ``id`` stands for its table's last truncate.
+that arrives late cannot revive it.
 """
 
 from pyspark.sql import DataFrame
@@ -19,11 +19,11 @@ from landfall.operators.envelopes import (
     with_key,
 )
 from landfall.operators.merge import KEY, VERSION, last_per_key
-from landfall.runtime import broadcast_if_small, materialize
+from landfall.runtime import broadcast_if_small
 
 
-def mirror_state(messages: DataFrame, keep_keyless: bool = False) -> DataFrame:
-    """Reduce messages to the state that they leave.
+def row_events(messages: DataFrame, keep_keyless: bool = False) -> DataFrame:
+    """Give the keyed changes that have a commit time, and a row with a null id for each truncate.
 
     With ``keep_keyless``, an inserted row without id is kept too, under its record's address.
     """
@@ -36,22 +36,37 @@ def mirror_state(messages: DataFrame, keep_keyless: bool = False) -> DataFrame:
         address = F.when(change_type == INSERT, F.concat_ws("/", *ROW_ADDRESS))
         rows = rows.withColumn(KEY, F.coalesce(KEY, address))
     counts = (change_type == TRUNCATE) | (change_type.isin(*ROW_CHANGES) & F.col(KEY).isNotNull())
-    changes = rows.where(counts).select(*ROW_KEY, *COMMIT_ORDER, change_type, VERSION, "row_json")
-    return fold_state(changes)
+    return rows.where(counts).select(*ROW_KEY, *COMMIT_ORDER, change_type, VERSION, "row_json")
 
 
-def fold_state(states: DataFrame) -> DataFrame:
-    """Combine the union of several states into one."""
-    return last_per_key(states, ROW_KEY, COMMIT_ORDER)
+def last_changes(events: DataFrame) -> DataFrame:
+    """Keep each row's last change, and each table's last truncate."""
+    return last_per_key(events, ROW_KEY, COMMIT_ORDER)
 
 
-def live_rows(state: DataFrame) -> DataFrame:
-    """Give the rows of a state that were neither deleted nor truncated."""
-    commit_ms = F.col("commit_ms")
-    truncates = state.where(F.col(KEY).isNull()).select(*TABLE, commit_ms.alias("truncated_ms"))
+def truncates_in(events: DataFrame) -> DataFrame:
+    return events.where(F.col(KEY).isNull()).select(
+        *TABLE, F.col("commit_ms").alias("truncated_ms")
+    )
+
+
+def last_truncates(truncates: DataFrame) -> DataFrame:
+    return truncates.groupBy(*TABLE).agg(F.max("truncated_ms").alias("truncated_ms"))
+
+
+def since_truncate(events: DataFrame, truncates: DataFrame) -> DataFrame:
+    """Keep the changes committed after their table's entry in the written ``truncates``."""
     return (
-        state.where(F.col(KEY).isNotNull() & (F.col("change_type") != DELETE))
-        .join(broadcast_if_small(materialize(truncates)), list(TABLE), "left")
-        .where(F.coalesce(commit_ms > F.col("truncated_ms"), F.lit(True)))
-        .select(*ROW_KEY, VERSION, from_millis(commit_ms).alias("committed_at"), "row_json")
+        events.where(F.col(KEY).isNotNull())
+        .join(broadcast_if_small(truncates), list(TABLE), "left")
+        .where(F.coalesce(F.col("commit_ms") > F.col("truncated_ms"), F.lit(True)))
+        .drop("truncated_ms")
+    )
+
+
+def live_rows(changes: DataFrame) -> DataFrame:
+    """Give the rows whose last change is no delete."""
+    committed_at = from_millis(F.col("commit_ms")).alias("committed_at")
+    return changes.where(F.col("change_type") != DELETE).select(
+        *ROW_KEY, VERSION, committed_at, "row_json"
     )

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from landfall.functions.positions import CURRENT, EARLIEST, partition_offsets
 from landfall.functions.times import from_millis
-from landfall.operators.envelopes import ADDRESS, TABLE, row_count
+from landfall.operators.envelopes import (
+    ADDRESS,
+    TABLE,
+    has_unreadable_rows,
+    named_by_record_key,
+    row_count,
+)
 from landfall.operators.sequences import Walk, latest, total
 from landfall.runtime import broadcast_if_small, materialize
 
@@ -189,10 +195,20 @@ def measure_freshness(ledger: DataFrame, envelopes: DataFrame) -> DataFrame:
 
     Partitions lag by different amounts, so a table can hold changes up to ``newest_landed`` and yet
     lack older ones. It lacks none committed before ``complete_before``, which is null if no pending
-    change has a commit time. Repeats count again, as they do when landing.
+    change has a commit time. That promise leaves out the ``unplaced_messages``: pending ones that
+    have no commit time, or whose rows cannot be read. A malformed one counts for the table that its
+    key names, or else under null names. Repeats count again, as they do when landing.
     """
-    changes = envelopes.where(F.col("is_named") & (row_count() > 0)).select(
-        *ADDRESS, *TABLE, "commit_ms", row_count().alias("rows")
+    names = (
+        F.when(F.col("is_named"), F.col(it)).otherwise(by_key).alias(it)
+        for it, by_key in zip(TABLE, named_by_record_key())
+    )
+    has_rows = F.col("is_named") & (row_count() > 0)
+    changes = envelopes.where(has_rows | has_unreadable_rows()).select(
+        *ADDRESS,
+        *names,
+        F.when(has_rows, F.col("commit_ms")).alias("commit_ms"),
+        row_count().alias("rows"),
     )
     is_pending, commit_ms = F.col("is_pending"), F.col("commit_ms")
     return (
@@ -203,6 +219,7 @@ def measure_freshness(ledger: DataFrame, envelopes: DataFrame) -> DataFrame:
             F.sum(F.when(is_pending, F.col("rows")).otherwise(0)).alias("pending_rows"),
             from_millis(F.max(F.when(~is_pending, commit_ms))).alias("newest_landed"),
             from_millis(F.min(F.when(is_pending, commit_ms))).alias("complete_before"),
+            F.count_if(is_pending & commit_ms.isNull()).alias("unplaced_messages"),
         )
     )
 

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from landfall.functions import routing
 from landfall.functions.json_text import is_object
-from landfall.operators.envelopes import ROW_ADDRESS, TABLE, decode_as_json, row_count
+from landfall.operators.envelopes import (
+    ROW_ADDRESS,
+    TABLE,
+    decode_as_json,
+    has_unreadable_rows,
+    row_count,
+)
 
 # The folder for what is no change row. A staging key has two hyphens, so none can equal this.
 UNREADABLE = "unreadable"
@@ -18,10 +24,9 @@ def all_elements(messages: DataFrame) -> DataFrame:
     Where ``row_pos`` is null, ``whole_message`` holds the message's bytes.
     """
     has_elements = F.coalesce(F.array_size("data"), F.lit(0)) > 0
-    data_text = F.from_json(F.col("msg_value").cast("string"), "data string")["data"]
     message_defect = (
         F.when(~F.col("well_formed"), "malformed")
-        .when(F.col("data").isNull() & data_text.isNotNull(), "bad_data")
+        .when(has_unreadable_rows(), "bad_data")
         .when(~has_elements, "no_data")
     )
     element = F.col("row_json")
@@ -40,13 +45,11 @@ def as_lines(elements: DataFrame) -> DataFrame:
     """Add the ``line_text`` under which each row of :func:`all_elements` is staged.
 
     A change row is its own line. Anything else moves to the key ``unreadable``, as a JSON line that
-    tells its address, its defect and, in Base64, its bytes. So does a row whose key no folder could
-    be named after, with the defect ``bad_name``; it would otherwise fail its batch for ever.
+    tells its address, its defect and, in Base64, its bytes.
     """
-    bad_name = F.when(~routing.can_name_folder(F.col("stage_key")), "bad_name")
     is_row = F.col("defect").isNull()
     report = F.struct(*ROW_ADDRESS, "stage_key", "defect", _content())
-    return elements.withColumn("defect", F.coalesce("defect", bad_name)).withColumns(
+    return elements.withColumns(
         {
             "stage_key": F.when(is_row, F.col("stage_key")).otherwise(UNREADABLE),
             "line_text": F.when(is_row, F.col("row_json")).otherwise(F.to_json(report)),

@@ -24,8 +24,6 @@ _RELATIVE_NOISE = 0.1
 _MIN_EXPECTED = 1.0
 # Beyond being unlikely, a flood must be this many times the usual count, and a stall as many less.
 _MIN_RATIO = 2.5
-_MIN_MASS_ROWS = 100
-_MIN_LATE_MESSAGES = 10
 _LATE_FACTOR = 10
 _MIN_LATE_MS = 60_000
 
@@ -127,14 +125,17 @@ def _deviation(observed: Column, expected: Column) -> Column:
     return F.signum(observed - mean) * F.sqrt(F.abs(deviance) / (1 + _RELATIVE_NOISE**2 * mean))
 
 
-def flag_hours(mix: DataFrame, threshold: float) -> DataFrame:
+def flag_hours(
+    mix: DataFrame, threshold: float, min_mass_rows: int = 100, min_late_messages: int = 10
+) -> DataFrame:
     """Flag the hours of :func:`hourly_mix` that lie ``threshold`` deviations from the usual.
 
     A ``stall`` or ``flood`` has far fewer or more messages than that hour usually has. Silent hours
     in a row are taken together, so that the stall of a quiet table shows too. A ``mass_insert``,
     ``mass_update`` or ``mass_delete`` has far more rows of that type than so many messages usually
-    carry. A ``delayed`` hour's messages mostly took far longer than usual. Hours outside a table's
-    first message and the feed's last are left out.
+    carry, by ``min_mass_rows`` at least. A ``delayed`` hour has ``min_late_messages`` or more,
+    which mostly took far longer than usual. Hours outside a table's first message and the feed's
+    last are left out.
     """
     feed_end = F.lit(mix.agg(F.max("hour_start").cast("string")).first()[0]).cast("timestamp_ntz")
     counts = ["message_count", *map(_rows_of, ROW_CHANGES)]
@@ -155,7 +156,7 @@ def flag_hours(mix: DataFrame, threshold: float) -> DataFrame:
     def is_mass(change_type: str) -> Column:
         rows = F.col(_rows_of(change_type))
         expected = messages * F.median(F.try_divide(rows, messages)).over(same_table)
-        return is_far_above(rows, expected) & (rows - expected >= _MIN_MASS_ROWS)
+        return is_far_above(rows, expected) & (rows - expected >= min_mass_rows)
 
     usual_delay = F.median("median_delay_ms").over(same_table)
     late_from = F.greatest(_LATE_FACTOR * usual_delay, usual_delay + _MIN_LATE_MS)
@@ -166,7 +167,7 @@ def flag_hours(mix: DataFrame, threshold: float) -> DataFrame:
         "stall": is_far_below & is_whole_hour,
         "flood": is_far_above(messages, usual),
         **{f"mass_{kind.lower()}": is_mass(kind) for kind in ROW_CHANGES},
-        "delayed": (F.col("median_delay_ms") > late_from) & (messages >= _MIN_LATE_MESSAGES),
+        "delayed": (F.col("median_delay_ms") > late_from) & (messages >= min_late_messages),
     }
     findings = F.concat_ws(",", *(F.when(test, name) for name, test in tests.items()))
     return (

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import quoted
 from landfall.runtime import estimated_bytes
 
 # A smaller table is cheap to shuffle.
@@ -45,10 +46,11 @@ def screen(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> Screen
 def _split_by_bitmap(
     stored: DataFrame, changes: DataFrame, keys: Sequence[str], words: int
 ) -> Screened:
-    position = F.pmod(F.xxhash64(*keys), F.lit(64 * words))
+    position = F.pmod(F.xxhash64(*map(quoted, keys)), F.lit(64 * words))
     place = {"_word": F.shiftright(position, 6), "_bit": (position % 64).cast("int")}
+    typed = (F.col(quoted(key)).cast(stored.schema[key].dataType).alias(key) for key in keys)
     bitmap = (
-        changes.select(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))
+        changes.select(*typed)
         .withColumns(place)
         .groupBy("_word")
         .agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_bits"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.functions.columns import hash_first, with_column_once
-from landfall.functions.json_text import is_one_object, parse_exactly
+from landfall.functions.json_text import is_one_object, parse_fields
 from landfall.functions.routing import (
     DELETE,
     FILE_SUFFIX,
@@ -19,11 +19,13 @@ from landfall.functions.table_columns import fill_columns
 from landfall.operators.envelopes import field, row_type
 from landfall.operators.merge import (
     KEY,
+    MERGE_KEY,
     USUAL_IDENTITY,
     VERSION,
     Identity,
     first_per_key,
     last_per_key,
+    merge_key,
 )
 from landfall.runtime import collect_metadata, materialize
 
@@ -66,7 +68,7 @@ def batch_numbers(archived: DataFrame) -> list[int]:
 
 def parse_lines(lines: DataFrame, fields: Sequence[str] | None = ()) -> DataFrame:
     """Add each line's id, updatetime and further ``fields``; null unless it is a JSON object."""
-    parsed = with_column_once(lines, "fields", parse_exactly(F.col("line_text"), row_type(fields)))
+    parsed = with_column_once(lines, "fields", parse_fields(F.col("line_text"), row_type(fields)))
     return parsed.select("*", field(KEY), field(VERSION))
 
 
@@ -88,8 +90,9 @@ def latest_updates(
     """
     place = [name for name in STAGING_ORDER if name not in per]
     row = F.struct(*fill_columns(columns)).alias("row")
-    candidates = rows.select(*per, *map(field, identity), *place, row)
-    newest = last_per_key(candidates, [*per, identity.key], [identity.version, *place])
+    key = merge_key([F.col("fields")[name] for name in identity.keys])
+    candidates = rows.select(*per, key, field(identity.version).alias(VERSION), *place, row)
+    newest = last_per_key(candidates, [*per, MERGE_KEY], [VERSION, *place])
     return materialize(newest.select("row.*", *per), partition_by=per)
 
 

@@ -1,29 +1,41 @@
 """The schema statements in the feed, and their effect on declared columns and stored rows.
 
-Only the clauses of ``ALTER TABLE`` that add, drop, rename or redefine a column matter here. Others,
-such as comments and indexes, change neither the columns nor the rows.
+Tables are created, dropped and truncated, and the clauses of ``ALTER TABLE`` add, drop, rename,
+move or redefine columns. Clauses on keys and indexes, and table options, change neither columns nor
+rows.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.functions.columns import bind, hash_first
 from landfall.functions.json_text import distinct_entries
+from landfall.functions.routing import DELETE, TRUNCATE, UPDATE
 from landfall.functions.times import from_millis
-from landfall.operators.envelopes import ADDRESS, TABLE, decode, with_digest
+from landfall.operators.envelopes import ADDRESS, COMMIT_ORDER, ROW_KEY, TABLE, decode, with_digest
 from landfall.operators.merge import first_per_key
 from landfall.operators.schemas import declared_columns
 from landfall.runtime import broadcast_if_small
 
-# Pieces of MySQL's ALTER TABLE syntax.
+# Pieces of MySQL's syntax.
 _NAME = r"(?:`(?:[^`]|``)++`|[\p{L}\p{N}_$]++)"
 _STRING = r"""'(?:[^'\\]|\\.|'')*+'|"(?:[^"\\]|\\.|"")*+\""""
 _COMMENT = r"/\*.*?\*/|(?:--\s|#)[^\n]*+"
 _PARENTHESES = rf"\((?:{_STRING}|\((?:{_STRING}|[^()])*+\)|[^()])*+\)"
 _NO_COLUMN = "INDEX|KEY|UNIQUE|PRIMARY|FOREIGN|FULLTEXT|SPATIAL|CONSTRAINT|CHECK|PARTITION|TO|AS"
-_ALTER = rf"(?is)\A\s*ALTER\s+TABLE\s+{_NAME}(?:\.{_NAME})?(.*?)[;\s]*\z"
+_TABLE_NAME = rf"{_NAME}(?:\s*\.\s*{_NAME})?"
+_ALTER = rf"(?is)\A\s*ALTER\s+TABLE\b\s*{_TABLE_NAME}(.*?)[;\s]*\z"
+_CREATE = rf"(?is)\A\s*CREATE\s+TABLE\b\s*(IF\s+NOT\s+EXISTS\b)?\s*{_TABLE_NAME}\s*({_PARENTHESES})"
+_DROP = r"(?is)\A\s*DROP\s+TABLE\b"
+_ADD_LIST = rf"(?is)\A\s*ADD\s*(?:COLUMN\s*)?({_PARENTHESES})"
+_OPTIONS = (
+    "COMMENT|ENGINE|AUTO_INCREMENT|ROW_FORMAT|ALGORITHM|LOCK|DEFAULT|CHARSET|CHARACTER|COLLATE"
+)
+_HARMLESS = rf"(?is)\A\s*(?:(?:ADD|DROP|RENAME)\s+(?!TO\b|AS\b)(?:{_NO_COLUMN})|{_OPTIONS})\b"
 _CLAUSE = rf"(?s)(?:{_STRING}|{_NAME}|{_PARENTHESES}|[^,])++"
 _COLUMN_CLAUSE = (
-    r"(?is)\A\s*(ADD|DROP|MODIFY|CHANGE|RENAME)\s+(?:COLUMN\s+)?+(?:IF\s+(?:NOT\s+)?EXISTS\s+)?+"
+    r"(?is)\A\s*(ADD|DROP|MODIFY|CHANGE|RENAME)\b\s*+(?:COLUMN\b\s*)?+"
+    r"(?:IF\s+(?:NOT\s+)?EXISTS\s+)?+"
     rf"(?!(?:{_NO_COLUMN})\b)({_NAME})\s*(.*)"
 )
 _NEW_NAME = rf"(?is)\A(?:TO\s+)?({_NAME})\s*(.*)"
@@ -31,15 +43,24 @@ _OUTSIDE_STRINGS = rf"""(?is)\A(?:{_STRING}|[^'"])*?"""
 _DEFAULT = rf"{_OUTSIDE_STRINGS}\bDEFAULT\s+({_STRING}|-?[0-9.]+)"
 _MAX_LENGTH = r"(?i)\A(?:var)?char\s*\(\s*([0-9]+)"
 _NOT_NULL = rf"{_OUTSIDE_STRINGS}\bNOT\s+NULL\b"
+_PLACE = rf"(?is)\s(?:AFTER\b\s*({_NAME})|(FIRST))\s*\z"
+
+# Statements take their place among the rows by commit order. These steps concern a whole table.
+_STATEMENT_ORDER = COMMIT_ORDER[:-1]
+_TABLE_STEPS = ("create", "drop")
 
 
 def list_statements(messages: DataFrame) -> DataFrame:
     """Give each distinct statement message once, at its first record, with its ``record_count``."""
+    return find_statements(messages).drop("commit_ms", "sent_ms", "msg_time")
+
+
+def find_statements(messages: DataFrame) -> DataFrame:
+    """Like :func:`list_statements`, with all the columns that place a statement in commit order."""
     may_be_statement = F.col("msg_value").cast("string").contains("true")
     records = with_digest(decode(messages.where(may_be_statement)).where("is_ddl")).select(
         "digest",
-        "msg_time",
-        *ADDRESS,
+        *_STATEMENT_ORDER,
         *TABLE,
         "change_type",
         "sql_text",
@@ -47,26 +68,46 @@ def list_statements(messages: DataFrame) -> DataFrame:
     )
     record_count = F.count("*").alias("record_count")
     firsts = first_per_key(records.distinct(), ["digest"], ["msg_time", *ADDRESS], record_count)
-    return firsts.drop("digest", "msg_time")
+    return firsts.drop("digest")
 
 
-def column_edits(statements: DataFrame) -> DataFrame:
-    """Gather each table's column ``edits`` in the order of their commit.
+def split_statements(statements: DataFrame) -> DataFrame:
+    """Give one row per step of each statement, with its ``edit`` or else the ``problem``, if any.
 
     An edit turns the column ``old_name`` into ``new_name``; the first is null for an added column
     and the second for a dropped one. ``col_type`` is null where the definition stays as it was.
-    Statements without a commit time cannot be placed among the rows and are left out.
+    Creating a table is the step ``create`` and then adding each column. A statement that is
+    ``undated`` cannot be placed among the rows, and a step of another form is ``not_understood``.
     """
-    without_comments = F.regexp_replace("sql_text", rf"(?s)({_STRING}|`[^`]*+`)|{_COMMENT}", "$1")
-    clauses = F.regexp_extract_all(F.regexp_extract(without_comments, _ALTER, 1), F.lit(_CLAUSE), 0)
+    sql, clause = F.col("sql"), F.col("clause")
     verb, name, rest, definition = map(F.col, ["verb", "name", "rest", "definition"])
+
+    def cut(text: Column) -> Column:
+        return F.regexp_extract_all(text, F.lit(_CLAUSE), 0)
+
+    def add_each(listed: Column) -> Column:
+        inside = F.substr(listed, F.lit(2), F.length(listed) - 2)
+        return F.transform(cut(inside), lambda it: F.concat(F.lit("ADD "), it))
+
+    altered = F.transform(
+        cut(_part(sql, _ALTER)), lambda it: F.coalesce(add_each(_part(it, _ADD_LIST)), F.array(it))
+    )
+    created = F.concat(F.lit(["create"]), add_each(_part(sql, _CREATE, 2)))
+    clauses = F.coalesce(F.flatten(altered), created, F.when(sql.rlike(_DROP), F.lit(["drop"])))
+
     renames = verb.isin("CHANGE", "RENAME")
     new_name = F.when(renames, _unquote(_part(rest, _NEW_NAME))).when(verb != "DROP", name)
     col_type = F.lower(_part(definition, r"\A([A-Za-z]+)"))
+    step = F.when(verb.isNotNull(), "column").when(
+        ~sql.rlike(_ALTER) & clause.isin(*_TABLE_STEPS), clause
+    )
     edit = F.struct(
-        "committed_at",
-        *ADDRESS,
+        F.struct(*_STATEMENT_ORDER).alias("order"),
         "clause_no",
+        step.alias("step"),
+        _part(sql, _CREATE).isNotNull().alias("unless_exists"),
+        _part(definition, _PLACE, 2).isNotNull().alias("goes_first"),
+        _unquote(_part(definition, _PLACE)).alias("goes_after"),
         F.when(verb != "ADD", name).alias("old_name"),
         new_name.alias("new_name"),
         F.when(col_type == "integer", "int").otherwise(col_type).alias("col_type"),
@@ -74,20 +115,50 @@ def column_edits(statements: DataFrame) -> DataFrame:
         definition.rlike(_NOT_NULL).alias("is_required"),
         _unquote(_part(definition, _DEFAULT)).alias("default"),
     )
+    is_known = step.isNotNull() | clause.rlike(_HARMLESS) | (F.col("change_type") == TRUNCATE)
+    problem = F.when(F.isnull("commit_ms"), "undated").when(
+        ~is_known.eqNullSafe(True), "not_understood"
+    )
+    without_comments = F.regexp_replace("sql_text", rf"(?s)({_STRING}|`[^`]*+`)|{_COMMENT}", "$1")
     return (
-        statements.where(F.col("committed_at").isNotNull())
-        .select("*", F.posexplode(clauses).alias("clause_no", "clause"))
-        .where(F.col("clause").rlike(_COLUMN_CLAUSE))
+        statements.withColumn("sql", without_comments)
+        .select("*", F.posexplode_outer(clauses).alias("clause_no", "clause"))
         .withColumns(
             {
-                "verb": F.upper(_part(F.col("clause"), _COLUMN_CLAUSE, 1)),
-                "name": _unquote(_part(F.col("clause"), _COLUMN_CLAUSE, 2)),
-                "rest": _part(F.col("clause"), _COLUMN_CLAUSE, 3),
+                "verb": F.upper(_part(clause, _COLUMN_CLAUSE, 1)),
+                "name": _unquote(_part(clause, _COLUMN_CLAUSE, 2)),
+                "rest": _part(clause, _COLUMN_CLAUSE, 3),
             }
         )
         .withColumn("definition", F.when(renames, _part(rest, _NEW_NAME, 2)).otherwise(rest))
-        .groupBy(*TABLE)
-        .agg(F.sort_array(F.collect_list(edit)).alias("edits"))
+        .select(
+            *TABLE,
+            *ADDRESS,
+            "sql_text",
+            problem.alias("problem"),
+            F.when(problem.isNull() & step.isNotNull(), edit).alias("edit"),
+        )
+    )
+
+
+def table_edits(steps: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Gather each table's ``edits`` in commit order, beside its ``declared`` columns.
+
+    A ``CREATE TABLE IF NOT EXISTS`` is left out where the table exists by then.
+    """
+
+    def takes_effect(edit: Column) -> Column:
+        earlier = F.filter(
+            "edits", lambda it: (it["order"] < edit["order"]) & it["step"].isin(*_TABLE_STEPS)
+        )
+        last_step = F.try_element_at(earlier, F.lit(-1))["step"]
+        return ~edit["unless_exists"] | F.coalesce(last_step == "drop", F.isnull("declared"))
+
+    return (
+        steps.groupBy(*TABLE)
+        .agg(F.sort_array(F.collect_list("edit")).alias("edits"))
+        .join(declared_columns(catalog), list(TABLE), "full")
+        .withColumn("edits", F.coalesce(F.filter("edits", takes_effect), F.array()))
     )
 
 
@@ -103,7 +174,7 @@ def _unquote(token: Column) -> Column:
 
 
 def edit_catalog(catalog: DataFrame, edits: DataFrame) -> DataFrame:
-    """Apply column edits to the declared columns. Added columns go last.
+    """Apply the result of :func:`table_edits` to the declared columns.
 
     The catalog may be out of date: adding a column that it has redefines it, and dropping one that
     it lacks does nothing.
@@ -120,7 +191,7 @@ def edit_catalog(catalog: DataFrame, edits: DataFrame) -> DataFrame:
             ),
         )
 
-    def apply(columns: Column, edit: Column) -> Column:
+    def changed(columns: Column, edit: Column) -> Column:
         has_old = F.array_contains(columns["col_name"], edit["old_name"])
         target = F.when(has_old, edit["old_name"]).otherwise(edit["new_name"])
         replaced = F.transform(
@@ -134,11 +205,24 @@ def edit_catalog(catalog: DataFrame, edits: DataFrame) -> DataFrame:
             .otherwise(columns)
         )
 
-    final = F.aggregate(F.coalesce("edits", F.array()), F.coalesce("declared", F.array()), apply)
+    def moved(columns: Column, edit: Column) -> Column:
+        own = F.filter(columns, lambda it: it["col_name"] == edit["new_name"])
+        others = F.filter(columns, lambda it: it["col_name"] != edit["new_name"])
+        place = F.coalesce(
+            F.array_position(others["col_name"], edit["goes_after"]), F.lit(0)
+        ).cast("int")
+        placed = F.concat(
+            F.slice(others, 1, place), own, F.slice(others, place + 1, F.size(others))
+        )
+        return F.when(edit["goes_first"] | (place > 0), placed).otherwise(columns)
+
+    def apply(columns: Column, edit: Column) -> Column:
+        altered = bind(changed(columns, edit), lambda it: moved(it, edit))
+        return F.when(edit["step"].isin(*_TABLE_STEPS), F.slice(columns, 1, 0)).otherwise(altered)
+
+    final = F.aggregate("edits", F.coalesce("declared", F.array()), apply)
     return (
-        declared_columns(catalog)
-        .join(edits, list(TABLE), "full")
-        .select(*TABLE, F.posexplode(final).alias("place", "column"))
+        edits.select(*TABLE, F.posexplode(final).alias("place", "column"))
         .select(*TABLE, "place", "column.*")
         .withColumn("col_no", F.col("place") + 1)
         .select(*catalog.columns)
@@ -146,10 +230,11 @@ def edit_catalog(catalog: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def edit_rows(rows: DataFrame, edits: DataFrame) -> DataFrame:
-    """Bring each row's ``fields`` through the column edits committed since its ``committed_at``.
+    """Bring each change's ``fields`` through the edits that were committed after it.
 
     As at the source, an added column takes its default in the rows that were there before, a
-    dropped one vanishes, and a renamed one keeps its values. ``edits`` should be a written table.
+    dropped one vanishes, and a renamed one keeps its values. A change to a table that was dropped
+    or created afterwards is left out. ``edits`` should be a written table.
     """
 
     def apply(entries: Column, edit: Column) -> Column:
@@ -168,22 +253,71 @@ def edit_rows(rows: DataFrame, edits: DataFrame) -> DataFrame:
             .otherwise(renamed)
         )
 
-    due = F.filter("edits", lambda edit: edit["committed_at"] >= F.col("committed_at"))
-    entries = F.aggregate(F.coalesce(due, F.array()), distinct_entries(F.col("fields")), apply)
+    due = F.filter("edits", lambda edit: edit["order"] > F.struct(*_STATEMENT_ORDER))
+    entries = F.aggregate("due", distinct_entries(F.col("fields")), apply)
     return (
-        rows.join(broadcast_if_small(edits), list(TABLE), "left")
+        rows.join(broadcast_if_small(edits).drop("declared"), list(TABLE), "left")
+        .withColumn("due", F.coalesce(due, F.array()))
+        .where(~F.exists("due", lambda edit: edit["step"].isin(*_TABLE_STEPS)))
         .withColumn("fields", F.map_from_entries(entries))
-        .drop("edits")
+        .drop("edits", "due")
+    )
+
+
+def overlay_changes(changes: DataFrame) -> DataFrame:
+    """Give each live row its ``fields`` and ``committed_at``. An update keeps what it leaves out.
+
+    Each field takes its last value since the row's last insert or delete. Two marks ride along with
+    the fields, to carry the row's last change and that last fresh start through the aggregation.
+    """
+    order, change_type = F.struct(*COMMIT_ORDER).alias("order"), F.col("change_type")
+
+    def cell(kind: str, name: Column, value: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), name.alias("name"), value.alias("value"))
+
+    def last(kind: str) -> Column:
+        return F.get(F.filter("cells", lambda it: it["kind"] == kind), 0)["last"]
+
+    def is_current(it: Column) -> Column:
+        is_stale = it["last"]["order"] < F.col("start")
+        return (it["kind"] == "field") & ~is_stale.eqNullSafe(True)
+
+    marks = F.array(
+        cell("change", F.lit(""), change_type),
+        F.when(change_type != UPDATE, cell("start", F.lit(""), change_type)),
+    )
+    values = F.transform(F.map_entries("fields"), lambda it: cell("field", it["key"], it["value"]))
+    cells = F.array_compact(F.when(change_type == DELETE, marks).otherwise(F.concat(marks, values)))
+    current = F.filter("cells", is_current)
+    return (
+        changes.select(*ROW_KEY, order, F.inline(cells))
+        .groupBy(*hash_first(*ROW_KEY, "kind", "name"))
+        .agg(F.max(F.struct("order", "value")).alias("last"))
+        .groupBy(*ROW_KEY)
+        .agg(F.collect_list(F.struct("kind", "name", "last")).alias("cells"))
+        .withColumns({"change": last("change"), "start": last("start")["order"]})
+        .where(F.col("change.value") != DELETE)
+        .select(
+            *TABLE,
+            F.map_from_arrays(current["name"], current["last"]["value"]).alias("fields"),
+            from_millis(F.col("change.order.commit_ms")).alias("committed_at"),
+        )
     )
 
 
-def describe_replay(before: DataFrame, after: DataFrame, rows: DataFrame) -> DataFrame:
+def describe_replay(
+    before: DataFrame, after: DataFrame, rows: DataFrame, steps: DataFrame
+) -> DataFrame:
     """Give each column that either catalog or the replayed rows have, and what became of it.
 
     The ``status`` is ``kept``, ``redefined``, ``added``, ``dropped``, or ``undeclared`` for a field
     that neither the catalog nor a statement accounts for. ``present_count`` counts the rows that
     have the field, and ``filled_count`` those where it is not null.
+
+    Each statement that could not be applied in full gets a row too, with its ``sql_text`` and its
+    problem as the status.
     """
+    unapplied = steps.dropna(subset="problem").drop("edit").distinct()
     column = [*TABLE, "col_name"]
     definition = F.struct("col_type", "max_length", "is_required")
     was, now = F.col("was"), F.col("now")
@@ -204,4 +338,5 @@ def describe_replay(before: DataFrame, after: DataFrame, rows: DataFrame) -> Dat
         .join(counts, column, "full")
         .select(*column, status.alias("status"), "col_no", "now.*", "present_count", "filled_count")
         .fillna(0, ["present_count", "filled_count"])
+        .unionByName(unapplied.selectExpr(*TABLE, "problem AS status", "sql_text"), True)
     )

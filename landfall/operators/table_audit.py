@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import quoted
+from landfall.functions.json_text import parse_fields, without_nulls
 from landfall.functions.routing import DELETE, INSERT, UPDATE
 from landfall.functions.table_columns import source_fields
 from landfall.operators.merge import KEY, VERSION
@@ -161,3 +162,32 @@ def balance(sent: DataFrame, landed: DataFrame, by: str) -> DataFrame:
             (F.sum(sign * F.col("row_hash")) == 0).alias("is_intact"),
         )
     )
+
+
+def count_discrepancies(sent: DataFrame, landed: DataFrame) -> DataFrame:
+    """Count per ``stage_key`` the ``row_json`` values that were lost, doubled or never sent.
+
+    Rows are equal if their fields are as text, null being the same as absent; one that is no JSON
+    object equals nothing. Only digests are shuffled, and repeats are counted before that.
+    """
+    entries = F.map_entries(without_nulls(parse_fields(F.col("row_json"))))
+    digest = F.unhex(F.sha2(F.to_json(F.sort_array(entries)), 256)).alias("digest")
+    sides = [
+        rows.select(digest, "stage_key", F.lit(is_sent).alias("is_sent"))
+        for rows, is_sent in ((sent, True), (landed, False))
+    ]
+    copies = reduce(DataFrame.unionByName, sides).groupBy("digest", "stage_key").agg(
+        F.count_if("is_sent").alias("expected"), F.count_if(~F.col("is_sent")).alias("landed")
+    )
+    expected, surplus = F.col("expected"), F.col("landed") - F.col("expected")
+    counts = {
+        "expected_count": expected,
+        "landed_count": F.col("landed"),
+        "lost_count": F.when(surplus < 0, -surplus).otherwise(0),
+        "doubled_count": F.when((surplus > 0) & (expected > 0), surplus).otherwise(0),
+        "unknown_count": F.when(expected == 0, surplus).otherwise(0),
+    }
+    return copies.groupBy("stage_key").agg(
+        *(F.sum(count).alias(name) for name, count in counts.items()),
+        F.every(surplus == 0).alias("is_intact"),
+    )

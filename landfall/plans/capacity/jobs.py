@@ -58,11 +58,18 @@ def forecast_hourly_volume(
     return rhythm.predict(actual, model, ["topic"])
 
 
-def flag_abnormal_batches(spark: SparkSession, data_dir: str, threshold: float = 4.0) -> DataFrame:
+def flag_abnormal_batches(
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 4.0,
+    min_mass_rows: int = 100,
+    min_late_messages: int = 10,
+) -> DataFrame:
     """Flag each table's hours that look like a stall, a flood, a mass change or a backlog.
 
     Gives only the flagged hours, with their ``findings`` and counts. A higher ``threshold``, in
-    standard deviations, flags fewer.
+    standard deviations, flags fewer. A mass change needs ``min_mass_rows`` more rows than usual,
+    and a backlog ``min_late_messages``; lower these to watch small tables.
     """
     mix = checkpoint(rhythm.hourly_mix(decode(read_messages(spark, data_dir))))
-    return rhythm.flag_hours(mix, threshold)
+    return rhythm.flag_hours(mix, threshold, min_mass_rows, min_late_messages)

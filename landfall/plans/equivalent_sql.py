@@ -7,6 +7,8 @@ from pathlib import Path
 
 # Views that several statements build on. Each may use those before it.
 _SHARED_VIEWS = ("envelopes", "change_rows", "waiting_lines", "ledger_offsets", "resume_offsets")
+# The same views over the depot's messages.
+_DEPOT_VIEWS = {"depot_envelopes": "envelopes", "depot_rows": "change_rows"}
 
 
 def sql_of(job: Callable) -> str | None:
@@ -17,9 +19,15 @@ def sql_of(job: Callable) -> str | None:
 
 def with_views(statement: str) -> str:
     """Put the definitions of the shared views that a statement uses in front of it."""
-    for view in reversed(_SHARED_VIEWS):
+    for view in reversed([*_SHARED_VIEWS, *_DEPOT_VIEWS]):
         if re.search(rf"\b{view}\b", statement):
-            definition = Path(__file__).with_name(f"{view}.sql").read_text(encoding="utf-8")
-            with_view = f"WITH {view} AS MATERIALIZED (\n{definition})"
+            with_view = f"WITH {view} AS MATERIALIZED (\n{_definition(view)})"
             statement = f"{with_view}\nSELECT * FROM (\n{statement})\n"
     return statement
+
+
+def _definition(view: str) -> str:
+    if view in _DEPOT_VIEWS:
+        text = _definition(_DEPOT_VIEWS[view]).replace("FROM envelopes", "FROM depot_envelopes")
+        return text.replace("FROM change_messages", "FROM depot_messages")
+    return Path(__file__).with_name(f"{view}.sql").read_text(encoding="utf-8")

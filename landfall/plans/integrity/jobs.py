@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.batch.text_files import write_lines
 from landfall.functions.routing import DELETE, INSERT, UPDATE
 from landfall.operators import feed_audit, graphs, table_audit
 from landfall.operators.envelopes import TABLE, change_rows, decode, first_sends, keyed
@@ -11,6 +10,7 @@ from landfall.operators.merge import KEY, export_as_text, untouched_rows
 from landfall.runtime import checkpoint, output_folder
 from landfall.shop import MEMBERS
 from landfall.sinks.tables import VersionedTable
+from landfall.sinks.text import write_lines
 from landfall.sources.data_folder import MESSAGES, read_messages, read_table
 
 
@@ -67,7 +67,11 @@ def find_broken_change_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_rows_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rows to read from the source again, because their newest message is unreadable."""
+    """List the rows to read from the source again, because their newest message is unreadable.
+
+    A record's key names only its first row, so a lost message may have held more. One whose key
+    names no row at all is listed with null names.
+    """
     return feed_audit.lost_changes(decode(read_messages(spark, data_dir)))
 
 

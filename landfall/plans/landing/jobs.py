@@ -1,40 +1,55 @@
 """Land a data folder's messages and staged rows in warehouse tables."""
 
-from collections.abc import Sequence
-from functools import reduce
+import hashlib
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from landfall.batch.landing import Landing
+from landfall.batch.journal import Journal
+from landfall.batch.landing import ORIGIN, Landing
 from landfall.batch.staged_area import AreaLanding
 from landfall.batch.staged_tables import append_folder
 from landfall.batch.text_files import restore_staging_area
-from landfall.functions.routing import INSERT, TABLE_PREFIX, key_of
+from landfall.functions.json_text import parse_fields, without_nulls
+from landfall.functions.routing import ERROR_DESTINATION, INSERT, TABLE_PREFIX, key_of
 from landfall.functions.table_columns import source_fields
 from landfall.functions.typed_text import from_text
+from landfall.location import Location
 from landfall.operators import staged
-from landfall.operators.envelopes import json_rows, with_key
-from landfall.operators.merge import KEY, VERSION
-from landfall.operators.table_audit import profile
+from landfall.operators.envelopes import field, json_rows, with_key
+from landfall.operators.merge import KEY, USUAL_IDENTITY, VERSION, Identity
+from landfall.operators.offsets import from_position
+from landfall.operators.rejects import UNREADABLE
+from landfall.operators.table_audit import count_discrepancies, profile
 from landfall.runtime import materialize, output_folder, run_concurrently
-from landfall.shop import GOODS, MEMBERS, ORDERS
+from landfall.shop import MERGED_TABLES, ORDERS, STORED_TABLES
+from landfall.sinks.catalog import DEFAULT_FORMAT, append_batch, catalog_name, create_table
 from landfall.sinks.error_area import ErrorArea
-from landfall.sinks.tables import DEFAULT_FILES, BatchTable
-from landfall.sinks.warehouse import Warehouse
+from landfall.sinks.folded import RANK
+from landfall.sinks.tables import BATCH, DEFAULT_FILES, BatchTable, number_delivery
+from landfall.sinks.warehouse import DIGEST, Warehouse, destination_digest, stored_fields
 from landfall.sources.data_folder import (
+    DEPOT_MESSAGES,
+    LEDGER,
+    MESSAGES,
     STAGED_LINES,
     read_messages,
     read_staged_lines,
     read_table,
+    spread,
     stream_messages,
 )
 from landfall.sources.staging_area import read_staging_area
 from landfall.streaming.landing import StreamLanding
-from landfall.streaming.merging import ARRIVAL, StreamMerging
+from landfall.streaming.merging import Source, StreamMerging
 from landfall.streaming.runner import CHECKPOINT, DRAIN, Pace
 from landfall.streaming.staging import stage_stream
+from landfall.streaming.takeover import TakeOver
+
+_NO_RECORD = "struct<msg_partition:int,msg_offset:bigint>"
 
 
 def land_change_stream(
@@ -63,20 +78,139 @@ def land_change_stream_with_updates(
     Per id, the insert or update with the greatest updatetime replaces all stored rows; ties go to
     the last to arrive. A row from the feed is listed with its partition and offset.
     """
-    sources = [ORDERS, GOODS, MEMBERS]
-    merging = StreamMerging(output_folder(spark, out_dir), sources)
+    identities = dict.fromkeys(STORED_TABLES, USUAL_IDENTITY)
+    job = StreamMerging(output_folder(spark, out_dir), identities)
 
-    def start(source: tuple[str, str]) -> None:
-        merging.start_from(source, read_table(spark, data_dir, f"ods_{source[1]}"))
+    def start(source: Source) -> None:
+        job.merged.start_from(
+            job.name_of(source), read_table(spark, data_dir, STORED_TABLES[source])
+        )
 
-    def listing(source: tuple[str, str]) -> DataFrame:
-        rows = merging.table(source).read()
-        record = [F.col(ARRIVAL)[name].alias(name) for name in ("msg_partition", "msg_offset")]
+    def listing(source: Source) -> DataFrame:
+        rows = job.table(source).read()
+        rank = F.col(RANK) if RANK in rows.columns else F.lit(None).cast(_NO_RECORD)
+        record = [rank[name].alias(name) for name in ("msg_partition", "msg_offset")]
         return rows.select(F.lit(source[1]).alias("tbl_name"), KEY, "createtime", VERSION, *record)
 
-    run_concurrently(spark, start, sources)
-    merging.run(stream_messages(spark, data_dir), pace)
-    return reduce(DataFrame.unionByName, map(listing, sources))
+    run_concurrently(spark, start, identities)
+    job.run(stream_messages(spark, data_dir), pace)
+    return reduce(DataFrame.unionByName, map(listing, identities))
+
+
+def land_and_merge_stream(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    merged: Mapping[Source, Identity] = MERGED_TABLES,
+    table_format: str = DEFAULT_FORMAT,
+    pace: Pace = DRAIN,
+) -> DataFrame:
+    """Land the whole feed in catalog tables in one pass: merge some, and append to the others.
+
+    Copies of the stored tables stand in the catalog first, and show the result under their names.
+    In a ``merged`` table the insert or update with the greatest version replaces its key's rows.
+    Gives every row of the tables and of the error area, with its version and its non-null fields.
+    """
+    out = output_folder(spark, out_dir)
+    prefix, publish = _own_prefix(out), partial(append_batch, table_format=table_format)
+    job = StreamMerging(out, merged, prefix, register=True, append_others=True, publish=publish)
+
+    def prepare(source: Source) -> None:
+        name, stored = job.name_of(source), read_table(spark, data_dir, STORED_TABLES[source])
+        create_table(stored, name, table_format)
+        if source in merged:
+            job.merged.take_over(name)
+        else:
+            job.landing.warehouse.declare(name, stored.columns)
+
+    run_concurrently(spark, prepare, STORED_TABLES)
+    job.run(stream_messages(spark, data_dir), pace)
+
+    rows, version = _landed_rows(job.landing), F.col("fields")[VERSION]
+    for source, identity in merged.items():
+        if job.table(source).numbers():
+            fields = stored_fields(job.table(source).version().schema, [RANK])
+            own_rows = _catalog_rows(spark, job.name_of(source), prefix, fields)
+            rows = rows.unionByName(own_rows, allowMissingColumns=True)
+        is_its_row = F.col("destination") == TABLE_PREFIX + ".".join(source)
+        is_its_error = F.col("stage_key").startswith(key_of(source, ""))
+        own_version = F.col("fields")[identity.version]
+        version = F.when(is_its_row | is_its_error, own_version).otherwise(version)
+    return rows.select(
+        "destination",
+        field(KEY),
+        version.alias("row_version"),
+        F.to_json("fields").alias("row_json"),
+    )
+
+
+def take_over_landing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = DRAIN
+) -> DataFrame:
+    """Take over from stopped jobs: land what they left staged, then go on from their ledger.
+
+    Inserts are appended to copies of the stored tables in the catalog, or to new ones, and the
+    ledger is continued there as ``offset_ledger``. Gives every row of the tables and of the error
+    area. Running it again adds nothing.
+    """
+    out = output_folder(spark, out_dir)
+    prefix = _own_prefix(out)
+    job = StreamLanding.below(out, prefix, append_batch)
+
+    def prepare(source: Source) -> None:
+        name, stored = prefix + ".".join(source), read_table(spark, data_dir, STORED_TABLES[source])
+        create_table(stored, name)
+        job.landing.warehouse.declare(name, stored.columns)
+
+    def with_slashes(name: Column) -> Column:
+        return F.replace(name, F.lit("%2F"), F.lit("/"))
+
+    run_concurrently(spark, prepare, STORED_TABLES)
+    restore_staging_area(read_table(spark, data_dir, STAGED_LINES), out / "area")
+    leftovers = Journal(out / "area", out / "journal")
+    TakeOver(job, leftovers, f"{prefix}.offset_ledger", with_slashes).run(
+        read_table(spark, data_dir, LEDGER),
+        lambda position: from_position(stream_messages(spark, data_dir), position),
+        pace,
+    )
+    return _landed_rows(job.landing).select("destination", field(KEY), field(VERSION))
+
+
+def verify_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check what a crashing job has landed against its archived topic, per staging key.
+
+    Counts the rows that were lost, doubled, or are unknown to the archive. An altered row is both
+    lost and unknown, and one row's loss never offsets another's doubling.
+    """
+    sent = json_rows(read_messages(spark, data_dir, DEPOT_MESSAGES))
+    return count_discrepancies(sent, spread(read_table(spark, data_dir, "depot_landed")))
+
+
+def _own_prefix(out: Location) -> str:
+    """Give each output folder databases of its own, so that copies replace no real table."""
+    return f"{TABLE_PREFIX}{hashlib.sha256(out.qualified_path.encode()).hexdigest()[:10]}_"
+
+
+def _catalog_rows(spark: SparkSession, name: str, prefix: str, fields: Column) -> DataFrame:
+    destination = F.lit(TABLE_PREFIX + name.removeprefix(prefix)).alias("destination")
+    spark.catalog.refreshTable(catalog_name(name))
+    return spark.table(catalog_name(name)).select(destination, fields.alias("fields"))
+
+
+def _landed_rows(landing: Landing) -> DataFrame:
+    """Read the error lines, but for the stream's reports, and the appended tables by name."""
+    is_report = (F.col("stage_key") == UNREADABLE) & (F.col("batch_no") > 0)
+    rows = landing.errors.read().where(~is_report).select(
+        F.lit(ERROR_DESTINATION).alias("destination"),
+        "stage_key",
+        without_nulls(parse_fields(F.col("line_text"))).alias("fields"),
+    )
+    for name in landing.warehouse.names():
+        table = landing.warehouse.table(name)
+        fields = stored_fields(table.schema(table.newest()), [ORIGIN])
+        appended = _catalog_rows(rows.sparkSession, name, landing.prefix, fields)
+        rows = rows.unionByName(appended, allowMissingColumns=True)
+    return rows
 
 
 def stage_change_stream(
@@ -99,7 +233,8 @@ def land_staged_folders(
     """
     out = output_folder(spark, out_dir)
     restore_staging_area(read_table(spark, data_dir, STAGED_LINES), out / "area")
-    return AreaLanding(out / "area", Landing.below(out, prefix), out / "journal").run_pass()
+    journal = Journal(out / "area", out / "journal")
+    return AreaLanding(journal, Landing.below(out, prefix)).run_pass()
 
 
 def append_staged_inserts(
@@ -107,13 +242,15 @@ def append_staged_inserts(
 ) -> DataFrame:
     """Append the staged files of new orders to a copy of the orders table, and read the table.
 
-    Fields fill the columns of the same name. Nothing is converted or deduplicated.
+    Fields fill the columns of the same name. Nothing is converted or deduplicated. Here and below,
+    a run with the input of an earlier one adds nothing, and a run with other input adds all of it.
     """
     out, stage_key = output_folder(spark, out_dir), key_of(ORDERS, INSERT)
-    restore_staging_area(read_table(spark, data_dir, STAGED_LINES), out / "staging", stage_key)
-    table = BatchTable(out / "orders")
+    archived, table = read_table(spark, data_dir, STAGED_LINES), BatchTable(out / "orders")
+    batch = restore_staging_area(archived, out / "staging", stage_key)
     table.append(read_table(spark, data_dir, "ods_orders"), batch=0)
-    append_folder(out / "staging", stage_key, table, ErrorArea(out / "errors"), 1, files)
+    area = out / "staging" / f"{BATCH}={batch}"
+    append_folder(area, stage_key, table, ErrorArea(out / "errors"), batch, files)
     return table.read()
 
 
@@ -129,7 +266,8 @@ def append_with_new_columns(
     warehouse.table("orders").append(stored, batch=0)
     inserts = json_rows(read_messages(spark, data_dir), [ORDERS], [INSERT])
     rows = materialize(inserts.select("row_json")).withColumn("destination", F.lit("orders"))
-    warehouse.append(rows, batch=1)
+    batch = number_delivery(read_table(spark, data_dir, MESSAGES), warehouse.folder / "_deliveries")
+    warehouse.append(rows, batch)
     return profile({"orders": warehouse.table("orders").read()}).select(
         "col_name",
         (~F.col("col_name").isin(source_fields(stored.schema))).alias("is_new"),
@@ -154,7 +292,9 @@ def append_partitioned_by_date(
         F.coalesce(created.cast("date").cast("string"), F.lit("unknown")).alias("partition_date"),
     )
     warehouse = Warehouse(output_folder(spark, out_dir))
-    warehouse.append(materialize(rows, ["destination"]), batch=0, partition_by=["partition_date"])
+    batch = number_delivery(lines, warehouse.folder / "_deliveries")
+    rows = materialize(rows.select("*", destination_digest()), [DIGEST])
+    warehouse.append(rows, batch, partition_by=["partition_date"])
     return (
         warehouse.read_fields([KEY], ["partition_date"])
         .groupBy(F.col("destination").alias("stage_key"), "partition_date")

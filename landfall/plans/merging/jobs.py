@@ -1,10 +1,13 @@
 """Merge a data folder's staged updates and messages into copies of its warehouse tables."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.batch.declared_keys import merge_declared
+from landfall.batch.journal import Journal
 from landfall.batch.staged_tables import merge_folder, preview_folder
 from landfall.batch.text_files import as_one_line, restore_staging_area
 from landfall.functions.routing import ROW_CHANGES, UPDATE, key_of
@@ -14,7 +17,9 @@ from landfall.operators import merge, staged
 from landfall.operators.envelopes import (
     ALL_FIELDS,
     COMMIT_ORDER,
+    TABLE,
     change_rows,
+    field,
     json_rows,
     keyed,
     with_key,
@@ -24,8 +29,16 @@ from landfall.operators.merge import KEY, VERSION
 from landfall.runtime import cached, materialize, output_folder
 from landfall.shop import GOODS, MEMBERS, ORDERS
 from landfall.sinks.error_area import ErrorArea
+from landfall.sinks.folded import RANK, KeyedTable, Upkeep
 from landfall.sinks.tables import DEFAULT_FILES, VersionedTable
-from landfall.sources.data_folder import STAGED_LINES, read_messages, read_staged_lines, read_table
+from landfall.sinks.warehouse import stored_fields
+from landfall.sources.data_folder import (
+    DEPOT_MESSAGES,
+    STAGED_LINES,
+    read_messages,
+    read_staged_lines,
+    read_table,
+)
 
 
 def _staged_updates(
@@ -49,14 +62,46 @@ def merge_staged_updates(
     """Upsert the staged files of order updates into a copy of the orders table, and read it.
 
     Per id, the update with the greatest updatetime replaces all stored rows, even newer ones, or is
-    added. Ties go to the row staged last. Null ids match nothing.
+    added. Ties go to the row staged last. Null ids match nothing. Only the buckets of the table
+    that have updates are rewritten, each as ``files`` files.
     """
     out, stage_key = output_folder(spark, out_dir), key_of(ORDERS, UPDATE)
     archived = read_table(spark, data_dir, STAGED_LINES)
     restore_staging_area(archived, out / "staging", stage_key, keep_order=True)
-    table = _copy_of(data_dir, "ods_orders", out)
-    merge_folder(out / "staging", stage_key, table, ErrorArea(out / "errors"), files)
-    return table.read()
+    table = KeyedTable(out / "ods_orders", [KEY], Upkeep(rewrite_share=0, files=files))
+    table.start_from(read_table(spark, data_dir, "ods_orders"))
+    merge_folder(
+        Journal(out / "staging", out / "journal", stage_key), table, ErrorArea(out / "errors")
+    )
+    return table.read().drop(RANK)
+
+
+def merge_by_declared_keys(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Merge each of the depot's tables by the key that its envelopes declare, of one field or more.
+
+    Per key the insert or update with the greatest updatetime replaces all stored rows; ties go to
+    the last committed. Gives every row with its key's values joined by ``|`` and its non-null
+    fields.
+    """
+    messages = read_messages(spark, data_dir, DEPOT_MESSAGES)
+    stored = {("depot", "stock"): read_table(spark, data_dir, "ods_stock")}
+    tables = merge_declared(messages, stored, output_folder(spark, out_dir))
+
+    def listing(source: tuple[str, str]) -> DataFrame:
+        rows, keys = (tables[source].read(), tables[source].keys) if source in tables else (
+            stored[source], [None]
+        )
+        values = F.array(*(F.col("fields")[F.lit(name).cast("string")] for name in keys))
+        return rows.select(stored_fields(rows.schema, [RANK]).alias("fields")).select(
+            *(F.lit(name).alias(column) for name, column in zip(source, TABLE)),
+            F.when(F.forall(values, F.isnotnull), F.array_join(values, "|")).alias("key_text"),
+            field(VERSION),
+            F.to_json("fields").alias("row_json"),
+        )
+
+    return reduce(DataFrame.unionByName, map(listing, stored | tables))
 
 
 def preview_staged_merge(

@@ -9,7 +9,7 @@ from landfall.operators.envelopes import ADDRESS, decode
 from landfall.runtime import output_folder
 from landfall.sinks.ledger import OffsetLedger
 from landfall.sources.data_folder import LEDGER, MESSAGES, read_messages, read_table, table_location
-from landfall.sources.messages import archive_stream
+from landfall.sources.messages import ARCHIVE_FILE, archive_stream
 from landfall.streaming.runner import CHECKPOINT, DRAIN, Pace, run_with_ledger
 
 
@@ -19,8 +19,8 @@ def record_offset_ledger(
     """Drain the stream while keeping a new ledger, and give its current entry by partition."""
     out = output_folder(spark, out_dir)
     ledger = OffsetLedger(out / "ledger")
-    addresses = archive_stream(table_location(spark, data_dir, MESSAGES)).select(*ADDRESS)
-    run_with_ledger(addresses, out / CHECKPOINT, ledger, pace)
+    messages = archive_stream(table_location(spark, data_dir, MESSAGES))
+    run_with_ledger(messages.select(*ADDRESS, ARCHIVE_FILE), out / CHECKPOINT, ledger, pace)
     current = ledger.read().where(F.col("status") == CURRENT)
     return offsets.unfold_positions(
         current, ["status"], start_next="start_offset", end_next="end_offset"

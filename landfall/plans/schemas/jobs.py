@@ -17,7 +17,7 @@ from landfall.operators.envelopes import (
 from landfall.runtime import materialize, output_folder
 from landfall.shop import ORDER_TYPES
 from landfall.sinks.tables import VersionedTable
-from landfall.sinks.warehouse import Warehouse
+from landfall.sinks.warehouse import DIGEST, Warehouse, destination_digest
 from landfall.sources.data_folder import (
     CATALOG,
     MESSAGES,
@@ -100,25 +100,27 @@ def list_schema_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_schema_statements(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, archive: str = MESSAGES
 ) -> DataFrame:
     """Replay the feed's statements on the catalog and on the tables that its rows build up.
 
-    Each live row goes through the column changes committed after it, and a truncate removes the
-    rows committed up to it. Writes the new catalog and the tables, and gives one row per column.
+    Each change goes through the column changes committed after it, partial updates keep a row's
+    other fields, and truncating or dropping a table removes its earlier rows. Writes the new
+    catalog and the tables. Gives one row per column, and one per statement that could not be
+    applied.
     """
-    out, messages = output_folder(spark, out_dir), read_messages(spark, data_dir)
-    edits = materialize(statements.column_edits(statements.list_statements(messages)))
-    declared = read_table(spark, data_dir, CATALOG)
-    catalog = VersionedTable(out / CATALOG)
+    out, messages = output_folder(spark, out_dir), read_messages(spark, data_dir, archive)
+    declared, catalog = read_table(spark, data_dir, CATALOG), VersionedTable(out / CATALOG)
+    steps = materialize(statements.split_statements(statements.find_statements(messages)))
+    edits = materialize(statements.table_edits(steps, declared))
     edited = catalog.write(statements.edit_catalog(declared, edits))
 
-    live = mirror.live_rows(materialize(mirror.mirror_state(messages, keep_keyless=True)))
-    destination = F.concat(F.lit(TABLE_PREFIX), F.concat_ws(".", *TABLE)).alias("destination")
-    replayed = statements.edit_rows(with_fields(live), edits).select(
-        *TABLE, "fields", F.col("committed_at").alias("_committed_at"), destination
-    )
-    rows = materialize(replayed, partition_by=["destination"])
-    as_json = rows.select("destination", "_committed_at", F.to_json("fields").alias("row_json"))
+    events = materialize(mirror.row_events(messages, keep_keyless=True))
+    truncates = materialize(mirror.last_truncates(mirror.truncates_in(events)))
+    changes = statements.edit_rows(with_fields(mirror.since_truncate(events, truncates)), edits)
+    live = statements.overlay_changes(changes).withColumnRenamed("committed_at", "_committed_at")
+    live = live.withColumn("destination", F.concat(F.lit(TABLE_PREFIX), F.concat_ws(".", *TABLE)))
+    rows = materialize(live.select("*", destination_digest()), partition_by=[DIGEST])
+    as_json = rows.withColumn("row_json", F.to_json("fields")).drop(*TABLE, "fields")
     Warehouse(out / f"warehouse-{catalog.newest()}").append(as_json)
-    return statements.describe_replay(declared, edited, rows)
+    return statements.describe_replay(declared, edited, rows, steps)

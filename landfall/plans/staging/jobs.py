@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.batch.text_files import compact_folders, copy_lines, write_lines
+from landfall.batch.text_files import compact_folders, copy_lines
 from landfall.functions.routing import UPDATE
 from landfall.operators import staged
 from landfall.runtime import output_folder
 from landfall.sinks.tables import DEFAULT_FILES
+from landfall.sinks.text import write_lines
 from landfall.sources.data_folder import STAGED_LINES, read_staged_lines, read_table
 from landfall.sources.staging_area import read_staging_area
 
@@ -26,12 +27,19 @@ def copy_text_lines(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def compact_staged_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files: int = DEFAULT_FILES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_files: int = DEFAULT_FILES,
+    file_bytes: int | None = None,
 ) -> DataFrame:
-    """Rewrite each folder's many small files as a few, and count what the new files hold."""
+    """Rewrite each folder's many small files as a few, and count what the new files hold.
+
+    With ``file_bytes``, a folder gets as many files of that size as it needs instead.
+    """
     area = output_folder(spark, out_dir) / "compacted"
     lines = staged.waiting_lines(read_table(spark, data_dir, STAGED_LINES))
-    compact_folders(lines, area, max_files)
+    compact_folders(lines, area, max_files, file_bytes)
     before = lines.groupBy("stage_key").agg(F.count_distinct("file_name").alias("files_before"))
     after = (
         staged.list_files(read_staging_area(area))

@@ -106,10 +106,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """Give an empty table. Unlike ``createDataFrame``, this starts no Python workers."""
-    columns = StructType.fromDDL(schema)
-    return spark.range(0).select(*(F.lit(None).cast(it.dataType).alias(it.name) for it in columns))
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (F.lit(None).cast(it.dataType).alias(it.name, metadata=it.metadata) for it in columns)
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def collect_metadata(rows: DataFrame, what: str, limit: int = MAX_METADATA_ROWS) -> list[Row]:

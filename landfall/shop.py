@@ -2,10 +2,17 @@
 
 from pyspark.sql.types import DecimalType, IntegerType, LongType, TimestampNTZType
 
+from landfall.operators.merge import Identity
+
 ORDERS = ("shop", "orders")
 GOODS = ("shop", "goods")
 MEMBERS = ("shop", "members")
 PAYMENTS = ("shop", "payments")
+COUPONS = ("shop_perks", "coupons")
+
+# The source tables that a data folder has a warehouse table for, and those that are merged.
+STORED_TABLES = {ORDERS: "ods_orders", GOODS: "ods_goods", MEMBERS: "ods_members"}
+MERGED_TABLES = {ORDERS: Identity(), GOODS: Identity(), COUPONS: Identity(version="utime")}
 
 MONEY = DecimalType(12, 2)
 ORDER_TYPES = {

@@ -1,25 +1,34 @@
 """Making landed rows queryable by name in the session's catalog, such as a Hive metastore.
 
 Registering declares an external table over the landed folder and copies nothing. Appending copies
-the rows into a catalog table of any format, which may be one that other jobs filled before.
+the rows into a catalog table of any format, which may be one that other jobs filled before. A
+merged table is shown as a view that folds its waiting changes in.
 """
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, LongType, StructField, StructType
+from pyspark.sql.types import AtomicType, IntegerType, LongType, StringType, StructField, StructType
 
 from landfall.functions.columns import quoted
+from landfall.functions.positions import CURRENT, HISTORY
 from landfall.location import Location
+from landfall.sinks.folded import BUCKET, PART, RANK, KeyedTable, Version
+from landfall.sinks.ledger import ENTRY_SCHEMA, OffsetLedger
 from landfall.sinks.tables import BATCH, BatchTable, VersionedTable
 
 # Takes a table, its name, the batch just landed and the partition columns within a batch.
 Publisher = Callable[[BatchTable, str, int, Sequence[str]], None]
 
+DEFAULT_FORMAT = "parquet"
+FORMER_SUFFIX = "__before_merge"
+
 _FOLDER_PROPERTY = "landfall.folder"
+_MAX_NAME_CHARS = 100
 
 
 def catalog_name(name: str) -> str:
@@ -29,7 +38,7 @@ def catalog_name(name: str) -> str:
     """
 
     def spelled(part: str) -> str:
-        plain = re.sub(r"[^a-z0-9_]", "_", part.lower())
+        plain = re.sub(r"[^a-z0-9_]", "_", part.lower())[:_MAX_NAME_CHARS]
         if not part or plain != part:
             plain += "_" + hashlib.sha256(part.encode()).hexdigest()[:8]
         return quoted(plain)
@@ -37,6 +46,16 @@ def catalog_name(name: str) -> str:
     return ".".join(map(spelled, name.split(".", 1)))
 
 
+def create_table(
+    rows: DataFrame, name: str, table_format: str = DEFAULT_FORMAT, partition_by: Sequence[str] = ()
+) -> None:
+    """Create a catalog table of some rows, unless it exists: as parquet, orc, hive or the like."""
+    spark, identifier = rows.sparkSession, catalog_name(name)
+    if not spark.catalog.tableExists(identifier):
+        _create_database(spark, identifier)
+        rows.write.format(table_format).partitionBy(*partition_by).saveAsTable(identifier)
+
+
 def register_batch(
     table: BatchTable, name: str, batch: int, partition_by: Sequence[str] = ()
 ) -> None:
@@ -47,7 +66,7 @@ def register_batch(
     if partition_by:
         spark.catalog.recoverPartitions(identifier)
     else:
-        spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS PARTITION ({BATCH} = {batch})")
+        spark.sql(f"ALTER TABLE {identifier} ADD IF NOT EXISTS PARTITION ({BATCH} = '{batch}')")
     spark.catalog.refreshTable(identifier)
 
 
@@ -60,8 +79,54 @@ def register_version(table: VersionedTable, name: str, version: int | None = Non
     spark.catalog.refreshTable(identifier)
 
 
+def register_merged(
+    table: KeyedTable, name: str, take_name: bool = False, batch: int | None = None
+) -> None:
+    """Show a merged table, as it stands or stood after a batch, through a view of this name.
+
+    Replacing the view switches all readers at once. With ``take_name``, a table that has the name
+    is first renamed to end in ``__before_merge``, and keeps its rows; otherwise it is an error.
+    """
+    spark, version = table.folder.spark, table.version(batch)
+    identifier, parts = catalog_name(name), catalog_name(f"{name}__parts")
+    schema = version.schema.add(PART, StringType()).add(BUCKET, IntegerType())
+    _declare(parts, schema, table.folder, table.parts, [PART, BUCKET])
+    if listed := version.base_parts(version.buckets) + version.change_parts():
+        specs = (f"PARTITION ({PART} = '{part}', {BUCKET} = '{bucket}')" for part, bucket in listed)
+        spark.sql(f"ALTER TABLE {parts} ADD IF NOT EXISTS {' '.join(specs)}")
+    spark.catalog.refreshTable(parts)
+    if take_name and spark.catalog.tableExists(identifier) and not _is_ours(
+        identifier, table.folder
+    ):
+        spark.sql(f"ALTER TABLE {identifier} RENAME TO {catalog_name(name + FORMER_SUFFIX)}")
+    _define_view(identifier, table.folder, _merged_rows(parts, version, table.keys))
+
+
+def register_ledger(ledger: OffsetLedger, former: VersionedTable, name: str) -> None:
+    """Show a ledger's entries, after those of the ``former`` jobs, through a view of this name."""
+    spark, own, earlier = ledger.folder.spark, catalog_name(f"{name}__own"), f"{name}__former"
+    register_version(former, earlier)
+    _declare(
+        own, StructType.fromDDL(ENTRY_SCHEMA), ledger.folder, ledger.folder, file_format="json"
+    )
+    spark.catalog.refreshTable(own)
+    positions, earlier = "job_name, start_offset, end_offset", catalog_name(earlier)
+    statement = f"""
+        SELECT entry_id, {positions}, {HISTORY} AS status, logged_at FROM {earlier}
+        UNION ALL
+        SELECT entry_id + (SELECT coalesce(max(entry_id) + 1, 0) FROM {earlier}), {positions},
+               if(entry_id = (SELECT max(entry_id) FROM {own}), {CURRENT}, {HISTORY}), logged_at
+        FROM {own}
+    """
+    _define_view(catalog_name(name), ledger.folder, statement)
+
+
 def append_batch(
-    table: BatchTable, name: str, batch: int, partition_by: Sequence[str] = ()
+    table: BatchTable,
+    name: str,
+    batch: int,
+    partition_by: Sequence[str] = (),
+    table_format: str = DEFAULT_FORMAT,
 ) -> None:
     """Copy a batch into a catalog table, creating the table or adding the columns that it lacks.
 
@@ -70,9 +135,7 @@ def append_batch(
     """
     spark, identifier = table.folder.spark, catalog_name(name)
     rows = table.read([batch], with_batch=True)
-    if not spark.catalog.tableExists(identifier):
-        _create_database(spark, identifier)
-        rows.limit(0).write.partitionBy(*partition_by).saveAsTable(identifier)
+    create_table(rows.limit(0), name, table_format, partition_by)
     _add_columns(spark, identifier, rows.schema)
 
     stored = spark.table(identifier)
@@ -84,6 +147,35 @@ def append_batch(
     rows.write.insertInto(identifier)
 
 
+def _merged_rows(parts: str, version: Version, keys: Sequence[str]) -> str:
+    """State in SQL what :meth:`KeyedTable.read` gives. Only rows with a changed key are ranked."""
+
+    def rows_in(listed: Sequence[tuple[str, int]]) -> str:
+        buckets = defaultdict(list)
+        for part, bucket in listed:
+            buckets[part].append(str(bucket))
+        tests = (f"{PART} = '{it}' AND {BUCKET} IN ({', '.join(buckets[it])})" for it in buckets)
+        return f"SELECT * FROM {parts} WHERE {' OR '.join(tests) or 'false'}"
+
+    names = ", ".join(quoted(it) for it in version.schema.names if it != RANK)
+    stored = rows_in(version.base_parts(version.buckets))
+    if not version.changes:
+        return f"SELECT {names} FROM ({stored})"
+    keys = [quoted(it) for it in keys]
+    same_key = " AND ".join(f"stored.{it} = changes.{it}" for it in keys)
+    alone = f"if({' OR '.join(f'{it} IS NULL' for it in keys)}, {RANK}, NULL)"
+    return f"""
+        WITH stored AS ({stored}), changes AS ({rows_in(version.change_parts())})
+        SELECT {names} FROM stored ANTI JOIN changes ON {same_key}
+        UNION ALL
+        SELECT winner.* FROM (
+            SELECT max_by(struct({names}), {RANK}) AS winner
+            FROM (SELECT * FROM stored SEMI JOIN changes ON {same_key} UNION ALL TABLE changes)
+            GROUP BY {", ".join(keys)}, {alone}
+        )
+    """
+
+
 def _fill(column: StructField, rows: DataFrame) -> Column:
     is_given = column.name.lower() in map(str.lower, rows.columns)
     text = F.col(quoted(column.name)) if is_given else F.lit(None).cast("string")
@@ -98,22 +190,42 @@ def _declare(
     folder: Location,
     location: Location,
     partitions: Sequence[str] = (),
+    file_format: str = "parquet",
 ) -> None:
     """Create or widen the external table of a folder. Any other table of that name is refused."""
     spark = folder.spark
     _create_database(spark, identifier)
+    _refuse_others(identifier, folder)
     partitioned = f"PARTITIONED BY ({', '.join(map(quoted, partitions))})" if partitions else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {identifier} ({_ddl(schema)}) USING parquet {partitioned} "
-        f"LOCATION {_literal(location.qualified_path)} "
-        f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {_literal(folder.qualified_path)})"
+        f"CREATE TABLE IF NOT EXISTS {identifier} ({_ddl(schema)}) USING {file_format} "
+        f"{partitioned} LOCATION {_literal(location.qualified_path)} {_ownership(folder)}"
     )
-    shown = spark.sql(f"SHOW TBLPROPERTIES {identifier} ('{_FOLDER_PROPERTY}')").first()
-    if shown.value != folder.qualified_path:
-        raise ValueError(f"the catalog already has a table {identifier} for other data")
     _add_columns(spark, identifier, schema)
 
 
+def _define_view(identifier: str, folder: Location, statement: str) -> None:
+    _refuse_others(identifier, folder)
+    if folder.spark.catalog.tableExists(identifier):
+        folder.spark.sql(f"ALTER VIEW {identifier} AS {statement}")
+    else:
+        folder.spark.sql(f"CREATE VIEW {identifier} {_ownership(folder)} AS {statement}")
+
+
+def _ownership(folder: Location) -> str:
+    return f"TBLPROPERTIES ('{_FOLDER_PROPERTY}' = {_literal(folder.qualified_path)})"
+
+
+def _is_ours(identifier: str, folder: Location) -> bool:
+    shown = folder.spark.sql(f"SHOW TBLPROPERTIES {identifier} ('{_FOLDER_PROPERTY}')").first()
+    return shown.value == folder.qualified_path
+
+
+def _refuse_others(identifier: str, folder: Location) -> None:
+    if folder.spark.catalog.tableExists(identifier) and not _is_ours(identifier, folder):
+        raise ValueError(f"the catalog already has a table {identifier} for other data")
+
+
 def _create_database(spark: SparkSession, identifier: str) -> None:
     if "." in identifier:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier.partition('.')[0]}")

@@ -1,10 +1,11 @@
 """The error area: text lines that could not land, by batch and staging key."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from landfall.functions.folder_names import keyed_line
 from landfall.location import Location
 from landfall.sinks.tables import BATCH
+from landfall.sinks.text import write_by_folder
 from landfall.sources.staging_area import read_staging_area
 
 
@@ -17,11 +18,10 @@ class ErrorArea:
     def batch_folder(self, batch: int) -> Location:
         return self.folder / f"{BATCH}={batch}"
 
-    def keep(self, lines: DataFrame, batch: int) -> None:
+    def keep(self, lines: DataFrame, batch: int, may_have_marks: bool = False) -> None:
         """Store a batch's ``line_text`` values unchanged, in the folders of their ``stage_key``."""
-        keyed = lines.select(F.col("stage_key").alias("key"), "line_text")
         with self.batch_folder(batch).drafting() as draft:
-            keyed.hint("rebalance", "key").write.partitionBy("key").text(draft.path)
+            write_by_folder(lines.select(*keyed_line()), draft, may_have_marks)
 
     def read(self, batch: int | None = None) -> DataFrame:
         """Read the lines of one batch, or else of all."""

@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 
 from landfall.functions.positions import CURRENT, EARLIEST, HISTORY, partition_offsets
 from landfall.location import Location
-from landfall.runtime import collect_metadata
+from landfall.operators.offsets import from_position, resume_offsets
+from landfall.runtime import collect_metadata, materialize
+from landfall.sources.messages import ARCHIVE_FILE
 
 log = logging.getLogger(__name__)
 
-_ENTRY_PREFIX = "entry-"
-_ENTRY_SCHEMA = (
+LEDGER_COLUMNS = ("entry_id", "job_name", "start_offset", "end_offset", "status", "logged_at")
+ENTRY_SCHEMA = (
     "entry_id bigint, job_name string, start_offset string, end_offset string, "
-    "logged_at timestamp_ntz, message_counts string"
+    "logged_at timestamp_ntz, message_counts string, archive_files array<string>"
 )
 
+_ENTRY_PREFIX = "entry-"
+
 
 def advance(position: str, offsets: Iterable[tuple[str, int, int]]) -> str:
     """Move a position up to some offsets, each given as topic, partition and next offset."""
@@ -55,6 +59,7 @@ class OffsetLedger:
     def __init__(self, folder: Location, job_name: str = "landing"):
         self.folder = folder
         self.job_name = job_name
+        self._newest_seen = 0
 
     def start(self, position: str = EARLIEST) -> None:
         """Write the first entry, unless the ledger has one."""
@@ -62,13 +67,17 @@ class OffsetLedger:
         if not self._entry(0).exists():
             self._write(0, position, position)
 
+    def start_after(self, former: DataFrame) -> None:
+        """Start where another ledger's jobs have stopped, each partition at its least offset."""
+        self.start(advance(EARLIEST, collect_metadata(resume_offsets(former), "topic partitions")))
+
     def position(self) -> str:
         """Return where reading goes on: the end of the current entry."""
         return self._current()["end_offset"]
 
     def first_position(self) -> str:
         """Return where the ledger started."""
-        return json.loads(self._entry(0).read_text())["start_offset"]
+        return self._read_entry(0)["start_offset"]
 
     def next_number(self) -> int:
         """Return the number that the next entry, and so the next batch, is going to get."""
@@ -97,16 +106,37 @@ class OffsetLedger:
         """Add the entry of a batch of messages. A repeated batch adds none."""
         if self.has_recorded(batch_name):
             return
-        read = messages.groupBy("topic", "msg_partition").agg(F.max("msg_offset"), F.count("*"))
+        file = F.col(ARCHIVE_FILE) if ARCHIVE_FILE in messages.columns else F.lit(None)
+        read = messages.groupBy("topic", "msg_partition").agg(
+            F.max("msg_offset").alias("last"),
+            F.count("*").alias("total"),
+            F.collect_set(file.cast("string")).alias("files"),
+        )
         partitions = collect_metadata(read, "topic partitions")
-        ends = [(topic, partition, last + 1) for topic, partition, last, _ in partitions]
-        counts = [(topic, partition, count) for topic, partition, _, count in partitions]
+        ends = [(it.topic, it.msg_partition, it.last + 1) for it in partitions]
+        counts = [(it.topic, it.msg_partition, it.total) for it in partitions]
         self._append(
             advance(self.position(), ends),
             batch_name=batch_name,
             message_counts=advance(EARLIEST, counts),
+            archive_files=sorted({name for it in partitions for name in it.files}),
         )
 
+    def unread(self, messages: DataFrame, entry_id: int) -> DataFrame:
+        """Leave out of a stream that starts afresh what the entries up to this one account for.
+
+        A broker delivers each partition in order, so there that is all below the entry's end. The
+        files of an archive may hold any offsets, so there it is the files that were read.
+        """
+        if ARCHIVE_FILE not in messages.columns or entry_id == 0:
+            return from_position(messages, self._read_entry(entry_id)["end_offset"])
+        entries = self._entries().where(F.col("entry_id") <= entry_id)
+        has_moved = F.col("start_offset") != F.col("end_offset")
+        if not entries.where(has_moved & F.get("archive_files", 0).isNull()).isEmpty():
+            raise RuntimeError(f"{self.folder.path} does not tell which archive files were read")
+        files = materialize(entries.select(F.explode("archive_files").alias(ARCHIVE_FILE)))
+        return from_position(messages, self.first_position()).join(files, ARCHIVE_FILE, "left_anti")
+
     def record_idle(self) -> None:
         """Add an entry that ends where it starts: the job found nothing more to read.
 
@@ -120,11 +150,12 @@ class OffsetLedger:
     def read(self) -> DataFrame:
         """Read all entries with their status: 9 for the current one, 1 for the others."""
         newest = self._current()["entry_id"]
-        status = F.when(F.col("entry_id") == newest, CURRENT).otherwise(HISTORY).alias("status")
+        status = F.when(F.col("entry_id") == newest, CURRENT).otherwise(HISTORY)
         return (
             self._entries()
             .where(F.col("entry_id") <= newest)
-            .select("entry_id", "job_name", "start_offset", "end_offset", status, "logged_at")
+            .withColumn("status", status)
+            .select(*LEDGER_COLUMNS)
         )
 
     def read_counts(self) -> DataFrame:
@@ -135,7 +166,7 @@ class OffsetLedger:
         return self._entries().select("entry_id", counts.alias(*names))
 
     def _entries(self) -> DataFrame:
-        return self.folder.spark.read.json(self.folder.path, _ENTRY_SCHEMA, mode="FAILFAST")
+        return self.folder.spark.read.json(self.folder.path, ENTRY_SCHEMA, mode="FAILFAST")
 
     def _entry(self, entry_id: int) -> Location:
         return self.folder / f"{_ENTRY_PREFIX}{entry_id:012}.json"
@@ -143,11 +174,20 @@ class OffsetLedger:
     def _reservation(self, entry_id: int) -> Location:
         return self.folder / f"_begun-{entry_id:012}"
 
+    def _read_entry(self, entry_id: int) -> dict:
+        return json.loads(self._entry(entry_id).read_text())
+
     def _current(self) -> dict:
-        names = self.folder.children(_ENTRY_PREFIX)
-        if not names:
+        """Entries are numbered without gaps, so the newest is found without listing them all."""
+        if not self._entry(0).exists():
             raise FileNotFoundError(f"no ledger has been started in {self.folder.path}")
-        return json.loads((self.folder / names[-1]).read_text())
+        step = 1
+        while step:
+            if self._entry(self._newest_seen + step).exists():
+                self._newest_seen, step = self._newest_seen + step, 2 * step
+            else:
+                step //= 2
+        return self._read_entry(self._newest_seen)
 
     def _append(self, end: str, **details: str | None) -> None:
         current = self._current()

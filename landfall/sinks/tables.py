@@ -6,18 +6,16 @@ repeat after a failure.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from landfall.location import Location
-from landfall.operators.screening import screen
 
 BATCH = "landed_batch"
 DEFAULT_FILES = 4
-MAX_FILE_BYTES = 128 * 1024 * 1024
-DEFAULT_REWRITE_SHARE = 0.1
 
 _SCHEMA_FILE = "_schema.json"
 _NUMBERING_FILE = "_numbering"
@@ -38,13 +36,26 @@ def follow_numbering(outputs: Iterable[Location], counter: Location) -> None:
             )
 
 
-def in_files(rows: DataFrame, files: int, input_bytes: int) -> DataFrame:
-    """Arrange rows to be written as ``files`` files.
+def number_delivery(rows: DataFrame, register: Location) -> int:
+    """Number an input by its content, from 1: the same rows again get the number that they had.
 
-    The number is there to avoid small files. Input too large for that many writers keeps its own
-    partitions, which also saves the shuffle.
+    So a job that is repeated adds nothing, and one that is given other rows adds them all.
     """
-    return rows.repartition(files) if input_bytes <= files * MAX_FILE_BYTES else rows
+    columns = [it for column in map(F.col, rows.columns) for it in (column, column.isNull())]
+    count, total = rows.select(
+        F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20)"))
+    ).first()
+    entry = register / f"delivery-{count}-{total}"
+    return int(entry.write_once(str(len(register.children("delivery-")) + 1)))
+
+
+def in_files(rows: DataFrame, files: int | None) -> DataFrame:
+    """Arrange rows to be written as ``files`` files, each by one task.
+
+    None leaves the partitions as Spark has sized them, which suits large tables and saves a
+    shuffle.
+    """
+    return rows if files is None else rows.repartition(files)
 
 
 class _NumberedFolders:
@@ -76,11 +87,16 @@ class _NumberedFolders:
         """Return the columns written under one number, partition columns included."""
         return StructType.fromJson(json.loads((self.part(number) / _SCHEMA_FILE).read_text()))
 
+    def adopt(self, draft: Location, schema: StructType, number: int) -> None:
+        """Publish a folder of Parquet files, or of none, that was written for this table."""
+        (draft / _SCHEMA_FILE).write_text(schema.json())
+        self.part(number).publish(draft)
+
     def _publish(self, rows: DataFrame, number: int | None, partition_by: Sequence[str]) -> int:
         number = self.next_number() if number is None else number
-        with self.part(number).drafting() as draft:
+        with self.folder.temporary(".draft") as draft:
             rows.write.partitionBy(*partition_by).parquet(draft.path)
-            (draft / _SCHEMA_FILE).write_text(rows.schema.json())
+            self.adopt(draft, rows.schema, number)
         return number
 
 
@@ -130,69 +146,3 @@ class VersionedTable(_NumberedFolders):
         schema = self.schema(self.newest()).add(self.label, LongType())
         rows = self.folder.spark.read.schema(schema).parquet(self.folder.path)
         return rows.withColumnRenamed(self.label, version_column)
-
-    def size(self) -> int:
-        """Count the bytes of the newest version."""
-        return self.part(self.newest()).size()
-
-
-class FoldedTable:
-    """A table that a stream keeps current without rewriting it for every small batch.
-
-    ``fold`` reduces rows to one state per value of ``keys``, and must give the same result however
-    its input was split and folded before. A batch only appends its own rows, which readers fold in.
-    Once these reach ``rewrite_share`` of the table's size the table is rewritten, so the cost of
-    merging stays in proportion to the changes. A share of 0 rewrites it with every batch.
-    """
-
-    def __init__(
-        self,
-        folder: Location,
-        keys: Sequence[str],
-        fold: Callable[[DataFrame], DataFrame],
-        rewrite_share: float = DEFAULT_REWRITE_SHARE,
-    ):
-        self.base = VersionedTable(folder / "base")
-        self.changes = BatchTable(folder / "changes")
-        self.keys = keys
-        self.fold = fold
-        self.rewrite_share = rewrite_share
-
-    def merge(self, rows: DataFrame, batch: int) -> None:
-        """Merge the rows of a batch, which are already folded among themselves.
-
-        A repeated batch is computed again, because a stateful stream refuses to go on otherwise.
-        """
-        if batch == min(self.base.numbers(), default=batch):
-            self.base.write(rows, batch)
-            return
-        self.changes.append(rows, batch)
-        version, waiting = self._parts(batch)
-        waiting_bytes = sum(self.changes.part(number).size() for number in waiting)
-        if waiting and waiting_bytes >= self.rewrite_share * self.base.part(version).size():
-            self.base.write(self.read(batch), batch)
-
-    def read(self, batch: int | None = None) -> DataFrame:
-        """Read the table as it stood after the given batch, or else as it stands now."""
-        version, waiting = self._parts(batch)
-        if not waiting:
-            return self.base.read(version)
-        changes = self.changes.read(waiting)
-        suspect, clear = screen(self.base.read(version), changes, self.keys)
-        folded = self.fold(suspect.unionByName(changes, allowMissingColumns=True))
-        return clear.unionByName(folded, allowMissingColumns=True)
-
-    def read_unfolded(self, batch: int | None = None) -> DataFrame:
-        """Read the rows that :meth:`read` would fold, to narrow them down to some keys first."""
-        version, waiting = self._parts(batch)
-        rows = self.base.read(version)
-        if not waiting:
-            return rows
-        return rows.unionByName(self.changes.read(waiting), allowMissingColumns=True)
-
-    def _parts(self, batch: int | None) -> tuple[int, list[int]]:
-        changes = self.changes.numbers()
-        if batch is None:
-            batch = max([self.base.newest(), *changes])
-        version = max(number for number in self.base.numbers() if number <= batch)
-        return version, [number for number in changes if version < number <= batch]

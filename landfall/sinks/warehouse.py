@@ -1,60 +1,97 @@
 """A folder of all-text tables that are created on first use and widen with their sources."""
 
+import hashlib
 from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Sequence
 from functools import reduce
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from landfall.functions.columns import quoted
-from landfall.functions.json_text import protect_numbers
-from landfall.functions.table_columns import column_name, spread_json, widen
+from landfall.functions.folder_names import HASHED_PREFIX, table_folder_name
+from landfall.functions.json_text import TEXT_FIELDS, text_fields
+from landfall.functions.table_columns import (
+    MAX_COLUMNS,
+    WHOLE_ROW,
+    column_name,
+    source_field,
+    spread_json,
+    widen,
+)
 from landfall.location import Location
 from landfall.runtime import collect_metadata, no_rows, run_concurrently
 from landfall.sinks.catalog import Publisher
-from landfall.sinks.tables import BATCH, DEFAULT_FILES, BatchTable
+from landfall.sinks.tables import BATCH, BatchTable
+
+# Rows that are bound for several tables lie in folders by this digest of their destination.
+DIGEST = "destination_digest"
 
 _TABLE = "table"
 _TABLE_FOLDER = f"{_TABLE}="
-_JSON_BYTES_PER_FILE = 64 * 1024 * 1024
+_NAME_FILE = "_name"
 
 
-@dataclass
-class Load:
-    """The field names and the size of the rows that are bound for one table."""
+def destination_digest() -> Column:
+    return F.sha2("destination", 256).alias(DIGEST)
 
-    field_names: list[str] = field(default_factory=list)
-    byte_count: int = 0
 
+def digest_of(name: str) -> str:
+    return hashlib.sha256(name.encode()).hexdigest()
 
-def measure_loads(rows: DataFrame) -> dict[str, Load]:
-    """Infer the fields of each ``destination`` from all its ``row_json`` values, in one pass."""
-    shapes = rows.groupBy("destination", F.json_object_keys("row_json").alias("names")).agg(
-        F.sum(F.octet_length("row_json")).alias("byte_count")
-    )
-    is_first = F.coalesce("place", F.lit(0)) == 0
+
+def find_fields(rows: DataFrame) -> dict[str, list[str]]:
+    """Name the fields of each ``destination`` in all its ``row_json`` values, in one pass.
+
+    Of more names than a table can have columns, the most frequent are given.
+    """
+    shapes = rows.groupBy("destination", F.json_object_keys("row_json").alias("names")).count()
+    by_frequency = Window.partitionBy("destination").orderBy(F.desc("count"), "place", "name")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "name")))["name"]
     fields = (
         shapes.select("*", F.posexplode_outer("names").alias("place", "name"))
         .groupBy("destination", "name")
-        .agg(
-            F.min("place").alias("place"),
-            F.sum(F.when(is_first, F.col("byte_count")).otherwise(0)).alias("byte_count"),
-        )
+        .agg(F.min("place").alias("place"), F.sum("count").alias("count"))
+        .withColumn("rank", F.row_number().over(by_frequency))
+        .where(F.col("rank") <= MAX_COLUMNS)
+        .groupBy("destination")
+        .agg(F.array_compact(in_order))
     )
-    loads = defaultdict(Load)
-    found = collect_metadata(fields, "columns")
-    for row in sorted(found, key=lambda row: (row.place or 0, row.name or "")):
-        loads[row.destination].byte_count += row.byte_count
-        if row.name is not None:
-            loads[row.destination].field_names.append(row.name)
-    return dict(loads)
+    return dict(collect_metadata(fields, "tables"))
+
+
+def plan_columns(
+    stored: Iterable[StructField], field_names: Sequence[str], reserved: Sequence[str]
+) -> StructType:
+    """Widen a table's own columns. One that has run out of room also keeps its rows whole."""
+    own = (column for column in stored if column.name not in (*reserved, WHOLE_ROW))
+    columns = widen(own, field_names, reserved)
+    return columns.add(WHOLE_ROW, StringType()) if len(columns) >= MAX_COLUMNS - 1 else columns
+
+
+def fill_planned(rows: DataFrame, columns: StructType, keep: Sequence[str]) -> DataFrame:
+    """Fill the columns of :func:`plan_columns` from ``row_json``, and keep some others."""
+    if WHOLE_ROW not in columns.names:
+        return spread_json(rows, columns, keep)
+    return spread_json(
+        rows.withColumn(WHOLE_ROW, F.col("row_json")), columns[:-1], [WHOLE_ROW, *keep]
+    )
+
+
+def stored_fields(columns: Iterable[StructField], reserved: Sequence[str] = ()) -> Column:
+    """Undo :func:`fill_planned`: map each of a row's fields that is not null to its text."""
+    own = [column for column in columns if column.name not in reserved]
+    pairs = (it for column in own for it in (F.lit(source_field(column)), quoted(column.name)))
+    fields = F.create_map(*pairs).cast(TEXT_FIELDS)
+    if any(column.name == WHOLE_ROW for column in own):
+        fields = F.coalesce(text_fields(F.col(WHOLE_ROW)), fields)
+    return F.map_filter(fields, lambda _, text: text.isNotNull())
 
 
 class Warehouse:
-    """Named tables in one folder. A name may hold any character and keeps its case.
+    """Named tables in one folder. A name may hold any character, at any length, and keeps its case.
 
     ``publish`` passes each landed batch on to the session's catalog.
     """
@@ -65,52 +102,74 @@ class Warehouse:
 
     def names(self) -> list[str]:
         """List the tables that hold at least one batch."""
-        folders = self.folder.children(_TABLE_FOLDER)
-        names = (unquote(folder.removeprefix(_TABLE_FOLDER)) for folder in folders)
-        return [name for name in names if self.table(name).numbers()]
+        return [name for name in self.folder_owners() if self.table(name).numbers()]
+
+    def folder_owners(self) -> list[str]:
+        """List the names for which :meth:`table_folder` has been filled."""
+
+        def owner(folder: str) -> str:
+            if folder.startswith(_TABLE_FOLDER + HASHED_PREFIX):
+                return (self.folder / folder / _NAME_FILE).read_text()
+            return unquote(folder.removeprefix(_TABLE_FOLDER))
+
+        return [owner(folder) for folder in self.folder.children(_TABLE_FOLDER)]
 
     def table_folder(self, name: str) -> Location:
-        escaped = "".join(quote(char, safe="") if char.isascii() else char for char in name)
-        return self.folder / (_TABLE_FOLDER + escaped)
+        """Return a table's folder. One that is named by a hash holds a file with the real name."""
+        spelled = table_folder_name(name)
+        folder = self.folder / (_TABLE_FOLDER + spelled)
+        if spelled.startswith(HASHED_PREFIX):
+            (folder / _NAME_FILE).write_once(name)
+        return folder
 
     def table(self, name: str) -> BatchTable:
         return BatchTable(self.table_folder(name))
 
+    def declare(self, name: str, field_names: Sequence[str]) -> None:
+        """Give a table columns before it has rows, such as those of the catalog table it feeds."""
+        table = self.table(name)
+        with table.folder.temporary(".draft") as draft:
+            table.adopt(draft, widen([], [it for it in field_names if it != BATCH]), number=-1)
+
     def append(
         self,
         rows: DataFrame,
         batch: int | None = None,
-        files: int = DEFAULT_FILES,
+        files: int | None = None,
         partition_by: Sequence[str] = (),
     ) -> None:
         """Append each row to the table in ``destination``, one column per field of ``row_json``.
 
-        Any other columns of ``rows`` are stored as they are. The rows are read once per table, so
-        they should lie in folders by table: each write then opens only its own files. A table
-        gains at most ``files`` files, unless its rows are too many for so few writers.
+        Any other columns of ``rows`` are stored as they are. Tables with equal columns, such as
+        shards, are written by one job. The rows are read once per job, so they should lie in
+        folders by :func:`destination_digest`. A table gains at most ``files`` files, or else one
+        per split of its input.
         """
-        extras = [name for name in rows.columns if name not in ("destination", "row_json")]
-        protected = rows.withColumn("row_json", protect_numbers(F.col("row_json")))
-        loads = measure_loads(rows)
-
-        def append_to(name: str) -> None:
+        if DIGEST not in rows.columns:
+            rows = rows.select("*", destination_digest())
+        extras = [it for it in rows.columns if it not in ("destination", DIGEST, "row_json")]
+        alike = defaultdict(list)
+        for name, field_names in find_fields(rows).items():
             table = self.table(name)
             stored = table.schema(table.newest()) if table.numbers() else []
-            columns = widen(
-                (column for column in stored if column.name not in extras),
-                loads[name].field_names,
-                reserved=[*extras, BATCH, _TABLE],
-            )
-            own = spread_json(protected.where(F.col("destination") == name), columns, extras)
-            if partition_by:
-                own = own.hint("rebalance", *partition_by)
-            else:
-                own = own.coalesce(max(files, loads[name].byte_count // _JSON_BYTES_PER_FILE))
-            number = table.append(own, batch, partition_by)
-            if self.publish is not None:
-                self.publish(table, name, number, partition_by)
-
-        run_concurrently(self.folder.spark, append_to, loads)
+            alike[
+                tuple(plan_columns(stored, field_names, [*extras, BATCH, DIGEST, _TABLE]))
+            ].append(name)
+
+        def append_to(columns: tuple[StructField, ...]) -> None:
+            names = alike[columns]
+            own = rows.where(F.col(DIGEST).isin([digest_of(name) for name in names]))
+            own = fill_planned(own, StructType(list(columns)), [*extras, DIGEST])
+            with self.folder.temporary(".draft") as draft:
+                _write_tables(own, names, draft, files, partition_by)
+                for name in names:
+                    table = self.table(name)
+                    number = table.next_number() if batch is None else batch
+                    table.adopt(draft / f"{DIGEST}={digest_of(name)}", own.schema[:-1], number)
+                    if self.publish is not None:
+                        self.publish(table, name, number, partition_by)
+
+        run_concurrently(self.folder.spark, append_to, alike)
 
     def read_fields(
         self, fields: Sequence[str], extras: Sequence[str] = (), batch: int | None = None
@@ -120,22 +179,46 @@ class Warehouse:
         With ``batch``, only the rows of that batch are read. Tables that spell the fields' columns
         alike are read in one scan, so the plan does not grow with their number.
         """
-        alike = defaultdict(list)
-        for table in map(self.table, self.names()):
-            if batch is None or batch in table.numbers():
-                schema = table.schema(table.newest() if batch is None else batch)
+        alike, destination = defaultdict(list), F.col(_TABLE)
+        for name in self.folder_owners():
+            table = self.table(name)
+            numbers = table.numbers() if batch is None else [batch] * table.part(batch).exists()
+            if numbers:
+                schema = table.schema(numbers[-1])
                 folder = table.folder if batch is None else table.part(batch)
                 alike[tuple(column_name(schema, it) for it in fields)].append(folder.path)
+            if (spelled := table_folder_name(name)).startswith(HASHED_PREFIX):
+                destination = F.when(F.col(_TABLE) == spelled, name).otherwise(destination)
 
         def scan(columns: Sequence[str | None]) -> DataFrame:
             schema = _all_text([*filter(None, columns), *extras, _TABLE])
             reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
             values = (quoted(name) if name else F.lit(None) for name in columns)
-            return reader.parquet(*alike[columns]).select(_TABLE, *values, *extras)
+            return reader.parquet(*alike[columns]).select(destination, *values, *extras)
 
         empty = no_rows(self.folder.spark, _all_text(["destination", *fields, *extras]))
         return reduce(DataFrame.union, map(scan, alike), empty)
 
 
+def _write_tables(
+    rows: DataFrame,
+    names: Sequence[str],
+    target: Location,
+    files: int | None,
+    partition_by: Sequence[str],
+) -> None:
+    """Write one folder per digest. A single table needs no sorting into folders, nor a shuffle."""
+    if len(names) == 1:
+        rows, target = rows.drop(DIGEST), target / f"{DIGEST}={digest_of(names[0])}"
+    folders = [DIGEST, *partition_by] if len(names) > 1 else partition_by
+    if partition_by:
+        rows = rows.hint("rebalance", *folders)
+    elif files is not None and folders:
+        rows = rows.repartition(DIGEST, F.pmod(F.xxhash64(*map(quoted, rows.columns)), files))
+    elif files is not None:
+        rows = rows.coalesce(files)
+    rows.write.partitionBy(*folders).parquet(target.path)
+
+
 def _all_text(names: Sequence[str]) -> str:
     return ", ".join(f"{quoted(name)} string" for name in names)

@@ -8,18 +8,20 @@ from landfall.location import Location
 from landfall.sources.messages import MESSAGE_SCHEMA, archive_stream
 
 MESSAGES = "change_messages"
+DEPOT_MESSAGES = "depot_messages"
 STAGED_LINES = "staged_lines"
 LEDGER = "offset_ledger"
 CATALOG = "source_columns"
 
+PARSE_TASKS_SETTING = "spark.landfall.parseTasks"
+
 _DECLARED_SCHEMAS = {
     MESSAGES: MESSAGE_SCHEMA,
+    DEPOT_MESSAGES: MESSAGE_SCHEMA,
     STAGED_LINES: (
         "dir_name string, file_name string, batch_no bigint, line_no bigint, line_text string"
     ),
 }
-_MIN_TASK_BYTES = 256 * 1024
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
@@ -33,32 +35,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_location(spark, data_dir, name).path)
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archived change messages, ready to be parsed on all cores."""
-    rows = read_table(spark, data_dir, MESSAGES)
-    return spread(rows, table_location(spark, data_dir, MESSAGES))
+def read_messages(spark: SparkSession, data_dir: str, name: str = MESSAGES) -> DataFrame:
+    """Read archived change messages that are going to be parsed."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def read_staged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the archived lines of a staging area, ready to be parsed on all cores."""
-    rows = read_table(spark, data_dir, STAGED_LINES)
-    return spread(rows, table_location(spark, data_dir, STAGED_LINES))
+    """Read the archived lines of a staging area that are going to be parsed."""
+    return spread(read_table(spark, data_dir, STAGED_LINES))
 
 
 def stream_messages(
     spark: SparkSession, data_dir: str, topics: Sequence[str] | None = None
 ) -> DataFrame:
     """Replay the archived change messages as a stream."""
-    archive = table_location(spark, data_dir, MESSAGES)
-    return spread(archive_stream(archive, topics), archive)
+    return spread(archive_stream(table_location(spark, data_dir, MESSAGES), topics))
 
 
-def spread(rows: DataFrame, source: Location) -> DataFrame:
-    """Deal out a source that is too small for Spark to split, yet slow to parse on one core.
+def spread(rows: DataFrame) -> DataFrame:
+    """Shuffle rows over as many tasks as ``spark.landfall.parseTasks`` asks for, if it is set.
 
-    A source with enough bytes to give every core a split is returned as it is.
+    This is for archives with fewer Parquet row groups than there are cores to parse them.
     """
-    cores = source.spark.sparkContext.defaultParallelism
-    size = source.size()
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
+    tasks = rows.sparkSession.conf.get(PARSE_TASKS_SETTING, None)
+    return rows.repartition(int(tasks)) if tasks else rows

@@ -1,5 +1,6 @@
 """Change messages from Kafka or from a Parquet archive of its records, in one schema."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,11 @@ MESSAGE_SCHEMA = (
     "msg_time timestamp_ntz, time_type int"
 )
 
+# A stream from an archive also tells the file of each record, by its path within the archive.
+ARCHIVE_FILE = "archive_file"
+
+# The offset by which Kafka's connector means the earliest that a partition still holds.
+_KAFKA_EARLIEST = -2
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 # By default Spark silently skips a new file that is dated a week before the newest one seen.
 _ANY_AGE = "36500d"
@@ -32,6 +38,23 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def starting_offsets(position: str, partition_counts: Mapping[str, int]) -> str:
+    """Spell a ledger's position as the connector's option ``startingOffsets``.
+
+    That must name every partition of the subscribed topics and no other, so their numbers are
+    needed here. Partitions that the position leaves out start at their earliest offset.
+    """
+    if position == EARLIEST:
+        return EARLIEST
+    known = json.loads(position)
+    return json.dumps(
+        {
+            topic: {it: known.get(topic, {}).get(str(it), _KAFKA_EARLIEST) for it in range(count)}
+            for topic, count in partition_counts.items()
+        }
+    )
+
+
 def kafka_stream(
     spark: SparkSession,
     brokers: str,
@@ -70,8 +93,10 @@ def archive_stream(
     else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, so a single file is given as a pattern.
-    source = archive.parent / f"{{{archive.name}}}" if archive.is_file() else archive
-    return _of_topics(reader.parquet(source.path), topics)
+    root = archive.parent if archive.is_file() else archive
+    source = archive if root is archive else root / f"{{{archive.name}}}"
+    file = F.substr("_metadata.file_path", F.lit(len(root.qualified_path) + 1))
+    return _of_topics(reader.parquet(source.path).withColumn(ARCHIVE_FILE, file), topics)
 
 
 def read_archive(archive: Location, topics: Sequence[str] | None = None) -> DataFrame:

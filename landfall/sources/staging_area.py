@@ -1,22 +1,27 @@
 """A staging area: folders named ``key=<stage key>`` that hold text files of JSON lines.
 
 The key folders lie either directly in the area, as the staging stream writes them, or in one
-``landed_batch=<n>`` folder per batch, as in an error area. Spark percent-escapes characters such as
-``/`` in a folder's name, and reading undoes that.
+``landed_batch=<n>`` folder per batch, as in an error area.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+import re
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.folder_names import HASHED_PREFIX, original_form, unescape
 from landfall.functions.routing import FILE_SUFFIX, FOLDER_PREFIX
 from landfall.location import Location
 from landfall.runtime import no_rows
 from landfall.sinks.tables import BATCH
 
+FILE_SCHEMA = "file_path string, modified_ms bigint"
+
 _SINK_MANIFEST = "_spark_metadata"
-_FILE_SCHEMA = "file_path string, modified_ms bigint"
+_HIDDEN = ("_", ".")
 _LINE_SCHEMA = (
-    f"stage_key string, file_name string, {_FILE_SCHEMA}, batch_no bigint, "
+    "folder_key string, stage_key string, file_name string, batch_no bigint, "
     "line_no struct<split:bigint,row:bigint>, line_text string"
 )
 
@@ -25,57 +30,91 @@ def read_staging_area(area: Location, stage_key: str | None = None) -> DataFrame
     """Read the lines of the ``.txt`` files in all key folders, or in that of one key.
 
     Other folders and files are left alone, and a missing area has no lines. Where a stream keeps a
-    manifest in the area, only the files it has committed count.
+    manifest in the area, only the files it has committed count. Spark never reads a file whose name
+    begins with ``_`` or ``.``; :func:`hidden_staged_files` finds those.
 
-    Sorting by ``batch_no``, ``file_name`` and ``line_no`` gives the order of staging. Without batch
-    folders, ``batch_no`` is the time at which the file was written. ``line_no`` only sorts the
-    lines of a file: numbering them would need a shuffle.
+    ``folder_key`` is what follows ``key=`` in the folder's name, and ``stage_key`` the same without
+    percent-escapes. Sorting by ``batch_no``, ``file_name`` and ``line_no`` gives the order of
+    staging. Without batch folders, ``batch_no`` is the time at which the file was written.
+    ``line_no`` only sorts the lines of a file: numbering them would need a shuffle.
     """
-    pattern = _key_folder_pattern(area)
-    if pattern is None:
-        return no_rows(area.spark, _LINE_SCHEMA)
-    files = _reader(area).schema("value string, key string").text(pattern.path, lineSep="\n")
-    key = F.coalesce("key", F.lit(""))
-    if stage_key is not None:
-        files = files.where(key == stage_key)
-    batch_no = F.col(BATCH).cast("bigint") if BATCH in files.columns else _modified_ms()
-    return files.select(
-        key.alias("stage_key"),
-        "_metadata.file_name",
-        "_metadata.file_path",
-        _modified_ms().alias("modified_ms"),
-        batch_no.alias("batch_no"),
+    return _read_lines(area.spark, _patterns(area), stage_key)
+
+
+def read_staged_files(
+    spark: SparkSession, paths: Sequence[str], stage_key: str | None = None
+) -> DataFrame:
+    """Like :func:`read_staging_area`, but list nothing and open only the given files."""
+    return _read_lines(spark, [re.sub(r"[][{}*?\\]", r"\\\g<0>", it) for it in paths], stage_key)
+
+
+def list_staged_files(area: Location, stage_key: str | None = None) -> DataFrame:
+    """List the files that :func:`read_staging_area` would open, without opening any."""
+    patterns = _patterns(area)
+    if not patterns:
+        return no_rows(area.spark, FILE_SCHEMA)
+    # A stream's manifest still names the retired files that their owner has since removed.
+    files = _reader(area.spark).load(patterns, "binaryFile", ignoreMissingFiles=True)
+    path = unescape(F.col("_metadata.file_path")).alias("file_path")
+    return _may_have_key(files, stage_key).select(path, _modified_ms().alias("modified_ms"))
+
+
+def hidden_staged_files(area: Location) -> Iterator[Location]:
+    """Yield the staged files that Spark overlooks because of their names."""
+    if not (area / _SINK_MANIFEST).exists():
+        for folders in _key_folders(area):
+            yield from (folders / f"[{''.join(_HIDDEN)}]*{FILE_SUFFIX}").matches()
+
+
+def _read_lines(spark: SparkSession, patterns: list[str], stage_key: str | None) -> DataFrame:
+    if not patterns:
+        return no_rows(spark, _LINE_SCHEMA)
+    above = _folder_name(2)
+    number = F.when(above.startswith(f"{BATCH}="), F.substring_index(above, "=", -1))
+    lines = _may_have_key(_reader(spark).text(patterns, lineSep="\n"), stage_key).select(
+        _written_key().alias("key"),
+        "value",
+        unescape(F.col("_metadata.file_name")).alias("file_name"),
+        F.coalesce(number.try_cast("bigint"), _modified_ms()).alias("batch_no"),
         F.struct(
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row"),
         ).alias("line_no"),
-        F.col("value").alias("line_text"),
     )
+    lines = lines.withColumns(original_form(F.col("key"), F.col("value"))).drop("key", "value")
+    return lines if stage_key is None else lines.where(F.col("stage_key") == stage_key)
 
 
-def list_staged_files(area: Location) -> DataFrame:
-    """List the files that :func:`read_staging_area` would read, without opening any."""
-    pattern = _key_folder_pattern(area)
-    if pattern is None:
-        return no_rows(area.spark, _FILE_SCHEMA)
-    # A stream's manifest still names the retired files that their owner has since removed.
-    files = _reader(area).load(pattern.path, "binaryFile", ignoreMissingFiles=True)
-    return files.select("_metadata.file_path", _modified_ms().alias("modified_ms"))
+def _may_have_key(files: DataFrame, stage_key: str | None) -> DataFrame:
+    """Spark tests this once per file, and skips the others unopened."""
+    if stage_key is None:
+        return files
+    key = _written_key()
+    return files.where((unescape(key) == stage_key) | key.startswith(HASHED_PREFIX))
+
+
+def _folder_name(levels_up: int) -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -levels_up - 1), "/", 1)
+
 
+def _written_key() -> Column:
+    """A file's path comes as a URI, whose own escapes are undone here."""
+    return F.substr(unescape(_folder_name(1)), F.lit(len(FOLDER_PREFIX) + 1))
 
-def _reader(area: Location) -> DataFrameReader:
-    return area.spark.read.options(basePath=area.path, pathGlobFilter=f"*{FILE_SUFFIX}")
+
+def _reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*{FILE_SUFFIX}")
 
 
 def _modified_ms() -> Column:
     return F.unix_millis("_metadata.file_modification_time")
 
 
-def _key_folder_pattern(area: Location) -> Location | None:
-    key_folders = f"{FOLDER_PREFIX}*"
-    for pattern in (area / key_folders, area / f"{BATCH}=*" / key_folders):
-        # This stops at the first staged file, and leaves the full listing to the executors.
-        names = (name for folder in pattern.matches() for name in folder.children())
-        if any(name.endswith(FILE_SUFFIX) and not name.startswith(("_", ".")) for name in names):
-            return area if (area / _SINK_MANIFEST).exists() else pattern
-    return None
+def _key_folders(area: Location) -> tuple[Location, Location]:
+    return area / f"{FOLDER_PREFIX}*", area / f"{BATCH}=*" / f"{FOLDER_PREFIX}*"
+
+
+def _patterns(area: Location) -> list[str]:
+    if (area / _SINK_MANIFEST).exists():
+        return [area.path]
+    return [it.path for it in _key_folders(area) if next(it.matches(), None)]

@@ -1,70 +1,64 @@
 """The main job with updates: keeping warehouse tables current from a message stream."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from landfall.batch.landing import Landing
 from landfall.functions import routing
-from landfall.functions.json_text import protect_numbers
-from landfall.functions.table_columns import column_name, spread_json, widen
+from landfall.functions.columns import with_column_once
+from landfall.functions.json_text import text_fields, text_type
 from landfall.location import Location
 from landfall.operators.envelopes import ARRIVAL_ORDER
-from landfall.operators.merge import USUAL_IDENTITY, Identity, as_text, last_per_key, upsert
+from landfall.operators.merge import MERGE_KEY, Identity, merge_key
 from landfall.operators.rejects import all_elements, as_lines
-from landfall.runtime import cached, materialize, run_concurrently
-from landfall.sinks.catalog import register_version
-from landfall.sinks.error_area import ErrorArea
+from landfall.runtime import cached
+from landfall.sinks.catalog import Publisher
+from landfall.sinks.folded import RANK, KeyedTable, Upkeep
 from landfall.sinks.ledger import OffsetLedger
-from landfall.sinks.tables import BATCH, DEFAULT_REWRITE_SHARE, FoldedTable
-from landfall.sinks.warehouse import Warehouse, measure_loads
+from landfall.sinks.merged_tables import MergedTables
 from landfall.streaming.runner import CHECKPOINT, HOURLY, Pace, run_with_ledger
 
-# The column that tells with which record a merged row arrived; null for rows from before.
-ARRIVAL = "_arrival"
-_ARRIVAL_TYPE = (
-    "struct<msg_time:timestamp_ntz,topic:string,msg_partition:int,msg_offset:bigint,row_pos:int>"
-)
+Source = tuple[str, str]
 
 
 class StreamMerging:
-    """Merges the inserts and updates of some source tables into their warehouse tables.
+    """Merges the inserts and updates of some source tables, each by its own key and version field.
 
     Per key the greatest version wins, and among equals the last to arrive. A merged row remembers
-    its arrival, so the outcome does not depend on how the stream is cut into batches. A table gains
-    a column for each new field. Whatever does not apply goes to the error area.
+    both, so the outcome does not depend on how the stream is cut into batches. A table gains a
+    column for each new field. With ``register``, the merged tables are shown in the catalog.
 
-    With ``register``, the tables are shown in the session's catalog. Its readers cannot fold in
-    waiting changes, so every batch then rewrites the tables that it touches.
+    With ``append_others``, the inserts of all other tables are appended in the same pass, and
+    passed on to ``publish``. Whatever is neither merged nor appended goes to the error area.
     """
 
     def __init__(
         self,
         folder: Location,
-        sources: Sequence[tuple[str, str]],
+        identities: Mapping[Source, Identity],
         prefix: str = routing.TABLE_PREFIX,
-        rewrite_share: float = DEFAULT_REWRITE_SHARE,
+        upkeep: Upkeep = Upkeep(),
         register: bool = False,
-        identity: Identity = USUAL_IDENTITY,
+        append_others: bool = False,
+        publish: Publisher | None = None,
     ):
         self.folder = folder
-        self.sources = sources
+        self.identities = identities
         self.prefix = prefix
-        self.rewrite_share = 0 if register else rewrite_share
-        self.register = register
-        self.identity = identity
-        self.errors = ErrorArea(folder / "errors")
+        self.append_others = append_others
+        self.landing = Landing.below(folder, prefix, publish)
         self.ledger = OffsetLedger(folder / "ledger")
+        keys = {self.name_of(source): identity.keys for source, identity in identities.items()}
+        self.merged = MergedTables(folder / "merged", keys, upkeep, register)
 
-    def table(self, source: tuple[str, str]) -> FoldedTable:
-        """Return the warehouse table of a source database and table."""
-        return self._table_named(self._name_of(source))
+    def name_of(self, source: Source) -> str:
+        """Name the warehouse table of a source database and table."""
+        return self.prefix + ".".join(source)
 
-    def start_from(self, source: tuple[str, str], stored: DataFrame) -> None:
-        """Fill a table with the rows it holds before the stream, as text, unless it exists."""
-        if not self.table(source).base.numbers():
-            rows = as_text(stored.drop(BATCH)).withColumn(ARRIVAL, F.lit(None).cast(_ARRIVAL_TYPE))
-            self._merge(self._name_of(source), rows, batch=0)
+    def table(self, source: Source) -> KeyedTable:
+        return self.merged.tables[self.name_of(source)]
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
         """Merge a stream of messages, going on from the checkpoint if there is one."""
@@ -73,58 +67,40 @@ class StreamMerging:
 
     def merge_batch(self, messages: DataFrame, batch: int) -> None:
         """Merge one batch. Doing so again completes what is missing and doubles nothing."""
-        key, version = self.identity
-        is_wanted = (
-            F.col("defect").isNull()
-            & routing.is_one_of(self.sources)
-            & (routing.action(merge_updates=True) != routing.QUARANTINE)
-        )
-        elements = as_lines(all_elements(messages)).select(
-            routing.target_table(self.prefix).alias("destination"),
-            F.json_tuple(F.when(is_wanted, F.col("row_json")), key, version).alias(key, version),
-            *ARRIVAL_ORDER,
+        is_row, is_merged = F.col("defect").isNull(), routing.is_one_of(list(self.identities))
+        competes = is_row & is_merged & (routing.action(merge_updates=True) != routing.QUARANTINE)
+        names = [name for it in self.identities.values() for name in (*it.keys, it.version)]
+        fields = F.when(competes, text_fields(F.col("row_json"), text_type(names)))
+        key, version = self._key_and_version()
+        lines = with_column_once(as_lines(all_elements(messages)), "fields", fields).select(
+            "db_name",
+            "tbl_name",
+            "change_type",
             "stage_key",
             "line_text",
+            (is_row & ~is_merged & F.lit(self.append_others)).alias("may_append"),
+            key.alias(MERGE_KEY),
+            F.struct(version.alias("version"), *ARRIVAL_ORDER).alias(RANK),
         )
-        applies = F.col(key).isNotNull()
-        with cached(elements):
-            self.errors.keep(elements.where(~applies), batch)
-            rows = elements.where(applies).withColumnRenamed("line_text", "row_json")
-            order = [version, *ARRIVAL_ORDER]
-            newest = last_per_key(rows.drop("stage_key"), ["destination", key], order)
-            winners = materialize(newest, partition_by=["destination"])
-        loads = measure_loads(winners)
-        protected = winners.withColumns(
-            {"row_json": protect_numbers(F.col("row_json")), ARRIVAL: F.struct(*ARRIVAL_ORDER)}
-        )
-
-        def merge_into(name: str) -> None:
-            table = self._table_named(name)
-            stored = table.read_unfolded().drop(ARRIVAL).schema if table.base.numbers() else []
-            columns = widen(stored, [key, version, *loads[name].field_names], [ARRIVAL, BATCH])
-            if any(column_name(columns, it) != it for it in self.identity):
-                raise ValueError(f"{name} spells {key} or {version} in another case than the feed")
-            own = protected.where(F.col("destination") == name)
-            self._merge(name, spread_json(own, columns, [ARRIVAL]), batch)
-
-        run_concurrently(self.folder.spark, merge_into, loads)
-
-    def _merge(self, name: str, rows: DataFrame, batch: int) -> None:
-        table = self._table_named(name)
-        table.merge(rows, batch)
-        if self.register:
-            register_version(table.base, name)
-
-    def _name_of(self, source: tuple[str, str]) -> str:
-        return self.prefix + ".".join(source)
-
-    def _table_named(self, name: str) -> FoldedTable:
-        folder = Warehouse(self.folder / "warehouse").table_folder(name)
-        return FoldedTable(folder, [self.identity.key], self._fold, self.rewrite_share)
-
-    def _fold(self, rows: DataFrame) -> DataFrame:
-        """Let each key's newest row from the feed replace all its other rows."""
-        key, version = self.identity
-        from_feed = F.col(ARRIVAL).isNotNull()
-        winners = last_per_key(rows.where(from_feed), [key], [version, ARRIVAL])
-        return upsert(rows.where(~from_feed), materialize(winners), key)
+        applies = F.col(MERGE_KEY).isNotNull()
+        with cached(lines):
+            self.landing.land(lines.where(~applies), F.col("may_append"), batch)
+            rows = lines.where(applies).select(
+                routing.target_table(self.prefix).alias("destination"),
+                MERGE_KEY,
+                RANK,
+                F.col("line_text").alias("row_json"),
+            )
+            self.merged.merge(rows, batch)
+
+    def _key_and_version(self) -> tuple[Column, Column]:
+        fields, key, version = F.col("fields"), F.lit(None), F.lit(None)
+        for identity in set(self.identities.values()):
+            uses_it = routing.is_one_of(
+                [it for it, own in self.identities.items() if own == identity]
+            )
+            key = F.when(
+                uses_it, merge_key([fields[name] for name in identity.keys])
+            ).otherwise(key)
+            version = F.when(uses_it, fields[identity.version]).otherwise(version)
+        return key, version

@@ -3,25 +3,43 @@
 from pyspark.sql import DataFrame
 
 from landfall.location import Location
+from landfall.operators import mirror
 from landfall.operators.envelopes import ROW_KEY
-from landfall.operators.mirror import fold_state, live_rows, mirror_state
-from landfall.sinks.tables import FoldedTable
+from landfall.runtime import materialize
+from landfall.sinks.folded import FoldedTable, Upkeep
+from landfall.sinks.tables import VersionedTable
 from landfall.streaming.runner import HOURLY, Pace, run_batches
 
 
 class Mirror:
-    """Follows inserts, updates, deletes and truncates in commit order, however late they arrive."""
+    """Follows inserts, updates, deletes and truncates in commit order, however late they arrive.
 
-    def __init__(self, folder: Location):
+    A truncate only notes its time. The rows that it covers are hidden from readers at once, and
+    dropped whenever their bucket is rewritten.
+    """
+
+    def __init__(self, folder: Location, upkeep: Upkeep = Upkeep()):
         self.folder = folder
-        self.state = FoldedTable(folder / "mirror", ROW_KEY, fold_state)
+        self.state = FoldedTable(folder / "mirror", ROW_KEY, self._fold, upkeep)
+        self.truncates = VersionedTable(folder / "truncates")
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
         run_batches(messages, self.folder, self.merge_batch, pace)
 
     def merge_batch(self, messages: DataFrame, batch: int) -> None:
-        self.state.merge(mirror_state(messages), batch)
+        changes = materialize(mirror.last_changes(mirror.row_events(messages)))
+        truncates = mirror.truncates_in(changes)
+        if batch > 0:
+            truncates = truncates.unionByName(self.truncates.read(batch - 1))
+        truncates = self.truncates.write(mirror.last_truncates(truncates), batch)
+        self.state.merge(mirror.since_truncate(changes, truncates), batch)
 
     def read(self) -> DataFrame:
         """Read the rows that are live now."""
-        return live_rows(self.state.read())
+        batch = self.state.numbers()[-1]
+        return mirror.live_rows(
+            mirror.since_truncate(self.state.read(batch), self.truncates.read(batch))
+        )
+
+    def _fold(self, changes: DataFrame) -> DataFrame:
+        return mirror.last_changes(mirror.since_truncate(changes, self.truncates.read()))

@@ -14,10 +14,11 @@ from landfall.location import Location
 from landfall.operators.envelopes import decode, row_count
 from landfall.operators.merge import last_per_key
 from landfall.operators.offsets import PARTITION
-from landfall.sinks.tables import FoldedTable, VersionedTable
+from landfall.sinks.folded import FoldedTable
 from landfall.streaming.runner import HOURLY, Pace, run_batches
 
 _HOUR_AND_KEY = ("hour_start", "stage_key")
+_SLOT = (*PARTITION, "slot")
 
 
 class HourlyVolume:
@@ -55,7 +56,7 @@ class PartitionSilences:
     """The spells longer than ``limit`` in which a topic partition got no message.
 
     Time is cut into slots no longer than the limit. No silence fits inside a slot, so each slot's
-    first and last message are all that needs remembering.
+    first and last message are all that needs remembering, and a batch writes only its own slots.
     """
 
     def __init__(self, folder: Location, limit: timedelta = timedelta(hours=1)):
@@ -63,24 +64,23 @@ class PartitionSilences:
             raise ValueError("the limit must be at least a millisecond")
         self.folder = folder
         self.limit = limit
-        self.silences = VersionedTable(folder / "silences")
+        self.slots = FoldedTable(folder / "slots", _SLOT, self._widest)
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
-        """Write the silences anew after each batch, since a late message may have ended one."""
-        slot = F.floor(to_millis(F.col("msg_time")) / (self.limit // timedelta(milliseconds=1)))
-        slots = messages.groupBy(*PARTITION, slot.alias("slot")).agg(
-            F.min("msg_time").alias("first_time"), F.max("msg_time").alias("last_time")
+        """Write the slots that each batch has changed."""
+        time = F.col("msg_time")
+        slot = F.floor(to_millis(time) / (self.limit // timedelta(milliseconds=1)))
+        slots = self._widest(
+            messages.withColumns({"slot": slot, "first_time": time, "last_time": time})
         )
-        run_batches(slots, self.folder, self._write_silences, pace, mode="complete")
+        run_batches(slots, self.folder, self.slots.merge, pace, mode="update")
 
     def read(self) -> DataFrame:
-        return self.silences.read()
-
-    def _write_silences(self, slots: DataFrame, batch: int) -> None:
         in_order = Window.partitionBy(*PARTITION).orderBy("slot")
         since, until = F.col("silent_from"), F.col("silent_until")
-        silences = (
-            slots.select(
+        return (
+            self.slots.read()
+            .select(
                 *PARTITION,
                 F.lag("last_time").over(in_order).alias("silent_from"),
                 F.col("first_time").alias("silent_until"),
@@ -88,4 +88,9 @@ class PartitionSilences:
             .where(until - since > F.lit(self.limit))
             .withColumn("silent_seconds", F.floor(seconds_between(since, until)).cast("bigint"))
         )
-        self.silences.write(silences, batch)
+
+    @staticmethod
+    def _widest(slots: DataFrame) -> DataFrame:
+        return slots.groupBy(*_SLOT).agg(
+            F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+        )

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.routing import DELETE, INSERT
@@ -13,9 +13,14 @@ from landfall.operators.envelopes import COMMIT_ORDER, change_rows, field, keyed
 from landfall.operators.merge import KEY, last_per_key, touched_rows
 from landfall.runtime import materialize
 from landfall.shop import MONEY, ORDERS, PAYMENTS
-from landfall.sinks.tables import BATCH, BatchTable, FoldedTable, VersionedTable
+from landfall.sinks.folded import FoldedTable, Upkeep
+from landfall.sinks.tables import BatchTable, VersionedTable
 from landfall.streaming.runner import HOURLY, Pace, run_batches
 
+_ORDER = ["order_id", "ordered_ms"]
+# Ids that differ only in so many last characters are neighbours.
+_NEIGHBOUR_CHARS = 5
+
 
 class WideOrders:
     """New orders with attributes of their member and goods, looked up in dumps with unique ids.
@@ -54,12 +59,16 @@ class OrderTotals:
     """The count and amount of live orders per day and state.
 
     Each order's last change is kept. A batch looks up only the orders that it touches, takes back
-    what they contributed, and adds what they contribute now.
+    what they contributed, and adds what they contribute now. Most changes are to recent orders, so
+    neighbouring ids are kept together, and a batch opens few of the table's buckets.
     """
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, upkeep: Upkeep = Upkeep()):
         self.folder = folder
-        self.orders = FoldedTable(folder / "orders", [KEY], self._last_changes)
+        neighbourhood = F.left(KEY, F.length(KEY) - _NEIGHBOUR_CHARS)
+        self.orders = FoldedTable(
+            folder / "orders", [KEY], self._last_changes, upkeep, neighbourhood
+        )
         self.totals = VersionedTable(folder / "totals")
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
@@ -82,7 +91,7 @@ class OrderTotals:
         if batch == 0:
             terms = self._contributions(arrived, 1)
         else:
-            known = touched_rows(self.orders.read_unfolded(batch - 1), arrived)
+            known = touched_rows(self.orders.read_near(arrived, batch - 1), arrived)
             before = materialize(self._last_changes(known))
             after = self._last_changes(before.unionByName(arrived))
             terms = (
@@ -115,15 +124,20 @@ class PaymentMatches:
     """New orders with the payments committed from 0 to ``within`` after them.
 
     Either side may come days late, which an outer join of two streams can only bound by dropping
-    rows. Orders and payments are therefore kept in a table. Each batch looks up its own order ids
-    there, in the span of commit times that it touches; Parquet's statistics skip the rest.
+    rows. Orders and payments are therefore kept in a table, by slots of commit time as long as
+    ``within``. A batch looks up its own order ids there, in its own slots and their neighbours.
     """
 
-    def __init__(self, folder: Location, within: timedelta = timedelta(hours=1)):
+    def __init__(
+        self, folder: Location, within: timedelta = timedelta(hours=1), upkeep: Upkeep = Upkeep()
+    ):
         self.folder = folder
         self.within_ms = within // timedelta(milliseconds=1)
-        self.events = BatchTable(folder / "events")
-        self.matches = BatchTable(folder / "matches")
+        event, slot = ["order_id", "payment_id", "commit_ms"], self._slot("commit_ms")
+        self.events = FoldedTable(folder / "events", event, DataFrame.distinct, upkeep, slot)
+        self.matches = FoldedTable(
+            folder / "matches", _ORDER, self._settle, upkeep, self._slot("ordered_ms")
+        )
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
         is_payment = F.col("tbl_name") == PAYMENTS[1]
@@ -141,11 +155,7 @@ class PaymentMatches:
 
     def read(self) -> DataFrame:
         """Read all matches so far, and one row without payment for each order that has none."""
-        order = ["order_id", "ordered_ms"]
-        matches = self.matches.read()
-        paid = matches.select(*order).distinct()
-        unpaid = self._orders(self.events.read()).join(paid, order, "left_anti")
-        return matches.unionByName(unpaid, allowMissingColumns=True).select(
+        return self.matches.read().select(
             "order_id",
             from_millis(F.col("ordered_ms")).alias("ordered_at"),
             "payment_id",
@@ -153,23 +163,32 @@ class PaymentMatches:
         )
 
     def _match_batch(self, arrived: DataFrame, batch: int) -> None:
+        fresh = materialize(arrived.distinct())
         if batch == 0:
-            self.events.append(arrived.distinct(), batch)
-            fresh = self.events.read([batch])
-            self.matches.append(self._match(fresh, fresh), batch)
-            return
-        arrived = materialize(arrived.distinct())
-        first, last = arrived.agg(F.min("commit_ms"), F.max("commit_ms")).first()
-        in_reach = F.col("commit_ms").between(
-            F.lit(first) - self.within_ms, F.lit(last).cast("bigint") + self.within_ms
-        )
-        earlier = self.events.read(with_batch=True).where(F.col(BATCH) < batch).drop(BATCH)
-        order_ids = materialize(arrived.select("order_id").distinct())
-        known = materialize(touched_rows(earlier.where(in_reach), order_ids, "order_id"))
-        self.events.append(arrived.subtract(known), batch)
-        fresh = self.events.read([batch])
-        of_fresh_orders = self._match(fresh, known.unionByName(fresh))
-        self.matches.append(of_fresh_orders.unionByName(self._match(known, fresh)), batch)
+            found = self._match(fresh, fresh)
+        else:
+            shifts = F.array(*(F.col("commit_ms") + it * self.within_ms for it in (-1, 0, 1)))
+            in_reach = self.events.read_near(
+                fresh.select(F.explode(shifts).alias("commit_ms")), batch - 1
+            )
+            order_ids = materialize(fresh.select("order_id").distinct())
+            known = materialize(touched_rows(in_reach, order_ids, "order_id"))
+            found = self._match(fresh, known.unionByName(fresh)).unionByName(
+                self._match(known, fresh)
+            )
+        with_unpaid = found.unionByName(self._orders(fresh), allowMissingColumns=True)
+        self.matches.merge(self._settle(materialize(with_unpaid)), batch)
+        self.events.merge(fresh, batch)
+
+    @staticmethod
+    def _settle(matches: DataFrame) -> DataFrame:
+        """Keep each match once, and an order's row without payment only while it has no other."""
+        paid = matches.where(F.col("payment_id").isNotNull())
+        unpaid = matches.join(paid.select(*_ORDER).distinct(), _ORDER, "left_anti")
+        return paid.unionByName(unpaid).distinct()
+
+    def _slot(self, millis: str) -> Column:
+        return F.floor(F.col(millis) / max(self.within_ms, 1))
 
     @staticmethod
     def _orders(events: DataFrame) -> DataFrame:
@@ -178,15 +197,14 @@ class PaymentMatches:
 
     def _match(self, with_orders: DataFrame, with_payments: DataFrame) -> DataFrame:
         # Joining on the time slot too keeps a much reused order id from pairing all its rows.
-        slot_ms = max(self.within_ms, 1)
-        own_slot = F.floor(F.col("ordered_ms") / slot_ms)
+        own_slot = self._slot("ordered_ms")
         orders = self._orders(with_orders).withColumn(
             "slot", F.explode(F.array(own_slot, own_slot + 1))
         )
         payments = (
             with_payments.where(F.col("payment_id").isNotNull())
             .withColumnRenamed("commit_ms", "paid_ms")
-            .withColumn("slot", F.floor(F.col("paid_ms") / slot_ms))
+            .withColumn("slot", self._slot("paid_ms"))
         )
         return (
             orders.join(payments, ["order_id", "slot"])

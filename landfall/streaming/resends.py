@@ -1,59 +1,54 @@
 """Dropping messages that were sent or delivered before."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.location import Location
 from landfall.operators.envelopes import json_rows, with_digest, with_key
 from landfall.operators.merge import KEY, VERSION
-from landfall.streaming.runner import CHECKPOINT, HOURLY, Pace, run_file_sink, state_on_disk
-
-_ROW_SCHEMA = (
-    "topic string, stage_key string, sent_ms bigint, row_pos int, id string, updatetime string, "
-    "row_json string"
-)
-
+from landfall.runtime import materialize
+from landfall.sinks.folded import FoldedTable, Upkeep
+from landfall.sinks.tables import BatchTable
+from landfall.streaming.runner import HOURLY, Pace, run_batches
 
-def drop_resends(messages: DataFrame) -> DataFrame:
-    """Pass on the first message of each topic and value, however much later the others come.
-
-    A streaming ``dropDuplicates`` does not combine rows before its shuffle, so a storm of copies
-    would reach one task. Copies are therefore first dropped among the rows that are read together.
-    """
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            identities = batch["identity"]
-            yield batch.take(pc.index_in(pc.unique(identities), value_set=identities))
-
-    identity = F.concat("digest", F.col("topic").cast("binary")).alias("identity")
-    marked = with_digest(messages.dropna(subset="msg_value")).select(*messages.columns, identity)
-    thinned = marked.mapInArrow(drop_nearby_copies, marked.schema)
-    return thinned.dropDuplicates(["identity"]).drop("identity")
+_MESSAGE = ["digest", "topic", "slot"]
+_SLOT_MS = 60_000
+_UNDATED_SLOTS = 1024
 
 
 class UniqueRows:
-    """A table of change rows in which every message counts once.
+    """A table of change rows in which every message counts once, however late it comes again.
 
-    The stream's state keeps a digest of every message and never expires, so it is held on disk.
+    Copies within a batch are combined inside each task, before the shuffle. The digests of earlier
+    messages are kept by their minute of sending. A copy has the same minute as its original, so a
+    batch looks up only its own minutes and not the whole history.
     """
 
-    def __init__(self, folder: Location):
-        self.table = folder / "rows"
-        self.checkpoint = folder / CHECKPOINT
+    def __init__(self, folder: Location, upkeep: Upkeep = Upkeep()):
+        self.folder = folder
+        self.rows = BatchTable(folder / "rows")
+        self.seen = FoldedTable(
+            folder / "seen", _MESSAGE, DataFrame.distinct, upkeep, F.col("slot")
+        )
 
     def run(self, messages: DataFrame, pace: Pace = HOURLY) -> None:
         """Append the rows of the messages that no earlier batch or run has seen."""
-        rows = with_key(json_rows(drop_resends(messages.select("topic", "msg_value")))).select(
-            "topic", "stage_key", "sent_ms", "row_pos", KEY, VERSION, "row_json"
-        )
-        with state_on_disk(messages.sparkSession):
-            run_file_sink(rows.writeStream.format("parquet"), self.table, self.checkpoint, pace)
+        run_batches(messages.select("topic", "msg_value"), self.folder, self.add_batch, pace)
+
+    def add_batch(self, messages: DataFrame, batch: int) -> None:
+        distinct = with_digest(
+            messages.select("topic", "msg_value")
+        ).dropDuplicates(["digest", "topic"])
+        undated = -1 - F.pmod(F.xxhash64("digest"), _UNDATED_SLOTS)
+        slot = F.coalesce(F.floor(F.col("sent_ms") / _SLOT_MS), undated)
+        rows = with_key(json_rows(distinct)).withColumn("slot", slot)
+        rows = rows.select(*_MESSAGE, "stage_key", "sent_ms", "row_pos", KEY, VERSION, "row_json")
+        if batch > 0:
+            rows = materialize(rows)
+            rows = rows.join(self.seen.read_near(rows, batch - 1), _MESSAGE, "left_anti")
+        self.rows.append(rows, batch)
+        self.seen.merge(self.rows.read([batch]).select(*_MESSAGE).distinct(), batch)
 
     def read(self) -> DataFrame:
-        """Read the rows of all committed batches."""
-        return self.table.spark.read.schema(_ROW_SCHEMA).parquet(self.table.path)
+        """Read the rows of all batches."""
+        return self.rows.read().drop("digest", "slot")

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.positions import EARLIEST
 from landfall.location import Location
 from landfall.operators.envelopes import ROW_ADDRESS, json_rows, with_key
 from landfall.operators.merge import KEY
-from landfall.operators.offsets import PARTITION, resume_offsets
-from landfall.runtime import collect_metadata
-from landfall.sinks.ledger import OffsetLedger, advance
+from landfall.operators.offsets import PARTITION
+from landfall.sinks.ledger import OffsetLedger
 from landfall.sinks.tables import BATCH, BatchTable
 from landfall.streaming.runner import CHECKPOINT, DRAIN, HOURLY, Pace, run_with_ledger
 
@@ -36,8 +34,7 @@ class RowLog:
 
     def resume(self, messages: DataFrame, former_ledger: DataFrame, pace: Pace = HOURLY) -> None:
         """Take over from jobs whose checkpoints are lost, at their ledger's current offsets."""
-        offsets = collect_metadata(resume_offsets(former_ledger), "topic partitions")
-        self.ledger.start(advance(EARLIEST, offsets))
+        self.ledger.start_after(former_ledger)
         self.run(messages, pace)
 
     def stage_batch(self, messages: DataFrame, batch: int) -> None:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from landfall.location import Location
-from landfall.operators.offsets import from_position
 from landfall.runtime import cached, temporary_tables
 from landfall.sinks.ledger import OffsetLedger
 from landfall.sinks.tables import follow_numbering
@@ -120,8 +119,8 @@ def run_with_ledger(
 
     follow_numbering(outputs, ledger.folder)
     ledger.start()
-    start = (checkpoint / "start-position").write_once(ledger.position())
-    run(_batchwise(from_position(messages, start), handle_and_record, pace), checkpoint, pace)
+    start = int((checkpoint / "start-entry").write_once(str(ledger.next_number() - 1)))
+    run(_batchwise(ledger.unread(messages, start), handle_and_record, pace), checkpoint, pace)
     if pace.stop_when_idle:
         ledger.record_idle()
 

@@ -1,10 +1,10 @@
 """Staging the change rows of a message stream."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from landfall.functions.folder_names import keyed_line
 from landfall.location import Location
-from landfall.operators.rejects import all_elements, as_lines
+from landfall.operators.envelopes import json_rows
 from landfall.runtime import shared_folder
 from landfall.streaming.runner import HOURLY, Pace, run, run_file_sink
 
@@ -12,8 +12,7 @@ DEBUG_PACE = Pace(interval="10 seconds")
 
 
 def _keyed_lines(messages: DataFrame) -> DataFrame:
-    lines = as_lines(all_elements(messages).where(F.col("defect").isNull()))
-    return lines.select(F.col("stage_key").alias("key"), "line_text")
+    return json_rows(messages).withColumnRenamed("row_json", "line_text").select(*keyed_line())
 
 
 def stage_stream(

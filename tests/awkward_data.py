@@ -33,6 +33,7 @@ NUMBERS += ["2147483648", "9223372036854775808", "12345678901.00", "007", ".5",
 WORDS = ["paid", "paid", "Paid", "paid ", "é", "é", "￿", "📦" * 5, 'say "hi"', "a\\b"]
 WORDS += ['{"id":"1"}', "two\nlines", "tab\t", " ", "null", "true", "", None]
 BARE = [0, -5, 2**63, 0.75, 2.0, True, False, None, {"b": "x", "a": [1]}, ["x", {}], "3"]
+BARE += [12345678.91, [1234567890123.45]]
 BROKEN_TEXTS = ["", "  ", "17", "null", "[1,2]", '"{}"', "{", '{"id":"1"', '{"id":"1"} x', "{}{}"]
 BROKEN_TEXTS += ["{'id':'1'}", '{"id":"1"},"x":2', '{"id":"a\tb"}', '{id:"1"}', '{"id":01}']
 STRAY_ELEMENTS = [None, 5, "text", "{}", '{"id":"1"}', [{"id": "1"}], True, {}]
@@ -67,6 +68,8 @@ def _row(chance: random.Random, tbl_name, share: float = 0.9) -> dict:
     row = {name: _value(chance, name) for name in columns if chance.random() < share}
     if chance.random() < 0.3:
         row.update({name: "1" for name in ("order_state", "quantity", "amount") if name in row})
+    if chance.random() < 0.1:
+        row.update({name: 12345678.91 for name in ("amount", "price") if name in row})
     if "id" in row and chance.random() < 0.3:
         row["id"] = chance.choice([7, str(chance.randrange(60))])
     return dict(chance.sample(list(row.items()), len(row)))
@@ -130,6 +133,30 @@ def _change_messages(chance: random.Random) -> list[dict]:
     return chance.sample(rows, len(rows))
 
 
+def _depot(chance: random.Random) -> dict[str, list[dict]]:
+    """Tables with keys of several fields, whose values look alike when they are joined."""
+    declarations = [["site", "goods_id"]] * 3 + [
+        ["site"], ["a.b`c"], [], None, [1], ["site", None], '["site"]'
+    ]
+    sites, messages, landed = ["a", "a|", "A", "", None], [], []
+    for offset in range(300):
+        message = _envelope(chance) | {"database": "depot", "pkNames": chance.choice(declarations)}
+        message["table"] = chance.choice(["stock"] * 4 + ["bins", "b.ins", "none", "log", ""])
+        if message["table"] == "log":
+            del message["pkNames"]
+        for row in message["data"] if isinstance(message.get("data"), list) else []:
+            if isinstance(row, dict) and row:
+                row |= {"site": chance.choice(sites), "goods_id": chance.choice(["1", "|1", 1])}
+                key = f"depot-{message['table'] or 'none'}-{message.get('type') or 'none'}"
+                kept = {name: row[name] for name in sorted(row) if row[name] is not None}
+                for _ in range(chance.choice([1] * 8 + [0, 2])):
+                    text = chance.choice([_json(chance, kept)] * 200 + BROKEN_TEXTS)
+                    landed.append({"stage_key": key, "batch_no": 0, "row_json": text})
+        messages += [record(offset, _json(chance, message))] * chance.choice([1] * 9 + [2])
+    stock = [{"site": site, "goods_id": goods_id} for site in sites for goods_id in ("1", "2", "2")]
+    return {"depot_messages": messages, "depot_landed": landed, "ods_stock": stock}
+
+
 def _staged_lines(chance: random.Random) -> list[dict]:
     folders = [
         (f"key=shop-{tbl_name}-{change_type}", tbl_name)
@@ -247,4 +274,4 @@ def write_awkward_folder(path: Path, seed: int = 0) -> str:
         tables[export] = _export(chance, export)
         in_step = [_as_stored(row) for row in tables[export][-2:]]
         tables[stored] = _stored(chance, stored) + in_step + in_step[:1]
-    return write_data_folder(path, **tables)
+    return write_data_folder(path, **tables, **_depot(chance))

@@ -43,12 +43,17 @@ def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path))
 
 
+class _DataDirs(dict):
+    """Only a test that asks for sample tables needs to be told where they are."""
+
+    def __missing__(self, name: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """Data folders by name: the sample tables, hand-built awkward rows, and no rows at all."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        **{name: str(samples / name) for name in ("sf0.001", "sf0.01", "sf0.1")},
-        "awkward": write_awkward_folder(tmp_path_factory.mktemp("awkward")),
-        "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
-    }
+    """Data folders by name: hand-built awkward rows, no rows at all, and the sample tables."""
+    return _DataDirs(
+        awkward=write_awkward_folder(tmp_path_factory.mktemp("awkward")),
+        empty=write_data_folder(tmp_path_factory.mktemp("empty")),
+    )

@@ -94,7 +94,10 @@ SCHEMAS = {
         "max_length": _INT,
         "is_required": pa.bool_(),
     },
+    "ods_stock": dict.fromkeys(["site", "goods_id", "on_hand", "reserved", *_TIMES], _TEXT),
+    "depot_landed": {"stage_key": _TEXT, "batch_no": _LONG, "row_json": _TEXT},
 }
+SCHEMAS["depot_messages"] = SCHEMAS["change_messages"]
 
 
 def table(name: str, rows) -> pa.Table:
@@ -158,6 +161,14 @@ def write_file(path: Path, *lines: dict | str) -> None:
     path.write_text("".join(text + "\n" for text in texts))
 
 
+def staged(path: str, *lines: dict | str) -> list[dict]:
+    """Build the archived lines of the file at ``folder/name``, from objects and plain lines."""
+    dir_name, file_name = path.split("/")
+    texts = (line if isinstance(line, str) else json.dumps(line) for line in lines)
+    place = {"dir_name": dir_name, "file_name": file_name, "batch_no": 1}
+    return [{**place, "line_no": number, "line_text": text} for number, text in enumerate(texts, 1)]
+
+
 def deliver(inbox: Path, rows) -> Path:
     """Add one file of records to the folder that a stream follows."""
     inbox.mkdir(exist_ok=True)

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from landfall.plans.index import all_jobs
+from landfall.sinks.folded import FoldedTable
 from landfall.sinks.ledger import OffsetLedger
-from landfall.sinks.tables import BatchTable, FoldedTable, VersionedTable
+from landfall.sinks.tables import BatchTable
 from landfall.sources.messages import archive_stream
 from landfall.streaming.monitors import HourlyVolume
 from landfall.streaming.runner import DRAIN
@@ -17,18 +18,19 @@ from tests.support import assert_matches_sql, deliver, envelope, failing_once, r
 
 # Each stream job, with a write after which it is made to fail. Spark's file sinks have none.
 STREAM_JOBS = {
-    "land_change_stream": (BatchTable, "append"),
+    "land_and_merge_stream": (FoldedTable, "merge"),
+    "land_change_stream": (BatchTable, "adopt"),
     "land_change_stream_with_updates": (FoldedTable, "merge"),
     "record_offset_ledger": (OffsetLedger, "record"),
     "resume_from_ledger": (BatchTable, "append"),
     "stage_change_stream": None,
-    "stream_drop_resends": None,
+    "stream_drop_resends": (FoldedTable, "merge"),
     "stream_enrich_orders": (BatchTable, "append"),
-    "stream_hourly_volume": (BatchTable, "append"),
-    "stream_match_payments": (BatchTable, "append"),
+    "stream_hourly_volume": (FoldedTable, "merge"),
+    "stream_match_payments": (FoldedTable, "merge"),
     "stream_mirror_all_tables": (FoldedTable, "merge"),
     "stream_order_totals": (FoldedTable, "merge"),
-    "stream_partition_silences": (VersionedTable, "write"),
+    "stream_partition_silences": (FoldedTable, "merge"),
 }
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from landfall.cli import main
 from landfall.sources.staging_area import read_staging_area
-from tests.support import deliver, envelope, frame, records, rows_of
+from tests.support import deliver, envelope, frame, records, rows_of, write_data_folder, write_file
 
 
 @pytest.fixture
@@ -130,3 +130,55 @@ def test_run_a_job_with_parameters(spark, landfall, data_dirs, tmp_path):
 def test_brokers_need_topics(landfall):
     with pytest.raises(ValueError, match="at least one topic"):
         landfall("land --brokers broker.invalid:9092 --out ~/out")
+
+
+def test_one_pass_appends_and_merges_into_the_catalog_s_own_tables(spark, landfall, tmp_path):
+    def line(order: str, number: str, utime: str) -> dict:
+        return {"order": order, "number": number, "utime": utime}
+
+    feed = records(
+        envelope(
+            "lines", "UPDATE", line("1", "2", "t2"), line("1", "2", "t1"), line("12", "", "t1")
+        ),
+        envelope("payments", "INSERT", {"id": "5"}),
+        first=9,
+    )
+    deliver(tmp_path / "archive", feed)
+    spark.sql("CREATE DATABASE cli_own_shop")
+    spark.read.parquet(str(tmp_path / "stored")).write.saveAsTable("cli_own_shop.orders")
+    for _ in range(2):
+        landfall(
+            "merge --archive ~/archive --drain --out ~/out --prefix cli_own_ --take-names "
+            "--tables shop.orders shop.lines:order,number:utime "
+            "--append-others --catalog append --table-format orc"
+        )
+
+    def rows(name: str, *columns: str) -> Counter:
+        return rows_of(spark.table(f"cli_own_shop.{name}"), *columns)
+
+    assert rows("orders", "id", "amount") == Counter([("1", "6"), ("2", "7"), ("9", "0")])
+    assert rows("orders__before_merge") == Counter([(1, 0), (9, 0)])
+    assert rows("lines") == Counter([("1", "2", "t2"), ("12", "", "t1")])
+    assert rows("payments", "id") == {("5",): 1}
+    assert all(it.endswith(".orc") for it in spark.table("cli_own_shop.payments").inputFiles())
+    orders = "~/out/merged/table=cli_own_shop.orders"
+    assert "first-0" in landfall(f"list-superseded --table {orders} --keep-versions 1")
+
+
+def test_take_over_and_continue_the_ledger(spark, landfall, tmp_path):
+    write_file(tmp_path / "area/key=shop-orders-INSERT/a.txt", {"id": "1"})
+    entry = {"entry_id": 7, "job_name": "old", "end_offset": '{"feed":{"0":1}}', "status": 9}
+    write_data_folder(tmp_path / "former", offset_ledger=[entry])
+    for _ in range(2):
+        landfall(
+            "take-over --archive ~/archive --drain --area ~/area --out ~/out --catalog append "
+            "--prefix cli_after_ --former-ledger ~/former/offset_ledger.parquet "
+            "--ledger-name cli.ledger"
+        )
+
+    assert rows_of(spark.table("cli_after_shop.orders"), "id") == Counter([("1",), ("2",)])
+    entries = spark.table("cli.ledger").sort("entry_id").collect()
+    assert [(it.entry_id, it.status) for it in entries] == [
+        (7, 1), (8, 1), (9, 1), (10, 1), (11, 9)
+    ]
+    assert entries[-1].end_offset == '{"feed":{"0":2},"other":{"0":3}}'

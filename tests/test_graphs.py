@@ -2,9 +2,11 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 
+from landfall.operators import graphs
 from landfall.operators.graphs import descendants, follow_chains
 from tests.support import frame, rows_of
 
@@ -47,3 +49,23 @@ def test_descendants_get_their_nearest_root(spark, extra_links):
         frame(spark, "parent_id string, id string", *links),
     )
     assert rows_of(found) == Counter((node, *nearest) for node, nearest in reached.items())
+
+
+@pytest.mark.parametrize(
+    "other_parent, length, most_tables", [("stray {}", 40, 24), ("{}", 24, 60)]
+)
+def test_a_chain_of_forks_is_followed_exactly(spark, other_parent, length, most_tables):
+    links = [
+        (it, str(n))
+        for n in range(1, length + 1)
+        for it in (str(n - 1), other_parent.format(n - 2))
+    ]
+    step = 2 if other_parent == "{}" else 1
+
+    with mock.patch.object(graphs, "materialize", wraps=graphs.materialize) as written:
+        found = descendants(
+            frame(spark, "id string", ("0",)), frame(spark, "parent_id string, id string", *links)
+        )
+
+    assert rows_of(found) == Counter((str(n), "0", -(-n // step)) for n in range(length + 1))
+    assert written.call_count <= most_tables

@@ -6,7 +6,8 @@ import random
 from pyspark.sql import functions as F
 
 from landfall.functions import json_text
-from landfall.operators.envelopes import change_rows, json_rows
+from landfall.operators.envelopes import ALL_FIELDS, change_rows, json_rows
+from landfall.operators.rejects import find_rejects
 from tests.support import envelope, frame, messages, rows_of
 
 ROW = {"id": "7", 'a"\\': [1, -2.5, True, None, "{}"], "é📦": {"b": "x\ny"}, "": ""}
@@ -58,7 +59,15 @@ def test_numbers_keep_every_digit(spark):
     row = "{" + "".join(f'"{n}":{it},' for n, it in enumerate(bare)) + '"#3":"1.5,","x":null}'
     feed = messages(spark, f'{{"data":[{row}]}}', f'{{"data": [ {row.replace(":", " : ")} ]}}')
 
-    stored = json_text.text_fields(json_text.protect_numbers(F.col("row_json")))
+    stored = json_text.text_fields(F.col("row_json"))
     rows = json_rows(feed).select("row_json", stored).collect()
     fields = {str(n): it for n, it in enumerate(bare)} | {"#3": "1.5,", "x": None}
     assert rows == [(row, fields)] * 2
+    assert [it.fields for it in change_rows(feed, fields=ALL_FIELDS).collect()] == [fields] * 2
+
+
+def test_text_that_imitates_a_frame_is_malformed(spark):
+    valid = json.dumps(envelope("orders", "INSERT", {"id": "1"}))
+    crafted = ['{}},"frame":{"value":' + valid, valid + ',"landfall: end of text":null}} junk']
+
+    assert rows_of(find_rejects(messages(spark, *crafted)), "reason") == {("malformed",): 2}

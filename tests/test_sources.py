@@ -1,5 +1,6 @@
 """Message sources, the progress log, and what scans leave unread."""
 
+import json
 import logging
 import time
 from datetime import datetime
@@ -8,7 +9,7 @@ from unittest import mock
 import pytest
 
 from landfall.plans.index import all_jobs
-from landfall.sources.messages import MESSAGE_SCHEMA, archive_stream, kafka_stream
+from landfall.sources.messages import MESSAGE_SCHEMA, archive_stream, kafka_stream, starting_offsets
 from landfall.streaming.progress import ProgressLog
 from landfall.streaming.runner import DRAIN, run
 from tests.support import deliver, final_plan, frame, records
@@ -33,6 +34,13 @@ def test_kafka_is_read_from_the_start_into_the_message_schema(spark):
     assert messages.first() == (b"k", b"v", "a", 1, 2, datetime(2024, 3, 10, 2, 30, 0, 1), 0)
 
 
+def test_a_position_names_every_subscribed_partition_and_no_other():
+    offsets = starting_offsets('{"a":{"1":2147483649},"gone":{"0":5}}', {"a": 2, "b": 1})
+
+    assert json.loads(offsets) == {"a": {"0": -2, "1": 2147483649}, "b": {"0": -2}}
+    assert starting_offsets("earliest", {"a": 2}) == "earliest"
+
+
 def test_the_progress_log_follows_a_stream_from_start_to_end(spark, folder, tmp_path, caplog):
     caplog.set_level(logging.INFO, "landfall")
     deliver(tmp_path / "inbox", records("{}"))

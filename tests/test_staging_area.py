@@ -1,21 +1,36 @@
 """Landing, merging and tidying real folders of staged text files."""
 
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from landfall.batch.journal import Journal
 from landfall.batch.landing import Landing
 from landfall.batch.staged_area import AreaLanding
 from landfall.batch.staged_tables import append_folder, merge_folder, preview_folder
 from landfall.batch.text_files import compact_folders, copy_lines
+from landfall.functions.folder_names import unescape
+from landfall.plans.index import all_jobs
 from landfall.sinks.error_area import ErrorArea
-from landfall.sinks.tables import BatchTable, VersionedTable
+from landfall.sinks.folded import RANK, KeyedTable, Upkeep
+from landfall.sinks.tables import BatchTable
 from landfall.sources.messages import archive_stream
 from landfall.sources.staging_area import read_staging_area
 from landfall.streaming.runner import DRAIN
 from landfall.streaming.staging import stage_stream
-from tests.support import deliver, envelope, failing_once, frame, records, rows_of, write_file
+from tests.support import (
+    deliver,
+    envelope,
+    failing_once,
+    frame,
+    records,
+    rows_of,
+    staged,
+    write_data_folder,
+    write_file,
+)
 
 # All staged lines here are made up for the tests, the broken ones included.
 INSERTS, UPDATES = "shop-orders-INSERT", "shop-orders-UPDATE"
@@ -29,7 +44,7 @@ def area(tmp_path) -> Path:
 
 @pytest.fixture
 def job(folder) -> AreaLanding:
-    return AreaLanding(folder / "area", Landing.below(folder / "out"), folder / "journal")
+    return AreaLanding(Journal(folder / "area", folder / "journal"), Landing.below(folder / "out"))
 
 
 def test_a_pass_lands_key_folders_and_leaves_the_rest_alone(job, area):
@@ -51,7 +66,7 @@ def test_a_pass_lands_key_folders_and_leaves_the_rest_alone(job, area):
     assert rows_of(job.landing.errors.read(), "line_text") == Counter(
         [('{"id":',), (' {"id": "1"}',), ('{"id": "2"}',)]
     )
-    assert job.retired_files().count() == 3
+    assert job.journal.retired_files().count() == 3
     assert sorted(area.rglob("*")) == before
 
 
@@ -70,7 +85,7 @@ def test_a_failed_pass_is_taken_up_again_with_the_same_files(job, area):
     write_file(area / f"key={INSERTS}/a.txt", {"id": "1"})
     with failing_once(Landing, "land", "after"), pytest.raises(RuntimeError):
         job.run_pass()
-    assert job.retired_files().isEmpty()
+    assert job.journal.retired_files().isEmpty()
     write_file(area / f"key={INSERTS}/b.txt", {"id": "2"})
     job.run_pass()
     job.run_pass()
@@ -81,8 +96,9 @@ def test_a_failed_pass_is_taken_up_again_with_the_same_files(job, area):
 def test_only_files_that_the_staging_stream_committed_are_landed(job, area, folder, tmp_path):
     def stage(row_id: str) -> None:
         deliver(tmp_path / "inbox", records(envelope("zone/x", "INSERT", {"id": row_id})))
-        stage_stream(archive_stream(folder / "inbox"), job.area, folder / "checkpoint", DRAIN)
+        stage_stream(archive_stream(folder / "inbox"), folder / "area", folder / "progress", DRAIN)
 
+    job = replace(job, read_name=unescape)
     stage("1")
     job.run_pass()
     [retired] = area.glob("key=*/*.txt")
@@ -120,15 +136,25 @@ def test_a_merge_does_what_its_preview_showed(spark, folder, area):
         update("1", "older", "t1"),
         "",
     )
-    table, errors = VersionedTable(folder / "orders"), ErrorArea(folder / "errors")
-    stored = table.write(frame(spark, ORDERS, ("1", "x", "t9"), ("1", "y", None), (None, "z", "t")))
+    table = KeyedTable(folder / "orders", ["id"], Upkeep(rewrite_share=0, files=2))
+    journal, errors = Journal(
+        folder / "area", folder / "journal", UPDATES
+    ), ErrorArea(folder / "errors")
+    stored = frame(spark, ORDERS, ("1", "x", "t9"), ("1", "y", None), (None, "z", "t"))
+    table.start_from(stored)
     preview = preview_folder(folder / "area", UPDATES, stored)
-    merge_folder(folder / "area", UPDATES, table, errors)
+    merge_folder(journal, table, errors)
 
     assert rows_of(preview, "id", "amount", "outcome") == Counter(
         [("1", "last", "replaced"), ("3", "new", "inserted"), (None, "z", "kept")]
     )
-    assert rows_of(table.read()) == rows_of(preview.drop("outcome"))
+    assert rows_of(table.read().drop(RANK)) == rows_of(preview.drop("outcome"))
+    assert len(table.read().inputFiles()) == 2
+
+    write_file(area / f"key={UPDATES}/_c.txt", update("3", "later", None), update(None, "n", None))
+    for _ in range(2):
+        merge_folder(journal, table, errors)
+    assert rows_of(table.read(), "amount") == Counter([("last",), ("later",), ("z",), ("n",)])
     assert rows_of(errors.read(), "line_text") == {("",): 1}
 
 
@@ -154,3 +180,49 @@ def test_a_copy_never_replaces_an_existing_folder(spark, folder, area):
         copy_lines(folder / "area", folder / "backup")
     copied = spark.read.text((folder / "backup").path)
     assert rows_of(copied) == Counter([("one",), ("",), (' "two" ',)])
+
+
+def test_real_folders_and_their_archive_give_the_same_report(spark, job, area, tmp_path):
+    long_name = "%2F" * 70
+    files = {
+        "key=shop-a%2Db-INSERT/a.txt": "ods_shop.a%2Db",
+        "key=shop-zone%2Frates-INSERT/[a]*.txt": "ods_shop.zone%2Frates",
+        "key=shop-zone%2Frates-UPDATE/a.txt": "error",
+        f"key=shop-{long_name}-INSERT/a.txt": f"ods_shop.{long_name}",
+        f"key=shop-{long_name}-DELETE/a.txt": "error",
+        "key=shop-100% é+-INSERT/_b.txt": "ods_shop.100% é+",
+        "key=/.c.txt": "error",
+    }
+    for path in files:
+        write_file(area / path, {"id": "1"})
+    archived = [line for path in files for line in staged(path, {"id": "1"})]
+    data_dir = write_data_folder(tmp_path / "data", staged_lines=archived)
+
+    expected = Counter((path.split("/")[0], it, 1, 1) for path, it in files.items())
+    assert rows_of(job.run_pass()) == expected
+    assert rows_of(all_jobs()["land_staged_folders"](spark, data_dir)) == expected
+    assert (tmp_path / "out/errors/landed_batch=1/key=shop-zone%2Frates-UPDATE").is_dir()
+
+
+def test_a_byte_order_mark_stays_part_of_its_line(spark, tmp_path):
+    line = '\ufeff{"id":"1"}'
+    data_dir = write_data_folder(
+        tmp_path / "data", staged_lines=staged(f"key={INSERTS}/a.txt", line, line)
+    )
+
+    def result(name: str, *columns: str) -> Counter:
+        return rows_of(all_jobs()[name](spark, data_dir), *columns)
+
+    assert result("copy_text_lines") == {(line,): 2}
+    assert result("compact_staged_files", "line_count", "byte_count") == {(2, 26): 1}
+    assert result("land_staged_folders") == {(f"key={INSERTS}", "error", 2, 0): 1}
+    assert result("append_staged_inserts") == {}
+
+
+def test_compacting_by_size_gives_a_large_folder_more_files(folder, area, tmp_path):
+    write_file(area / "key=large/a.txt", *["x" * 99] * 600)
+    write_file(area / "key=small/a.txt", "x", "y")
+    compact_folders(read_staging_area(folder / "area"), folder / "compacted", 1, file_bytes=10_000)
+
+    files = Counter(file.parent.name for file in (tmp_path / "compacted").glob("*/*.txt"))
+    assert files == {"key=large": 6, "key=small": 1}

@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from landfall.operators.statements import column_edits, list_statements
+from landfall.operators.statements import find_statements, split_statements
 from landfall.plans.equivalent_sql import sql_of
 from landfall.plans.live.jobs import stream_mirror_all_tables
 from landfall.plans.schemas.jobs import replay_schema_statements
@@ -28,6 +28,10 @@ EDITS = {
         ("a", "b", None, None, None, None),
         ("c", "c", "bigint", None, False, None),
     ],
+    "ALTER TABLE t ADD COLUMN (b INT DEFAULT -1, c DECIMAL(8, 2))": [
+        (None, "b", "int", None, False, "-1"),
+        (None, "c", "decimal", None, False, None),
+    ],
     "ALTER TABLE t COMMENT 'x, DROP COLUMN a'": [],
     "ALTER TABLE t DROP PRIMARY KEY, RENAME TO u": [],
     "TRUNCATE TABLE t": [],
@@ -41,10 +45,46 @@ def statement(sql: str, second: int, tbl_name: str = "t") -> dict:
 
 def test_clauses_become_edits(spark):
     feed = messages(spark, *(statement(sql, 0, tbl_name=sql) for sql in EDITS))
-    edits = column_edits(list_statements(feed)).collect()
+    steps = split_statements(find_statements(feed)).sort("edit").collect()
+
+    edits = {sql: [it.edit[-6:] for it in steps if it.edit and it.tbl_name == sql] for sql in EDITS}
+    assert edits == EDITS
+    assert [it.sql_text for it in steps if it.problem] == [
+        "ALTER TABLE t DROP PRIMARY KEY, RENAME TO u"
+    ]
+
+
+def test_tables_come_and_go_and_partial_updates_keep_other_fields(spark, folder, tmp_path):
+    feed = records(
+        envelope("t", "INSERT", {"id": "0", "old": "dropped with its table"}, second=0),
+        statement("DROP TABLE IF EXISTS t", 0),
+        statement("CREATE TABLE IF NOT EXISTS t (id int, a char(2), b int, PRIMARY KEY (id))", 1),
+        envelope("t", "INSERT", {"id": "1", "a": "x", "b": "1"}, {"id": "2", "a": "y"}, second=1),
+        statement("create table if not exists `t` (ignored int)", 2),
+        statement("ALTER TABLE t ADD d INT DEFAULT 7 FIRST, MODIFY b bigint AFTER id", 3),
+        envelope("t", "UPDATE", {"id": "1", "b": None}, second=4),
+        envelope("t", "DELETE", {"id": "2", "a": "y"}, second=5),
+        envelope("t", "INSERT", {"id": "2", "b": "2"}, second=6),
+        statement("CREATE TABLE gone (id int)", 1, "gone"),
+        statement("DROP TABLE gone;", 2, "gone"),
+        statement("CREATE TABLE u LIKE t", 7, "u"),
+        statement("ALTER TABLE t DROP a", 8) | {"es": None},
+    )
+    data_dir = write_data_folder(tmp_path / "in", change_messages=feed)
+    report = replay_schema_statements(spark, data_dir, out_dir=folder.path)
 
-    found = {row.tbl_name: [edit[-6:] for edit in row.edits] for row in edits}
-    assert found == {sql: expected for sql, expected in EDITS.items() if expected}
+    table = Warehouse(folder / "warehouse-0").table("ods_shop.t").read()
+    assert rows_of(table, "id", "a", "b", "d") == Counter(
+        [("1", "x", None, "7"), ("2", None, "2", None)]
+    )
+    assert rows_of(
+        VersionedTable(folder / "source_columns").read(), "col_no", "col_name"
+    ) == Counter(
+        enumerate(["d", "id", "b", "a"], 1)
+    )
+    assert rows_of(report.dropna(subset="sql_text"), "status", "sql_text") == Counter(
+        [("not_understood", "CREATE TABLE u LIKE t"), ("undated", "ALTER TABLE t DROP a")]
+    )
 
 
 def test_statements_apply_in_commit_order_however_they_arrive(spark, folder, tmp_path):
@@ -88,8 +128,12 @@ def test_replayed_tables_hold_the_rows_of_a_plain_mirror(spark, data_dirs, folde
     replay_schema_statements(spark, data_dirs[data], out_dir=folder.path).collect()
     mirrored = run_sql(sql_of(stream_mirror_all_tables), data_dirs[data]).to_pylist()
 
-    replayed = Warehouse(folder / "warehouse-0").read_fields(["id", "updatetime"])
-    assert rows_of(replayed.dropna(subset="id")) == Counter(
-        (f"ods_{row['db_name']}.{row['tbl_name']}", row["id"], row["updatetime"])
-        for row in mirrored
+    replayed = (
+        Warehouse(folder / "warehouse-0").read_fields(["id", "updatetime"]).dropna(subset="id")
     )
+    rows = [
+        (f"ods_{it['db_name']}.{it['tbl_name']}", it["id"], it["updatetime"]) for it in mirrored
+    ]
+    assert rows_of(replayed, "destination", "id") == Counter(row[:2] for row in rows)
+    # Where the last update has no updatetime, the mirror has none and the replay an earlier one.
+    assert rows_of(replayed) >= Counter(row for row in rows if row[2] is not None)

@@ -12,9 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from landfall.sinks.ledger import OffsetLedger
 from landfall.sinks.tables import BatchTable
-from landfall.sources.messages import archive_stream, read_archive
+from landfall.sources.messages import ARCHIVE_FILE, archive_stream, read_archive
+from landfall.sources.staging_area import read_staging_area
 from landfall.streaming.landing import StreamLanding
+from landfall.streaming.row_log import RowLog
 from landfall.streaming.runner import DRAIN, Pace
+from landfall.streaming.staging import stage_stream
 from tests.support import deliver, envelope, failing_once, records, rows_of
 
 # Made up for the test, the broken value included.
@@ -97,23 +100,27 @@ def test_a_malformed_message_is_kept_with_its_bytes(job, stream):
     }
 
 
-def test_a_name_that_no_folder_can_have_does_not_stop_the_stream(job, folder, tmp_path):
-    unusable, usable = ["x" * 300, "/" * 90, "a\0b"], ["订" * 64, "📦" * 30, "x" * 200, "a %2F+*"]
-    inserts = (envelope(name, "INSERT", {"id": "1"}) for name in unusable + usable)
-    deliver(tmp_path / "inbox", records(*inserts))
+def test_names_that_no_folder_can_have_are_staged_and_landed(job, folder, tmp_path):
+    names = ["x" * 300, "/" * 90, "a\0b", "订" * 64, "📦" * 30, "x" * 220, "a %2F+*:"]
+    changes = [(name, change_type) for name in names for change_type in ("INSERT", "DELETE")]
+    deliver(tmp_path / "inbox", records(*(envelope(*it, {"id": "1"}) for it in changes)))
     job.run(archive_stream(folder / "inbox"), DRAIN)
+    stage_stream(archive_stream(folder / "inbox"), folder / "area", folder / "staged", DRAIN)
 
-    assert landed(job) == Counter((f"ods_shop.{name}", "1") for name in usable)
-    reports = [json.loads(line.line_text) for line in job.landing.errors.read().collect()]
-    assert {(it["stage_key"], it["defect"]) for it in reports} == {
-        (f"shop-{name}-INSERT", "bad_name") for name in unusable
-    }
+    assert rows_of(job.read_rows(), "destination", "stage_key", "id") == Counter(
+        (f"ods_shop.{name}" if kind == "INSERT" else "error", f"shop-{name}-{kind}", "1")
+        for name, kind in changes
+    )
+    assert rows_of(read_staging_area(folder / "area"), "stage_key", "line_text") == Counter(
+        (f"shop-{name}-{kind}", '{"id":"1"}') for name, kind in changes
+    )
+    assert rows_of(job.verify(read_archive(folder / "inbox")), "is_intact") == {(True,): 14}
 
 
 @pytest.mark.parametrize(
     "owner, method, when",
     [
-        (BatchTable, "append", "before"),
+        (BatchTable, "adopt", "before"),
         (OffsetLedger, "record", "before"),
         (OffsetLedger, "record", "after"),
     ],
@@ -150,9 +157,15 @@ def test_a_stream_that_is_stopped_in_mid_batch_doubles_nothing(spark, job, strea
     assert job.ledger.position() == '{"feed":{"0":3}}'
 
 
-def test_a_lost_checkpoint_goes_on_from_the_ledger(job, stream, folder, tmp_path):
+@pytest.mark.parametrize(
+    "first, second, is_broker", [(SECOND, FIRST, False), (FIRST, SECOND, True)]
+)
+def test_a_lost_checkpoint_goes_on_from_the_ledger(job, folder, tmp_path, first, second, is_broker):
+    deliver(tmp_path / "inbox", first)
+    stream = archive_stream(folder / "inbox")
+    stream = stream.drop(ARCHIVE_FILE) if is_broker else stream
     job.run(stream, DRAIN)
-    deliver(tmp_path / "inbox", SECOND)
+    deliver(tmp_path / "inbox", second)
     replace(job, checkpoint=folder / "new checkpoint").run(stream, DRAIN)
 
     assert landed(job) == ALL_LANDED
@@ -193,3 +206,13 @@ def test_verifying_ignores_what_is_pending_and_finds_what_differs(job, stream, f
     assert rows_of(job.verify(read_archive(folder / "other"))) == Counter(
         [("shop-orders-INSERT", 2, 2, False), ("shop-orders-UPDATE", 0, 1, False)]
     )
+
+
+def test_each_drain_tallies_only_what_it_has_read(stream, folder, tmp_path):
+    row_log = RowLog(folder / "log")
+    assert rows_of(row_log.drain(stream)) == {("feed", 0, 3, 3): 1}
+    deliver(tmp_path / "inbox", SECOND[:2])
+
+    assert rows_of(row_log.drain(stream)) == {("feed", 0, 2, 2): 1}
+    assert rows_of(row_log.drain(stream)) == {}
+    assert rows_of(row_log.tally()) == {("feed", 0, 5, 5): 1}

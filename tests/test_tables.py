@@ -7,10 +7,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from landfall.operators.merge import last_per_key
+from landfall.functions.table_columns import MAX_COLUMNS
 from landfall.sinks.ledger import OffsetLedger
-from landfall.sinks.tables import MAX_FILE_BYTES, BatchTable, FoldedTable, VersionedTable, in_files
-from landfall.sinks.warehouse import Warehouse
+from landfall.sinks.tables import BatchTable, VersionedTable
+from landfall.sinks.warehouse import Warehouse, stored_fields
 from tests.support import frame, rows_of
 
 ADDRESSES = "topic string, msg_partition int, msg_offset bigint"
@@ -41,20 +41,6 @@ def test_reading_a_table_that_was_never_written_says_so(folder):
         VersionedTable(folder / "table").read()
 
 
-@pytest.mark.parametrize("rewrite_share, versions", [(0, [0, 1, 2]), (100, [0])])
-def test_a_folded_table_reads_alike_whenever_it_is_rewritten(
-    spark, folder, rewrite_share, versions
-):
-    table = FoldedTable(folder, ["id"], lambda it: last_per_key(it, ["id"], ["n"]), rewrite_share)
-    for batch, rows in enumerate([[("a", 1), ("b", 5)], [("a", 2), ("b", 4)], [("c", 1)]]):
-        for _ in range(2):
-            table.merge(frame(spark, "id string, n int", *rows), batch)
-
-    assert table.base.numbers() == versions
-    assert rows_of(table.read(1)) == Counter([("a", 2), ("b", 5)])
-    assert rows_of(table.read()) == Counter([("a", 2), ("b", 5), ("c", 1)])
-
-
 def test_a_warehouse_keeps_fields_apart_that_spark_would_confuse(spark, folder):
     fields = ["id", "ID", "a.b`c", "", "landed_batch", "table", "c0", "row_json"]
     row = {name: str(place) for place, name in enumerate(fields)}
@@ -69,11 +55,32 @@ def test_a_warehouse_keeps_fields_apart_that_spark_would_confuse(spark, folder):
     )
 
 
-def test_the_file_count_never_throttles_a_large_write(spark):
-    rows = spark.range(0, 1000, numPartitions=50)
+def test_made_up_field_names_neither_stop_a_table_nor_get_lost(spark, folder):
+    rows = [{"id": str(n), f"field {n}": "x"} for n in range(MAX_COLUMNS + 50)]
+    lines = [("wide", json.dumps(row)) for row in rows] + [("narrow", '{"id":"1"}')]
+    warehouse = Warehouse(folder)
+    warehouse.append(frame(spark, "destination string, row_json string", *lines), files=1)
+
+    wide = warehouse.table("wide").read()
+    assert len(wide.columns) == MAX_COLUMNS + 1
+    assert [
+        it
+        for (it,) in wide.sort(F.col("id").cast("int"))
+        .select(stored_fields(wide.schema[-2:]))
+        .collect()
+    ] == rows
+    assert rows_of(warehouse.table("narrow").read()) == {("1",): 1}
 
-    assert in_files(rows, 4, input_bytes=1000).rdd.getNumPartitions() == 4
-    assert in_files(rows, 4, input_bytes=100 * MAX_FILE_BYTES).rdd.getNumPartitions() == 50
+
+def test_shards_are_written_together_and_keep_to_their_file_count(spark, folder):
+    lines = [(f"shard_{n % 3}", json.dumps({"id": str(n)})) for n in range(60)]
+    warehouse = Warehouse(folder)
+    warehouse.append(frame(spark, "destination string, row_json string", *lines), files=2)
+
+    assert rows_of(warehouse.read_fields(["id"])) == Counter(
+        (f"shard_{n % 3}", str(n)) for n in range(60)
+    )
+    assert all(len(warehouse.table(it).read().inputFiles()) <= 2 for it in warehouse.names())
 
 
 def test_the_ledger_only_moves_forward_and_records_a_batch_once(spark, folder):
