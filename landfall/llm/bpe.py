@@ -1,7 +1,7 @@
 """Byte-pair encoding of a corpus that encodes the text shared by several documents only once.
 
-A rolling hash cuts texts where their content says so, so a passage gives the same chunks wherever it
-stands. Chunks that occur more than once are encoded at their first occurrence and sent to the
+A rolling hash cuts texts where their content says so, so a passage gives the same chunks wherever
+it stands. Chunks that occur more than once are encoded at their first occurrence and sent to the
 others. Each document encodes its remaining stretches itself, and repairs the joins.
 """
 
@@ -47,9 +47,9 @@ def encode_documents(
     """Give each row its doc_id, n_tokens and the ``ids`` that ``tokenizer`` gives its whole text.
 
     ``ids`` is an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers.
-    ``with_decoded`` adds what :func:`decode_documents` makes of them, as ``decoded``. A null text is
-    empty. Repeated rows and null ids each get their row. ``chunk_bytes``, the usual size of a chunk,
-    changes the work but never the ids.
+    ``with_decoded`` adds what :func:`decode_documents` makes of them, as ``decoded``. A null text
+    is empty. Repeated rows and null ids each get their row. ``chunk_bytes``, the usual size of a
+    chunk, changes the work but never the ids.
     """
     spark = docs.sparkSession
     codec = _on_executors(spark, tokenizer)
@@ -77,7 +77,7 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Turn rows of doc_id and an array of ``ids`` into doc_id and ``decoded``. Null ids are none."""
+    """Turn doc_id and an array of ``ids`` into doc_id and ``decoded``. Null ids are none."""
     codec = _on_executors(encoded.sparkSession, tokenizer)
 
     def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -128,7 +128,9 @@ def _cuts(content: np.ndarray, chunk_bytes: int) -> np.ndarray:
     return cuts[content[cuts] & 0xC0 != 0x80]
 
 
-def _shared_pieces(texts: DataFrame, codec: Callable[[], TokenCodec], chunk_bytes: int) -> DataFrame:
+def _shared_pieces(
+    texts: DataFrame, codec: Callable[[], TokenCodec], chunk_bytes: int
+) -> DataFrame:
     """Give per document the ``pieces`` (start, end, ids) of the chunks that it shares."""
     chunks = stored(cut_chunks(texts, chunk_bytes))
     first = F.min(F.struct(*DOCUMENT, "start", "end")).alias("first")

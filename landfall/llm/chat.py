@@ -122,7 +122,9 @@ def render(
     A span covers the escaped text of one message of ``trained_role``; its end is exclusive.
     Messages that claim the same turn all stay, ordered by role and text.
     """
-    head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator))
+    head = F.concat(
+        F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator)
+    )
     pieces = messages.withColumns({"head": head, "body": template.escape(F.col("text"))})
     piece = F.concat("head", "body", F.lit(template.closing))
     in_order = Window.partitionBy(*_PART).orderBy(F.col("turn").asc_nulls_last(), "role", "text")

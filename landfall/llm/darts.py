@@ -1,10 +1,11 @@
 """DartMinHash (Christiani, 2020): signatures of weighted sets, at a cost of size plus length.
 
-Each element owns an area as wide as its weight and endless along a *rank* axis. The area is cut into
-unit regions, and a region's hash decides how many darts land in it (one on average) and where. So
-two sets are hit by the same darts wherever their areas overlap. Every dart belongs to one coordinate
-of the signature, which keeps the dart of least rank. Two signatures then agree in a coordinate with
-the sets' weighted Jaccard similarity as probability, independently of the other coordinates.
+Each element owns an area as wide as its weight and endless along a *rank* axis. The area is cut
+into unit regions, and a region's hash decides how many darts land in it (one on average) and where.
+So two sets are hit by the same darts wherever their areas overlap. Every dart belongs to one
+coordinate of the signature, which keeps the dart of least rank. Two signatures then agree in a
+coordinate with the sets' weighted Jaccard similarity as probability, independently of the other
+coordinates.
 """
 
 import itertools
@@ -53,7 +54,11 @@ def dart_signatures(
 
 
 def _throw(
-    earliest: np.ndarray, regions: np.ndarray, layers: np.ndarray, owners: np.ndarray, reach: np.ndarray
+    earliest: np.ndarray,
+    regions: np.ndarray,
+    layers: np.ndarray,
+    owners: np.ndarray,
+    reach: np.ndarray,
 ) -> None:
     """Record the regions' darts. One misses if it lands beyond the part that the weight fills."""
     length, live = earliest.shape[1], np.arange(len(regions))

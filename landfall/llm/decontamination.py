@@ -8,7 +8,6 @@ Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in
 *window* is a stretch of consecutive words of a benchmark item.
 """
 
-import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -48,7 +47,7 @@ def build_index(
     ``gaps`` between that term's positions, and one row without a term that lists its ``documents``.
     Given a ``path``, the index can be read from there to search for other benchmarks later.
     """
-    numbers = itertools.count()
+    numbers = iter(range(1 << 32))
 
     def index_segment(batch: pa.RecordBatch) -> pa.RecordBatch:
         return _index_rows(TaskContext.get().partitionId() << 32 | next(numbers), batch)

@@ -90,7 +90,9 @@ class FactorizationMachine:
 
     def _gradient(self, rows: SparseRows, labels: np.ndarray) -> np.ndarray:
         probabilities, terms, sums = self._forward(rows)
-        errors, owners = (probabilities - labels) / len(labels), arrays.owners_of(np.diff(rows.bounds))
+        errors, owners = (
+            probabilities - labels
+        ) / len(labels), arrays.owners_of(np.diff(rows.bounds))
         slopes = sums[owners] - terms
         slopes[:, 0] = 1
         slopes *= (errors[owners] * rows.values)[:, None]

@@ -61,7 +61,9 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's credentials, found by patterns and by the formats that these teach."""
     docs = read_table(spark, data_dir, "documents")
-    found = secret_scan.scan_secrets(docs, secret_scan.learn_formats(secret_scan.label_tokens(docs)))
+    found = secret_scan.scan_secrets(
+        docs, secret_scan.learn_formats(secret_scan.label_tokens(docs))
+    )
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -94,7 +96,7 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Archive the pages by content, export the rebuilt records as WARC files, and read these back."""
+    """Archive the pages by content, export the rebuilt records as WARC files, and read these."""
     out = output_folder(spark, out_dir)
     archive = warc.ContentArchive(out / "archive")
     archive.store_pages(read_table(spark, data_dir, "pages"))
@@ -105,7 +107,9 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from two thirds of the labels, and score all documents."""
     docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(F.col("doc_id"))
-    model = toxicity.fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    model = toxicity.fit_toxicity_model(
+        docs, read_table(spark, data_dir, "labels").where(~held_out)
+    )
     return toxicity.score_toxicity(docs, model).select(
         "doc_id",
         held_out.alias("held_out"),

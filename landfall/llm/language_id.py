@@ -140,8 +140,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample(docs: DataFrame, max_examples: int) -> pa.Table:
-    """A row's hash, scaled by its language's size, is about its place in a shuffle of that language."""
-    labelled = docs.select(*corpus.id_and_text(), F.col("lang").cast("string")).dropna(subset="lang")
+    """A row's hash, scaled by its language's size, is about its place in a shuffle of them."""
+    labelled = docs.select(
+        *corpus.id_and_text(), F.col("lang").cast("string")
+    ).dropna(subset="lang")
     sizes = collect_metadata(labelled.groupBy("lang").count(), "languages", limit=10_000)
     size_of = F.create_map(*(F.lit(it) for row in sizes for it in row)).cast("map<string, long>")
     place = (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5) * size_of[F.col("lang")]

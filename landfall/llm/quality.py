@@ -121,7 +121,9 @@ def derive_limits(
         .join(quartiles("of_corpus", ["rule"], 0), "rule")
     )
     chosen = F.coalesce("of_group", "of_language", "of_corpus")
-    min_spreads = F.create_map(*(F.lit(it) for rule in rules for it in (rule.name, rule.min_spread)))
+    min_spreads = F.create_map(
+        *(F.lit(it) for rule in rules for it in (rule.name, rule.min_spread))
+    )
     margin = reach * F.greatest(chosen["upper"] - chosen["lower"], min_spreads[F.col("rule")])
     limits = F.struct(
         (chosen["lower"] - margin).alias("least"), (chosen["upper"] + margin).alias("most")

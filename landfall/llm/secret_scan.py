@@ -121,7 +121,9 @@ def scan_secrets(docs: DataFrame, formats: Formats | None, min_score: float = 10
                 if (score := formats.score(token[0])) >= min_score
             ]
             found.append(sorted(spans + learned, key=lambda it: it.start))
-        return pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(found, pa.list_(_SPAN))})
+        return pa.record_batch(
+            {"doc_id": batch["doc_id"], "spans": pa.array(found, pa.list_(_SPAN))}
+        )
 
     return corpus.map_slices(docs.select(*corpus.id_and_text()), scan, _SCHEMA)
 

@@ -20,7 +20,7 @@ type Piece = tuple[int, int, bytes]
 
 
 class TokenCodec:
-    """Encodes like the tokenizer in ``definition``, without special tokens, truncation or padding."""
+    """Encodes as ``definition`` says, without special tokens, truncation or padding."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
@@ -52,7 +52,9 @@ class TokenCodec:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Decode lists of ids, special tokens included."""
         if self._tokenizer.decoder is not None:
-            texts = [self._tokenizer.decode(it, skip_special_tokens=False) for it in ids.to_pylist()]
+            texts = [
+                self._tokenizer.decode(it, skip_special_tokens=False) for it in ids.to_pylist()
+            ]
             return pa.array(texts, pa.string())
         tokens = pa.ListArray.from_arrays(ids.offsets, self._vocabulary.take(ids.values))
         return pc.binary_join(tokens, " ")
@@ -60,7 +62,7 @@ class TokenCodec:
     def _repair(
         self, text: bytes, cut: int, end: int, reach: int, before: bytearray, after: bytes
     ) -> tuple[int, bytes, int] | None:
-        """Try ``reach`` whole words on each side: give the bytes of ids to drop, and the new ones."""
+        """Try ``reach`` whole words on each side: give the bytes to drop, and the new ids."""
         left, right = cut, cut - 1
         for _ in range(reach + 1):
             left = max(text.rfind(b" ", 0, left), 0)

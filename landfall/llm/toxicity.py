@@ -1,7 +1,8 @@
 """Scoring texts for toxicity with a factorization machine over hashed terms.
 
 A term is the 32-bit hash of a word in lower case, or of its first letters, which its inflections
-share. It counts once per text, so that a few insults weigh as much in a long text as in a short one.
+share. It counts once per text, so that a few insults weigh as much in a long text as in a short
+one.
 
 The machine has parameters for two kinds of terms: *cues*, which are more frequent in toxic texts
 than chance explains, and the commonest others as *context*. Context says little alone, but pairs
@@ -69,7 +70,9 @@ def fit_toxicity_model(
     that is labelled both ways is toxic. Texts with the same terms and label count once, so that a
     flood of copies teaches no more than one of them.
     """
-    marked = labels.select(F.col("doc_id").cast("long"), (F.col("toxic") > 0).alias("toxic")).dropna()
+    marked = labels.select(
+        F.col("doc_id").cast("long"), (F.col("toxic") > 0).alias("toxic")
+    ).dropna()
     marked = marked.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = marked.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     texts = docs.select(*corpus.id_and_text()).join(F.broadcast(chosen), "doc_id")
@@ -88,7 +91,9 @@ def fit_toxicity_model(
             return batch.drop_columns("terms").append_column("terms", terms)
 
         ranked = examples.select(F.xxhash64("terms", "toxic").alias("rank"), "toxic", "terms")
-        reduced = corpus.map_slices(ranked, known_terms, "rank long, toxic boolean, terms array<int>")
+        reduced = corpus.map_slices(
+            ranked, known_terms, "rank long, toxic boolean, terms array<int>"
+        )
         sample = reduced.orderBy("rank").limit(max_examples).toArrow()
 
     rows, targets = vocabulary.encode(sample["terms"]), sample["toxic"].to_numpy().astype(float)
@@ -106,7 +111,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = model.vocabulary.encode(_terms(batch["text"]))
-        return pa.record_batch({"doc_id": batch["doc_id"], "score": model.machine.probabilities(rows)})
+        return pa.record_batch(
+            {"doc_id": batch["doc_id"], "score": model.machine.probabilities(rows)}
+        )
 
     return corpus.map_slices(docs.select(*corpus.id_and_text()), score, "doc_id long, score double")
 
@@ -140,5 +147,8 @@ def _choose_terms(examples: DataFrame, max_cues: int, context_terms: int) -> Voc
 
 def _log_likelihood(toxic: Column, texts: Column) -> Column:
     """Give the log likelihood of some texts' labels under their own share of toxic ones."""
-    parts = (F.when(it > 0, it * F.log(F.try_divide(it, texts))).otherwise(0) for it in (toxic, texts - toxic))
+    parts = (
+        F.when(it > 0, it * F.log(F.try_divide(it, texts))).otherwise(0)
+        for it in (toxic, texts - toxic)
+    )
     return sum(parts)

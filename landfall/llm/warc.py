@@ -41,15 +41,19 @@ class ContentArchive:
         address = F.when(F.length("payload") > 0, _address(F.col("payload")))
         self._store(records.select("header", address.alias("address")), records.select("payload"))
 
-    def store_pages(self, pages: DataFrame, date: str = UNKNOWN_DATE, min_revisit_bytes: int = 0) -> None:
+    def store_pages(
+        self, pages: DataFrame, date: str = UNKNOWN_DATE, min_revisit_bytes: int = 0
+    ) -> None:
         """Archive one record per row of page_id, url and html, with the html in UTF-8 as payload.
 
-        Of rows with equal payloads of at least ``min_revisit_bytes``, that with the least page_id is
-        a response and the others revisit it. Null ids come last, and rows that share the least id
-        are all responses. Null html is empty and a null url is ``about:blank``. Blanks and control
-        characters in a url are percent-encoded, so that it cannot forge header fields.
+        Of rows with equal payloads of at least ``min_revisit_bytes``, that with the least page_id
+        is a response and the others revisit it. Null ids come last, and rows that share the least
+        id are all responses. Null html is empty and a null url is ``about:blank``. Blanks and
+        control characters in a url are percent-encoded, so that it cannot forge header fields.
         """
-        payload = F.coalesce(F.col("html").cast("string").cast("binary"), F.lit(b"")).alias("payload")
+        payload = F.coalesce(
+            F.col("html").cast("string").cast("binary"), F.lit(b"")
+        ).alias("payload")
         captures = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload)
         digests = captures.select(
             "page_id",
@@ -62,7 +66,9 @@ class ContentArchive:
             digests = stored(digests)
             first = F.struct(F.col("page_id").isNull(), "page_id", "url")
             originals = stored(digests.groupBy("address").agg(F.min(first).alias("original")))
-            revisits = (F.col("size") >= min_revisit_bytes) & ~F.expr("page_id <=> original.page_id")
+            revisits = (
+                (F.col("size") >= min_revisit_bytes) & ~F.expr("page_id <=> original.page_id")
+            )
             headers = digests.join(originals, "address").select(
                 _page_header(revisits, date).cast("binary").alias("header"),
                 F.when(~revisits, F.col("address")).alias("address"),
@@ -70,7 +76,7 @@ class ContentArchive:
             self._store(headers, captures.select("payload"))
 
     def records(self) -> DataFrame:
-        """Rebuild all records. A payload that is missing or doesn't match its address is an error."""
+        """Rebuild all records. A missing payload, or one that belies its address, is an error."""
         read = self.folder.spark.read
         headers = read.schema(_HEADER_SCHEMA).parquet((self.folder / "headers").path)
         payloads = read.schema(_PAYLOAD_SCHEMA).parquet((self.folder / "payloads").path)
@@ -82,7 +88,9 @@ class ContentArchive:
     def _store(self, headers: DataFrame, payloads: DataFrame) -> None:
         """Copies are dropped within each task first. A second digest must confirm that they are."""
         addressed = payloads.select(
-            _address(F.col("payload")).alias("address"), "payload", F.xxhash64("payload").alias("check")
+            _address(F.col("payload")).alias("address"),
+            "payload",
+            F.xxhash64("payload").alias("check"),
         )
         distinct = addressed.groupBy("address").agg(
             F.first("payload").alias("payload"), (F.min("check") == F.max("check")).alias("agreed")
@@ -116,7 +124,9 @@ def describe_pages(records: DataFrame) -> DataFrame:
     listed = stored(listed)
     responses = listed.where("record_type = 'response'")
     responses = responses.select(F.col("record_id").alias("holder"), "payload_bytes", "sha1")
-    pages = listed.drop("payload_bytes", "sha1").withColumn("holder", F.coalesce("refers_to", "record_id"))
+    pages = listed.drop("payload_bytes", "sha1").withColumn(
+        "holder", F.coalesce("refers_to", "record_id")
+    )
     return pages.join(stored(responses.distinct()), "holder", "left").select(
         _page_of(F.col("record_id")).alias("page_id"),
         "payload_bytes",
@@ -156,10 +166,14 @@ def _uri(url: Column) -> Column:
     unsafe = r"[\x00-\x20\x7F]"
 
     def encode(character: Column) -> Column:
-        return F.when(character.rlike(unsafe), F.concat(F.lit("%"), F.hex(character))).otherwise(character)
+        return F.when(
+            character.rlike(unsafe), F.concat(F.lit("%"), F.hex(character))
+        ).otherwise(character)
 
     encoded = F.array_join(F.transform(F.split(url, ""), encode), "")
-    return F.coalesce(F.when(url.rlike(unsafe), encoded), F.nullif(url, F.lit("")), F.lit("about:blank"))
+    return F.coalesce(
+        F.when(url.rlike(unsafe), encoded), F.nullif(url, F.lit("")), F.lit("about:blank")
+    )
 
 
 def _page_header(revisits: Column, date: str) -> Column:

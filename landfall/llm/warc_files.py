@@ -30,7 +30,7 @@ _BATCH_BYTES = 4 << 20
 def write_warc(
     records: DataFrame, folder: Location, records_per_file: int = RECORDS_PER_FILE, level: int = 1
 ) -> None:
-    """Write a new folder of files, with one gzip member per record. Null bytes columns are empty."""
+    """Write a new folder of files, with one gzip member per record. Null bytes are empty."""
 
     def compress(batch: pa.RecordBatch) -> pa.RecordBatch:
         members = [_open_ended_member(it, level) for it in batch["record"].to_pylist()]
@@ -38,7 +38,9 @@ def write_warc(
 
     parts = (F.coalesce(it, F.lit(b"")) for it in ("header", "payload"))
     whole = records.select(F.concat(*parts, F.lit(_BLANK_LINE)).alias("record"))
-    members = corpus.map_slices(whole, compress, "member binary").select(F.col("member").cast("string"))
+    members = corpus.map_slices(whole, compress, "member binary").select(
+        F.col("member").cast("string")
+    )
     with folder.drafting_new() as draft:
         members.write.option("maxRecordsPerFile", records_per_file).text(
             draft.path, compression="none", lineSep="\0"

@@ -16,7 +16,9 @@ CLASHING = ("row", "doc_order", "text_hash", "node", "count", "kept", "words", "
 
 def prose(seed: int, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyzé") -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(n_words))
+    return " ".join(
+        "".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(n_words)
+    )
 
 
 def with_word(text: str, place: int, word: str) -> str:

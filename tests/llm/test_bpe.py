@@ -13,7 +13,26 @@ from landfall.llm.token_codec import TokenCodec
 from tests.llm.support import ODD_ROWS, bag, documents, prose, sample_rows, table
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-ATOMS = [" ", " ", "  ", "\n", "\u00a0", "\x1c", "the", "Ing", "'s", "'", "12", "?!", "é", "\u0301", "Σ", "漢", "😀", "<|endoftext|>"]
+ATOMS = [
+    " ",
+    " ",
+    "  ",
+    "\n",
+    "\u00a0",
+    "\x1c",
+    "the",
+    "Ing",
+    "'s",
+    "'",
+    "12",
+    "?!",
+    "é",
+    "\u0301",
+    "Σ",
+    "漢",
+    "😀",
+    "<|endoftext|>",
+]
 
 
 @cache
@@ -39,25 +58,35 @@ def test_the_sample_corpus_matches_the_tokenizers_library(spark, data_dirs):
     for doc_id, text in sample_rows(data_dirs["sf0.01"], "documents", "doc_id", "text"):
         ids = ids_of(FILES[0], text)
         decoded = library(FILES[0]).decode(ids, skip_special_tokens=False).encode()
-        expected.append((doc_id, len(ids), *(hashlib.sha256(it).hexdigest() for it in (packed(ids), decoded))))
+        expected.append(
+            (doc_id, len(ids), *(hashlib.sha256(it).hexdigest() for it in (packed(ids), decoded)))
+        )
 
     assert bag(jobs.encode_and_decode(spark, data_dirs["sf0.01"])) == bag(expected)
 
 
 @pytest.mark.parametrize("name", FILES)
 @settings(max_examples=400, deadline=None, derandomize=True, database=None)
-@given(atoms=st.lists(st.sampled_from(ATOMS), min_size=5, max_size=60), cuts=st.sets(st.integers(1, 120)))
+@given(
+    atoms=st.lists(st.sampled_from(ATOMS), min_size=5, max_size=60),
+    cuts=st.sets(st.integers(1, 120)),
+)
 def test_joins_are_repaired_wherever_a_text_is_cut(name, atoms, cuts):
     text, own = "".join(atoms), codec(name)
     edges = sorted({len(text[:at].encode()) for at in (0, *cuts, len(text))})
-    pieces = [(start, end, own.encode(text.encode()[start:end])) for start, end in itertools.pairwise(edges)]
+    pieces = [
+        (start, end, own.encode(text.encode()[start:end]))
+        for start, end in itertools.pairwise(edges)
+    ]
 
     assert own.join(text.encode(), pieces) == packed(ids_of(name, text))
 
 
 @pytest.mark.parametrize("name", FILES)
 def test_shared_passages_and_odd_rows_encode_and_decode_exactly(spark, name):
-    passage = " ".join(f"{word}{ATOMS[at % len(ATOMS)]}" for at, word in enumerate(prose(1, 400).split()))
+    passage = " ".join(
+        f"{word}{ATOMS[at % len(ATOMS)]}" for at, word in enumerate(prose(1, 400).split())
+    )
     rows = [(n, prose(n, n) + passage[n:] + prose(-n, 3)) for n in range(20)]
     rows += [(20, passage * 3), (21, "漢字" * 2000), (22, "漢字" * 2000), *ODD_ROWS]
     expected = [(doc_id, ids_of(name, text)) for doc_id, text in rows]
@@ -66,12 +95,16 @@ def test_shared_passages_and_odd_rows_encode_and_decode_exactly(spark, name):
     decoded = bpe.decode_documents(encoded, bpe.read_tokenizer(name))
 
     assert bag(encoded.select("doc_id", "ids")) == bag(expected)
-    assert bag(decoded) == bag((it, library(name).decode(ids, skip_special_tokens=False)) for it, ids in expected)
+    assert bag(decoded) == bag(
+        (it, library(name).decode(ids, skip_special_tokens=False)) for it, ids in expected
+    )
 
 
 def test_a_passage_gives_the_same_chunks_wherever_it_stands(spark):
     passage = prose(2, 5000)
-    chunks = bpe.cut_chunks(documents(spark, [(1, passage), (2, f"shifted by this {passage}")])).collect()
+    chunks = bpe.cut_chunks(
+        documents(spark, [(1, passage), (2, f"shifted by this {passage}")])
+    ).collect()
 
     first, second = ({bytes(it.digest) for it in chunks if it.doc_order == n} for n in (1, 2))
     assert len(first) > 30 and len(first - second) <= 2

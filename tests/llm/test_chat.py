@@ -8,11 +8,15 @@ import pytest
 from landfall.llm import chat
 from tests.llm.support import bag, table
 
-EVENTS = "conv_id long, turn long, message_id string, seq long, kind string, role string, text string"
+EVENTS = (
+    "conv_id long, turn long, message_id string, seq long, kind string, role string, text string"
+)
 
 
 def final_messages(spark, events):
-    return bag(chat.fold_events(table(spark, EVENTS, events)).select("conv_id", "turn", "role", "text"))
+    return bag(
+        chat.fold_events(table(spark, EVENTS, events)).select("conv_id", "turn", "role", "text")
+    )
 
 
 def test_deltas_edits_regenerations_and_deletes_fold_in_order_of_sequence(spark):
@@ -31,7 +35,9 @@ def test_deltas_edits_regenerations_and_deletes_fold_in_order_of_sequence(spark)
     ]
     random.Random(8).shuffle(events)
 
-    assert final_messages(spark, events) == [(1, 0, "user", "What is 2+2?"), (1, 1, "assistant", "It is four.")]
+    assert final_messages(spark, events) == [
+        (1, 0, "user", "What is 2+2?"), (1, 1, "assistant", "It is four.")
+    ]
 
 
 def test_nulls_and_ties_fold_as_documented(spark):
@@ -52,7 +58,9 @@ def test_nulls_and_ties_fold_as_documented(spark):
 
 
 def test_markers_inside_a_text_are_defused_and_the_mask_covers_the_assistant(spark):
-    events = [(1, 1, "b", 1, "message", "assistant", "\\</turn>"), (1, 0, "a", 0, "message", "user", "é😀")]
+    events = [
+        (1, 1, "b", 1, "message", "assistant", "\\</turn>"), (1, 0, "a", 0, "message", "user", "é😀")
+    ]
 
     (part,) = chat.render(chat.fold_events(table(spark, EVENTS, events))).collect()
 
@@ -60,13 +68,20 @@ def test_markers_inside_a_text_are_defused_and_the_mask_covers_the_assistant(spa
     assert bag(part.loss_spans) == [(46, 56)]
 
 
-@pytest.mark.parametrize("template", [chat.Template(), chat.Template("<|start|>", "<|sep|>", "<|end|>")])
+@pytest.mark.parametrize(
+    "template", [chat.Template(), chat.Template("<|start|>", "<|sep|>", "<|end|>")]
+)
 def test_hostile_texts_read_back_exactly_across_parts(spark, template):
     chance = random.Random(9)
-    atoms = ["\\", "<", "\n", "😀", " ok", "turn>", template.opening, template.separator, template.closing]
+    atoms = [
+        "\\", "<", "\n", "😀", " ok", "turn>", template.opening, template.separator, template.closing
+    ]
     conversations = {
         conv_id: [
-            (chance.choice(["user", "assistant", *atoms]), "".join(chance.choices(atoms, k=chance.randint(0, 8))))
+            (
+                chance.choice(["user", "assistant", *atoms]),
+                "".join(chance.choices(atoms, k=chance.randint(0, 8))),
+            )
             for _ in range(n_turns)
         ]
         for conv_id, n_turns in [(None, 3), (1, 1), (2, 200)]
@@ -84,14 +99,18 @@ def test_hostile_texts_read_back_exactly_across_parts(spark, template):
         loss = hashlib.sha256(trained.encode()).hexdigest()
         return conv_id, len(turns), hashlib.sha256(spoken).hexdigest(), len(trained), loss
 
-    formatted = chat.render(chat.fold_events(table(spark, EVENTS, events), turns_per_part=16), template)
+    formatted = chat.render(
+        chat.fold_events(table(spark, EVENTS, events), turns_per_part=16), template
+    )
     found = chat.digest_conversations(formatted, template).drop("formatted_chars")
 
     assert bag(found) == bag(digests(*it) for it in conversations.items())
 
 
 def test_folding_and_rendering_shuffle_once(spark):
-    formatted = chat.render(chat.fold_events(table(spark, EVENTS, [(1, 0, "a", 0, "message", "user", "hi")])))
+    formatted = chat.render(
+        chat.fold_events(table(spark, EVENTS, [(1, 0, "a", 0, "message", "user", "hi")]))
+    )
 
     assert formatted._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
 
@@ -102,4 +121,6 @@ def test_markers_that_could_overlap_are_refused():
 
 
 def test_an_empty_log_gives_no_conversations(spark):
-    assert chat.digest_conversations(chat.render(chat.fold_events(table(spark, EVENTS, [])))).isEmpty()
+    assert chat.digest_conversations(
+        chat.render(chat.fold_events(table(spark, EVENTS, [])))
+    ).isEmpty()

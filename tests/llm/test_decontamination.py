@@ -39,12 +39,21 @@ def test_the_sample_corpus_matches_sliding_windows(spark, data_dirs):
     docs = sample_rows(data_dirs["sf0.01"], "documents", "doc_id", "text")
     items = sample_rows(data_dirs["sf0.01"], "benchmark", "item_id", "text")
     expected = [
-        (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), is_hit)
+        (
+            doc_id,
+            n_words,
+            n_hit,
+            len(ids),
+            hashlib.sha256(",".join(ids).encode()).hexdigest(),
+            is_hit,
+        )
         for doc_id, n_words, n_hit, ids, is_hit in slide_windows(docs, items)
     ]
 
     assert any(row[-1] for row in expected)
-    assert bag(jobs.find_benchmark_passages(spark, data_dirs["sf0.01"]).drop("n_near")) == bag(expected)
+    assert bag(
+        jobs.find_benchmark_passages(spark, data_dirs["sf0.01"]).drop("n_near")
+    ) == bag(expected)
 
 
 def test_few_frequent_words_over_many_segments_and_blocks(spark):
@@ -55,7 +64,9 @@ def test_few_frequent_words_over_many_segments_and_blocks(spark):
 
     docs = [(number, text(60)) for number in range(80)] + ODD_ROWS
     items = [(number, text(9)) for number in range(12)]
-    items += [(None, prose(904, 5)), (3, prose(905, 12)), (20, None), (21, "--"), (22, "X" * 20_000)]
+    items += [
+        (None, prose(904, 5)), (3, prose(905, 12)), (20, None), (21, "--"), (22, "X" * 20_000)
+    ]
     items += [(23, " ".join(prose(907, 150_000).split()[-4:]))] * 2
 
     index = decontamination.build_index(documents(spark, docs), segment_bytes=500_000)

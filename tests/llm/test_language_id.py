@@ -4,7 +4,9 @@ from landfall.llm import jobs, language_id
 from tests.llm.support import ODD_ROWS, bag, documents, prose, sample_rows
 
 # Made-up alphabets. Within a family they differ by a single letter.
-ALPHABETS = {"da": "aegknrsø", "sv": "aegknrsö", "es": "acilotuñ", "pt": "acilotuã", "xx": "дежзиклм"}
+ALPHABETS = {
+    "da": "aegknrsø", "sv": "aegknrsö", "es": "acilotuñ", "pt": "acilotuã", "xx": "дежзиклм"
+}
 
 
 def test_held_out_documents_of_the_sample_are_identified(spark, data_dirs):
@@ -22,7 +24,10 @@ def test_held_out_documents_of_the_sample_are_identified(spark, data_dirs):
 def test_close_languages_are_told_apart_within_their_family(spark):
     langs = [*ALPHABETS] * 30 + ["da"] * 1000
     taught = [(n, prose(n, 20, ALPHABETS[lang]), lang) for n, lang in enumerate(langs)]
-    asked = [(n, prose(-n - 5000, 12, ALPHABETS[lang]), "misleading") for n, lang in enumerate(langs[:50])]
+    asked = [
+        (n, prose(-n - 5000, 12, ALPHABETS[lang]), "misleading")
+        for n, lang in enumerate(langs[:50])
+    ]
     families = {"da": "germanic", "sv": "germanic", "es": "romance", "pt": "romance", "xx": "other"}
 
     model = language_id.fit_language_model(documents(spark, taught), max_examples=100)

@@ -11,7 +11,7 @@ from tests.llm.support import ODD_ROWS, bag, connected, documents, prose, table,
 
 
 def normal_form(line):
-    return " ".join(regex.findall(r"[\p{L}\p{M}\p{N}]+", line.lower()))
+    return " ".join(regex.findall(r"[\p{L}\p{M}\p{Nd}]+", line.lower()))
 
 
 def edit_distance(one, other):
@@ -26,7 +26,9 @@ def edit_distance(one, other):
 def test_fingerprints_are_the_weighted_majority_of_word_hashes(spark):
     lines = [prose(seed, n_words) for seed, n_words in enumerate([1, 2, 7, 40, 30_000])]
 
-    found = line_dedup.fingerprint_lines(documents(spark, [(1, "\n".join(lines).upper())])).collect()
+    found = line_dedup.fingerprint_lines(
+        documents(spark, [(1, "\n".join(lines).upper())])
+    ).collect()
 
     assert len(found) == len(lines)
     for row in found:
@@ -55,21 +57,32 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
         lines += [" ".join([*words, letter]) for letter in "abcdefgh"]
         lines += [", ".join(words).upper(), " ".join(words), " ".join(reversed(words))]
     chance.shuffle(lines)
-    docs = documents(spark, [(at // 4, "\n".join(lines[at : at + 4])) for at in range(0, len(lines), 4)])
-    prints = {4 * it.doc_order + it.line_no: it.fingerprint for it in line_dedup.fingerprint_lines(docs).collect()}
+    docs = documents(
+        spark, [(at // 4, "\n".join(lines[at : at + 4])) for at in range(0, len(lines), 4)]
+    )
+    prints = {
+        4 * it.doc_order + it.line_no: it.fingerprint
+        for it in line_dedup.fingerprint_lines(docs).collect()
+    }
     forms = list(map(normal_form, lines))
     close = [
         (one, other)
         for one, other in itertools.combinations(range(len(lines)), 2)
         if ((prints[one] ^ prints[other]) % 2**64).bit_count() <= 3
     ]
-    links = [(a, b) for a, b in close if 5 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))]
+    links = [
+        (a, b)
+        for a, b in close
+        if 5 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))
+    ]
     expected = [at for at, first in enumerate(connected(len(lines), links)) if first != at]
 
     found = line_dedup.dedupe_lines(docs).collect()
 
     assert len(close) > len(links) and len(expected) > 4
-    assert sorted(4 * row.doc_id + number for row in found for number in row.removed_lines) == expected
+    assert sorted(
+        4 * row.doc_id + number for row in found for number in row.removed_lines
+    ) == expected
 
 
 def test_edit_similarity_is_exact_despite_its_shortcuts(spark):
@@ -96,7 +109,9 @@ def test_the_first_occurrence_stays_and_odd_rows_pass_unchanged(spark):
         (None, "Own line.\nlast"),
         *ODD_ROWS,
     ]
-    unchanged = {(doc_id, text, 0 if text is None else text.count("\n") + 1, 0) for doc_id, text in ODD_ROWS}
+    unchanged = {
+        (doc_id, text, 0 if text is None else text.count("\n") + 1, 0) for doc_id, text in ODD_ROWS
+    }
     changed = [(2, "\nown line\n---\n", 6, 2), (1, rows[1][1], 4, 0), (None, "last", 2, 1)]
 
     found = line_dedup.dedupe_lines(documents(spark, rows)).drop("removed_lines")
@@ -111,13 +126,19 @@ def test_components_of_chains_stars_and_random_links(spark):
 
     found = grouping.components(table(spark, "high long, low long", links))
 
-    assert bag(found) == bag((node, root) for node, root in enumerate(connected(200, links)) if node != root)
+    assert bag(found) == bag(
+        (node, root) for node, root in enumerate(connected(200, links)) if node != root
+    )
 
 
 def test_a_large_bucket_is_searched_in_full_even_without_seeds(spark):
-    members = table(spark, "bucket long, node long, sketch long", [(0, n, n % 300) for n in range(600)])
+    members = table(
+        spark, "bucket long, node long, sketch long", [(0, n, n % 300) for n in range(600)]
+    )
     no_seeds = table(spark, "high long, low long", []).select(grouping.PAIR)
 
-    groups = grouping.linked_groups(members, no_seeds, lambda one, other: one == other, lambda pairs: pairs)
+    groups = grouping.linked_groups(
+        members, no_seeds, lambda one, other: one == other, lambda pairs: pairs
+    )
 
     assert bag(groups) == bag((n + 300, n) for n in range(300))

@@ -23,12 +23,17 @@ def compare_all_pairs(rows):
     def similar(one, other):
         if 5 * min(weights[one], weights[other]) < 4 * max(weights[one], weights[other]):
             return False
-        common = sum(min(bags[one][it], bags[other][it]) for it in bags[one].keys() & bags[other].keys())
+        common = sum(
+            min(bags[one][it], bags[other][it]) for it in bags[one].keys() & bags[other].keys()
+        )
         return 5 * common >= 4 * (weights[one] + weights[other] - common)
 
     pairs = itertools.combinations(range(len(rows)), 2)
     labels = connected(len(rows), (pair for pair in pairs if similar(*pair)))
-    return [(rows[at][0], rows[first][0], labels.count(first), at == first) for at, first in enumerate(labels)]
+    return [
+        (rows[at][0], rows[first][0], labels.count(first), at == first)
+        for at, first in enumerate(labels)
+    ]
 
 
 @pytest.mark.parametrize("size, scale", [(1, 1.0), (3, 0.05), (50, 4.0), (20_000, 1.0)])
@@ -36,7 +41,9 @@ def test_signatures_agree_as_often_as_the_weights_overlap(size, scale):
     one, other = np.random.default_rng(size).uniform(0.1, 1, (2, size)) * scale
     elements = np.arange(size, dtype=np.uint64)
 
-    both = dart_signatures(np.array([size, size]), np.tile(elements, 2), np.append(one, other), 1024)
+    both = dart_signatures(
+        np.array([size, size]), np.tile(elements, 2), np.append(one, other), 1024
+    )
     alone = dart_signatures(np.array([0, size]), elements[::-1], other[::-1], 1024)
 
     overlap = np.minimum(one, other).sum() / np.maximum(one, other).sum()
@@ -47,7 +54,9 @@ def test_signatures_agree_as_often_as_the_weights_overlap(size, scale):
 def test_the_sample_corpus_matches_comparing_all_pairs(spark, data_dirs):
     rows = sample_rows(data_dirs["sf0.01"], "documents", "doc_id", "text")
 
-    assert bag(jobs.find_near_duplicates(spark, data_dirs["sf0.01"])) == bag(compare_all_pairs(rows))
+    assert bag(jobs.find_near_duplicates(spark, data_dirs["sf0.01"])) == bag(
+        compare_all_pairs(rows)
+    )
 
 
 def test_chains_floods_and_shared_passages_match_comparing_all_pairs(spark):
@@ -61,12 +70,20 @@ def test_chains_floods_and_shared_passages_match_comparing_all_pairs(spark):
 
     found = near_dedup.classify_near_duplicates(documents(spark, rows))
 
-    assert bag(found.select("doc_id", "class_id", "class_size", "kept")) == bag(compare_all_pairs(rows))
+    assert bag(found.select("doc_id", "class_id", "class_size", "kept")) == bag(
+        compare_all_pairs(rows)
+    )
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(8, 100)
-    rows = [(3, text), (2, with_word(text, 0, "other")), (2, with_word(text, 0, "other")), (None, text), (4, None)]
+    rows = [
+        (3, text),
+        (2, with_word(text, 0, "other")),
+        (2, with_word(text, 0, "other")),
+        (None, text),
+        (4, None),
+    ]
 
     kept = near_dedup.drop_near_duplicates(documents(spark, rows))
 

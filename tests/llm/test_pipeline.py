@@ -8,9 +8,13 @@ from tests.llm.support import ODD_ROWS, bag, documents, prose, table, with_word
 def run_on(spark, folder, rows):
     docs = documents(spark, rows).selectExpr("*", "CAST(length(text) AS LONG) AS n_chars")
     docs.write.parquet(str(folder / "documents.parquet"))
-    table(spark, "item_id long, text string", [(1, prose(50, 30))]).write.parquet(str(folder / "benchmark.parquet"))
+    table(spark, "item_id long, text string", [(1, prose(50, 30))]).write.parquet(
+        str(folder / "benchmark.parquet")
+    )
     result = corpus_pipeline.run(spark, str(folder), str(folder / "out"))
-    stages = [spark.read.parquet(str(folder / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [
+        spark.read.parquet(str(folder / "out" / name)) for name, _ in corpus_pipeline.STAGES[:-1]
+    ]
     assert all(stage.dtypes == docs.dtypes for stage in stages)
     return result, stages
 
@@ -27,16 +31,24 @@ def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
         (7, f"{prose(7, 100)} {prose(50, 9)}"),
         *ODD_ROWS,
     ]
-    survivors = [rows[0], (2, prose(2, 100)), rows[6], (None, prose(904, 30)), (907, prose(907, 150_000))]
+    survivors = [
+        rows[0], (2, prose(2, 100)), rows[6], (None, prose(904, 30)), (907, prose(907, 150_000))
+    ]
     survivors += [(905, prose(905, 30)), (905, prose(906, 30))]
     tokenizer = Tokenizer.from_str(bpe.read_tokenizer(jobs.TOKENIZER_FILE))
 
     result, stages = run_on(spark, tmp_path, rows)
 
-    planted = [[it for (it,) in bag(stage.where("doc_id < 900").select("doc_id"))] for stage in stages]
+    planted = [
+        [it for (it,) in bag(stage.where("doc_id < 900").select("doc_id"))] for stage in stages
+    ]
     assert planted == [[1, 2, 4, 5, 6, 7], [1, 2, 5, 6, 7], [1, 2, 6, 7], [1, 2, 7]]
-    assert bag(stages[-1].select("doc_id", "text", "n_chars")) == bag((*it, len(it[1])) for it in survivors)
-    assert bag(result.select("doc_id", "ids")) == bag((it, tokenizer.encode(text).ids) for it, text in survivors)
+    assert bag(stages[-1].select("doc_id", "text", "n_chars")) == bag(
+        (*it, len(it[1])) for it in survivors
+    )
+    assert bag(result.select("doc_id", "ids")) == bag(
+        (it, tokenizer.encode(text).ids) for it, text in survivors
+    )
 
 
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):

@@ -8,7 +8,9 @@ import pytest
 from landfall.llm import jobs, quality, quantile_sketch
 from tests.llm.support import ODD_ROWS, bag, documents, prose, sample_rows, table
 
-BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+BASE = [
+    "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
+]
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -17,10 +19,14 @@ def count_plainly(doc_id, text):
     lines = [line for line in (text or "").split("\n") if re.search(WORD, line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)
+    }
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
-    return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), failed
+    return doc_id, len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(
+        repeated
+    ), failed
 
 
 def with_symbols(text, every):
@@ -33,7 +39,9 @@ def test_the_sample_corpus_is_counted_exactly_and_judged_like_its_labels(spark,
 
     found = jobs.apply_quality_rules(spark, data_dirs["sf0.01"]).collect()
 
-    agreed = [it.kept == labels[it.doc_id] for it in found if it.doc_id in labels and not it.base_failed]
+    agreed = [
+        it.kept == labels[it.doc_id] for it in found if it.doc_id in labels and not it.base_failed
+    ]
     assert bag(tuple(row)[: len(BASE)] for row in found) == bag(count_plainly(*row) for row in rows)
     assert not any(row.kept and row.base_failed for row in found)
     assert sum(agreed) >= 0.99 * len(agreed)
@@ -43,7 +51,9 @@ def test_repeats_blanks_and_odd_rows_are_counted_exactly(spark):
     chance = random.Random(10)
     atoms = ["a ", "a ", "b\n", "b\r\n", "\t", "<é>\x0b", "\x0c", "\u00a0", "😀 "]
     rows = [(n, "".join(chance.choices(atoms, k=chance.randint(0, 60)))) for n in range(200)]
-    rows += [(200, f"{prose(1, 5)} {prose(2, 40)} {prose(1, 5)}"), (201, "same " * 50_000), *ODD_ROWS]
+    rows += [
+        (200, f"{prose(1, 5)} {prose(2, 40)} {prose(1, 5)}"), (201, "same " * 50_000), *ODD_ROWS
+    ]
 
     found = quality.judge_quality(documents(spark, rows))
 
@@ -52,21 +62,27 @@ def test_repeats_blanks_and_odd_rows_are_counted_exactly(spark):
 
 
 def test_limits_follow_the_source_and_small_groups_borrow_from_their_language(spark):
-    rows = [(n, prose(n, 60), "en", "news") for n in range(300)]
-    rows += [(n, with_symbols(prose(n, 60), 2 + n % 2), "en", "code") for n in range(300, 360)]
-    rows += [(n, with_symbols(prose(n, 60), 2), None, f"site{n % 6}") for n in range(360, 420)]
+    rows = [(n, prose(n, 60), "en", "news") for n in range(500)]
+    rows += [(n, with_symbols(prose(n, 60), 2 + n % 2), "en", "code") for n in range(500, 560)]
+    rows += [(n, with_symbols(prose(n, 60), 2), None, f"site{n % 6}") for n in range(560, 620)]
     groups = [("en", "code"), (None, None), ("en", "news"), ("en", "tiny"), ("rare", "tiny")]
     rows += [(1000 + n, with_symbols(prose(1000, 60), 2), *group) for n, group in enumerate(groups)]
 
     rejected = quality.judge_quality(documents(spark, rows)).where("NOT kept")
 
-    assert bag(rejected.select("doc_id", "failed_rules")) == [(n, ["symbols"]) for n in (1002, 1003, 1004)]
+    assert bag(rejected.select("doc_id", "failed_rules")) == [
+        (n, ["symbols"]) for n in (1002, 1003, 1004)
+    ]
 
 
 def test_merged_sketches_give_quantiles_within_their_error(spark):
     chance = random.Random(11)
     values = [0.0] * 300 + [chance.lognormvariate(0, 3) for _ in range(2000)]
-    rows = table(spark, "key long, part long, value double", [(0, n % 7, it) for n, it in enumerate([None, *values])])
+    rows = table(
+        spark,
+        "key long, part long, value double",
+        [(0, n % 7, it) for n, it in enumerate([None, *values])],
+    )
     ranks = {"low": 0.1, "middle": 0.5, "high": 0.99}
 
     parts = quantile_sketch.sketch(rows, ["key", "part"], "value")

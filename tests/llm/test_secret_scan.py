@@ -14,7 +14,9 @@ ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z
 
 
 def by_patterns(text):
-    rules = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    rules = [
+        ("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
+    ]
     spans = [
         (match.start(group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, least) in enumerate(rules)
@@ -57,7 +59,9 @@ def test_patterns_count_code_points_and_drop_short_matches_after_taking_them(spa
     ]
     docs = documents(spark, rows)
 
-    found = secret_scan.scan_secrets(docs, secret_scan.learn_formats(secret_scan.label_tokens(docs)))
+    found = secret_scan.scan_secrets(
+        docs, secret_scan.learn_formats(secret_scan.label_tokens(docs))
+    )
 
     cut_off_key = ("learned", 52, 71)
     assert spans_of(found) == bag(
@@ -86,7 +90,9 @@ def test_bare_keys_are_found_even_where_they_pass_as_ordinary_examples(spark):
     rows += [(n, f"use {service_key(chance)}") for n in range(300, 320)]
     docs = documents(spark, rows)
 
-    found = secret_scan.scan_secrets(docs, secret_scan.learn_formats(secret_scan.label_tokens(docs)))
+    found = secret_scan.scan_secrets(
+        docs, secret_scan.learn_formats(secret_scan.label_tokens(docs))
+    )
 
     learned = found.where("array_contains(spans.kind, 'learned')").select("doc_id")
     assert bag(learned) == [(n,) for n in range(300, 320)]

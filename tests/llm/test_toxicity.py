@@ -14,7 +14,9 @@ def test_held_out_toxic_documents_of_the_sample_are_caught(spark, data_dirs):
 
     found = jobs.predict_toxicity(spark, data_dirs["sf0.1"]).collect()
 
-    outcomes = [(labels[it.doc_id], it.predicted) for it in found if it.held_out and it.doc_id in labels]
+    outcomes = [
+        (labels[it.doc_id], it.predicted) for it in found if it.held_out and it.doc_id in labels
+    ]
     caught = outcomes.count((1, 1))
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in found)
     assert caught >= 0.9 * (caught + outcomes.count((1, 0)))
@@ -46,7 +48,9 @@ def test_an_insult_is_toxic_only_beside_a_group(spark):
 
 def test_odd_rows_and_labels_each_get_a_score(spark):
     docs = documents(spark, ODD_ROWS)
-    labels = table(spark, LABELS, [(900, 0), (901, None), (None, 1), (905, 0), (905, 1), (907, 0), (77, 1)])
+    labels = table(
+        spark, LABELS, [(900, 0), (901, None), (None, 1), (905, 0), (905, 1), (907, 0), (77, 1)]
+    )
 
     found = toxicity.score_toxicity(docs, toxicity.fit_toxicity_model(docs, labels)).collect()
 

@@ -20,7 +20,9 @@ def describe_plainly(pages):
         same = [it for it, _, other in pages if (other or "") == (html or "") and it is not None]
         first = min(same, default=None)
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        yield page_id, len(payload), digest, *(("response", None) if page_id == first else ("revisit", first))
+        yield page_id, len(payload), digest, *(
+            ("response", None) if page_id == first else ("revisit", first)
+        )
 
 
 def archived(spark, folder, pages):
@@ -45,7 +47,9 @@ def gzip_members(folder):
 def test_the_sample_pages_read_back(spark, data_dirs):
     pages = sample_rows(data_dirs["sf0.01"], "pages", "page_id", "url", "html")
 
-    assert bag(jobs.archive_pages(spark, data_dirs["sf0.01"]).drop("url")) == bag(describe_plainly(pages))
+    assert bag(jobs.archive_pages(spark, data_dirs["sf0.01"]).drop("url")) == bag(
+        describe_plainly(pages)
+    )
 
 
 def test_copies_are_stored_once_and_odd_pages_read_back(spark, folder, tmp_path):
@@ -66,7 +70,9 @@ def test_copies_are_stored_once_and_odd_pages_read_back(spark, folder, tmp_path)
     assert bag(tuple(row)[:-1] for row in found) == bag(describe_plainly(pages))
     assert "http://b.example/%0D%0AWARC-Type:%20revisit" in {row.url for row in found}
     assert spark.read.parquet(str(tmp_path / "archive/payloads")).count() == 6
-    assert sum(it.startswith(b"WARC/1.1\r\n") for it in gzip_members(tmp_path / "warc")) == len(pages)
+    assert sum(
+        it.startswith(b"WARC/1.1\r\n") for it in gzip_members(tmp_path / "warc")
+    ) == len(pages)
 
 
 def test_small_payloads_can_all_be_responses(spark, folder):
@@ -83,8 +89,12 @@ def test_foreign_files_are_rebuilt_byte_for_byte(spark, folder, tmp_path):
     image = bytes(range(256)) * 4
     records = [
         record(b"WARC-Type: warcinfo\r\nX-Odd:\t\xff\r\n", b"software: none\r\n\r\n"),
-        record(b"Content-Type: application/http\r\n", b"HTTP/1.0 200 OK\r\nServer: a\r\n\r\n" + image),
-        record(b"Content-Type: application/http\r\n", b"HTTP/1.0 200 OK\r\nServer: b\r\n\r\n" + image),
+        record(
+            b"Content-Type: application/http\r\n", b"HTTP/1.0 200 OK\r\nServer: a\r\n\r\n" + image
+        ),
+        record(
+            b"Content-Type: application/http\r\n", b"HTTP/1.0 200 OK\r\nServer: b\r\n\r\n" + image
+        ),
         record(b"WARC-Type: resource\r\n", image),
         record(b"", b""),
     ]
@@ -97,14 +107,20 @@ def test_foreign_files_are_rebuilt_byte_for_byte(spark, folder, tmp_path):
     warc_files.write_warc(archive.records(), folder / "out")
 
     assert sorted(gzip_members(tmp_path / "out")) == sorted(records * 2)
-    assert spark.read.parquet(str(tmp_path / "archive/payloads")).where("length(payload) = 1024").count() == 1
+    assert spark.read.parquet(str(tmp_path / "archive/payloads")).where(
+        "length(payload) = 1024"
+    ).count() == 1
 
 
 def test_damage_is_an_error_and_never_a_wrong_record(spark, folder, tmp_path):
     archive = warc.ContentArchive(folder / "archive")
     address = hashlib.sha256(b"right").digest()
-    table(spark, "header binary, address binary", [(b"", address)]).write.parquet(str(tmp_path / "archive/headers"))
-    table(spark, "address binary, payload binary", [(address, b"wrong")]).write.parquet(str(tmp_path / "archive/payloads"))
+    table(spark, "header binary, address binary", [(b"", address)]).write.parquet(
+        str(tmp_path / "archive/headers")
+    )
+    table(spark, "address binary, payload binary", [(address, b"wrong")]).write.parquet(
+        str(tmp_path / "archive/payloads")
+    )
     (tmp_path / "in").mkdir()
     (tmp_path / "in/cut.warc").write_bytes(record(b"", b"some block")[:-7])
 
