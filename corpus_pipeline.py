@@ -43,7 +43,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, none for a null text, and the digest of what they decode to."""
     encoded = bpe.encode_documents(docs, bpe.read_tokenizer(TOKENIZER_FILE), with_decoded=True)
-    return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encoded.select(
+        "doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256")
+    )
 
 
 STAGES = [
