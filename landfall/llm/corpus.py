@@ -24,16 +24,20 @@ DOCUMENT = ["doc_order", "text_hash"]
 
 _LAST_ID = 2**63 - 1
 _ARCHIVE_PREFIX = "landfall-code-"
-# Once a step's table is written nothing reads its shuffle files again, so they can go at once.
 _STEP_SETTINGS = {
+    # Once a step's table is written nothing reads its shuffle files again, so they can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join needs no sorting if one side turns out to be this small in every partition.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
 
 def id_and_text() -> list[Column]:
     """Give the two input columns with the types that operators return."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
+    return [
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
+    ]
 
 
 def document_key() -> list[Column]:
@@ -67,16 +71,39 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+@contextmanager
+def settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to a new table, by default in the shared folder, and read that table."""
     spark = rows.sparkSession
-    with _settings(spark, _STEP_SETTINGS):
+    with settings(spark, _STEP_SETTINGS):
         if path is None:
             return materialize(rows)
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stored_compactly(rows: DataFrame) -> DataFrame:
+    """Store a table that is far smaller than the corpus in one file per core, not per partition."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored(rows.repartition(cores) if partitions > cores else rows)
+
+
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``build`` returns, and remove the tables that it stored on the way."""
     with temporary_tables(spark):
@@ -122,18 +149,3 @@ def _text_bytes(batch: pa.RecordBatch) -> np.ndarray:
         if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
     return sizes
-
-
-@contextmanager
-def _settings(spark: SparkSession, wanted: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in wanted}
-    try:
-        for name, value in wanted.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.corpus import stored
+from landfall.llm.corpus import stored_compactly
 
 PAIR = ["high", "low"]
 SLICE_MEMBERS = 256
@@ -23,7 +23,9 @@ def pair(one: Column | str, other: Column | str) -> list[Column]:
 def with_contents(pairs: DataFrame, contents: DataFrame) -> DataFrame:
     """Add ``high_content`` and ``low_content`` from a table of node and content."""
     for side in PAIR:
-        named = contents.select(F.col("node").alias(side), F.col("content").alias(f"{side}_content"))
+        named = contents.select(
+            F.col("node").alias(side), F.col("content").alias(f"{side}_content")
+        )
         pairs = pairs.join(named, side)
     return pairs.select(*PAIR, "high_content", "low_content")
 
@@ -33,9 +35,9 @@ def components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate, which takes few passes even on long chains.
     """
-    links = stored(links.select(*PAIR))
+    links = stored_compactly(links.select(*PAIR))
     while not _are_stars(links):
-        links = stored(_small_star(_large_star(links)))
+        links = stored_compactly(_small_star(_large_star(links)))
     return links.toDF("node", "root")
 
 
@@ -44,6 +46,7 @@ def linked_groups(
     seeds: DataFrame,
     may_link: Callable[[Column, Column], Column],
     confirm: Callable[[DataFrame], DataFrame],
+    refile: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Give the :func:`components` that checking every pair in every bucket would give.
 
@@ -52,19 +55,24 @@ def linked_groups(
     candidate pairs per node, and are checked first: they pull a family of near copies together in
     linear work. After that only pairs across components can change anything, and all of these are
     checked. So the choice of seeds decides the cost, but never the result.
+
+    ``refile`` may put the nodes of buckets that still hold several components into better ones. It
+    gets their node and sketch, and must leave any two that could be linked a bucket in common.
     """
-    seeds = stored(seeds)
+    seeds = stored_compactly(seeds)
     groups = components(confirm(seeds))
-    rest = stored(_pairs_across(groups, members, may_link).join(seeds, PAIR, "left_anti"))
+    undecided = _undecided(members, groups)
+    if refile is not None and not undecided.isEmpty():
+        nodes = undecided.select("member.node", "member.sketch").distinct()
+        undecided = _undecided(refile(nodes), groups)
+    rest = stored_compactly(_pairs_across(undecided, may_link).join(seeds, PAIR, "left_anti"))
     if rest.isEmpty():
         return groups
     return components(groups.toDF(*PAIR).unionByName(confirm(rest).select(*PAIR)))
 
 
-def _pairs_across(
-    groups: DataFrame, members: DataFrame, may_link: Callable[[Column, Column], Column]
-) -> DataFrame:
-    """Let the members outside a bucket's largest component meet the bucket, slice by slice."""
+def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Keep the buckets with several components, and mark the members outside the largest."""
     labelled = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = (
         labelled.groupBy("bucket", "root")
@@ -79,7 +87,11 @@ def _pairs_across(
         F.struct("node", "root", "sketch").alias("member"),
         (F.col("root") != F.col("largest.root")).alias("outside"),
     )
-    undecided = stored(undecided)
+    return stored_compactly(undecided)
+
+
+def _pairs_across(undecided: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
+    """Let the outside members meet the whole of their bucket, slice by slice."""
     guests = undecided.where("outside").select(
         "bucket",
         F.col("member").alias("guest"),

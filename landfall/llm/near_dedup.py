@@ -13,15 +13,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm import arrays, corpus, grouping
-from landfall.llm.corpus import DOCUMENT, stored
+from landfall.llm.corpus import DOCUMENT, stored, stored_compactly
 from landfall.llm.darts import dart_signatures
 
 # A text's number within its slice and a shingle's hash share one 64-bit key.
 _SHINGLE_BITS = 56
+_SHINGLE_MASK = (1 << _SHINGLE_BITS) - 1
 _TEXTS_AT_ONCE = 1 << (64 - _SHINGLE_BITS)
 # A sketch keeps this many bits of each coordinate, to screen pairs before their texts are read.
 _SKETCH_BITS = 4
@@ -65,7 +66,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def weighted_jaccard(left: pa.Array, right: pa.Array, shingle_words: int) -> np.ndarray:
     """Compare two slices of texts row by row."""
-    (keys, counts), (other_keys, other_counts) = (_shingles(it, shingle_words) for it in (left, right))
+    (keys, counts), (other_keys, other_counts) = (
+        _shingles(it, shingle_words) for it in (left, right)
+    )
     _, own, others = np.intersect1d(keys, other_keys, assume_unique=True, return_indices=True)
     shared = np.minimum(counts[own], other_counts[others])
     common = np.bincount(_text_of(keys[own]), shared, minlength=len(left))
@@ -81,11 +84,15 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = stored(nodes)
     groups = _link(nodes, texts, similarity)
 
-    roots = nodes.join(groups, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
-    members = stored(signed.select("doc_id", *DOCUMENT, "digest").distinct().join(stored(roots), "digest"))
+    roots = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    roots = stored_compactly(roots.select("digest", "root"))
+    documents = signed.select("doc_id", *DOCUMENT, "digest").distinct()
+    members = stored_compactly(documents.join(roots, "digest").drop("digest"))
     document = F.struct(*DOCUMENT, "doc_id")
-    classes = members.groupBy("root").agg(F.min(document).alias("first"), F.count("*").alias("size"))
-    return members.join(stored(classes), "root").select(
+    classes = members.groupBy("root").agg(
+        F.min(document).alias("first"), F.count("*").alias("size")
+    )
+    return members.join(stored_compactly(classes), "root").select(
         "doc_id",
         *DOCUMENT,
         F.col("first.doc_id").alias("class_id"),
@@ -96,9 +103,9 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     filed = nodes.select("node", F.explode("buckets").alias("bucket"))
-    crowded = stored(filed.groupBy("bucket").count().where("count > 1").select("bucket"))
+    crowded = stored_compactly(filed.groupBy("bucket").count().where("count > 1").drop("count"))
     details = nodes.select("node", "sketch", *DOCUMENT)
-    members = stored(filed.join(crowded, "bucket", "left_semi").join(details, "node"))
+    members = stored_compactly(filed.join(crowded, "bucket", "left_semi").join(details, "node"))
 
     suspects = members.select("node", *DOCUMENT).distinct()
     contents = texts.join(suspects, DOCUMENT).dropDuplicates(DOCUMENT)
@@ -108,7 +115,9 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         return _may_reach(one, other, similarity)
 
     def keep_similar(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = weighted_jaccard(batch["high_content"], batch["low_content"], similarity.shingle_words)
+        found = weighted_jaccard(
+            batch["high_content"], batch["low_content"], similarity.shingle_words
+        )
         return batch.select(grouping.PAIR).filter(pa.array(found >= similarity.threshold))
 
     def confirm(pairs: DataFrame) -> DataFrame:
@@ -117,7 +126,7 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
 
     # Where texts meet through a passage that they share, the shortest is the closest to all.
     itself = F.struct(F.col("sketch.weight"), "node", "sketch")
-    pivots = stored(members.groupBy("bucket").agg(F.min(itself).alias("pivot")))
+    pivots = stored_compactly(members.groupBy("bucket").agg(F.min(itself).alias("pivot")))
     seeds = (
         members.join(pivots, "bucket")
         .where(F.expr("node != pivot.node") & may_link(F.col("sketch"), F.col("pivot.sketch")))
@@ -125,11 +134,52 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         .agg(F.min(F.struct("pivot.weight", "pivot.node")).alias("pivot"))
         .select(*grouping.pair("node", "pivot.node"))
     )
-    return grouping.linked_groups(members.drop(*DOCUMENT), seeds, may_link, confirm)
+
+    def refile(undecided: DataFrame) -> DataFrame:
+        return _file_by_rare_shingles(stored_compactly(undecided), contents, similarity)
+
+    return grouping.linked_groups(members.drop(*DOCUMENT), seeds, may_link, confirm, refile)
+
+
+def _file_by_rare_shingles(
+    nodes: DataFrame, contents: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Part the texts that share a band but fall short of the threshold, by exact prefix filtering.
+
+    Two texts share nothing that is rarer than their rarest common shingle. So under that shingle,
+    the weight of it and all commoner ones is all that each has left to ``offer``. A text is filed
+    only where its offer could suffice for the lightest text there. That leaves out altogether the
+    texts that are too far from the original of a large family, or that only share a passage.
+    """
+
+    def list_shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
+        keys, counts = _shingles(batch["content"], similarity.shingle_words)
+        shingles = (keys & _SHINGLE_MASK).view(np.int64)
+        return pa.record_batch(
+            {"bucket": shingles, "node": batch["node"].take(_text_of(keys)), "times": counts}
+        )
+
+    texts = stored_compactly(contents.join(nodes, "node", "left_semi"))
+    shingles = stored(corpus.map_slices(texts, list_shingles, "bucket long, node long, times long"))
+    shared = stored_compactly(shingles.groupBy("bucket").count().where("count > 1"))
+    from_commonest = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+    offer, weight = F.col("offer"), F.col("sketch.weight")
+    prefixes = stored_compactly(
+        shingles.join(shared, "bucket")
+        .select("bucket", "node", F.sum("times").over(from_commonest).alias("offer"))
+        .join(nodes, "node")
+        .where(offer / weight >= similarity.threshold)
+    )
+    lightest = stored_compactly(prefixes.groupBy("bucket").agg(F.min(weight).alias("lightest")))
+    return (
+        prefixes.join(lightest, "bucket")
+        .where(offer / (weight + F.col("lightest") - offer) >= similarity.threshold)
+        .select("bucket", "node", F.col("sketch").withField("offer", offer).alias("sketch"))
+    )
 
 
 def _may_reach(one: Column, other: Column, similarity: Similarity) -> Column:
-    """Rule out pairs whose weights forbid the threshold, or whose sketches fall far short of it."""
+    """Rule out pairs whose offers forbid the threshold, or whose sketches fall far short of it."""
 
     def differences(word: int) -> Column:
         planes = range(word * _SKETCH_BITS, (word + 1) * _SKETCH_BITS)
@@ -139,35 +189,39 @@ def _may_reach(one: Column, other: Column, similarity: Similarity) -> Column:
     expected = similarity.length * (1 - similarity.threshold)
     allowed = expected + _SCREEN_DEVIATIONS * (expected * similarity.threshold) ** 0.5
     found = reduce(operator.add, map(differences, range(-(-similarity.length // 64))))
-    weights = one["weight"], other["weight"]
-    return (F.least(*weights) / F.greatest(*weights) >= similarity.threshold) & (found <= allowed)
+    overlap = F.least(one["offer"], other["offer"])
+    at_best = overlap / (one["weight"] + other["weight"] - overlap)
+    return (at_best >= similarity.threshold) & (found <= allowed)
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         keys, counts = _shingles(batch["text"], similarity.shingle_words)
-        shingles, owners = keys & ((1 << _SHINGLE_BITS) - 1), _text_of(keys)
+        shingles, owners = keys & _SHINGLE_MASK, _text_of(keys)
         signatures = dart_signatures(np.bincount(owners), shingles, counts, similarity.length)
         buckets = signatures.reshape(batch.num_rows, similarity.bands, -1).sum(axis=2)
         weights = np.bincount(owners, counts).astype(np.int64)
         sketches = pa.StructArray.from_arrays(
-            [weights, _rows_as_lists(_bit_planes(signatures))], ["weight", "bits"]
+            [weights, weights, _rows_as_lists(_bit_planes(signatures))], ["weight", "offer", "bits"]
         )
         signed = batch.drop_columns("text").append_column("buckets", _rows_as_lists(buckets))
         return signed.append_column("sketch", sketches)
 
     schema = (
         "doc_id long, doc_order long, text_hash long, digest binary, "
-        "buckets array<long>, sketch struct<weight long, bits array<long>>"
+        "buckets array<long>, sketch struct<weight long, offer long, bits array<long>>"
     )
     digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
-    return corpus.map_slices(texts.withColumn("digest", digest), sign, schema, max_rows=_TEXTS_AT_ONCE)
+    return corpus.map_slices(
+        texts.withColumn("digest", digest), sign, schema, max_rows=_TEXTS_AT_ONCE
+    )
 
 
 def _bit_planes(signatures: np.ndarray) -> np.ndarray:
     """Give for each 64 coordinates one word per kept bit."""
     padded = np.pad(signatures.astype(np.uint8), ((0, 0), (0, -signatures.shape[1] % 64)))
-    bits = padded.reshape(len(padded), -1, 1, 64) >> np.arange(_SKETCH_BITS, dtype=np.uint8)[:, None]
+    shifts = np.arange(_SKETCH_BITS, dtype=np.uint8)[:, None]
+    bits = padded.reshape(len(padded), -1, 1, 64) >> shifts
     return np.packbits(bits & 1, axis=3).view(np.uint64).reshape(len(padded), -1)
 
 
