@@ -17,15 +17,19 @@ from landfall.llm import (
 )
 from landfall.llm.corpus import is_held_out
 from landfall.runtime import output_folder
-from landfall.sources.data_folder import read_table
+from landfall.sources.data_folder import read_table, spread
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOXIC_FROM = 0.7
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "documents"))
+
+
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document how many of its words lie in ten-word passages of the benchmark."""
-    index = decontamination.build_index(read_table(spark, data_dir, "documents"))
+    index = decontamination.build_index(read_documents(spark, data_dir))
     report = decontamination.measure_contamination(index, read_table(spark, data_dir, "benchmark"))
     return report.select(
         "doc_id",
@@ -40,12 +44,12 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def remove_fuzzy_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document's text without the lines that repeat, or nearly repeat, an earlier one."""
-    return line_dedup.dedupe_lines(read_table(spark, data_dir, "documents"))
+    return line_dedup.dedupe_lines(read_documents(spark, data_dir))
 
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by the base rules and by the limits of its language and source."""
-    return quality.judge_quality(read_table(spark, data_dir, "documents")).select(
+    return quality.judge_quality(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         "word_chars",
@@ -60,7 +64,7 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each document's credentials, found by patterns and by the formats that these teach."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     found = secret_scan.scan_secrets(
         docs, secret_scan.learn_formats(secret_scan.label_tokens(docs))
     )
@@ -82,7 +86,7 @@ def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from two thirds of the documents, and predict them for all."""
-    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(F.col("doc_id"))
+    docs, held_out = read_documents(spark, data_dir), is_held_out(F.col("doc_id"))
     model = language_id.fit_language_model(docs.where(~held_out))
     return language_id.identify_languages(docs, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "family"
@@ -91,7 +95,7 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each document in its class of copies and near copies, and mark one of each to keep."""
-    classes = near_dedup.classify_near_duplicates(read_table(spark, data_dir, "documents"))
+    classes = near_dedup.classify_near_duplicates(read_documents(spark, data_dir))
     return classes.select("doc_id", "class_id", "class_size", "kept")
 
 
@@ -106,7 +110,7 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def predict_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from two thirds of the labels, and score all documents."""
-    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(F.col("doc_id"))
+    docs, held_out = read_documents(spark, data_dir), is_held_out(F.col("doc_id"))
     model = toxicity.fit_toxicity_model(
         docs, read_table(spark, data_dir, "labels").where(~held_out)
     )
@@ -122,7 +126,7 @@ def encode_and_decode(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode every document and decode it again; give the digests of its ids and of that text."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     tokenizer = bpe.read_tokenizer(TOKENIZER_FILE, tokenizer_dir)
     return bpe.encode_documents(docs, tokenizer, packed=True, with_decoded=True).select(
         "doc_id",
