@@ -2,7 +2,8 @@
 
 import hashlib
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,13 @@ from landfall.operators.rejects import UNREADABLE
 from landfall.operators.table_audit import count_discrepancies, profile
 from landfall.runtime import materialize, output_folder, run_concurrently
 from landfall.shop import MERGED_TABLES, ORDERS, STORED_TABLES
-from landfall.sinks.catalog import DEFAULT_FORMAT, append_batch, catalog_name, create_table
+from landfall.sinks.catalog import (
+    DEFAULT_FORMAT,
+    append_batch,
+    catalog_name,
+    create_table,
+    place_database,
+)
 from landfall.sinks.error_area import ErrorArea
 from landfall.sinks.folded import RANK
 from landfall.sinks.tables import BATCH, DEFAULT_FILES, BatchTable, number_delivery
@@ -112,12 +119,13 @@ def land_and_merge_stream(
     Gives every row of the tables and of the error area, with its version and its non-null fields.
     """
     out = output_folder(spark, out_dir)
-    prefix, publish = _own_prefix(out), partial(append_batch, table_format=table_format)
+    catalog = _OwnCatalog(out, table_format)
+    prefix, publish = catalog.prefix, catalog.append
     job = StreamMerging(out, merged, prefix, register=True, append_others=True, publish=publish)
 
     def prepare(source: Source) -> None:
         name, stored = job.name_of(source), read_table(spark, data_dir, STORED_TABLES[source])
-        create_table(stored, name, table_format)
+        catalog.create(stored, name)
         if source in merged:
             job.merged.take_over(name)
         else:
@@ -154,12 +162,13 @@ def take_over_landing(
     area. Running it again adds nothing.
     """
     out = output_folder(spark, out_dir)
-    prefix = _own_prefix(out)
-    job = StreamLanding.below(out, prefix, append_batch)
+    catalog = _OwnCatalog(out)
+    prefix = catalog.prefix
+    job = StreamLanding.below(out, prefix, catalog.append)
 
     def prepare(source: Source) -> None:
         name, stored = prefix + ".".join(source), read_table(spark, data_dir, STORED_TABLES[source])
-        create_table(stored, name)
+        catalog.create(stored, name)
         job.landing.warehouse.declare(name, stored.columns)
 
     def with_slashes(name: Column) -> Column:
@@ -168,7 +177,9 @@ def take_over_landing(
     run_concurrently(spark, prepare, STORED_TABLES)
     restore_staging_area(read_table(spark, data_dir, STAGED_LINES), out / "area")
     leftovers = Journal(out / "area", out / "journal")
-    TakeOver(job, leftovers, f"{prefix}.offset_ledger", with_slashes).run(
+    ledger_name = f"{prefix}.offset_ledger"
+    place_database(ledger_name, catalog.root)
+    TakeOver(job, leftovers, ledger_name, with_slashes).run(
         read_table(spark, data_dir, LEDGER),
         lambda position: from_position(stream_messages(spark, data_dir), position),
         pace,
@@ -186,9 +197,28 @@ def verify_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_discrepancies(sent, spread(read_table(spark, data_dir, "depot_landed")))
 
 
-def _own_prefix(out: Location) -> str:
-    """Give each output folder databases of its own, so that copies replace no real table."""
-    return f"{TABLE_PREFIX}{hashlib.sha256(out.qualified_path.encode()).hexdigest()[:10]}_"
+@dataclass(frozen=True)
+class _OwnCatalog:
+    """Databases that belong to one output folder and lie in it, so that copies replace no table."""
+
+    out: Location
+    table_format: str = DEFAULT_FORMAT
+
+    @property
+    def prefix(self) -> str:
+        return f"{TABLE_PREFIX}{hashlib.sha256(self.out.qualified_path.encode()).hexdigest()[:10]}_"
+
+    @property
+    def root(self) -> Location:
+        return self.out / "catalog"
+
+    def create(self, rows: DataFrame, name: str) -> None:
+        place_database(name, self.root)
+        create_table(rows, name, self.table_format)
+
+    def append(self, table: BatchTable, name: str, batch: int, partition_by: Sequence[str]) -> None:
+        place_database(name, self.root)
+        append_batch(table, name, batch, partition_by, self.table_format)
 
 
 def _catalog_rows(spark: SparkSession, name: str, prefix: str, fields: Column) -> DataFrame:

@@ -46,6 +46,13 @@ def catalog_name(name: str) -> str:
     return ".".join(map(spelled, name.split(".", 1)))
 
 
+def place_database(name: str, root: Location) -> None:
+    """Create the database of ``database.table`` below a folder, unless it exists."""
+    database = catalog_name(name).partition(".")[0]
+    location = _literal((root / database.strip("`")).qualified_path)
+    root.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
+
+
 def create_table(
     rows: DataFrame, name: str, table_format: str = DEFAULT_FORMAT, partition_by: Sequence[str] = ()
 ) -> None:

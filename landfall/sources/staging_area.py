@@ -87,6 +87,7 @@ def _read_lines(spark: SparkSession, patterns: list[str], stage_key: str | None)
 
 def _may_have_key(files: DataFrame, stage_key: str | None) -> DataFrame:
     """Spark tests this once per file, and skips the others unopened."""
+    files = files.where(_folder_name(1).startswith(FOLDER_PREFIX))
     if stage_key is None:
         return files
     key = _written_key()

@@ -78,7 +78,7 @@ def test_unquoted_amounts_keep_every_digit(run):
     assert run("audit_column_changes", "old_value", "new_value", **tables) == {
         ("1234567890123456.77", large): 1
     }
-    assert run("validate_against_catalog", "row_pos", **tables) == {(1,): 1}
+    assert run("validate_against_catalog", **tables) == {}
     assert run("stream_order_totals", "amount_sum", **tables) == {(Decimal(small),): 1}
 
 
