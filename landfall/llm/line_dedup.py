@@ -12,15 +12,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from landfall.llm import corpus, grouping
-from landfall.llm.corpus import DOCUMENT, let, stored
+from landfall.llm.corpus import DOCUMENT, let, stored, stored_compactly
 
 MAX_WORD_WEIGHT = 8
 
 _BITS = 64
+_FOUR_LANES = 0x0001_0001_0001_0001
+_TWO_LANES = 0x0000_0001_0000_0001
+_STRETCH_WORDS = 0x7FFF // MAX_WORD_WEIGHT
 _OCCURRENCE = [*DOCUMENT, "line_no"]
+_VOTED_LINE = [*_OCCURRENCE, "line_hash"]
 _LINE = ["fingerprint", "line_hash"]
-# The commonest letters come first, because the class is tried from left to right.
-_BETWEEN_WORDS = r"[^a-z\p{L}\p{M}\p{N}]+"
+# Neither letter, digit nor mark. Java matches this much faster than one class of all three.
+_BETWEEN_WORDS = r"\P{LD}(?<!\p{M})"
 _FEW_EDITS = 32
 
 
@@ -62,32 +66,45 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     """Give each line with words its SimHash ``fingerprint`` and a hash of its normal form.
 
     Each distinct word votes on every bit with its length in bytes, up to ``MAX_WORD_WEIGHT``, so
-    that short common words don't make all lines alike. One sum counts the votes for two bits, in
-    its two halves. Ties are decided by the line's hash.
+    that short common words don't make all lines alike. Ties are decided by the line's hash. The
+    documents are shuffled, but their words are not.
     """
     texts = docs.select(*corpus.document_key(), F.col("text").cast("string"))
+    texts = texts.repartition(*DOCUMENT).dropDuplicates(DOCUMENT)
     lines = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     votes = (
         lines.select(*_OCCURRENCE, _words(F.col("line")).alias("words"))
         .withColumn("line_hash", F.xxhash64("words"))
-        .select(*_OCCURRENCE, "line_hash", F.explode(F.array_distinct("words")).alias("word"))
+        .select(*_VOTED_LINE, F.posexplode(F.array_distinct("words")).alias("place", "word"))
         .withColumn("bits", F.xxhash64("word"))
         .withColumn("weight", F.least(F.octet_length("word"), F.lit(MAX_WORD_WEIGHT)).cast("long"))
     )
-    half = _BITS // 2
-    sums = (
-        F.expr(f"sum((shiftright(bits, {bit}) & {1 << half | 1}L) * weight) AS ayes_{bit}")
-        for bit in range(half)
+    # The sums cannot overflow, and checking them would make the generated code too long to compile.
+    with corpus.settings(docs.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        return _count_votes(votes)
+
+
+def _count_votes(votes: DataFrame) -> DataFrame:
+    """One sum counts for four bits, in lanes of 16, over a stretch too short to overflow them.
+
+    A line's stretches are then added up in lanes of 32. There ``lack`` makes twice the ayes carry
+    into bit 30 of their lane just if they exceed the total.
+    """
+    narrow = (f"sum((bits >> {it} & {_FOUR_LANES}) * weight) AS narrow_{it}" for it in range(16))
+    stretches = votes.groupBy(*_VOTED_LINE, F.expr(f"place div {_STRETCH_WORDS}")).agg(
+        F.sum("weight").alias("total"), *map(F.expr, narrow)
     )
-    tallies = votes.groupBy(*_OCCURRENCE, "line_hash").agg(F.sum("weight").alias("total"), *sums)
+    every_other = 0xFFFF * _TWO_LANES
+    wide = (f"sum(narrow_{it % 16} >> {it & 16} & {every_other}) AS ayes_{it}" for it in range(32))
+    lack = F.expr(f"({2**30 - 1} - sum(total)) * {_TWO_LANES} AS lack")
+    tallies = stretches.groupBy(*_VOTED_LINE).agg(lack, *map(F.expr, wide))
 
     def majority(bit: int) -> str:
-        ayes = f"(shiftright(ayes_{bit % half}, {bit // half * half}) & {(1 << half) - 1}L)"
-        tie_break = f"(shiftright(line_hash, {bit}) & 1)"
-        return f"shiftleft(CAST(2 * {ayes} + {tie_break} > total AS LONG), {bit})"
+        tie_break = f"(line_hash >> {bit} & {_TWO_LANES})"
+        return f"((2 * ayes_{bit} + {tie_break} + lack) >> 30 & {_TWO_LANES}) << {bit}"
 
-    fingerprint = F.expr(" | ".join(majority(bit) for bit in range(_BITS)))
-    return tallies.select(*_OCCURRENCE, "line_hash", fingerprint.alias("fingerprint"))
+    fingerprint = F.expr(" | ".join(map(majority, range(32))))
+    return tallies.select(*_VOTED_LINE, fingerprint.alias("fingerprint"))
 
 
 def pigeonhole_masks(max_distance: int, n_fingerprints: int) -> list[int]:
@@ -164,18 +181,21 @@ def _similar_lines(
     meets = F.expr("bucket = other_bucket AND fingerprint != other")
     neighboured = filed.join(others, meets & close(fingerprint, F.col("other")), "left_semi")
     shared = distinct.where("count > 1").select("fingerprint", fingerprint.alias("bucket"))
-    members = stored(neighboured.unionByName(shared).join(lines, "fingerprint"))
+    members = stored_compactly(neighboured.unionByName(shared).join(lines, "fingerprint"))
 
     suspects = members.select("node", "fingerprint", "first").distinct()
-    contents = stored(_fetch_words(docs, suspects))
+    contents = stored_compactly(_fetch_words(docs, suspects))
     leaders = suspects.groupBy("fingerprint").agg(F.min("node").alias("leader"))
     led = members.join(leaders, "fingerprint")
-    in_order = Window.partitionBy("bucket").orderBy("fingerprint")
+    slices = F.ceil(F.count("*") / grouping.SLICE_MEMBERS).alias("slices")
+    own_slice = F.pmod(F.xxhash64(fingerprint), "slices")
+    in_order = Window.partitionBy("bucket", own_slice).orderBy("fingerprint")
     next_door = F.when(
         close(fingerprint, F.lag(fingerprint).over(in_order)), F.lag(leader).over(in_order)
     )
     seeds = (
         led.where("node = leader")
+        .join(stored_compactly(members.groupBy("bucket").agg(slices)), "bucket")
         .select("node", next_door.alias("partner"))
         .unionByName(led.select("node", leader.alias("partner")))
         .where("node != partner")
@@ -216,10 +236,14 @@ def _fetch_words(docs: DataFrame, suspects: DataFrame) -> DataFrame:
 def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Compare two arrays of words by the edit distance of their characters.
 
-    The distance costs the product of the lengths, so the words that both begin or end with are cut
-    off first, and a narrow band of edits is tried before the full one. Neither changes the answer.
+    The distance costs the product of the lengths. So rewriting the differing words whole is tried
+    first; failing that, the words that both begin or end with are cut off, and a narrow band of
+    edits is tried before the full one. None of this changes the answer.
     """
 
+    def rewritten(left: Column, right: Column) -> Column:
+        return F.when(left == right, 0).otherwise(F.greatest(F.length(left), F.length(right)) + 1)
+
     def equal_at_start(left: Column, right: Column) -> Column:
         same = F.zip_with(left, right, lambda a, b: a.eqNullSafe(b))
         return F.array_position(F.array_append(same, False), False).cast("int") - 1
@@ -238,7 +262,10 @@ def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
     longer = F.greatest(F.length(spelled(one)), F.length(spelled(other))) - 1
     allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
     ends = F.array(equal_at_start(one, other), equal_at_start(F.reverse(one), F.reverse(other)))
-    return let(
+    by_words = F.aggregate(
+        F.zip_with(one, other, rewritten), F.lit(0), lambda total, it: total + it
+    )
+    return (by_words <= allowed) | let(
         let(ends, middles),
         lambda texts: within(texts, F.least(allowed, F.lit(_FEW_EDITS))) | within(texts, allowed),
     )
