@@ -81,7 +81,7 @@ def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "root")).alias("largest"), F.sum("count").alias("size"))
         .where("size > largest.count")
     )
-    undecided = labelled.join(mixed, "bucket").select(
+    undecided = labelled.join(stored_compactly(mixed), "bucket").select(
         "bucket",
         F.ceil(F.col("size") / SLICE_MEMBERS).alias("slices"),
         F.struct("node", "root", "sketch").alias("member"),

@@ -103,9 +103,10 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     filed = nodes.select("node", F.explode("buckets").alias("bucket"))
-    crowded = stored_compactly(filed.groupBy("bucket").count().where("count > 1").drop("count"))
-    details = nodes.select("node", "sketch", *DOCUMENT)
-    members = stored_compactly(filed.join(crowded, "bucket", "left_semi").join(details, "node"))
+    crowded = stored_compactly(filed.groupBy("bucket").count().where("count > 1"))
+    meetings = F.sum("count").over(Window.partitionBy("node")).alias("meetings")
+    members = filed.join(crowded, "bucket").select("bucket", "node", meetings)
+    members = stored_compactly(members.join(nodes.select("node", "sketch", *DOCUMENT), "node"))
 
     suspects = members.select("node", *DOCUMENT).distinct()
     contents = texts.join(suspects, DOCUMENT).dropDuplicates(DOCUMENT)
@@ -124,25 +125,25 @@ def _link(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         both = grouping.with_contents(pairs, contents)
         return corpus.map_slices(both, keep_similar, "high long, low long", max_rows=_TEXTS_AT_ONCE)
 
-    # Where texts meet through a passage that they share, the shortest is the closest to all.
-    itself = F.struct(F.col("sketch.weight"), "node", "sketch")
-    pivots = stored_compactly(members.groupBy("bucket").agg(F.min(itself).alias("pivot")))
+    # The text that meets the most others is the closest to its family's original, and so to all.
+    itself = F.struct("meetings", "node", "sketch")
+    pivots = stored_compactly(members.groupBy("bucket").agg(F.max(itself).alias("pivot")))
     seeds = (
         members.join(pivots, "bucket")
         .where(F.expr("node != pivot.node") & may_link(F.col("sketch"), F.col("pivot.sketch")))
         .groupBy("node")
-        .agg(F.min(F.struct("pivot.weight", "pivot.node")).alias("pivot"))
+        .agg(F.max(F.struct("pivot.meetings", "pivot.node")).alias("pivot"))
         .select(*grouping.pair("node", "pivot.node"))
     )
 
     def refile(undecided: DataFrame) -> DataFrame:
-        return _file_by_rare_shingles(stored_compactly(undecided), contents, similarity)
+        return _file_by_rare_shingles(undecided, contents, similarity)
 
     return grouping.linked_groups(members.drop(*DOCUMENT), seeds, may_link, confirm, refile)
 
 
 def _file_by_rare_shingles(
-    nodes: DataFrame, contents: DataFrame, similarity: Similarity
+    undecided: DataFrame, contents: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Part the texts that share a band but fall short of the threshold, by exact prefix filtering.
 
@@ -159,7 +160,8 @@ def _file_by_rare_shingles(
             {"bucket": shingles, "node": batch["node"].take(_text_of(keys)), "times": counts}
         )
 
-    texts = stored_compactly(contents.join(nodes, "node", "left_semi"))
+    texts = stored_compactly(contents.join(undecided, "node"))
+    nodes = texts.drop("content")
     shingles = stored(corpus.map_slices(texts, list_shingles, "bucket long, node long, times long"))
     shared = stored_compactly(shingles.groupBy("bucket").count().where("count > 1"))
     from_commonest = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
@@ -170,10 +172,15 @@ def _file_by_rare_shingles(
         .join(nodes, "node")
         .where(offer / weight >= similarity.threshold)
     )
-    lightest = stored_compactly(prefixes.groupBy("bucket").agg(F.min(weight).alias("lightest")))
-    return (
-        prefixes.join(lightest, "bucket")
+    # Shingles that the very same texts hold, as those of a passage are, become one bucket.
+    holders = prefixes.groupBy("bucket").agg(
+        F.min(weight).alias("lightest"), F.bit_xor(F.xxhash64("node")).alias("holders")
+    )
+    return stored_compactly(
+        prefixes.join(stored_compactly(holders), "bucket")
         .where(offer / (weight + F.col("lightest") - offer) >= similarity.threshold)
+        .groupBy(F.col("holders").alias("bucket"), "node", "sketch")
+        .agg(F.max(offer).alias("offer"))
         .select("bucket", "node", F.col("sketch").withField("offer", offer).alias("sketch"))
     )
 
