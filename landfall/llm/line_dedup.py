@@ -5,6 +5,7 @@ by single spaces. Two lines are linked if their normal forms have SimHash finger
 apart and are within a small edit distance. Of each connected group the first occurrence stays.
 """
 
+import functools
 import itertools
 import math
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import corpus, grouping
 from landfall.llm.corpus import DOCUMENT, let, stored, stored_compactly
+from landfall.runtime import broadcast_if_small
 
 MAX_WORD_WEIGHT = 8
 
@@ -23,9 +25,10 @@ _STRETCH_WORDS = 0x7FFF // MAX_WORD_WEIGHT
 _OCCURRENCE = [*DOCUMENT, "line_no"]
 _VOTED_LINE = [*_OCCURRENCE, "line_hash"]
 _LINE = ["fingerprint", "line_hash"]
-# Neither letter, digit nor mark. Java matches this much faster than one class of all three.
-_BETWEEN_WORDS = r"\P{LD}(?<!\p{M})"
+# A run of neither letters, digits nor marks. Java finds its start much faster without the class.
+_BETWEEN_WORDS = r"\P{LD}(?<!\p{M})[^\p{LD}\p{M}]*"
 _FEW_EDITS = 32
+_LOOKAHEAD_WORDS = 6
 
 
 def dedupe_lines(
@@ -73,9 +76,10 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     texts = texts.repartition(*DOCUMENT).dropDuplicates(DOCUMENT)
     lines = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     votes = (
-        lines.select(*_OCCURRENCE, _words(F.col("line")).alias("words"))
+        lines.select(*_OCCURRENCE, _padded_words(F.col("line")).alias("words"))
         .withColumn("line_hash", F.xxhash64("words"))
         .select(*_VOTED_LINE, F.posexplode(F.array_distinct("words")).alias("place", "word"))
+        .where("place > 0")
         .withColumn("bits", F.xxhash64("word"))
         .withColumn("weight", F.least(F.octet_length("word"), F.lit(MAX_WORD_WEIGHT)).cast("long"))
     )
@@ -123,8 +127,17 @@ def pigeonhole_masks(max_distance: int, n_fingerprints: int) -> list[int]:
     return [sum(chosen) for chosen in itertools.combinations(blocks, count - max_distance)]
 
 
-def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.lower(line), _BETWEEN_WORDS), "")
+def _padded_words(line: Column) -> Column:
+    """Give the words between two empty strings, which spares a search for empty ones elsewhere."""
+    return F.split(F.concat(F.lit(" "), F.lower(line), F.lit(" ")), _BETWEEN_WORDS)
+
+
+def _normal_form(line: Column) -> Column:
+    return F.trim(F.concat_ws(" ", _padded_words(line)))
+
+
+def _are_close(one: Column, other: Column, max_distance: int) -> Column:
+    return F.bit_count(one.bitwiseXOR(other)) <= max_distance
 
 
 def _deduped(docs: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
@@ -148,45 +161,62 @@ def _deduped(docs: DataFrame, max_distance: int, min_similarity: float) -> DataF
 
 
 def _removals(docs: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
-    """List per document the numbers of the lines that go."""
-    occurrences = stored(fingerprint_lines(docs))
+    """List per document the numbers of the lines that go.
+
+    Most lines are like no other. Their fingerprints show that, so only the rest is grouped.
+    """
+    fingerprinted = stored(fingerprint_lines(docs))
+    filed = stored_compactly(_file_fingerprints(fingerprinted, max_distance))
+    occurrences = stored_compactly(fingerprinted.join(filed, "fingerprint", "left_semi"))
     lines = occurrences.groupBy(*_LINE).agg(
         F.min(F.struct(*_OCCURRENCE)).alias("first"), F.count("*").alias("copies")
     )
-    lines = stored(lines.withColumn("node", F.monotonically_increasing_id()))
+    lines = stored_compactly(lines.withColumn("node", F.monotonically_increasing_id()))
     repeats = occurrences.join(lines.where("copies > 1"), _LINE)
     repeats = repeats.where(F.struct(*_OCCURRENCE) != F.col("first")).select(*_OCCURRENCE)
 
-    variants = _similar_lines(docs, lines, max_distance, min_similarity)
+    variants = _similar_lines(docs, lines, filed.dropna(), max_distance, min_similarity)
     winners = variants.groupBy("root").agg(F.min("first").alias("first"))
     losers = variants.join(winners, "first", "left_anti").select("first.*")
     numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
     return repeats.unionByName(losers).groupBy(*DOCUMENT).agg(numbers)
 
 
+def _file_fingerprints(fingerprinted: DataFrame, max_distance: int) -> DataFrame:
+    """Give each fingerprint the buckets where it has a close one, and a null one if it recurs."""
+    fingerprint = F.col("fingerprint")
+    masks = pigeonhole_masks(max_distance, fingerprinted.count())
+    keys = (F.xxhash64(mask, fingerprint.bitwiseAND(mask)) for mask in map(_as_long, masks))
+    distinct = fingerprinted.groupBy("fingerprint").count()
+    filed = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
+    # Unlike renamed columns, aliases let both sides of the join read the same shuffle.
+    own, other = F.col("own.fingerprint"), F.col("other.fingerprint")
+    meets = F.expr("own.bucket = other.bucket") & (own != other)
+    neighboured = filed.alias("own").join(
+        filed.alias("other"), meets & _are_close(own, other, max_distance), "left_semi"
+    )
+    recurring = distinct.where("count > 1").select("fingerprint")
+    return neighboured.unionByName(recurring, allowMissingColumns=True)
+
+
 def _similar_lines(
-    docs: DataFrame, lines: DataFrame, max_distance: int, min_similarity: float
+    docs: DataFrame,
+    lines: DataFrame,
+    neighboured: DataFrame,
+    max_distance: int,
+    min_similarity: float,
 ) -> DataFrame:
     """Give ``first`` and the group's ``root`` for each distinct line that is close to another."""
-
-    def close(one: Column, other: Column) -> Column:
-        return F.bit_count(one.bitwiseXOR(other)) <= max_distance
-
+    close = functools.partial(_are_close, max_distance=max_distance)
     fingerprint, leader = F.col("fingerprint"), F.col("leader")
-    masks = pigeonhole_masks(max_distance, lines.count())
-    keys = (F.xxhash64(mask, fingerprint.bitwiseAND(mask)) for mask in map(_as_long, masks))
     distinct = lines.groupBy("fingerprint").count()
-    filed = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("bucket"))
-    others = filed.toDF("other", "other_bucket")
-    meets = F.expr("bucket = other_bucket AND fingerprint != other")
-    neighboured = filed.join(others, meets & close(fingerprint, F.col("other")), "left_semi")
     shared = distinct.where("count > 1").select("fingerprint", fingerprint.alias("bucket"))
     members = stored_compactly(neighboured.unionByName(shared).join(lines, "fingerprint"))
 
     suspects = members.select("node", "fingerprint", "first").distinct()
-    contents = stored_compactly(_fetch_words(docs, suspects))
+    contents = stored_compactly(_fetch_normal_forms(docs, suspects))
     leaders = suspects.groupBy("fingerprint").agg(F.min("node").alias("leader"))
-    led = members.join(leaders, "fingerprint")
+    led = members.join(stored_compactly(leaders), "fingerprint")
     slices = F.ceil(F.count("*") / grouping.SLICE_MEMBERS).alias("slices")
     own_slice = F.pmod(F.xxhash64(fingerprint), "slices")
     in_order = Window.partitionBy("bucket", own_slice).orderBy("fingerprint")
@@ -204,7 +234,8 @@ def _similar_lines(
     )
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        similar = edit_similar(F.col("high_content"), F.col("low_content"), min_similarity)
+        words = F.array(F.split("high_content", " "), F.split("low_content", " "))
+        similar = let(words, lambda both: edit_similar(both[0], both[1], min_similarity))
         return grouping.with_contents(pairs, contents).where(similar)
 
     sketches = members.select("bucket", "node", fingerprint.alias("sketch"))
@@ -217,28 +248,32 @@ def _as_long(mask: int) -> Column:
     return F.lit(int.from_bytes(mask.to_bytes(8), signed=True)).cast("long")
 
 
-def _fetch_words(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Read the words of the few lines that need comparing from their first occurrences."""
+def _fetch_normal_forms(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Read the few lines that need comparing from their first occurrences."""
     wanted = suspects.select("node", "first.*").groupBy(*DOCUMENT)
     wanted = wanted.agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
 
     def pick(lines: Column) -> Column:
         return F.transform(
-            "wanted",
-            lambda it: F.struct(it.node.alias("node"), _words(lines[it.line_no]).alias("content")),
+            "wanted", lambda it: F.struct(it.node.alias("node"), lines[it.line_no].alias("line"))
         )
 
-    texts = docs.select(*corpus.document_key(), F.col("text").cast("string"))
-    holders = texts.join(wanted, DOCUMENT).dropDuplicates(DOCUMENT)
-    return holders.select(F.inline(let(F.split("text", "\n"), pick)))
+    return (
+        docs.select(*corpus.document_key(), F.col("text").cast("string"))
+        .join(broadcast_if_small(stored_compactly(wanted)), DOCUMENT)
+        .select(F.inline(let(F.split("text", "\n"), pick)))
+        .select("node", _normal_form(F.col("line")).alias("content"))
+        .distinct()
+    )
 
 
 def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Compare two arrays of words by the edit distance of their characters.
 
     The distance costs the product of the lengths. So rewriting the differing words whole is tried
-    first; failing that, the words that both begin or end with are cut off, and a narrow band of
-    edits is tried before the full one. None of this changes the answer.
+    first, and then deleting and inserting all but the words that both have in order. Failing that,
+    the words that both begin or end with are cut off, and a narrow band of edits is tried before
+    the full one. None of this changes the answer.
     """
 
     def rewritten(left: Column, right: Column) -> Column:
@@ -265,7 +300,24 @@ def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
     by_words = F.aggregate(
         F.zip_with(one, other, rewritten), F.lit(0), lambda total, it: total + it
     )
-    return (by_words <= allowed) | let(
+    by_gaps = F.length(spelled(one)) + F.length(spelled(other)) - 2 * _common_length(one, other)
+    return (by_words <= allowed) | (by_gaps <= allowed) | let(
         let(ends, middles),
         lambda texts: within(texts, F.least(allowed, F.lit(_FEW_EDITS))) | within(texts, allowed),
     )
+
+
+def _common_length(one: Column, other: Column) -> Column:
+    """Measure, with a space after each, the words that one greedy pass finds in both in order."""
+
+    def follow(state: Column, word: Column) -> Column:
+        def matched(skipped: int) -> Column:
+            place = state["place"] + skipped
+            length = state["length"] + F.length(word) + 1
+            moved = F.struct((place + 1).alias("place"), length.alias("length"))
+            return F.when(F.get(other, place) == word, moved)
+
+        return F.coalesce(*map(matched, range(_LOOKAHEAD_WORDS)), state)
+
+    start = F.struct(F.lit(0).alias("place"), F.lit(0).alias("length"))
+    return F.aggregate(one, start, follow)["length"]

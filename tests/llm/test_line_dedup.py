@@ -102,6 +102,14 @@ def test_edit_similarity_is_exact_despite_its_shortcuts(spark):
         assert similar == (4 * edit_distance(one, other) <= max(len(one), len(other)))
 
 
+def test_very_long_lines_with_shifted_words_are_similar(spark):
+    words = prose(3, 100_000).split()
+    shifted = ["added", *words[:40_000], *words[40_003:], "ending"]
+    rows = table(spark, "one array<string>, other array<string>", [(words, shifted)])
+
+    assert bag(rows.select(line_dedup.edit_similar(F.col("one"), F.col("other"), 0.8))) == [(True,)]
+
+
 def test_the_first_occurrence_stays_and_odd_rows_pass_unchanged(spark):
     rows = [
         (2, "Accept all cookies!\n\nown line\n---\naccept ALL cookies\n"),
