@@ -1,23 +1,22 @@
 """Removing repeated and nearly repeated lines from a corpus, with Spark's own functions only.
 
 A line's *normal form* is its words, the runs of letters, marks and digits, in lower case and joined
-by single spaces. Two lines are linked if their normal forms have SimHash fingerprints a few bits
-apart and are within a small edit distance. Of each connected group the first occurrence stays.
+by single spaces. Two lines are compared if their normal forms have SimHash fingerprints a few bits
+apart or meet in a bucket of :mod:`line_candidates`, and linked if they are within a small edit
+distance. Of each connected group the first occurrence stays.
 """
 
-import functools
 import itertools
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm import corpus, grouping
+from landfall.llm import corpus, grouping, line_candidates
 from landfall.llm.corpus import DOCUMENT, let, stored, stored_compactly
+from landfall.llm.line_candidates import MAX_WORD_WEIGHT, SHORT_CHARS, allowed_edits
 from landfall.runtime import broadcast_if_small
 
-MAX_WORD_WEIGHT = 8
-
 _BITS = 64
 _FOUR_LANES = 0x0001_0001_0001_0001
 _TWO_LANES = 0x0000_0001_0000_0001
@@ -36,9 +35,12 @@ def dedupe_lines(
 ) -> DataFrame:
     """Give doc_id, the remaining text, n_lines, n_removed and removed_lines (counted from 0).
 
-    Linked lines differ in at most ``max_distance`` of 64 fingerprint bits, and their edit distance
-    is at most ``1 - min_similarity`` of the longer one's length. Every such link is found. The
-    first occurrence is that with the least doc_id, null ids last, and then the least line number.
+    The edit distance of linked lines is at most ``1 - min_similarity`` of the longer one's length.
+    Such a link is always found between tiny lines, and between lines within ``max_distance`` of 64
+    fingerprint bits. All others are searched by MinHash, which finds nearly all where words were
+    changed, added or dropped, but can miss lines with small edits in a third or more of their
+    words. The first occurrence is that with the least doc_id, null ids last, and then the least
+    line number.
 
     Lines without words, such as blank ones, always stay. A null text stays null and has no lines.
     Rows that repeat both id and text give one row.
@@ -163,11 +165,16 @@ def _deduped(docs: DataFrame, max_distance: int, min_similarity: float) -> DataF
 def _removals(docs: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
     """List per document the numbers of the lines that go.
 
-    Most lines are like no other. Their fingerprints show that, so only the rest is grouped.
+    Most lines are like no other. Their buckets show that, so only the rest is grouped.
     """
     fingerprinted = stored(fingerprint_lines(docs))
     filed = stored_compactly(_file_fingerprints(fingerprinted, max_distance))
-    occurrences = stored_compactly(fingerprinted.join(filed, "fingerprint", "left_semi"))
+    alike = line_candidates.file_lines(stored(_distinct_forms(docs)), min_similarity)
+    alike = stored_compactly(alike)
+    matched = fingerprinted.join(alike, "line_hash", "left_semi").select("fingerprint")
+    matched = matched.unionByName(filed.select("fingerprint")).distinct()
+    occurrences = fingerprinted.join(stored_compactly(matched), "fingerprint", "left_semi")
+    occurrences = stored_compactly(occurrences)
     lines = occurrences.groupBy(*_LINE).agg(
         F.min(F.struct(*_OCCURRENCE)).alias("first"), F.count("*").alias("copies")
     )
@@ -175,13 +182,22 @@ def _removals(docs: DataFrame, max_distance: int, min_similarity: float) -> Data
     repeats = occurrences.join(lines.where("copies > 1"), _LINE)
     repeats = repeats.where(F.struct(*_OCCURRENCE) != F.col("first")).select(*_OCCURRENCE)
 
-    variants = _similar_lines(docs, lines, filed.dropna(), max_distance, min_similarity)
+    variants = _similar_lines(docs, lines, filed.dropna(), alike, max_distance, min_similarity)
     winners = variants.groupBy("root").agg(F.min("first").alias("first"))
     losers = variants.join(winners, "first", "left_anti").select("first.*")
     numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
     return repeats.unionByName(losers).groupBy(*DOCUMENT).agg(numbers)
 
 
+def _distinct_forms(docs: DataFrame) -> DataFrame:
+    """Give each normal form once, as ``content``, with the ``line_hash`` of its occurrences."""
+    lines = docs.select(F.explode(F.split(F.col("text").cast("string"), "\n")).alias("line"))
+    worded = lines.where(F.col("line").rlike(r"[\p{LD}\p{M}]"))
+    words = worded.select(_padded_words(F.col("line")).alias("words"))
+    content = F.trim(F.concat_ws(" ", "words"))
+    return words.select(F.xxhash64("words").alias("line_hash"), content.alias("content")).distinct()
+
+
 def _file_fingerprints(fingerprinted: DataFrame, max_distance: int) -> DataFrame:
     """Give each fingerprint the buckets where it has a close one, and a null one if it recurs."""
     fingerprint = F.col("fingerprint")
@@ -203,43 +219,49 @@ def _similar_lines(
     docs: DataFrame,
     lines: DataFrame,
     neighboured: DataFrame,
+    alike: DataFrame,
     max_distance: int,
     min_similarity: float,
 ) -> DataFrame:
     """Give ``first`` and the group's ``root`` for each distinct line that is close to another."""
-    close = functools.partial(_are_close, max_distance=max_distance)
-    fingerprint, leader = F.col("fingerprint"), F.col("leader")
+    fingerprint = F.col("fingerprint")
     distinct = lines.groupBy("fingerprint").count()
     shared = distinct.where("count > 1").select("fingerprint", fingerprint.alias("bucket"))
-    members = stored_compactly(neighboured.unionByName(shared).join(lines, "fingerprint"))
-
-    suspects = members.select("node", "fingerprint", "first").distinct()
-    contents = stored_compactly(_fetch_normal_forms(docs, suspects))
-    leaders = suspects.groupBy("fingerprint").agg(F.min("node").alias("leader"))
-    led = members.join(stored_compactly(leaders), "fingerprint")
-    slices = F.ceil(F.count("*") / grouping.SLICE_MEMBERS).alias("slices")
-    own_slice = F.pmod(F.xxhash64(fingerprint), "slices")
-    in_order = Window.partitionBy("bucket", own_slice).orderBy("fingerprint")
-    next_door = F.when(
-        close(fingerprint, F.lag(fingerprint).over(in_order)), F.lag(leader).over(in_order)
-    )
-    seeds = (
-        led.where("node = leader")
-        .join(stored_compactly(members.groupBy("bucket").agg(slices)), "bucket")
-        .select("node", next_door.alias("partner"))
-        .unionByName(led.select("node", leader.alias("partner")))
-        .where("node != partner")
-        .select(*grouping.pair("node", "partner"))
-        .distinct()
+    members = stored_compactly(
+        neighboured.unionByName(shared)
+        .join(lines, "fingerprint")
+        .unionByName(alike.join(lines.drop("fingerprint"), "line_hash"), allowMissingColumns=True)
+        .select("bucket", "node", F.struct("fingerprint", "digest").alias("sketch"))
     )
+    suspects = lines.join(members, "node", "left_semi").select("node", "first")
+    contents = stored_compactly(_fetch_normal_forms(docs, suspects))
+
+    def may_link(one: Column, other: Column) -> Column:
+        """The members of a bucket all have fingerprints, or all have digests, or have neither."""
+        return F.coalesce(
+            _are_close(one["fingerprint"], other["fingerprint"], max_distance),
+            line_candidates.may_resemble(one["digest"], other["digest"], min_similarity),
+            F.lit(True),
+        )
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        words = F.array(F.split("high_content", " "), F.split("low_content", " "))
-        similar = let(words, lambda both: edit_similar(both[0], both[1], min_similarity))
+        high, low = F.col("high_content"), F.col("low_content")
+        longer = F.greatest(F.length(high), F.length(low))
+        distance = F.call_function("levenshtein", high, low, allowed_edits(longer, min_similarity))
+        words = F.array(F.split(high, " "), F.split(low, " "))
+        similar = F.when(longer <= SHORT_CHARS, distance >= 0).otherwise(
+            let(words, lambda both: edit_similar(both[0], both[1], min_similarity))
+        )
         return grouping.with_contents(pairs, contents).where(similar)
 
-    sketches = members.select("bucket", "node", fingerprint.alias("sketch"))
-    groups = grouping.linked_groups(sketches, seeds, close, confirm)
+    leaders = members.groupBy("bucket").agg(F.min(F.struct("node", "sketch")).alias("leader"))
+    seeds = (
+        members.join(stored_compactly(leaders), "bucket")
+        .where(F.expr("node != leader.node") & may_link(F.col("sketch"), F.col("leader.sketch")))
+        .select(*grouping.pair("node", "leader.node"))
+        .distinct()
+    )
+    groups = grouping.linked_groups(members, seeds, may_link, confirm)
     grouped = suspects.join(groups, "node", "left")
     return grouped.select("first", F.coalesce("root", "node").alias("root"))
 
@@ -295,7 +317,7 @@ def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
         return F.call_function("levenshtein", texts[0], texts[1], edits) >= 0
 
     longer = F.greatest(F.length(spelled(one)), F.length(spelled(other))) - 1
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = allowed_edits(longer, min_similarity)
     ends = F.array(equal_at_start(one, other), equal_at_start(F.reverse(one), F.reverse(other)))
     by_words = F.aggregate(
         F.zip_with(one, other, rewritten), F.lit(0), lambda total, it: total + it

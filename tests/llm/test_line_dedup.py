@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import pytest
 import regex
@@ -23,6 +24,25 @@ def edit_distance(one, other):
     return row[-1]
 
 
+def are_similar(one, other):
+    """An edit spoils at most two pairs of neighbouring characters, which rules out most lines."""
+    longer, shorter = sorted((one, other), key=len, reverse=True)
+    spoiled = Counter(itertools.pairwise(longer)) - Counter(itertools.pairwise(shorter))
+    allowed = len(longer) // 5
+    return spoiled.total() <= 2 * allowed and edit_distance(one, other) <= allowed
+
+
+def removable(lines):
+    pairs = itertools.combinations(range(len(lines)), 2)
+    links = [(a, b) for a, b in pairs if are_similar(lines[a], lines[b])]
+    return {at for at, first in enumerate(connected(len(lines), links)) if first != at}
+
+
+def removed(spark, lines):
+    found = line_dedup.dedupe_lines(documents(spark, [(1, "\n".join(lines))]))
+    return set(found.first().removed_lines)
+
+
 def test_fingerprints_are_the_weighted_majority_of_word_hashes(spark):
     lines = [prose(seed, n_words) for seed, n_words in enumerate([1, 2, 7, 40, 30_000])]
 
@@ -72,19 +92,49 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
     ]
     links = [
         (a, b)
-        for a, b in close
-        if 5 * edit_distance(forms[a], forms[b]) <= max(len(forms[a]), len(forms[b]))
+        for a, b in itertools.combinations(range(len(lines)), 2)
+        if are_similar(forms[a], forms[b])
     ]
     expected = [at for at, first in enumerate(connected(len(lines), links)) if first != at]
 
     found = line_dedup.dedupe_lines(docs).collect()
 
-    assert len(close) > len(links) and len(expected) > 4
+    assert set(close) - set(links) and set(links) - set(close) and len(expected) > 4
     assert sorted(
         4 * row.doc_id + number for row in found for number in row.removed_lines
     ) == expected
 
 
+def test_lines_edited_up_to_the_threshold_are_found_at_every_length(spark):
+    chance = random.Random(8)
+    lines = []
+    for seed in range(120):
+        line = edited = prose(seed, [3, 5, 9, 12, 14, 30][seed % 6])
+        while are_similar(line, edited):
+            variant, words = edited, edited.split()
+            at = chance.randrange(len(words))
+            dropped, added = chance.choice([(1, 1), (1, 0), (0, 1)])
+            words[at : at + dropped] = prose(chance.getrandbits(32), added).split()
+            edited = " ".join(words)
+        lines += [line, variant if variant != line else f"{line[:5]}0{line[6:]}"]
+    expected = removable(lines)
+
+    found = removed(spark, lines)
+
+    assert len(expected) == 120
+    assert found <= expected and len(found) >= 0.97 * len(expected)
+
+
+def test_tiny_lines_and_lines_without_spaces_are_linked_by_their_characters(spark):
+    chance = random.Random(9)
+    lines = ["".join(chance.choices("abé", k=chance.randint(3, 14))) for _ in range(200)]
+    unspaced = "".join(chr(0x4E00 + chance.randrange(2000)) for _ in range(300))
+    lines += [unspaced, f"{unspaced[:100]}かな{unspaced[110:]}"]
+    lines += ["opqrstuvwxyz01", "opqrstuvwxyz012", prose(1, 30)[:78], prose(1, 30)[:84]]
+
+    assert removed(spark, lines) == removable(list(map(normal_form, lines)))
+
+
 def test_edit_similarity_is_exact_despite_its_shortcuts(spark):
     chance = random.Random(6)
 
