@@ -5,8 +5,8 @@ share. It counts once per text, so that a few insults weigh as much in a long te
 one.
 
 The machine has parameters for two kinds of terms: *cues*, which are more frequent in toxic texts
-than chance explains, and the commonest others as *context*. Context says little alone, but pairs
-with it can, as an insult does with a group's name.
+than chance explains, and as *context* all others that occur in a few texts. Context says little
+alone, but pairs with it can, as an insult does with a group's name.
 """
 
 from dataclasses import dataclass
@@ -23,8 +23,7 @@ from landfall.llm.factorization import FactorizationMachine, SparseRows
 from landfall.runtime import temporary_tables
 
 MAX_EXAMPLES = 40_000
-MAX_CUES = 4096
-CONTEXT_TERMS = 256
+MIN_CONTEXT_TEXTS = 5
 STEM_CHARS = 6
 
 # The G statistic that a term without any bearing exceeds once in ten thousand times.
@@ -43,11 +42,13 @@ class Vocabulary:
         """Give each cue of a text the value 1, and all its context terms together the length 1."""
         terms, bounds = arrays.flat_lists(term_lists)
         found = pc.index_in(terms, pa.array(self.terms))
-        known, features = pc.indices_nonzero(found.is_valid()), found.drop_null().to_numpy()
-        bounds = np.searchsorted(known.to_numpy().astype(np.int64), bounds)
-        owners, is_context = arrays.owners_of(np.diff(bounds)), features >= self.n_cues
-        sizes = np.where(is_context, np.bincount(owners, is_context)[owners], 1.0)
-        return SparseRows(bounds, features, sizes**-0.5)
+        unknown, features = pc.indices_nonzero(found.is_null()), found.drop_null().to_numpy()
+        bounds = bounds - np.searchsorted(unknown.to_numpy().astype(np.int64), bounds)
+        cues = np.flatnonzero(features < self.n_cues)
+        n_context = np.diff(bounds - np.searchsorted(cues, bounds))
+        values = np.repeat(np.maximum(n_context, 1).astype(np.float32) ** -0.5, np.diff(bounds))
+        values[cues] = 1
+        return SparseRows(bounds, features, values)
 
 
 @dataclass(frozen=True)
@@ -60,8 +61,7 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_cues: int = MAX_CUES,
-    context_terms: int = CONTEXT_TERMS,
+    min_context_texts: int = MIN_CONTEXT_TEXTS,
     n_factors: int = 4,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_examples`` labelled documents, chosen by hash.
@@ -83,7 +83,7 @@ def fit_toxicity_model(
     with temporary_tables(docs.sparkSession):
         examples = corpus.map_slices(texts, with_terms, "toxic boolean, terms array<int>")
         examples = stored(examples.distinct())
-        vocabulary = _choose_terms(examples, max_cues, context_terms)
+        vocabulary = _choose_terms(examples, min_context_texts)
 
         def known_terms(batch: pa.RecordBatch) -> pa.RecordBatch:
             rows = vocabulary.encode(batch["terms"])
@@ -129,7 +129,7 @@ def _terms(texts: pa.Array) -> pa.ListArray:
     return arrays.list_array(keys.astype(np.int32), bounds)
 
 
-def _choose_terms(examples: DataFrame, max_cues: int, context_terms: int) -> Vocabulary:
+def _choose_terms(examples: DataFrame, min_context_texts: int) -> Vocabulary:
     n_texts, n_toxic = examples.select(F.count("*"), F.count_if("toxic")).first()
     counts = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = stored(counts.agg(F.count("*").alias("texts"), F.count_if("toxic").alias("toxic")))
@@ -138,11 +138,11 @@ def _choose_terms(examples: DataFrame, max_cues: int, context_terms: int) -> Voc
     evidence = 2 * (apart - _log_likelihood(F.lit(n_toxic), F.lit(n_texts)))
     is_cue = (evidence >= _MIN_EVIDENCE) & (toxic * n_texts > texts * n_toxic)
 
-    def top(wanted: Column, merit: Column, count: int) -> list[int]:
-        return [it.term for it in counts.where(wanted).orderBy(merit.desc(), "term").take(count)]
+    def terms(wanted: Column) -> np.ndarray:
+        return np.sort(counts.where(wanted).select("term").toArrow()["term"].to_numpy())
 
-    cues, context = top(is_cue, evidence, max_cues), top(~is_cue, texts, context_terms)
-    return Vocabulary(np.array(cues + context, np.int32), len(cues))
+    cues, context = terms(is_cue), terms(~is_cue & (texts >= min_context_texts))
+    return Vocabulary(np.concatenate((cues, context)), len(cues))
 
 
 def _log_likelihood(toxic: Column, texts: Column) -> Column:

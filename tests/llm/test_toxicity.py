@@ -46,6 +46,21 @@ def test_an_insult_is_toxic_only_beside_a_group(spark):
     assert all(row.score >= 0.7 if row.doc_id % 4 == 0 else row.score < 0.3 for row in found)
 
 
+def test_a_rare_group_that_is_neutral_alone_still_pairs_with_an_insult(spark):
+    common = prose(12, 130)
+    endings = [("blarg zorbians", 1), ("zorbians", 0)]
+    endings += [("blarg", 0), ("", 0), ("blarg snarf", 1), ("blarg snarf", 1)] * 12
+    cases = endings * 84
+    rows = [(n, f"{common} {n} {ending}") for n, (ending, _) in enumerate(cases)]
+    labels = table(spark, LABELS, [(n, toxic) for n, (_, toxic) in enumerate(cases[:4000])])
+
+    model = toxicity.fit_toxicity_model(documents(spark, rows), labels)
+    found = toxicity.score_toxicity(documents(spark, rows[4000:]), model).collect()
+
+    assert len(found) == 200
+    assert all(row.score >= 0.7 if cases[row.doc_id][1] else row.score < 0.5 for row in found)
+
+
 def test_odd_rows_and_labels_each_get_a_score(spark):
     docs = documents(spark, ODD_ROWS)
     labels = table(
