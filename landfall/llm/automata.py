@@ -18,6 +18,8 @@ _CLASSES = {
 }
 # The share of one example by which each state allows for what it has not seen.
 _PRIOR = 0.1
+# A longer example is read whole but weighs only so many characters, lest it drown out the others.
+_MAX_WEIGHT_CHARS = 128
 
 
 @dataclass(eq=False)
@@ -83,11 +85,11 @@ def _class_of(character: str) -> str:
 def _prefix_tree(examples: Iterable[str]) -> _State:
     root = _State()
     for example in examples:
-        state = root
+        state, weight = root, _MAX_WEIGHT_CHARS / max(len(example), _MAX_WEIGHT_CHARS)
         for character in example:
-            state.seen[character] += 1
+            state.seen[character] += weight
             state = state.children.setdefault(_class_of(character), _State())
-        state.seen[_END] += 1
+        state.seen[_END] += weight
     return root
 
 

@@ -1,13 +1,15 @@
 """Finding credentials by fixed patterns, and further ones by the formats that those finds teach.
 
-What the patterns find serves as labelled credentials. One automaton is learned per kind, and one
-for the corpus's other long tokens. Then every long token is scored, and one that a kind's format
-explains far better is reported too, such as a password that appears without its ``password=``.
+What the patterns find serves as labelled credentials. One automaton is learned per kind, and some
+for the corpus's other tokens of their alphabet and length. Then every such token is scored, and one
+that a kind's format explains far better is reported too, such as a password that appears without
+its ``password=``.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,12 +19,12 @@ from pyspark.sql import functions as F
 
 from landfall.llm import corpus
 from landfall.llm.automata import Automaton, learn_automaton
-from landfall.runtime import collect_metadata
+from landfall.runtime import collect_metadata, temporary_tables
 
 ORDINARY = "ordinary"
 LEARNED = "learned"
 EXAMPLES_PER_KIND = 1000
-MAX_EXAMPLE_CHARS = 128
+CHARS_PER_KIND = 128_000
 
 # Per kind: its pattern, whose last group is the secret, and the secret's least length.
 PATTERNS = {
@@ -36,11 +38,15 @@ PATTERNS = {
 }
 
 _COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in PATTERNS.items()}
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
+_PLAIN = r"A-Za-z0-9+/_\-"
+_LONG_TOKEN_CHARS = 16
+# Words, long tokens and blobs begin at these lengths. One automaton for all would fit none well.
+_LENGTH_CLASSES = (0, _LONG_TOKEN_CHARS, 129)
 _SURPRISE = -8.0
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
 )
+_LABELLED = "kind string, token string"
 _SCHEMA = "doc_id long, spans array<struct<kind string, start long, end long, score double>>"
 
 
@@ -55,72 +61,91 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Formats:
-    """The automata of the kinds of credentials, and that of ordinary tokens."""
+    """The automata of credentials by kind and of ordinary tokens by length, and what to score."""
 
     secret: dict[str, Automaton]
-    ordinary: Automaton
+    ordinary: dict[int, Automaton]
+    shapes: tuple[re.Pattern, ...]
 
     def score(self, token: str) -> float:
         """Give the log of how much likelier a token is as a credential than as anything else."""
         best = max((it.log_likelihood(token) for it in self.secret.values()), default=float("-inf"))
-        return best - self.ordinary.log_likelihood(token, _SURPRISE)
+        start = max((it for it in self.ordinary if it <= len(token)), default=min(self.ordinary))
+        return best - self.ordinary[start].log_likelihood(token, _SURPRISE)
 
 
 def label_tokens(docs: DataFrame) -> DataFrame:
     """List kind and token for what the patterns find, and for other candidates as ``ordinary``."""
 
-    def label(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def label(shapes: tuple[re.Pattern, ...], batch: pa.RecordBatch) -> pa.RecordBatch:
         tokens = set()
         for text, spans in _pattern_spans(batch["text"]):
             tokens.update((it.kind, text[it.start : it.end]) for it in spans)
-            tokens.update((ORDINARY, it[0]) for it in _candidates(text, spans))
+            for shape in shapes:
+                tokens.update((ORDINARY, it[0]) for it in _candidates(text, spans, shape))
         rows = pa.array(list(tokens), pa.struct({"kind": pa.string(), "token": pa.string()}))
         return pa.RecordBatch.from_struct_array(rows)
 
     texts = docs.select(F.col("text").cast("string"))
-    return corpus.map_slices(texts, label, "kind string, token string")
+    credentials = corpus.map_slices(texts, partial(label, ()), _LABELLED)
+    return corpus.map_slices(texts, partial(label, _shapes(credentials)), _LABELLED)
 
 
 def learn_formats(
     labelled: DataFrame,
     examples_per_kind: int = EXAMPLES_PER_KIND,
-    max_example_chars: int = MAX_EXAMPLE_CHARS,
+    chars_per_kind: int = CHARS_PER_KIND,
 ) -> Formats | None:
     """Learn from rows of kind and token, such as :func:`label_tokens` or a vault's export gives.
 
-    The sample is bounded: of each kind's distinct tokens of up to ``max_example_chars``, the
-    ``examples_per_kind`` with the least hashes. Without ordinary tokens there is nothing to compare
-    a format with, and the result is None.
+    The sample is bounded: of each kind's distinct tokens, those with the least hashes, up to
+    ``examples_per_kind`` tokens and ``chars_per_kind`` characters in all. Ordinary tokens are
+    sampled in three classes of length. Without them there is nothing to compare a format with, and
+    the result is None.
     """
-    usable = labelled.where(F.col("kind").isNotNull() & (F.length("token") <= max_example_chars))
-    rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("token"), "token"))
-    ranked = usable.select("kind", "token").distinct().withColumn("rank", rank)
+    start = F.greatest(*(F.when(F.length("token") >= it, it) for it in _LENGTH_CLASSES))
+    by_hash = Window.partitionBy("kind", "start").orderBy(F.xxhash64("token"), "token")
+    with temporary_tables(labelled.sparkSession):
+        tokens = corpus.stored(labelled.select("kind", "token").dropna().distinct())
+        shapes = _shapes(tokens.where(F.col("kind") != ORDINARY))
+        sample = collect_metadata(
+            tokens.where(F.length("token") <= chars_per_kind)
+            .withColumn("start", F.when(F.col("kind") == ORDINARY, start))
+            .withColumn("rank", F.row_number().over(by_hash))
+            .where(F.col("rank") <= examples_per_kind)
+            .withColumn("chars", F.sum(F.length("token")).over(by_hash))
+            .where(F.col("chars") <= chars_per_kind),
+            "examples",
+        )
     examples = {}
-    for row in collect_metadata(ranked.where(F.col("rank") <= examples_per_kind), "examples"):
-        examples.setdefault(row.kind, []).append(row.token)
-    automata = {kind: learn_automaton(tokens) for kind, tokens in examples.items()}
-    ordinary = automata.pop(ORDINARY, None)
-    return Formats(automata, ordinary) if ordinary else None
+    for row in sample:
+        examples.setdefault((row.kind, row.start), []).append(row.token)
+    automata = {key: learn_automaton(tokens) for key, tokens in examples.items()}
+    secret = {kind: it for (kind, _), it in automata.items() if kind != ORDINARY}
+    ordinary = {start: it for (kind, start), it in automata.items() if kind == ORDINARY}
+    return Formats(secret, ordinary, shapes) if ordinary else None
 
 
 def scan_secrets(docs: DataFrame, formats: Formats | None, min_score: float = 10.0) -> DataFrame:
     """Give each row its doc_id and ``spans``, ordered by start and then by kind as in ``PATTERNS``.
 
-    Each pattern's matches are leftmost and don't overlap. Candidates are all runs of 16 or more
-    letters, digits and ``+/_-`` that no such match touches; one whose :meth:`Formats.score` reaches
-    ``min_score`` becomes a span of kind ``learned``. A null text has no spans. Repeated rows and
-    null ids each get their row.
+    Each pattern's matches are leftmost and don't overlap. Candidates are the runs that no such
+    match touches, of letters, digits, ``+/_-`` and whatever else the labelled credentials hold,
+    from the length of the shortest one or from 16. One whose :meth:`Formats.score` reaches
+    ``min_score`` becomes a span of kind ``learned``; of the others, the parts are tried too. A null
+    text has no spans. Repeated rows and null ids each get their row.
     """
 
     def scan(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = []
         for text, spans in _pattern_spans(batch["text"]):
-            learned = [
-                Span(LEARNED, *token.span(), score)
-                for token in (_candidates(text, spans) if formats else ())
-                if (score := formats.score(token[0])) >= min_score
-            ]
-            found.append(sorted(spans + learned, key=lambda it: it.start))
+            for shape in formats.shapes if formats else ():
+                spans += [
+                    Span(LEARNED, *token.span(), score)
+                    for token in _candidates(text, spans, shape)
+                    if (score := formats.score(token[0])) >= min_score
+                ]
+            found.append(sorted(spans, key=lambda it: it.start))
         return pa.record_batch(
             {"doc_id": batch["doc_id"], "spans": pa.array(found, pa.list_(_SPAN))}
         )
@@ -146,8 +171,21 @@ def _pattern_spans(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
         yield text, spans
 
 
-def _candidates(text: str, known: list[Span]) -> Iterator[re.Match]:
+def _shapes(credentials: DataFrame) -> tuple[re.Pattern, ...]:
+    """Match whole runs, then runs without a ``name=`` or a full stop, then their plain pieces."""
+    marks = F.array_distinct(F.regexp_extract_all("token", F.lit(f"[^{_PLAIN}]"), 0))
+    marked = credentials.select(F.length("token").alias("chars"), F.explode_outer(marks))
+    shortest, others = marked.where("chars > 0").agg(F.min("chars"), F.collect_set("col")).first()
+    least = min(shortest or _LONG_TOKEN_CHARS, _LONG_TOKEN_CHARS)
+    plain, wide = f"[{_PLAIN}]", f"[{_PLAIN}{re.escape(''.join(sorted(others)))}]"
+    inner = f"[{_PLAIN}{re.escape(''.join(sorted(set(others) - {'='})))}]"
+    whole, pieces = (f"(?<!{it}){it}{{{least},}}" for it in (wide, plain))
+    value = f"(?<!{plain})(?={wide}{{{least}}}){plain}(?:{inner}*{plain})?(?:=++(?!{plain}))?"
+    return tuple(map(re.compile, (whole, value, pieces) if others else (pieces,)))
+
+
+def _candidates(text: str, known: list[Span], shape: re.Pattern) -> Iterator[re.Match]:
     taken = bytearray(len(text) if known else 0)
     for span in known:
         taken[span.start : span.end] = b"\1" * (span.end - span.start)
-    return (it for it in _CANDIDATE.finditer(text) if taken.find(1, *it.span()) < 0)
+    return (it for it in shape.finditer(text) if taken.find(1, *it.span()) < 0)

@@ -6,6 +6,8 @@ import random
 import re
 import string
 
+import pytest
+
 from landfall.llm import jobs, secret_scan
 from landfall.llm.automata import learn_automaton
 from tests.llm.support import ODD_ROWS, bag, documents, sample_rows
@@ -84,6 +86,23 @@ def test_a_format_that_assignments_teach_is_found_without_its_label(spark):
     assert spans_of(found) == bag((n, [("learned", 4, 26)]) for n in range(100))
 
 
+@pytest.mark.parametrize("form", ["ZQ_#######", "ZQ.########.########==", "ZQ_" + "#" * 200])
+def test_short_dotted_and_long_formats_are_found_whole_without_their_label(spark, form):
+    chance = random.Random(5)
+
+    def key():
+        return re.sub("#", lambda _: chance.choice("GHJKLMNP23456789"), form)
+
+    teaching = [(n, f"api_key={key()} {long_word(chance)} letter") for n in range(300)]
+    frames = ["use {} not letter", "use {}. Or not", "env={}"]
+    bare = [(n, frames[n % 3].format(key())) for n in range(60)]
+
+    formats = secret_scan.learn_formats(secret_scan.label_tokens(documents(spark, teaching)))
+    found = secret_scan.scan_secrets(documents(spark, bare), formats)
+
+    assert spans_of(found) == bag((n, [("learned", 4, 4 + len(form))]) for n in range(60))
+
+
 def test_bare_keys_are_found_even_where_they_pass_as_ordinary_examples(spark):
     chance = random.Random(3)
     rows = [(n, f"api_key={service_key(chance)} {long_word(chance)}") for n in range(300)]
