@@ -51,6 +51,17 @@ def test_each_stage_removes_its_own_cases_and_leaves_the_rest(spark, tmp_path):
     )
 
 
+def test_a_copy_with_a_changed_word_in_several_lines_leaves_no_remnant(spark, tmp_path):
+    lines = [prose(seed, 20) for seed in range(10, 18)]
+    copy = [with_word(line, at, "changed") if at % 2 else line for at, line in enumerate(lines)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(copy)), (3, prose(3, 100))]
+
+    _, (after_quality, _, after_near_dedup, _) = run_on(spark, tmp_path, rows)
+
+    assert bag(after_quality.select("doc_id", "text")) == bag(rows)
+    assert bag(after_near_dedup.select("doc_id", "text")) == bag([rows[0], rows[2]])
+
+
 def test_an_empty_table_passes_through_every_stage(spark, tmp_path):
     result, stages = run_on(spark, tmp_path, [])
 
