@@ -63,7 +63,10 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's credentials, found by patterns and by the formats that these teach."""
+    """List each document's credentials, found by patterns and by the formats that these teach.
+
+    Positions are those of whole matches, so an assignment is listed from its keyword on.
+    """
     docs = read_documents(spark, data_dir)
     found = secret_scan.scan_secrets(
         docs, secret_scan.learn_formats(secret_scan.label_tokens(docs))
@@ -72,8 +75,15 @@ def scan_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
+    def whole_match(span: Column) -> Column:
+        rank = F.array_position(F.lit([*secret_scan.PATTERNS, secret_scan.LEARNED]), span.kind)
+        return F.struct(span.match_start.alias("start"), rank.alias("rank"), span.alias("span"))
+
     def spelled(spans: Column) -> Column:
-        parts = F.transform(spans, lambda it: F.concat_ws(":", it.kind, it.start, it.end))
+        matches = F.sort_array(F.transform(spans, whole_match))
+        parts = F.transform(
+            matches, lambda it: F.concat_ws(":", it.span.kind, it.start, it.span.end)
+        )
         return F.array_join(parts, ",")
 
     return found.select(

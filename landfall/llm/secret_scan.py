@@ -44,19 +44,32 @@ _LONG_TOKEN_CHARS = 16
 _LENGTH_CLASSES = (0, _LONG_TOKEN_CHARS, 129)
 _SURPRISE = -8.0
 _SPAN = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "score": pa.float64(),
+        "match_start": pa.int64(),
+    }
 )
 _LABELLED = "kind string, token string"
-_SCHEMA = "doc_id long, spans array<struct<kind string, start long, end long, score double>>"
+_SCHEMA = (
+    "doc_id long, "
+    "spans array<struct<kind string, start long, end long, score double, match_start long>>"
+)
 
 
 class Span(NamedTuple):
-    """Code points from ``start`` up to ``end``. Only learned spans have a ``score``."""
+    """A secret's code points, from ``start`` up to ``end``. Only learned spans have a ``score``.
+
+    The whole match begins at ``match_start``, which for an assignment is at its keyword.
+    """
 
     kind: str
     start: int
     end: int
-    score: float | None = None
+    score: float | None
+    match_start: int
 
 
 @dataclass(frozen=True)
@@ -141,7 +154,7 @@ def scan_secrets(docs: DataFrame, formats: Formats | None, min_score: float = 10
         for text, spans in _pattern_spans(batch["text"]):
             for shape in formats.shapes if formats else ():
                 spans += [
-                    Span(LEARNED, *token.span(), score)
+                    Span(LEARNED, *token.span(), score, token.start())
                     for token in _candidates(text, spans, shape)
                     if (score := formats.score(token[0])) >= min_score
                 ]
@@ -162,7 +175,7 @@ def _pattern_spans(texts: pa.Array) -> Iterator[tuple[str, list[Span]]]:
     }
     for row, text in enumerate(texts.to_pylist()):
         spans = [
-            Span(kind, *match.span(match.lastindex))
+            Span(kind, *match.span(match.lastindex), None, match.start())
             for kind, (_, min_length) in PATTERNS.items()
             if present[kind][row]
             for match in _COMPILED[kind].finditer(text)

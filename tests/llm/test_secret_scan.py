@@ -20,7 +20,7 @@ def by_patterns(text):
         ("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)
     ]
     spans = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(), rank, kind, match.end())
         for rank, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -51,6 +51,25 @@ def test_the_sample_corpus_matches_the_patterns(spark, data_dirs):
     assert bag(jobs.scan_for_secrets(spark, data_dirs["sf0.01"])) == bag(expected)
 
 
+def test_the_report_lists_whole_matches_in_the_order_of_their_starts(spark, tmp_path):
+    cases = [
+        ("😀é API_KEY' :  'abcdef", (1, 0, 0), "assign:3:22"),
+        ("token=" + "0" * 24, (1, 0, 1), "assign:0:30,hex:6:30"),
+        ("AKIA" + "Z" * 11 + "TOKEN=abcdef", (1, 1, 0), "access:0:20,assign:15:27"),
+        ("password=abcde", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, [(n, text) for n, (text, _, _) in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    found = jobs.scan_for_secrets(spark, str(tmp_path))
+
+    assert bag(found.drop("spans")) == bag(
+        (n, *counts, hashlib.sha256(spelled.encode()).hexdigest())
+        for n, (_, counts, spelled) in enumerate(cases)
+    )
+
+
 def test_patterns_count_code_points_and_drop_short_matches_after_taking_them(spark):
     rows = [
         (1, "😀é API_KEY' :  'abcdef and token=abcde"),
