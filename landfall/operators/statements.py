@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions.columns import bind, hash_first
-from landfall.functions.json_text import distinct_entries
+from landfall.functions.json_text import TEXT_FIELDS, distinct_entries
 from landfall.functions.routing import DELETE, TRUNCATE, UPDATE
 from landfall.functions.times import from_millis
 from landfall.operators.envelopes import ADDRESS, COMMIT_ORDER, ROW_KEY, TABLE, decode, with_digest
@@ -267,40 +267,33 @@ def edit_rows(rows: DataFrame, edits: DataFrame) -> DataFrame:
 def overlay_changes(changes: DataFrame) -> DataFrame:
     """Give each live row its ``fields`` and ``committed_at``. An update keeps what it leaves out.
 
-    Each field takes its last value since the row's last insert or delete. Two marks ride along with
-    the fields, to carry the row's last change and that last fresh start through the aggregation.
+    Each field takes its last value since the row's last insert or delete. A change hides all
+    earlier ones of its type with the same field names, so these are dropped before the shuffle.
+    However often a row changes, only one change per type and list of names is gathered for it.
     """
-    order, change_type = F.struct(*COMMIT_ORDER).alias("order"), F.col("change_type")
+    is_delete = F.col("change_type") == DELETE
+    no_fields = F.create_map().cast(TEXT_FIELDS)
 
-    def cell(kind: str, name: Column, value: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), name.alias("name"), value.alias("value"))
+    def overlay(earlier: Column, change: Column) -> Column:
+        own = F.map_from_arrays(change["names"], change["values"])
+        kept = F.map_filter(earlier, lambda name, _: ~F.array_contains(change["names"], name))
+        return F.when(change["change_type"] == UPDATE, F.map_concat(kept, own)).otherwise(own)
 
-    def last(kind: str) -> Column:
-        return F.get(F.filter("cells", lambda it: it["kind"] == kind), 0)["last"]
-
-    def is_current(it: Column) -> Column:
-        is_stale = it["last"]["order"] < F.col("start")
-        return (it["kind"] == "field") & ~is_stale.eqNullSafe(True)
-
-    marks = F.array(
-        cell("change", F.lit(""), change_type),
-        F.when(change_type != UPDATE, cell("start", F.lit(""), change_type)),
-    )
-    values = F.transform(F.map_entries("fields"), lambda it: cell("field", it["key"], it["value"]))
-    cells = F.array_compact(F.when(change_type == DELETE, marks).otherwise(F.concat(marks, values)))
-    current = F.filter("cells", is_current)
+    version = F.struct(F.struct(*COMMIT_ORDER).alias("order"), "values")
+    change = F.struct("last.order", "change_type", "names", "last.values")
+    newest = F.try_element_at("changes", F.lit(-1))
     return (
-        changes.select(*ROW_KEY, order, F.inline(cells))
-        .groupBy(*hash_first(*ROW_KEY, "kind", "name"))
-        .agg(F.max(F.struct("order", "value")).alias("last"))
-        .groupBy(*ROW_KEY)
-        .agg(F.collect_list(F.struct("kind", "name", "last")).alias("cells"))
-        .withColumns({"change": last("change"), "start": last("start")["order"]})
-        .where(F.col("change.value") != DELETE)
+        changes.withColumn("fields", F.when(is_delete, no_fields).otherwise(F.col("fields")))
+        .withColumns({"names": F.map_keys("fields"), "values": F.map_values("fields")})
+        .groupBy(*hash_first(*ROW_KEY, "change_type", "names"))
+        .agg(F.max(version).alias("last"))
+        .groupBy(*hash_first(*ROW_KEY))
+        .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("names"), change))).alias("changes"))
+        .where(newest["change_type"] != DELETE)
         .select(
             *TABLE,
-            F.map_from_arrays(current["name"], current["last"]["value"]).alias("fields"),
-            from_millis(F.col("change.order.commit_ms")).alias("committed_at"),
+            F.aggregate("changes", no_fields, overlay).alias("fields"),
+            from_millis(newest["order"]["commit_ms"]).alias("committed_at"),
         )
     )
 

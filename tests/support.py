@@ -3,6 +3,7 @@
 import io
 import itertools
 import json
+import uuid
 from collections import Counter
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
@@ -206,6 +207,22 @@ def settings(spark, values: dict):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """Give a list that, after the block, holds the number of rows that each stage has shuffled."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+
 @contextmanager
 def large_input_paths(spark):
     """Take the paths of large inputs. Small ones would be broadcast or end up in one partition."""

@@ -1,16 +1,29 @@
 """Schema statements, replayed on declared columns and on the rows around them."""
 
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from landfall.operators.statements import find_statements, split_statements
+from landfall.operators.envelopes import with_fields
+from landfall.operators.mirror import row_events
+from landfall.operators.statements import find_statements, overlay_changes, split_statements
 from landfall.plans.equivalent_sql import sql_of
 from landfall.plans.live.jobs import stream_mirror_all_tables
 from landfall.plans.schemas.jobs import replay_schema_statements
+from landfall.runtime import materialize
 from landfall.sinks.tables import VersionedTable
 from landfall.sinks.warehouse import Warehouse
-from tests.support import envelope, messages, records, rows_of, run_sql, write_data_folder
+from tests.support import (
+    envelope,
+    messages,
+    records,
+    rows_of,
+    run_sql,
+    shuffled_rows,
+    write_data_folder,
+)
 
 # Statements, and their edits as (old_name, new_name, col_type, max_length, is_required, default).
 EDITS = {
@@ -123,6 +136,27 @@ def test_statements_apply_in_commit_order_however_they_arrive(spark, folder, tmp
     )
 
 
+def test_wide_changes_are_overlaid_without_shuffling_a_row_per_field(spark):
+    chance, feed, live = random.Random(1), [], {}
+    for second in range(200):
+        row_id = str(chance.choice([7, chance.randrange(30)]))
+        change_type = chance.choice(["INSERT", "DELETE", *["UPDATE"] * 4])
+        columns = chance.choice([range(40), range(25), range(15, 40), range(30, 10, -1)])
+        row = {"id": row_id} | {f"c{it}": chance.choice([None, str(second)]) for it in columns}
+        feed.append(envelope("t", change_type, row, second=second))
+        earlier = live.pop(row_id, {})
+        if change_type != "DELETE":
+            live[row_id] = (earlier if change_type == "UPDATE" else {}) | row
+    chance.shuffle(feed)
+    changes = materialize(with_fields(row_events(messages(spark, *feed))))
+
+    with shuffled_rows(spark) as shuffled:
+        found = overlay_changes(changes).select(F.col("fields")["id"], "fields").collect()
+
+    assert len(found) == len(live) and dict(found) == live
+    assert 0 < sum(shuffled) <= 2 * len(feed)
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "awkward", "empty"])
 def test_replayed_tables_hold_the_rows_of_a_plain_mirror(spark, data_dirs, folder, data):
     replay_schema_statements(spark, data_dirs[data], out_dir=folder.path).collect()
