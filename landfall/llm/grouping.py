@@ -4,15 +4,31 @@ Everything here is plain DataFrame code. Minima are taken by partial aggregation
 a node or bucket with a third of all rows shrinks before each shuffle or is split in the join.
 """
 
+import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.corpus import stored_compactly
+from landfall.llm.corpus import let, stored_compactly
 
 PAIR = ["high", "low"]
 SLICE_MEMBERS = 256
+# From this size of a component on, measuring the distances to its root spares more than it costs.
+_PIVOT_MEMBERS = 64
+
+
+@dataclass(frozen=True)
+class Metric:
+    """Two contents ``match`` if their ``distance`` is within the greater ``reach`` of the two.
+
+    The distance must obey the triangle inequality. It may be null where it would cost too much.
+    """
+
+    distance: Callable[[Column, Column], Column]
+    reach: Callable[[Column], Column]
+    match: Callable[[Column, Column], Column]
 
 
 def pair(one: Column | str, other: Column | str) -> list[Column]:
@@ -71,6 +87,37 @@ def linked_groups(
     return components(groups.toDF(*PAIR).unionByName(confirm(rest).select(*PAIR)))
 
 
+def matching_groups(
+    members: DataFrame,
+    contents: DataFrame,
+    seeds: DataFrame,
+    may_link: Callable[[Column, Column], Column],
+    metric: Metric,
+) -> DataFrame:
+    """Like :func:`linked_groups`, where a pair is confirmed if its ``contents`` match.
+
+    No list of the pairs across components is made. Crowded buckets get new seeds for as long as
+    that halves the crowd. Then each node searches the other components of its buckets, slice by
+    slice, up to its first match. It passes over a large component that lies far from it; only if it
+    lies near one and still matches nothing is it compared with all the members.
+    """
+
+    def confirm(pairs: DataFrame) -> DataFrame:
+        matches = metric.match(F.col("high_content"), F.col("low_content"))
+        return with_contents(pairs, contents).where(matches).select(*PAIR)
+
+    seeds = stored_compactly(seeds)
+    groups = components(confirm(seeds))
+    undecided, limit = _undecided(members, groups), math.inf
+    further = stored_compactly(_seed_crowds(undecided, may_link, salt=0))
+    while 0 < (count := further.count()) <= limit:
+        groups = components(groups.toDF(*PAIR).unionByName(confirm(further)))
+        undecided = _undecided(undecided.select("bucket", "member.node", "member.sketch"), groups)
+        further, limit = stored_compactly(_seed_crowds(undecided, may_link, salt=count)), count // 2
+    rest = stored_compactly(_links_across(undecided, contents, seeds, may_link, metric))
+    return groups if rest.isEmpty() else components(groups.toDF(*PAIR).unionByName(rest))
+
+
 def _undecided(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Keep the buckets with several components, and mark the members outside the largest."""
     labelled = members.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -107,6 +154,109 @@ def _pairs_across(undecided: DataFrame, may_link: Callable[[Column, Column], Col
     )
 
 
+def _seed_crowds(
+    undecided: DataFrame, may_link: Callable[[Column, Column], Column], salt: int
+) -> DataFrame:
+    """Where the outside members fill more than a slice, pair them with a random one of them."""
+    outside = undecided.where("outside")
+    leaders = (
+        outside.groupBy("bucket")
+        .agg(F.min_by("member", F.xxhash64("member.node", F.lit(salt))), F.count("*"))
+        .toDF("bucket", "leader", "size")
+        .where(F.col("size") > SLICE_MEMBERS)
+    )
+    return (
+        outside.join(leaders, "bucket")
+        .where("member.root != leader.root")
+        .where(may_link(F.col("member.sketch"), F.col("leader.sketch")))
+        .select(*pair("member.node", "leader.node"))
+        .distinct()
+    )
+
+
+def _with_gaps(undecided: DataFrame, contents: DataFrame, metric: Metric) -> DataFrame:
+    """Add each member's ``gap``, its distance to the root of its bucket's large component."""
+    pivots = undecided.where("NOT outside").groupBy("bucket", F.col("member.root").alias("low"))
+    pivots = pivots.count().where(F.col("count") >= _PIVOT_MEMBERS).drop("count")
+    pivoted = undecided.join(pivots, "bucket", "left").withColumn("high", F.col("member.node"))
+    gaps = with_contents(pivoted.select(*PAIR).dropna().distinct(), contents).select(
+        *PAIR, metric.distance(F.col("high_content"), F.col("low_content")).alias("gap")
+    )
+    return pivoted.join(stored_compactly(gaps), PAIR, "left")
+
+
+def _links_across(
+    undecided: DataFrame,
+    contents: DataFrame,
+    seeds: DataFrame,
+    may_link: Callable[[Column, Column], Column],
+    metric: Metric,
+) -> DataFrame:
+    """Pair the roots of components that have matching members in a bucket.
+
+    Two nodes are at least as far apart as their gaps differ, which rules out whole slices. Nodes
+    that share several buckets under the same sketches are compared in just one of them.
+    """
+    tried = seeds.groupBy(F.col("high").alias("node")).agg(F.collect_list("low").alias("tried"))
+    places = F.sort_array(F.collect_set(F.struct("bucket", "slices", "outside", "gap")))
+    nodes = (
+        _with_gaps(undecided, contents, metric)
+        .groupBy("member")
+        .agg(places.alias("places"))
+        .select("member.*", "places", F.col("places.bucket").alias("buckets"))
+        .join(tried, "node", "left")
+        .join(contents.select("node", "content"), "node")
+        .withColumn("reach", metric.reach(F.col("content")))
+    )
+    member = F.struct("node", "sketch", "content", "reach", "gap", "tried", "buckets")
+    filed = stored_compactly(nodes).select("*", F.inline("places")).withColumn("member", member)
+    guests = filed.where("outside").select(
+        "bucket",
+        F.col("root").alias("guest_root"),
+        F.col("member").alias("guest"),
+        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
+    )
+    hosts = (
+        filed.withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
+        .repartition("bucket", "slice")
+        .groupBy("bucket", "slice", "root", "outside")
+        .agg(
+            F.collect_list("member").alias("hosts"),
+            F.when(F.every(F.isnotnull("member.gap")), F.max("member.gap")).alias("gap"),
+            F.max("member.reach").alias("reach"),
+        )
+    )
+    guest = F.col("guest")
+
+    def may_reach(gap: Column, reach: Column) -> Column:
+        return F.coalesce(gap <= F.greatest(guest["reach"], reach), F.lit(True))
+
+    def is_match(host: Column) -> Column:
+        draw = F.xxhash64(guest["node"].bitwiseXOR(host["node"]))
+        shared = F.array_intersect(guest["buckets"], host["buckets"])
+        one, other = (
+            F.array_contains(high["tried"], low["node"]).eqNullSafe(True)
+            for high, low in ((guest, host), (host, guest))
+        )
+        is_due = (
+            may_reach(F.abs(guest["gap"] - host["gap"]), host["reach"])
+            & may_link(guest["sketch"], host["sketch"])
+            & (let(shared, lambda it: it[F.pmod(draw, F.size(it))]) == F.col("bucket"))
+            & ~(one | other)
+        )
+        return is_due & metric.match(guest["content"], host["content"])
+
+    is_across = F.expr("guest_root != root AND (NOT outside OR guest_root < root)")
+    is_near = may_reach(guest["gap"] - F.col("gap"), F.col("reach"))
+    # Similar contents make tiny files, by whose size Spark would broadcast far too much.
+    return (
+        guests.join(hosts.hint("merge"), ["bucket", "slice"])
+        .where(F.when(is_across & is_near, F.exists("hosts", is_match)))
+        .select(*pair("guest_root", "root"))
+        .distinct()
+    )
+
+
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
     return links.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
 

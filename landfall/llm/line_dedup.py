@@ -18,6 +18,7 @@ from landfall.llm.line_candidates import MAX_WORD_WEIGHT, SHORT_CHARS, allowed_e
 from landfall.runtime import broadcast_if_small
 
 _BITS = 64
+_MAX_MEASURED_CELLS = 2000**2
 _FOUR_LANES = 0x0001_0001_0001_0001
 _TWO_LANES = 0x0000_0001_0000_0001
 _STRETCH_WORDS = 0x7FFF // MAX_WORD_WEIGHT
@@ -244,16 +245,6 @@ def _similar_lines(
             F.lit(True),
         )
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        high, low = F.col("high_content"), F.col("low_content")
-        longer = F.greatest(F.length(high), F.length(low))
-        distance = F.call_function("levenshtein", high, low, allowed_edits(longer, min_similarity))
-        words = F.array(F.split(high, " "), F.split(low, " "))
-        similar = F.when(longer <= SHORT_CHARS, distance >= 0).otherwise(
-            let(words, lambda both: edit_similar(both[0], both[1], min_similarity))
-        )
-        return grouping.with_contents(pairs, contents).where(similar)
-
     leaders = members.groupBy("bucket").agg(F.min(F.struct("node", "sketch")).alias("leader"))
     seeds = (
         members.join(stored_compactly(leaders), "bucket")
@@ -261,11 +252,28 @@ def _similar_lines(
         .select(*grouping.pair("node", "leader.node"))
         .distinct()
     )
-    groups = grouping.linked_groups(members, seeds, may_link, confirm)
+    metric = _edit_metric(min_similarity)
+    groups = grouping.matching_groups(members, contents, seeds, may_link, metric)
     grouped = suspects.join(groups, "node", "left")
     return grouped.select("first", F.coalesce("root", "node").alias("root"))
 
 
+def _edit_metric(min_similarity: float) -> grouping.Metric:
+    def distance(one: Column, other: Column) -> Column:
+        cells = F.length(one).cast("long") * F.length(other)
+        return F.when(cells <= _MAX_MEASURED_CELLS, F.levenshtein(one, other))
+
+    def match(one: Column, other: Column) -> Column:
+        longer = F.greatest(F.length(one), F.length(other))
+        edits = F.call_function("levenshtein", one, other, allowed_edits(longer, min_similarity))
+        words = F.array(F.split(one, " "), F.split(other, " "))
+        return F.when(longer <= SHORT_CHARS, edits >= 0).otherwise(
+            let(words, lambda both: edit_similar(both[0], both[1], min_similarity))
+        )
+
+    return grouping.Metric(distance, lambda it: allowed_edits(F.length(it), min_similarity), match)
+
+
 def _as_long(mask: int) -> Column:
     return F.lit(int.from_bytes(mask.to_bytes(8), signed=True)).cast("long")
 

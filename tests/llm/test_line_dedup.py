@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm import grouping, line_dedup
 from tests.llm.support import ODD_ROWS, bag, connected, documents, prose, table, with_word
+from tests.support import shuffled_rows
 
 
 def normal_form(line):
@@ -200,3 +201,43 @@ def test_a_large_bucket_is_searched_in_full_even_without_seeds(spark):
     )
 
     assert bag(groups) == bag((n + 300, n) for n in range(300))
+
+
+def test_large_families_that_share_buckets_are_told_apart_without_listing_their_pairs(spark):
+    words = prose(4, 18).split()
+    lines = [" ".join([*order, str(n)]) for order in (words, words[::-1]) for n in range(400)]
+
+    with shuffled_rows(spark) as shuffled:
+        found = removed(spark, lines)
+
+    assert found == set(range(800)) - {0, 400}
+    assert max(shuffled) < 100 * len(lines)
+
+
+def test_matching_groups_equal_those_of_comparing_all_pairs_in_every_bucket(spark):
+    chance = random.Random(10)
+    values = [chance.randrange(chance.choice([40, 40, 2000])) for _ in range(700)]
+    places = [
+        {(bucket, (node + node // 7 * (bucket % 2)) % 2) for bucket in chance.sample(range(6), 3)}
+        for node in range(700)
+    ]
+    candidates = [(b, a) for a, b in itertools.combinations(range(700), 2) if places[a] & places[b]]
+    links = [(b, a) for b, a in candidates if abs(values[a] - values[b]) <= 12]
+    metric = grouping.Metric(
+        distance=lambda one, other: F.when(one % 100 != 99, F.abs(one - other)),
+        reach=lambda _: F.lit(12),
+        match=lambda one, other: F.abs(one - other) <= 12,
+    )
+    members = [(bucket, node, sketch) for node in range(700) for bucket, sketch in places[node]]
+
+    groups = grouping.matching_groups(
+        table(spark, "bucket long, node long, sketch long", members),
+        table(spark, "node long, content long", list(enumerate(values))),
+        table(spark, "high long, low long", candidates[::20]).select(grouping.PAIR),
+        lambda one, other: one == other,
+        metric,
+    )
+
+    assert bag(groups) == bag(
+        (node, root) for node, root in enumerate(connected(700, links)) if node != root
+    )
