@@ -29,6 +29,8 @@ _LINE = ["fingerprint", "line_hash"]
 _BETWEEN_WORDS = r"\P{LD}(?<!\p{M})[^\p{LD}\p{M}]*"
 _FEW_EDITS = 32
 _LOOKAHEAD_WORDS = 6
+# Characters per allowed edit. Unrelated text takes about three edits in four characters.
+_END_WIDTH = 1.7
 
 
 def dedupe_lines(
@@ -302,8 +304,9 @@ def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
 
     The distance costs the product of the lengths. So rewriting the differing words whole is tried
     first, and then deleting and inserting all but the words that both have in order. Failing that,
-    the words that both begin or end with are cut off, and a narrow band of edits is tried before
-    the full one. None of this changes the answer.
+    the words that both begin or end with are cut off. Cutting equally many characters off both
+    never adds to the distance, so a short piece at either end rules out most unlike lines. For the
+    rest, a narrow band of edits is tried before the full one. None of this changes the answer.
     """
 
     def rewritten(left: Column, right: Column) -> Column:
@@ -324,17 +327,35 @@ def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
     def within(texts: Column, edits: Column) -> Column:
         return F.call_function("levenshtein", texts[0], texts[1], edits) >= 0
 
-    longer = F.greatest(F.length(spelled(one)), F.length(spelled(other))) - 1
-    allowed = allowed_edits(longer, min_similarity)
-    ends = F.array(equal_at_start(one, other), equal_at_start(F.reverse(one), F.reverse(other)))
-    by_words = F.aggregate(
-        F.zip_with(one, other, rewritten), F.lit(0), lambda total, it: total + it
-    )
-    by_gaps = F.length(spelled(one)) + F.length(spelled(other)) - 2 * _common_length(one, other)
-    return (by_words <= allowed) | (by_gaps <= allowed) | let(
-        let(ends, middles),
-        lambda texts: within(texts, F.least(allowed, F.lit(_FEW_EDITS))) | within(texts, allowed),
-    )
+    def by_characters(texts: Column, allowed: Column) -> Column:
+        in_full = within(texts, F.least(allowed, F.lit(_FEW_EDITS))) | within(texts, allowed)
+        return F.coalesce(judge_by_ends(texts[0], texts[1], allowed), in_full)
+
+    def similar(lengths: Column) -> Column:
+        allowed = allowed_edits(F.array_max(lengths) - 1, min_similarity)
+        ends = F.array(equal_at_start(one, other), equal_at_start(F.reverse(one), F.reverse(other)))
+        by_words = F.aggregate(
+            F.zip_with(one, other, rewritten), F.lit(0), lambda total, it: total + it
+        )
+        by_gaps = lengths[0] + lengths[1] - 2 * _common_length(one, other)
+        exactly = let(let(ends, middles), lambda texts: by_characters(texts, allowed))
+        return (by_words <= allowed) | (by_gaps <= allowed) | exactly
+
+    return let(F.array(F.length(spelled(one)), F.length(spelled(other))), similar)
+
+
+def judge_by_ends(one: Column, other: Column, allowed: Column) -> Column:
+    """Tell whether two texts are within the allowed edits; null if their ends don't settle it."""
+
+    def judge(cut: Column) -> Column:
+        heads, tails = (
+            F.levenshtein(*(end(it, F.length(it) - cut) for it in (one, other)))
+            for end in (F.left, F.right)
+        )
+        return F.when(cut <= 0, heads <= allowed).when((heads > allowed) | (tails > allowed), False)
+
+    width = (allowed * _END_WIDTH).cast("int")
+    return let(F.greatest(F.length(one), F.length(other)) - width, judge)
 
 
 def _common_length(one: Column, other: Column) -> Column:
