@@ -9,42 +9,72 @@ Each kind reaches down to the shortest line that can be similar to one beyond th
 """
 
 import random
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm import corpus
-from landfall.llm.corpus import stored, stored_compactly
+from landfall.llm.corpus import stored_compactly
 
 MAX_WORD_WEIGHT = 8
 TINY_CHARS = 14
 SHORT_CHARS = 80
+# Updating an aggregate costs far more than hashing, so a row brings this many features at once.
+BATCH = 8
 
 _GRAM_CHARS = 4
 _UNSPACED_WORD_BYTES = 16
 # A signature has 16 parts, each of four MinHashes in lanes of 16 bits.
 _PARTS = 16
 _LANES = 4
+_BANDS = 32
+_BANDS_AT_ONCE = 8
 # Lines that have four fifths of their features in common differ in 20 of 64 MinHashes on average.
 _MAX_DIFFERING = 40
 
 
-def file_lines(forms: DataFrame, min_similarity: float) -> DataFrame:
+def sign_lines(forms: DataFrame, min_similarity: float) -> DataFrame:
+    """Give signature, line_hash, chars and the MinHashes, for each kind of features of a line.
+
+    ``forms`` has one row of line_hash and ``content`` per distinct line. If it is partitioned by
+    line_hash, nothing is shuffled.
+    """
+    chars, size = F.length("content"), F.octet_length("content")
+    n_words = size - F.octet_length(F.replace("content", F.lit(" "))) + 1
+    few_words = (chars <= SHORT_CHARS) | (size > _UNSPACED_WORD_BYTES * n_words)
+
+    def beyond(limit: int, lines: DataFrame) -> DataFrame:
+        shortest = limit + 1 - allowed_edits(F.lit(limit + 1), min_similarity)
+        names = {"signature": F.xxhash64("line_hash", F.lit(limit)), "chars": chars}
+        return lines.where(chars >= shortest).withColumns(names)
+
+    edge = F.lit(" " * (_GRAM_CHARS - 1))
+    units = F.encode(F.concat(edge, "content", edge), "UTF-16BE")
+    by_grams = beyond(TINY_CHARS, forms.where(few_words)).withColumn("units", units)
+    by_grams, places = _batched(by_grams, F.shiftright(F.length("units"), 1) - _GRAM_CHARS)
+    grams = [(F.substring("units", 2 * it + 1, 2 * _GRAM_CHARS), F.lit(1)) for it in places]
+
+    by_words = beyond(SHORT_CHARS, forms).withColumn("words", F.split("content", " "))
+    by_words, places = _batched(by_words, F.size("words") - 1)
+    words = [(word, word_weight(word)) for word in (F.get("words", it) for it in places)]
+    return _min_hashes(by_grams, grams).unionByName(_min_hashes(by_words, words))
+
+
+def file_lines(lines: DataFrame, signatures: DataFrame, min_similarity: float) -> DataFrame:
     """Give bucket, line_hash and ``digest`` wherever a line meets one that it may resemble.
 
-    ``forms`` has one row of line_hash and ``content`` per distinct line. Buckets of tiny lines need
-    no digests, and have null instead.
+    ``lines`` has line_hash and ``content``, and ``signatures`` is their stored :func:`sign_lines`.
+    Buckets of tiny lines need no digests, and have null instead.
     """
-    signatures = stored(_sign_lines(forms, min_similarity))
-    # Filing one set of bands after the other halves the shuffle that lies on disk at a time.
-    straight, slanted = (
-        stored_compactly(_in_company(_bands(signatures, step), "signature")) for step in (0, 1)
-    )
+    # Filing one set of bands after the other bounds the shuffle that lies on disk at a time.
+    sets = (range(first, first + _BANDS_AT_ONCE) for first in range(0, _BANDS, _BANDS_AT_ONCE))
+    filed = (stored_compactly(_in_company(_bands(signatures, it), "signature")) for it in sets)
     digests = signatures.select("signature", "line_hash", _digest().alias("digest"))
-    banded = straight.unionByName(slanted).join(digests, "signature")
+    banded = _distinct_buckets(reduce(lambda a, b: a.union(b), filed)).join(digests, "signature")
     alike = may_resemble(F.col("own.digest"), F.col("other.digest"), min_similarity)
     banded = _in_company(banded.drop("signature"), "line_hash", alike)
-    tiny = _in_company(_remainders(forms, min_similarity), "line_hash").distinct()
+    tiny = _in_company(_remainders(lines, min_similarity), "line_hash").distinct()
     return banded.unionByName(tiny, allowMissingColumns=True)
 
 
@@ -67,17 +97,28 @@ def allowed_edits(chars: Column, min_similarity: float) -> Column:
     return F.floor(chars * (1 - min_similarity) + 1e-9).cast("int")
 
 
+def word_weight(word: Column) -> Column:
+    """Weigh a word by its bytes, up to ``MAX_WORD_WEIGHT``. Null weighs nothing."""
+    return F.least(F.coalesce(F.octet_length(word), F.lit(0)), F.lit(MAX_WORD_WEIGHT))
+
+
+def _distinct_buckets(filed: DataFrame) -> DataFrame:
+    """Keep one of the buckets that have the same members. Near copies meet in most of the bands."""
+    members = F.bit_xor(F.xxhash64("signature")).alias("members")
+    kept = filed.groupBy("bucket").agg(members).groupBy("members").agg(F.min("bucket"))
+    return filed.join(stored_compactly(kept.drop("members").toDF("bucket")), "bucket", "left_semi")
+
+
 def _in_company(filed: DataFrame, name: str, *conditions: Column) -> DataFrame:
     meets = F.expr(f"own.bucket = other.bucket AND own.{name} != other.{name}")
     return filed.alias("own").join(filed.alias("other"), [meets, *conditions], "left_semi")
 
 
-def _remainders(forms: DataFrame, min_similarity: float) -> DataFrame:
+def _remainders(lines: DataFrame, min_similarity: float) -> DataFrame:
     """What two similar lines have in common is left of each within its own allowed edits."""
     chars, edits = F.length("content"), F.col("edits")
-    rests = forms.where(chars <= TINY_CHARS).withColumns(
-        {"edits": allowed_edits(chars, min_similarity), "place": F.lit(1)}
-    )
+    rests = lines.where(chars <= TINY_CHARS).select("line_hash", "content").distinct()
+    rests = rests.withColumns({"edits": allowed_edits(chars, min_similarity), "place": F.lit(1)})
     for deleted in range(int(TINY_CHARS * (1 - min_similarity) + 1e-9)):
         # Deleting at the place past the end leaves the line as it is.
         first = F.when(edits > deleted, F.col("place")).otherwise(chars + 1)
@@ -86,36 +127,21 @@ def _remainders(forms: DataFrame, min_similarity: float) -> DataFrame:
     return rests.select(F.xxhash64("content").alias("bucket"), "line_hash")
 
 
-def _sign_lines(forms: DataFrame, min_similarity: float) -> DataFrame:
-    chars, size = F.length("content"), F.octet_length("content")
-    n_words = size - F.octet_length(F.replace("content", F.lit(" "))) + 1
-    few_words = (chars <= SHORT_CHARS) | (size > _UNSPACED_WORD_BYTES * n_words)
+def _batched(lines: DataFrame, last: Column) -> tuple[DataFrame, list[Column]]:
+    """Give a row per batch of the places 0 to ``last``, and its places. The last one fills up."""
+    starts = F.sequence(F.lit(0), F.col("last"), F.lit(BATCH))
+    batches = lines.withColumn("last", last).withColumn("start", F.explode(starts))
+    return batches, [F.least(F.col("start") + it, "last") for it in range(BATCH)]
 
-    def beyond(limit: int, lines: DataFrame) -> DataFrame:
-        shortest = limit + 1 - allowed_edits(F.lit(limit + 1), min_similarity)
-        names = {"signature": F.xxhash64("line_hash", F.lit(limit)), "chars": chars}
-        return lines.where(chars >= shortest).withColumns(names).repartition("signature")
 
-    edge = F.lit(" " * (_GRAM_CHARS - 1))
-    starts = F.sequence(F.lit(1), F.length("units") - 2 * _GRAM_CHARS + 1, F.lit(2))
-    grams = (
-        beyond(TINY_CHARS, forms.where(few_words))
-        .withColumn("units", F.encode(F.concat(edge, "content", edge), "UTF-16BE"))
-        .withColumn("start", F.explode(starts))
-        .withColumn("feature", F.substring("units", "start", 2 * _GRAM_CHARS))
-    )
-    words = beyond(SHORT_CHARS, forms).withColumn("feature", F.explode(F.split("content", " ")))
-    weight = F.least(F.octet_length("feature"), F.lit(MAX_WORD_WEIGHT))
-    return _min_hashes(grams, F.lit(1)).unionByName(_min_hashes(words, weight))
-
-
-def _min_hashes(features: DataFrame, weight: Column) -> DataFrame:
+def _min_hashes(batches: DataFrame, features: list[tuple[Column, Column]]) -> DataFrame:
     """A feature's ranks are divided by its weight, so that it comes first in proportion to that."""
     chance = random.Random(0)
-    ranks = (
-        f"min(shiftrightunsigned(bits * {chance.getrandbits(63) | 1}, 24) * scale) AS rank_{it}"
-        for it in range(_PARTS * _LANES)
-    )
+
+    def rank(number: int) -> Column:
+        factor = chance.getrandbits(63) | 1
+        each = (f"shiftrightunsigned(bits_{it} * {factor}, 24) * scale_{it}" for it in range(BATCH))
+        return F.expr(f"min(least({', '.join(each)})) AS rank_{number}")
 
     def part(number: int) -> Column:
         lanes = (
@@ -125,26 +151,28 @@ def _min_hashes(features: DataFrame, weight: Column) -> DataFrame:
         return F.expr(" | ".join(lanes)).alias(f"part_{number}")
 
     line = ["signature", "line_hash", "chars"]
-    hashed = features.select(
-        *line, F.xxhash64("feature").alias("bits"), (2**16 / weight).cast("long").alias("scale")
-    )
+    hashes = {}
+    for number, (feature, weight) in enumerate(features):
+        hashes[f"bits_{number}"] = F.xxhash64(feature)
+        hashes[f"scale_{number}"] = F.coalesce((2**16 / weight).cast("long"), F.lit(0))
     # The products are meant to wrap around.
-    with corpus.settings(features.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        least = hashed.groupBy(*line).agg(*map(F.expr, ranks))
+    with corpus.settings(batches.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        least = batches.withColumns(hashes).groupBy(*line).agg(*map(rank, range(_PARTS * _LANES)))
     return least.select(*line, *map(part, range(_PARTS)))
 
 
-def _bands(signatures: DataFrame, step: int) -> DataFrame:
+def _bands(signatures: DataFrame, numbers: range) -> DataFrame:
     """A band takes each lane from the part that lies ``step`` beyond that of the lane before."""
 
-    def band(first: int) -> Column:
+    def band(number: int) -> Column:
+        step, first = divmod(number, _PARTS)
         lanes = (
             f"(part_{(first + step * lane) % _PARTS} & (65535L << {16 * lane}))"
             for lane in range(_LANES)
         )
-        return F.xxhash64(F.lit(step * _PARTS + first), F.expr(" | ".join(lanes)))
+        return F.xxhash64(F.lit(number), F.expr(" | ".join(lanes)))
 
-    buckets = F.explode(F.array(*map(band, range(_PARTS))))
+    buckets = F.explode(F.array(*map(band, numbers)))
     return signatures.select("signature", buckets.alias("bucket"))
 
 

@@ -14,21 +14,24 @@ from pyspark.sql import functions as F
 
 from landfall.llm import corpus, grouping, line_candidates
 from landfall.llm.corpus import DOCUMENT, let, stored, stored_compactly
-from landfall.llm.line_candidates import MAX_WORD_WEIGHT, SHORT_CHARS, allowed_edits
-from landfall.runtime import broadcast_if_small
+from landfall.llm.line_candidates import BATCH, SHORT_CHARS, allowed_edits, word_weight
+from landfall.runtime import broadcast_if_small, is_small
 
 _BITS = 64
 _MAX_MEASURED_CELLS = 2000**2
-_FOUR_LANES = 0x0001_0001_0001_0001
+_EIGHT_LANES = 0x0101_0101_0101_0101
 _TWO_LANES = 0x0000_0001_0000_0001
-_STRETCH_WORDS = 0x7FFF // MAX_WORD_WEIGHT
 _OCCURRENCE = [*DOCUMENT, "line_no"]
-_VOTED_LINE = [*_OCCURRENCE, "line_hash"]
-_LINE = ["fingerprint", "line_hash"]
+_LIGHT_COMPRESSION = {"parquet.compression.codec.zstd.level": "1"}
 # A run of neither letters, digits nor marks. Java finds its start much faster without the class.
 _BETWEEN_WORDS = r"\P{LD}(?<!\p{M})[^\p{LD}\p{M}]*"
-_FEW_EDITS = 32
 _LOOKAHEAD_WORDS = 6
+# From this many words on, aligning two lines costs little beside measuring their ends.
+_MANY_WORDS = 200
+# Lines with a smaller share of their words in common have their ends measured first.
+_PROMISING_SHARE = 0.7
+_SHORT_GAP_WORDS = 3
+_MAX_PIECE_CELLS = 100**2
 # Characters per allowed edit. Unrelated text takes about three edits in four characters.
 _END_WIDTH = 1.7
 
@@ -74,46 +77,65 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
     """Give each line with words its SimHash ``fingerprint`` and a hash of its normal form.
 
     Each distinct word votes on every bit with its length in bytes, up to ``MAX_WORD_WEIGHT``, so
-    that short common words don't make all lines alike. Ties are decided by the line's hash. The
-    documents are shuffled, but their words are not.
+    that short common words don't make all lines alike. Ties are decided by the line's hash.
     """
+    lines = _normal_lines(docs)
+    occurrences = lines.drop("content").distinct()
+    fingerprinted = occurrences.join(_fingerprints(_distinct_forms(lines)), "line_hash")
+    return fingerprinted.select(*_OCCURRENCE, "line_hash", "fingerprint")
+
+
+def _normal_lines(docs: DataFrame) -> DataFrame:
+    """Give each occurrence of a line with words its normal form, ``content``, and ``line_hash``."""
     texts = docs.select(*corpus.document_key(), F.col("text").cast("string"))
-    texts = texts.repartition(*DOCUMENT).dropDuplicates(DOCUMENT)
     lines = texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    votes = (
-        lines.select(*_OCCURRENCE, _padded_words(F.col("line")).alias("words"))
-        .withColumn("line_hash", F.xxhash64("words"))
-        .select(*_VOTED_LINE, F.posexplode(F.array_distinct("words")).alias("place", "word"))
-        .where("place > 0")
-        .withColumn("bits", F.xxhash64("word"))
-        .withColumn("weight", F.least(F.octet_length("word"), F.lit(MAX_WORD_WEIGHT)).cast("long"))
+    worded = lines.where(F.col("line").rlike(r"[\p{LD}\p{M}]"))
+    return worded.select(*_OCCURRENCE, _padded_words(F.col("line")).alias("words")).select(
+        *_OCCURRENCE,
+        F.xxhash64("words").alias("line_hash"),
+        F.trim(F.concat_ws(" ", "words")).alias("content"),
     )
-    # The sums cannot overflow, and checking them would make the generated code too long to compile.
-    with corpus.settings(docs.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        return _count_votes(votes)
 
 
-def _count_votes(votes: DataFrame) -> DataFrame:
-    """One sum counts for four bits, in lanes of 16, over a stretch too short to overflow them.
+def _distinct_forms(lines: DataFrame) -> DataFrame:
+    """Give each normal form once, partitioned by line_hash, so that its words need no shuffle."""
+    return lines.groupBy("line_hash").agg(F.first("content").alias("content"))
 
-    A line's stretches are then added up in lanes of 32. There ``lack`` makes twice the ayes carry
+
+def _fingerprints(forms: DataFrame) -> DataFrame:
+    """One number holds twice the ayes of a batch of words on eight bits, in lanes of 8.
+
+    A line's batches are then added up in lanes of 32. There ``lack`` makes twice the ayes carry
     into bit 30 of their lane just if they exceed the total.
     """
-    narrow = (f"sum((bits >> {it} & {_FOUR_LANES}) * weight) AS narrow_{it}" for it in range(16))
-    stretches = votes.groupBy(*_VOTED_LINE, F.expr(f"place div {_STRETCH_WORDS}")).agg(
-        F.sum("weight").alias("total"), *map(F.expr, narrow)
+    starts = F.sequence(F.lit(0), F.size("words") - 1, F.lit(BATCH))
+    words = [F.get("words", F.col("start") + it) for it in range(BATCH)]
+    votes = (
+        forms.withColumn("words", F.array_distinct(F.split("content", " ")))
+        .withColumn("start", F.explode(starts))
+        .withColumns({f"bits_{it}": F.xxhash64(word) for it, word in enumerate(words)})
+        .withColumns({f"weight_{it}": word_weight(word) for it, word in enumerate(words)})
     )
-    every_other = 0xFFFF * _TWO_LANES
-    wide = (f"sum(narrow_{it % 16} >> {it & 16} & {every_other}) AS ayes_{it}" for it in range(32))
-    lack = F.expr(f"({2**30 - 1} - sum(total)) * {_TWO_LANES} AS lack")
-    tallies = stretches.groupBy(*_VOTED_LINE).agg(lack, *map(F.expr, wide))
+
+    def narrow(bit: int) -> str:
+        ayes = (f"(bits_{it} >> {bit} & {_EIGHT_LANES}) * weight_{it}" for it in range(BATCH))
+        return f"2 * ({' + '.join(ayes)}) AS narrow_{bit}"
+
+    def wide(bit: int) -> Column:
+        return F.expr(f"sum(narrow_{bit % 8} >> {bit & 24} & {0xFF * _TWO_LANES}) AS ayes_{bit}")
 
     def majority(bit: int) -> str:
         tie_break = f"(line_hash >> {bit} & {_TWO_LANES})"
-        return f"((2 * ayes_{bit} + {tie_break} + lack) >> 30 & {_TWO_LANES}) << {bit}"
+        return f"((ayes_{bit} + {tie_break} + lack) >> 30 & {_TWO_LANES}) << {bit}"
 
-    fingerprint = F.expr(" | ".join(map(majority, range(32))))
-    return tallies.select(*_VOTED_LINE, fingerprint.alias("fingerprint"))
+    total = " + ".join(f"weight_{it}" for it in range(BATCH))
+    lack = F.expr(f"({2**30 - 1} - sum(total)) * {_TWO_LANES} AS lack")
+    fingerprint = " | ".join(map(majority, range(32)))
+    # The top lane may reach the sign bit, and checks would make the code too long to compile.
+    with corpus.settings(forms.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        batches = votes.selectExpr("line_hash", f"{total} AS total", *map(narrow, range(8)))
+        tallies = batches.groupBy("line_hash").agg(lack, *map(wide, range(32)))
+        return tallies.selectExpr("line_hash", f"{fingerprint} AS fingerprint")
 
 
 def pigeonhole_masks(max_distance: int, n_fingerprints: int) -> list[int]:
@@ -170,39 +192,41 @@ def _removals(docs: DataFrame, max_distance: int, min_similarity: float) -> Data
 
     Most lines are like no other. Their buckets show that, so only the rest is grouped.
     """
-    fingerprinted = stored(fingerprint_lines(docs))
-    filed = stored_compactly(_file_fingerprints(fingerprinted, max_distance))
-    alike = line_candidates.file_lines(stored(_distinct_forms(docs)), min_similarity)
-    alike = stored_compactly(alike)
-    matched = fingerprinted.join(alike, "line_hash", "left_semi").select("fingerprint")
-    matched = matched.unionByName(filed.select("fingerprint")).distinct()
-    occurrences = fingerprinted.join(stored_compactly(matched), "fingerprint", "left_semi")
-    occurrences = stored_compactly(occurrences)
-    lines = occurrences.groupBy(*_LINE).agg(
-        F.min(F.struct(*_OCCURRENCE)).alias("first"), F.count("*").alias("copies")
+    with corpus.settings(docs.sparkSession, _LIGHT_COMPRESSION):
+        lines = stored(_normal_lines(docs))
+    groups = _similar_lines(lines, max_distance, min_similarity)
+    occurrences = lines.select(F.col("line_hash").alias("node"), *_OCCURRENCE)
+    recurring = occurrences.groupBy("node").count().where("count > 1").select("node")
+    roots = (
+        recurring.union(groups.select("root"))
+        .withColumn("root", F.col("node"))
+        .unionByName(groups)
+        .groupBy("node")
+        .agg(F.min("root").alias("root"))
     )
-    lines = stored_compactly(lines.withColumn("node", F.monotonically_increasing_id()))
-    repeats = occurrences.join(lines.where("copies > 1"), _LINE)
-    repeats = repeats.where(F.struct(*_OCCURRENCE) != F.col("first")).select(*_OCCURRENCE)
-
-    variants = _similar_lines(docs, lines, filed.dropna(), alike, max_distance, min_similarity)
-    winners = variants.groupBy("root").agg(F.min("first").alias("first"))
-    losers = variants.join(winners, "first", "left_anti").select("first.*")
-    numbers = F.sort_array(F.collect_list("line_no")).alias("removed_lines")
-    return repeats.unionByName(losers).groupBy(*DOCUMENT).agg(numbers)
-
-
-def _distinct_forms(docs: DataFrame) -> DataFrame:
-    """Give each normal form once, as ``content``, with the ``line_hash`` of its occurrences."""
-    lines = docs.select(F.explode(F.split(F.col("text").cast("string"), "\n")).alias("line"))
-    worded = lines.where(F.col("line").rlike(r"[\p{LD}\p{M}]"))
-    words = worded.select(_padded_words(F.col("line")).alias("words"))
-    content = F.trim(F.concat_ws(" ", "words"))
-    return words.select(F.xxhash64("words").alias("line_hash"), content.alias("content")).distinct()
+    grouped = stored_compactly(occurrences.join(stored_compactly(roots), "node").drop("node"))
+    occurrence = F.struct(*_OCCURRENCE)
+    winners = stored_compactly(grouped.groupBy("root").agg(F.min(occurrence).alias("first")))
+    losers = grouped.join(winners, "root").where(occurrence != F.col("first"))
+    numbers = F.sort_array(F.collect_set("line_no")).alias("removed_lines")
+    return losers.groupBy(*DOCUMENT).agg(numbers)
+
+
+def _file_lines(lines: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+    """Give bucket, ``node`` (the line_hash) and ``sketch`` wherever a line meets a likely match."""
+    forms = _distinct_forms(lines)
+    signatures = line_candidates.sign_lines(forms, min_similarity)
+    # Written as one table, all kinds of hashes read the same shuffle of the lines.
+    hashes = stored(_fingerprints(forms).unionByName(signatures, allowMissingColumns=True))
+    close = _file_fingerprints(hashes.select("line_hash", "fingerprint").dropna(), max_distance)
+    alike = line_candidates.file_lines(lines, hashes.where("signature IS NOT NULL"), min_similarity)
+    sketch = F.struct("fingerprint", "digest").alias("sketch")
+    filed = close.unionByName(alike, allowMissingColumns=True)
+    return filed.select("bucket", F.col("line_hash").alias("node"), sketch)
 
 
 def _file_fingerprints(fingerprinted: DataFrame, max_distance: int) -> DataFrame:
-    """Give each fingerprint the buckets where it has a close one, and a null one if it recurs."""
+    """Give each distinct line the buckets where it meets an equal or a close fingerprint."""
     fingerprint = F.col("fingerprint")
     masks = pigeonhole_masks(max_distance, fingerprinted.count())
     keys = (F.xxhash64(mask, fingerprint.bitwiseAND(mask)) for mask in map(_as_long, masks))
@@ -214,30 +238,18 @@ def _file_fingerprints(fingerprinted: DataFrame, max_distance: int) -> DataFrame
     neighboured = filed.alias("own").join(
         filed.alias("other"), meets & _are_close(own, other, max_distance), "left_semi"
     )
-    recurring = distinct.where("count > 1").select("fingerprint")
-    return neighboured.unionByName(recurring, allowMissingColumns=True)
+    shared = distinct.where("count > 1").select("fingerprint", fingerprint.alias("bucket"))
+    return fingerprinted.join(stored_compactly(neighboured.unionByName(shared)), "fingerprint")
 
 
-def _similar_lines(
-    docs: DataFrame,
-    lines: DataFrame,
-    neighboured: DataFrame,
-    alike: DataFrame,
-    max_distance: int,
-    min_similarity: float,
-) -> DataFrame:
-    """Give ``first`` and the group's ``root`` for each distinct line that is close to another."""
-    fingerprint = F.col("fingerprint")
-    distinct = lines.groupBy("fingerprint").count()
-    shared = distinct.where("count > 1").select("fingerprint", fingerprint.alias("bucket"))
-    members = stored_compactly(
-        neighboured.unionByName(shared)
-        .join(lines, "fingerprint")
-        .unionByName(alike.join(lines.drop("fingerprint"), "line_hash"), allowMissingColumns=True)
-        .select("bucket", "node", F.struct("fingerprint", "digest").alias("sketch"))
-    )
-    suspects = lines.join(members, "node", "left_semi").select("node", "first")
-    contents = stored_compactly(_fetch_normal_forms(docs, suspects))
+def _similar_lines(lines: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+    """Give the :func:`grouping.components` of linked lines, each named by its line_hash."""
+    members = stored_compactly(_file_lines(lines, max_distance, min_similarity))
+    suspects = stored_compactly(members.select(F.col("node").alias("line_hash")).distinct())
+    # A shuffled join would send all copies of a very common line to one task.
+    searched = lines if is_small(suspects) else _distinct_forms(lines)
+    wanted = searched.join(broadcast_if_small(suspects), "line_hash", "left_semi")
+    contents = stored_compactly(_distinct_forms(wanted).withColumnRenamed("line_hash", "node"))
 
     def may_link(one: Column, other: Column) -> Column:
         """The members of a bucket all have fingerprints, or all have digests, or have neither."""
@@ -255,9 +267,7 @@ def _similar_lines(
         .distinct()
     )
     metric = _edit_metric(min_similarity)
-    groups = grouping.matching_groups(members, contents, seeds, may_link, metric)
-    grouped = suspects.join(groups, "node", "left")
-    return grouped.select("first", F.coalesce("root", "node").alias("root"))
+    return grouping.matching_groups(members, contents, seeds, may_link, metric)
 
 
 def _edit_metric(min_similarity: float) -> grouping.Metric:
@@ -280,33 +290,14 @@ def _as_long(mask: int) -> Column:
     return F.lit(int.from_bytes(mask.to_bytes(8), signed=True)).cast("long")
 
 
-def _fetch_normal_forms(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Read the few lines that need comparing from their first occurrences."""
-    wanted = suspects.select("node", "first.*").groupBy(*DOCUMENT)
-    wanted = wanted.agg(F.collect_list(F.struct("node", "line_no")).alias("wanted"))
-
-    def pick(lines: Column) -> Column:
-        return F.transform(
-            "wanted", lambda it: F.struct(it.node.alias("node"), lines[it.line_no].alias("line"))
-        )
-
-    return (
-        docs.select(*corpus.document_key(), F.col("text").cast("string"))
-        .join(broadcast_if_small(stored_compactly(wanted)), DOCUMENT)
-        .select(F.inline(let(F.split("text", "\n"), pick)))
-        .select("node", _normal_form(F.col("line")).alias("content"))
-        .distinct()
-    )
-
-
 def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
     """Compare two arrays of words by the edit distance of their characters.
 
     The distance costs the product of the lengths. So rewriting the differing words whole is tried
-    first, and then deleting and inserting all but the words that both have in order. Failing that,
-    the words that both begin or end with are cut off. Cutting equally many characters off both
-    never adds to the distance, so a short piece at either end rules out most unlike lines. For the
-    rest, a narrow band of edits is tried before the full one. None of this changes the answer.
+    first, then deleting and inserting all but the words that both have in order, and then measuring
+    only what lies between such words. Cutting equally many characters off both never adds to the
+    distance, so a short piece at either end of what differs rules out most unlike lines. Only the
+    rest is measured in full. Neither these steps nor their order change the answer.
     """
 
     def rewritten(left: Column, right: Column) -> Column:
@@ -316,20 +307,10 @@ def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
         same = F.zip_with(left, right, lambda a, b: a.eqNullSafe(b))
         return F.array_position(F.array_append(same, False), False).cast("int") - 1
 
-    def spelled(words: Column) -> Column:
-        return F.concat_ws(" ", words, F.lit(""))
-
     def middles(ends: Column) -> Column:
         head = ends[0]
         cut = F.least(head + ends[1], F.size(one), F.size(other))
-        return F.array(*(spelled(F.slice(it, head + 1, F.size(it) - cut)) for it in (one, other)))
-
-    def within(texts: Column, edits: Column) -> Column:
-        return F.call_function("levenshtein", texts[0], texts[1], edits) >= 0
-
-    def by_characters(texts: Column, allowed: Column) -> Column:
-        in_full = within(texts, F.least(allowed, F.lit(_FEW_EDITS))) | within(texts, allowed)
-        return F.coalesce(judge_by_ends(texts[0], texts[1], allowed), in_full)
+        return F.array(*(_spelled(F.slice(it, head + 1, F.size(it) - cut)) for it in (one, other)))
 
     def similar(lengths: Column) -> Column:
         allowed = allowed_edits(F.array_max(lengths) - 1, min_similarity)
@@ -338,10 +319,83 @@ def edit_similar(one: Column, other: Column, min_similarity: float) -> Column:
             F.zip_with(one, other, rewritten), F.lit(0), lambda total, it: total + it
         )
         by_gaps = lengths[0] + lengths[1] - 2 * _common_length(one, other)
-        exactly = let(let(ends, middles), lambda texts: by_characters(texts, allowed))
-        return (by_words <= allowed) | (by_gaps <= allowed) | exactly
+        by_anchors = edits_between_anchors(one, other)
+        is_bounded = (by_words <= allowed) | (by_gaps <= allowed) | (by_anchors <= allowed)
+        texts = let(ends, middles)
+        by_ends = let(texts, lambda it: judge_by_ends(it[0], it[1], allowed))
+        in_full = let(texts, lambda it: F.call_function("levenshtein", it[0], it[1], allowed) >= 0)
+
+        def judge(promising: Column) -> Column:
+            first, last = F.when(~promising, by_ends), F.when(promising, by_ends)
+            return F.coalesce(first, F.when(is_bounded, True), last, in_full)
+
+        share = F.try_divide(F.size(F.array_intersect(one, other)), F.size(F.array_distinct(one)))
+        return let((F.size(one) >= _MANY_WORDS) | (share >= _PROMISING_SHARE), judge)
 
-    return let(F.array(F.length(spelled(one)), F.length(spelled(other))), similar)
+    return let(F.array(F.length(_spelled(one)), F.length(_spelled(other))), similar)
+
+
+def edits_between_anchors(one: Column, other: Column) -> Column:
+    """Bound the edit distance of two arrays of words from above, closely if they are alike.
+
+    Both are cut at words that they have in the same order, and only the gaps between are measured.
+    One equal word nearby ends a short gap. Any other gap takes three in a row, and a leap five.
+    """
+
+    def measure(texts: Column) -> Column:
+        left, right = F.length(texts[0]), F.length(texts[1])
+        is_small = left.cast("long") * right <= _MAX_PIECE_CELLS
+        return (
+            F.when(texts[0] == texts[1], 0)
+            .when(is_small, F.levenshtein(texts[0], texts[1]))
+            .otherwise(F.greatest(left, right))
+        )
+
+    def edits_after(state: Column, n_own: Column, n_others: Column) -> Column:
+        own = _spelled(F.slice(one, state["own"] + 1, n_own))
+        others = _spelled(F.slice(other, state["others"] + 1, n_others))
+        return state["edits"] + let(F.array(own, others), measure)
+
+    def passed(own: Column, others: Column, edits: Column) -> Column:
+        return F.struct(own.alias("own"), others.alias("others"), edits.alias("edits"))
+
+    def triple(words: Column, place: Column) -> Column:
+        return F.xxhash64(F.get(words, place), F.get(words, place + 1), F.get(words, place + 2))
+
+    def follow(state: Column, place: Column, triples: Column) -> Column:
+        word, n_own, start = F.get(one, place), place - state["own"], state["others"]
+        expected = start + n_own
+
+        def nearby(drift: int) -> Column:
+            found = expected + drift
+            return F.when((n_own >= -drift) & (F.get(other, found) == word), found)
+
+        def if_sure(found: Column) -> Column:
+            is_near = F.abs(found - expected) <= _LOOKAHEAD_WORDS
+            goes_on = triple(one, place + 2) == F.get(triples, found + 2)
+            return F.when((found >= start) & (is_near | goes_on), found)
+
+        def cut(found: Column) -> Column:
+            moved = passed(place + 1, found + 1, edits_after(state, n_own, found - start))
+            return F.when(found.isNull(), state).otherwise(moved)
+
+        anchor = F.coalesce(
+            F.when(n_own <= _SHORT_GAP_WORDS, F.coalesce(*map(nearby, (0, -1, 1)))),
+            let(F.array_position(triples, triple(one, place)).cast("int") - 1, if_sure),
+        )
+        in_step = (n_own == 0) & (word == F.get(other, start))
+        stepped = passed(place + 1, start + 1, state["edits"])
+        return F.when(in_step, stepped).otherwise(let(anchor, cut))
+
+    return let(
+        F.transform(other, lambda _, place: triple(other, place)),
+        lambda triples: F.aggregate(
+            F.transform(one, lambda _, place: place),
+            passed(F.lit(0), F.lit(0), F.lit(0)),
+            lambda state, place: follow(state, place, triples),
+            lambda state: edits_after(state, F.size(one), F.size(other)),
+        ),
+    )
 
 
 def judge_by_ends(one: Column, other: Column, allowed: Column) -> Column:
@@ -358,6 +412,10 @@ def judge_by_ends(one: Column, other: Column, allowed: Column) -> Column:
     return let(F.greatest(F.length(one), F.length(other)) - width, judge)
 
 
+def _spelled(words: Column) -> Column:
+    return F.concat_ws(" ", words, F.lit(""))
+
+
 def _common_length(one: Column, other: Column) -> Column:
     """Measure, with a space after each, the words that one greedy pass finds in both in order."""
 

@@ -180,6 +180,47 @@ def test_very_long_lines_with_shifted_words_are_similar(spark):
     assert bag(rows.select(line_dedup.edit_similar(F.col("one"), F.col("other"), 0.8))) == [(True,)]
 
 
+def test_edits_between_anchors_are_never_fewer_than_the_edit_distance(spark):
+    chance = random.Random(12)
+    vocabulary = ["a", "ab", "é😀", "abab", "b", "x" * 40]
+    pairs = []
+    for _ in range(150):
+        one = chance.choices(vocabulary, k=chance.randint(1, 20))
+        other = list(one)
+        for _ in range(chance.randint(0, 4)):
+            at, dropped = chance.randint(0, len(other)), chance.randint(0, 9)
+            other[at : at + dropped] = chance.choices(vocabulary, k=chance.randint(1, 9))
+        pairs.append((one, other))
+    rows = table(spark, "one array<string>, other array<string>", pairs)
+    bound = line_dedup.edits_between_anchors(F.col("one"), F.col("other"))
+
+    for one, other, edits in rows.select("one", "other", bound).collect():
+        assert edits >= edit_distance(" ".join(one), " ".join(other))
+        assert (edits == 0) == (one == other)
+
+
+def test_anchors_follow_a_long_line_across_added_and_dropped_passages(spark):
+    words, added = prose(5, 5000).split(), prose(6, 50).split()
+    misspelt = [f"{word}0" if at % 10 == 5 else word for at, word in enumerate(words)]
+    edited = [*added, *misspelt[:2000], *misspelt[2100:]]
+    made = len(" ".join([*added, *words[2000:2100], ""])) + 490
+    rows = table(spark, "one array<string>, other array<string>", [(words, edited)])
+
+    found = rows.select(line_dedup.edits_between_anchors(F.col("one"), F.col("other")))
+
+    assert bag(found) == [(made,)]
+
+
+def test_near_copies_are_not_carried_along_once_for_every_band_they_share(spark, as_on_a_cluster):
+    lines = [f"{prose(seed, 40)} {ending}" for seed in range(300) for ending in "ab"]
+
+    with shuffled_rows(spark) as shuffled:
+        found = removed(spark, lines)
+
+    assert found == set(range(1, 600, 2))
+    assert sum(shuffled) < 200 * len(lines)
+
+
 def test_the_first_occurrence_stays_and_odd_rows_pass_unchanged(spark):
     rows = [
         (2, "Accept all cookies!\n\nown line\n---\naccept ALL cookies\n"),
