@@ -18,7 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.llm.arrays import ranges_within
-from landfall.runtime import materialize, output_folder, shared_folder, temporary_tables
+from landfall.runtime import (
+    materialize,
+    output_folder,
+    release_driver_memory,
+    shared_folder,
+    temporary_tables,
+)
 
 DOCUMENT = ["doc_order", "text_hash"]
 
@@ -92,9 +98,12 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     with settings(spark, _STEP_SETTINGS):
         if path is None:
-            return materialize(rows)
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+            table = materialize(rows)
+        else:
+            rows.write.parquet(path)
+            table = spark.read.schema(rows.schema).parquet(path)
+    release_driver_memory(spark)
+    return table
 
 
 def stored_compactly(rows: DataFrame) -> DataFrame:

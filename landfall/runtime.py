@@ -1,12 +1,14 @@
 """Shared scratch space, and the few places where jobs look at a result to steer further work."""
 
+import gc
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar, copy_context
 
+from py4j.protocol import Py4JError
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,11 @@ MAX_BROADCAST_BYTES = 10 * 1024 * 1024
 CONCURRENT_JOBS = 8
 
 _scratch: ContextVar[Location | None] = ContextVar("scratch", default=None)
+_heap_after_release = 0
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -34,7 +41,7 @@ def shared_folder(spark: SparkSession) -> Location:
         if in_use is None or Location(spark, in_use).parent.path != wanted:
             context.setCheckpointDir(configured)
     elif in_use is None:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="landfall-"))
     return Location(spark, context.getCheckpointDir())
@@ -66,6 +73,38 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def release_driver_memory(spark: SparkSession) -> None:
+    """Give the memory that the driver no longer uses back to the operating system.
+
+    Every finished step leaves plans and broadcast buffers behind. Over many short steps the JVM
+    enlarges its heap for them, however little stays in use, so a heap that has grown since the last
+    call is collected. A local session is left alone, since its tasks need the same heap.
+    """
+    global _heap_after_release
+    if _is_local(spark):
+        return
+    java = spark._jvm.java.lang.Runtime.getRuntime()
+    if java.totalMemory() > _heap_after_release:
+        gc.collect()  # Plans stay alive in the JVM for as long as their Python handles do.
+        java.gc()
+    _heap_after_release = java.totalMemory()
+    with suppress(Py4JError):  # Not every JVM has this command.
+        _trim_native_memory(spark)
+
+
+def _trim_native_memory(spark: SparkSession) -> str:
+    """Return what the JVM has freed outside its heap, as ``jcmd System.trim_native_heap`` does."""
+    jvm = spark._jvm
+    beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    # The class of ``beans`` is hidden from Py4J, so the call goes through its public interface.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(it for it in methods if it.getName() == "invoke")
+    arguments = spark.sparkContext._gateway.new_array(jvm.java.lang.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    return invoke.invoke(beans, arguments)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove at the end of the block the tables that :func:`materialize` wrote inside it."""
