@@ -34,6 +34,7 @@ _SHORT_GAP_WORDS = 3
 _MAX_PIECE_CELLS = 100**2
 # Characters per allowed edit. Unrelated text takes about three edits in four characters.
 _END_WIDTH = 1.7
+_MAX_SCREENED_CHARS = 2000
 
 
 def dedupe_lines(
@@ -283,7 +284,16 @@ def _edit_metric(min_similarity: float) -> grouping.Metric:
             let(words, lambda both: edit_similar(both[0], both[1], min_similarity))
         )
 
-    return grouping.Metric(distance, lambda it: allowed_edits(F.length(it), min_similarity), match)
+    def reach(content: Column) -> Column:
+        return allowed_edits(F.length(content), min_similarity)
+
+    def screen(one: Column, other: Column) -> Column:
+        """Lines that only share a passage mostly differ at an end, which shows without aligning."""
+        longer = F.greatest(F.length(one), F.length(other))
+        by_ends = judge_by_ends(one, other, allowed_edits(longer, min_similarity))
+        return F.when(longer.between(SHORT_CHARS + 1, _MAX_SCREENED_CHARS), by_ends)
+
+    return grouping.Metric(distance, reach, match, screen)
 
 
 def _as_long(mask: int) -> Column:

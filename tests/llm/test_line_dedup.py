@@ -1,6 +1,7 @@
 import itertools
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 import regex
@@ -172,6 +173,20 @@ def test_ends_rule_out_lines_that_only_share_a_passage_and_never_misjudge(spark)
         assert verdict in (None, edit_distance(one, other) <= allowed)
 
 
+def test_lines_that_share_most_words_are_screened_out_only_if_they_are_not_similar(spark):
+    pairs = [
+        tuple(f"{prose(seed, n_own)} {prose(3, 50)} {seed}" for seed in (1, 2))
+        for n_own in range(1, 25)
+    ]
+    rows = table(spark, "one string, other string", pairs)
+    screened = line_dedup._edit_metric(0.8).screen(F.col("one"), F.col("other"))
+
+    found = dict(rows.select(F.struct("one", "other"), screened).collect())
+
+    assert {found[it] for it in pairs if are_similar(*it)} == {None}
+    assert {found[it] for it in pairs[19:]} == {False}
+
+
 def test_very_long_lines_with_shifted_words_are_similar(spark):
     words = prose(3, 100_000).split()
     shifted = ["added", *words[:40_000], *words[40_003:], "ending"]
@@ -301,3 +316,33 @@ def test_matching_groups_equal_those_of_comparing_all_pairs_in_every_bucket(spar
     assert bag(groups) == bag(
         (node, root) for node, root in enumerate(connected(700, links)) if node != root
     )
+
+
+def test_a_large_family_is_listed_once_however_often_the_crowd_beside_it_is_seeded(spark):
+    values = [0] * 2000 + [100] * 300 + [1000 + 10 * n for n in range(100)]
+    members = [(bucket, node, 0) for node in range(len(values)) for bucket in range(4)]
+    metric = grouping.Metric(
+        distance=lambda one, other: F.abs(one - other),
+        reach=lambda _: F.lit(1),
+        match=lambda one, other: F.abs(one - other) <= 1,
+    )
+    store, listed = grouping.stored_compactly, []
+
+    def counting(rows):
+        kept = store(rows)
+        listed.append(kept.count() if "member" in kept.columns else 0)
+        return kept
+
+    with mock.patch.object(grouping, "stored_compactly", counting):
+        groups = grouping.matching_groups(
+            table(spark, "bucket long, node long, sketch long", members),
+            table(spark, "node long, content long", list(enumerate(values))),
+            spark.range(1, 2000).selectExpr("id AS high", "0L AS low"),
+            lambda one, other: one == other,
+            metric,
+        )
+
+    assert bag(groups) == bag(
+        [(n, 0) for n in range(1, 2000)] + [(n, 2000) for n in range(2001, 2300)]
+    )
+    assert sum(listed) == len(members)
