@@ -32,6 +32,7 @@ def test_a_stored_step_gives_back_the_memory_of_a_cluster_driver(spark, monkeypa
 
 def test_only_a_grown_heap_is_collected_and_never_that_of_a_local_session(monkeypatch):
     monkeypatch.setattr(runtime, "_heap_after_release", 0)
+    monkeypatch.setattr(runtime, "_trim_native_memory", mock.Mock())
     for master, expected in (("local[2]", [0, 0, 0, 0]), ("yarn", [1, 1, 2, 2])):
         (session, java), collections = driver(master), []
         for size in (300, 100, 150, 100):
